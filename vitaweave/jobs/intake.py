@@ -29,8 +29,8 @@ def extract_cv_texts(tables: Tables, store: Store) -> DataFrame:
 def ingest_folder(listing: DataFrame, folder: str, store: Store, decoder: PdfDecoder) -> DataFrame:
     """Ingest the listed files of a folder that no earlier run has taken up.
 
-    Appends to ``cv_texts``, ``cv_pages``, ``cv_words``, ``cv_raster`` and ``ingest_errors``. The
-    decoder's output is stored first, in ``decoded_files``, and each batch of it is then published
+    Appends to ``cv_texts``, ``cv_pages``, ``cv_words``, ``cv_raster``, ``cv_paths`` and ``ingest_errors``.
+    The decoder's output is stored first, in ``decoded_files``, and each batch of it is then published
     once. So a run that stops anywhere neither loses nor doubles a file when it is started again.
     """
     decoded = store.table("decoded_files")

@@ -44,7 +44,9 @@ DEFAULT_RULES = (
 
 def _matches_with_gaps(pattern: str) -> Column:
     """Each ``snippet`` that matches, with the ``gap`` of text between it and the match before."""
-    # Splitting leaves out the empty gap before an empty match at the very start, so it is put back.
+    # A caller's pattern may match the empty string. It must not do so inside a surrogate pair, and
+    # where it does at the very start, the empty gap that splitting leaves out is put back.
+    pattern = rf"(?:{pattern})(?![\x{{DC00}}-\x{{DFFF}}])"
     starts_empty = F.col("clean_text").rlike(rf"\A(?>{pattern})\A")
     first_gap = F.when(starts_empty, F.array(F.lit(""))).otherwise(F.array())
     gaps = F.concat(first_gap, F.split("clean_text", pattern))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from vitaweave.operators.extraction import extract_texts, is_pdf
 from vitaweave.sources.schemas import TABLES, ddl
-from vitaweave.sources.store import matching_paths
+from vitaweave.sources.store import is_folder, matching_paths
 
 FILES_PER_TASK = 2_000
 _FILES_PER_BATCH = 32
@@ -46,12 +46,17 @@ class DecodedPdf(NamedTuple):
 PdfDecoder = Callable[[bytes], DecodedPdf]
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A listing of the non-empty files in and below ``folder``, with ids hashed from their names."""
-    root = _qualified(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def list_folder(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """A listing of one file, or of the non-empty files in and below a folder, and the folder it is relative to.
+
+    Ids are hashed from the names, so a file keeps its id from run to run.
+    """
+    root = _qualified(spark, path)
+    if not is_folder(spark, root):
+        root = root.rpartition("/")[0]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     name = F.substr("path", F.lit(len(root) + 2))
-    return files.select(F.xxhash64(name).alias("cv_id"), name.alias("file_name"))
+    return files.select(F.xxhash64(name).alias("cv_id"), name.alias("file_name")), root
 
 
 def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFrame:
@@ -88,13 +93,14 @@ def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFr
 
 
 def decoded_tables(decoded: DataFrame) -> dict[str, DataFrame]:
-    """The text, page, word-box, image and error tables held in the rows of :func:`decode_files`."""
+    """The text, page, word-box, image, path and error tables held in the rows of :func:`decode_files`."""
     tables = {table: decoded.select("cv_id", F.inline(part)) for part, table in _TABLE_OF_PART.items()}
     no_pages = F.when(F.size("pages") == 0, "no pages")
     errors = decoded.select("cv_id", "file_path", F.coalesce("decode_error", no_pages).alias("reason"))
     return {
         **tables,
         "cv_texts": extract_texts(decoded.drop(*_TABLE_OF_PART), tables["cv_pages"]),
+        "cv_paths": decoded.select("cv_id", "file_path"),
         "ingest_errors": errors.filter("reason IS NOT NULL"),
     }
 
@@ -122,5 +128,5 @@ def file_opener(folder_uri: str) -> Callable[[str], pa.NativeFile]:
 def _qualified(spark: SparkSession, folder: str) -> str:
     found = matching_paths(spark, folder)
     if len(found) != 1:
-        raise FileNotFoundError(f"{folder} is not one existing folder")
+        raise FileNotFoundError(f"{folder} does not exist, or names more than one path")
     return found[0]

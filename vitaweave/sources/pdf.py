@@ -1,8 +1,10 @@
-"""A ready-made PDF decoder for clusters that have the optional ``pdfplumber`` package."""
+"""A ready-made PDF decoder for clusters that have the optional ``pdfplumber`` package.
+
+Without the package every PDF gets an error row that says so, and plain-text CVs are read as usual.
+"""
 
 from __future__ import annotations
 
-import importlib.util
 import io
 from itertools import groupby
 from operator import itemgetter
@@ -14,11 +16,6 @@ from vitaweave.sources.folder import DecodedPdf
 IMAGE_DPI = 72
 
 
-def has_pdf_support() -> bool:
-    """Whether :func:`decode_pdf` can work in this Python environment."""
-    return importlib.util.find_spec("pdfplumber") is not None
-
-
 def decode_pdf(content: bytes) -> DecodedPdf:
     """Text and font spans of every page, with the word boxes and grey image of the first."""
     import pdfplumber

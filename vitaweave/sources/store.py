@@ -37,6 +37,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location exists and is a folder."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.isDirectory(path)
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One write to a table."""

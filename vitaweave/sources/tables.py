@@ -48,6 +48,10 @@ class Tables:
         """These inputs with some tables added or exchanged."""
         return Tables(self.spark, *self._folders, **{**self._frames, **frames})
 
+    def with_folder(self, folder: str) -> Tables:
+        """These inputs with one more folder, which is searched first."""
+        return Tables(self.spark, folder, *self._folders, **self._frames)
+
     def word_list(self, name: str) -> DataFrame:
         """One list of ``word_lists`` as a single column, ``entry``."""
         return self["word_lists"].filter(F.col("list_name") == name).select("entry")
