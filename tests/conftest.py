@@ -18,7 +18,8 @@ from vitaweave.sources.tables import Tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC, so that any result that depends on the session's zone fails.

@@ -7,8 +7,9 @@ DIGIT = r"\p{Nd}"
 
 # Java looks behind by whole code points only in patterns that hold a character beyond U+FFFF.
 # U+10400 is a letter already, so listing it leaves the class as it is.
-WORD_START = f"(?<![{WORD_CHARS}\U00010400])"
-AFTER_WORD = f"(?<=[{WORD_CHARS}\U00010400])"
+WHOLE_WORD_CHAR = f"[{WORD_CHARS}\U00010400]"
+WORD_START = f"(?<!{WHOLE_WORD_CHAR})"
+AFTER_WORD = f"(?<={WHOLE_WORD_CHAR})"
 WORD_END = f"(?!{WORD})"
 
 # Every character with the Unicode White_Space property, as plain text and as a class.
@@ -23,4 +24,4 @@ SPACE_CHARS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 SPACE = f"[{SPACE_CHARS}]"
 NON_SPACE = f"[^{SPACE_CHARS}]"
 
-LINE_BREAK = r"[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]"
+LINE_BREAK = r"[\n\x0b\x0c\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}]"

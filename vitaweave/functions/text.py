@@ -6,6 +6,8 @@ long token.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,20 +18,21 @@ from vitaweave.functions.characters import (
     SPACE,
     SPACE_CHARS,
     WHITE_SPACE_TEXT,
+    WHOLE_WORD_CHAR,
     WORD,
 )
 
-# Ligatures that some PDF fonts keep in the private-use area, where NFKC doesn't reach them.
-PRIVATE_LIGATURES = {"\uf001": "fi", "\uf002": "fl"}
-# Soft hyphen, zero-width space and byte-order mark.
-INVISIBLE = "\u00ad\u200b\ufeff"
-# E-mail addresses, links and phone numbers, in the order in which they are removed.
-CONTACT_PATTERNS = (
-    f"(?<!{NON_SPACE}){NON_SPACE}+@{NON_SPACE}+",
-    f"https?://{NON_SPACE}+",
-    rf"\+?{DIGIT}[{DIGIT}\-{SPACE_CHARS}()]{{6,}}{DIGIT}",
-)
+# What NFKC leaves behind: the private-use ligatures of some PDF fonts, then the soft hyphen, the
+# zero-width space and the byte-order mark.
+REPAIRS = {"\uf001": "fi", "\uf002": "fl", "\u00ad": "", "\u200b": "", "\ufeff": ""}
+
+# Contact details, in the order in which they are removed.
+EMAIL = f"(?<!{NON_SPACE}){NON_SPACE}+@{NON_SPACE}+"
+LINK = f"https?://{NON_SPACE}+"
+PHONE = rf"\+?{DIGIT}[{DIGIT}\-{SPACE_CHARS}()]{{6,}}{DIGIT}"
 
+# Java tests listed characters in one step, but ranges one after another.
+_TERM = f"[{ascii_lowercase}{digits}]{{2,}}"
 _REPLACEMENT = "\ufffd"
 _BYTE_PER_CHARACTER = "ISO-8859-1"
 
@@ -77,7 +80,23 @@ def normalize(text: Column | str) -> Column:
 
 def terms(text: Column | str) -> Column:
     """The tokens used for term weighting: lower-cased runs of two or more of a-z and 0-9."""
-    return find_all(F.lower(text), "[a-z0-9]{2,}")
+    return find_all(F.lower(text), _TERM)
+
+
+def tally(ordered: Column) -> Column:
+    """A sorted array column as ``term, term_count`` structs, one for each run of equal values."""
+    size = F.size(ordered)
+    run_ends = F.filter(F.sequence(F.lit(1), size), lambda end: ~F.get(ordered, end).eqNullSafe(ordered[end - 1]))
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            length = end - F.zeroifnull(F.get(ends, number - 1))
+            return F.struct(ordered[end - 1].alias("term"), length.cast("bigint").alias("term_count"))
+
+        return F.transform(ends, run)
+
+    # Passing the ends through a one-element array computes them once instead of once per run.
+    return F.when(size > 0, F.flatten(F.transform(F.array(run_ends), runs))).otherwise(F.array())
 
 
 def words(text: Column | str) -> Column:
@@ -97,21 +116,28 @@ def repair_unicode(text: Column | str) -> Column:
     """
     compatibility = F.lit(True)
     repaired = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), or_empty(text), compatibility)
-    for ligature, letters in PRIVATE_LIGATURES.items():
-        repaired = F.replace(repaired, F.lit(ligature), F.lit(letters))
-    return F.regexp_replace(repaired, f"[{INVISIBLE}]", "")
+    for character, replacement in REPAIRS.items():
+        repaired = F.replace(repaired, F.lit(character), F.lit(replacement))
+    return repaired
 
 
 def unwrap_hyphens(text: Column | str) -> Column:
-    """Rejoin compounds that were broken after their hyphen at a line end. The hyphen stays."""
-    return F.regexp_replace(text, rf"({WORD})-{SPACE}*\n({WORD})", "$1-$2")
+    """Rejoin compounds that were broken after their hyphen at a line end. The hyphen stays.
+
+    A letter that closed one join doesn't open the next.
+    """
+    return F.regexp_replace(text, rf"-(?<={WHOLE_WORD_CHAR}-)(?<!\G-){SPACE}*\n({WORD})", "-$1")
 
 
 def strip_contacts(text: Column | str) -> Column:
     """Replace each e-mail address, link and phone-like number, year ranges too, by a space."""
-    for pattern in CONTACT_PATTERNS:
-        text = F.regexp_replace(text, pattern, " ")
-    return text
+
+    def without_addresses(line: Column) -> Column:
+        stripped = F.regexp_replace(F.regexp_replace(line, EMAIL, " "), LINK, " ")
+        return F.when(line.contains("@") | line.contains("://"), stripped).otherwise(line)
+
+    # Addresses never span lines, so most lines skip their patterns. Numbers can.
+    return F.regexp_replace(F.array_join(F.transform(F.split(text, "\n"), without_addresses), "\n"), PHONE, " ")
 
 
 def keep_prose_lines(text: Column | str) -> Column:

@@ -13,9 +13,9 @@ from vitaweave.operators.extraction import readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.postings import requirements
 from vitaweave.operators.structure import years_of_experience
-from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE
+from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE, non_zero
 from vitaweave.plans.applications import scores_and_quality
-from vitaweave.plans.matching import fit_on_postings, packed_postings, packed_vectors, texts_and_model
+from vitaweave.plans.matching import fit_on_postings, packed_postings, packed_sides
 from vitaweave.plans.texts import cv_texts
 from vitaweave.session import materialize, materialize_all
 from vitaweave.sources.store import Store
@@ -112,7 +112,7 @@ def cluster_postings(
 ) -> DataFrame:
     """Group the postings into families of similar texts. Writes ``posting_clusters`` and ``cluster_centres``."""
     model = fit_on_postings(tables)
-    vectors = materialize(packed_postings(model, tables["job_postings"]))
+    vectors = non_zero(materialize(packed_postings(model, tables["job_postings"])))
     members, centres = clusters.cluster_postings(vectors, MATCH_VOCABULARY_SIZE, families, seed)
     described = clusters.describe_centres(centres, model.vocabulary)
     return store.write_all(posting_clusters=members, cluster_centres=described)["posting_clusters"]
@@ -135,9 +135,8 @@ def match_by_meaning(
     Writes ``latent_shortlists``, ``latent_vocabulary`` and ``meaning_space``. CVs and postings without
     a vocabulary term have no place in the space and are left out.
     """
-    cvs, model = texts_and_model(tables, latent.LATENT_VOCABULARY_SIZE)
-    postings = tables["job_postings"]
-    queries, items = materialize_all(packed_vectors(model, cvs, "cv_id"), packed_postings(model, postings))
+    model, postings = fit_on_postings(tables, size=latent.LATENT_VOCABULARY_SIZE), tables["job_postings"]
+    queries, items = map(non_zero, packed_sides(tables, model))
     fitted = latent.fit_meaning_space(items, latent.LATENT_VOCABULARY_SIZE, dimensions)
     space = store.write_all(meaning_space=fitted, latent_vocabulary=model.vocabulary)["meaning_space"]
     projected = materialize_all(latent.project(queries, space), latent.project(items, space))

@@ -9,7 +9,7 @@ from vitaweave.operators.extraction import problem_files, readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.search import check_k
 from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, pack, posting_documents
-from vitaweave.plans.matching import MatchPlan, packed_vectors, with_zero_vectors
+from vitaweave.plans.matching import MatchPlan
 from vitaweave.plans.texts import cv_texts
 from vitaweave.session import materialize_all
 from vitaweave.sources.schemas import require_columns
@@ -52,10 +52,11 @@ def vectorize_cvs(tables: Tables, store: Store) -> DataFrame:
 def match_with_shared_model(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """Find each CV's ``k`` best postings by the saved model and posting vectors. Writes ``shared_shortlists``."""
     check_k(k)
-    cvs, postings = readable(cv_texts(tables)), tables["job_postings"]
+    postings = tables["job_postings"]
+    # A posting without terms has no stored rows, but still competes with a score of 0.
     queries, items = materialize_all(
-        with_zero_vectors(packed_vectors(load_shared_model(store), cvs, "cv_id"), cvs, "cv_id"),
-        with_zero_vectors(pack(store.read("posting_vectors"), "row_pos"), postings, "row_pos"),
+        load_shared_model(store).packed(readable(cv_texts(tables)), "cv_id"),
+        postings.select("row_pos").join(pack(store.read("posting_vectors"), "row_pos"), "row_pos", "left"),
     )
     matches = matching.nearest_postings(queries, items, k)
     return store.write("shared_shortlists", matching.with_posting_details(matches, postings, "job_id"))

@@ -20,7 +20,6 @@ from vitaweave.learning.clusters import as_points
 from vitaweave.learning.common import SEED
 from vitaweave.operators import kernels
 from vitaweave.operators.matching import SHORTLIST_LENGTH, nearest_postings
-from vitaweave.operators.search import cell_sizes
 from vitaweave.session import materialize
 
 TARGET_RECALL = 0.95
@@ -43,13 +42,12 @@ def approximate_postings(
     items = materialize(postings.withColumn("cell", _nearest_cells(centres, 1)[0]))
 
     # Even the smallest cells must together hold k postings, so that every shortlist is full.
-    sizes = cell_sizes(items)
+    sizes = dict(items.groupBy("cell").count().collect())
     smallest_first = accumulate(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
     to_fill = 1 + sum(total < k for total in smallest_first)
     probes = max(to_fill, _probes_for_recall(cvs, items, centres, k, recall))
 
-    routed = materialize(cvs.withColumn("cell", _nearest_cells(centres, probes)))
-    return nearest_postings(routed.withColumn("cell", F.explode("cell")), items, k)
+    return nearest_postings(materialize(cvs.withColumn("cells", _nearest_cells(centres, probes))), items, k)
 
 
 def _hashed_sample(rows: DataFrame, key: str, wanted: int, available: int) -> DataFrame:

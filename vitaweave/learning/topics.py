@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.learning.common import SEED
-from vitaweave.operators.tfidf import posting_documents, term_occurrences, without_stop_words
+from vitaweave.operators.tfidf import count_terms, posting_documents
 
 TOPIC_COUNT = 8
 _MOST_TERMS = 2_000
@@ -20,8 +20,9 @@ _POSTINGS_PER_UPDATE = 2_000
 
 def bags_of_words(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``row_pos, tokens`` for the postings that have any term but stop words."""
-    kept = without_stop_words(term_occurrences(posting_documents(postings), "row_pos"), stop_words)
-    return kept.groupBy("row_pos").agg(F.collect_list("term").alias("tokens"))
+    counts = count_terms(posting_documents(postings), "row_pos", stop_words)
+    repeated = F.array_repeat("term", F.col("term_count").cast("int"))
+    return counts.groupBy("row_pos").agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
 
 
 def fit_topics(bags: DataFrame, topics: int = TOPIC_COUNT, seed: int = SEED) -> PipelineModel:

@@ -46,7 +46,7 @@ def similarities(resolved: DataFrame, models: DataFrame, postings: DataFrame) ->
 
 
 def score_applications(
-    resolved: DataFrame, models: DataFrame, cv_skills: DataFrame, postings: DataFrame, required: DataFrame
+    resolved: DataFrame, models: DataFrame, postings: DataFrame, cv_skills: DataFrame, required: DataFrame
 ) -> DataFrame:
     """The pairs that can be scored, with their text ``score`` and their ``skill_share``."""
     cvs, jobs = models.join(cv_skills, "cv_id", "left"), postings.join(required, "row_pos")

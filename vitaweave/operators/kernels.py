@@ -94,17 +94,24 @@ def cosine(left: pa.Table, right: pa.Table) -> Stripes:
     return inner_products(left, flat(left, "weights"), right, flat(right, "weights"))
 
 
-def best_columns(scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
-    """Each row's ``k`` best columns by rounded score; among equals, later columns win."""
-    width = scores.shape[1]
-    # Score and column go into one whole number, which a double holds exactly.
-    keys = scores * 10.0**decimals
-    np.rint(keys, out=keys)
-    keys *= width
-    keys += np.arange(width)
-    kept = min(k, width)
-    keys.partition(width - kept, axis=1)
-    return (keys[:, width - kept :] % width).astype(np.int64)
+def best_pairs(left: pa.Table, right: pa.Table, scorer: Scorer, k: int, decimals: int) -> tuple[np.ndarray, ...]:
+    """Left rows, right rows and scores of each left row's ``k`` best pairs; later right rows win ties."""
+    width, kept = len(right), min(k, len(right))
+    columns, scores = np.empty((len(left), kept), np.int64), np.empty((len(left), kept))
+    if scores.size:
+        score = scorer(left, right)
+        for rows in stripes(left):
+            stripe = score(rows)
+            # The rounded score and the column go into one whole number, which a double holds exactly.
+            keys = stripe * 10.0**decimals
+            np.rint(keys, out=keys)
+            keys *= width
+            keys += np.arange(width)
+            keys.partition(width - kept, axis=1)
+            columns[rows] = keys[:, width - kept :] % width
+            scores[rows] = np.take_along_axis(stripe, columns[rows], axis=1)
+    found = scores > RULED_OUT
+    return np.nonzero(found)[0], columns[found], scores[found]
 
 
 def _owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

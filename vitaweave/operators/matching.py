@@ -36,7 +36,7 @@ def with_posting_details(matches: DataFrame, postings: DataFrame, *details: str)
 
 
 def best_postings_for_experience(
-    models: DataFrame, years: DataFrame, postings: DataFrame, requirements: DataFrame, k: int = SHORTLIST_LENGTH
+    models: DataFrame, postings: DataFrame, years: DataFrame, requirements: DataFrame, k: int = SHORTLIST_LENGTH
 ) -> DataFrame:
     """Like :func:`best_postings`, with each similarity scaled by its experience factor before the choice."""
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitaweave.operators import kernels
@@ -25,23 +25,21 @@ from vitaweave.operators.tfidf import (
     count_terms,
     posting_documents,
     smooth_idf,
+    term_rows,
     term_statistics,
+    without_stop_words,
 )
 from vitaweave.session import concurrently, materialize
 
 # A term competing for a CV's vocabulary. Sorting these structs puts the strongest first.
-_CONTENDER = "struct<minus_total:bigint,term:string,count:bigint,idf:double,base_idf:double,term_rank:int>"
+_CONTENDER = "struct<minus_total:bigint,term:string,count:bigint,idf:double,base_idf:double>"
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """What the CVs' models need to know about the postings.
+    """What the CVs' models need to know about the postings."""
 
-    ``postings`` has ``row_pos``, the parallel arrays ``terms`` and ``counts``, and ``base_square``,
-    the squared length of the posting's vector under the base model.
-    """
-
-    postings: DataFrame
+    texts: DataFrame
     statistics: DataFrame
     stop_words: DataFrame
     base_terms: list[Row]
@@ -51,24 +49,29 @@ class PostingIndex:
     @classmethod
     def build(cls, postings: DataFrame, stop_words: DataFrame, size: int = MATCH_VOCABULARY_SIZE) -> PostingIndex:
         """Count the postings' terms once. Only the ``size`` base terms are collected."""
-        spark = postings.sparkSession
-        counts = count_terms(posting_documents(postings), "row_pos", stop_words)
-        statistics, posting_count = concurrently(spark, partial(materialize, term_statistics(counts)), postings.count)
+        texts = posting_documents(postings)
+        counting = partial(materialize, term_statistics(count_terms(texts, "row_pos", stop_words)))
+        statistics, posting_count = concurrently(postings.sparkSession, counting, postings.count)
         documents = posting_count + 1
         idf = smooth_idf(documents, F.col("postings"))
         base_terms = commonest_terms(statistics, size).withColumn("idf", idf).orderBy("term_rank").collect()
+        return cls(texts, statistics, stop_words, base_terms, documents, size)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """``row_pos``, the parallel arrays ``terms`` and ``counts``, and ``base_square``.
 
-        vectors = counts.join(_base_lookup(spark, base_terms), "term", "left").groupBy("row_pos").agg(
-            F.collect_list(F.struct("term", "term_count")).alias("entries"),
-            F.sum((F.col("term_count") * F.col("base_idf")) ** 2).alias("base_square"),
+        The last is the squared length of the posting's vector under the base model.
+        """
+        base = self.texts.sparkSession.range(1, numPartitions=1).select(F.inline(self._base()))
+        counts = without_stop_words(term_rows(self.texts, "row_pos"), self.stop_words)
+        vectors = counts.join(F.broadcast(base), "term", "left").groupBy("row_pos").agg(
+            F.collect_list(F.when(F.isnotnull("term"), F.struct("term", "term_count"))).alias("entries"),
+            F.sum(F.zeroifnull(F.col("term_count") * F.col("base_idf")) ** 2).alias("base_square"),
         )
-        packed = postings.select("row_pos").join(vectors.hint("merge"), "row_pos", "left").selectExpr(
-            "row_pos",
-            "coalesce(entries.term, array()) AS terms",
-            "coalesce(entries.term_count, array()) AS counts",
-            "coalesce(base_square, 0) AS base_square",
+        return materialize(
+            vectors.selectExpr("row_pos", "entries.term AS terms", "entries.term_count AS counts", "base_square")
         )
-        return cls(materialize(packed), statistics, stop_words, base_terms, documents, size)
 
     def fit(self, cvs: DataFrame) -> DataFrame:
         """One model per row of ``cv_id, text``: ``cv_id, cv_length`` and four parallel arrays.
@@ -77,29 +80,23 @@ class PostingIndex:
         ``idfs`` and the ``base_idfs``; an idf is 0 outside its vocabulary. ``cv_length`` is the
         Euclidean length of the CV's own vector.
         """
-        counts = count_terms(cvs.select("cv_id", "text"), "cv_id", self.stop_words)
-        own = self._contenders(counts).groupBy("cv_id").agg(F.collect_list("contender").alias("own"))
-
         # Each newcomer can push out one term: one of the CV's own, or the weakest base term it lacks.
-        base_size = len(self.base_terms)
-        newcomers = F.size("own") - F.size(F.array_compact("own.term_rank"))
-        weakest_first = F.array_remove(F.sequence(F.lit(base_size), F.lit(0)), 0)
-        lacked = F.slice(F.array_except(weakest_first, "own.term_rank"), 1, newcomers)
-        rivals = F.transform(lacked, lambda rank: F.element_at(_base_contenders(self.base_terms), rank))
-        ranked = own.select(
+        base = self._base()
+        newcomers = F.size("own") - F.size(F.array_remove("own.base_idf", 0.0))
+        lacked = F.slice(F.array_except(base["term"], "own.term"), 1, newcomers)
+        rivals = F.transform(lacked, lambda term: F.element_at(base, F.array_position(base["term"], term).cast("int")))
+        ranked = self._own_contenders(cvs).select(
             "cv_id",
             F.sort_array(F.concat("own", rivals)).alias("ranked"),
-            F.greatest(newcomers + (base_size - self.vocabulary_size), F.lit(0)).alias("surplus"),
+            F.greatest(newcomers + (len(self.base_terms) - self.vocabulary_size), F.lit(0)).alias("surplus"),
         )
 
         def settled(contender: Column, position: Column) -> Column:
             fits = position < F.size("ranked") - F.col("surplus")
-            return contender.withField("idf", F.when(fits, contender["idf"]).otherwise(0.0))
+            return F.when(fits, contender).otherwise(contender.withField("idf", F.lit(0.0)))
 
         changes = F.filter(F.transform("ranked", settled), lambda term: term["idf"] != term["base_idf"])
-        changed = ranked.select("cv_id", changes.alias("changes"))
-        models = cvs.select("cv_id").join(changed.hint("merge"), "cv_id", "left")
-        return models.withColumn("changes", F.coalesce("changes", F.array())).selectExpr(
+        return ranked.withColumn("changes", changes).selectExpr(
             "cv_id",
             "changes.term AS terms",
             "changes.count AS counts",
@@ -110,7 +107,7 @@ class PostingIndex:
 
     def vocabularies(self, models: DataFrame) -> DataFrame:
         """``cv_id, term, cv_count, idf``: the models of :meth:`fit` written out in full."""
-        unchanged = F.filter(_base_contenders(self.base_terms), lambda base: ~F.array_contains("terms", base["term"]))
+        unchanged = F.filter(self._base(), lambda base: ~F.array_contains("terms", base["term"]))
         whole = models.withColumn("unchanged", unchanged).selectExpr(
             "cv_id",
             "inline(arrays_zip(terms || unchanged.term, counts || unchanged.count, idfs || unchanged.idf))"
@@ -118,35 +115,36 @@ class PostingIndex:
         )
         return whole.filter("idf > 0")
 
-    def _contenders(self, counts: DataFrame) -> DataFrame:
-        """The CV terms that reach the weakest base term's total; no others can be in a vocabulary."""
-        bar = self.base_terms[-1].total if len(self.base_terms) == self.vocabulary_size else 0
-        total = F.zeroifnull("total") + F.col("term_count")
-        strong = counts.join(self.statistics, "term", "left").filter(total >= bar)
+    def _own_contenders(self, cvs: DataFrame) -> DataFrame:
+        """``cv_id, own``: each CV's terms that reach the weakest base term's total, as no others can get in."""
+        bar, last_term = 0, ""
+        if len(self.base_terms) == self.vocabulary_size:
+            bar, last_term = self.base_terms[-1].total, self.base_terms[-1].term
+        term, before, holding = F.col("term"), F.zeroifnull("total"), F.zeroifnull("postings")
+        in_base = (before > bar) | ((before == bar) & (term <= last_term))
+        total = before + F.col("term_count")
         contender = F.struct(
             -total,
-            "term",
+            term,
             "term_count",
-            smooth_idf(self.documents, F.zeroifnull("postings") + 1),
-            F.zeroifnull("base_idf"),
-            "term_rank",
+            smooth_idf(self.documents, holding + 1),
+            F.when(in_base, smooth_idf(self.documents, holding)).otherwise(0.0),
+        )
+        return (
+            without_stop_words(term_rows(cvs, "cv_id"), self.stop_words)
+            .join(self.statistics, "term", "left")
+            .filter((total >= bar) | term.isNull())
+            .groupBy("cv_id")
+            .agg(F.collect_list(F.when(term.isNotNull(), contender.cast(_CONTENDER))).alias("own"))
         )
-        ranked = strong.join(_base_lookup(counts.sparkSession, self.base_terms), "term", "left")
-        return ranked.select("cv_id", contender.cast(_CONTENDER).alias("contender"))
-
-
-def _base_contenders(base_terms: list[Row]) -> Column:
-    """The base vocabulary in rank order, as one array literal."""
-    contenders = [
-        dict(minus_total=-row.total, term=row.term, count=0, idf=row.idf, base_idf=row.idf, term_rank=row.term_rank)
-        for row in base_terms
-    ]
-    return F.from_json(F.lit(json.dumps(contenders)), f"array<{_CONTENDER}>")
-
 
-def _base_lookup(spark: SparkSession, base_terms: list[Row]) -> DataFrame:
-    base = spark.range(1, numPartitions=1).select(F.inline(_base_contenders(base_terms)))
-    return F.broadcast(base.select("term", "term_rank", "base_idf"))
+    def _base(self) -> Column:
+        """The base vocabulary, weakest term first, as one array literal of contenders."""
+        contenders = [
+            {"minus_total": -row.total, "term": row.term, "count": 0, "idf": row.idf, "base_idf": row.idf}
+            for row in reversed(self.base_terms)
+        ]
+        return F.from_json(F.lit(json.dumps(contenders)), f"array<{_CONTENDER}>")
 
 
 def personal_cosine(cvs: pa.Table, postings: pa.Table) -> kernels.Stripes:

@@ -108,11 +108,13 @@ def margins(
 
 def white_ratios(raster: DataFrame, white_above: int = 250) -> DataFrame:
     """``cv_id, white_ratio``: the share of white pixels in each first-page image."""
+    # Looking for a value gives false only in a row without nulls, and is far quicker than removing them.
+    complete = ~F.array_contains("pixels", F.lit(-1).cast("smallint"))
     pixel_rows = raster.filter("page_no = 0").select(
         "cv_id",
         "y",
         F.size(F.filter("pixels", lambda grey: grey > white_above)).alias("white"),
-        F.size(F.array_compact("pixels")).alias("pixels"),
+        F.when(complete, F.size("pixels")).otherwise(F.size(F.array_compact("pixels"))).alias("pixels"),
     )
     ratio = F.try_divide(F.sum("white"), F.sum("pixels"))
     return pixel_rows.distinct().groupBy("cv_id").agg(ratio.alias("white_ratio"))

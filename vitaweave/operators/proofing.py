@@ -87,13 +87,16 @@ def rule_issues(clean: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 def detect_languages(clean: DataFrame, lexicons: DataFrame) -> DataFrame:
     """``cv_id, lang, hits, checked_words``: the language whose lexicon holds most of a CV's words."""
     languages_of = lexicons.groupBy("entry").agg(F.collect_set("lang").alias("langs"))
-    words = clean.select("cv_id", F.explode_outer(find_all("clean_text", _CHECKED_WORD)).alias("word"))
+    word = F.explode_outer(find_all("clean_text", _CHECKED_WORD))
+    words = clean.repartition("cv_id").select("cv_id", word.alias("word"))
     tallies = (
         words.join(languages_of, F.lower("word") == F.col("entry"), "left")
+        .groupBy("cv_id", "langs")
+        .agg(F.count("word").alias("words"))
         # The extra null language collects every word, and so gives the number checked.
-        .select("cv_id", "word", F.explode(F.array_append(F.coalesce("langs", F.array()), None)).alias("lang"))
+        .withColumn("lang", F.explode(F.array_append(F.coalesce("langs", F.array()), None)))
         .groupBy("cv_id", "lang")
-        .agg(F.count("word").alias("words"))
+        .agg(F.sum("words").alias("words"))
     )
     leader = F.min(F.when(F.isnotnull("lang"), F.struct(-F.col("words"), "lang", "words")))
     best = tallies.groupBy("cv_id").agg(leader.alias("leader"), F.max("words").alias("checked_words"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vitaweave.functions.numbers import RANKING_DECIMALS
 from vitaweave.operators import kernels
 from vitaweave.operators.components import connected_components
+from vitaweave.operators.tfidf import non_zero
 from vitaweave.session import materialize
 
 REPOST_SIMILARITY = 0.9
@@ -33,7 +34,7 @@ def repost_groups(
 ) -> DataFrame:
     """``row_pos, group_row_pos, group_size, is_newest`` for every posting, from packed unit ``vectors``."""
     least = threshold - 0.5 * 10.0**-RANKING_DECIMALS
-    named = materialize(vectors.join(postings.select("row_pos", "company_name").dropna(), "row_pos"))
+    named = materialize(non_zero(vectors).join(postings.select("row_pos", "company_name").dropna(), "row_pos"))
     text_key = ["company_name", "terms", "weights"]
     distinct_texts = materialize(named.groupBy(*text_key).agg(F.min("row_pos").alias("row_pos")))
     first_rows = postings.groupBy("job_id").agg(F.min("row_pos").alias("row_pos"))

@@ -4,28 +4,31 @@ With a vocabulary of a few hundred terms nearly every pair shares one, so a join
 emit several rows per pair. Instead both sides are hashed into blocks, each block of queries meets
 each block of items in a *tile*, and a matrix product in the tile keeps ``k`` items per query.
 No other pair ever becomes a row, neither side is broadcast, and tiles are equal in size however
-skewed the terms are.
+skewed the terms are. Copies, such as re-uploads and reposts, are scored once.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from vitaweave.functions.numbers import RANKING_DECIMALS, comparable
 from vitaweave.operators import kernels
 from vitaweave.operators.ranking import top_per_group
-from vitaweave.session import concurrently
+from vitaweave.session import concurrently, materialize_all
 
 # Rows per block: enough to outweigh a tile's overhead, and few enough for its matrices to fit in memory.
 BLOCK_ROWS = (1_024, 32_768)
+# From this many pairs on, looking for copies costs little beside the search.
+PAIRS_WORTH_COLLAPSING = 2_000_000_000
 _MOST_TASKS = 100_000
 
 
@@ -48,77 +51,88 @@ def top_partners(
     """Each query's ``k`` best items, with ``score``, ``rank`` and the scalar columns of both sides.
 
     Items are ordered by score at nine decimals and then by the ``item_order`` columns, all
-    descending; the last of these identifies an item. If both sides have a column ``cell``, a query
-    meets only the items of the cells it is listed in. Both sides are read twice, so they should be
-    stored or materialized.
+    descending; the last of these identifies an item. To search only part of the items, give them a
+    ``cell`` number and each query an array ``cells``. Both sides are read more than once, so they
+    should be stored or materialized.
     """
     check_k(k)
-    if "cell" not in queries.columns:
-        queries, items = queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0))
-    query_fields, item_fields = _scalar_fields(queries), _scalar_fields(items)
+    if "cells" not in queries.columns:
+        queries, items = queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
+    search = partial(_search, scorer=scorer, k=k, query_key=query_key, item_order=item_order, rank=rank)
+    sizes = _cell_sizes(queries, items)
+    if sum(map(math.prod, sizes.values())) < PAIRS_WORTH_COLLAPSING:
+        return search(queries, items, sizes)
+
+    # One query can ask for all its copies, and of equal items only the first k can ever be chosen.
+    query_content, item_content = queries.drop(query_key).columns, items.drop(item_order[-1]).columns
+    askers, contenders = materialize_all(
+        queries.groupBy(*query_content).agg(F.min(query_key).alias(query_key)),
+        top_per_group(items, item_content, [F.desc(item_order[-1])], k, "_copy").drop("_copy"),
+    )
+    found = search(askers, contenders, _cell_sizes(askers, contenders))
+    content = F.struct(*query_content).alias("_content")
+    asker_of = queries.select(query_key, content).join(askers.select(F.col(query_key).alias("_asker"), content), "_content")
+    return found.withColumnRenamed(query_key, "_asker").join(asker_of, "_asker").select(*found.columns)
+
+
+def _search(
+    queries: DataFrame,
+    items: DataFrame,
+    sizes: Mapping[int, tuple[int, int]],
+    scorer: kernels.Scorer,
+    k: int,
+    query_key: str,
+    item_order: Sequence[str],
+    rank: str,
+) -> DataFrame:
+    query_fields, item_fields = _scalar_fields(queries), _scalar_fields(items.drop("cell"))
     schema = StructType([*query_fields, *item_fields]).add("score", DoubleType())
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by([(name, "ascending") for name in item_order])
-        width = min(k, len(right))
-        columns, scores = np.empty((len(left), width), np.int64), np.empty((len(left), width))
-        if scores.size:
-            score = scorer(left, right)
-            for rows in kernels.stripes(left):
-                stripe = score(rows)
-                columns[rows] = kernels.best_columns(stripe, k, RANKING_DECIMALS)
-                scores[rows] = np.take_along_axis(stripe, columns[rows], axis=1)
-        found = scores > kernels.RULED_OUT
-        askers = left.select(query_fields.names).take(np.nonzero(found)[0])
-        partners = right.select(item_fields.names).take(columns[found])
-        return pa.table([*askers.columns, *partners.columns, scores[found]], names=schema.names)
-
-    query_tiles, item_tiles = _tiled(queries, query_key, items, item_order[-1])
-    best_per_tile = query_tiles.groupBy("tile").cogroup(item_tiles.groupBy("tile")).applyInArrow(search_tile, schema)
-    order = [comparable("score").desc(), *map(F.desc, item_order)]
-    return top_per_group(best_per_tile, [query_key], order, k, rank)
-
-
-def _scalar_fields(side: DataFrame) -> StructType:
-    scalars = [field for field in side.schema if not isinstance(field.dataType, ArrayType) and field.name != "cell"]
-    return StructType(scalars).toNullable()
+        rows, columns, scores = kernels.best_pairs(left, right, scorer, k, RANKING_DECIMALS)
+        askers, partners = left.select(query_fields.names).take(rows), right.select(item_fields.names).take(columns)
+        return pa.table([*askers.columns, *partners.columns, scores], names=schema.names)
 
+    grids, tiles = _lay_out(sizes, queries.sparkSession.sparkContext.defaultParallelism)
+    grid_of = F.from_json(F.lit(json.dumps(grids)), "map<string,struct<first_tile:int,queries:int,items:int>>")
 
-def _tiled(queries: DataFrame, query_key: str, items: DataFrame, item_key: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``tile`` column, partitioned so that each tile has a task to itself."""
-    spark = queries.sparkSession
-    query_sizes, item_sizes = concurrently(spark, partial(cell_sizes, queries), partial(cell_sizes, items))
-    cells = sorted(query_sizes.keys() & item_sizes.keys())
-    pairs = sum(query_sizes[cell] * item_sizes[cell] for cell in cells)
-    smallest, largest = BLOCK_ROWS
-    area = min(max(math.ceil(pairs / spark.sparkContext.defaultParallelism), smallest**2), largest**2)
-
-    grids, tiles = [], 0
-    for cell in cells:
-        wanted = math.ceil(query_sizes[cell] * item_sizes[cell] / area)
-        item_blocks = max(math.ceil(item_sizes[cell] / largest), min(item_sizes[cell] // math.isqrt(area), wanted))
-        query_blocks = max(math.ceil(query_sizes[cell] / largest), wanted // item_blocks)
-        grids.append({"cell": cell, "first_tile": tiles, "query_blocks": query_blocks, "item_blocks": item_blocks})
-        tiles += query_blocks * item_blocks
-
-    # One row per cell, and the caller fixes the number of cells.
-    grid_schema = pa.schema(dict.fromkeys(["cell", "first_tile", "query_blocks", "item_blocks"], pa.int64()))
-    grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(grids, grid_schema)))
-
-    def spread(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        placed = rows.join(grid, "cell").selectExpr(
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        placed = rows.withColumn("grid", F.try_element_at(grid_of, F.col("cell").cast("string"))).selectExpr(
             "*",
-            f"pmod(xxhash64({key}), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+            f"pmod(xxhash64({key}), grid.{own}) AS {own}_block",
+            f"explode(sequence(0, grid.{other} - 1)) AS {other}_block",
         )
-        tile = "CAST(first_tile + query_block * item_blocks + item_block AS INT) AS tile"
+        tile = "CAST(grid.first_tile + queries_block * grid.items + items_block AS INT) AS tile"
         # Naming the columns anew lets Spark tell the sides apart when a table is searched against itself.
         columns = (f"{name} AS {name}" for name in rows.columns)
-        return placed.selectExpr(tile, *columns).repartitionById(min(max(tiles, 1), _MOST_TASKS), "tile")
+        return placed.selectExpr(tile, *columns).repartitionById(min(max(tiles, 1), _MOST_TASKS), "tile").groupBy("tile")
+
+    query_tiles = tiled(queries.withColumn("cell", F.explode("cells")).drop("cells"), query_key, "queries", "items")
+    best_per_tile = query_tiles.cogroup(tiled(items, item_order[-1], "items", "queries")).applyInArrow(search_tile, schema)
+    return top_per_group(best_per_tile, [query_key], [comparable("score").desc(), *map(F.desc, item_order)], k, rank)
 
-    return spread(queries, query_key, "query", "item"), spread(items, item_key, "item", "query")
 
+def _scalar_fields(side: DataFrame) -> StructType:
+    return StructType([field for field in side.schema if not isinstance(field.dataType, ArrayType)]).toNullable()
 
-def cell_sizes(side: DataFrame) -> dict[int, int]:
-    """The number of rows in each ``cell``."""
-    return dict(side.groupBy("cell").count().collect())
+
+def _cell_sizes(queries: DataFrame, items: DataFrame) -> dict[int, tuple[int, int]]:
+    """The numbers of queries and items in each cell that has both. The caller bounds the number of cells."""
+    sides = queries.selectExpr("explode(cells) AS cell", "true AS asks").union(items.selectExpr("cell", "false"))
+    sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+    return {cell: (asking, listed) for cell, asking, listed in sizes if asking and listed}
+
+
+def _lay_out(sizes: Mapping[int, tuple[int, int]], cores: int) -> tuple[dict[int, dict[str, int]], int]:
+    """Each cell's numbers of query and item blocks and its first tile, and the number of all tiles."""
+    smallest, largest = BLOCK_ROWS
+    area = min(max(math.ceil(sum(map(math.prod, sizes.values())) / cores), smallest**2), largest**2)
+    grids, tiles = {}, 0
+    for cell, (queries, items) in sorted(sizes.items()):
+        wanted = math.ceil(queries * items / area)
+        item_blocks = max(math.ceil(items / largest), min(items // math.isqrt(area), wanted))
+        query_blocks = max(math.ceil(queries / largest), wanted // item_blocks)
+        grids[cell] = {"first_tile": tiles, "queries": query_blocks, "items": item_blocks}
+        tiles += query_blocks * item_blocks
+    return grids, tiles

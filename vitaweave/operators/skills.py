@@ -12,6 +12,8 @@ from vitaweave.operators.ranking import top_per_group, top_rows
 from vitaweave.session import materialize
 
 TOP_SKILL_COUNT = 20
+# Up to this many known skills, their opening tokens are broadcast, at twelve bytes of data each.
+BROADCAST_SKILLS = 1_000_000
 
 
 def skill_items(postings: DataFrame) -> DataFrame:
@@ -61,13 +63,16 @@ def detect_skills(cvs: DataFrame, postings: DataFrame) -> DataFrame:
             "skill", "get(tokens, 0) AS token", "size(tokens) AS length", "array_join(tokens, ' ') AS phrase"
         )
     )
-    tokenised = cvs.repartition("cv_id").select("cv_id", skill_tokens("text").alias("tokens"))
-    openings = tokenised.select("cv_id", F.posexplode_outer("tokens").alias("position", "token")).join(
-        phrases.select("token", "length").distinct(), "token"
-    )
-    cut_out = openings.join(tokenised.hint("merge"), "cv_id").selectExpr(
-        "cv_id", "array_join(slice(tokens, position + 1, length), ' ') AS phrase", "length"
-    )
+    openers = phrases.select(F.xxhash64("token").alias("opener"), "length").distinct()
+    tokenised = cvs.select("cv_id", skill_tokens("text").alias("tokens"))
+    positions = tokenised.select("*", F.posexplode_outer("tokens").alias("position", "token"))
+    positions = positions.withColumn("opener", F.xxhash64("token"))
+    if phrases.count() <= BROADCAST_SKILLS:
+        # Without a shuffle in between, every position can keep pointing at its CV's tokens.
+        openings = positions.join(F.broadcast(openers), "opener")
+    else:
+        openings = positions.drop("tokens").join(openers, "opener").join(tokenised.hint("merge"), "cv_id")
+    cut_out = openings.selectExpr("cv_id", "array_join(slice(tokens, position + 1, length), ' ') AS phrase", "length")
     return cut_out.join(phrases, ["phrase", "length"]).groupBy("cv_id", "skill").agg(F.count("*").alias("mentions"))
 
 

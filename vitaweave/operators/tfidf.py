@@ -1,17 +1,17 @@
 """TF-IDF over tables of documents.
 
-Documents are frames of a key column and ``text``. Vectors are kept long, one row per document and
-term, which joins and stores well; :func:`pack` turns them into one row per document for searching.
+Documents are frames of a key column and ``text``. Vectors come in two shapes: *long*, one row per
+document and term, which stores and joins well, and *packed*, one row per document, for searching.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.functions.text import join_fields, terms
+from vitaweave.functions.text import join_fields, tally, terms
 from vitaweave.operators.ranking import top_rows
 from vitaweave.sources.schemas import require_columns
 
@@ -22,29 +22,33 @@ FEATURE_VOCABULARY_SIZE = 100
 
 
 def posting_documents(postings: DataFrame, fields: tuple[str, ...] = MATCH_FIELDS, key: str = "row_pos") -> DataFrame:
-    """Postings as documents whose text is ``fields`` joined by spaces."""
-    require_columns(postings, [key, *fields], "The postings table")
-    return postings.select(key, join_fields(*fields).alias("text"))
-
-
-def term_occurrences(documents: DataFrame, key: str) -> DataFrame:
-    """``key, term`` for every token.
+    """Postings as documents whose text is ``fields`` joined by spaces.
 
-    The documents are partitioned by key first. Shuffling a text once is cheaper than shuffling its
-    tokens, and every later step per document then needs no shuffle.
+    They are partitioned by key, which spreads the work of even a single listings file over all
+    cores and spares each later step per posting its shuffle.
     """
-    return documents.repartition(key).select(key, F.explode(terms("text")).alias("term"))
+    require_columns(postings, [key, *fields], "The postings table")
+    return postings.select(key, join_fields(*fields).alias("text")).repartition(key)
 
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The rows whose ``term`` is not an ``entry`` of ``stop_words``."""
-    return rows.join(stop_words.selectExpr("entry AS term"), "term", "left_anti")
+    return rows.join(stop_words.selectExpr("entry AS term"), "term", "left_anti").select(*rows.columns)
+
+
+def term_rows(documents: DataFrame, key: str) -> DataFrame:
+    """``key, term, term_count``, and for each document one row with a null term, so that none gets lost.
+
+    Terms are counted inside their document's row. Grouping the tokens instead would need a hash
+    table with an entry for every document and term.
+    """
+    ordered = documents.select(key, F.sort_array(terms("text")).alias("ordered"))
+    return ordered.select(key, F.inline(F.array_append(tally(F.col("ordered")), None)))
 
 
 def count_terms(documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
     """``key, term, term_count`` for all terms but the stop words."""
-    kept = without_stop_words(term_occurrences(documents, key), stop_words)
-    return kept.groupBy(key, "term").agg(F.count("*").alias("term_count"))
+    return without_stop_words(term_rows(documents, key), stop_words).filter("term IS NOT NULL")
 
 
 def term_statistics(counts: DataFrame) -> DataFrame:
@@ -78,17 +82,37 @@ class TfidfModel:
         idf = smooth_idf(documents.select(F.count("*")).scalar(), F.col("postings"))
         return cls(common.select("term", "term_rank", "total", "postings", idf.alias("idf")), stop_words)
 
+    def packed(self, documents: DataFrame, key: str) -> DataFrame:
+        """``key, terms, weights`` for every document: its unit vector, with terms given by ascending rank."""
+        return self._weighted(documents, key).selectExpr(key, "entries.term_rank AS terms", "weights")
+
     def transform(self, documents: DataFrame, key: str) -> DataFrame:
         """Unit vectors as ``key, term, term_rank, term_count, weight``. A zero vector has no rows."""
+        return self._weighted(documents, key).selectExpr(
+            key,
+            "inline(arrays_zip(entries.term, entries.term_rank, entries.term_count, weights))"
+            " AS (term, term_rank, term_count, weight)",
+        )
+
+    def _weighted(self, documents: DataFrame, key: str) -> DataFrame:
         # The vocabulary was cut to a fixed size when it was fitted, so it is safe to broadcast.
-        known = term_occurrences(documents, key).join(F.broadcast(self.vocabulary), "term")
-        counts = known.groupBy(key, "term", "term_rank", "idf").agg(F.count("*").alias("term_count"))
-        raw = F.col("term_count") * F.col("idf")
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-        return counts.select(key, "term", "term_rank", "term_count", (raw / length).alias("weight"))
+        looked_up = term_rows(documents, key).join(F.broadcast(self.vocabulary), "term", "left")
+        entry = F.struct("term_rank", "term", "term_count", (F.col("term_count") * F.col("idf")).alias("raw"))
+        return (
+            looked_up.filter("term_rank IS NOT NULL OR term IS NULL")
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("term"), entry))).alias("entries"))
+            .withColumn("square", F.expr("aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw)"))
+            .withColumn("weights", F.expr("if(square = 0, array(), transform(entries.raw, raw -> raw / sqrt(square)))"))
+        )
 
 
 def pack(vectors: DataFrame, key: str) -> DataFrame:
-    """``key, terms, weights``: each vector as parallel arrays, with terms given by ascending rank."""
+    """Long vectors as packed ones."""
     entries = vectors.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("term_rank", "weight"))).alias("entries"))
     return entries.selectExpr(key, "entries.term_rank AS terms", "entries.weight AS weights")
+
+
+def non_zero(packed: DataFrame) -> DataFrame:
+    """The packed vectors that hold any term."""
+    return packed.filter("size(terms) > 0")

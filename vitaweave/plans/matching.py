@@ -5,15 +5,14 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitaweave.operators import applications, matching, skills
 from vitaweave.operators.extraction import readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.personal import PostingIndex
-from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, pack, posting_documents
-from vitaweave.plans.texts import with_texts
-from vitaweave.session import concurrently, materialize
+from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, posting_documents
+from vitaweave.plans.texts import cv_texts, with_texts
+from vitaweave.session import concurrently, materialize, materialize_all
 from vitaweave.sources.tables import Tables
 
 
@@ -29,9 +28,11 @@ class MatchPlan:
         self.texts = self.tables["cv_texts"]
 
     @cached_property
-    def models(self) -> DataFrame:
-        """The model of every readable CV."""
-        return materialize(self.index.fit(readable(self.texts)))
+    def sides(self) -> list[DataFrame]:
+        """The model of every readable CV, and the indexed postings."""
+        return concurrently(
+            self.tables.spark, lambda: materialize(self.index.fit(readable(self.texts))), lambda: self.index.postings
+        )
 
     def cv_skills(self) -> DataFrame:
         """The postings' skills that each CV shows."""
@@ -39,7 +40,7 @@ class MatchPlan:
 
     def matches(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
         """Each CV's ``k`` best postings, by position alone."""
-        return matching.best_postings(self.models, self.index.postings, k)
+        return matching.best_postings(*self.sides, k)
 
     def shortlists(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
         """Each CV's ``k`` best postings, with job id and title."""
@@ -56,16 +57,15 @@ class MatchPlan:
 
     def application_similarities(self) -> DataFrame:
         """The text score of every scorable application."""
-        resolved, models = concurrently(self.tables.spark, lambda: self.resolved_applications, lambda: self.models)
-        return applications.similarities(resolved, models, self.index.postings)
+        resolved, sides = concurrently(self.tables.spark, lambda: self.resolved_applications, lambda: self.sides)
+        return applications.similarities(resolved, *sides)
 
     def application_scores(self) -> DataFrame:
         """Text score, skill share and the recruiter's decision for every scorable application."""
-        resolved, models, cv_skills = concurrently(
-            self.tables.spark, lambda: self.resolved_applications, lambda: self.models, self.cv_skills
+        resolved, sides, cv_skills = concurrently(
+            self.tables.spark, lambda: self.resolved_applications, lambda: self.sides, self.cv_skills
         )
-        required = skills.required_skills(self.postings)
-        return applications.score_applications(resolved, models, cv_skills, self.index.postings, required)
+        return applications.score_applications(resolved, *sides, cv_skills, skills.required_skills(self.postings))
 
 
 def posting_index(tables: Tables) -> PostingIndex:
@@ -83,24 +83,12 @@ def fit_on_postings(
     return TfidfModel(materialize(model.vocabulary), model.stop_words)
 
 
-def texts_and_model(tables: Tables, size: int = MATCH_VOCABULARY_SIZE) -> tuple[DataFrame, TfidfModel]:
-    """The readable CVs and the shared model, prepared side by side."""
-    fitting = partial(fit_on_postings, tables, size=size)
-    tables, model = concurrently(tables.spark, partial(with_texts, tables), fitting)
-    return readable(tables["cv_texts"]), model
-
-
-def packed_vectors(model: TfidfModel, documents: DataFrame, key: str) -> DataFrame:
-    """The packed vector of each document that holds a vocabulary term."""
-    return pack(model.transform(documents, key), key)
-
-
 def packed_postings(model: TfidfModel, postings: DataFrame) -> DataFrame:
-    """:func:`packed_vectors` of the postings' matching texts."""
-    return packed_vectors(model, posting_documents(postings), "row_pos")
+    """The packed vector of every posting's matching text."""
+    return model.packed(posting_documents(postings), "row_pos")
 
 
-def with_zero_vectors(packed: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-    """A packed vector for every row of ``owners``, so that those without terms compete too."""
-    filled = owners.select(key).join(packed.hint("merge"), key, "left")
-    return filled.withColumns({name: F.coalesce(name, F.array()) for name in ("terms", "weights")})
+def packed_sides(tables: Tables, model: TfidfModel) -> list[DataFrame]:
+    """The packed vectors of all readable CVs and of all postings, materialized side by side."""
+    cvs = model.packed(readable(cv_texts(tables)), "cv_id")
+    return materialize_all(cvs, packed_postings(model, tables["job_postings"]))

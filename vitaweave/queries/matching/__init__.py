@@ -12,17 +12,10 @@ from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.postings import requirements
 from vitaweave.operators.ranking import latest_per_key
 from vitaweave.operators.structure import years_of_experience
-from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE
-from vitaweave.plans.matching import (
-    MatchPlan,
-    fit_on_postings,
-    packed_postings,
-    packed_vectors,
-    texts_and_model,
-    with_zero_vectors,
-)
+from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE, non_zero
+from vitaweave.plans.matching import MatchPlan, fit_on_postings, packed_postings, packed_sides, posting_index
 from vitaweave.plans.texts import cv_texts
-from vitaweave.session import materialize, materialize_all
+from vitaweave.session import materialize
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -34,14 +27,15 @@ def match_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_cv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary and idfs of each CV's own model."""
-    plan = MatchPlan(Tables(spark, data_dir))
-    return plan.index.vocabularies(plan.models)
+    tables = Tables(spark, data_dir)
+    index = posting_index(tables)
+    return index.vocabularies(index.fit(readable(cv_texts(tables))))
 
 
 def match_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms behind each top match, and what each adds to the score."""
     plan = MatchPlan(Tables(spark, data_dir))
-    return matching.explain_matches(materialize(plan.matches()), plan.models, plan.index.postings)
+    return matching.explain_matches(materialize(plan.matches()), *plan.sides)
 
 
 def match_skill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +53,7 @@ def match_experience_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's five best postings, with a penalty where a job asks for more years than the CV shows."""
     plan = MatchPlan(Tables(spark, data_dir))
     years = years_of_experience(plan.tables["cv_fields"])
-    return matching.best_postings_for_experience(plan.models, years, plan.index.postings, requirements(plan.postings))
+    return matching.best_postings_for_experience(*plan.sides, years, requirements(plan.postings))
 
 
 def job_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +87,18 @@ def match_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the five best postings of each CV under the shared model, from a fraction of the pairs."""
     tables = Tables(spark, data_dir)
-    model, postings = fit_on_postings(tables), tables["job_postings"]
-    queries, items = materialize_all(
-        packed_vectors(model, readable(cv_texts(tables)), "cv_id"),
-        with_zero_vectors(packed_postings(model, postings), postings, "row_pos"),
-    )
-    return approximate_postings(queries, items, MATCH_VOCABULARY_SIZE)
+    cvs, postings = packed_sides(tables, fit_on_postings(tables))
+    return approximate_postings(non_zero(cvs), postings, MATCH_VOCABULARY_SIZE)
 
 
 def job_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's five best CVs, applicants or not, counting only the latest readable version of a file."""
     tables = Tables(spark, data_dir)
-    cvs, model = texts_and_model(tables)
+    cvs, postings = packed_sides(tables, fit_on_postings(tables))
     versions = tables["cv_files"].select("cv_id", "file_path", "uploaded_at").join(cvs, "cv_id", "left_semi")
-    candidates, postings = latest_per_key(versions, "file_path", ["uploaded_at", "cv_id"]), tables["job_postings"]
-    queries, items = materialize_all(
-        with_zero_vectors(packed_postings(model, postings), postings, "row_pos"),
-        with_zero_vectors(packed_vectors(model, cvs, "cv_id"), candidates, "cv_id"),
-    )
-    found = matching.nearest_cvs(queries, "row_pos", items, SHORTLIST_LENGTH, "candidate_rank")
+    latest = latest_per_key(versions, "file_path", ["uploaded_at", "cv_id"])
+    candidates = materialize(cvs.join(latest, "cv_id", "left_semi"))
+    found = matching.nearest_cvs(postings, "row_pos", candidates, SHORTLIST_LENGTH, "candidate_rank")
     return found.select("row_pos", "candidate_rank", "cv_id", "score")
 
 
@@ -119,7 +106,7 @@ def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's five most similar postings of other jobs."""
     tables = Tables(spark, data_dir)
     vectors = packed_postings(fit_on_postings(tables), tables["job_postings"])
-    return matching.similar_postings(vectors, tables["job_postings"])
+    return matching.similar_postings(non_zero(vectors), tables["job_postings"])
 
 
 def cv_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def start_applicant_leaders(
     def write_batch(batch: DataFrame, run: str) -> None:
         resolved = resolve_applications(batch, plan.postings, plan.texts)
         unseen = materialize(resolved.join(scored.read_or_empty(batch), ["cv_id", "job_id"], "left_anti"))
-        new_scores = scored.append(similarities(unseen, plan.models, plan.index.postings), run)
+        new_scores = scored.append(similarities(unseen, *plan.sides), run)
         standing = leaders.read_or_empty(new_scores.selectExpr("*", "1 AS leader_rank", "0L AS applicants"))
         leaders.upsert(merge_leaders(standing, new_scores, k), ["job_id"], run)
 
