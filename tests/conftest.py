@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import arrow_table
+from tests.rows import arrow_table, session_settings
 from vitaweave.session import build_session
 from vitaweave.sources.schemas import TABLES, ddl
 from vitaweave.sources.store import Store
@@ -74,8 +74,5 @@ def evaluate(frame):
 def many_partitions(spark):
     """Keeps tiny shuffles apart and unbroadcast, as large ones would be."""
     changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    yield
-    for name in changed:
-        spark.conf.unset(name)
+    with session_settings(spark, changed):
+        yield

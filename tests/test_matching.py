@@ -61,7 +61,9 @@ def test_every_cv_gets_the_shortlist_of_its_own_refit(frame, small_tiles, size,
     assert tuples(compared, "cv_id", "row_pos", "score") == [(c, r, pytest.approx(truth[c][r])) for c, r in pairs]
 
 
-def test_search_is_exact_with_many_copies_and_negative_weights(frame, small_tiles):
+@pytest.mark.parametrize("collapse_from", [0, 10**9])
+def test_search_is_exact_with_many_copies_and_negative_weights(frame, small_tiles, monkeypatch, collapse_from):
+    monkeypatch.setattr(search, "PAIRS_WORTH_COLLAPSING", collapse_from)
     seed = random.Random(1)
 
     def unit_vector():

@@ -6,6 +6,7 @@ import pytest
 
 from tests.odd_rows import write_tables_with_odd_rows
 from tests.oracle import Oracle, assert_same_table
+from vitaweave.operators import search, skills
 from vitaweave.queries import named_queries, sql_files
 
 QUERIES = named_queries()
@@ -23,7 +24,10 @@ def test_query_equals_its_sql_on_odd_rows(spark, odd_tables, name):
     assert_same_table(QUERIES[name](spark, folder).toArrow(), oracle.table(name))
 
 
-@pytest.mark.parametrize("name", ["match_top_jobs", "applicant_ranking", "allow_list_candidates"])
-def test_query_equals_its_sql_when_nothing_is_broadcast(spark, data_root, many_partitions, name):
+@pytest.mark.parametrize("name", ["match_skill_overlap", "applicant_ranking", "similar_jobs", "match_by_skills"])
+def test_query_equals_its_sql_on_the_paths_for_large_inputs(spark, data_root, many_partitions, monkeypatch, name):
+    monkeypatch.setattr(search, "BLOCK_ROWS", (32, 64))
+    monkeypatch.setattr(search, "PAIRS_WORTH_COLLAPSING", 0)
+    monkeypatch.setattr(skills, "BROADCAST_SKILLS", 0)
     folder = str(data_root / "sf0.01")
     assert_same_table(QUERIES[name](spark, folder).toArrow(), Oracle(folder).table(name))

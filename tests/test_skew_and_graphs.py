@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import tuples
+from tests.rows import session_settings, tuples
 from vitaweave.operators import applications, assignment, ranking, reposts, skew, skill_graph
 from vitaweave.operators.components import connected_components
 
@@ -62,6 +62,15 @@ def test_salting_spreads_a_hot_key_and_keeps_every_row(frame, many_partitions):
     assert max(Counter(tuples(joined, "task")).values()) < 100
 
 
+def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, many_partitions):
+    tiny = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    rows = spark.range(30_000, numPartitions=4).selectExpr("if(id < 15000, 0, id) AS key", "id")
+    joined = skew.lookup_join(rows, rows.groupBy("key").count(), "key")
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in tiny.items()}):
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_loops(frame):
     chain = random.Random(2).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((450, n) for n in range(400, 500)), (600, 600), (701, 700), (700, 701)]

@@ -9,6 +9,7 @@ from vitaweave.operators.extraction import problem_files
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
+from vitaweave.operators.skew import rows_for
 from vitaweave.plans.feedback import feedback_reports
 from vitaweave.plans.quality import QUALITY_INPUTS, QualityPlan, built_in_findings
 from vitaweave.plans.texts import cv_texts, for_uploads
@@ -100,8 +101,8 @@ def update_quality_store(tables: Tables, store: Store, weights: Weights = Weight
         done.append(scores.join(fresh.select("cv_id", "file_path", "uploaded_at"), "cv_id"))
 
     for version, run in current.not_yet_fed_from(done):
-        paths = done.rows_of(version).select("file_path").distinct()
-        current.upsert(quality.current_per_path(done.read().join(paths, "file_path", "left_semi")), ["file_path"], run)
+        touched = rows_for(done.read(), done.rows_of(version), "file_path")
+        current.upsert(quality.current_per_path(touched), ["file_path"], run)
     return current.read()
 
 

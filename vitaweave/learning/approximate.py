@@ -37,7 +37,7 @@ def approximate_postings(
     if cell_count < 2:
         return nearest_postings(cvs, postings, k)
 
-    sample = _hashed_sample(postings, "row_pos", cell_count * _POSTINGS_PER_CENTRE, posting_count)
+    sample = _sample(postings, cell_count * _POSTINGS_PER_CENTRE, posting_count)
     centres = np.array(KMeans(k=cell_count, seed=SEED, maxIter=8).fit(as_points(sample, width)).clusterCenters())
     items = materialize(postings.withColumn("cell", _nearest_cells(centres, 1)[0]))
 
@@ -50,8 +50,8 @@ def approximate_postings(
     return nearest_postings(materialize(cvs.withColumn("cells", _nearest_cells(centres, probes))), items, k)
 
 
-def _hashed_sample(rows: DataFrame, key: str, wanted: int, available: int) -> DataFrame:
-    return rows.filter(F.pmod(F.hash(key), F.lit(max(available, 1))) < wanted)
+def _sample(rows: DataFrame, wanted: int, available: int) -> DataFrame:
+    return rows.sample(wanted / available, SEED) if available > wanted else rows
 
 
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
@@ -68,7 +68,7 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
 
 def _probes_for_recall(cvs: DataFrame, items: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many cells a CV must search to reach ``recall`` of the sampled CVs' true matches."""
-    sample = materialize(_hashed_sample(cvs, "cv_id", _CALIBRATION_CVS, cvs.count()))
+    sample = materialize(_sample(cvs, _CALIBRATION_CVS, cvs.count()))
     truth = nearest_postings(sample, items.drop("cell"), k).join(items.select("row_pos", "cell"), "row_pos")
     routes = sample.select("cv_id", _nearest_cells(centres, len(centres)).alias("route"))
     needed = F.percentile(F.array_position("route", F.col("cell")), recall)

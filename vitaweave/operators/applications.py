@@ -11,6 +11,7 @@ from vitaweave.functions.numbers import comparable
 from vitaweave.operators.personal import compare_pairs
 from vitaweave.operators.postings import current_postings
 from vitaweave.operators.ranking import number_rows, top_per_group, with_preceding
+from vitaweave.operators.skew import lookup_join, rows_for
 from vitaweave.operators.skills import skill_share
 
 
@@ -28,11 +29,9 @@ def resolve_applications(applications: DataFrame, postings: DataFrame, texts: Da
         .when(F.isnull("status"), "unknown CV")
         .when(F.col("status") == "failed", "unreadable CV")
     )
-    return (
-        pairs.join(current_postings(postings), "job_id", "left")
-        .join(texts.select("cv_id", "status"), "cv_id", "left")
-        .select("cv_id", "job_id", "row_pos", "attempts", "shortlisted", reason.alias("reason"))
-    )
+    with_job = lookup_join(pairs, current_postings(postings), "job_id", "left")
+    with_both = lookup_join(with_job, texts.select("cv_id", "status"), "cv_id", "left")
+    return with_both.select("cv_id", "job_id", "row_pos", "attempts", "shortlisted", reason.alias("reason"))
 
 
 def set_aside(resolved: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def merge_leaders(leaders: DataFrame, new_scores: DataFrame, k: int) -> DataFram
     Takes and returns ``job_id, leader_rank, cv_id, score, applicants``. The new pairs must not have
     been counted before.
     """
-    standing = leaders.join(new_scores.select("job_id").distinct(), "job_id", "left_semi")
+    standing = rows_for(leaders, new_scores, "job_id")
     counted = standing.filter("leader_rank = 1").select("job_id", "applicants")
     arrivals = new_scores.select("job_id", F.lit(1).alias("applicants"))
     totals = counted.unionByName(arrivals).groupBy("job_id").agg(F.sum("applicants").alias("applicants"))
@@ -91,7 +90,7 @@ def score_quantiles(scores: DataFrame, accuracy: int = 1_000) -> DataFrame:
 def applied_categories(applications: DataFrame, postings: DataFrame) -> DataFrame:
     """``cv_id, applied_category``: the commonest category among a CV's jobs, ties to the lowest."""
     categorised = current_postings(postings, "category_id").filter("category_id IS NOT NULL")
-    jobs = applications.select("cv_id", "job_id").distinct().join(categorised, "job_id")
+    jobs = lookup_join(applications.select("cv_id", "job_id").distinct(), categorised, "job_id")
     commonest = F.min_by("category_id", F.struct(-F.col("count"), "category_id"))
     return jobs.groupBy("cv_id", "category_id").count().groupBy("cv_id").agg(commonest.alias("applied_category"))
 

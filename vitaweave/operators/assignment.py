@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.functions.numbers import comparable
 from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize
 
 PLACES_PER_JOB = 5
@@ -36,13 +37,10 @@ def stable_assignment(scores: DataFrame, places: int = PLACES_PER_JOB, remainder
         settled = materialize(offers.join(first_choices, ["cv_id", "job_id"]))
         accepted = accepted.unionByName(settled)
 
-        undecided = materialize(
-            undecided.join(settled, "cv_id", "left_anti")
-            .join(settled.groupBy("job_id").agg(F.count("*").cast("int").alias("taken")), "job_id", "left")
-            .withColumn("free", F.col("free") - F.zeroifnull("taken"))
-            .filter("free > 0")
-            .drop("taken")
-        )
+        taken = settled.groupBy("job_id").agg(F.count("*").cast("int").alias("taken"))
+        unplaced = lookup_join(undecided.join(settled, "cv_id", "left_anti"), taken, "job_id", "left")
+        still_free = unplaced.withColumn("free", F.col("free") - F.zeroifnull("taken")).filter("free > 0")
+        undecided = materialize(still_free.drop("taken"))
         if undecided.count() <= remainder:
             break
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize
 
 
@@ -28,13 +29,13 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    moved = lookup_join(links, _lowest_neighbours(links, "low"), "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links, "high"), "high")
+    moved = lookup_join(links, _lowest_neighbours(links, "high"), "high")
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

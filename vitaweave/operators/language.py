@@ -12,6 +12,7 @@ from vitaweave.functions.numbers import round_tenth
 from vitaweave.functions.text import clean_for_checking, or_empty, strip, word_count
 from vitaweave.operators.names import mark_global
 from vitaweave.operators.ranking import number_rows
+from vitaweave.operators.skew import lookup_join
 
 # Rules about spacing and layout, which text extraction trips more often than writers do.
 COSMETIC_RULES = (
@@ -109,7 +110,7 @@ def triage(
         .when(F.isnotnull("is_own") | F.col("is_global") | is_extra, "allowed")
         .otherwise("error")
     )
-    looked_up = mark_global(flagged, global_terms).join(own, ["cv_id", "term"], "left")
+    looked_up = lookup_join(mark_global(flagged, global_terms), own, ["cv_id", "term"], "left")
     return looked_up.select(*flagged.columns, verdict.alias("verdict"))
 
 

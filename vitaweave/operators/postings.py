@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitaweave.functions.requirements import currency, experience_range, salary_range
 from vitaweave.functions.skills import parse_skills, tidy_skills
 from vitaweave.functions.text import join_fields, normalize, or_empty, strip, terms
+from vitaweave.operators.skew import lookup_join
 from vitaweave.operators.skills import skill_indicators
 from vitaweave.operators.tfidf import FEATURE_FIELDS, MATCH_FIELDS, without_stop_words
 from vitaweave.sources.schemas import quoted
@@ -101,5 +102,5 @@ def with_problems(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
         "bad_salary": (F.col("salary") != UNSTATED_SALARY) & salary_range("salary").isNull(),
     }
     problems = F.array_compact(F.array(*(F.when(applies, name) for name, applies in checks.items())))
-    checked = postings.join(last_rows, "job_id", "left").join(worded, "row_pos", "left")
+    checked = lookup_join(postings, last_rows, "job_id", "left").join(worded, "row_pos", "left")
     return checked.select(*postings.columns, problems.alias("problems"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vitaweave.functions.numbers import RANKING_DECIMALS
 from vitaweave.operators import kernels
 from vitaweave.operators.components import connected_components
+from vitaweave.operators.skew import lookup_join
 from vitaweave.operators.tfidf import non_zero
 from vitaweave.session import materialize
 
@@ -47,13 +48,14 @@ def repost_groups(
     roots = connected_components(edges).selectExpr("node AS row_pos", "root")
     members = postings.join(roots, "row_pos", "left").selectExpr("row_pos", "coalesce(root, row_pos) AS group_row_pos")
     groups = members.groupBy("group_row_pos").agg(F.count("*").alias("group_size"), F.max("row_pos").alias("newest"))
-    return members.join(groups, "group_row_pos").selectExpr(
+    return lookup_join(members, groups, "group_row_pos").selectExpr(
         "row_pos", "group_row_pos", "group_size", "row_pos = newest AS is_newest"
     )
 
 
 def _links_to(firsts: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    return rows.selectExpr(*key, "row_pos AS a").join(firsts.withColumnRenamed("row_pos", "b"), key).select("a", "b")
+    linked = lookup_join(rows.selectExpr(*key, "row_pos AS a"), firsts.withColumnRenamed("row_pos", "b"), key)
+    return linked.select("a", "b")
 
 
 def _rare_terms(texts: DataFrame, least: float) -> DataFrame:
@@ -76,7 +78,7 @@ def _similarity_links(texts: DataFrame, least: float, block_rows: int) -> DataFr
     bin_rows = block_rows / 4
     bins = max(math.ceil(entries.count() / bin_rows), 1)
     bucket_hash, blocks = F.xxhash64(*_BUCKET), F.ceil(F.col("size") / block_rows)
-    places = entries.join(sizes, _BUCKET).select(
+    places = lookup_join(entries, sizes, _BUCKET).select(
         "row_pos",
         F.when(F.col("size") <= bin_rows, F.pmod(bucket_hash, F.lit(bins))).otherwise(bucket_hash).alias("bin"),
         F.pmod(F.xxhash64("row_pos"), blocks).alias("block"),

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from vitaweave.functions.numbers import RANKING_DECIMALS, comparable
 from vitaweave.operators import kernels
 from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.skew import lookup_join
 from vitaweave.session import concurrently, materialize_all
 
 # Rows per block: enough to outweigh a tile's overhead, and few enough for its matrices to fit in memory.
@@ -71,8 +72,9 @@ def top_partners(
     )
     found = search(askers, contenders, _cell_sizes(askers, contenders))
     content = F.struct(*query_content).alias("_content")
-    asker_of = queries.select(query_key, content).join(askers.select(F.col(query_key).alias("_asker"), content), "_content")
-    return found.withColumnRenamed(query_key, "_asker").join(asker_of, "_asker").select(*found.columns)
+    asking = askers.select(F.col(query_key).alias("_asker"), content)
+    copies = queries.select(query_key, content).join(asking, "_content")
+    return lookup_join(copies, found.withColumnRenamed(query_key, "_asker"), "_asker").select(*found.columns)
 
 
 def _search(

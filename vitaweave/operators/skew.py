@@ -1,13 +1,13 @@
-"""A many-to-one join for keys that may hold a large share of the rows.
+"""Many-to-one joins for keys that may hold a large share of the rows.
 
-Adaptive execution judges skew by input bytes. It handles plain lookups well, but misses narrow
-rows that become wide and costly through the join; those joins are salted here.
+Adaptive execution splits a join partition that is large in bytes, which suits plain lookups. It
+misses narrow rows that become wide and costly through the join, so those joins are salted.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,21 @@ ROWS_PER_SALT = 10_000
 SALTED_KEYS = 256
 
 
+def lookup_join(many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join whose hot keys adaptive execution can split, even where ``one`` is an aggregate by the key.
+
+    Spark splits only joins that read both sides straight from a shuffle. An aggregate is already
+    partitioned by its key and would be joined in place, with a hot key's rows all in one task.
+    Rebalancing it costs a shuffle of the small side and prevents that.
+    """
+    return many.join(one.hint("rebalance"), key if isinstance(key, str) else list(key), how)
+
+
+def rows_for(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``batch``; the key may be hot on either side."""
+    return lookup_join(rows, batch.select(key).distinct(), key, "left_semi").select(*rows.columns)
+
+
 def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> dict[int, int]:
     """The ids in ``key`` that have too many rows for one task, each with the number of salts it needs."""
     sizes = rows.groupBy(key).count().filter(F.isnotnull(key) & (F.col("count") > rows_per_salt))

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.skills import skill_set
+from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize
 
+# Up to this many skills, each step broadcasts their ranks, at 24 bytes of data each.
+BROADCAST_SKILLS = 1_000_000
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -67,26 +70,29 @@ def centrality(postings: DataFrame, damping: float = 0.85, tolerance: float = 1e
     beforehand. Each step is one join and one pre-aggregated sum.
     """
     ties = materialize(_ties(_baskets(postings)))
-    skills = materialize(
-        ties.groupBy("skill").agg(F.sum("weight").alias("strength"), (F.count("*") - 1).alias("neighbours"))
-    )
+    degrees = ties.groupBy("skill").agg(F.sum("weight").alias("strength"), (F.count("*") - 1).alias("neighbours"))
+    skills = materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
     count, isolated = skills.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
     # What isolated skills hand to everyone is a constant, and is folded into the share all receive.
     floor = (1 - damping) / (count - damping * isolated) if count else 0.0
     share = damping * F.zeroifnull(F.try_divide("weight", "strength"))
-    links = materialize(ties.join(skills, "skill").select("skill", "other", share.alias("share")))
+    numbered = ties.join(skills, "skill").join(skills.selectExpr("skill AS other", "node AS target"), "other")
+    links = materialize(numbered.select("node", "target", share.alias("share")))
+
+    def with_ranks(ranks: DataFrame) -> DataFrame:
+        return links.join(F.broadcast(ranks), "node") if count <= BROADCAST_SKILLS else lookup_join(links, ranks, "node")
 
     start = F.lit(1 / max(count, 1))
-    ranks = skills.select("skill", start.alias("rank"), start.alias("earlier"))
+    ranks = skills.select("node", start.alias("rank"), start.alias("earlier"))
     passed_on = floor + F.sum(F.col("share") * F.col("rank"))
-    own_rank, own_earlier = (F.sum(F.when(F.expr("skill = other"), F.col(name))) for name in ("rank", "earlier"))
+    own_rank, own_earlier = (F.sum(F.when(F.expr("node = target"), F.col(name))) for name in ("rank", "earlier"))
     rate = damping / (1 + math.sqrt(1 - damping**2))
     push = 1.0
     for step in range(1, math.ceil(math.log(tolerance) / math.log(rate)) + 1):
-        ranks = links.join(ranks, "skill").groupBy(F.col("other").alias("skill")).agg(
+        ranks = with_ranks(ranks).groupBy(F.col("target").alias("node")).agg(
             (push * passed_on + (1 - push) * own_earlier).alias("rank"), own_rank.alias("earlier")
         )
         push = 1 / (1 - damping**2 * (0.5 if step == 1 else push / 4))
         if step % _STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
-    return skills.join(ranks, "skill").selectExpr("skill", "neighbours", "rank AS centrality")
+    return skills.join(ranks, "node").selectExpr("skill", "neighbours", "rank AS centrality")

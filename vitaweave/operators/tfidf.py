@@ -103,6 +103,7 @@ class TfidfModel:
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("term"), entry))).alias("entries"))
             .withColumn("square", F.expr("aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw)"))
+            # A column used only once would be inlined into the lambda, and so be summed anew for each term.
             .withColumn("weights", F.expr("if(square = 0, array(), transform(entries.raw, raw -> raw / sqrt(square)))"))
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitaweave.operators.extraction import extract_texts
 from vitaweave.session import materialize
@@ -23,7 +24,14 @@ def with_texts(tables: Tables) -> Tables:
 
 
 def for_uploads(tables: Tables, uploads: DataFrame, *tool_tables: str) -> Tables:
-    """The inputs for just these uploads: their texts, and their rows of ``cv_pages`` and ``tool_tables``."""
-    narrowed = {name: tables[name].join(uploads, "cv_id", "left_semi") for name in ("cv_pages", *tool_tables)}
+    """The inputs for just these uploads: their texts, and their rows of ``cv_pages`` and ``tool_tables``.
+
+    The range of their ids is pushed down to the scans. Where ids grow with time, a batch of new
+    uploads then skips the files and row groups of all older ones.
+    """
+    in_range = F.col("cv_id").between(*uploads.agg(F.min("cv_id"), F.max("cv_id")).first())
+    narrowed = {
+        name: tables[name].filter(in_range).join(uploads, "cv_id", "left_semi") for name in ("cv_pages", *tool_tables)
+    }
     texts = materialize(extract_texts(uploads, narrowed["cv_pages"]))
     return tables.with_tables(cv_files=uploads, cv_texts=texts, **narrowed)

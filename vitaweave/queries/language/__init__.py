@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitaweave.functions import text
 from vitaweave.jobs.quality import report_language_errors, score_language
 from vitaweave.operators import language, names, proofing
 from vitaweave.operators.extraction import intact
@@ -23,6 +24,21 @@ def _plan(spark: SparkSession, data_dir: str) -> QualityPlan:
     return QualityPlan(Tables(spark, data_dir).require("cv_issues", "cv_terms", "word_lists"))
 
 
+def unicode_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's whole text with ligatures spelled out and invisible characters removed, as for a search index."""
+    return intact(cv_texts(Tables(spark, data_dir))).select("cv_id", text.repair_unicode("text").alias("text"))
+
+
+def hyphen_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired texts with compounds rejoined where a line break split them."""
+    return unicode_repair(spark, data_dir).withColumn("text", text.unwrap_hyphens("text"))
+
+
+def contact_strip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unwrapped texts without e-mail addresses, links and phone numbers, but with all their lines."""
+    return hyphen_unwrap(spark, data_dir).withColumn("text", text.strip_contacts("text"))
+
+
 def cv_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's prose, with Unicode repaired and contact details removed, and its word count."""
     return _clean(Tables(spark, data_dir))

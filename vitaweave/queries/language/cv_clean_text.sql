@@ -1,23 +1,5 @@
--- uses: cv_text_extract
--- DuckDB has NFC but no NFKC, so the compatibility characters that CVs commonly hold are spelled out.
-WITH compatible AS (
-    SELECT cv_id,
-           text.translate(chr(160) || '²０１２３４５６７８９', ' 20123456789').replace('…', '...')
-               .replace('ﬀ', 'ff').replace('ﬁ', 'fi').replace('ﬂ', 'fl').replace('ﬃ', 'ffi').replace('ﬄ', 'ffl')
-               .nfc_normalize() AS text
-    FROM cv_text_extract WHERE status = 'ok'
-), stripped AS (
-    SELECT cv_id,
-           text.replace(chr(61441), 'fi').replace(chr(61442), 'fl')
-               .regexp_replace('[\x{AD}\x{200B}\x{FEFF}]', '', 'g')
-               .regexp_replace('([\pL\pN_])-[\t-\r\x1c-\x1f\x85\pZ]*\n([\pL\pN_])', '\1-\2', 'g')
-               .regexp_replace('[^\t-\r\x1c-\x1f\x85\pZ]+@[^\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g')
-               .regexp_replace('https?://[^\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g')
-               .regexp_replace('\+?\p{Nd}[\p{Nd}\-\t-\r\x1c-\x1f\x85\pZ()]{6,}\p{Nd}', ' ', 'g')
-               .regexp_split_to_array('[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]') AS lines
-    FROM compatible
-)
+-- uses: contact_strip
 SELECT cv_id,
        coalesce(array_to_string([line FOR line IN lines IF regexp_matches(line, '[a-z]')], chr(10)), '') AS clean_text,
        len(regexp_extract_all(clean_text, '[\pL\pN_]+')) AS word_count
-FROM stripped
+FROM (SELECT cv_id, regexp_split_to_array(text, '[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]') AS lines FROM contact_strip)

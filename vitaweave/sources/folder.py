@@ -7,7 +7,8 @@ which a ``binaryFile`` scan would not give them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, chain
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from vitaweave.sources.store import is_folder, matching_paths
 
 FILES_PER_TASK = 2_000
 _FILES_PER_BATCH = 32
+_ROWS_PER_PIECE = 2_048
 
 # Where a decoded file's parts go.
 _TABLE_OF_PART = {"pages": "cv_pages", "words": "cv_words", "raster": "cv_raster"}
@@ -38,9 +40,9 @@ _DECODED = {
 class DecodedPdf(NamedTuple):
     """A PDF's rows for ``cv_pages``, ``cv_words`` and ``cv_raster``, as dicts without ``cv_id``."""
 
-    pages: Sequence[Mapping[str, Any]]
-    words: Sequence[Mapping[str, Any]] = ()
-    raster: Sequence[Mapping[str, Any]] = ()
+    pages: Iterable[Mapping[str, Any]]
+    words: Iterable[Mapping[str, Any]] = ()
+    raster: Iterable[Mapping[str, Any]] = ()
 
 
 PdfDecoder = Callable[[bytes], DecodedPdf]
@@ -60,7 +62,7 @@ def list_folder(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
 
 
 def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFrame:
-    """One row per listed file, with a plain file's bytes or a PDF's decoded parts.
+    """For each listed file a row with its ``file_path`` and plain ``content``, then a PDF's parts in pieces.
 
     A file that can't be opened or decoded gets a ``decode_error`` and never stops the run. Store the
     result before taking it apart with :func:`decoded_tables`, so that each PDF is decoded once.
@@ -70,38 +72,44 @@ def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFr
     schema = StructType.fromDDL(ddl(_DECODED))
     arrow_schema = to_arrow_schema(schema)
 
-    def decode_one(open_file: Callable[[str], pa.NativeFile], entry: dict) -> pa.RecordBatch:
-        row = {"cv_id": entry["cv_id"], "file_path": entry["file_name"]}
+    def row(cv_id: int, **values: Any) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"cv_id": cv_id, **values}], arrow_schema)
+
+    def decode_one(open_file: Callable, cv_id: int, file_name: str, pdf: bool) -> list[pa.RecordBatch]:
         try:
-            with open_file(entry["file_name"]) as stream:
+            with open_file(file_name) as stream:
                 content = stream.read()
-            parts = decoder(content)._asdict() if entry["is_pdf"] else {"content": content}
-            return pa.RecordBatch.from_pylist([{**row, **parts}], arrow_schema)
+            if not pdf:
+                return [row(cv_id, file_path=file_name, content=content)]
+            pieces = {
+                part: [row(cv_id, **{part: piece}) for piece in batched(rows, _ROWS_PER_PIECE)]
+                for part, rows in decoder(content)._asdict().items()
+            }
+            if not pieces["pages"]:
+                raise ValueError("the PDF has no pages")
+            return [row(cv_id, file_path=file_name), *chain.from_iterable(pieces.values())]
         except Exception as error:
-            return pa.RecordBatch.from_pylist([{**row, "decode_error": f"{type(error).__name__}: {error}"}], arrow_schema)
+            return [row(cv_id, file_path=file_name, decode_error=f"{type(error).__name__}: {error}")]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_file = file_opener(root)
-        for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                entries = batch.slice(start, _FILES_PER_BATCH).to_pylist()
-                yield pa.concat_batches([decode_one(open_file, entry) for entry in entries])
+        for entries in batched(chain.from_iterable(batch.to_pylist() for batch in batches), _FILES_PER_BATCH):
+            yield pa.concat_batches([piece for entry in entries for piece in decode_one(open_file, **entry)])
 
     tasks = max(spark.sparkContext.defaultParallelism, listing.count() // FILES_PER_TASK)
-    entries = listing.select("cv_id", "file_name", is_pdf(F.col("file_name")).alias("is_pdf"))
+    entries = listing.select("cv_id", "file_name", is_pdf(F.col("file_name")).alias("pdf"))
     return entries.repartition(tasks, "cv_id").mapInArrow(decode, schema)
 
 
 def decoded_tables(decoded: DataFrame) -> dict[str, DataFrame]:
     """The text, page, word-box, image, path and error tables held in the rows of :func:`decode_files`."""
     tables = {table: decoded.select("cv_id", F.inline(part)) for part, table in _TABLE_OF_PART.items()}
-    no_pages = F.when(F.size("pages") == 0, "no pages")
-    errors = decoded.select("cv_id", "file_path", F.coalesce("decode_error", no_pages).alias("reason"))
+    files = decoded.filter("file_path IS NOT NULL")
     return {
         **tables,
-        "cv_texts": extract_texts(decoded.drop(*_TABLE_OF_PART), tables["cv_pages"]),
-        "cv_paths": decoded.select("cv_id", "file_path"),
-        "ingest_errors": errors.filter("reason IS NOT NULL"),
+        "cv_texts": extract_texts(files, tables["cv_pages"]),
+        "cv_paths": files.select("cv_id", "file_path"),
+        "ingest_errors": files.selectExpr("cv_id", "file_path", "decode_error AS reason").dropna(),
     }
 
 
