@@ -1,7 +1,7 @@
 """The presentation score of PDF CVs: five dimensions of 0 to 5 points each.
 
-``pdfs`` is always the decoded PDFs among the extracted texts. The large word and image tables are
-reduced to one row per CV before they are joined to anything.
+``pdfs`` has one row per decoded PDF, and each step adds its columns to it. The large word and image
+tables are reduced to one row per CV before they are joined to anything.
 """
 
 from __future__ import annotations
@@ -64,17 +64,17 @@ def text_spans(pages: DataFrame) -> DataFrame:
     )
 
 
-def typography_scores(
+def with_typography(
     pdfs: DataFrame, pages: DataFrame, settings: PresentationSettings = PresentationSettings()
 ) -> DataFrame:
-    """``cv_id, spans, bad_spans, typography``: the share of text spans in approved lettering."""
+    """Add ``spans``, ``bad_spans`` and ``typography``, which scores the share in approved lettering."""
     bad = F.filter("spans", lambda span: ~settings.approves(rules.font_name(span), rules.font_size(span)))
     per_page = pages.withColumn("spans", rules.page_spans(F.col("blocks"))).select(
         "cv_id", "page_no", F.size("spans").alias("spans"), F.size(bad).alias("bad_spans")
     )
     per_cv = per_page.distinct().groupBy("cv_id").agg(*(F.sum(name).alias(name) for name in ("spans", "bad_spans")))
     points = F.zeroifnull(F.rint((1 - F.try_divide("bad_spans", "spans")) * 5)).cast("int")
-    return pdfs.select("cv_id").join(per_cv, "cv_id", "left").fillna(0).withColumn("typography", points)
+    return pdfs.join(per_cv, "cv_id", "left").fillna(0, ["spans", "bad_spans"]).withColumn("typography", points)
 
 
 def font_usage(pdfs: DataFrame, pages: DataFrame, settings: PresentationSettings = PresentationSettings()) -> DataFrame:
@@ -86,10 +86,10 @@ def font_usage(pdfs: DataFrame, pages: DataFrame, settings: PresentationSettings
     return usage.withColumns({"span_share": share, "approved": settings.approves(*map(F.col, font))})
 
 
-def margins(
+def with_margins(
     pdfs: DataFrame, pages: DataFrame, words: DataFrame, settings: PresentationSettings = PresentationSettings()
 ) -> DataFrame:
-    """The four margins of each first page, null if it has no words, and ``margins_ok``."""
+    """Add the four margins of the first page, null if it has no words, and ``margins_ok``."""
     extent = words.filter("page_no = 0").groupBy("cv_id").agg(
         *(F.min(edge).alias(edge) for edge in ("x0", "y_top")),
         *(F.max(edge).alias(edge) for edge in ("x1", "y_bottom")),
@@ -103,7 +103,7 @@ def margins(
         "height - y_bottom AS bottom_margin",
     )
     wide_enough = F.coalesce(F.least(*measured.columns[1:]) >= settings.least_margin, F.lit(False))
-    return pdfs.select("cv_id").join(measured, "cv_id", "left").withColumn("margins_ok", wide_enough)
+    return pdfs.join(measured, "cv_id", "left").withColumn("margins_ok", wide_enough)
 
 
 def white_ratios(raster: DataFrame, white_above: int = 250) -> DataFrame:
@@ -120,15 +120,14 @@ def white_ratios(raster: DataFrame, white_above: int = 250) -> DataFrame:
     return pixel_rows.distinct().groupBy("cv_id").agg(ratio.alias("white_ratio"))
 
 
-def layout_scores(margins: DataFrame, raster: DataFrame) -> DataFrame:
-    """``cv_id, white_ratio, bonus, layout``: 3 points for margins plus a bonus for white space.
+def with_layout(pdfs: DataFrame, raster: DataFrame) -> DataFrame:
+    """After :func:`with_margins`, add ``white_ratio``, its ``bonus``, and ``layout``, which is 3 more for good margins.
 
     A first page without words scores 0.
     """
     bonus = rules.white_space_bonus(F.col("white_ratio"))
     layout = F.when(F.isnull("left_margin"), 0).when(F.col("margins_ok"), bonus + 3).otherwise(bonus)
-    measured = margins.join(white_ratios(raster), "cv_id", "left")
-    return measured.select("cv_id", "white_ratio", bonus.alias("bonus"), layout.alias("layout"))
+    return pdfs.join(white_ratios(raster), "cv_id", "left").withColumns({"bonus": bonus, "layout": layout})
 
 
 def with_consistency(cvs: DataFrame) -> DataFrame:
@@ -152,10 +151,8 @@ def presentation_scores(
         rules.page_length_score(F.col("page_count")).alias("page_length"),
         rules.ats_score(F.col("text")).alias("ats"),
     )
-    typography = typography_scores(pdfs, pages, settings)
-    layout = layout_scores(margins(pdfs, pages, words, settings), raster)
+    scored = with_layout(with_margins(with_typography(from_text, pages, settings), pages, words, settings), raster)
     total = sum(map(F.col, DIMENSIONS.values())) * (100 / (5 * len(DIMENSIONS)))
-    scored = from_text.join(typography, "cv_id").join(layout, "cv_id")
     return scored.select("cv_id", *DIMENSIONS.values(), total.alias("presentation_score"))
 
 

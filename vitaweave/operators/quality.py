@@ -72,7 +72,9 @@ def monthly_rollup(scores: DataFrame, files: DataFrame, texts: DataFrame) -> Dat
         F.avg("overall").alias("mean_overall"),
         F.median("overall").alias("median_overall"),
     )
-    return cube.fillna("all", ["upload_month", "kind"])
+    # The grand total is reported even without any upload.
+    total = scores.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS upload_month", "'all' AS kind")
+    return cube.fillna("all", total.columns).join(total, total.columns, "full").fillna(0, ["cvs", "with_failures"])
 
 
 def _standings(scored: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -13,8 +13,12 @@ from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
 
+def _pdfs(tables: Tables) -> DataFrame:
+    return decoded_pdfs(cv_texts(tables)).select("cv_id")
+
+
 def _margins(tables: Tables) -> DataFrame:
-    return presentation.margins(decoded_pdfs(cv_texts(tables)), tables["cv_pages"], tables["cv_words"])
+    return presentation.with_margins(_pdfs(tables), tables["cv_pages"], tables["cv_words"])
 
 
 def span_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +29,13 @@ def span_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def typography_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each PDF's share of spans in approved fonts and sizes, from 0 to 5."""
     tables = Tables(spark, data_dir)
-    return presentation.typography_scores(decoded_pdfs(cv_texts(tables)), tables["cv_pages"])
+    return presentation.with_typography(_pdfs(tables), tables["cv_pages"])
 
 
 def font_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fonts and sizes that CVs really use, for tuning the approved list."""
     tables = Tables(spark, data_dir)
-    return presentation.font_usage(decoded_pdfs(cv_texts(tables)), tables["cv_pages"])
+    return presentation.font_usage(_pdfs(tables), tables["cv_pages"])
 
 
 def margin_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,8 @@ def margin_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each PDF's first page, from 0 to 5, by margins and white space."""
     tables = Tables(spark, data_dir)
-    return presentation.layout_scores(_margins(tables), tables["cv_raster"])
+    scored = presentation.with_layout(_margins(tables), tables["cv_raster"])
+    return scored.select("cv_id", "white_ratio", "bonus", "layout")
 
 
 def consistency_score(spark: SparkSession, data_dir: str) -> DataFrame:
