@@ -77,7 +77,7 @@ ODD_ROWS = {
         )
     ],
     "cv_files": [
-        *(upload(cv_id, text, file_path=f"odd/{cv_id % 4}.pdf.txt", account_id=cv_id % 2) for cv_id, text in TEXTS.items()),
+        *(upload(n, text, file_path=f"odd/{n % 4}.pdf.txt", account_id=n % 2) for n, text in TEXTS.items()),
         *(upload(cv_id, None, file_path=f"odd/{cv_id}.PdF", uploaded_at=day(25.99)) for cv_id in (9020, 9021, 9022)),
         upload(9023, None, file_path="odd/9020.PdF", decode_error="encrypted"),
     ],
@@ -92,7 +92,7 @@ ODD_ROWS = {
     "cv_words": [
         *[(9020, 0, "edge", 36.0, 576.0, 36.0, 756.0)] * 2,
         *((9020, 0, f"hidden{n % 3}", 40.0 + n, 41.0 + n, 100.0, 101.0) for n in range(90)),
-        *((9020, 0, "column", x0, x0 + 10, y, y + 10) for y, far in ((200.0, 74.0), (220.0, 74.5)) for x0 in (40.0, far)),
+        *((9020, 0, "column", x0, x0 + 10, y, y + 10) for y, far in ((200, 74), (220, 74.5)) for x0 in (40, far)),
         *((9020, 1, word, 100.0, 50.0, 300.0, 310.0) for word in ("reversed", "again")),
         (9021, 0, "unsized", 50.0, 60.0, 50.0, 60.0),
         (9999, 0, "orphan", -5.0, 900.0, 0.0, 1.0),

@@ -16,7 +16,8 @@ from vitaweave.sources.tables import Tables
 
 
 def test_structure_takes_any_table_of_fields(spark, frame, store):
-    fields = frame("cv_id long, email string, experience array<string>, designation array<string>", (1, "x", [], ["Dev"]))
+    columns = "cv_id long, email string, experience array<string>, designation array<string>"
+    fields = frame(columns, (1, "x", [], ["Dev"]))
     scores = quality.score_structure(Tables(spark, cv_fields=fields), store)
     assert tuples(scores) == [(1, "email", "education, experience, skills", 25.0)]
     assert (1, "experience", "experience", [], None, False) in tuples(store.read("section_contents"))
@@ -42,7 +43,8 @@ def test_hyphen_unwrapping_can_be_switched_off(frame):
 def test_a_caller_s_rules_are_located_in_code_points(frame):
     rules = [proofing.Rule("VERY", "(?i)very ", "Leave it out.", "style"), proofing.Rule("ZS", "z*", "", "style")]
     found = proofing.rule_issues(frame("cv_id long, clean_text string", (1, "🚀 Very very zz")), rules)
-    assert tuples(found, "error_offset", "rule_id", "snippet") == [(2, "VERY", "Very "), (7, "VERY", "very "), (12, "ZS", "zz")]
+    located = tuples(found, "error_offset", "rule_id", "snippet")
+    assert located == [(2, "VERY", "Very "), (7, "VERY", "very "), (12, "ZS", "zz")]
 
 
 def test_presentation_settings_change_the_score(tables, store):
@@ -54,7 +56,7 @@ def test_presentation_settings_change_the_score(tables, store):
     )
     settings = PresentationSettings(fonts=("Lato",), size_range=(8, 12), least_margin=18)
     assert tuples(quality.score_presentation(inputs, store, settings)) == [(1, 5, 3, 5, 5, 5, 92.0)]
-    assert [text for _, text in tuples(store.read("presentation_advice"), "score", "advice_text")] == ["More air."] + [""] * 4
+    assert tuples(store.read("presentation_advice"), "score", "advice_text") == [(3, "More air.")] + [(5, "")] * 4
 
 
 def test_weights_are_not_rescaled_after_a_failure_and_can_be_swept(frame):
@@ -76,7 +78,8 @@ def test_quality_store_ignores_repeated_runs_and_late_older_uploads(tables, stor
 
 
 def test_feature_columns_follow_skill_rank_whatever_the_names(tables, store):
-    listed = [{"row_pos": n, "title": "aa bb", "required_skills": cell} for n, cell in enumerate(["z z;Node.js", "a;a;q"])]
+    cells = ["z z;Node.js", "a;a;q"]
+    listed = [{"row_pos": n, "title": "aa bb", "required_skills": cell} for n, cell in enumerate(cells)]
     features = postings.build_features(tables(job_postings=listed), store, vocabulary_size=1, skill_count=3)
     assert features.columns[4:] == ["skill_a", "skill_z z", "skill_node.js"]
     assert tuples(features)[0] == (0, "aa bb", ["z z", "node.js"], [("aa", 1.0)], 0, 1, 1)
@@ -144,7 +147,8 @@ def test_outside_tools_feed_the_scorers_and_a_failing_text_stops_nothing(tables,
 
 
 def test_command_line_needs_only_a_listings_file_and_a_cv_folder(store, tmp_path, capsys):
-    (tmp_path / "jobs.csv").write_text("id,title,description,requiredSkills\n1,Baker,Bake the bread,Yeast\n2,Coder,,SQL\n")
+    listings = "id,title,description,requiredSkills\n1,Baker,Bake the bread,Yeast\n2,Coder,,SQL\n"
+    (tmp_path / "jobs.csv").write_text(listings)
     (tmp_path / "cvs").mkdir()
     (tmp_path / "cvs" / "cv.txt").write_text("pat@example.org\nExperience\nI bake bread with yeast.")
     places = ["--listings", str(tmp_path / "jobs.csv"), "--cvs", str(tmp_path / "cvs"), "--output", store.folder]

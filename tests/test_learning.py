@@ -54,7 +54,8 @@ def test_classifiers_beat_the_commonest_label_on_held_out_postings(samples, stor
 
 @pytest.mark.parametrize(("train_label", "predicted"), [(3, "3"), (None, None)])
 def test_held_out_labels_are_never_learned(tables, store, train_label, predicted):
-    listed = [{"row_pos": 0, "job_id": 5, "title": "cook", "category_id": 8}, {"row_pos": 1, "category_id": train_label}]
+    held_out = {"row_pos": 0, "job_id": 5, "title": "cook", "category_id": 8}
+    listed = [held_out, {"row_pos": 1, "category_id": train_label}]
     predictions = learning.learn_categories(tables(job_postings=listed), store)
     assert tuples(predictions, "predicted") == [(predicted,), (predicted,)]
 
@@ -106,7 +107,8 @@ def test_clusters_have_settled_and_repeat_with_the_seed(samples, store, oracle):
     assert (distances.min(axis=1) >= members.distance - 1e-6).mean() >= 0.98
     assert (members.distance**2).sum() <= 0.92 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
     assert all(len(terms) == 10 for (terms,) in tuples(store.read("cluster_centres"), "heaviest_terms"))
-    assert dict(tuples(learning.cluster_postings(samples, store), "row_pos", "cluster_id")) == members.cluster_id.to_dict()
+    again = learning.cluster_postings(samples, store)
+    assert dict(tuples(again, "row_pos", "cluster_id")) == members.cluster_id.to_dict()
 
 
 def test_topics_line_up_with_the_categories_they_never_saw(samples, store, oracle):
@@ -119,7 +121,8 @@ def test_topics_line_up_with_the_categories_they_never_saw(samples, store, oracl
 
 def test_approximate_shortlists_have_true_scores_and_high_recall(spark, folder, oracle):
     found = pandas_of(match_approx(spark, folder))
-    cvs, jobs = matrix(oracle, "cv_vectors", "cv_id").align(matrix(oracle, "job_vectors", "row_pos"), axis=1, fill_value=0)
+    cvs, jobs = matrix(oracle, "cv_vectors", "cv_id"), matrix(oracle, "job_vectors", "row_pos")
+    cvs = cvs.reindex(columns=jobs.columns, fill_value=0)
     fifth_best = pandas_of(match_shared_model(spark, folder)).groupby("cv_id").score.min()
     assert found.groupby("cv_id").row_pos.nunique().to_dict() == dict.fromkeys(cvs.index, 5)
     assert np.allclose((cvs.loc[found.cv_id].to_numpy() * jobs.loc[found.row_pos].to_numpy()).sum(axis=1), found.score)
@@ -128,9 +131,10 @@ def test_approximate_shortlists_have_true_scores_and_high_recall(spark, folder,
 
 def test_terms_used_together_are_close_without_being_shared(frame):
     packed = "id long, terms array<int>, weights array<double>"
-    space = latent.fit_meaning_space(frame(packed, (0, [1, 2], [0.6, 0.8]), (1, [3, 4], [0.6, 0.8])), width=5, dimensions=3)
+    postings = frame(packed, (0, [1, 2], [0.6, 0.8]), (1, [3, 4], [0.6, 0.8]))
+    space = latent.fit_meaning_space(postings, width=5, dimensions=3)
     singles = frame(packed, *((term, [term], [1.0]) for term in (1, 2, 3, 5)))
-    one, two, three, unseen = (np.array(weights) for _, weights in tuples(latent.project(singles, space), "id", "weights"))
+    one, two, three, unseen = (np.array(weights) for *_, weights in tuples(latent.project(singles, space)))
     assert (one @ two, one @ three, unseen @ unseen) == pytest.approx((1, 0, 0), abs=1e-9)
 
 
@@ -150,7 +154,7 @@ def test_reach_estimates_are_close_to_the_exact_counts(spark, folder, oracle):
 
 
 def test_monthly_sketches_merge_without_counting_a_cv_twice(frame):
-    applied = [(0, cv_id, 1, day(31 * month)) for month in range(3) for cv_id in range(10_000 * month, 10_000 * month + 30_000)]
+    applied = [(0, 10_000 * month + n, 1, day(31 * month)) for month in range(3) for n in range(30_000)]
     listed = frame("job_postings", {"row_pos": 0, "job_id": 1, "required_skills": "SQL"})
     sketches = market.monthly_reach_sketches(frame("applications", *applied), listed)
     assert tuples(market.reach_over(sketches, "2025-01", "2025-02")) == [("sql", pytest.approx(40_000, rel=0.05))]

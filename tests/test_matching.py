@@ -6,11 +6,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.rows import tuples, upload
 from vitaweave.jobs.matching import match_cvs
-from vitaweave.operators import matching, search
+from vitaweave.operators import kernels, matching, search
 from vitaweave.operators.personal import PostingIndex, compare_pairs
 from vitaweave.session import materialize
 
@@ -81,6 +83,16 @@ def test_search_is_exact_with_many_copies_and_negative_weights(frame, small_tile
     assert tuples(found, "cv_id", "match_rank", "row_pos") == wanted
 
 
+@pytest.mark.parametrize(("width", "k"), [(1, 5), (64, 64), (700, 1), (700, 5), (700, 200)])
+def test_a_tile_picks_its_best_columns_among_many_ties(width, k):
+    scores = np.random.default_rng(k).choice([kernels.RULED_OUT, -0.5, 0, 0.3, 0.3 + 1e-12], (130, width))
+    scores[::3, ::97] = 0.9
+    left, right = pa.table({"n": range(130)}), pa.table({"n": range(width)})
+    rows, columns, _ = kernels.best_pairs(left, right, lambda *_: lambda stripe: scores[stripe].copy(), k)
+    allowed = [{at: score for at, score in enumerate(row) if score != kernels.RULED_OUT} for row in scores]
+    assert sorted(zip(rows, columns)) == sorted((row, at) for row, own in enumerate(allowed) for at in best(own, k))
+
+
 POSTINGS = [{"row_pos": 0, "job_id": 7, "title": "python sql"}, {"row_pos": 1, "job_id": 7, "title": "java docker"}]
 
 

@@ -114,8 +114,8 @@ def test_centrality_is_the_fixed_point(frame):
     ranks = np.linalg.solve(np.eye(len(names)) - 0.85 * walk.T, np.full(len(names), 0.15 / len(names)))
 
     result = skill_graph.centrality(frame("required_skills string", *zip(cells)))
-    wanted = [(name, np.count_nonzero(row), pytest.approx(rank, rel=1e-7)) for name, row, rank in zip(names, ties, ranks)]
-    assert tuples(result) == wanted
+    wanted = zip(names, np.count_nonzero(ties, axis=1), (pytest.approx(rank, rel=1e-7) for rank in ranks))
+    assert tuples(result) == list(wanted)
 
 
 @pytest.mark.parametrize("remainder", [0, 1000])

@@ -153,6 +153,7 @@ def test_the_pdf_adapter_maps_the_library_s_objects(monkeypatch):
 
     pages, words, raster = decode_pdf(b"")
     spans = [{"font": "Arial", "size": 11.0}, {"font": "Symbol", "size": 9.0}]
-    assert pages == [{"page_no": 0, "text": "Hi!", "width": 612, "height": 792, "blocks": [{"lines": [{"spans": spans}]}]}]
+    blocks = [{"lines": [{"spans": spans}]}]
+    assert pages == [{"page_no": 0, "text": "Hi!", "width": 612, "height": 792, "blocks": blocks}]
     assert words == [{"page_no": 0, "word": "Hi!", "x0": 1.0, "x1": 2.0, "y_top": 3.0, "y_bottom": 4.0}]
     assert raster == [{"page_no": 0, "y": 0, "pixels": [0, 255]}]

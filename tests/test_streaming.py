@@ -69,7 +69,8 @@ def test_late_records_count_but_never_win_and_resent_ones_count_once(deliver, st
         [record(3, "1,late", sent=1), record(4, "2,only"), record(5, '3,"open')],
         stop_after="seen_versions",
     )
-    assert tuples(store.read("live_catalog"), "job_id", "record_no", "versions", "title") == [(1, 1, 2, "new"), (2, 4, 1, "only")]
+    catalog = tuples(store.read("live_catalog"), "job_id", "record_no", "versions", "title")
+    assert catalog == [(1, 1, 2, "new"), (2, 4, 1, "only")]
     assert tuples(store.read("rejected_records"), "record_no", "reason") == [(5, "bad_quote")]
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from vitaweave.operators import applications, market
 from vitaweave.plans.applications import scores_and_quality
 from vitaweave.plans.matching import MatchPlan
+from vitaweave.plans.texts import with_texts
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
 
 def score_applications(tables: Tables, store: Store) -> DataFrame:
     """Score each CV against the jobs it applied to. Writes ``application_scores`` and ``applications_set_aside``."""
-    plan = MatchPlan(tables)
+    plan = MatchPlan(with_texts(tables))
     return store.write_all(
         application_scores=plan.application_scores(),
         applications_set_aside=applications.set_aside(plan.resolved_applications),

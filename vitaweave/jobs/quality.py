@@ -9,13 +9,13 @@ from vitaweave.operators.extraction import problem_files
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
-from vitaweave.operators.skew import rows_for
+from vitaweave.operators.skew import new_rows, rows_for
 from vitaweave.plans.feedback import feedback_reports
-from vitaweave.plans.quality import QUALITY_INPUTS, QualityPlan, built_in_findings
+from vitaweave.plans.quality import QUALITY_INPUTS, QualityPlan, built_in_findings, presentation_scores
 from vitaweave.plans.texts import cv_texts, for_uploads
 from vitaweave.session import concurrently, materialize
 from vitaweave.sources.store import Store
-from vitaweave.sources.tables import TOOL_TABLES, Tables
+from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
 
 def score_structure(tables: Tables, store: Store) -> DataFrame:
@@ -47,8 +47,7 @@ def score_presentation(
     tables: Tables, store: Store, settings: PresentationSettings = PresentationSettings()
 ) -> DataFrame:
     """Score the look of every decoded PDF. Writes ``presentation_scores`` and ``presentation_advice``."""
-    plan = QualityPlan(tables.require("cv_pages", "cv_words", "cv_raster", "advice"), presentation_settings=settings)
-    scores = store.write("presentation_scores", plan.presentation_scores())
+    scores = store.write("presentation_scores", presentation_scores(tables.require(*PDF_TABLES, "advice"), settings))
     store.write("presentation_advice", presentation.advice_per_dimension(scores, tables["advice"]))
     return scores
 
@@ -70,8 +69,8 @@ def score_quality_from_text(tables: Tables, store: Store, weights: Weights = Wei
     Writes their findings as ``cv_fields``, ``cv_terms`` and ``cv_issues``, and the score tables of
     :func:`score_quality`.
     """
-    plan = QualityPlan(tables.require("job_postings", "cv_pages", "cv_words", "cv_raster", "word_lists"))
-    plan.tables = plan.tables.with_tables(**store.write_all(**built_in_findings(plan)))
+    plan = QualityPlan(tables.require(*PDF_TABLES, "job_postings", "word_lists"))
+    plan.use_findings(store.write_all(**built_in_findings(plan)))
     return _write_scores(plan, store, weights)
 
 
@@ -95,7 +94,7 @@ def update_quality_store(tables: Tables, store: Store, weights: Weights = Weight
     """
     uploads = tables.require("cv_files", *QUALITY_INPUTS)["cv_files"]
     done, current = store.table("scored_uploads"), store.table("current_quality")
-    fresh = materialize(uploads.join(done.read_or_empty(uploads), "cv_id", "left_anti"))
+    fresh = materialize(new_rows(uploads, done.read_or_empty(uploads), "cv_id"))
     if not done.versions() or not fresh.isEmpty():
         scores = QualityPlan(for_uploads(tables, fresh, *TOOL_TABLES)).overall_scores(weights)
         done.append(scores.join(fresh.select("cv_id", "file_path", "uploaded_at"), "cv_id"))

@@ -21,7 +21,8 @@ _ROWS_PER_TASK = 100_000
 def as_points(vectors: DataFrame, width: int) -> DataFrame:
     """``row_pos, features`` for MLlib, laid out by the data alone so that a seed gives the same draw anywhere."""
     # Each weight is preceded by the zeros since the previous term, and zeros fill up the end.
-    runs = "transform(terms, (term, at) -> array_repeat(0D, term - nvl(get(terms, at - 1), 0) - 1) || array(weights[at]))"
+    gap = "array_repeat(0D, term - nvl(get(terms, at - 1), 0) - 1)"
+    runs = f"transform(terms, (term, at) -> {gap} || array(weights[at]))"
     dense = F.expr(f"flatten({runs}) || array_repeat(0D, {width} - nvl(array_max(terms), 0))")
     rows = vectors.count()
     tasks = max(math.ceil(rows / _ROWS_PER_TASK), math.isqrt(rows // 1_000), 1)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.operators.extraction import is_pdf
-
-_PAGED_TABLES = ("cv_pages", "cv_words", "cv_raster")
+from vitaweave.sources.tables import PDF_TABLES
 
 
 def _delivered(name: str, table: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def _delivered(name: str, table: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.sum("count").alias("rows"),
         F.sum(F.col("count") - 1).alias("repeats"),
-        (F.max(page_no == 0) if name in _PAGED_TABLES else F.lit(True)).alias("usable"),
+        (F.max(page_no == 0) if name in PDF_TABLES else F.lit(True)).alias("usable"),
         (pages_absent if name == "cv_pages" else F.lit(0)).alias("pages_absent"),
     )
 
@@ -38,7 +37,7 @@ def audit_deliveries(files: DataFrame, deliveries: Mapping[str, DataFrame]) -> D
         (is_pdf(F.col("file_path")) & F.isnull("decode_error")).alias("decoded"),
         F.explode(F.lit(list(deliveries))).alias("table_name"),
     )
-    due = (F.col("table_name") == "cv_fields") | (F.col("decoded") & F.col("table_name").isin(*_PAGED_TABLES))
+    due = (F.col("table_name") == "cv_fields") | (F.col("decoded") & F.col("table_name").isin(*PDF_TABLES))
     amounts = {
         "orphan": F.when(F.isnull("decoded"), F.col("rows")),
         "repeated": F.col("repeats"),

@@ -2,7 +2,8 @@
 
 A block is an Arrow table with a list column ``terms`` and further lists parallel to it. A *scorer*
 takes two blocks and returns a function from a stripe of left rows to their scores against all
-right rows. Scores lie between -1 and 1, or are ``RULED_OUT``.
+right rows. Scores lie between -1 and 1, or are ``RULED_OUT``. A stripe's array is reused for the
+next stripe, and may be changed in place.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from vitaweave.functions.numbers import RANKING_DECIMALS
+
 Stripes = Callable[[slice], np.ndarray]
 Scorer = Callable[[pa.Table, pa.Table], Stripes]
 
 RULED_OUT = -2.0
 _DENSE_TERMS = 256
-_STRIPE_ROWS = 96
+_STRIPE_ROWS = 128
+_RUN_COLUMNS = 64
 
 
 def flat(block: pa.Table, column: str) -> np.ndarray:
@@ -26,6 +30,11 @@ def flat(block: pa.Table, column: str) -> np.ndarray:
     return pc.list_flatten(block[column]).to_numpy().astype(np.float64)
 
 
+def owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """For each entry of a list column, the row that it belongs to."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def shared_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> list[np.ndarray]:
     """Two non-null columns as whole numbers that are equal where the values are."""
     both = pa.chunked_array(left.chunks + right.chunks).combine_chunks()
@@ -35,7 +44,7 @@ def shared_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> list[np.ndarr
 def dense_rows(terms: pa.Array, weights: pa.Array, width: int) -> np.ndarray:
     """Packed vectors, whose terms count from 1, as the rows of a matrix."""
     matrix = np.zeros((len(terms), width))
-    matrix[_owners(terms), pc.list_flatten(terms).to_numpy() - 1] = pc.list_flatten(weights).to_numpy()
+    matrix[owners(terms), pc.list_flatten(terms).to_numpy() - 1] = pc.list_flatten(weights).to_numpy()
     return matrix
 
 
@@ -57,10 +66,10 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
     entry, so the number of distinct terms doesn't matter.
     """
     encoded = pc.list_flatten(right["terms"]).combine_chunks().dictionary_encode()
-    right_terms, right_rows = encoded.indices.to_numpy(), _owners(right["terms"])
+    right_terms, right_rows = encoded.indices.to_numpy(), owners(right["terms"])
     left_terms = pc.index_in(pc.list_flatten(left["terms"]), encoded.dictionary).fill_null(-1).to_numpy()
     shared = left_terms >= 0
-    left_terms, left_rows, left_values = left_terms[shared], _owners(left["terms"])[shared], left_values[shared]
+    left_terms, left_rows, left_values = left_terms[shared], owners(left["terms"])[shared], left_values[shared]
 
     uses = np.bincount(left_terms, minlength=len(encoded.dictionary))
     common = np.argsort(-uses)[: min(_DENSE_TERMS, np.count_nonzero(uses))]
@@ -78,9 +87,10 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
     tail_rows = left_rows[tail]
     by_term = np.argsort(right_terms)
     starts = np.concatenate([[0], np.bincount(right_terms).cumsum()])
+    buffer = np.empty((_STRIPE_ROWS, len(right)))
 
     def stripe(rows: slice) -> np.ndarray:
-        products = left_dense[rows] @ right_dense.T
+        products = np.matmul(left_dense[rows], right_dense.T, out=buffer[: len(left_dense[rows])])
         for entry in tail[slice(*np.searchsorted(tail_rows, [rows.start, rows.stop]))]:
             holders = by_term[starts[left_terms[entry]] : starts[left_terms[entry] + 1]]
             products[left_rows[entry] - rows.start, right_rows[holders]] += left_values[entry] * right_values[holders]
@@ -94,7 +104,13 @@ def cosine(left: pa.Table, right: pa.Table) -> Stripes:
     return inner_products(left, flat(left, "weights"), right, flat(right, "weights"))
 
 
-def best_pairs(left: pa.Table, right: pa.Table, scorer: Scorer, k: int, decimals: int) -> tuple[np.ndarray, ...]:
+def rule_out(scores: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """The stripe with some pairs excluded from the result."""
+    np.copyto(scores, RULED_OUT, where=where)
+    return scores
+
+
+def best_pairs(left: pa.Table, right: pa.Table, scorer: Scorer, k: int) -> tuple[np.ndarray, ...]:
     """Left rows, right rows and scores of each left row's ``k`` best pairs; later right rows win ties."""
     width, kept = len(right), min(k, len(right))
     columns, scores = np.empty((len(left), kept), np.int64), np.empty((len(left), kept))
@@ -102,17 +118,20 @@ def best_pairs(left: pa.Table, right: pa.Table, scorer: Scorer, k: int, decimals
         score = scorer(left, right)
         for rows in stripes(left):
             stripe = score(rows)
-            # The rounded score and the column go into one whole number, which a double holds exactly.
-            keys = stripe * 10.0**decimals
-            np.rint(keys, out=keys)
-            keys *= width
-            keys += np.arange(width)
-            keys.partition(width - kept, axis=1)
-            columns[rows] = keys[:, width - kept :] % width
-            scores[rows] = np.take_along_axis(stripe, columns[rows], axis=1)
+            # The k best columns lie in the k runs of columns that have the best maxima.
+            runs = _best_positions(np.maximum.reduceat(stripe, np.arange(0, width, _RUN_COLUMNS), axis=1), k)
+            near = (runs[:, :, None] * _RUN_COLUMNS + np.arange(_RUN_COLUMNS)).reshape(len(runs), -1)
+            near_scores = rule_out(np.take_along_axis(stripe, np.minimum(near, width - 1), axis=1), near >= width)
+            chosen = _best_positions(near_scores, kept)
+            columns[rows], scores[rows] = (np.take_along_axis(values, chosen, axis=1) for values in (near, near_scores))
     found = scores > RULED_OUT
     return np.nonzero(found)[0], columns[found], scores[found]
 
 
-def _owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+def _best_positions(scores: np.ndarray, k: int) -> np.ndarray:
+    """The ascending positions of each row's ``k`` best scores at ranking precision, later ones winning ties."""
+    width = scores.shape[1]
+    # The rounded score and the position go into one whole number, which a double holds exactly.
+    keys = np.rint(scores * 10.0**RANKING_DECIMALS) * width + np.arange(width)
+    first = max(width - k, 0)
+    return np.sort(np.argpartition(keys, first, axis=1)[:, first:])

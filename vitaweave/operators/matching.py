@@ -43,9 +43,17 @@ def best_postings_for_experience(
     def weighted_cosine(cvs: pa.Table, jobs: pa.Table) -> kernels.Stripes:
         similarity = personal_cosine(cvs, jobs)
         shown = cvs["years"].to_numpy()[:, None] + 1
-        asked = jobs["min_years"].cast(pa.float64()).to_numpy() + 1
+        asked, demand_of_job = np.unique(jobs["min_years"].cast(pa.float64()).to_numpy() + 1, return_inverse=True)
         # Unknown years arrive as NaN, for which fmin gives the factor 1.
-        return lambda rows: similarity(rows) * np.fmin(shown[rows] / asked, 1.0)
+        factors = np.fmin(shown / asked, 1.0)
+
+        def stripe(rows: slice) -> np.ndarray:
+            scores = similarity(rows)
+            for cv_scores, cv_factors in zip(scores, factors[rows]):
+                cv_scores *= cv_factors[demand_of_job]
+            return scores
+
+        return stripe
 
     queries = models.join(years, "cv_id", "left")
     items = postings.join(requirements.select("row_pos", "min_years"), "row_pos")
@@ -83,7 +91,7 @@ def similar_postings(vectors: DataFrame, postings: DataFrame, k: int = SHORTLIST
     def other_jobs_cosine(left: pa.Table, right: pa.Table) -> kernels.Stripes:
         similarity = _overlapping_cosine(left, right)
         left_jobs, right_jobs = kernels.shared_codes(left["job"], right["similar_job"])
-        return lambda rows: np.where(left_jobs[rows, None] == right_jobs, kernels.RULED_OUT, similarity(rows))
+        return lambda rows: kernels.rule_out(similarity(rows), left_jobs[rows, None] == right_jobs)
 
     job = F.coalesce(F.col("job_id").cast("string"), F.concat(F.lit("row "), "row_pos"))
     queries = materialize(vectors.join(postings.select("row_pos", job.alias("job")), "row_pos"))
@@ -103,7 +111,13 @@ def best_postings_by_skills(cv_skills: DataFrame, required: DataFrame, k: int =
     def covered_share(cvs: pa.Table, jobs: pa.Table) -> kernels.Stripes:
         cv_ones, job_ones = (np.ones(len(pc.list_flatten(side["terms"]))) for side in (cvs, jobs))
         matched, asked = kernels.inner_products(cvs, cv_ones, jobs, job_ones), jobs["required_count"].to_numpy()
-        return lambda rows: _only_positive(matched(rows) / asked)
+
+        def stripe(rows: slice) -> np.ndarray:
+            shares = matched(rows)
+            shares /= asked
+            return _only_positive(shares)
+
+        return stripe
 
     queries, items = materialize_all(
         cv_skills.selectExpr("cv_id", "skills AS terms"),
@@ -142,7 +156,7 @@ def posting_exposure(postings: DataFrame, matches: DataFrame, applications: Data
 
 
 def _only_positive(scores: np.ndarray) -> np.ndarray:
-    return np.where(scores > 0, scores, kernels.RULED_OUT)
+    return kernels.rule_out(scores, scores <= 0)
 
 
 def _overlapping_cosine(left: pa.Table, right: pa.Table) -> kernels.Stripes:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.functions.characters import AFTER_WORD, WORD, WORD_CHARS, WORD_END, WORD_START
 from vitaweave.functions.text import find_all, strip
+from vitaweave.operators.skew import lookup_join
 
 # Looking ahead for the capital first spares the costlier look behind at most positions.
 _AT_CAPITAL = rf"(?=\p{{Lu}}){WORD_START}"
@@ -50,7 +51,7 @@ def allow_list(cvs: DataFrame, tagged_terms: DataFrame) -> DataFrame:
     merged = tagged.unionByName(capitals).groupBy("cv_id", F.lower("term").alias("term")).agg(
         F.max("tagged").alias("from_tagger"), (~F.min("tagged")).alias("from_acronym")
     )
-    return merged.filter("term != ''").join(cvs.select("cv_id"), "cv_id")
+    return lookup_join(merged.filter("term != ''"), cvs.select("cv_id"), "cv_id")
 
 
 def mark_global(allowed: DataFrame, global_terms: DataFrame) -> DataFrame:

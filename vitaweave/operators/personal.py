@@ -150,17 +150,16 @@ class PostingIndex:
 def personal_cosine(cvs: pa.Table, postings: pa.Table) -> kernels.Stripes:
     """The scorer for CV models against indexed postings. A posting's length depends on the CV."""
     idfs, job_counts = kernels.flat(cvs, "idfs"), kernels.flat(postings, "counts")
-    products = kernels.inner_products(cvs, kernels.flat(cvs, "counts") * idfs**2, postings, job_counts)
-    shifts = kernels.inner_products(cvs, idfs**2 - kernels.flat(cvs, "base_idfs") ** 2, postings, job_counts**2)
     # Counts and idfs are at least 1, and so is any length but 0; there the product is 0 as well.
-    cv_lengths = np.maximum(cvs["cv_length"].to_numpy(), 1.0)[:, None]
+    cv_lengths = np.maximum(cvs["cv_length"].to_numpy(), 1.0)[kernels.owners(cvs["terms"])]
+    products = kernels.inner_products(cvs, kernels.flat(cvs, "counts") * idfs**2 / cv_lengths, postings, job_counts)
+    shifts = kernels.inner_products(cvs, idfs**2 - kernels.flat(cvs, "base_idfs") ** 2, postings, job_counts**2)
     base_squares = postings["base_square"].to_numpy()
 
     def stripe(rows: slice) -> np.ndarray:
         lengths = shifts(rows)
         lengths += base_squares
         np.sqrt(np.maximum(lengths, 1.0, out=lengths), out=lengths)
-        lengths *= cv_lengths[rows]
         return np.divide(products(rows), lengths, out=lengths)
 
     return stripe

@@ -1,30 +1,30 @@
 """Exact top-k search between two large tables of sparse vectors.
 
-With a vocabulary of a few hundred terms nearly every pair shares one, so a join on terms would
-emit several rows per pair. Instead both sides are hashed into blocks, each block of queries meets
-each block of items in a *tile*, and a matrix product in the tile keeps ``k`` items per query.
-No other pair ever becomes a row, neither side is broadcast, and tiles are equal in size however
-skewed the terms are. Copies, such as re-uploads and reposts, are scored once.
+With a vocabulary of a few hundred terms most pairs share several, so a join on terms would emit
+more rows than there are pairs, and score bounds rule out few of them. Instead both sides are hashed
+into blocks, each block of queries meets each block of items in a *tile*, and a matrix product in
+the tile keeps ``k`` items per query. No other pair ever becomes a row, neither side is broadcast,
+and tiles are equal in size however skewed the terms are. In a large search, copies such as
+re-uploads and reposts are scored once.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from vitaweave.functions.numbers import RANKING_DECIMALS, comparable
+from vitaweave.functions.numbers import comparable
 from vitaweave.operators import kernels
 from vitaweave.operators.ranking import top_per_group
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import concurrently, materialize_all
+from vitaweave.session import materialize_all
 
 # Rows per block: enough to outweigh a tile's overhead, and few enough for its matrices to fit in memory.
 BLOCK_ROWS = (1_024, 32_768)
@@ -59,82 +59,95 @@ def top_partners(
     check_k(k)
     if "cells" not in queries.columns:
         queries, items = queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
-    search = partial(_search, scorer=scorer, k=k, query_key=query_key, item_order=item_order, rank=rank)
-    sizes = _cell_sizes(queries, items)
-    if sum(map(math.prod, sizes.values())) < PAIRS_WORTH_COLLAPSING:
-        return search(queries, items, sizes)
+    item_key = item_order[-1]
+
+    def search(askers: DataFrame, contenders: DataFrame, layout: _Layout) -> DataFrame:
+        asking = layout.tiles(askers.withColumn("cell", F.explode("cells")).drop("cells"), query_key, "query", "item")
+        offered = layout.tiles(contenders, item_key, "item", "query")
+        fields = _scalar_fields(askers), _scalar_fields(contenders.drop("cell"))
+        best = _best_per_tile(asking, offered, *fields, scorer, k, item_order)
+        return top_per_group(best, [query_key], [comparable("score").desc(), *map(F.desc, item_order)], k, rank)
+
+    layout = _Layout.of(queries, items)
+    if layout.pairs < PAIRS_WORTH_COLLAPSING:
+        return search(queries, items, layout)
 
     # One query can ask for all its copies, and of equal items only the first k can ever be chosen.
-    query_content, item_content = queries.drop(query_key).columns, items.drop(item_order[-1]).columns
+    query_content, item_content = queries.drop(query_key).columns, items.drop(item_key).columns
     askers, contenders = materialize_all(
         queries.groupBy(*query_content).agg(F.min(query_key).alias(query_key)),
-        top_per_group(items, item_content, [F.desc(item_order[-1])], k, "_copy").drop("_copy"),
+        top_per_group(items, item_content, [F.desc(item_key)], k, "_copy").drop("_copy"),
     )
-    found = search(askers, contenders, _cell_sizes(askers, contenders))
+    found = search(askers, contenders, _Layout.of(askers, contenders))
     content = F.struct(*query_content).alias("_content")
-    asking = askers.select(F.col(query_key).alias("_asker"), content)
-    copies = queries.select(query_key, content).join(asking, "_content")
+    asker_of = askers.select(F.col(query_key).alias("_asker"), content)
+    copies = queries.select(query_key, content).join(asker_of, "_content")
     return lookup_join(copies, found.withColumnRenamed(query_key, "_asker"), "_asker").select(*found.columns)
 
 
-def _search(
-    queries: DataFrame,
-    items: DataFrame,
-    sizes: Mapping[int, tuple[int, int]],
+@dataclass(frozen=True)
+class _Layout:
+    """How many blocks each side has in each cell, and how the tiles are numbered."""
+
+    grids: dict[int, dict[str, int]]
+    tile_count: int
+    pairs: int
+
+    @classmethod
+    def of(cls, queries: DataFrame, items: DataFrame) -> _Layout:
+        """Aim at a tile per core, within the bounds on a block. Collects one row per cell."""
+        sides = queries.selectExpr("explode(cells) AS cell", "true AS asks").union(items.selectExpr("cell", "false"))
+        sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+        pairs = sum(asking * listed for _, asking, listed in sizes)
+        smallest, largest = BLOCK_ROWS
+        per_core = math.ceil(pairs / queries.sparkSession.sparkContext.defaultParallelism)
+        area = min(max(per_core, smallest**2), largest**2)
+
+        grids, tile_count = {}, 0
+        for cell, asking, listed in sorted(sizes):
+            if wanted := math.ceil(asking * listed / area):
+                item_blocks = max(math.ceil(listed / largest), min(listed // math.isqrt(area), wanted))
+                query_blocks = max(math.ceil(asking / largest), wanted // item_blocks)
+                grids[cell] = {"first_tile": tile_count, "query_blocks": query_blocks, "item_blocks": item_blocks}
+                tile_count += query_blocks * item_blocks
+        return cls(grids, tile_count, pairs)
+
+    def tiles(self, rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        """One side's rows, copied to every tile of their block, with a task for each tile."""
+        grid_type = "map<string,struct<first_tile:int,query_blocks:int,item_blocks:int>>"
+        grid = F.try_element_at(F.from_json(F.lit(json.dumps(self.grids)), grid_type), F.col("cell").cast("string"))
+        placed = rows.withColumn("grid", grid).selectExpr(
+            "*",
+            f"pmod(xxhash64({key}), grid.{own}_blocks) AS {own}_block",
+            f"explode(sequence(0, grid.{other}_blocks - 1)) AS {other}_block",
+        )
+        # Naming the columns anew lets Spark tell the sides apart when a table is searched against itself.
+        tiled = placed.selectExpr(
+            "CAST(grid.first_tile + query_block * grid.item_blocks + item_block AS INT) AS tile",
+            *(f"{name} AS {name}" for name in rows.columns),
+        )
+        return tiled.repartitionById(min(max(self.tile_count, 1), _MOST_TASKS), "tile").groupBy("tile")
+
+
+def _scalar_fields(side: DataFrame) -> StructType:
+    return StructType([field for field in side.schema if not isinstance(field.dataType, ArrayType)]).toNullable()
+
+
+def _best_per_tile(
+    queries: GroupedData,
+    items: GroupedData,
+    query_fields: StructType,
+    item_fields: StructType,
     scorer: kernels.Scorer,
     k: int,
-    query_key: str,
     item_order: Sequence[str],
-    rank: str,
 ) -> DataFrame:
-    query_fields, item_fields = _scalar_fields(queries), _scalar_fields(items.drop("cell"))
     schema = StructType([*query_fields, *item_fields]).add("score", DoubleType())
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by([(name, "ascending") for name in item_order])
-        rows, columns, scores = kernels.best_pairs(left, right, scorer, k, RANKING_DECIMALS)
+        rows, columns, scores = kernels.best_pairs(left, right, scorer, k)
         askers, partners = left.select(query_fields.names).take(rows), right.select(item_fields.names).take(columns)
         return pa.table([*askers.columns, *partners.columns, scores], names=schema.names)
 
-    grids, tiles = _lay_out(sizes, queries.sparkSession.sparkContext.defaultParallelism)
-    grid_of = F.from_json(F.lit(json.dumps(grids)), "map<string,struct<first_tile:int,queries:int,items:int>>")
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        placed = rows.withColumn("grid", F.try_element_at(grid_of, F.col("cell").cast("string"))).selectExpr(
-            "*",
-            f"pmod(xxhash64({key}), grid.{own}) AS {own}_block",
-            f"explode(sequence(0, grid.{other} - 1)) AS {other}_block",
-        )
-        tile = "CAST(grid.first_tile + queries_block * grid.items + items_block AS INT) AS tile"
-        # Naming the columns anew lets Spark tell the sides apart when a table is searched against itself.
-        columns = (f"{name} AS {name}" for name in rows.columns)
-        return placed.selectExpr(tile, *columns).repartitionById(min(max(tiles, 1), _MOST_TASKS), "tile").groupBy("tile")
-
-    query_tiles = tiled(queries.withColumn("cell", F.explode("cells")).drop("cells"), query_key, "queries", "items")
-    best_per_tile = query_tiles.cogroup(tiled(items, item_order[-1], "items", "queries")).applyInArrow(search_tile, schema)
-    return top_per_group(best_per_tile, [query_key], [comparable("score").desc(), *map(F.desc, item_order)], k, rank)
-
-
-def _scalar_fields(side: DataFrame) -> StructType:
-    return StructType([field for field in side.schema if not isinstance(field.dataType, ArrayType)]).toNullable()
-
-
-def _cell_sizes(queries: DataFrame, items: DataFrame) -> dict[int, tuple[int, int]]:
-    """The numbers of queries and items in each cell that has both. The caller bounds the number of cells."""
-    sides = queries.selectExpr("explode(cells) AS cell", "true AS asks").union(items.selectExpr("cell", "false"))
-    sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
-    return {cell: (asking, listed) for cell, asking, listed in sizes if asking and listed}
-
-
-def _lay_out(sizes: Mapping[int, tuple[int, int]], cores: int) -> tuple[dict[int, dict[str, int]], int]:
-    """Each cell's numbers of query and item blocks and its first tile, and the number of all tiles."""
-    smallest, largest = BLOCK_ROWS
-    area = min(max(math.ceil(sum(map(math.prod, sizes.values())) / cores), smallest**2), largest**2)
-    grids, tiles = {}, 0
-    for cell, (queries, items) in sorted(sizes.items()):
-        wanted = math.ceil(queries * items / area)
-        item_blocks = max(math.ceil(items / largest), min(items // math.isqrt(area), wanted))
-        query_blocks = max(math.ceil(queries / largest), wanted // item_blocks)
-        grids[cell] = {"first_tile": tiles, "queries": query_blocks, "items": item_blocks}
-        tiles += query_blocks * item_blocks
-    return grids, tiles
+    return queries.cogroup(items).applyInArrow(search_tile, schema)

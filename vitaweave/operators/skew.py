@@ -27,9 +27,18 @@ def lookup_join(many: DataFrame, one: DataFrame, key: str | Sequence[str], how:
     return many.join(one.hint("rebalance"), key if isinstance(key, str) else list(key), how)
 
 
-def rows_for(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_for(rows: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` whose ``key`` occurs in ``batch``; the key may be hot on either side."""
-    return lookup_join(rows, batch.select(key).distinct(), key, "left_semi").select(*rows.columns)
+    return lookup_join(rows, batch.select(*key).distinct(), key, "left_semi").select(*rows.columns)
+
+
+def new_rows(batch: DataFrame, history: DataFrame, *key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is not in ``history``.
+
+    A plain anti join would shuffle all of a long history for every small batch. Cutting the history
+    down to the batch's keys first only scans it.
+    """
+    return batch.join(rows_for(history.select(*key), batch, *key), list(key), "left_anti").select(*batch.columns)
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> dict[int, int]:

@@ -80,7 +80,9 @@ def centrality(postings: DataFrame, damping: float = 0.85, tolerance: float = 1e
     links = materialize(numbered.select("node", "target", share.alias("share")))
 
     def with_ranks(ranks: DataFrame) -> DataFrame:
-        return links.join(F.broadcast(ranks), "node") if count <= BROADCAST_SKILLS else lookup_join(links, ranks, "node")
+        if count <= BROADCAST_SKILLS:
+            return links.join(F.broadcast(ranks), "node")
+        return lookup_join(links, ranks, "node")
 
     start = F.lit(1 / max(count, 1))
     ranks = skills.select("node", start.alias("rank"), start.alias("earlier"))

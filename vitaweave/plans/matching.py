@@ -11,21 +11,24 @@ from vitaweave.operators.extraction import readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.personal import PostingIndex
 from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, posting_documents
-from vitaweave.plans.texts import cv_texts, with_texts
+from vitaweave.plans.texts import cv_texts
 from vitaweave.session import concurrently, materialize, materialize_all
 from vitaweave.sources.tables import Tables
 
 
 class MatchPlan:
-    """Matching in which every CV has its own TF-IDF model. A prepared ``index`` can be reused."""
+    """Matching in which every CV has its own TF-IDF model. A prepared ``index`` can be reused.
+
+    Similarity and skills each read the texts once. Where both are wanted, pass inputs that have
+    been through :func:`vitaweave.plans.texts.with_texts`.
+    """
 
     def __init__(self, tables: Tables, index: PostingIndex | None = None):
-        tables.require("job_postings", "word_lists")
-        self.tables, self.index = concurrently(
-            tables.spark, partial(with_texts, tables), lambda: index or posting_index(tables)
+        self.tables = tables
+        self.texts, self.index = concurrently(
+            tables.spark, partial(cv_texts, tables), lambda: index or posting_index(tables)
         )
         self.postings = tables["job_postings"]
-        self.texts = self.tables["cv_texts"]
 
     @cached_property
     def sides(self) -> list[DataFrame]:
@@ -70,6 +73,7 @@ class MatchPlan:
 
 def posting_index(tables: Tables) -> PostingIndex:
     """The postings, counted and ready for any number of CVs."""
+    tables.require("job_postings", "word_lists")
     return PostingIndex.build(tables["job_postings"], tables.word_list("stop"))
 
 

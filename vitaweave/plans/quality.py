@@ -11,9 +11,9 @@ from vitaweave.operators.extraction import decoded_pdfs, intact, readable
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
-from vitaweave.plans.texts import with_texts
+from vitaweave.plans.texts import cv_texts, with_texts
 from vitaweave.session import materialize
-from vitaweave.sources.tables import TOOL_TABLES, Tables
+from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
 QUALITY_INPUTS = (*TOOL_TABLES, "word_lists")
 
@@ -32,6 +32,10 @@ class QualityPlan:
         self.language_settings = language_settings
         self.presentation_settings = presentation_settings
 
+    def use_findings(self, findings: dict[str, DataFrame]) -> None:
+        """Score from these tool tables from now on, keeping the texts already prepared."""
+        self.tables = self.tables.with_tables(**findings)
+
     @cached_property
     def clean(self) -> DataFrame:
         """The cleaned texts of the intact CVs."""
@@ -61,8 +65,7 @@ class QualityPlan:
 
     def presentation_scores(self) -> DataFrame:
         """The presentation score of every decoded PDF."""
-        decoded = (self.tables[name] for name in ("cv_pages", "cv_words", "cv_raster"))
-        return presentation.presentation_scores(decoded_pdfs(self.texts), *decoded, self.presentation_settings)
+        return presentation_scores(self.tables, self.presentation_settings)
 
     def overall_scores(self, weights: Weights = Weights()) -> DataFrame:
         """The three components and their weighted sum for every upload."""
@@ -71,6 +74,12 @@ class QualityPlan:
         return quality.overall_scores(self.texts, *components, weights)
 
 
+def presentation_scores(tables: Tables, settings: PresentationSettings = PresentationSettings()) -> DataFrame:
+    """The presentation score of every decoded PDF, in one pass over each table."""
+    decoded = [tables.require(*PDF_TABLES)[name] for name in PDF_TABLES]
+    return presentation.presentation_scores(decoded_pdfs(cv_texts(tables)), *decoded, settings)
+
+
 def extracted_fields(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """What the built-in parser finds: the fields of every readable CV, and the sections behind them."""
     cvs = readable(with_texts(tables)["cv_texts"])

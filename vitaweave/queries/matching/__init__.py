@@ -14,7 +14,7 @@ from vitaweave.operators.ranking import latest_per_key
 from vitaweave.operators.structure import years_of_experience
 from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE, non_zero
 from vitaweave.plans.matching import MatchPlan, fit_on_postings, packed_postings, packed_sides, posting_index
-from vitaweave.plans.texts import cv_texts
+from vitaweave.plans.texts import cv_texts, with_texts
 from vitaweave.session import materialize
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -40,7 +40,7 @@ def match_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_skill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required skills that a CV has and lacks for each of its top matches."""
-    plan = MatchPlan(Tables(spark, data_dir))
+    plan = MatchPlan(with_texts(Tables(spark, data_dir)))
     return plan.with_skill_overlap(plan.matches().drop("score"))
 
 

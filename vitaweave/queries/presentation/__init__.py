@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitaweave.jobs.quality import score_presentation
 from vitaweave.operators import presentation
 from vitaweave.operators.extraction import decoded_pdfs, readable
-from vitaweave.plans.quality import QualityPlan
+from vitaweave.plans.quality import presentation_scores
 from vitaweave.plans.texts import cv_texts
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -63,8 +63,8 @@ def presentation_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def presentation_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip for each of a PDF's five presentation scores."""
-    tables = Tables(spark, data_dir).require("cv_pages", "cv_words", "cv_raster", "advice")
-    return presentation.advice_per_dimension(QualityPlan(tables).presentation_scores(), tables["advice"])
+    tables = Tables(spark, data_dir)
+    return presentation.advice_per_dimension(presentation_scores(tables), tables["advice"])
 
 
 def ats_layout_risks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM's case mappings give the same results and spare each executor ICU's slow start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Streaming state may outgrow the heap, since by default no window ever closes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Micro-batches repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time to build a plan.

@@ -51,14 +51,15 @@ PdfDecoder = Callable[[bytes], DecodedPdf]
 def list_folder(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     """A listing of one file, or of the non-empty files in and below a folder, and the folder it is relative to.
 
-    Ids are hashed from the names, so a file keeps its id from run to run.
+    Ids are hashed from path and modification time: a file keeps its id from run to run, and counts as
+    a new upload once it is edited.
     """
     root = _qualified(spark, path)
     if not is_folder(spark, root):
         root = root.rpartition("/")[0]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     name = F.substr("path", F.lit(len(root) + 2))
-    return files.select(F.xxhash64(name).alias("cv_id"), name.alias("file_name")), root
+    return files.select(F.xxhash64("path", "modificationTime").alias("cv_id"), name.alias("file_name")), root
 
 
 def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFrame:

@@ -120,6 +120,5 @@ def check_table(frame: DataFrame, table: str) -> None:
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Exactly the declared columns of ``table``, with nulls for those that ``frame`` lacks."""
-    return frame.selectExpr(
-        *(f"CAST({name if name in frame.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in TABLES[table].items())
-    )
+    values = {name: name if name in frame.columns else "NULL" for name in TABLES[table]}
+    return frame.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in TABLES[table].items()))

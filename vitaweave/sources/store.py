@@ -34,7 +34,10 @@ def _hadoop_path(spark: SparkSession, location: str):
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches, on any file system that Spark can read."""
     file_system, path = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    # One string, "{uri,uri}", since fetching thousands of paths one by one takes longer than listing them.
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return re.split(r",(?=[\w+.-]+:/)", joined) if joined else []
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
@@ -99,9 +102,9 @@ class Table:
         return rows
 
     def not_yet_fed_from(self, source: Table) -> list[tuple[Version, str]]:
-        """The versions of ``source`` still to be carried into this table, each with the run name to use."""
+        """The appends to ``source`` still to be carried into this table, each with the run name to use."""
         done = {version.run for version in self.versions()}
-        runs = ((version, f"from-{version.number}") for version in source.versions())
+        runs = ((version, f"from-{version.number}") for version in source.versions() if version.mode == "append")
         return [(version, run) for version, run in runs if run not in done]
 
     def replace(self, rows: DataFrame, run: str | None = None) -> DataFrame:
@@ -115,9 +118,13 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], run: str | None = None) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with their non-null keys. Only they are written."""
         if len(self._live()) > UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
+            self.compact()
         return self._write(rows, "-".join(["upsert", *key]), run)
 
+    def compact(self) -> None:
+        """Rewrite the table as one version, so that readers need none of the earlier ones."""
+        self.replace(self.read())
+
     def add_version(self, write: Callable[[str], None], mode: str = "replace", run: str | None = None) -> Version:
         """Let ``write`` fill a new version folder and mark it complete, unless ``run`` has one already."""
         if run is not None:

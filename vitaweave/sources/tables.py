@@ -11,7 +11,8 @@ from vitaweave.session import concurrently
 from vitaweave.sources.store import Table, matching_paths
 
 # What the PDF decoder, CV parser, grammar checker and name tagger deliver for each CV.
-TOOL_TABLES = ("cv_pages", "cv_words", "cv_raster", "cv_fields", "cv_issues", "cv_terms")
+PDF_TABLES = ("cv_pages", "cv_words", "cv_raster")
+TOOL_TABLES = (*PDF_TABLES, "cv_fields", "cv_issues", "cv_terms")
 
 
 class Tables:

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitaweave.operators.applications import merge_leaders, resolve_applications, similarities
 from vitaweave.operators.matching import SHORTLIST_LENGTH
+from vitaweave.operators.skew import new_rows, rows_for
 from vitaweave.plans.matching import MatchPlan
+from vitaweave.plans.texts import with_texts
 from vitaweave.session import materialize
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -22,13 +24,15 @@ def start_applicant_leaders(
     A pair of CV and job is scored once and recorded in ``scored_pairs``. A batch's new pairs then
     compete only with their jobs' standing leaders, however many applied before.
     """
-    plan = MatchPlan(tables)
+    plan = MatchPlan(with_texts(tables))
+    models, postings = plan.sides
     scored, leaders = store.table("scored_pairs"), store.table("applicant_leaders")
 
     def write_batch(batch: DataFrame, run: str) -> None:
-        resolved = resolve_applications(batch, plan.postings, plan.texts)
-        unseen = materialize(resolved.join(scored.read_or_empty(batch), ["cv_id", "job_id"], "left_anti"))
-        new_scores = scored.append(similarities(unseen, *plan.sides), run)
+        unseen = new_rows(batch, scored.read_or_empty(batch), "cv_id", "job_id")
+        resolved = materialize(resolve_applications(unseen, plan.postings, plan.texts))
+        sides = rows_for(models, resolved, "cv_id"), rows_for(postings, resolved, "row_pos")
+        new_scores = scored.append(similarities(resolved, *sides), run)
         standing = leaders.read_or_empty(new_scores.selectExpr("*", "1 AS leader_rank", "0L AS applicants"))
         leaders.upsert(merge_leaders(standing, new_scores, k), ["job_id"], run)
 
