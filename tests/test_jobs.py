@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from tests.rows import day, page, record, tuples, upload
@@ -9,9 +11,11 @@ from vitaweave import cli
 from vitaweave.jobs import catalog, intake, postings, quality
 from vitaweave.operators import proofing
 from vitaweave.operators.catalog import catalog_statistics
-from vitaweave.operators.language import LanguageSettings, clean_texts
+from vitaweave.operators.language import LanguageSettings, clean_texts, with_snippets
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights, overall_scores, weight_sweep
+from vitaweave.session import materialize
+from vitaweave.sources.schemas import conform
 from vitaweave.sources.tables import Tables
 
 
@@ -35,6 +39,15 @@ def test_language_settings_change_what_counts(tables, store):
     assert tuples(store.read("unchecked_files")) == [(2, "lossy", "not valid UTF-8")]
 
 
+def test_a_huge_cv_is_not_scanned_once_per_finding(spark, frame):
+    clean = frame("cv_id long, clean_text string", (1, "é wrod " * 600_000))
+    findings = spark.range(60_000).selectExpr("1 cv_id", "id issue_no", "id * 70 + 2 error_offset", "4 error_length")
+    started = time.perf_counter()
+    snippets = with_snippets(conform(findings, "cv_issues"), materialize(clean)).groupBy("snippet").count()
+    assert tuples(snippets) == [("wrod", 60_000)]
+    assert time.perf_counter() - started < 120
+
+
 def test_hyphen_unwrapping_can_be_switched_off(frame):
     cvs = frame("cv_id long, text string", (1, "well-\nknown"))
     assert tuples(clean_texts(cvs, unwrap_hyphens=False)) == [(1, "well-\nknown", 2)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_rows import write_tables_with_odd_rows
@@ -18,10 +20,18 @@ def odd_tables(spark, data_root, tmp_path_factory):
     return folder, Oracle(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_tables):
+    """The selected queries' results. On tiny tables Spark mostly waits, so several run at a time."""
+    test = test_query_equals_its_sql_on_odd_rows
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, odd_tables[0]).toArrow(), QUERIES[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql_files().keys()))
-def test_query_equals_its_sql_on_odd_rows(spark, odd_tables, name):
-    folder, oracle = odd_tables
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), oracle.table(name))
+def test_query_equals_its_sql_on_odd_rows(results, odd_tables, name):
+    assert_same_table(results[name].result(), odd_tables[1].table(name))
 
 
 @pytest.mark.parametrize("name", ["match_skill_overlap", "applicant_ranking", "similar_jobs", "match_by_skills"])

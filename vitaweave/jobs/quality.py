@@ -40,7 +40,7 @@ def score_language(tables: Tables, store: Store, settings: LanguageSettings = La
 def report_language_errors(tables: Tables, store: Store, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
     """Show every counted error in its source line. Writes ``language_error_report``."""
     plan = QualityPlan(tables.require("cv_issues", "cv_terms", "word_lists"), settings)
-    return store.write("language_error_report", language.error_report(plan.errors(), plan.clean))
+    return store.write("language_error_report", language.error_report(materialize(plan.errors()), plan.clean))
 
 
 def score_presentation(

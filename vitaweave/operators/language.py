@@ -86,7 +86,8 @@ def with_snippets(issues: DataFrame, clean: DataFrame) -> DataFrame:
     flagged = strip(F.substring("passage", (offset - F.col("passage_start") + 1).cast("int"), F.col("span")))
     context = F.nullif(strip("context"), F.lit(""))
     snippet = F.when(has_length, flagged).otherwise(F.coalesce(context, flagged))
-    located = placed.dropDuplicates(["cv_id", "issue_no"]).join(passages, passage_key)
+    # The passages must go through a shuffle. Streamed into a broadcast join, each would be cut anew per finding.
+    located = placed.dropDuplicates(["cv_id", "issue_no"]).join(passages.hint("merge"), passage_key)
     return located.select(*issues.columns, "text_length", snippet.alias("snippet"))
 
 
@@ -136,8 +137,9 @@ def _lines_by_passage(clean: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("cv_id").orderBy("lines_before").rowsBetween(Window.unboundedPreceding, 0)
     passages = F.expr(f"sequence(line_start div {_PASSAGE_LENGTH}, line_end div {_PASSAGE_LENGTH})")
     return (
-        lines.withColumn("line_end", F.sum(F.length("source_line") + 1).over(so_far) - 1)
-        .withColumn("line_start", F.col("line_end") - F.length("source_line"))
+        lines.withColumn("line_length", F.length("source_line"))
+        .withColumn("line_end", F.sum(F.col("line_length") + 1).over(so_far) - 1)
+        .withColumn("line_start", F.col("line_end") - F.col("line_length"))
         .withColumn("passage_no", F.explode(passages))
     )
 

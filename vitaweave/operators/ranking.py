@@ -44,7 +44,8 @@ def with_preceding(
 
     A window would sort a whole group in one task. Here the sort order is cut into ranges of similar
     size, each range runs its own window, and a summary of the earlier ranges is added to it.
-    ``keys`` must not be null. For a group's first row, sums are 0 and maxima are null.
+    ``keys`` must not be null. For a group's first row, sums are 0 and maxima are null. The last
+    stage of ``rows`` runs twice, since the ranges are chosen from a sample.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))

@@ -36,13 +36,15 @@ _DECODED = {
     **{part: f"array<struct<{ddl(TABLES[table], ['cv_id'])}>>" for part, table in _TABLE_OF_PART.items()},
 }
 
+Rows = Iterable[Mapping[str, Any]] | pa.StructArray
+
 
 class DecodedPdf(NamedTuple):
-    """A PDF's rows for ``cv_pages``, ``cv_words`` and ``cv_raster``, as dicts without ``cv_id``."""
+    """A PDF's rows for ``cv_pages``, ``cv_words`` and ``cv_raster`` without ``cv_id``, as dicts or Arrow structs."""
 
-    pages: Iterable[Mapping[str, Any]]
-    words: Iterable[Mapping[str, Any]] = ()
-    raster: Iterable[Mapping[str, Any]] = ()
+    pages: Rows
+    words: Rows = ()
+    raster: Rows = ()
 
 
 PdfDecoder = Callable[[bytes], DecodedPdf]
@@ -76,19 +78,25 @@ def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFr
     def row(cv_id: int, **values: Any) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"cv_id": cv_id, **values}], arrow_schema)
 
+    def pieces(blank: pa.RecordBatch, part: str, rows: Rows) -> Iterator[pa.RecordBatch]:
+        field = arrow_schema.field(part)
+        structs = rows if isinstance(rows, pa.Array) else pa.array(rows, field.type.value_type)
+        for start in range(0, len(structs), _ROWS_PER_PIECE):
+            piece = structs.slice(start, _ROWS_PER_PIECE)
+            listed = pa.ListArray.from_arrays([0, len(piece)], piece).cast(field.type)
+            yield blank.set_column(arrow_schema.get_field_index(part), field, listed)
+
     def decode_one(open_file: Callable, cv_id: int, file_name: str, pdf: bool) -> list[pa.RecordBatch]:
         try:
             with open_file(file_name) as stream:
                 content = stream.read()
             if not pdf:
                 return [row(cv_id, file_path=file_name, content=content)]
-            pieces = {
-                part: [row(cv_id, **{part: piece}) for piece in batched(rows, _ROWS_PER_PIECE)]
-                for part, rows in decoder(content)._asdict().items()
-            }
-            if not pieces["pages"]:
+            blank = row(cv_id)
+            parts = {part: list(pieces(blank, part, rows)) for part, rows in decoder(content)._asdict().items()}
+            if not parts["pages"]:
                 raise ValueError("the PDF has no pages")
-            return [row(cv_id, file_path=file_name), *chain.from_iterable(pieces.values())]
+            return [row(cv_id, file_path=file_name), *chain.from_iterable(parts.values())]
         except Exception as error:
             return [row(cv_id, file_path=file_name, decode_error=f"{type(error).__name__}: {error}")]
 
