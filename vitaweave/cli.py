@@ -125,7 +125,10 @@ def run(arguments: argparse.Namespace) -> DataFrame:
 
     job, options = JOBS[arguments.command]
     given = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
-    return job(with_defaults(tables), store, **({"settings": options(**given)} if isinstance(options, type) else given))
+    if isinstance(options, type):
+        given = {"settings": options(**given)}
+    result = job(with_defaults(tables), store, **given)
+    return tables["cv_paths"].join(result, "cv_id") if arguments.cvs and "cv_id" in result.columns else result
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from vitaweave.operators import postings, skills
 from vitaweave.operators.tfidf import FEATURE_FIELDS, FEATURE_VOCABULARY_SIZE, posting_documents
+from vitaweave.plans.feed import parsed_once
 from vitaweave.plans.matching import fit_on_postings
 from vitaweave.session import concurrently, materialize
-from vitaweave.sources.listings import accepted_records, parse_feed, rejected_records
+from vitaweave.sources.listings import accepted_records, rejected_records
 from vitaweave.sources.schemas import check_table
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -22,7 +23,7 @@ def load_feed(tables: Tables, store: Store) -> DataFrame:
 
     Returns every record with its status.
     """
-    parsed = materialize(parse_feed(tables["job_feed"]))
+    parsed = parsed_once(tables["job_feed"])
     store.write_all(
         feed_postings=accepted_records(parsed).drop("raw_record"),
         feed_quarantine=rejected_records(parsed),

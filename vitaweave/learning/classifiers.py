@@ -23,11 +23,15 @@ def content_tokens(text: Column | str, stop_words: DataFrame) -> Column:
     return F.array_append(F.array_except(terms(text), stop_list), "*").alias("tokens")
 
 
+def _examples(postings: DataFrame, label: Column, tokens: Column) -> DataFrame:
+    spread = postings.repartition("row_pos")
+    return spread.select("row_pos", split_name(label, "job_id"), label.alias("label"), tokens.alias("tokens"))
+
+
 def category_examples(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``row_pos, split_name, label, tokens`` for learning the category from title, description and skills."""
-    label = F.col("category_id").cast("string")
     tokens = content_tokens(join_fields(*MATCH_FIELDS), stop_words)
-    return postings.select("row_pos", split_name(label, "job_id"), label.alias("label"), tokens)
+    return _examples(postings, F.col("category_id").cast("string"), tokens)
 
 
 def level_examples(postings: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def level_examples(postings: DataFrame) -> DataFrame:
         word_tokens("description", "text"),
         value_tokens(years=experience_range("experience")["min_years"], type=F.col("job_type")),
     )
-    return postings.select("row_pos", split_name(label, "job_id"), label.alias("label"), tokens.alias("tokens"))
+    return _examples(postings, label, tokens)
 
 
 def fit_classifier(examples: DataFrame, least_share: float = 0.0) -> PipelineModel | None:

@@ -54,7 +54,8 @@ class PostingIndex:
         statistics, posting_count = concurrently(postings.sparkSession, counting, postings.count)
         documents = posting_count + 1
         idf = smooth_idf(documents, F.col("postings"))
-        base_terms = commonest_terms(statistics, size).withColumn("idf", idf).orderBy("term_rank").collect()
+        base_terms = commonest_terms(statistics, size).withColumn("idf", idf).collect()
+        base_terms.sort(key=lambda row: row.term_rank)
         return cls(texts, statistics, stop_words, base_terms, documents, size)
 
     @cached_property

@@ -12,9 +12,11 @@ from vitaweave.session import materialize
 Order = Sequence[Column | str]
 
 
-def top_rows(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows overall, numbered from 1 in ``rank``. Only ``k`` rows leave each task."""
-    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+def top_rows(rows: DataFrame, ascending: Order, k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows by the ``ascending`` values, numbered from 1 in ``rank``. Only ``k`` leave each task."""
+    entry = F.struct(F.struct(*ascending).alias("order"), F.struct(*rows.columns).alias("row"))
+    first = rows.orderBy(*ascending).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return first.select(F.posexplode("entries.row").alias("at", "row")).select("row.*", (F.col("at") + 1).alias(rank))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:

@@ -42,7 +42,7 @@ def top_skills(postings: DataFrame, count: int = TOP_SKILL_COUNT) -> DataFrame:
     tallies = skill_items(postings).groupBy("skill").agg(
         F.count("*").alias("mentions"), F.min(F.struct("row_pos", "item_no")).alias("first_seen")
     )
-    ranked = top_rows(tallies, [F.desc("mentions"), "first_seen"], count, "skill_rank")
+    ranked = top_rows(tallies, [-F.col("mentions"), "first_seen"], count, "skill_rank")
     return ranked.select("skill_rank", "skill", "mentions")
 
 

@@ -60,7 +60,7 @@ def commonest_terms(statistics: DataFrame, size: int) -> DataFrame:
     """The ``size`` terms with the highest total, ties by term, numbered in ``term_rank``."""
     if size < 1:
         raise ValueError(f"The vocabulary size must be positive, not {size}")
-    return top_rows(statistics, [F.desc("total"), "term"], size, "term_rank")
+    return top_rows(statistics, [-F.col("total"), "term"], size, "term_rank")
 
 
 def smooth_idf(documents: Column | int, holding: Column) -> Column:

@@ -67,43 +67,20 @@ def list_folder(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
 def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFrame:
     """For each listed file a row with its ``file_path`` and plain ``content``, then a PDF's parts in pieces.
 
-    A file that can't be opened or decoded gets a ``decode_error`` and never stops the run. Store the
-    result before taking it apart with :func:`decoded_tables`, so that each PDF is decoded once.
+    A file that is absent, forbidden or undecodable gets a ``decode_error`` and never stops the run.
+    Trouble that is not the file's fault, such as a storage outage or a missing package, fails the
+    task instead, so that it is retried rather than recorded. Store the result before taking it apart
+    with :func:`decoded_tables`, so that each PDF is decoded once.
     """
     spark = listing.sparkSession
     root = _qualified(spark, folder)
     schema = StructType.fromDDL(ddl(_DECODED))
     arrow_schema = to_arrow_schema(schema)
 
-    def row(cv_id: int, **values: Any) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"cv_id": cv_id, **values}], arrow_schema)
-
-    def pieces(blank: pa.RecordBatch, part: str, rows: Rows) -> Iterator[pa.RecordBatch]:
-        field = arrow_schema.field(part)
-        structs = rows if isinstance(rows, pa.Array) else pa.array(rows, field.type.value_type)
-        for start in range(0, len(structs), _ROWS_PER_PIECE):
-            piece = structs.slice(start, _ROWS_PER_PIECE)
-            listed = pa.ListArray.from_arrays([0, len(piece)], piece).cast(field.type)
-            yield blank.set_column(arrow_schema.get_field_index(part), field, listed)
-
-    def decode_one(open_file: Callable, cv_id: int, file_name: str, pdf: bool) -> list[pa.RecordBatch]:
-        try:
-            with open_file(file_name) as stream:
-                content = stream.read()
-            if not pdf:
-                return [row(cv_id, file_path=file_name, content=content)]
-            blank = row(cv_id)
-            parts = {part: list(pieces(blank, part, rows)) for part, rows in decoder(content)._asdict().items()}
-            if not parts["pages"]:
-                raise ValueError("the PDF has no pages")
-            return [row(cv_id, file_path=file_name), *chain.from_iterable(parts.values())]
-        except Exception as error:
-            return [row(cv_id, file_path=file_name, decode_error=f"{type(error).__name__}: {error}")]
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_file = file_opener(root)
+        reader = _FolderReader(root, decoder, arrow_schema)
         for entries in batched(chain.from_iterable(batch.to_pylist() for batch in batches), _FILES_PER_BATCH):
-            yield pa.concat_batches([piece for entry in entries for piece in decode_one(open_file, **entry)])
+            yield pa.concat_batches([row for entry in entries for row in reader.rows_of(**entry)])
 
     tasks = max(spark.sparkContext.defaultParallelism, listing.count() // FILES_PER_TASK)
     entries = listing.select("cv_id", "file_name", is_pdf(F.col("file_name")).alias("pdf"))
@@ -130,20 +107,59 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
-def file_opener(folder_uri: str) -> Callable[[str], pa.NativeFile]:
-    """A function that opens files by their names inside a folder, and refuses names that leave it."""
-    file_system, root = arrow_location(folder_uri)
+class _FolderReader:
+    """Turns the files of one task into Arrow rows."""
 
-    def open_file(name: str) -> pa.NativeFile:
-        if ".." in name.split("/"):
-            raise PermissionError(f"{name} lies outside the folder")
-        return file_system.open_input_file(f"{root}/{name}")
+    def __init__(self, folder_uri: str, decoder: PdfDecoder, schema: pa.Schema):
+        self._file_system, self._root = arrow_location(folder_uri)
+        self._decoder = decoder
+        self._schema = schema
 
-    return open_file
+    def rows_of(self, cv_id: int, file_name: str, pdf: bool) -> list[pa.RecordBatch]:
+        """A file's own row, followed by its pieces if it is a sound PDF."""
+
+        def failure(error: Exception) -> list[pa.RecordBatch]:
+            return [self._row(cv_id, file_path=file_name, decode_error=f"{type(error).__name__}: {error}")]
+
+        try:
+            content = self._read(file_name)
+        except (FileNotFoundError, PermissionError) as error:
+            return failure(error)
+        if not pdf:
+            return [self._row(cv_id, file_path=file_name, content=content)]
+        try:
+            return [self._row(cv_id, file_path=file_name), *self._pieces(cv_id, self._decoder(content))]
+        except ImportError:
+            raise
+        except Exception as error:
+            return failure(error)
+
+    def _read(self, name: str) -> bytes:
+        path = f"{self._root}/{name}"
+        if ".." in name.split("/") or not self._file_system.get_file_info(path).is_file:
+            raise FileNotFoundError(f"{name} is not in the folder")
+        with self._file_system.open_input_file(path) as stream:
+            return stream.read()
+
+    def _row(self, cv_id: int, **values: Any) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"cv_id": cv_id, **values}], self._schema)
+
+    def _pieces(self, cv_id: int, pdf: DecodedPdf) -> Iterator[pa.RecordBatch]:
+        """The parts in rows of bounded length, so that a huge PDF makes no huge row."""
+        blank = self._row(cv_id)
+        for part, rows in pdf._asdict().items():
+            field = self._schema.field(part)
+            structs = rows if isinstance(rows, pa.Array) else pa.array(rows, field.type.value_type)
+            if part == "pages" and not len(structs):
+                raise ValueError("the PDF has no pages")
+            for start in range(0, len(structs), _ROWS_PER_PIECE):
+                piece = structs.slice(start, _ROWS_PER_PIECE)
+                listed = pa.ListArray.from_arrays([0, len(piece)], piece).cast(field.type)
+                yield blank.set_column(self._schema.get_field_index(part), field, listed)
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    found = matching_paths(spark, folder)
+def _qualified(spark: SparkSession, path: str) -> str:
+    found = matching_paths(spark, path)
     if len(found) != 1:
-        raise FileNotFoundError(f"{folder} does not exist, or names more than one path")
+        raise FileNotFoundError(f"{path} does not exist, or names more than one path")
     return found[0]

@@ -1,6 +1,6 @@
 """A ready-made PDF decoder for clusters that have the optional ``pdfplumber`` package.
 
-Without the package every PDF gets an error row that says so, and plain-text CVs are read as usual.
+The package is imported at the first PDF, so folders of plain-text CVs don't need it.
 """
 
 from __future__ import annotations
