@@ -13,12 +13,16 @@ from vitaweave.sources.schemas import TABLES, ddl
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
+# Tiny tables gain nothing from the optimizing compiler or from a large young generation.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=384m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
@@ -57,6 +58,13 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
             spark.conf.unset(name)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints; after an action, that includes the adaptive changes."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     table = result.select(*columns or ["*"]).toArrow()

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import session_settings, tuples
+from tests.rows import physical_plan, session_settings, tuples
 from vitaweave.operators import applications, assignment, ranking, reposts, skew, skill_graph
 from vitaweave.operators.components import connected_components
 
@@ -68,7 +68,7 @@ def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, many_part
     joined = skew.lookup_join(rows, rows.groupBy("key").count(), "key")
     with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in tiny.items()}):
         assert len(joined.collect()) == 30_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_loops(frame):

@@ -22,7 +22,8 @@ def match_cvs(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFr
     check_k(k)
     require_columns(tables["job_postings"], ["row_pos", "job_id", *MATCH_FIELDS], "job_postings")
     plan = MatchPlan(tables)
-    return store.write_all(shortlists=plan.shortlists(k), unreadable_cvs=problem_files(plan.texts))["shortlists"]
+    stored = store.write_all(shortlists=lambda: plan.shortlists(k), unreadable_cvs=problem_files(plan.texts))
+    return stored["shortlists"]
 
 
 def fit_shared_model(tables: Tables, store: Store, vocabulary_size: int = MATCH_VOCABULARY_SIZE) -> DataFrame:

@@ -11,9 +11,9 @@ from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
 from vitaweave.operators.skew import new_rows, rows_for
 from vitaweave.plans.feedback import feedback_reports
-from vitaweave.plans.quality import QUALITY_INPUTS, QualityPlan, built_in_findings, presentation_scores
+from vitaweave.plans.quality import QUALITY_INPUTS, QualityPlan, TextOnlyQualityPlan, presentation_scores
 from vitaweave.plans.texts import cv_texts, for_uploads
-from vitaweave.session import concurrently, materialize
+from vitaweave.session import materialize
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
@@ -69,19 +69,17 @@ def score_quality_from_text(tables: Tables, store: Store, weights: Weights = Wei
     Writes their findings as ``cv_fields``, ``cv_terms`` and ``cv_issues``, and the score tables of
     :func:`score_quality`.
     """
-    plan = QualityPlan(tables.require(*PDF_TABLES, "job_postings", "word_lists"))
-    plan.use_findings(store.write_all(**built_in_findings(plan)))
-    return _write_scores(plan, store, weights)
+    tables.require(*PDF_TABLES, "job_postings", "word_lists")
+    return _write_scores(TextOnlyQualityPlan(tables, keep=store.write), store, weights)
 
 
 def _write_scores(plan: QualityPlan, store: Store, weights: Weights) -> DataFrame:
-    components = concurrently(
-        store.spark,
-        lambda: store.write("structure_scores", plan.structure_scores()),
-        lambda: store.write("language_scores", plan.language_scores()),
-        lambda: store.write("presentation_scores", plan.presentation_scores()),
+    components = store.write_all(
+        structure_scores=plan.structure_scores,
+        language_scores=plan.language_scores,
+        presentation_scores=plan.presentation_scores,
     )
-    scores = quality.overall_scores(plan.texts, *components, weights)
+    scores = quality.overall_scores(plan.texts, *components.values(), weights)
     failures = quality.failure_reasons(scores, plan.texts)
     return store.write_all(quality_scores=scores, failed_steps=failures)["quality_scores"]
 

@@ -46,7 +46,7 @@ def extract_fields(cvs: DataFrame, sections: DataFrame, degrees: DataFrame, cv_s
     """``cv_id, email, degree, years, education_lines, experience_lines, skills`` for every CV.
 
     The e-mail address and the degree are the first in the text, and ``years`` is the largest
-    figure written like "7+ years" or "7 ans".
+    figure written like "7+ years" or "7 ans". ``education`` and ``experience`` list those sections' bodies.
     """
     patterns = cvs.select(
         "cv_id",
@@ -60,31 +60,25 @@ def extract_fields(cvs: DataFrame, sections: DataFrame, degrees: DataFrame, cv_s
         .agg(F.min_by("entry", "position").alias("degree"))
     )
 
-    def lines_in(name: str) -> Column:
-        counted = F.when(F.col("section") == name, F.col("line_count")).otherwise(0)
-        return F.sum(counted).cast("int").alias(f"{name}_lines")
+    def summary_of(name: str) -> list[Column]:
+        filled = (F.col("section") == name) & (F.col("line_count") > 0)
+        return [
+            F.sum(F.when(filled, F.col("line_count")).otherwise(0)).cast("int").alias(f"{name}_lines"),
+            F.sort_array(F.collect_list(F.when(filled, F.struct("section_no", "body"))))["body"].alias(name),
+        ]
 
-    lengths = sections.groupBy("cv_id").agg(lines_in("education"), lines_in("experience"))
-    found = patterns.join(lengths, "cv_id").join(first_degree, "cv_id", "left").join(cv_skills, "cv_id", "left")
-    skills = F.coalesce("skills", F.array()).alias("skills")
-    return found.select("cv_id", "email", "degree", "years", "education_lines", "experience_lines", skills)
+    summaries = sections.groupBy("cv_id").agg(*summary_of("education"), *summary_of("experience"))
+    found = patterns.join(summaries, "cv_id").join(first_degree, "cv_id", "left").join(cv_skills, "cv_id", "left")
+    return found.withColumn("skills", F.coalesce("skills", F.array()))
 
 
-def as_parsed_fields(extracted: DataFrame, sections: DataFrame) -> DataFrame:
+def as_parsed_fields(extracted: DataFrame) -> DataFrame:
     """The findings in the shape of ``cv_fields``. Empty ones are null, so that they hide no other field."""
-
-    def bodies(name: str) -> Column:
-        filled = (F.col("section") == name) & (F.col("line_count") > 0)
-        ordered = F.sort_array(F.collect_list(F.when(filled, F.struct("section_no", "body"))))["body"]
-        return F.when(F.count_if(filled) > 0, ordered).alias(name)
-
-    contents = sections.groupBy("cv_id").agg(bodies("education"), bodies("experience"))
-    return extracted.join(contents, "cv_id").select(
+    return extracted.select(
         "cv_id",
         "email",
-        "education",
+        *(F.when(F.size(name) > 0, F.col(name)).alias(name) for name in ("education", "experience")),
         F.when(F.isnotnull("degree"), F.array("degree")).alias("degree"),
-        "experience",
         F.col("years").cast("double").alias("total_experience"),
         "skills",
     )

@@ -92,18 +92,14 @@ def with_snippets(issues: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def triage(
-    issues: DataFrame,
-    clean: DataFrame,
-    allowed: DataFrame,
-    global_terms: DataFrame,
-    settings: LanguageSettings = LanguageSettings(),
+    flagged: DataFrame, allowed: DataFrame, global_terms: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> DataFrame:
-    """:func:`with_snippets`, plus the lower-cased snippet as ``term`` and a ``verdict``.
+    """After :func:`with_snippets`, add the lower-cased snippet as ``term``, and a ``verdict``.
 
     It is ``cosmetic`` for an ignored rule, ``allowed`` if the term is one of the CV's own or a
     global one, and ``error`` otherwise.
     """
-    flagged = with_snippets(issues, clean).withColumn("term", F.lower("snippet"))
+    flagged = flagged.withColumn("term", F.lower("snippet"))
     own = allowed.select("cv_id", "term", F.lit(True).alias("is_own"))
     is_extra = F.col("term").isin([term.lower() for term in settings.extra_terms])
     verdict = (

@@ -42,7 +42,7 @@ def proper_names(cvs: DataFrame, known_names: DataFrame) -> DataFrame:
     return names.select("cv_id", "term", "known")
 
 
-def allow_list(cvs: DataFrame, tagged_terms: DataFrame) -> DataFrame:
+def own_terms(cvs: DataFrame, tagged_terms: DataFrame) -> DataFrame:
     """``cv_id, term, from_tagger, from_acronym``: each CV's tagged names and acronyms in lower case."""
     tagged = tagged_terms.select("cv_id", strip("term").alias("term"), F.lit(True).alias("tagged"))
     capitals = cvs.select(
@@ -51,7 +51,12 @@ def allow_list(cvs: DataFrame, tagged_terms: DataFrame) -> DataFrame:
     merged = tagged.unionByName(capitals).groupBy("cv_id", F.lower("term").alias("term")).agg(
         F.max("tagged").alias("from_tagger"), (~F.min("tagged")).alias("from_acronym")
     )
-    return lookup_join(merged.filter("term != ''"), cvs.select("cv_id"), "cv_id")
+    return merged.filter("term != ''")
+
+
+def allow_list(cvs: DataFrame, tagged_terms: DataFrame) -> DataFrame:
+    """:func:`own_terms`, less those that the tagger delivered for other CVs than ``cvs``."""
+    return lookup_join(own_terms(cvs, tagged_terms), cvs.select("cv_id"), "cv_id")
 
 
 def mark_global(allowed: DataFrame, global_terms: DataFrame) -> DataFrame:

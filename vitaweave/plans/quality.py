@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
 from vitaweave.plans.texts import cv_texts, with_texts
-from vitaweave.session import materialize
+from vitaweave.session import concurrently, materialize
 from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
 QUALITY_INPUTS = (*TOOL_TABLES, "word_lists")
@@ -21,35 +22,36 @@ QUALITY_INPUTS = (*TOOL_TABLES, "word_lists")
 class QualityPlan:
     """Quality scoring from the tables that a parser, a tagger and a grammar checker delivered."""
 
-    def __init__(
-        self,
-        tables: Tables,
-        language_settings: LanguageSettings = LanguageSettings(),
-        presentation_settings: PresentationSettings = PresentationSettings(),
-    ):
+    def __init__(self, tables: Tables, settings: LanguageSettings = LanguageSettings()):
         self.tables = with_texts(tables)
         self.texts = self.tables["cv_texts"]
-        self.language_settings = language_settings
-        self.presentation_settings = presentation_settings
-
-    def use_findings(self, findings: dict[str, DataFrame]) -> None:
-        """Score from these tool tables from now on, keeping the texts already prepared."""
-        self.tables = self.tables.with_tables(**findings)
+        self.settings = settings
 
     @cached_property
     def clean(self) -> DataFrame:
         """The cleaned texts of the intact CVs."""
-        return materialize(language.clean_texts(intact(self.texts), self.language_settings.unwrap_hyphens))
+        return materialize(language.clean_texts(intact(self.texts), self.settings.unwrap_hyphens))
+
+    def parsed_fields(self) -> DataFrame:
+        """The parser's findings."""
+        return self.tables["cv_fields"]
+
+    def tagged_terms(self) -> DataFrame:
+        """The tagger's findings."""
+        return self.tables["cv_terms"]
 
-    def allow_list(self) -> DataFrame:
-        """Each CV's own names and acronyms."""
-        return names.allow_list(intact(self.texts), self.tables["cv_terms"])
+    def issues(self) -> DataFrame:
+        """The checker's findings."""
+        return self.tables["cv_issues"]
 
     def triage(self) -> DataFrame:
-        """Every finding with its verdict."""
-        global_terms = self.tables.word_list("global_term")
-        issues = self.tables["cv_issues"]
-        return language.triage(issues, self.clean, self.allow_list(), global_terms, self.language_settings)
+        """Every finding of the checker with its verdict."""
+        flagged, allowed = concurrently(
+            self.tables.spark,
+            lambda: language.with_snippets(self.issues(), self.clean),
+            lambda: names.own_terms(intact(self.texts), self.tagged_terms()),
+        )
+        return language.triage(flagged, allowed, self.tables.word_list("global_term"), self.settings)
 
     def errors(self) -> DataFrame:
         """The findings that cost points."""
@@ -57,35 +59,55 @@ class QualityPlan:
 
     def structure_scores(self) -> DataFrame:
         """The structure score of every parsed CV."""
-        return structure.structure_scores(self.tables["cv_fields"])
+        return structure.structure_scores(self.parsed_fields())
 
     def language_scores(self) -> DataFrame:
         """The language score of every intact CV."""
-        return language.language_scores(self.clean, self.errors(), self.language_settings)
+        errors = self.errors()
+        return language.language_scores(self.clean, errors, self.settings)
 
     def presentation_scores(self) -> DataFrame:
         """The presentation score of every decoded PDF."""
-        return presentation_scores(self.tables, self.presentation_settings)
+        return presentation_scores(self.tables)
 
     def overall_scores(self, weights: Weights = Weights()) -> DataFrame:
         """The three components and their weighted sum for every upload."""
-        self.tables.require(*QUALITY_INPUTS)
-        components = self.structure_scores(), self.language_scores(), self.presentation_scores()
-        return quality.overall_scores(self.texts, *components, weights)
+        steps = self.structure_scores, self.language_scores, self.presentation_scores
+        return quality.overall_scores(self.texts, *concurrently(self.tables.spark, *steps), weights)
+
+
+class TextOnlyQualityPlan(QualityPlan):
+    """Quality scoring by the built-in detectors. ``keep`` stores each table of findings and returns it."""
+
+    def __init__(self, tables: Tables, keep: Callable[[str, DataFrame], DataFrame]):
+        super().__init__(tables)
+        self._keep = keep
+
+    def parsed_fields(self) -> DataFrame:
+        return self._keep("cv_fields", fields.as_parsed_fields(extracted_fields(self.tables)))
+
+    def tagged_terms(self) -> DataFrame:
+        found = names.proper_names(intact(self.texts), self.tables.word_list("known_name"))
+        return self._keep("cv_terms", found.selectExpr("cv_id", "term", "'PROPN' AS term_kind"))
+
+    def issues(self) -> DataFrame:
+        found = proofing.as_issue_table(misspellings(self.tables, self.clean), proofing.rule_issues(self.clean))
+        return self._keep("cv_issues", found)
 
 
 def presentation_scores(tables: Tables, settings: PresentationSettings = PresentationSettings()) -> DataFrame:
     """The presentation score of every decoded PDF, in one pass over each table."""
-    decoded = [tables.require(*PDF_TABLES)[name] for name in PDF_TABLES]
+    tables.require(*PDF_TABLES)
+    decoded = (tables[name] for name in PDF_TABLES)
     return presentation.presentation_scores(decoded_pdfs(cv_texts(tables)), *decoded, settings)
 
 
-def extracted_fields(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """What the built-in parser finds: the fields of every readable CV, and the sections behind them."""
+def extracted_fields(tables: Tables) -> DataFrame:
+    """What the built-in parser finds in every readable CV."""
     cvs = readable(with_texts(tables)["cv_texts"])
     sections = fields.split_sections(cvs, tables.word_list_family("heading_", "section"))
     cv_skills = skills.skill_lists(skills.detect_skills(cvs, tables["job_postings"]))
-    return fields.extract_fields(cvs, sections, tables.word_list("degree"), cv_skills), sections
+    return fields.extract_fields(cvs, sections, tables.word_list("degree"), cv_skills)
 
 
 def lexicons(tables: Tables) -> DataFrame:
@@ -96,14 +118,3 @@ def lexicons(tables: Tables) -> DataFrame:
 def misspellings(tables: Tables, clean: DataFrame) -> DataFrame:
     """The words of each cleaned CV that the lexicon of its detected language lacks."""
     return proofing.spelling_issues(clean, proofing.detect_languages(clean, lexicons(tables)), lexicons(tables))
-
-
-def built_in_findings(plan: QualityPlan) -> dict[str, DataFrame]:
-    """``cv_fields``, ``cv_terms`` and ``cv_issues`` from the built-in detectors, in place of outside tools."""
-    tables = plan.tables
-    proper_names = names.proper_names(intact(plan.texts), tables.word_list("known_name"))
-    return {
-        "cv_fields": fields.as_parsed_fields(*extracted_fields(tables)),
-        "cv_terms": proper_names.selectExpr("cv_id", "term", "'PROPN' AS term_kind"),
-        "cv_issues": proofing.as_issue_table(misspellings(tables, plan.clean), proofing.rule_issues(plan.clean)),
-    }

@@ -91,8 +91,8 @@ def issue_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def allow_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words counted as misspellings in many different files, which may deserve to be allowed everywhere."""
     plan = _plan(spark, data_dir)
-    skills = per_skill(plan.tables["job_postings"])
-    return language.allow_list_candidates(plan.errors(), plan.tables["cv_files"], plan.allow_list(), skills)
+    allowed, skills = names.allow_list(intact(plan.texts), plan.tagged_terms()), per_skill(plan.tables["job_postings"])
+    return language.allow_list_candidates(plan.errors(), plan.tables["cv_files"], allowed, skills)
 
 
 def cv_language_detect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,5 +31,5 @@ def cv_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail address, degree, experience and skills of each CV, found without an outside parser."""
-    extracted, _ = extracted_fields(Tables(spark, data_dir))
-    return extracted
+    extracted = extracted_fields(Tables(spark, data_dir))
+    return extracted.select("cv_id", "email", "degree", "years", "education_lines", "experience_lines", "skills")

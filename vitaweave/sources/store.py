@@ -183,7 +183,13 @@ class Store:
         """Replace a table and return its stored rows."""
         return self.table(name).replace(rows)
 
-    def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return their stored rows by name."""
-        stored = concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in frames.items()))
-        return dict(zip(frames, stored))
+    def write_all(self, **frames: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side and return their stored rows by name.
+
+        Give a function where preparing a table's rows takes work that should run side by side too.
+        """
+
+        def write(name: str) -> DataFrame:
+            return self.write(name, frames[name]() if callable(frames[name]) else frames[name])
+
+        return dict(zip(frames, concurrently(self.spark, *(partial(write, name) for name in frames))))
