@@ -12,7 +12,7 @@ import pytest
 
 from tests.rows import tuples, upload
 from vitaweave.jobs.matching import match_cvs
-from vitaweave.operators import kernels, matching, search
+from vitaweave.operators import kernels, matching, personal, search
 from vitaweave.operators.personal import PostingIndex, compare_pairs
 from vitaweave.session import materialize
 
@@ -63,6 +63,15 @@ def test_every_cv_gets_the_shortlist_of_its_own_refit(frame, small_tiles, size,
     assert tuples(compared, "cv_id", "row_pos", "score") == [(c, r, pytest.approx(truth[c][r])) for c, r in pairs]
 
 
+def test_a_term_too_rare_to_broadcast_still_enters_a_long_cv_s_vocabulary(frame, monkeypatch):
+    monkeypatch.setattr(personal, "BROADCAST_TERMS", 1)
+    postings = frame("job_postings", {"row_pos": 0, "title": "zz " * 10}, {"row_pos": 1, "title": "aa " * 4})
+    index = PostingIndex.build(postings, frame("entry string"), size=1)
+    cvs = frame("cv_id long, text string", *((n, " ".join(["aa"] * n)) for n in (5, 6)), (7, "zz"))
+    vocabularies = tuples(index.vocabularies(index.fit(cvs)), "cv_id", "term", "cv_count")
+    assert vocabularies == [(5, "zz", 0), (6, "aa", 6), (7, "zz", 1)]
+
+
 @pytest.mark.parametrize("collapse_from", [0, 10**9])
 def test_search_is_exact_with_many_copies_and_negative_weights(frame, small_tiles, monkeypatch, collapse_from):
     monkeypatch.setattr(search, "PAIRS_WORTH_COLLAPSING", collapse_from)

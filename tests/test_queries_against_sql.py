@@ -8,7 +8,7 @@ import pytest
 
 from tests.odd_rows import write_tables_with_odd_rows
 from tests.oracle import Oracle, assert_same_table
-from vitaweave.operators import search, skills
+from vitaweave.operators import personal, search, skills
 from vitaweave.queries import named_queries, sql_files
 
 QUERIES = named_queries()
@@ -34,10 +34,11 @@ def test_query_equals_its_sql_on_odd_rows(results, odd_tables, name):
     assert_same_table(results[name].result(), odd_tables[1].table(name))
 
 
-@pytest.mark.parametrize("name", ["match_skill_overlap", "applicant_ranking", "similar_jobs", "match_by_skills"])
+@pytest.mark.parametrize("name", ["match_experience_weighted", "applicant_ranking", "similar_jobs", "match_by_skills"])
 def test_query_equals_its_sql_on_the_paths_for_large_inputs(spark, data_root, many_partitions, monkeypatch, name):
     monkeypatch.setattr(search, "BLOCK_ROWS", (32, 64))
     monkeypatch.setattr(search, "PAIRS_WORTH_COLLAPSING", 0)
+    monkeypatch.setattr(personal, "BROADCAST_TERMS", 400)
     monkeypatch.setattr(skills, "BROADCAST_SKILLS", 0)
     folder = str(data_root / "sf0.01")
     assert_same_table(QUERIES[name](spark, folder).toArrow(), Oracle(folder).table(name))

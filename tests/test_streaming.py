@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import day, page, record, tuples, upload
+from vitaweave import cli
 from vitaweave.sources.store import Table
 from vitaweave.streaming import applications, postings, uploads
 from vitaweave.streaming.runner import read_inbox
@@ -50,6 +51,12 @@ def test_each_upload_is_matched_once(deliver, tables, store):
     assert tuples(store.read("unreadable_cvs"), "cv_id") == [(3,)]
 
 
+def test_command_line_drains_an_inbox(frame, store, tmp_path, capsys):
+    frame("cv_pages", page(1, 0, "only page")).write.parquet(str(tmp_path / "inbox"))
+    cli.main(["stream", "pages", "--inbox", str(tmp_path / "inbox"), "--output", store.folder])
+    assert "only page" in capsys.readouterr().out
+
+
 def test_late_pages_take_their_place(deliver, store):
     deliver(
         "cv_pages",

@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from vitaweave.jobs import applications, catalog, intake, learning, matching, postings, quality
 from vitaweave.operators.language import LanguageSettings
@@ -21,6 +23,10 @@ from vitaweave.sources.pdf import decode_pdf
 from vitaweave.sources.schemas import conform
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
+from vitaweave.streaming.applications import start_applicant_leaders
+from vitaweave.streaming.postings import start_job_alerts, start_live_catalog, start_skill_demand
+from vitaweave.streaming.runner import read_inbox
+from vitaweave.streaming.uploads import start_cv_matches, start_page_assembly, start_quality_scores
 
 
 def _weights(text: str) -> Weights:
@@ -81,6 +87,26 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
 }
 
 
+class Stream(NamedTuple):
+    """A streaming job, the table that arrives, the table it keeps current, and whether it reads others."""
+
+    start: Callable[..., StreamingQuery]
+    arriving: str
+    result: str
+    reads_tables: bool = False
+
+
+STREAMS = {
+    "matches": Stream(start_cv_matches, "cv_files", "shortlists", reads_tables=True),
+    "quality": Stream(start_quality_scores, "cv_files", "upload_quality", reads_tables=True),
+    "pages": Stream(start_page_assembly, "cv_pages", "assembled_texts"),
+    "catalog": Stream(start_live_catalog, "job_feed", "live_catalog"),
+    "alerts": Stream(start_job_alerts, "job_feed", "job_alerts"),
+    "demand": Stream(start_skill_demand, "job_postings", "skill_demand"),
+    "leaders": Stream(start_applicant_leaders, "applications", "applicant_leaders", reads_tables=True),
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     common = argparse.ArgumentParser(add_help=False)
@@ -99,6 +125,10 @@ def build_parser() -> argparse.ArgumentParser:
         for option in [field.name for field in fields(options)] if isinstance(options, type) else options:
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
 
+    stream = commands.add_parser("stream", parents=[inputs, common], help="Run a streaming job on arriving files")
+    stream.add_argument("name", choices=list(STREAMS))
+    stream.add_argument("--inbox", required=True, metavar="DIR", help="folder in which Parquet files arrive")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when caught up")
     query = commands.add_parser("query", parents=[common], help="Run a named query and store its result")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--tables", required=True, metavar="DIR", help="folder of input tables")
@@ -106,28 +136,40 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _inputs(arguments: argparse.Namespace, store: Store) -> Tables:
+    spark = store.spark
+    tables = Tables(spark, *arguments.tables)
+    if arguments.listings:
+        tables = tables.with_tables(job_postings=conform(read_listings(spark, arguments.listings), "job_postings"))
+    if arguments.cvs:
+        ingested = Store(spark, f"{store.folder}/ingested")
+        intake.ingest_folder(*list_folder(spark, arguments.cvs), ingested, decode_pdf)
+        tables = tables.with_folder(ingested.folder)
+    return with_defaults(tables)
+
+
 def run(arguments: argparse.Namespace) -> DataFrame:
     """Do what the parsed arguments ask for, and return the main result."""
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     store = Store(spark, arguments.output)
     if arguments.command == "show":
         return store.read(arguments.name)
     if arguments.command == "query":
         return store.write(arguments.name, named_queries()[arguments.name](spark, arguments.tables))
 
-    tables = Tables(spark, *arguments.tables)
-    if arguments.listings:
-        tables = tables.with_tables(job_postings=conform(read_listings(spark, arguments.listings), "job_postings"))
-    if arguments.cvs:
-        ingested = Store(spark, f"{store.folder}/ingested")
-        intake.ingest_folder(*list_folder(spark, arguments.cvs), ingested, decode_pdf)
-        tables = tables.with_folder(ingested.folder)
+    tables = _inputs(arguments, store)
+    if arguments.command == "stream":
+        stream = STREAMS[arguments.name]
+        arrivals = read_inbox(spark, arguments.inbox, stream.arriving)
+        places = (tables, store) if stream.reads_tables else (store,)
+        stream.start(arrivals, *places, every=arguments.every).awaitTermination()
+        return store.read(stream.result)
 
     job, options = JOBS[arguments.command]
     given = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
     if isinstance(options, type):
         given = {"settings": options(**given)}
-    result = job(with_defaults(tables), store, **given)
+    result = job(tables, store, **given)
     return tables["cv_paths"].join(result, "cv_id") if arguments.cvs and "cv_id" in result.columns else result
 
 

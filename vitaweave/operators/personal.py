@@ -31,32 +31,42 @@ from vitaweave.operators.tfidf import (
 )
 from vitaweave.session import concurrently, materialize
 
+# The statistics of at most this many terms are broadcast.
+BROADCAST_TERMS = 50_000
+
 # A term competing for a CV's vocabulary. Sorting these structs puts the strongest first.
 _CONTENDER = "struct<minus_total:bigint,term:string,count:bigint,idf:double,base_idf:double>"
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """What the CVs' models need to know about the postings."""
+    """What the CVs' models need to know about the postings.
+
+    ``tail_total`` is the highest total among the terms too rare to be broadcast, or 0 if all are.
+    """
 
     texts: DataFrame
     statistics: DataFrame
     stop_words: DataFrame
     base_terms: list[Row]
+    tail_total: int
     documents: int
     vocabulary_size: int
 
     @classmethod
     def build(cls, postings: DataFrame, stop_words: DataFrame, size: int = MATCH_VOCABULARY_SIZE) -> PostingIndex:
         """Count the postings' terms once. Only the ``size`` base terms are collected."""
-        texts = posting_documents(postings)
+        spark, texts = postings.sparkSession, posting_documents(postings)
         counting = partial(materialize, term_statistics(count_terms(texts, "row_pos", stop_words)))
-        statistics, posting_count = concurrently(postings.sparkSession, counting, postings.count)
+        statistics, posting_count = concurrently(spark, counting, postings.count)
         documents = posting_count + 1
-        idf = smooth_idf(documents, F.col("postings"))
-        base_terms = commonest_terms(statistics, size).withColumn("idf", idf).collect()
+
+        base = commonest_terms(statistics, size).withColumn("idf", smooth_idf(documents, F.col("postings")))
+        tail = statistics.select("total").orderBy(F.desc("total")).offset(BROADCAST_TERMS)
+        base_terms, first_of_tail = concurrently(spark, base.collect, tail.first)
         base_terms.sort(key=lambda row: row.term_rank)
-        return cls(texts, statistics, stop_words, base_terms, documents, size)
+        tail_total = first_of_tail.total if first_of_tail else 0
+        return cls(texts, statistics, stop_words, base_terms, tail_total, documents, size)
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -132,13 +142,28 @@ class PostingIndex:
             F.when(in_base, smooth_idf(self.documents, holding)).otherwise(0.0),
         )
         return (
-            without_stop_words(term_rows(cvs, "cv_id"), self.stop_words)
-            .join(self.statistics, "term", "left")
+            self._with_statistics(cvs, bar)
             .filter((total >= bar) | term.isNull())
             .groupBy("cv_id")
             .agg(F.collect_list(F.when(term.isNotNull(), contender.cast(_CONTENDER))).alias("own"))
         )
 
+    def _with_statistics(self, cvs: DataFrame, bar: int) -> DataFrame:
+        """The CVs' term counts, with the postings' statistics of every term that can reach ``bar``.
+
+        A term of the tail gets there only in a CV long enough to repeat it very often, at three
+        characters a time. Just those CVs are shuffled to meet the whole statistics.
+        """
+
+        def joined(some_cvs: DataFrame, statistics: DataFrame) -> DataFrame:
+            return without_stop_words(term_rows(some_cvs, "cv_id"), self.stop_words).join(statistics, "term", "left")
+
+        common = F.broadcast(self.statistics.filter(F.col("total") > self.tail_total))
+        if not self.tail_total:
+            return joined(cvs, common)
+        very_long = F.length("text") + 1 >= 3 * (bar - self.tail_total)
+        return joined(cvs.filter(~very_long), common).unionByName(joined(cvs.filter(very_long), self.statistics))
+
     def _base(self) -> Column:
         """The base vocabulary, weakest term first, as one array literal of contenders."""
         contenders = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs import matching as jobs
 from vitaweave.learning.approximate import approximate_postings
-from vitaweave.operators import market, matching, skills
+from vitaweave.operators import market, matching, reposts, skills
 from vitaweave.operators.extraction import readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.postings import requirements
@@ -25,6 +25,15 @@ def match_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.match_cvs(Tables(spark, data_dir), Store.scratch(spark))
 
 
+def match_top_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's five best vacancies: only the newest posting of a group of reposts competes."""
+    plan = MatchPlan(Tables(spark, data_dir))
+    groups = reposts.repost_groups(plan.postings, packed_postings(fit_on_postings(plan.tables), plan.postings))
+    models, postings = plan.sides
+    vacancies = materialize(postings.join(groups.filter("is_newest"), "row_pos", "left_semi"))
+    return matching.with_posting_details(matching.best_postings(models, vacancies), plan.postings, "job_id", "title")
+
+
 def per_cv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary and idfs of each CV's own model."""
     tables = Tables(spark, data_dir)
