@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import arrow_table, session_settings
-from vitaweave.session import build_session
+from tests.rows import arrow_table
+from vitaweave.session import build_session, session_settings
 from vitaweave.sources.schemas import TABLES, ddl
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,18 +46,6 @@ def record(record_no: int, raw_record: str, sent: float = 0) -> dict:
     return {"record_no": record_no, "file_name": "feed.csv", "sent_at": day(sent), "raw_record": raw_record}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Change settings that the session leaves at their defaults, for a while."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def physical_plan(result: DataFrame) -> str:
     """What ``explain`` prints; after an action, that includes the adaptive changes."""
     with redirect_stdout(io.StringIO()) as printed:

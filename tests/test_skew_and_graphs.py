@@ -12,9 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import physical_plan, session_settings, tuples
+from tests.rows import physical_plan, tuples
 from vitaweave.operators import applications, assignment, ranking, reposts, skew, skill_graph
 from vitaweave.operators.components import connected_components
+from vitaweave.session import session_settings
 
 
 def lowest_connected(nodes, edges) -> dict:

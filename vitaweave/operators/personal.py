@@ -42,7 +42,7 @@ _CONTENDER = "struct<minus_total:bigint,term:string,count:bigint,idf:double,base
 class PostingIndex:
     """What the CVs' models need to know about the postings.
 
-    ``tail_total`` is the highest total among the terms too rare to be broadcast, or 0 if all are.
+    ``tail_total`` is the highest total among the terms too rare to be broadcast, or 0 if there are none.
     """
 
     texts: DataFrame
@@ -69,8 +69,8 @@ class PostingIndex:
         return cls(texts, statistics, stop_words, base_terms, tail_total, documents, size)
 
     @cached_property
-    def postings(self) -> DataFrame:
-        """``row_pos``, the parallel arrays ``terms`` and ``counts``, and ``base_square``.
+    def vectors(self) -> DataFrame:
+        """Per posting: ``row_pos``, the parallel arrays ``terms`` and ``counts``, and ``base_square``.
 
         The last is the squared length of the posting's vector under the base model.
         """

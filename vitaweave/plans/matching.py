@@ -34,7 +34,7 @@ class MatchPlan:
     def sides(self) -> list[DataFrame]:
         """The model of every readable CV, and the indexed postings."""
         return concurrently(
-            self.tables.spark, lambda: materialize(self.index.fit(readable(self.texts))), lambda: self.index.postings
+            self.tables.spark, lambda: materialize(self.index.fit(readable(self.texts))), lambda: self.index.vectors
         )
 
     def cv_skills(self) -> DataFrame:
@@ -42,7 +42,7 @@ class MatchPlan:
         return skills.skill_lists(skills.detect_skills(readable(self.texts), self.postings))
 
     def matches(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
-        """Each CV's ``k`` best postings, by position alone."""
+        """Each CV's ``k`` best postings, named by ``row_pos``."""
         return matching.best_postings(*self.sides, k)
 
     def shortlists(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
