@@ -10,6 +10,7 @@ from tests.rows import day, page, record, tuples, upload
 from vitaweave import cli
 from vitaweave.jobs import catalog, intake, postings, quality
 from vitaweave.operators import proofing
+from vitaweave.operators.applications import resolve_applications, set_aside
 from vitaweave.operators.catalog import catalog_statistics
 from vitaweave.operators.language import LanguageSettings, clean_texts, with_snippets
 from vitaweave.operators.presentation import PresentationSettings
@@ -98,6 +99,27 @@ def test_feature_columns_follow_skill_rank_whatever_the_names(tables, store):
     assert tuples(features)[0] == (0, "aa bb", ["z z", "node.js"], [("aa", 1.0)], 0, 1, 1)
 
 
+def test_feed_and_posting_checks_write_their_side_tables(tables, store):
+    sound = {"row_pos": 0, "job_id": 1, "title": "Cook", "required_skills": "Baking"}
+    without_id = {**sound, "row_pos": 1, "job_id": None}
+    inputs = tables(job_postings=[sound, without_id], job_feed=[record(1, "5"), record(2, "")])
+    postings.load_feed(inputs, store)
+    postings.validate_postings(inputs, store)
+    assert tuples(store.read("feed_postings"), "job_id") == [(5,)]
+    assert tuples(store.read("feed_counts")) == [("feed.csv", "blank", 1), ("feed.csv", "ok", 1)]
+    assert tuples(store.read("sound_postings"), "row_pos") == [(0,)]
+    assert tuples(store.read("flagged_postings"), "row_pos", "problems") == [(1, ["missing_id"])]
+    assert tuples(store.read("problem_counts")) == [("missing_id", 1)]
+
+
+def test_unusable_applications_are_set_aside_with_their_reason(frame):
+    applied = frame("applications", (1, 1, 7), (2, 1, 8), (3, 2, 7), (4, 3, 7), (4, 3, 7))
+    texts = frame("cv_id long, status string", (1, "lossy"), (2, "failed"))
+    resolved = resolve_applications(applied, frame("job_postings", (0, 7)), texts)
+    reasons = tuples(set_aside(resolved))
+    assert reasons == [(1, 8, 1, "unknown job"), (2, 7, 1, "unreadable CV"), (3, 7, 1, "unknown CV")]
+
+
 def test_catalog_and_statistics_ignore_order_and_repeats(tables, store):
     listed = [{"row_pos": 0, "job_id": 1, "title": "old words", "posted_at": day(1)}, {"row_pos": 1, "title": "no id"}]
     late = [record(1, "1,stale words", sent=0), record(2, "2,first draft", sent=1), record(3, "x,bad")]

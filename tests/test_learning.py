@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,8 +15,20 @@ from vitaweave.learning import latent, shortlisting
 from vitaweave.operators import market
 from vitaweave.queries.matching import match_approx, match_shared_model
 from vitaweave.queries.skills import skill_reach_approx
+from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
+TRAINING_JOBS = (
+    learning.learn_shortlisting,
+    learning.learn_topics,
+    learning.cluster_postings,
+    learning.match_by_meaning,
+    learning.route_cvs,
+    learning.learn_categories,
+    learning.learn_levels,
+    learning.learn_salaries,
+)
+
 
 @pytest.fixture(scope="module")
 def folder(data_root) -> str:
@@ -26,9 +40,17 @@ def oracle(folder) -> Oracle:
     return Oracle(folder)
 
 
-@pytest.fixture
-def samples(spark, folder) -> Tables:
-    return Tables(spark, folder)
+@pytest.fixture(scope="module")
+def trained(spark, folder, tmp_path_factory):
+    """Gives a training job's result on the samples, and its store. The jobs run several at a time."""
+
+    def run(job, output):
+        store = Store(spark, str(output))
+        return pandas_of(job(Tables(spark, folder), store)), store
+
+    with ThreadPoolExecutor(4) as pool:
+        runs = {job: pool.submit(run, job, tmp_path_factory.mktemp("models")) for job in TRAINING_JOBS}
+    return lambda job: runs[job].result()
 
 
 def pandas_of(result) -> pd.DataFrame:
@@ -43,8 +65,8 @@ def matrix(oracle: Oracle, name: str, key: str) -> pd.DataFrame:
     ("job", "report", "lead"),
     [(learning.learn_categories, "category_accuracy", 0.3), (learning.learn_levels, "level_accuracy", 0.2)],
 )
-def test_classifiers_beat_the_commonest_label_on_held_out_postings(samples, store, job, report, lead):
-    rows = pandas_of(job(samples, store))
+def test_classifiers_beat_the_commonest_label_on_held_out_postings(trained, job, report, lead):
+    rows, store = trained(job)
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
     accuracy = (test.predicted == test.label).mean()
     assert accuracy >= (test.label == train.label.mode()[0]).mean() + lead
@@ -60,16 +82,16 @@ def test_held_out_labels_are_never_learned(tables, store, train_label, predicted
     assert tuples(predictions, "predicted") == [(predicted,), (predicted,)]
 
 
-def test_routing_agrees_with_where_cvs_apply(samples, store, oracle):
-    routes = pandas_of(learning.route_cvs(samples, store)).dropna().set_index("cv_id")
+def test_routing_agrees_with_where_cvs_apply(trained, oracle):
+    routes = trained(learning.route_cvs)[0].dropna().set_index("cv_id")
     applied = {row["cv_id"]: row["applied_category"] for row in oracle.rows("applied_categories")}
     assert all(applied[cv_id] == category for cv_id, category in routes.applied_category.items())
     agreement = (routes.predicted_category == routes.applied_category).mean()
     assert agreement >= routes.applied_category.value_counts(normalize=True).max() + 0.2
 
 
-def test_salary_estimates_beat_the_median_on_held_out_postings(samples, store):
-    rows = pandas_of(learning.learn_salaries(samples, store))
+def test_salary_estimates_beat_the_median_on_held_out_postings(trained):
+    rows, store = trained(learning.learn_salaries)
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
     error = (test.predicted_pay - test.stated_pay).abs().mean()
     assert error <= 0.7 * (train.stated_pay.median() - test.stated_pay).abs().mean()
@@ -84,8 +106,9 @@ def test_salary_model_with_one_training_row_or_none(tables, store, unit, predict
     assert tuples(estimates, "row_pos", "predicted_pay") == [(0, predicted), (1, predicted)]
 
 
-def test_shortlist_chances_rank_held_out_decisions(samples, store):
-    test = pandas_of(learning.learn_shortlisting(samples, store)).query("split_name == 'test'")
+def test_shortlist_chances_rank_held_out_decisions(trained):
+    rows, store = trained(learning.learn_shortlisting)
+    test = rows.query("split_name == 'test'")
     yes, no = (test.probability[test.shortlisted == outcome].round(9).to_numpy() for outcome in (True, False))
     auc = (np.sign(yes[:, None] - no).mean() + 1) / 2
     assert auc >= 0.65
@@ -97,8 +120,9 @@ def test_no_shortlist_model_without_both_outcomes(frame):
     assert shortlisting.fit_shortlist_model(examples) is None
 
 
-def test_clusters_have_settled_and_repeat_with_the_seed(samples, store, oracle):
-    members = pandas_of(learning.cluster_postings(samples, store)).set_index("row_pos").sort_index()
+def test_clusters_have_settled_and_repeat_with_the_seed(spark, folder, trained, oracle):
+    rows, store = trained(learning.cluster_postings)
+    members = rows.set_index("row_pos").sort_index()
     vectors = matrix(oracle, "job_vectors", "row_pos")
     centres = vectors.groupby(members.cluster_id).mean().to_numpy()
     distances = np.linalg.norm(vectors.to_numpy()[:, None] - centres, axis=2)
@@ -107,12 +131,12 @@ def test_clusters_have_settled_and_repeat_with_the_seed(samples, store, oracle):
     assert (distances.min(axis=1) >= members.distance - 1e-6).mean() >= 0.98
     assert (members.distance**2).sum() <= 0.92 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
     assert all(len(terms) == 10 for (terms,) in tuples(store.read("cluster_centres"), "heaviest_terms"))
-    again = learning.cluster_postings(samples, store)
+    again = learning.cluster_postings(Tables(spark, folder), store)
     assert dict(tuples(again, "row_pos", "cluster_id")) == members.cluster_id.to_dict()
 
 
-def test_topics_line_up_with_the_categories_they_never_saw(samples, store, oracle):
-    mixes = pandas_of(learning.learn_topics(samples, store)).pivot(index="row_pos", columns="topic_id", values="share")
+def test_topics_line_up_with_the_categories_they_never_saw(trained, oracle):
+    mixes = trained(learning.learn_topics)[0].pivot(index="row_pos", columns="topic_id", values="share")
     categories = oracle.table("job_postings").to_pandas().set_index("row_pos").category_id
     counts = pd.crosstab(mixes.idxmax(axis=1), categories).to_numpy()
     assert np.allclose(mixes.sum(axis=1), 1)
@@ -138,8 +162,8 @@ def test_terms_used_together_are_close_without_being_shared(frame):
     assert (one @ two, one @ three, unseen @ unseen) == pytest.approx((1, 0, 0), abs=1e-9)
 
 
-def test_latent_matches_fall_in_the_category_applied_to(samples, store, oracle):
-    matches = pandas_of(learning.match_by_meaning(samples, store))
+def test_latent_matches_fall_in_the_category_applied_to(trained, oracle):
+    matches, _ = trained(learning.match_by_meaning)
     judged = matches.merge(oracle.table("applied_categories").to_pandas()).merge(
         oracle.table("job_postings").to_pandas()[["row_pos", "category_id"]]
     )

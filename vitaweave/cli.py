@@ -8,6 +8,7 @@ from dataclasses import fields
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitaweave.jobs import applications, catalog, intake, learning, matching, postings, quality
@@ -20,7 +21,7 @@ from vitaweave.sources.defaults import with_defaults
 from vitaweave.sources.folder import list_folder
 from vitaweave.sources.listings import read_listings
 from vitaweave.sources.pdf import decode_pdf
-from vitaweave.sources.schemas import conform
+from vitaweave.sources.schemas import conform, quoted
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 from vitaweave.streaming.applications import start_applicant_leaders
@@ -173,10 +174,20 @@ def run(arguments: argparse.Namespace) -> DataFrame:
     return tables["cv_paths"].join(result, "cv_id") if arguments.cvs and "cv_id" in result.columns else result
 
 
+def _preview(result: DataFrame, rows: int, width: int = 100) -> None:
+    """Show the first rows in the order of the leading numbers, aligned left so that underlines fit their lines."""
+    numbers = [quoted(name) for name, kind in result.dtypes[:3] if kind in ("int", "bigint")]
+    shortened = [
+        F.substring(quoted(name), 1, width).alias(name) if kind == "string" else quoted(name)
+        for name, kind in result.dtypes
+    ]
+    (result.orderBy(*numbers) if numbers else result).select(*shortened).show(rows, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand. Missing inputs and bad settings end with a message rather than a traceback."""
     arguments = build_parser().parse_args(argv)
     try:
-        run(arguments).show(arguments.rows, truncate=60)
+        _preview(run(arguments), arguments.rows)
     except (FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"vitaweave: {problem}") from problem
