@@ -56,10 +56,10 @@ def test_every_cv_gets_the_shortlist_of_its_own_refit(frame, small_tiles, size,
         for cv_id, scores in enumerate(truth)
         for rank, row_pos in enumerate(best(scores, 5), 1)
     ]
-    assert tuples(matching.best_postings(models, index.postings)) == wanted
+    assert tuples(matching.best_postings(models, index.vectors)) == wanted
 
     pairs = [(cv_id, row_pos) for cv_id in range(len(cvs)) for row_pos in range(len(texts))]
-    compared = compare_pairs(frame("cv_id long, row_pos long", *pairs), models, index.postings)
+    compared = compare_pairs(frame("cv_id long, row_pos long", *pairs), models, index.vectors)
     assert tuples(compared, "cv_id", "row_pos", "score") == [(c, r, pytest.approx(truth[c][r])) for c, r in pairs]
 
 
