@@ -78,6 +78,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and return that table.
+
+    Unlike a checkpoint it is compressed, its size is known to the planner, and readers skip the
+    columns that they don't need. The shuffle files behind it are released as soon as it is written.
+    """
+    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent frames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
