@@ -131,7 +131,7 @@ class Words:
     def __init__(self, texts: pa.Array, fold_case: bool = False):
         self.data, self.offsets = flat_bytes(pc.ascii_lower(texts) if fold_case else texts)
         solid = np.zeros(len(self.data) + 2, bool)
-        solid[1:-1] = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        solid[1:-1] = self._in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         edges = solid[1:] != solid[:-1]
         edges[self.offsets] = True
         self.starts, self.ends = np.flatnonzero(edges & solid[1:]), np.flatnonzero(edges & solid[:-1])
@@ -164,3 +164,8 @@ class Words:
         """The bytes of every word, or from each ``first`` to its ``last`` word; such stretches must not overlap."""
         with_gaps = np.append(np.column_stack([self.starts[first], self.ends[last]]).ravel(), len(self.data))
         return binaries(self.data, with_gaps).take(np.arange(0, len(with_gaps) - 1, 2))
+
+    def spaced(self) -> pa.Array:
+        """Each text as just its words, with one space before each."""
+        letters = offsets_of(self.ends - self.starts)
+        return binaries(np.insert(self.data[self._in_word], letters[:-1], 0x20), letters[self.bounds] + self.bounds)

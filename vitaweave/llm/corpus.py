@@ -13,9 +13,11 @@ Documents are rows with an integer ``doc_id`` and a string ``text``. For every o
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,11 @@ class PerWorker:
         self._build = build
         self._shared = spark.sparkContext.broadcast({"data": data})
 
+    @classmethod
+    def copy_of(cls, spark: SparkSession, helper: Any) -> PerWorker:
+        """Broadcast an object of this library, which the executors needn't have installed."""
+        return cls(spark, pickle.loads, cloudpickle.dumps(helper))
+
     def get(self) -> Any:
         """The calling worker's helper."""
         slot = self._shared.value
