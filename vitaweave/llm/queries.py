@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from vitaweave.llm.bpe import BpeCodec
 from vitaweave.llm.corpus import WHITE_SPACE, in_fold
 from vitaweave.llm.decontamination import contamination
+from vitaweave.llm.lm_scoring import score_documents
+from vitaweave.llm.minhash import Similarity
+from vitaweave.llm.near_duplicates import near_duplicate_groups
 from vitaweave.llm.quality import judge_quality
 from vitaweave.llm.substrings import cut_repeats
 from vitaweave.llm.token_shards import TokenShards
+from vitaweave.llm.toxicity import ToxicityModel
 from vitaweave.session import scratch_folder
 from vitaweave.sources.tables import Tables
 
@@ -36,6 +40,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(tables["documents"], tables["benchmark"])
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that never sees the labels of a held-out fifth."""
+    tables, held_out = Tables(spark, data_dir), in_fold(0)
+    model = ToxicityModel.fit(tables["documents"], tables["labels"].filter(~held_out))
+    return model.classify(tables["documents"]).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it is kept."""
     return judge_quality(Tables(spark, data_dir)["documents"])
@@ -53,5 +64,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(_single_spaced("text"), 256).alias("kept_sha256"))
 
 
+def attention_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model trained on all but a held-out fifth."""
+    return score_documents(Tables(spark, data_dir)["documents"], held_out=in_fold(1))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by two-word shingles, and whether it is the one that stays."""
+    return near_duplicate_groups(Tables(spark, data_dir)["documents"], Similarity(shingle_words=2))
+
+
 def _single_spaced(text: str) -> Column:
     return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}{{2,}}|[\\x09-\\x0D]", " "))
