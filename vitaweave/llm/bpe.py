@@ -15,6 +15,7 @@ from collections.abc import Callable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -151,14 +152,19 @@ class BpeCodec:
         self._encoder = PerWorker(spark, _block_encoder, content)
         self._decoder = PerWorker(spark, OffsetDecoder, content)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, ids`` for every document."""
-        return self._encoded(docs, lambda ids, offsets: {"ids": lists_of(ids, offsets)}, "ids array<int>")
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
+        """``doc_id, ids`` for every document. To ``verify`` adds ``lossless``: whether the ids decode to the text."""
+
+        def columns(text: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> dict:
+            verdict = {"lossless": pc.equal(self._decoder.get().decode(ids, offsets), text)} if verify else {}
+            return {"ids": lists_of(ids, offsets), **verdict}
+
+        return self._encoded(docs, columns, "ids array<int>, lossless boolean" if verify else "ids array<int>")
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the ``ids`` as little-endian 32-bit integers, and the ``text`` that they decode to."""
 
-        def there_and_back(ids: np.ndarray, offsets: np.ndarray) -> dict:
+        def there_and_back(_: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> dict:
             return {"ids": binaries(ids, offsets), "text": self._decoder.get().decode(ids, offsets)}
 
         return self._encoded(docs, there_and_back, "ids binary, text string")
@@ -175,10 +181,10 @@ class BpeCodec:
         ids = F.array_compact(F.col("ids").try_cast("array<int>")).alias("ids")
         return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(decode_blocks, "doc_id long, text string")
 
-    def _encoded(self, docs: DataFrame, columns: Callable[[np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+    def _encoded(self, docs: DataFrame, columns: Callable[..., dict], schema: str) -> DataFrame:
         def encode_blocks(batches: Batches) -> Batches:
             for block in blocks(batches, size=BLOCK_BYTES // 2):
                 encoded = self._encoder.get().encode(block["text"])
-                yield pa.record_batch({"doc_id": block["doc_id"], **columns(*encoded)})
+                yield pa.record_batch({"doc_id": block["doc_id"], **columns(block["text"], *encoded)})
 
         return texts(docs).mapInArrow(encode_blocks, f"doc_id long, {schema}")
