@@ -18,7 +18,8 @@ from tests.rows import physical_plan, tuples
 from vitaweave.llm.bpe import BacktrackingEncoder, BpeCodec
 from vitaweave.llm.tokenizing import library_encoder, read_tokenizer
 
-FRAGMENTS = [*"aest '.,\n\t1é\u00a0\u2003\u3000\x85\x1c😀\u0558<|", "  ", "'ll", "the", "<|endoftext|>", "===", "00"]
+FRAGMENTS = [*"aest '.,\n\t1éüQ漢€\u00a0\u2003\u3000\x85\x1c😀\u0558<|"]
+FRAGMENTS += ["  ", "'ll", "'re", "the", "<|endoftext|>", "===", "00"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 
@@ -27,7 +28,7 @@ def encoders():
     return BacktrackingEncoder(read_tokenizer()), library_encoder(read_tokenizer())
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=1000, deadline=None)
 @given(st.lists(TEXTS, max_size=4))
 def test_backtracking_and_cutting_into_pieces_give_the_ids_of_the_library(encoders, library, texts):
     wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]

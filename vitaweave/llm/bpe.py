@@ -18,11 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from vitaweave.llm.arrays import BLOCK_BYTES, Batches, binaries, blocks, flat_lists, lists_of, offsets_of, ranges
 from vitaweave.llm.corpus import PerWorker, texts
-from vitaweave.llm.tokenizing import BlockEncoder, read_tokenizer, token_bytes
+from vitaweave.llm.tokenizing import BlockEncoder, read_tokenizer, token_bytes, word_splitter
 
 # The compatibility table is filled as pairs come up, and begins anew at this size.
 TABLED_PAIRS = 600_000
@@ -38,8 +37,7 @@ class BacktrackingEncoder:
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        # What counts as a letter changes with the Unicode version, so words are split as the file's own library does.
-        self._words = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._words = word_splitter()
 
         self._rank_of_pair: dict[int, int] = {}
         self._made_at, self._parts = [-1] * self._size, [None] * self._size
@@ -68,7 +66,7 @@ class BacktrackingEncoder:
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                for word, _ in self._words(part):
+                for word in self._words(part):
                     ids += self._encode_word(word)
         return ids
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-import string
+import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from vitaweave.llm.arrays import binaries, flat_bytes, offsets_of
 
@@ -26,11 +30,6 @@ _PIECES_PER_CALL = 128
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SIGN = {0x100 + at: byte for at, byte in enumerate(sorted(set(range(0x100)).difference(_VISIBLE_BYTES)))}
 
-_LETTER, _STOP, _SPACE = 1, 2, 3
-_BYTE_KINDS = np.zeros(256, np.uint8)
-_BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
-_BYTE_KINDS[list(b'!"#$%&()*,./:;?')] = _STOP
-_BYTE_KINDS[list(string.whitespace.encode())] = _SPACE
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -51,49 +50,58 @@ def read_tokenizer(path: str | None = None) -> str:
         "byte-level splitting": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
         "no prefix space": not splitter.get("add_prefix_space"),
         "added tokens that match as they stand": not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added),
-        "added tokens of one piece each": (
-            len(piece_offsets(*flat_bytes(pa.array([t["content"] for t in added], pa.string())))) == len(added) + 1
-        ),
     }
     if not all(demands.values()):
         raise ValueError(f"The tokenizer must have {', '.join(name for name, met in demands.items() if not met)}.")
     return content
 
 
-def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets that cut texts into pieces of about a word, only at places that no token can span.
+def token_bytes(content: str) -> list[bytes]:
+    """The bytes of each id of a tokenizer; none for an id that isn't in use."""
+    spec = json.loads(content)
+    spelled = {at: signs.translate(_BYTE_OF_SIGN).encode("latin-1") for signs, at in spec["model"]["vocab"].items()}
+    spelled |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+    return [spelled.get(token, b"") for token in range(max(spelled) + 1)]
 
-    Such a place is the start of a run of white space, or lies between a letter and punctuation.
+
+def cut_table(tokens: list[bytes]) -> np.ndarray:
+    """For each byte and the next, whether a text encodes the same if it is cut between them.
+
+    No token may hold the pair, and the splitting into words must not look across it. That is so
+    before a run of white space, and between a letter and anything but the rest of a contraction.
     """
-    kinds = _BYTE_KINDS.take(data)
+    is_space, is_letter = (np.isin(range(256), list(signs.encode())) for signs in (whitespace, ascii_letters))
+    continues = np.arange(256) >> 6 == 2
+    cuttable = np.outer(~is_space, is_space) | np.outer(is_letter, ~continues)
+    cuttable |= np.outer(continues, ~continues & (np.arange(256) != ord("'")))
+    for pair in {pair for token in (*tokens, b"re", b"ve", b"ll") for pair in pairwise(token)}:
+        cuttable[pair] = False
+    return cuttable
+
+
+def piece_offsets(data: np.ndarray, text_offsets: np.ndarray, cuttable: np.ndarray) -> np.ndarray:
+    """Offsets that cut texts into words and parts of words, which recur far more often than whole words."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((kinds[:-1] != _SPACE) & (kinds[1:] == _SPACE)) | ((kinds[:-1] == _LETTER) & (kinds[1:] == _STOP))
+    cuts[1:-1] = cuttable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
     cuts[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
 
-def token_bytes(content: str) -> list[bytes]:
-    """The bytes of each id of a tokenizer; none for an id that isn't in use."""
-    spec = json.loads(content)
-    spelled = {at: signs.translate(_BYTE_OF_SIGN).encode("latin-1") for signs, at in spec["model"]["vocab"].items()}
-    spelled |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-    return [spelled.get(token, b"") for token in range(max(spelled) + 1)]
-
-
 class BlockEncoder:
     """Encodes blocks of texts, and asks ``encode_pieces`` for the ids, in one list, of pieces it hasn't met."""
 
     def __init__(self, content: str, encode_pieces: Callable[[list[str]], list[int]]):
         self._encode_pieces = encode_pieces
-        self._token_lengths = np.array([len(token) for token in token_bytes(content)])
+        tokens = token_bytes(content)
+        self._token_lengths, self._cuttable = np.array([len(token) for token in tokens]), cut_table(tokens)
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, one after the other, and their offsets."""
         data, offsets = flat_bytes(texts)
-        cuts = piece_offsets(data, offsets)
+        cuts = piece_offsets(data, offsets, self._cuttable)
         coded = pc.dictionary_encode(binaries(data, cuts))
         packed = pa.array(list(map(self._remembered.get, _as_list(coded.dictionary))), pa.binary())
         if packed.null_count:
@@ -119,14 +127,35 @@ def _as_list(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def word_splitter() -> Callable[[str], list[str]]:
+    """Splits a text into the words that BPE merges, each byte written as its sign in the vocabulary.
+
+    What counts as a letter changes with the Unicode version, so all but a single word of Latin letters
+    is split by the tokenizers library.
+    """
+    is_one_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    sign_of = {byte: sign for sign, byte in _BYTE_OF_SIGN.items()}
+    signs = "".join(chr(sign_of.get(byte, byte)) for byte in range(0x100))
+
+    def words(text: str) -> list[str]:
+        return [charmap_decode(text.encode(), "strict", signs)[0]] if is_one_word(text) else [w for w, _ in split(text)]
+
+    return words
+
+
 def library_encoder(content: str) -> BlockEncoder:
-    """An encoder that leaves the splitting and merging to the tokenizers library, and adds no special tokens."""
+    """An encoder that leaves the merging to the tokenizers library, and adds no special tokens."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    whole = Tokenizer.from_str(content)
+    whole.no_truncation()
+    whole.no_padding()
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+    merger, words_of = Tokenizer(whole.model), word_splitter()
 
     def encode_pieces(pieces: list[str]) -> list[int]:
-        return tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
+        tokenizer = whole if any(map("".join(pieces).__contains__, added)) else merger
+        parts = pieces if tokenizer is whole else [word for piece in pieces for word in words_of(piece)]
+        return tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
 
     return BlockEncoder(content, encode_pieces)
