@@ -42,11 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings of the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    """Change some settings of the session for the length of a ``with`` block.
+
+    One that has its value already is left alone, so that overlapping blocks in threads can't make it stick.
+    """
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
