@@ -103,6 +103,16 @@ def test_no_repost_link_is_missed(frame, block_rows):
     assert tuples(groups, "row_pos", "group_row_pos") == sorted(roots.items())
 
 
+def test_the_share_of_compared_postings_falls_as_a_company_grows(frame):
+    def compared_share(size: int) -> float:
+        drawn = (sorted(random.Random(n).sample(range(1, 101), 9)) for n in range(size))
+        rows = ((n, "Big", terms, [1 / 3] * 9) for n, terms in enumerate(drawn))
+        texts = frame("row_pos long, company_name string, terms array<int>, weights array<double>", *rows)
+        return reposts.shared_buckets(texts, 0.9, 100).agg(F.sum(F.col("size") - 1)).first()[0] / size**2
+
+    assert compared_share(5000) * 5 < compared_share(400) < 0.2
+
+
 def test_centrality_is_the_fixed_point(frame):
     cells = ["a;b;c", "a;b", "a;b;A", "c;d", "x;y", "y;z", "alone", "apart", None]
     baskets = [set(cell.lower().split(";")) for cell in cells if cell]
@@ -119,8 +129,7 @@ def test_centrality_is_the_fixed_point(frame):
     assert tuples(result) == list(wanted)
 
 
-@pytest.mark.parametrize("remainder", [0, 1000])
-def test_assignment_equals_accepting_pairs_in_order(frame, remainder):
+def test_assignment_equals_accepting_pairs_in_order(frame):
     seed = random.Random(4)
     pairs = {(seed.randrange(40), seed.choice([0, seed.randrange(12)])): seed.randrange(6) / 5 for _ in range(200)}
     wanted, taken = {}, Counter()
@@ -129,7 +138,7 @@ def test_assignment_equals_accepting_pairs_in_order(frame, remainder):
             taken[job_id] += 1
             wanted[cv_id] = (cv_id, job_id, taken[job_id], score)
     scores = frame("cv_id long, job_id long, score double", *((*pair, score) for pair, score in pairs.items()))
-    assert tuples(assignment.stable_assignment(scores, places=2, remainder=remainder)) == sorted(wanted.values())
+    assert tuples(assignment.stable_assignment(scores, places=2)) == sorted(wanted.values())
 
 
 def test_quantiles_are_scores_near_their_position(frame):

@@ -2,56 +2,49 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import logging
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.numbers import comparable
 from vitaweave.operators.ranking import top_per_group
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import materialize
+from vitaweave.session import materialize, scratch_folder
 
 PLACES_PER_JOB = 5
-# Once this few pairs are undecided, one task settles them faster than further passes would.
-REMAINDER_PAIRS = 50_000
 
 _PREFERENCE = ("similarity", "cv_id", "job_id")
+_log = logging.getLogger(__name__)
 
 
-def stable_assignment(scores: DataFrame, places: int = PLACES_PER_JOB, remainder: int = REMAINDER_PAIRS) -> DataFrame:
+def stable_assignment(scores: DataFrame, places: int = PLACES_PER_JOB) -> DataFrame:
     """``cv_id, job_id, place, score``: at most one job per CV and ``places`` CVs per job.
 
     Both sides prefer higher scores, so the only stable outcome is that of accepting pairs from the
     best down. A pair that is its CV's first choice and within its job's free places is accepted
-    whatever happens elsewhere. Each pass accepts all of those at once and drops what they rule out.
+    whatever happens elsewhere. Each pass accepts all of those at once, stores them, and hands on only
+    the pairs of CVs and jobs that are still open. The number of passes is logged. It is small unless
+    many CVs rank many jobs alike, in which case those jobs fill one after the other.
     """
-    order = list(map(F.desc, _PREFERENCE))
+    spark, order = scores.sparkSession, list(map(F.desc, _PREFERENCE))
     pairs = scores.select("cv_id", "job_id", "score", comparable("score").alias("similarity"))
     undecided = materialize(pairs.withColumn("free", F.lit(places))).filter("score > 0")
-    accepted = undecided.limit(0)
-    while True:
+    accepted, reader = scratch_folder(spark), spark.read.schema(undecided.schema)
+    for number in count(1):
         offers = top_per_group(undecided, ["job_id"], order, places, "place").filter("place <= free").drop("place")
         first_choices = undecided.groupBy("cv_id").agg(F.max(F.struct(*_PREFERENCE))["job_id"].alias("job_id"))
-        settled = materialize(offers.join(first_choices, ["cv_id", "job_id"]))
-        accepted = accepted.unionByName(settled)
+        offers.join(first_choices, ["cv_id", "job_id"]).write.parquet(f"{accepted}/{number}")
+        settled = reader.parquet(f"{accepted}/{number}")
 
         taken = settled.groupBy("job_id").agg(F.count("*").cast("int").alias("taken"))
         unplaced = lookup_join(undecided.join(settled, "cv_id", "left_anti"), taken, "job_id", "left")
         still_free = unplaced.withColumn("free", F.col("free") - F.zeroifnull("taken")).filter("free > 0")
         undecided = materialize(still_free.drop("taken"))
-        if undecided.count() <= remainder:
+        if undecided.isEmpty():
+            _log.info("The assignment took %d passes", number)
             break
 
-    accepted = accepted.unionByName(undecided.groupBy().applyInPandas(_accept_in_order, undecided.schema))
-    return top_per_group(accepted, ["job_id"], order, places, "place").select("cv_id", "job_id", "place", "score")
-
-
-def _accept_in_order(pairs: pd.DataFrame) -> pd.DataFrame:
-    chosen, taken = {}, Counter()
-    for pair in pairs.sort_values(list(_PREFERENCE), ascending=False).itertuples():
-        if pair.cv_id not in chosen and taken[pair.job_id] < pair.free:
-            chosen[pair.cv_id] = pair.Index
-            taken[pair.job_id] += 1
-    return pairs.loc[list(chosen.values())]
+    ranked = top_per_group(reader.parquet(f"{accepted}/*"), ["job_id"], order, places, "place")
+    return ranked.select("cv_id", "job_id", "place", "score")

@@ -4,17 +4,19 @@ No link is missed, yet a company's postings are not compared all with all:
 
 * equal vectors are reduced to one row beforehand;
 * two vectors can be similar enough only if they share one of their rarest terms (prefix filtering;
-  Bayardo, Ma and Srikant, 2007), so postings meet only in the buckets of those terms;
-* large buckets are cut into tiles, and a tile returns a spanning forest rather than its pairs.
+  Bayardo, Ma and Srikant, 2007), so a large company is split into buckets by the rarest term that
+  two may share, and a bucket that is still large by the next one;
+* what stays large is cut into tiles, and a tile returns a spanning forest rather than its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.numbers import RANKING_DECIMALS
@@ -27,7 +29,8 @@ from vitaweave.session import materialize
 REPOST_SIMILARITY = 0.9
 BLOCK_ROWS = 2_048
 
-_BUCKET = ["company_name", "term"]
+# Near copies share all their terms and never part, so further terms would only multiply their buckets.
+_MOST_BUCKET_TERMS = 3
 
 
 def repost_groups(
@@ -58,27 +61,53 @@ def _links_to(firsts: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     return linked.select("a", "b")
 
 
-def _rare_terms(texts: DataFrame, least: float) -> DataFrame:
-    """The terms of each vector that can be the rarest it shares with a similar one.
+def _with_next_term(entries: DataFrame) -> DataFrame:
+    """Each entry once for every term that can be the next rarest it shares with a similar vector, or for none.
 
-    All else they share is commoner, so up to that term both vectors have a length of ``least`` or more.
+    ``rest`` are the terms still to come, rarest first. The squares of those that are skipped may add
+    up to no more than the ``slack``, or too little of the vector is left to be similar.
     """
-    entries = texts.selectExpr("row_pos", "company_name", "inline(arrays_zip(terms, weights)) AS (term, weight)")
-    up_to_term = Window.partitionBy("row_pos").orderBy("term").rowsBetween(Window.unboundedPreceding, 0)
-    measured = entries.withColumn("length", F.sqrt(F.sum(F.col("weight") ** 2).over(up_to_term)))
-    return measured.filter(F.col("length") >= least - 1e-9).select(*_BUCKET, "row_pos")
+
+    def add(sums: Column, term: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + term["weights"] ** 2)
+
+    skips = F.filter(F.aggregate("rest", F.array(F.lit(0.0)), add), lambda skipped: skipped <= F.col("slack"))
+    return entries.select("*", F.posexplode(skips).alias("at", "skipped")).select(
+        "row_pos",
+        F.xxhash64("bucket", F.get("rest.terms", "at")).alias("bucket"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        (F.col("slack") - F.col("skipped")).alias("slack"),
+    )
+
+
+def shared_buckets(texts: DataFrame, least: float, bucket_rows: float) -> DataFrame:
+    """``row_pos, bucket, size`` such that any two texts of one company with a cosine of ``least`` share a bucket."""
+    entries = texts.select(
+        "row_pos",
+        F.xxhash64("company_name").alias("bucket"),
+        F.reverse(F.arrays_zip("terms", "weights")).alias("rest"),
+        F.lit(1 - least**2 + 1e-9).alias("slack"),
+    )
+    settled = []
+    for terms_used in range(_MOST_BUCKET_TERMS + 1):
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+        sized = materialize(lookup_join(entries, sizes, "bucket"))
+        splits = (F.col("size") > bucket_rows) & F.lit(terms_used < _MOST_BUCKET_TERMS)
+        settled.append(sized.filter(~splits).select("row_pos", "bucket", "size"))
+        if sized.filter(splits).isEmpty():
+            break
+        entries = _with_next_term(sized.filter(splits))
+    return reduce(DataFrame.union, settled)
 
 
 def _similarity_links(texts: DataFrame, least: float, block_rows: int) -> DataFrame:
     """Enough links to connect any two texts of one company whose cosine is ``least`` or more."""
-    entries = materialize(_rare_terms(texts, least))
-    sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size")).filter("size > 1")
-
     # Small buckets share a bin, since a tile's overhead would outweigh their few comparisons.
     bin_rows = block_rows / 4
+    entries = shared_buckets(texts, least, block_rows)
     bins = max(math.ceil(entries.count() / bin_rows), 1)
-    bucket_hash, blocks = F.xxhash64(*_BUCKET), F.ceil(F.col("size") / block_rows)
-    places = lookup_join(entries, sizes, _BUCKET).select(
+    bucket_hash, blocks = F.col("bucket"), F.ceil(F.col("size") / block_rows)
+    places = entries.select(
         "row_pos",
         F.when(F.col("size") <= bin_rows, F.pmod(bucket_hash, F.lit(bins))).otherwise(bucket_hash).alias("bin"),
         F.pmod(F.xxhash64("row_pos"), blocks).alias("block"),
@@ -103,9 +132,16 @@ def _spanning_links(left: pa.Table, right: pa.Table, least: float) -> pa.Table:
         cosine = kernels.cosine(left, right)
         for rows in kernels.stripes(left):
             linked = (cosine(rows) >= least) & (left_companies[rows, None] == right_companies)
-            linked &= roots[left_nodes[rows], None] != roots[right_nodes]
-            for row in np.flatnonzero(linked.any(axis=1)):
-                merged = roots[np.append(right_nodes[linked[row]], left_nodes[rows][row])]
-                roots[np.isin(roots, merged)] = merged.min()
+            own, other = np.nonzero(linked & (roots[left_nodes[rows], None] != roots[right_nodes]))
+            roots = _merged(roots, np.stack([left_nodes[rows][own], right_nodes[other]]))
     moved = roots != np.arange(len(ids))
     return pa.table({"a": ids[moved], "b": ids[roots[moved]]})
+
+
+def _merged(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given those so far and two rows of newly linked nodes."""
+    while ((ends := roots[links])[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
