@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests.oracle import Oracle
-from tests.rows import day, tuples
+from tests.rows import day, tuples, upload
 from vitaweave.jobs import learning
 from vitaweave.learning import latent, shortlisting
 from vitaweave.operators import market
@@ -82,6 +82,22 @@ def test_held_out_labels_are_never_learned(tables, store, train_label, predicted
     assert tuples(predictions, "predicted") == [(predicted,), (predicted,)]
 
 
+def test_a_word_seen_once_bears_on_the_models(tables, store):
+    def posting(row_pos: int, title: str, category: int | None, salary: str | None) -> dict:
+        return {"row_pos": row_pos, "title": title, "category_id": category, "salary": salary, "salary_unit": "USD"}
+
+    commoner = " ".join(f"w{n}" for n in range(2500))
+    listed = [*(posting(n, commoner, 1, "30k-30k") for n in (0, 1)), posting(2, "zymurgist brewer", 2, "90k-90k")]
+    listed += [posting(3, "clerk", 1, "30k-30k"), posting(4, "zymurgist", None, None), posting(5, "other", None, None)]
+    inputs = tables(job_postings=listed, cv_files=[upload(1, "brewer"), upload(2, "unheard"), upload(3, None)])
+    assert tuples(learning.learn_categories(inputs, store), "row_pos", "predicted")[4:] == [(4, "2"), (5, "1")]
+    (_, rare), (_, unknown) = tuples(learning.learn_salaries(inputs, store), "row_pos", "predicted_pay")[4:]
+    assert rare > 1.2 * unknown
+    matches = tuples(learning.match_by_meaning(inputs, store, k=2, dimensions=2), "cv_id", "row_pos", "score")
+    assert matches == [(1, 2, pytest.approx(1)), (1, 4, pytest.approx(1)), (2, 4, 0), (2, 5, 0)]
+    assert tuples(store.read("unreadable_cvs"), "cv_id") == [(3,)]
+
+
 def test_routing_agrees_with_where_cvs_apply(trained, oracle):
     routes = trained(learning.route_cvs)[0].dropna().set_index("cv_id")
     applied = {row["cv_id"]: row["applied_category"] for row in oracle.rows("applied_categories")}
@@ -140,6 +156,7 @@ def test_topics_line_up_with_the_categories_they_never_saw(trained, oracle):
     categories = oracle.table("job_postings").to_pandas().set_index("row_pos").category_id
     counts = pd.crosstab(mixes.idxmax(axis=1), categories).to_numpy()
     assert np.allclose(mixes.sum(axis=1), 1)
+    assert len(mixes) + trained(learning.learn_topics)[1].read("postings_without_topics").count() == len(categories)
     assert counts.max(axis=1).sum() / counts.sum() >= categories.value_counts(normalize=True).max() + 0.2
 
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.learning import classifiers, clusters, latent, salary, shortlisting, topics
-from vitaweave.learning.common import SEED, load_model, save_model
+from vitaweave.learning.common import SEED, TOKEN_SLOTS, load_model, save_model
 from vitaweave.operators import applications, matching
-from vitaweave.operators.extraction import readable
+from vitaweave.operators.extraction import problem_files, readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.postings import requirements
 from vitaweave.operators.structure import years_of_experience
-from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE, non_zero
+from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE, TfidfModel, non_zero, posting_documents
 from vitaweave.plans.applications import scores_and_quality
 from vitaweave.plans.matching import fit_on_postings, packed_postings, packed_sides
-from vitaweave.plans.texts import cv_texts
+from vitaweave.plans.texts import cv_texts, with_texts
 from vitaweave.session import materialize, materialize_all
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -29,9 +31,9 @@ def _reloaded(store: Store, name: str, model: PipelineModel | None) -> PipelineM
     return load_model(store, name)
 
 
-def _learn_labels(examples: DataFrame, store: Store, subject: str, least_share: float = 0.0) -> DataFrame:
+def _learn_labels(examples: DataFrame, store: Store, subject: str) -> DataFrame:
     examples = materialize(examples)
-    model = _reloaded(store, f"{subject}_model", classifiers.fit_classifier(examples, least_share))
+    model = _reloaded(store, f"{subject}_model", classifiers.fit_classifier(examples))
     predictions = store.write(f"{subject}_predictions", classifiers.classify(model, examples).drop("tokens"))
     reports = {
         f"{subject}_accuracy": classifiers.accuracy_by_label(predictions),
@@ -54,10 +56,9 @@ def learn_categories(tables: Tables, store: Store) -> DataFrame:
 def learn_levels(tables: Tables, store: Store) -> DataFrame:
     """Predict every posting's seniority.
 
-    Writes ``level_predictions``, ``level_model``, ``level_accuracy`` and ``level_confusion``. Few words
-    tell the level, so rare ones are left out as noise.
+    Writes ``level_predictions``, ``level_model``, ``level_accuracy`` and ``level_confusion``.
     """
-    return _learn_labels(classifiers.level_examples(tables["job_postings"]), store, "level", least_share=0.005)
+    return _learn_labels(classifiers.level_examples(tables["job_postings"]), store, "level")
 
 
 def route_cvs(tables: Tables, store: Store) -> DataFrame:
@@ -119,12 +120,19 @@ def cluster_postings(
 
 
 def learn_topics(tables: Tables, store: Store, topic_count: int = topics.TOPIC_COUNT, seed: int = SEED) -> DataFrame:
-    """Find the postings' themes. Writes ``topic_mixes``, ``topic_model`` and ``topic_terms``."""
+    """Find the postings' themes.
+
+    Writes ``topic_mixes``, ``topic_model``, ``topic_terms`` and, with the reason, ``postings_without_topics``.
+    """
     tables.require("job_postings", "word_lists")
     bags = materialize(topics.bags_of_words(tables["job_postings"], tables.word_list("stop")))
     model = _reloaded(store, "topic_model", topics.fit_topics(bags, topic_count, seed))
-    mixes = topics.topic_mixes(model, bags)
-    return store.write_all(topic_mixes=mixes, topic_terms=topics.main_terms(model))["topic_mixes"]
+    wordless = tables["job_postings"].join(bags, "row_pos", "left_anti")
+    return store.write_all(
+        topic_mixes=topics.topic_mixes(model, bags),
+        topic_terms=topics.main_terms(model, bags),
+        postings_without_topics=wordless.selectExpr("row_pos", "'no terms but stop words' AS reason"),
+    )["topic_mixes"]
 
 
 def match_by_meaning(
@@ -132,13 +140,14 @@ def match_by_meaning(
 ) -> DataFrame:
     """Find each CV's ``k`` best postings in a space learned from them.
 
-    Writes ``latent_shortlists``, ``latent_vocabulary`` and ``meaning_space``. CVs and postings without
-    a vocabulary term have no place in the space and are left out.
+    Writes ``latent_shortlists``, ``latent_vocabulary``, ``meaning_space`` and ``unreadable_cvs``. A CV
+    that shares no term with any posting scores 0 with all of them.
     """
-    model, postings = fit_on_postings(tables, size=latent.LATENT_VOCABULARY_SIZE), tables["job_postings"]
-    queries, items = map(non_zero, packed_sides(tables, model))
-    fitted = latent.fit_meaning_space(items, latent.LATENT_VOCABULARY_SIZE, dimensions)
-    space = store.write_all(meaning_space=fitted, latent_vocabulary=model.vocabulary)["meaning_space"]
+    tables, postings = with_texts(tables), tables["job_postings"]
+    model = TfidfModel.fit_hashed(posting_documents(postings), "row_pos", tables.word_list("stop"), TOKEN_SLOTS)
+    queries, items = packed_sides(tables, replace(model, vocabulary=store.write("latent_vocabulary", model.vocabulary)))
+    fitted = latent.fit_meaning_space(items, dimensions=dimensions)
+    space = store.write_all(meaning_space=fitted, unreadable_cvs=problem_files(tables["cv_texts"]))["meaning_space"]
     projected = materialize_all(latent.project(queries, space), latent.project(items, space))
     matches = matching.with_posting_details(matching.nearest_postings(*projected, k), postings, "job_id", "title")
     return store.write("latent_shortlists", matches)

@@ -1,6 +1,6 @@
 """Near-best shortlists from a fraction of the pairs, for catalogs too large to search exactly.
 
-The postings are clustered into cells, and a CV is compared only with the cells nearest to it.
+All n postings are clustered into about √n cells, and a CV is compared only with the nearest ones.
 How many cells that takes depends on the data, so it is measured: a sample of CVs is searched
 exactly, and the number is set to cover the wanted share of their true matches. Scores are exact.
 """
@@ -23,52 +23,52 @@ from vitaweave.operators.matching import SHORTLIST_LENGTH, nearest_postings
 from vitaweave.session import materialize
 
 TARGET_RECALL = 0.95
-MOST_CELLS = 4_096
-_POSTINGS_PER_CENTRE = 100
-_CALIBRATION_CVS = 1_000
+CALIBRATION_CVS = 1_000
 
 
 def approximate_postings(
-    cvs: DataFrame, postings: DataFrame, width: int, k: int = SHORTLIST_LENGTH, recall: float = TARGET_RECALL
+    cvs: DataFrame,
+    postings: DataFrame,
+    width: int,
+    k: int = SHORTLIST_LENGTH,
+    recall: float = TARGET_RECALL,
+    calibration_cvs: int = CALIBRATION_CVS,
 ) -> DataFrame:
-    """Like :func:`nearest_postings`, finding about ``recall`` of the true matches. ``width`` is the vocabulary size."""
-    posting_count = postings.count()
-    cell_count = min(math.isqrt(posting_count) // 3, MOST_CELLS)
-    if cell_count < 2:
-        return nearest_postings(cvs, postings, k)
-
-    sample = _sample(postings, cell_count * _POSTINGS_PER_CENTRE, posting_count)
-    centres = np.array(KMeans(k=cell_count, seed=SEED, maxIter=8).fit(as_points(sample, width)).clusterCenters())
+    """Like :func:`nearest_postings`, finding about ``recall`` of the true matches. ``width`` is the vocabulary size.
+
+    The recall is measured against an exact search for ``calibration_cvs`` CVs, chosen by a hash of their id.
+    """
+    posting_count, centres = postings.count(), np.zeros((1, width))
+    if posting_count:
+        kmeans = KMeans(k=math.isqrt(posting_count) + 1, seed=SEED, maxIter=8)
+        centres = np.array(kmeans.fit(as_points(postings, width)).clusterCenters())
     items = materialize(postings.withColumn("cell", _nearest_cells(centres, 1)[0]))
 
     # Even the smallest cells must together hold k postings, so that every shortlist is full.
     sizes = dict(items.groupBy("cell").count().collect())
     smallest_first = accumulate(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
     to_fill = 1 + sum(total < k for total in smallest_first)
-    probes = max(to_fill, _probes_for_recall(cvs, items, centres, k, recall))
+    sample = materialize(cvs.orderBy(F.xxhash64("cv_id")).limit(calibration_cvs))
+    probes = max(to_fill, _probes_for_recall(sample, items, centres, k, recall))
 
     return nearest_postings(materialize(cvs.withColumn("cells", _nearest_cells(centres, probes))), items, k)
 
 
-def _sample(rows: DataFrame, wanted: int, available: int) -> DataFrame:
-    return rows.sample(wanted / available, SEED) if available > wanted else rows
-
-
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:
     """The numbers of the ``count`` cells whose centres point most nearly a packed vector's way."""
     directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
     @F.arrow_udf("array<int>")
     def nearest(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        closeness = kernels.dense_rows(terms, weights, directions.shape[1]) @ directions.T
-        return kernels.as_lists(np.argsort(-closeness, axis=1, kind="stable")[:, :count].astype(np.int32))
+        points = kernels.dense_rows(terms, weights, directions.shape[1])
+        routes = (np.argsort(-points[rows] @ directions.T, axis=1, kind="stable") for rows in kernels.stripes(points))
+        return kernels.as_lists(np.vstack([route[:, :count].astype(np.int32) for route in routes]))
 
     return nearest("terms", "weights")
 
 
-def _probes_for_recall(cvs: DataFrame, items: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+def _probes_for_recall(sample: DataFrame, items: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many cells a CV must search to reach ``recall`` of the sampled CVs' true matches."""
-    sample = materialize(_sample(cvs, _CALIBRATION_CVS, cvs.count()))
     truth = nearest_postings(sample, items.drop("cell"), k).join(items.select("row_pos", "cell"), "row_pos")
     routes = sample.select("cv_id", _nearest_cells(centres, len(centres)).alias("route"))
     needed = F.percentile(F.array_position("route", F.col("cell")), recall)

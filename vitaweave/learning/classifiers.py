@@ -1,20 +1,19 @@
-"""A posting's category and seniority from its words, by naive Bayes, which trains in one pass."""
+"""A posting's category and seniority from its words, by logistic regression on all its hashed tokens."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.requirements import experience_range
 from vitaweave.functions.text import join_fields, terms
-from vitaweave.learning.common import split_name, training_rows, value_tokens, word_tokens
+from vitaweave.learning.common import split_name, token_hasher, training_rows, value_tokens, word_tokens
 from vitaweave.operators.tfidf import MATCH_FIELDS
 
 LEVELS = ("Entry", "Mid", "Senior")
-_MOST_TOKENS = 50_000
 
 
 def content_tokens(text: Column | str, stop_words: DataFrame) -> Column:
@@ -45,18 +44,15 @@ def level_examples(postings: DataFrame) -> DataFrame:
     return _examples(postings, label, tokens)
 
 
-def fit_classifier(examples: DataFrame, least_share: float = 0.0) -> PipelineModel | None:
-    """A pipeline from ``tokens`` to ``predicted``, or None without training rows.
-
-    Tokens found in less than ``least_share`` of the rows are left out.
-    """
+def fit_classifier(examples: DataFrame) -> PipelineModel | None:
+    """A pipeline from ``tokens`` to ``predicted``, or None without training rows."""
     train = training_rows(examples)
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(train)
     if not indexer.labels:
         return None
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_TOKENS, minDF=least_share),
-        NaiveBayes(labelCol="class", smoothing=0.5),
+        token_hasher(),
+        LogisticRegression(labelCol="class", regParam=0.01, standardization=False, maxIter=30, tol=1e-4),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(train))

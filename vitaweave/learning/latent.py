@@ -1,8 +1,9 @@
 """A meaning space by latent semantic analysis (Deerwester et al., 1990).
 
 Terms that postings use together get similar directions, so a CV that says "Kotlin" comes close to
-a posting that says "Java". The space is spanned by the leading eigenvectors of the term-by-term
-matrix, whose size depends only on the vocabulary.
+a posting that says "Java". Every term of the postings takes part, however rare, hashed into a fixed
+number of slots. The space is found by subspace iteration (Halko, Martinsson and Tropp, 2011), which
+never forms the term-by-term matrix.
 """
 
 from __future__ import annotations
@@ -16,53 +17,81 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitaweave.learning.common import SEED, TOKEN_SLOTS
 from vitaweave.operators import kernels
 
-LATENT_VOCABULARY_SIZE = 1_000
 DIMENSIONS = 48
-_ROWS_PER_PRODUCT = 1_024
+_SPARE_DIMENSIONS = 16
+_PASSES = 4
+_ROWS_PER_PRODUCT = 512
 
 
-def _dense_pieces(terms: pa.Array, weights: pa.Array, width: int) -> Iterator[np.ndarray]:
+def _products(terms: pa.Array, weights: pa.Array, basis: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some rows at a time: each entry's row, slot and weight, and the rows times the basis."""
     for start in range(0, len(terms), _ROWS_PER_PRODUCT):
-        yield kernels.dense_rows(terms.slice(start, _ROWS_PER_PRODUCT), weights.slice(start, _ROWS_PER_PRODUCT), width)
+        listed = terms.slice(start, _ROWS_PER_PRODUCT)
+        rows, slots = kernels.owners(listed), listed.flatten().to_numpy() - 1
+        values = weights.slice(start, _ROWS_PER_PRODUCT).flatten().to_numpy()[:, None]
+        points = np.zeros((len(listed), basis.shape[1]))
+        np.add.at(points, rows, values * basis[slots])
+        yield rows, slots, values, points
 
 
-def fit_meaning_space(vectors: DataFrame, width: int, dimensions: int = DIMENSIONS) -> DataFrame:
-    """``term_rank, direction`` from packed posting vectors over ``width`` terms.
+def fit_meaning_space(vectors: DataFrame, width: int = TOKEN_SLOTS, dimensions: int = DIMENSIONS) -> DataFrame:
+    """``term_rank, direction`` for the slots that packed posting vectors use, out of ``width``.
 
-    Each task multiplies its own rows, Spark sums the products, and only that sum is collected.
+    Each pass multiplies a basis by all postings and by their transpose. Only that basis, ``width``
+    times a few more than ``dimensions`` numbers, is broadcast and collected.
     """
+    slots = np.arange(width)
+    image = np.random.default_rng(SEED).standard_normal((width, dimensions + _SPARE_DIMENSIONS), np.float32)
+    for number in range(_PASSES):
+        slots, image = _multiplied(vectors, width, slots, np.linalg.qr(image).Q if number else image)
+    directions, strengths, _ = np.linalg.svd(image, full_matrices=False)
+    leading = (directions * (strengths > 1e-9))[:, :dimensions]
+    space = pa.table({"term_rank": (slots + 1).astype(np.int32), "direction": kernels.as_lists(leading)})
+    return vectors.sparkSession.createDataFrame(space)
+
+
+def _spread(width: int, slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((width, max(rows.shape[1], 1)))
+    matrix[slots, : rows.shape[1]] = rows
+    return matrix
+
+
+def _as_matrix(rows: pa.Table, column: str) -> np.ndarray:
+    return kernels.flat(rows, column).reshape(len(rows), -1 if len(rows) else 0)
 
-    def term_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width, width))
+
+def _multiplied(vectors: DataFrame, width: int, slots: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots in use, and their rows of the term-by-term matrix times the basis."""
+    shared = vectors.sparkSession.sparkContext.broadcast((width, slots, basis))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole_basis = _spread(*shared.value)
+        image = np.zeros(whole_basis.shape)
         for batch in batches:
-            for piece in _dense_pieces(batch["terms"], batch["weights"], width):
-                products += piece.T @ piece
-        used = np.flatnonzero(products.diagonal())
-        yield pa.record_batch([pa.array(used), kernels.as_lists(products[used])], ["position", "products"])
-
-    partial_sums = vectors.select("terms", "weights").mapInArrow(term_products, "position long, products array<double>")
-    summed = vector_to_array(Summarizer.sum(array_to_vector("products")))
-    rows = partial_sums.groupBy("position").agg(summed.alias("products")).toArrow()
-    products = np.zeros((width, width))
-    products[rows["position"].to_numpy()] = kernels.flat(rows, "products").reshape(-1, width)
-
-    strengths, directions = np.linalg.eigh(products)
-    leading = np.flip(directions * (strengths > 1e-9), axis=1)[:, :dimensions]
-    space = pa.table({"term_rank": np.arange(1, width + 1, dtype=np.int32), "direction": kernels.as_lists(leading)})
-    return vectors.sparkSession.createDataFrame(space)
+            for rows, own_slots, values, points in _products(batch["terms"], batch["weights"], whole_basis):
+                np.add.at(image, own_slots, values * points[rows])
+        used = np.flatnonzero(image.any(axis=1))
+        yield pa.record_batch({"slot": used, "image": kernels.as_lists(image[used])})
+
+    partial_sums = vectors.select("terms", "weights").mapInArrow(multiply, "slot long, image array<double>")
+    summed = vector_to_array(Summarizer.sum(array_to_vector("image"))).alias("image")
+    sums = partial_sums.groupBy("slot").agg(summed).toArrow().sort_by("slot")
+    return sums["slot"].to_numpy(), _as_matrix(sums, "image")
 
 
-def project(vectors: DataFrame, space: DataFrame) -> DataFrame:
+def project(vectors: DataFrame, space: DataFrame, width: int = TOKEN_SLOTS) -> DataFrame:
     """Packed term vectors as packed unit vectors of the meaning space. A zero vector stays zero."""
-    directions = space.toArrow().sort_by("term_rank")
-    basis = kernels.flat(directions, "direction").reshape(len(directions), -1)
+    known = space.toArrow()
+    slots, directions = known["term_rank"].to_numpy() - 1, _as_matrix(known, "direction")
+    shared = vectors.sparkSession.sparkContext.broadcast((width, slots, directions))
 
     @F.arrow_udf("array<double>")
     def projected(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        points = np.vstack([piece @ basis for piece in _dense_pieces(terms, weights, len(basis))])
+        points = np.vstack([piece[-1] for piece in _products(terms, weights, _spread(*shared.value))])
         return kernels.as_lists(points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-6))
 
-    axes = F.sequence(F.lit(1), F.lit(basis.shape[1]))
+    axes = F.sequence(F.lit(1), F.lit(max(directions.shape[1], 1)))
     return vectors.withColumns({"weights": projected("terms", "weights"), "terms": axes})

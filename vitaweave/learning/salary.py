@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.requirements import currency, experience_range, pay
-from vitaweave.learning.common import split_name, training_rows, value_tokens, word_tokens
-
-# Few enough for the normal equations, which take one pass over the rows.
-_MOST_TOKENS = 400
+from vitaweave.learning.common import split_name, token_hasher, training_rows, value_tokens, word_tokens
 
 
 def salary_examples(postings: DataFrame) -> DataFrame:
@@ -37,8 +33,8 @@ def fit_salary_model(examples: DataFrame) -> PipelineModel | None:
     if train.isEmpty():
         return None
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_TOKENS),
-        LinearRegression(solver="normal", regParam=0.001, standardization=False),
+        token_hasher(),
+        LinearRegression(solver="l-bfgs", regParam=0.001, standardization=False, maxIter=40, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(train)
 

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.learning.common import SEED
+from vitaweave.learning.common import SEED, token_hasher
 from vitaweave.operators.tfidf import count_terms, posting_documents
 
 TOPIC_COUNT = 8
-_MOST_TERMS = 2_000
 _UPDATES = 20
-_POSTINGS_PER_UPDATE = 2_000
 
 
 def bags_of_words(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -26,27 +23,26 @@ def bags_of_words(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def fit_topics(bags: DataFrame, topics: int = TOPIC_COUNT, seed: int = SEED) -> PipelineModel:
-    """A pipeline from ``tokens`` to a topic mix. Each update learns from a fresh mini-batch of postings."""
-    documents = bags.count()
-    if not documents:
+    """A pipeline from ``tokens`` to a topic mix. Each update draws as many postings as there are, at any size."""
+    if bags.isEmpty():
         raise ValueError("No posting has a term to learn topics from")
-    batch_share = min(max(_POSTINGS_PER_UPDATE / documents, 1 / _UPDATES), 1.0)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MOST_TERMS),
-        LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0),
-    ]
-    return Pipeline(stages=stages).fit(bags)
+    # Most slots hold no term. So each gets only a slight prior, and the first update replaces the random start.
+    schedule = {"maxIter": _UPDATES, "subsamplingRate": 1.0, "learningOffset": 1e-6, "topicConcentration": 0.005}
+    return Pipeline(stages=[token_hasher(), LDA(k=topics, seed=seed, **schedule)]).fit(bags)
 
 
-def main_terms(model: PipelineModel, count: int = 8) -> DataFrame:
-    """``topic_id, main_terms``, weightiest first."""
-    vectorizer, lda = model.stages
-    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    spelled = F.transform("termIndices", lambda index: vocabulary[index])
-    return lda.describeTopics(count).select(F.col("topic").alias("topic_id"), spelled.alias("main_terms"))
+def main_terms(model: PipelineModel, bags: DataFrame, count: int = 8) -> DataFrame:
+    """``topic_id, main_terms``, weightiest first. Where terms share a slot, the commonest names it."""
+    hasher, lda = model.stages
+    terms = bags.select(F.explode("tokens").alias("term")).groupBy("term").count().withColumn("tokens", F.array("term"))
+    slots = hasher.transform(terms).groupBy(F.unwrap_udt("features")["indices"][0].alias("slot"))
+    names = slots.agg(F.max_by("term", F.struct("count", "term")).alias("term"))
+    weightiest = lda.describeTopics(count).selectExpr("topic AS topic_id", "posexplode(termIndices) AS (place, slot)")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return weightiest.join(names, "slot").groupBy("topic_id").agg(in_order.alias("main_terms"))
 
 
 def topic_mixes(model: PipelineModel, bags: DataFrame) -> DataFrame:
-    """``row_pos, topic_id, share``. Shares sum to 1; a posting without vocabulary terms has none."""
+    """``row_pos, topic_id, share``. A posting's shares sum to 1."""
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    return model.transform(bags).select("row_pos", shares).filter("share > 0")
+    return model.transform(bags).select("row_pos", shares)

@@ -70,10 +70,14 @@ def smooth_idf(documents: Column | int, holding: Column) -> Column:
 
 @dataclass(frozen=True)
 class TfidfModel:
-    """A vocabulary, ``term, term_rank, total, postings, idf``, and the stop words it was fitted with."""
+    """A vocabulary, ``term, term_rank, total, postings, idf``, and the stop words it was fitted with.
+
+    A vocabulary that was cut to a fixed size is broadcast, unlike one of ``all_terms``.
+    """
 
     vocabulary: DataFrame
     stop_words: DataFrame
+    all_terms: bool = False
 
     @classmethod
     def fit(cls, documents: DataFrame, key: str, stop_words: DataFrame, size: int) -> TfidfModel:
@@ -82,6 +86,14 @@ class TfidfModel:
         idf = smooth_idf(documents.select(F.count("*")).scalar(), F.col("postings"))
         return cls(common.select("term", "term_rank", "total", "postings", idf.alias("idf")), stop_words)
 
+    @classmethod
+    def fit_hashed(cls, documents: DataFrame, key: str, stop_words: DataFrame, slots: int) -> TfidfModel:
+        """Keep every term of ``documents``, with a hash from 1 to ``slots`` in place of its rank."""
+        slot = (F.pmod(F.xxhash64("term"), F.lit(slots)) + 1).cast("int").alias("term_rank")
+        idf = smooth_idf(documents.select(F.count("*")).scalar(), F.col("postings")).alias("idf")
+        statistics = term_statistics(count_terms(documents, key, stop_words))
+        return cls(statistics.select("term", slot, "total", "postings", idf), stop_words, all_terms=True)
+
     def packed(self, documents: DataFrame, key: str) -> DataFrame:
         """``key, terms, weights`` for every document: its unit vector, with terms given by ascending rank."""
         return self._weighted(documents, key).selectExpr(key, "entries.term_rank AS terms", "weights")
@@ -95,8 +107,8 @@ class TfidfModel:
         )
 
     def _weighted(self, documents: DataFrame, key: str) -> DataFrame:
-        # The vocabulary was cut to a fixed size when it was fitted, so it is safe to broadcast.
-        looked_up = term_rows(documents, key).join(F.broadcast(self.vocabulary), "term", "left")
+        vocabulary = self.vocabulary if self.all_terms else F.broadcast(self.vocabulary)
+        looked_up = term_rows(documents, key).join(vocabulary, "term", "left")
         entry = F.struct("term_rank", "term", "term_count", (F.col("term_count") * F.col("idf")).alias("raw"))
         return (
             looked_up.filter("term_rank IS NOT NULL OR term IS NULL")

@@ -46,7 +46,7 @@ def job_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's mix of themes, with each theme's main terms."""
     store = Store.scratch(spark)
     mixes = learning.learn_topics(Tables(spark, data_dir), store)
-    return mixes.join(store.read("topic_terms"), "topic_id").select(*mixes.columns, "main_terms")
+    return mixes.join(store.read("topic_terms"), "topic_id", "left").select(*mixes.columns, "main_terms")
 
 
 def match_latent(spark: SparkSession, data_dir: str) -> DataFrame:
