@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 from collections import Counter
@@ -92,6 +93,46 @@ def test_search_is_exact_with_many_copies_and_negative_weights(frame, small_tile
     assert tuples(found, "cv_id", "match_rank", "row_pos") == wanted
 
 
+@pytest.fixture
+def scored_pairs(caplog):
+    """Tells how many pairs the searches of a test have scored."""
+    caplog.set_level(logging.INFO, search.__name__)
+    return lambda: sum(record.args[0] for record in caplog.records if record.name == search.__name__)
+
+
+def test_trades_without_common_words_are_not_scored_against_each_other(frame, small_tiles, scored_pairs, monkeypatch):
+    monkeypatch.setattr(search, "PAIRS_WORTH_COLLAPSING", 0)
+    seed = random.Random(2)
+
+    def of_trades(count: int) -> list[str]:
+        return [f"t0 {text}".replace("t", f"t{n % 8}x") for n, text in enumerate(random_texts(seed, count, 12, 20))]
+
+    texts, cvs = [*of_trades(256), ""], [*of_trades(40), "", "t1x3 t2x3"]
+    postings = frame("job_postings", *({"row_pos": at, "title": text} for at, text in enumerate(texts)))
+    index = PostingIndex.build(postings, frame("entry string"), size=80)
+    models = materialize(index.fit(frame("cv_id long, text string", *enumerate(cvs))))
+    found = matching.best_postings(models, index.vectors)
+    shortlists = (best(dict(enumerate(refit_scores(texts, cv, 80))), 5) for cv in cvs)
+    wanted = [(cv_id, rank, at) for cv_id, listed in enumerate(shortlists) for rank, at in enumerate(listed, 1)]
+    assert tuples(found, "cv_id", "match_rank", "row_pos") == wanted
+    assert scored_pairs() < 0.4 * len(texts) * len(cvs)
+
+
+def test_the_skill_index_finds_the_best_covered_postings_among_few_pairs(frame, scored_pairs):
+    seed = random.Random(3)
+    required, shown = ([sorted(set(text.split())) for text in random_texts(seed, 900, 60, most)] for most in (5, 12))
+    found = matching.best_postings_by_skills(
+        frame("cv_id long, skills array<string>", *enumerate(shown)),
+        frame("row_pos long, required array<string>", *enumerate(required)),
+    )
+    wanted = []
+    for cv_id, skills in enumerate(map(set, shown)):
+        matches = [(n / len(job), n, at) for at, job in enumerate(required) if (n := len(skills.intersection(job)))]
+        wanted += [(cv_id, rank, *match) for rank, match in enumerate(sorted(matches, reverse=True)[:5], 1)]
+    assert tuples(found, "cv_id", "match_rank", "skill_share", "matched_count", "row_pos") == wanted
+    assert {share < 0.5 for _, _, share, _, _ in wanted} == {True, False} and scored_pairs() < 900 * 900 / 10
+
+
 @pytest.mark.parametrize(("width", "k"), [(1, 5), (64, 64), (700, 1), (700, 5), (700, 200)])
 def test_a_tile_picks_its_best_columns_among_many_ties(width, k):
     scores = np.random.default_rng(k).choice([kernels.RULED_OUT, -0.5, 0, 0.3, 0.3 + 1e-12], (130, width))

@@ -62,8 +62,8 @@ def stripes(block: pa.Table) -> Iterator[slice]:
 def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, right_values: np.ndarray) -> Stripes:
     """Sums over shared terms of left value times right value.
 
-    The commonest terms go through one dense matrix product. The long tail is added entry by
-    entry, so the number of distinct terms doesn't matter.
+    The commonest terms go through one dense matrix product. The long tail goes through an
+    inverted index, so the number of distinct terms doesn't matter.
     """
     encoded = pc.list_flatten(right["terms"]).combine_chunks().dictionary_encode()
     right_terms, right_rows = encoded.indices.to_numpy(), owners(right["terms"])
@@ -86,14 +86,17 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
     tail = np.flatnonzero(column_of[left_terms] < 0)
     tail_rows = left_rows[tail]
     by_term = np.argsort(right_terms)
-    starts = np.concatenate([[0], np.bincount(right_terms).cumsum()])
+    holder_counts = np.bincount(right_terms)
+    starts = holder_counts.cumsum() - holder_counts
     buffer = np.empty((_STRIPE_ROWS, len(right)))
 
     def stripe(rows: slice) -> np.ndarray:
         products = np.matmul(left_dense[rows], right_dense.T, out=buffer[: len(left_dense[rows])])
-        for entry in tail[slice(*np.searchsorted(tail_rows, [rows.start, rows.stop]))]:
-            holders = by_term[starts[left_terms[entry]] : starts[left_terms[entry] + 1]]
-            products[left_rows[entry] - rows.start, right_rows[holders]] += left_values[entry] * right_values[holders]
+        entries = tail[slice(*np.searchsorted(tail_rows, [rows.start, rows.stop]))]
+        first, counts = starts[left_terms[entries]], holder_counts[left_terms[entries]]
+        holders = by_term[np.repeat(first + counts - counts.cumsum(), counts) + np.arange(counts.sum())]
+        cells = np.repeat((left_rows[entries] - rows.start) * len(right), counts) + right_rows[holders]
+        np.add.at(products.ravel(), cells, np.repeat(left_values[entries], counts) * right_values[holders])
         return products
 
     return stripe
@@ -101,7 +104,12 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
 
 def cosine(left: pa.Table, right: pa.Table) -> Stripes:
     """The scorer for unit vectors in ``terms`` and ``weights``."""
-    return inner_products(left, flat(left, "weights"), right, flat(right, "weights"))
+    return inner_products(left, unit_weights(left), right, unit_weights(right))
+
+
+def unit_weights(block: pa.Table) -> np.ndarray:
+    """The entries of packed unit vectors."""
+    return flat(block, "weights")
 
 
 def rule_out(scores: np.ndarray, where: np.ndarray) -> np.ndarray:

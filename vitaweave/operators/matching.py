@@ -5,28 +5,34 @@ Every search here is exact. Equal scores go to the later posting or the later CV
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.requirements import experience_factor
 from vitaweave.operators import kernels
-from vitaweave.operators.personal import compare_pairs, personal_cosine, term_product
-from vitaweave.operators.search import top_partners
+from vitaweave.operators.personal import compare_pairs, personal_cosine, personal_weights, term_product
+from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.search import Search, top_partners
+from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize, materialize_all
 
 SHORTLIST_LENGTH = 5
+# The lists of the skill index, into which skills are hashed.
+SKILL_CELLS = 4_096
 
 _postings_for_cvs = partial(top_partners, query_key="cv_id", item_order=["row_pos"], rank="match_rank")
+_postings_for_models = partial(_postings_for_cvs, unit_weights=personal_weights)
 
 
 def best_postings(models: DataFrame, postings: DataFrame, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """``cv_id, match_rank, row_pos, score``: the ``k`` best indexed postings under each CV's own model."""
-    return _postings_for_cvs(models, postings, personal_cosine, k).select("cv_id", "match_rank", "row_pos", "score")
+    found = _postings_for_models(models, postings, personal_cosine, k)
+    return found.select("cv_id", "match_rank", "row_pos", "score")
 
 
 def with_posting_details(matches: DataFrame, postings: DataFrame, *details: str) -> DataFrame:
@@ -49,8 +55,7 @@ def best_postings_for_experience(
 
         def stripe(rows: slice) -> np.ndarray:
             scores = similarity(rows)
-            for cv_scores, cv_factors in zip(scores, factors[rows]):
-                cv_scores *= cv_factors[demand_of_job]
+            scores *= factors[rows].take(demand_of_job, axis=1)
             return scores
 
         return stripe
@@ -58,7 +63,7 @@ def best_postings_for_experience(
     queries = models.join(years, "cv_id", "left")
     items = postings.join(requirements.select("row_pos", "min_years"), "row_pos")
     factor = experience_factor(F.col("years"), F.col("min_years"))
-    return _postings_for_cvs(queries, items, weighted_cosine, k).select(
+    return _postings_for_models(queries, items, weighted_cosine, k).select(
         "cv_id", "match_rank", "row_pos", (F.col("score") / factor).alias("similarity"), factor.alias("factor"), "score"
     )
 
@@ -106,6 +111,10 @@ def best_postings_by_skills(cv_skills: DataFrame, required: DataFrame, k: int =
     """Each CV's ``k`` postings whose required skills it covers best, among those it covers at all.
 
     Takes ``cv_id, skills`` and ``row_pos, required``. Equal shares go to the posting with more skills.
+
+    Distinct skill sets meet through an inverted index. A CV that covers a posting fully has its
+    rarest skill, so at first postings are listed under that alone. Only CVs without ``k`` full
+    matches go on to lists of the rarer half of each posting's skills, and then of all.
     """
 
     def covered_share(cvs: pa.Table, jobs: pa.Table) -> kernels.Stripes:
@@ -119,12 +128,20 @@ def best_postings_by_skills(cv_skills: DataFrame, required: DataFrame, k: int =
 
         return stripe
 
-    queries, items = materialize_all(
-        cv_skills.selectExpr("cv_id", "skills AS terms"),
-        required.selectExpr("row_pos", "required AS terms", "size(required) AS required_count"),
-    )
-    asking = items.filter("required_count > 0")
-    return _postings_for_cvs(queries, asking, covered_share, k, item_order=["required_count", "row_pos"]).selectExpr(
+    cvs = materialize(cv_skills.selectExpr("cv_id", "skills AS terms"))
+    asking = cvs.groupBy("terms").agg(F.min("cv_id").alias("asker"))
+    askers, offered = materialize_all(asking.withColumn("cells", _skill_cells("terms")), _rarest_first(required, k))
+    search, settled = Search(covered_share, k, "asker", ["required_count", "row_pos"], "match_rank"), []
+    unsettled = askers
+    for least in (1, 0.5, 0):
+        may_lack = F.floor(F.col("required_count") * (1 - least)).cast("int")
+        listed = offered.withColumn("cell", F.explode(_skill_cells(F.slice("terms", 1, may_lack + 1))))
+        found = materialize(search.ranked(search.contenders(unsettled, listed).distinct()))
+        done = found.filter((F.col("match_rank") == k) & (F.col("score") >= least)) if least else found
+        settled.append(found.join(done, "asker", "left_semi"))
+        unsettled = materialize(unsettled.join(done, "asker", "left_anti"))
+    copies = lookup_join(cvs, askers.drop("cells"), "terms")
+    return lookup_join(copies, reduce(DataFrame.unionByName, settled), "asker").selectExpr(
         "cv_id",
         "match_rank",
         "row_pos",
@@ -134,6 +151,19 @@ def best_postings_by_skills(cv_skills: DataFrame, required: DataFrame, k: int =
     )
 
 
+def _skill_cells(skills: Column | str) -> Column:
+    return F.array_distinct(F.transform(skills, lambda skill: F.pmod(F.hash(skill), F.lit(SKILL_CELLS))))
+
+
+def _rarest_first(required: DataFrame, k: int) -> DataFrame:
+    """``row_pos, terms, required_count`` of the last ``k`` postings with each set of skills, the rarest skill first."""
+    latest = top_per_group(required, ["required"], [F.desc("row_pos")], k, "copy")
+    entries = materialize(latest.select("row_pos", F.explode("required").alias("skill")))
+    ordered = F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"]
+    counted = lookup_join(entries, entries.groupBy("skill").count(), "skill")
+    return counted.groupBy("row_pos").agg(ordered.alias("terms"), F.count("*").cast("int").alias("required_count"))
+
+
 def shortlist_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Which jobs ``entered``, ``stayed`` on or ``left`` each CV's shortlist."""
     before = old.selectExpr("cv_id", "job_id", "match_rank AS old_rank")

@@ -173,12 +173,17 @@ class PostingIndex:
         return F.from_json(F.lit(json.dumps(contenders)), f"array<{_CONTENDER}>")
 
 
+def personal_weights(cvs: pa.Table) -> np.ndarray:
+    """The entries of each CV's unit vector under its own model."""
+    # Counts and idfs are at least 1, and so is any length but 0; there all entries are 0 as well.
+    lengths = np.maximum(cvs["cv_length"].to_numpy(), 1.0)[kernels.owners(cvs["terms"])]
+    return kernels.flat(cvs, "counts") * kernels.flat(cvs, "idfs") / lengths
+
+
 def personal_cosine(cvs: pa.Table, postings: pa.Table) -> kernels.Stripes:
     """The scorer for CV models against indexed postings. A posting's length depends on the CV."""
     idfs, job_counts = kernels.flat(cvs, "idfs"), kernels.flat(postings, "counts")
-    # Counts and idfs are at least 1, and so is any length but 0; there the product is 0 as well.
-    cv_lengths = np.maximum(cvs["cv_length"].to_numpy(), 1.0)[kernels.owners(cvs["terms"])]
-    products = kernels.inner_products(cvs, kernels.flat(cvs, "counts") * idfs**2 / cv_lengths, postings, job_counts)
+    products = kernels.inner_products(cvs, personal_weights(cvs) * idfs, postings, job_counts)
     shifts = kernels.inner_products(cvs, idfs**2 - kernels.flat(cvs, "base_idfs") ** 2, postings, job_counts**2)
     base_squares = postings["base_square"].to_numpy()
 

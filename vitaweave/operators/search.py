@@ -1,20 +1,26 @@
 """Exact top-k search between two large tables of sparse vectors.
 
 With a vocabulary of a few hundred terms most pairs share several, so a join on terms would emit
-more rows than there are pairs, and score bounds rule out few of them. Instead both sides are hashed
-into blocks, each block of queries meets each block of items in a *tile*, and a matrix product in
-the tile keeps ``k`` items per query. No other pair ever becomes a row, neither side is broadcast,
-and tiles are equal in size however skewed the terms are. In a large search, copies such as
-re-uploads and reposts are scored once.
+more rows than there are pairs. Instead both sides are cut into blocks, a block of queries meets a
+block of items in a *tile*, and a matrix product in the tile keeps ``k`` items per query. No other
+pair ever becomes a row, neither side is broadcast, and tiles are equal in size however skewed the
+terms are.
+
+A large search scores copies once, and sorts the items into *cells* by their commonest term. A query
+first searches its most promising cell, and then only those that could still beat its ``k``-th
+score. That saves most where languages or trades have words of their own, and little where all items
+draw on one small vocabulary.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -22,16 +28,19 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from vitaweave.functions.numbers import comparable
 from vitaweave.operators import kernels
-from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.ranking import number_rows, top_per_group
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import materialize_all
+from vitaweave.session import materialize, materialize_all
 
 # Rows per block: enough to outweigh a tile's overhead, and few enough for its matrices to fit in memory.
 BLOCK_ROWS = (1_024, 32_768)
-# From this many pairs on, looking for copies costs little beside the search.
+# From this many pairs on, looking for copies and for hopeless cells costs little beside the search.
 PAIRS_WORTH_COLLAPSING = 2_000_000_000
+_PAIRS_PER_TASK = 1 << 29
 _MOST_TASKS = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def check_k(k: int) -> None:
     """Reject a negative shortlist length."""
@@ -39,6 +48,40 @@ def check_k(k: int) -> None:
         raise ValueError(f"k must not be negative, but is {k}")
 
 
+@dataclass(frozen=True)
+class Search:
+    """A search for each query's ``k`` best items.
+
+    Items are ordered by score at nine decimals and then by the ``item_order`` columns, all
+    descending; the last of these identifies an item. Results have ``score``, ``rank`` and the scalar
+    columns of both sides. Both sides are read more than once, so they should be stored or materialized.
+    """
+
+    scorer: kernels.Scorer
+    k: int
+    query_key: str
+    item_order: Sequence[str]
+    rank: str
+
+    def __post_init__(self):
+        check_k(self.k)
+
+    def contenders(self, queries: DataFrame, items: DataFrame, layout: _Layout | None = None) -> DataFrame:
+        """The best of each tile, unranked, among the items whose ``cell`` is one of the query's ``cells``."""
+        layout = layout or _Layout.of(queries, items)
+        _log.info("Scoring %d pairs in %d tiles", layout.pairs, layout.tile_count)
+        per_cell = queries.withColumn("cell", F.explode("cells")).drop("cells")
+        asking = layout.tiles(per_cell, self.query_key, "query", "item")
+        offered = layout.tiles(items, self.item_order[-1], "item", "query")
+        fields = _scalar_fields(queries), _scalar_fields(items.drop("cell"))
+        return _best_per_tile(asking, offered, *fields, self.scorer, self.k, self.item_order)
+
+    def ranked(self, contenders: DataFrame) -> DataFrame:
+        """Each query's ``k`` best of some distinct contenders."""
+        order = [comparable("score").desc(), *map(F.desc, self.item_order)]
+        return top_per_group(contenders, [self.query_key], order, self.k, self.rank)
+
+
 def top_partners(
     queries: DataFrame,
     items: DataFrame,
@@ -48,43 +91,80 @@ def top_partners(
     query_key: str,
     item_order: Sequence[str],
     rank: str,
+    unit_weights: Callable[[pa.Table], np.ndarray] = kernels.unit_weights,
 ) -> DataFrame:
-    """Each query's ``k`` best items, with ``score``, ``rank`` and the scalar columns of both sides.
+    """The result of a :class:`Search` whose scores are at most the cosines of the queries' ``unit_weights``.
 
-    Items are ordered by score at nine decimals and then by the ``item_order`` columns, all
-    descending; the last of these identifies an item. To search only part of the items, give them a
-    ``cell`` number and each query an array ``cells``. Both sides are read more than once, so they
-    should be stored or materialized.
+    To search only part of the items, give them a ``cell`` number and each query an array ``cells``.
     """
-    check_k(k)
-    if "cells" not in queries.columns:
-        queries, items = queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
-    item_key = item_order[-1]
-
-    def search(askers: DataFrame, contenders: DataFrame, layout: _Layout) -> DataFrame:
-        asking = layout.tiles(askers.withColumn("cell", F.explode("cells")).drop("cells"), query_key, "query", "item")
-        offered = layout.tiles(contenders, item_key, "item", "query")
-        fields = _scalar_fields(askers), _scalar_fields(contenders.drop("cell"))
-        best = _best_per_tile(asking, offered, *fields, scorer, k, item_order)
-        return top_per_group(best, [query_key], [comparable("score").desc(), *map(F.desc, item_order)], k, rank)
-
+    search, item_key = Search(scorer, k, query_key, item_order, rank), item_order[-1]
+    if everywhere := "cells" not in queries.columns:
+        queries, items = _in_one_cell(queries, items)
     layout = _Layout.of(queries, items)
     if layout.pairs < PAIRS_WORTH_COLLAPSING:
-        return search(queries, items, layout)
+        return search.ranked(search.contenders(queries, items, layout))
 
     # One query can ask for all its copies, and of equal items only the first k can ever be chosen.
     query_content, item_content = queries.drop(query_key).columns, items.drop(item_key).columns
-    askers, contenders = materialize_all(
+    askers, offered = materialize_all(
         queries.groupBy(*query_content).agg(F.min(query_key).alias(query_key)),
         top_per_group(items, item_content, [F.desc(item_key)], k, "_copy").drop("_copy"),
     )
-    found = search(askers, contenders, _Layout.of(askers, contenders))
+    contenders = _pruned(search, askers, offered, unit_weights) if everywhere else search.contenders(askers, offered)
+    found = search.ranked(contenders)
     content = F.struct(*query_content).alias("_content")
     asker_of = askers.select(F.col(query_key).alias("_asker"), content)
     copies = queries.select(query_key, content).join(asker_of, "_content")
     return lookup_join(copies, found.withColumnRenamed(query_key, "_asker"), "_asker").select(*found.columns)
 
 
+def _in_one_cell(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
+
+
+def _pruned(search: Search, queries: DataFrame, items: DataFrame, unit_weights: Callable) -> DataFrame:
+    """The contenders from just the cells that can hold one of a query's best items.
+
+    No cosine exceeds the length of the part of the query that lies on the cell's terms. These
+    ceilings are found by a search of their own, whose items are the cells.
+    """
+    key = search.query_key
+    items = materialize(_in_cells_by_content(items, search.item_order[-1]))
+    entries = items.select(F.col("cell").alias("number"), F.explode_outer("terms").alias("term"))
+    cells = materialize(entries.groupBy("number").agg(F.collect_set("term").alias("terms")))
+
+    def ceilings(askers: pa.Table, summaries: pa.Table) -> kernels.Stripes:
+        held = np.ones(len(kernels.owners(summaries["terms"])))
+        squares = kernels.inner_products(askers, unit_weights(askers) ** 2, summaries, held)
+        # Scores that round to the same nine decimals tie, so those a hair below the floor still count.
+        needed = np.maximum(askers["floor"].to_numpy()[:, None] - 1e-8, 0) ** 2
+        return lambda rows: kernels.rule_out(reached := squares(rows), reached < needed[rows])
+
+    def promising(askers: DataFrame, most: int) -> DataFrame:
+        probe = Search(ceilings, most, key, ["number"], "place")
+        return probe.ranked(probe.contenders(*_in_one_cell(askers, cells))).select(key, "number")
+
+    def contenders(visits: DataFrame) -> DataFrame:
+        routes = visits.groupBy(key).agg(F.collect_list("number").alias("cells"))
+        return search.contenders(materialize(queries.drop("cells").join(routes, key)), items)
+
+    first_visits = materialize(promising(queries.withColumn("floor", F.lit(0.0)), 1))
+    seeds = materialize(search.ranked(contenders(first_visits)))
+    floors = seeds.filter(F.col(search.rank) == search.k).select(key, F.col("score").alias("floor"))
+    visits = promising(queries.join(floors, key, "left").fillna(0.0, "floor"), cells.count())
+    return seeds.drop(search.rank).unionByName(contenders(visits.join(first_visits, [key, "number"], "left_anti")))
+
+
+def _in_cells_by_content(items: DataFrame, key: str) -> DataFrame:
+    """The items in cells of one block each, in the order of their commonest terms."""
+    entries = items.select(key, F.explode("terms").alias("term"))
+    counted = lookup_join(entries, entries.groupBy("term").count(), "term")
+    leads = counted.groupBy(key).agg(F.max(F.struct("count", "term")).alias("lead"))
+    numbered = number_rows(leads.withColumn("all", F.lit(0)), ["all"], ["lead", key], "place")
+    cells = numbered.select(key, F.expr(f"CAST((place - 1) div {BLOCK_ROWS[1]} AS INT) AS cell"))
+    return items.drop("cell").join(cells, key, "left").fillna(0, "cell")
+
+
 @dataclass(frozen=True)
 class _Layout:
     """How many blocks each side has in each cell, and how the tiles are numbered."""
@@ -92,6 +172,7 @@ class _Layout:
     grids: dict[int, dict[str, int]]
     tile_count: int
     pairs: int
+    tasks: int
 
     @classmethod
     def of(cls, queries: DataFrame, items: DataFrame) -> _Layout:
@@ -100,8 +181,8 @@ class _Layout:
         sizes = sides.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
         pairs = sum(asking * listed for _, asking, listed in sizes)
         smallest, largest = BLOCK_ROWS
-        per_core = math.ceil(pairs / queries.sparkSession.sparkContext.defaultParallelism)
-        area = min(max(per_core, smallest**2), largest**2)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        area = min(max(math.ceil(pairs / cores), smallest**2), largest**2)
 
         grids, tile_count = {}, 0
         for cell, asking, listed in sorted(sizes):
@@ -110,10 +191,11 @@ class _Layout:
                 query_blocks = max(math.ceil(asking / largest), wanted // item_blocks)
                 grids[cell] = {"first_tile": tile_count, "query_blocks": query_blocks, "item_blocks": item_blocks}
                 tile_count += query_blocks * item_blocks
-        return cls(grids, tile_count, pairs)
+        tasks = min(tile_count, max(pairs // _PAIRS_PER_TASK, cores), _MOST_TASKS)
+        return cls(grids, tile_count, pairs, max(tasks, 1))
 
     def tiles(self, rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        """One side's rows, copied to every tile of their block, with a task for each tile."""
+        """One side's rows, copied to every tile of their block. A large tile gets a task of its own."""
         grid_type = "map<string,struct<first_tile:int,query_blocks:int,item_blocks:int>>"
         grid = F.try_element_at(F.from_json(F.lit(json.dumps(self.grids)), grid_type), F.col("cell").cast("string"))
         placed = rows.withColumn("grid", grid).selectExpr(
@@ -126,7 +208,7 @@ class _Layout:
             "CAST(grid.first_tile + query_block * grid.item_blocks + item_block AS INT) AS tile",
             *(f"{name} AS {name}" for name in rows.columns),
         )
-        return tiled.repartitionById(min(max(self.tile_count, 1), _MOST_TASKS), "tile").groupBy("tile")
+        return tiled.repartitionById(self.tasks, "tile").groupBy("tile")
 
 
 def _scalar_fields(side: DataFrame) -> StructType:
