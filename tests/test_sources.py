@@ -12,7 +12,7 @@ import pytest
 
 from tests.rows import tuples
 from vitaweave.jobs.intake import ingest_folder
-from vitaweave.session import shared_folder
+from vitaweave.session import session_settings, shared_folder
 from vitaweave.sources import store as store_module
 from vitaweave.sources.folder import DecodedPdf, list_folder
 from vitaweave.sources.listings import BOARD_HEADER, read_listings, write_listings
@@ -49,6 +49,22 @@ def test_a_named_run_is_written_once_and_an_unfinished_write_is_unseen(frame, st
     assert tuples(Tables(store.spark, store.folder)["things"]) == [(1, "a"), (2, "b")]
 
 
+def test_appends_are_merged_and_a_small_batch_reads_little_of_a_long_history(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "VERSIONS_PER_MERGE", 3)
+    history = store.table("history")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        for run in [*range(14), 0]:
+            history.append(spark.range(run, 14_000, 14, 1), f"run-{run}")
+    assert tuples(store.read("history")) == [(n,) for n in range(14_000)]
+    assert history.read(up_to=6).count() == 5000
+    assert len({path.rpartition("/")[0] for path in store.read("history").inputFiles()}) == 4
+
+    nearby = history.read_around(spark.range(700, 710), "id")
+    assert len(nearby.collect()) == 10
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4000
+
+
 def test_missing_and_mistyped_inputs_are_named(spark, frame, tmp_path):
     with pytest.raises(FileNotFoundError, match="cv_files, advice"):
         Tables(spark, str(tmp_path), cv_terms=frame("cv_terms")).require("cv_files", "cv_terms", "advice")
@@ -87,6 +103,24 @@ def test_files_without_a_needed_column_are_refused(spark, tmp_path):
         read_listings(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("broken", "reason"),
+    [
+        ("Cook,Cooks,Pans,surplus", "too_many_fields"),
+        ('"Cook,Cooks,Pans', "bad_quote"),
+        ('Cook,"Cooks,Pans\nBaker,"Bakes",Yeast', "bad_quote"),
+        ('Cook,Cooks,"Pans', "bad_quote"),
+    ],
+)
+def test_a_malformed_record_is_refused_rather_than_mended(spark, tmp_path, broken, reason):
+    sound = ['Clerk,Sorts 5" disks,SQL', "Short,lacks its last field", "", '"a ""b""","c,\nd",e']
+    (tmp_path / "a.csv").write_text("\n".join(["title,description,requiredSkills", *sound]))
+    assert read_listings(spark, str(tmp_path)).count() == 3
+    (tmp_path / "b.csv").write_text("\n".join(["title,description,requiredSkills", *sound, broken, "x,y,z", ""]))
+    with pytest.raises(ValueError, match=rf"b\.csv .*{reason}.*Cook"):
+        read_listings(spark, str(tmp_path))
+
+
 @pytest.fixture
 def cv_folder(tmp_path) -> Path:
     folder = tmp_path / "my cvs"
@@ -133,11 +167,30 @@ def test_ingest_reports_bad_files_and_resumes_without_decoding_twice(frame, stor
     assert calls.read_text() == "xx"
 
 
+def test_a_pdf_that_fails_half_way_leaves_no_rows(frame, store, cv_folder):
+    def decoder(content: bytes) -> DecodedPdf:
+        def words():
+            yield from ({"page_no": 0, "word": str(n)} for n in range(100_000))
+            content.decode()
+
+        return DecodedPdf([{"page_no": 0}], words())
+
+    listing = frame("cv_id long, file_name string", (1, "sub/é 1.PDF"), (2, "broken.pdf"))
+    assert tuples(ingest_folder(listing, str(cv_folder), store, decoder), "status") == [("failed",), ("ok",)]
+    assert tuples(store.read("cv_words").groupBy("cv_id").count()) == [(1, 100_000)]
+    assert store.read("decoded_files").filter("cv_id = 2 AND size(words) <= 2048").count() == 48
+
+
 def test_a_folder_or_a_single_file_can_be_listed(spark, cv_folder):
+    (cv_folder / ".old").mkdir()
+    for name in ("_john.txt", ".x.txt", ".old/b.txt"):
+        (cv_folder / name).write_text("hidden from Spark")
     listing, root = list_folder(spark, str(cv_folder))
-    assert tuples(listing, "file_name") == [("a.txt",), ("broken.pdf",), ("sub/é 1.PDF",)]
+    names = [name for (name,) in tuples(listing, "file_name")]
+    assert names == [".old/b.txt", ".x.txt", "_john.txt", "a.txt", "broken.pdf", "empty", "sub/é 1.PDF"]
     single, parent = list_folder(spark, str(cv_folder / "a.txt"))
     assert (tuples(single, "file_name"), parent) == ([("a.txt",)], root)
+    assert tuples(single) == tuples(listing.filter("file_name = 'a.txt'"))
 
 
 def test_the_pdf_adapter_maps_the_library_s_objects(monkeypatch):

@@ -1,14 +1,15 @@
 """Reading a folder of CV files, with a PDF decoder that the caller supplies.
 
-The work is driven by a listing, ``cv_id`` and ``file_name``, and each task opens its own files.
-So a resumed run touches only the files that are left, and empty or absent files get their row,
-which a ``binaryFile`` scan would not give them.
+The work is driven by a listing of ``cv_id``, ``file_name`` and perhaps ``uploaded_at``, and each task
+opens its own files. So a resumed run touches only the files that are left, and empty or absent files
+get their row, which a ``binaryFile`` scan would not give them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched, chain
+from functools import partial, reduce
+from itertools import batched, chain, groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -19,11 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitaweave.operators.extraction import extract_texts, is_pdf
+from vitaweave.session import materialize
 from vitaweave.sources.schemas import TABLES, ddl
 from vitaweave.sources.store import is_folder, matching_paths
 
 FILES_PER_TASK = 2_000
-_FILES_PER_BATCH = 32
+_BYTES_PER_BATCH = 1 << 20
 _ROWS_PER_PIECE = 2_048
 
 # Where a decoded file's parts go.
@@ -31,16 +33,20 @@ _TABLE_OF_PART = {"pages": "cv_pages", "words": "cv_words", "raster": "cv_raster
 _DECODED = {
     "cv_id": "bigint",
     "file_path": "string",
+    "uploaded_at": "timestamp",
     "content": "binary",
     "decode_error": "string",
     **{part: f"array<struct<{ddl(TABLES[table], ['cv_id'])}>>" for part, table in _TABLE_OF_PART.items()},
 }
 
-Rows = Iterable[Mapping[str, Any]] | pa.StructArray
+Rows = Iterable[Mapping[str, Any] | pa.StructArray]
 
 
 class DecodedPdf(NamedTuple):
-    """A PDF's rows for ``cv_pages``, ``cv_words`` and ``cv_raster`` without ``cv_id``, as dicts or Arrow structs."""
+    """A PDF's rows for ``cv_pages``, ``cv_words`` and ``cv_raster`` without ``cv_id``.
+
+    Each part yields dicts or arrays of structs, and is stored piece by piece as it does.
+    """
 
     pages: Rows
     words: Rows = ()
@@ -51,21 +57,38 @@ PdfDecoder = Callable[[bytes], DecodedPdf]
 
 
 def list_folder(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
-    """A listing of one file, or of the non-empty files in and below a folder, and the folder it is relative to.
+    """A listing of one file, or of every file in and below a folder, and the folder it is relative to.
 
-    Ids are hashed from path and modification time: a file keeps its id from run to run, and counts as
-    a new upload once it is edited.
+    Tasks list the folders, level by level; Spark's own listing would skip empty and hidden files. A
+    file's ``uploaded_at`` is its modification time, and its id is hashed from that and its path. So
+    it keeps its id from run to run, and counts as a new upload once it is edited.
     """
-    root = _qualified(spark, path)
+    root, start = _qualified(spark, path), ""
     if not is_folder(spark, root):
-        root = root.rpartition("/")[0]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    name = F.substr("path", F.lit(len(root) + 2))
-    return files.select(F.xxhash64("path", "modificationTime").alias("cv_id"), name.alias("file_name")), root
+        root, _, start = root.rpartition("/")
+    schema = StructType.fromDDL("file_name string, is_folder boolean, uploaded_at timestamp")
+    arrow_schema = to_arrow_schema(schema)
+
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = arrow_location(root)
+        below_root = fs.SubTreeFileSystem(base, file_system)
+        for name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+            for found in batched(below_root.get_file_info([start] if start else fs.FileSelector(name)), FILES_PER_TASK):
+                entries = ((info.path, info.type == fs.FileType.Directory, info.mtime) for info in found)
+                yield pa.record_batch(list(map(list, zip(*entries))), schema=arrow_schema)
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(start).alias("file_name")), []
+    while count := folders.count():
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        levels.append(materialize(folders.repartition(tasks, "file_name").mapInArrow(list_level, schema)))
+        folders = levels[-1].filter("is_folder").select("file_name")
+    files = reduce(DataFrame.union, levels).filter("NOT is_folder")
+    cv_id = F.xxhash64(F.concat(F.lit(f"{root}/"), "file_name"), F.date_trunc("millisecond", "uploaded_at"))
+    return files.select(cv_id.alias("cv_id"), "file_name", "uploaded_at"), root
 
 
 def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFrame:
-    """For each listed file a row with its ``file_path`` and plain ``content``, then a PDF's parts in pieces.
+    """For each listed file a row with its ``file_path`` and plain ``content``, after a PDF's parts in pieces.
 
     A file that is absent, forbidden or undecodable gets a ``decode_error`` and never stops the run.
     Trouble that is not the file's fault, such as a storage outage or a missing package, fails the
@@ -79,22 +102,30 @@ def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFr
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _FolderReader(root, decoder, arrow_schema)
-        for entries in batched(chain.from_iterable(batch.to_pylist() for batch in batches), _FILES_PER_BATCH):
-            yield pa.concat_batches([row for entry in entries for row in reader.rows_of(**entry)])
+        waiting, size = [], 0
+        for row in (row for batch in batches for entry in batch.to_pylist() for row in reader.rows_of(**entry)):
+            waiting.append(row)
+            if (size := size + row.nbytes) >= _BYTES_PER_BATCH:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
 
     tasks = max(spark.sparkContext.defaultParallelism, listing.count() // FILES_PER_TASK)
-    entries = listing.select("cv_id", "file_name", is_pdf(F.col("file_name")).alias("pdf"))
+    known = [name for name in ("cv_id", "file_name", "uploaded_at") if name in listing.columns]
+    entries = listing.select(*known, is_pdf(F.col("file_name")).alias("pdf"))
     return entries.repartition(tasks, "cv_id").mapInArrow(decode, schema)
 
 
 def decoded_tables(decoded: DataFrame) -> dict[str, DataFrame]:
     """The text, page, word-box, image, path and error tables held in the rows of :func:`decode_files`."""
-    tables = {table: decoded.select("cv_id", F.inline(part)) for part, table in _TABLE_OF_PART.items()}
     files = decoded.filter("file_path IS NOT NULL")
+    sound = decoded.join(files.filter("decode_error IS NOT NULL"), "cv_id", "left_anti")
+    tables = {table: sound.select("cv_id", F.inline(part)) for part, table in _TABLE_OF_PART.items()}
     return {
         **tables,
         "cv_texts": extract_texts(files, tables["cv_pages"]),
-        "cv_paths": files.select("cv_id", "file_path"),
+        "cv_paths": files.select("cv_id", "file_path", "uploaded_at"),
         "ingest_errors": files.selectExpr("cv_id", "file_path", "decode_error AS reason").dropna(),
     }
 
@@ -115,24 +146,26 @@ class _FolderReader:
         self._decoder = decoder
         self._schema = schema
 
-    def rows_of(self, cv_id: int, file_name: str, pdf: bool) -> list[pa.RecordBatch]:
-        """A file's own row, followed by its pieces if it is a sound PDF."""
+    def rows_of(self, cv_id: int, file_name: str, pdf: bool, **listed: Any) -> Iterator[pa.RecordBatch]:
+        """A PDF's pieces as far as they can be decoded, and then the file's own row."""
+        own_row = partial(self._row, cv_id, file_path=file_name, **listed)
 
-        def failure(error: Exception) -> list[pa.RecordBatch]:
-            return [self._row(cv_id, file_path=file_name, decode_error=f"{type(error).__name__}: {error}")]
+        def failure(error: Exception) -> pa.RecordBatch:
+            return own_row(decode_error=f"{type(error).__name__}: {error}")
 
         try:
             content = self._read(file_name)
         except (FileNotFoundError, PermissionError) as error:
-            return failure(error)
-        if not pdf:
-            return [self._row(cv_id, file_path=file_name, content=content)]
+            yield failure(error)
+            return
         try:
-            return [self._row(cv_id, file_path=file_name), *self._pieces(cv_id, self._decoder(content))]
+            if pdf:
+                yield from self._pieces(cv_id, self._decoder(content))
+            yield own_row(content=None if pdf else content)
         except ImportError:
             raise
         except Exception as error:
-            return failure(error)
+            yield failure(error)
 
     def _read(self, name: str) -> bytes:
         path = f"{self._root}/{name}"
@@ -148,14 +181,18 @@ class _FolderReader:
         """The parts in rows of bounded length, so that a huge PDF makes no huge row."""
         blank = self._row(cv_id)
         for part, rows in pdf._asdict().items():
-            field = self._schema.field(part)
-            structs = rows if isinstance(rows, pa.Array) else pa.array(rows, field.type.value_type)
-            if part == "pages" and not len(structs):
-                raise ValueError("the PDF has no pages")
-            for start in range(0, len(structs), _ROWS_PER_PIECE):
-                piece = structs.slice(start, _ROWS_PER_PIECE)
+            field, piece = self._schema.field(part), None
+            for piece in _in_pieces(rows, field.type.value_type):
                 listed = pa.ListArray.from_arrays([0, len(piece)], piece).cast(field.type)
                 yield blank.set_column(self._schema.get_field_index(part), field, listed)
+            if part == "pages" and piece is None:
+                raise ValueError("the PDF has no pages")
+
+
+def _in_pieces(rows: Rows, kind: pa.DataType) -> Iterator[pa.StructArray]:
+    for are_arrays, run in groupby(rows, lambda row: isinstance(row, pa.Array)):
+        for structs in run if are_arrays else (pa.array(dicts, kind) for dicts in batched(run, _ROWS_PER_PIECE)):
+            yield from (structs.slice(start, _ROWS_PER_PIECE) for start in range(0, len(structs), _ROWS_PER_PIECE))
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

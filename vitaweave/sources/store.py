@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,9 +22,11 @@ from vitaweave.session import concurrently, scratch_folder
 
 # After this many upserts a table is rewritten whole, which bounds the work of reading it.
 UPSERTS_BEFORE_REWRITE = 16
+# So many appends are merged into one version, and so many of those in turn, so a row is rewritten only a few times.
+VERSIONS_PER_MERGE = 16
 
 _COMPLETE = "_COMPLETE"
-_VERSION_NAME = re.compile(r"v(\d+)\.(replace|append|upsert)((?:-\w+)*)(?:\.([\w-]+))?")
+_VERSION_NAME = re.compile(r"v(\d+)\.(replace|append|upsert|merge)((?:-\w+)*)(?:\.([\w-]+))?")
 
 
 def _hadoop_path(spark: SparkSession, location: str):
@@ -48,7 +51,7 @@ def is_folder(spark: SparkSession, location: str) -> bool:
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table."""
+    """One write to a table. An upsert's ``key`` is its columns, and a merge's is what :attr:`merged` tells."""
 
     number: int
     mode: str
@@ -56,6 +59,11 @@ class Version:
     run: str | None
     path: str
 
+    @property
+    def merged(self) -> tuple[int, int]:
+        """How often the rows have been merged, and the first version whose rows these are."""
+        return tuple(map(int, self.key)) if self.mode == "merge" else (0, self.number)
+
 
 class Table:
     """A stored table that can be replaced, appended to or upserted into."""
@@ -64,10 +72,12 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema: StructType | None = None
+        # The table's one writer knows all versions after its first write, and needn't list them again.
+        self._written: list[Version] | None = None
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        return self._list(f"/{_COMPLETE}")
+        return self._written or self._list(f"/{_COMPLETE}")
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table's rows now, or as they were after version ``up_to``."""
@@ -94,6 +104,12 @@ class Table:
         """The table's rows; before the first write, no rows with the columns of ``like``."""
         return self.read() if self.versions() else like.limit(0)
 
+    def read_around(self, batch: DataFrame, key: str) -> DataFrame:
+        """:meth:`read_or_empty` within the batch's range of ``key``, for which the scan skips files and row groups."""
+        if not self.versions():
+            return batch.limit(0)
+        return self.read().filter(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that these versions wrote."""
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
@@ -112,7 +128,15 @@ class Table:
         return self._write(rows, "replace", run)
 
     def append(self, rows: DataFrame, run: str | None = None) -> DataFrame:
-        """Add ``rows`` to a table that is never upserted into."""
+        """Add ``rows`` to a table that is never upserted into.
+
+        Earlier appends are merged in the order of the first column, so that :meth:`read_around` skips most of them.
+        """
+        while len(last := self._live()[-VERSIONS_PER_MERGE:]) == VERSIONS_PER_MERGE:
+            tier, first = last[0].merged
+            if tier != last[-1].merged[0]:
+                break
+            self._write(self.rows_of(*last).orderBy(rows.columns[0]), f"merge-{tier + 1}-{first}", None)
         return self._write(rows, "append", run)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], run: str | None = None) -> DataFrame:
@@ -127,18 +151,19 @@ class Table:
 
     def add_version(self, write: Callable[[str], None], mode: str = "replace", run: str | None = None) -> Version:
         """Let ``write`` fill a new version folder and mark it complete, unless ``run`` has one already."""
-        if run is not None:
-            if not re.fullmatch(r"[\w-]+", run):
-                raise ValueError(f"A run name holds only letters, digits, '_' and '-', unlike {run!r}")
-            for version in self.versions():
-                if version.run == run:
-                    return version
-        number = max((attempt.number for attempt in self._list("")), default=0) + 1
-        folder = f"{self.path}/v{number:06d}.{mode}" + (f".{run}" if run else "")
+        if run is not None and not re.fullmatch(r"[\w-]+", run):
+            raise ValueError(f"A run name holds only letters, digits, '_' and '-', unlike {run!r}")
+        complete = self.versions()
+        for version in complete:
+            if run is not None and version.run == run:
+                return version
+        number = max((attempt.number for attempt in self._written or self._list("")), default=0) + 1
+        folder, self._written = f"{self.path}/v{number:06d}.{mode}" + (f".{run}" if run else ""), None
         write(folder)
         file_system, marker = _hadoop_path(self.spark, f"{folder}/{_COMPLETE}")
         file_system.createNewFile(marker)
-        return _version_at(folder)
+        self._written = [*complete, _version_at(folder)]
+        return self._written[-1]
 
     def _write(self, rows: DataFrame, mode: str, run: str | None) -> DataFrame:
         self._schema = rows.schema
@@ -151,7 +176,11 @@ class Table:
     def _live(self, up_to: int | None = None) -> list[Version]:
         versions = [version for version in self.versions() if up_to is None or version.number <= up_to]
         start = max((version.number for version in versions if version.mode == "replace"), default=0)
-        return [version for version in versions if version.number >= start]
+        live = []
+        for version in reversed(versions):
+            if start <= version.number < (live[-1].merged[1] if live else math.inf):
+                live.append(version)
+        return live[::-1]
 
 
 def _version_at(folder: str) -> Version | None:
