@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.rows import arrow_table
 from vitaweave.session import build_session, session_settings
 from vitaweave.sources.schemas import TABLES, ddl
-from vitaweave.sources.store import Store
+from vitaweave.sources.store import Store, Table
 from vitaweave.sources.tables import Tables
 
 # Tiny tables gain nothing from the optimizing compiler or from a large young generation.
@@ -34,6 +36,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -42,6 +46,27 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "results"))
 
 
+@pytest.fixture
+def stopping_after(monkeypatch):
+    """Gives a context in which a job stops right after it has written to the table of some name."""
+    add_version = Table.add_version
+
+    @contextmanager
+    def context(name: str):
+        def write_and_stop(table, *arguments, **options):
+            version = add_version(table, *arguments, **options)
+            if table.path.endswith(name):
+                raise InterruptedError("stopped by the test")
+            return version
+
+        stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test")
+        with monkeypatch.context() as patch, stopped:
+            patch.setattr(Table, "add_version", write_and_stop)
+            yield
+
+    return context
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from a table name or a schema, and rows as tuples or as dicts of the non-null values."""

@@ -5,33 +5,26 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.rows import day, page, record, tuples, upload
 from vitaweave import cli
-from vitaweave.sources.store import Table
+from vitaweave.jobs.matching import fit_shared_model, vectorize_cvs
+from vitaweave.sources.schemas import TABLES
+from vitaweave.sources.tables import Tables
 from vitaweave.streaming import applications, postings, uploads
 from vitaweave.streaming.runner import read_inbox
 
 
 @pytest.fixture
-def deliver(spark, frame, tmp_path, monkeypatch):
+def deliver(spark, frame, tmp_path, stopping_after):
     """Runs a job over two deliveries. The second stops right after its write to ``stop_after``, and is resumed."""
 
     def run(table: str, start, first: list, second: list, stop_after: str) -> None:
-        inbox, add_version = str(tmp_path / "inbox"), Table.add_version
-
-        def write_and_stop(self, *arguments, **options):
-            version = add_version(self, *arguments, **options)
-            if self.path.endswith(stop_after):
-                raise InterruptedError("stopped by the test")
-            return version
-
+        inbox = str(tmp_path / "inbox")
         frame(table, *first).coalesce(1).write.mode("append").parquet(inbox)
         start(read_inbox(spark, inbox, table)).awaitTermination()
         frame(table, *second).coalesce(1).write.mode("append").parquet(inbox)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patch.setattr(Table, "add_version", write_and_stop)
+        with stopping_after(stop_after):
             start(read_inbox(spark, inbox, table)).awaitTermination()
         start(read_inbox(spark, inbox, table)).awaitTermination()
 
@@ -110,3 +103,63 @@ def test_displaced_leaders_are_removed_and_pairs_count_once(deliver, tables, sto
         stop_after="scored_pairs",
     )
     assert tuples(store.read("applicant_leaders")) == [(7, 1, 2, pytest.approx(1.0), 2)]
+    assert tuples(store.read("set_aside_applications")) == [(99, 7, 1, "unknown CV")]
+
+
+def test_each_upload_is_scored_once(deliver, tables, store):
+    inputs = tables(cv_fields=[(2, "a@example.org")])
+    deliver(
+        "cv_files",
+        lambda stream: uploads.start_quality_scores(stream, inputs, store),
+        [upload(1, "some words")],
+        [upload(2, "more words"), upload(3, None)],
+        stop_after="upload_quality",
+    )
+    assert tuples(store.read("upload_quality"), "cv_id", "overall") == [(1, 40.0), (2, 52.5), (3, 0.0)]
+
+
+def test_each_feed_record_raises_its_alerts_once(deliver, tables, store):
+    inputs = tables(job_postings=[(0, 1, "cook java")], cv_files=[upload(1, "java"), upload(2, "cook")])
+    fit_shared_model(inputs, store)
+    vectorize_cvs(inputs, store)
+    deliver(
+        "job_feed",
+        lambda stream: postings.start_job_alerts(stream, store),
+        [record(1, "7,cook")],
+        [record(2, "8,java"), record(3, "9,unheard of")],
+        stop_after="job_alerts",
+    )
+    assert tuples(store.read("job_alerts"), "record_no", "job_id", "cv_id") == [(1, 7, 2), (2, 8, 1)]
+
+
+def test_running_streams_see_pages_cvs_and_postings_that_came_after_their_start(spark, frame, store, tmp_path):
+    def add(folder: str, table: str, *rows) -> None:
+        frame(table, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{folder}/{table}.parquet")
+
+    def arriving(table: str):
+        add("inbox", table)
+        return read_inbox(spark, f"{tmp_path}/inbox/{table}.parquet", table)
+
+    pdf = upload(1, None, file_path="new.pdf")
+    later = {"cv_pages": page(1, 0, "python"), "cv_files": pdf, "job_postings": (1, 7, "python")}
+    for table in later:
+        add("tables", table, *[(0, 6, "python cook")] * (table == "job_postings"))
+    inputs = Tables(spark, f"{tmp_path}/tables", **{name: frame(name) for name in TABLES if name not in later})
+    running = [
+        uploads.start_cv_matches(arriving("cv_files"), inputs.require(*later), store, every="1 second"),
+        uploads.start_quality_scores(arriving("cv_files"), inputs, store, every="1 second"),
+        applications.start_applicant_leaders(arriving("applications"), inputs, store, every="1 second"),
+    ]
+    try:
+        for table, row in later.items():
+            add("tables", table, row)
+        add("inbox", "cv_files", pdf)
+        add("inbox", "applications", (1, 1, 7, day(0)))
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert tuples(store.read("shortlists"), "cv_id", "job_id") == [(1, 6)]
+    assert tuples(store.read("upload_quality"), "language_score", "failed_steps") == [(100.0, "structure")]
+    assert tuples(store.read("applicant_leaders"), "job_id", "cv_id") == [(7, 1)]

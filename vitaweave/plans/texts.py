@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.operators.extraction import extract_texts
+from vitaweave.operators.skew import rows_for
 from vitaweave.session import materialize
 from vitaweave.sources.tables import Tables
 
@@ -35,3 +36,10 @@ def for_uploads(tables: Tables, uploads: DataFrame, *tool_tables: str) -> Tables
     }
     texts = materialize(extract_texts(uploads, narrowed["cv_pages"]))
     return tables.with_tables(cv_files=uploads, cv_texts=texts, **narrowed)
+
+
+def for_cvs(tables: Tables, rows: DataFrame) -> Tables:
+    """The inputs with the texts of just the CVs that ``rows`` name."""
+    if "cv_texts" in tables:
+        return tables.with_tables(cv_texts=materialize(rows_for(tables["cv_texts"], rows, "cv_id")))
+    return for_uploads(tables, materialize(rows_for(tables["cv_files"], rows, "cv_id")))

@@ -25,7 +25,8 @@ class Tables:
     def __init__(self, spark: SparkSession, *folders: str, **frames: DataFrame):
         self.spark = spark
         self._folders = folders
-        self._frames = frames
+        self._given = frames
+        self._frames = dict(frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -47,11 +48,17 @@ class Tables:
 
     def with_tables(self, **frames: DataFrame) -> Tables:
         """These inputs with some tables added or exchanged."""
-        return Tables(self.spark, *self._folders, **{**self._frames, **frames})
+        changed = Tables(self.spark, *self._folders, **self._given | frames)
+        changed._frames = self._frames | frames
+        return changed
+
+    def reopened(self) -> Tables:
+        """These inputs as their folders hold them now. An open table never sees the files that came after it."""
+        return Tables(self.spark, *self._folders, **self._given)
 
     def with_folder(self, folder: str) -> Tables:
         """These inputs with one more folder, which is searched first."""
-        return Tables(self.spark, folder, *self._folders, **self._frames)
+        return Tables(self.spark, folder, *self._folders, **self._given)
 
     def word_list(self, name: str) -> DataFrame:
         """One list of ``word_lists`` as a single column, ``entry``."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vitaweave.operators.applications import merge_leaders, resolve_applications, similarities
+from vitaweave.operators.applications import merge_leaders, resolve_applications, set_aside, similarities
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.skew import new_rows, rows_for
-from vitaweave.plans.matching import MatchPlan
-from vitaweave.plans.texts import with_texts
+from vitaweave.plans.matching import MatchPlan, posting_index
+from vitaweave.plans.texts import for_cvs
 from vitaweave.session import materialize
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -22,17 +22,23 @@ def start_applicant_leaders(
     """Keep each job's ``k`` best applicants and its applicant count in ``applicant_leaders``.
 
     A pair of CV and job is scored once and recorded in ``scored_pairs``. A batch's new pairs then
-    compete only with their jobs' standing leaders, however many applied before.
+    compete only with their jobs' standing leaders, however many applied before. Each batch sees the
+    CVs and postings as they are by then, and lists what it can't score in ``set_aside_applications``.
     """
-    plan = MatchPlan(with_texts(tables))
-    models, postings = plan.sides
-    scored, leaders = store.table("scored_pairs"), store.table("applicant_leaders")
+    scored, leaders, unscorable = map(store.table, ("scored_pairs", "applicant_leaders", "set_aside_applications"))
+    index, indexed_files = posting_index(tables), set(tables["job_postings"].inputFiles())
 
     def write_batch(batch: DataFrame, run: str) -> None:
-        unseen = new_rows(batch, scored.read_or_empty(batch), "cv_id", "job_id")
+        nonlocal index, indexed_files
+        now = tables.reopened()
+        if (files := set(now["job_postings"].inputFiles())) != indexed_files:
+            index, indexed_files = posting_index(now), files
+        plan = MatchPlan(for_cvs(now, batch), index)
+        unseen = new_rows(batch, scored.read_around(batch, "cv_id"), "cv_id", "job_id")
         resolved = materialize(resolve_applications(unseen, plan.postings, plan.texts))
-        sides = rows_for(models, resolved, "cv_id"), rows_for(postings, resolved, "row_pos")
-        new_scores = scored.append(similarities(resolved, *sides), run)
+        unscorable.append(set_aside(resolved), run)
+        models, postings = plan.sides
+        new_scores = scored.append(similarities(resolved, models, rows_for(postings, resolved, "row_pos")), run)
         standing = leaders.read_or_empty(new_scores.selectExpr("*", "1 AS leader_rank", "0L AS applicants"))
         leaders.upsert(merge_leaders(standing, new_scores, k), ["job_id"], run)
 
