@@ -16,7 +16,10 @@ def _delivered(name: str, table: DataFrame) -> DataFrame:
     """One row per CV in the table. Grouping by whole rows first spreads a very large CV over all tasks."""
     page_no = F.col("page_no")
     pages_absent = F.max(page_no).cast("bigint") + 1 - F.count_distinct(F.when(page_no >= 0, page_no))
-    return table.groupBy(*table.columns).count().groupBy("cv_id").agg(
+    # Bulky values are compared by a digest, so that no page or image is shuffled just to be counted.
+    bulky = [column for column, kind in table.dtypes if column == "text" or kind.startswith("array")]
+    digest = [F.unhex(F.md5(F.to_json(F.struct(*bulky))))] if bulky else []
+    return table.groupBy(*table.drop(*bulky).columns, *digest).count().groupBy("cv_id").agg(
         F.lit(name).alias("table_name"),
         F.sum("count").alias("rows"),
         F.sum(F.col("count") - 1).alias("repeats"),
