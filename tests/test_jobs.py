@@ -15,6 +15,7 @@ from vitaweave.operators.catalog import catalog_statistics
 from vitaweave.operators.language import LanguageSettings, clean_texts, with_snippets
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights, overall_scores, weight_sweep
+from vitaweave.operators.search import Search
 from vitaweave.session import materialize
 from vitaweave.sources.schemas import conform
 from vitaweave.sources.tables import Tables
@@ -152,6 +153,24 @@ def test_a_refresh_replaces_shortlists_once(tables, store):
     assert tuples(store.read("catalog_shortlists"), "cv_id", "job_id") == [(1, 2)]
     assert len(store.table("catalog_shortlists").versions()) == 2
 
+    more_cvs = tables(cv_files=[upload(1, "python"), upload(2, "cook")])
+    for k, wanted in ((1, [(1, 2), (2, 1)]), (2, [(1, 1), (1, 2), (2, 1), (2, 2)]), (1, [(1, 2), (2, 1)])):
+        catalog.refresh_shortlists(more_cvs, store, k)
+        assert tuples(store.read("catalog_shortlists"), "cv_id", "job_id") == wanted
+
+
+def test_a_stopped_merge_and_a_stopped_quality_update_resume(tables, store, stopping_after):
+    inputs = tables(job_feed=[record(1, "2,cook"), record(2, "x,bad")], cv_files=[upload(1, "Some text")])
+    catalog.start_catalog(inputs, store)
+    with stopping_after("job_catalog"):
+        catalog.merge_feed(inputs, store)
+    assert tuples(catalog.merge_feed(inputs, store), "job_id", "outcome") == [(2, "inserted")]
+    assert tuples(store.read("feed_quarantine"), "record_no") == [(2,)]
+
+    with stopping_after("scored_uploads"):
+        quality.update_quality_store(inputs, store)
+    assert tuples(quality.update_quality_store(inputs, store), "cv_id", "overall", "uploads") == [(1, 40.0, 1)]
+
 
 def test_outside_tools_feed_the_scorers_and_a_failing_text_stops_nothing(tables, store):
     inputs = tables(
@@ -194,3 +213,39 @@ def test_command_line_needs_only_a_listings_file_and_a_cv_folder(store, tmp_path
     assert tuples(store.read("quality_scores"), "overall") == [(75.0,)]
     with pytest.raises(SystemExit, match="cv_issues"):
         cli.main(["language", "--error-weight", "2", "--output", store.folder])
+
+
+def test_command_line_reports_on_matches_and_explains_stored_ones(store, tmp_path, monkeypatch):
+    files = {
+        "jobs.csv": "title,description,requiredSkills,experience\nBaker,Bread,Yeast;Rye,9+ years\nHelper,Bread,,\n",
+        "cv.txt": "Experience\nBaker of bread with yeast, 2020-2021",
+        "stop.txt": "\ufeffBaker\nyeast\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    places = ["--listings", str(tmp_path / "jobs.csv"), "--cvs", str(tmp_path / "cv.txt"), "--output", store.folder]
+    columns = "title", "cv_years", "factor", "matched", "missing"
+
+    cli.main(["match-report", "--k", "1", *places])
+    assert tuples(store.read("match_report"), *columns) == [("Helper", 1, 1, [], [])]
+    cli.main(["match-report", "--k", "1", "--no-by-experience", *places])
+    assert tuples(store.read("match_report"), *columns) == [("Baker", 1, 1, ["yeast"], ["rye"])]
+
+    places += ["--stop-words", str(tmp_path / "stop.txt")]
+    cli.main(["match", "--k", "1", *places])
+    monkeypatch.delattr(Search, "contenders")
+    cli.main(["explain", "--tables", store.folder, *places])
+    assert tuples(store.read("match_terms"), "row_pos", "term") == [(1, "bread")]
+
+
+def test_command_line_reviews_and_proofreads_a_cv_alone(store, tmp_path):
+    (tmp_path / "cv.txt").write_text("SKILLS\nwe bake bredd with zorp")
+    (tmp_path / "words.txt").write_text("We\nbake\nbread\nwith\n")
+    places = ["--cvs", str(tmp_path / "cv.txt"), "--output", store.folder]
+
+    cli.main(["review", *places])
+    review = tuples(store.read("cv_reviews"), "missing_sections", "overall", "spelling")
+    assert review == [("email, education, experience", 52.5, "no_lexicon")]
+    cli.main(["proofread", "--lexicon", f"en={tmp_path}/words.txt", "--extra-terms", "Zorp", *places])
+    assert tuples(store.read("proofreading_report"), "snippet", "col_no", "suggestions") == [("bredd", 9, "bread")]
+    assert tuples(store.read("unchecked_spelling")) == []

@@ -34,6 +34,12 @@ def test_query_equals_its_sql_on_odd_rows(results, odd_tables, name):
     assert_same_table(results[name].result(), odd_tables[1].table(name))
 
 
+def test_proofreading_equals_its_sql_but_for_the_wording(spark, odd_tables):
+    report = QUERIES["cv_proofread"](spark, odd_tables[0]).toArrow()
+    assert_same_table(report.drop_columns("message"), odd_tables[1].table("proofreading_findings"))
+    assert all(report["message"].to_pylist())
+
+
 @pytest.mark.parametrize("name", ["match_experience_weighted", "applicant_ranking", "similar_jobs", "match_by_skills"])
 def test_query_equals_its_sql_on_the_paths_for_large_inputs(spark, data_root, many_partitions, monkeypatch, name):
     monkeypatch.setattr(search, "BLOCK_ROWS", (32, 64))

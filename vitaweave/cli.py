@@ -24,6 +24,7 @@ from vitaweave.sources.pdf import decode_pdf
 from vitaweave.sources.schemas import conform, quoted
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
+from vitaweave.sources.word_files import with_word_files
 from vitaweave.streaming.applications import start_applicant_leaders
 from vitaweave.streaming.postings import start_job_alerts, start_live_catalog, start_skill_demand
 from vitaweave.streaming.runner import read_inbox
@@ -35,9 +36,15 @@ def _weights(text: str) -> Weights:
     return Weights(structure, language, presentation)
 
 
+def _lexicon(text: str) -> tuple[str, str]:
+    lang, path = text.split("=", 1)
+    return f"lexicon_{lang}", path
+
+
 # Options by the name of the job parameter or settings field that they fill. Left out, its default applies.
 OPTIONS = {
     "k": {"type": int, "help": "length of each shortlist"},
+    "by_experience": {"action": argparse.BooleanOptionalAction, "help": "mark down jobs that ask for more years"},
     "weights": {"type": _weights, "metavar": "S,L,P", "help": "shares of structure, language and presentation"},
     "vocabulary_size": {"type": int, "help": "number of terms to keep"},
     "skill_count": {"type": int, "help": "number of skills that get a column"},
@@ -62,11 +69,15 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "update-terms": (catalog.update_term_statistics, ()),
     "refresh": (catalog.refresh_shortlists, ("k",)),
     "match": (matching.match_cvs, ("k",)),
+    "match-report": (matching.report_matches, ("k", "by_experience")),
+    "explain": (matching.explain_shortlists, ("k",)),
     "fit-shared": (matching.fit_shared_model, ("vocabulary_size",)),
     "vectorize-postings": (matching.vectorize_postings, ()),
     "vectorize-cvs": (matching.vectorize_cvs, ()),
     "match-shared": (matching.match_with_shared_model, ("k",)),
     "match-latent": (learning.match_by_meaning, ("k",)),
+    "review": (quality.review_cvs, ("weights",)),
+    "proofread": (quality.proofread_cvs, LanguageSettings),
     "structure": (quality.score_structure, ()),
     "language": (quality.score_language, LanguageSettings),
     "language-report": (quality.report_language_errors, LanguageSettings),
@@ -117,6 +128,9 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--tables", action="append", default=[], metavar="DIR", help="folder of input tables")
     inputs.add_argument("--listings", metavar="CSV", help="CSV file or folder to take the postings from")
     inputs.add_argument("--cvs", metavar="PATH", help="CV file or folder to ingest into the output first")
+    inputs.add_argument("--stop-words", metavar="FILE", help="words to ignore in matching, one per line")
+    lexicon = {"type": _lexicon, "action": "append", "default": [], "metavar": "LANG=FILE"}
+    inputs.add_argument("--lexicon", **lexicon, help="correct words of a language, one per line")
 
     parser = argparse.ArgumentParser("vitaweave", description="Score CVs and match them to job postings.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -146,7 +160,8 @@ def _inputs(arguments: argparse.Namespace, store: Store) -> Tables:
         ingested = Store(spark, f"{store.folder}/ingested")
         intake.ingest_folder(*list_folder(spark, arguments.cvs), ingested, decode_pdf)
         tables = tables.with_folder(ingested.folder)
-    return with_defaults(tables)
+    stop_words = {"stop": arguments.stop_words} if arguments.stop_words else {}
+    return with_word_files(with_defaults(tables), **stop_words, **dict(arguments.lexicon))
 
 
 def run(arguments: argparse.Namespace) -> DataFrame:
@@ -171,7 +186,9 @@ def run(arguments: argparse.Namespace) -> DataFrame:
     if isinstance(options, type):
         given = {"settings": options(**given)}
     result = job(tables, store, **given)
-    return tables["cv_paths"].join(result, "cv_id") if arguments.cvs and "cv_id" in result.columns else result
+    if arguments.cvs and "cv_id" in result.columns:
+        return tables["cv_paths"].select("cv_id", "file_path").join(result, "cv_id")
+    return result
 
 
 def _preview(result: DataFrame, rows: int, width: int = 100) -> None:

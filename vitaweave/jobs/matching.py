@@ -8,9 +8,10 @@ from vitaweave.operators import matching
 from vitaweave.operators.extraction import problem_files, readable
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.search import check_k
+from vitaweave.operators.skills import skill_gaps
 from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, pack, posting_documents
 from vitaweave.plans.matching import MatchPlan
-from vitaweave.plans.texts import cv_texts
+from vitaweave.plans.texts import cv_texts, with_texts
 from vitaweave.session import materialize_all
 from vitaweave.sources.schemas import require_columns
 from vitaweave.sources.store import Store
@@ -26,6 +27,32 @@ def match_cvs(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFr
     return stored["shortlists"]
 
 
+def report_matches(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH, by_experience: bool = True) -> DataFrame:
+    """Find each CV's ``k`` best postings, weighted by experience, with the skills that it has and lacks.
+
+    Writes ``match_report`` and ``unreadable_cvs``. Without the weighting, the ranking is that of :func:`match_cvs`.
+    """
+    check_k(k)
+    plan = MatchPlan(with_texts(tables))
+    report = plan.report(k, by_experience)
+    return store.write_all(match_report=report, unreadable_cvs=problem_files(plan.texts))["match_report"]
+
+
+def explain_shortlists(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFrame:
+    """Explain the stored ``shortlists`` of a match run without searching again.
+
+    Writes ``match_terms``, ``match_skills`` and ``skill_gaps``.
+    """
+    plan = MatchPlan(with_texts(tables.require("shortlists")))
+    matches = plan.known_shortlists(k)
+    stored = store.write_all(
+        match_terms=lambda: matching.explain_matches(matches, *plan.sides),
+        match_skills=lambda: plan.with_skill_overlap(matches),
+    )
+    store.write("skill_gaps", skill_gaps(stored["match_skills"]))
+    return stored["match_terms"]
+
+
 def fit_shared_model(tables: Tables, store: Store, vocabulary_size: int = MATCH_VOCABULARY_SIZE) -> DataFrame:
     """Fit the shared model on the postings. Writes ``shared_vocabulary`` and ``shared_stop_words``."""
     tables.require("job_postings", "word_lists")

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from vitaweave.operators import language, presentation, quality, structure
+from vitaweave.operators import language, presentation, proofing, quality, structure
 from vitaweave.operators.extraction import problem_files
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
 from vitaweave.operators.skew import new_rows, rows_for
 from vitaweave.plans.feedback import feedback_reports
-from vitaweave.plans.quality import QUALITY_INPUTS, QualityPlan, TextOnlyQualityPlan, presentation_scores
+from vitaweave.plans.quality import (
+    QUALITY_INPUTS,
+    QualityPlan,
+    StandaloneQualityPlan,
+    TextOnlyQualityPlan,
+    lexicons,
+    presentation_scores,
+)
 from vitaweave.plans.texts import cv_texts, for_uploads
 from vitaweave.session import materialize
 from vitaweave.sources.store import Store
@@ -66,22 +75,56 @@ def score_quality(tables: Tables, store: Store, weights: Weights = Weights()) ->
 def score_quality_from_text(tables: Tables, store: Store, weights: Weights = Weights()) -> DataFrame:
     """Score quality with the built-in parser, tagger and checker in place of outside ones.
 
-    Writes their findings as ``cv_fields``, ``cv_terms`` and ``cv_issues``, and the score tables of
-    :func:`score_quality`.
+    Writes their findings as ``cv_fields``, ``cv_terms`` and ``cv_issues``, the score tables of
+    :func:`score_quality`, and ``unchecked_spelling``, the CVs whose language score ignores spelling.
     """
     tables.require(*PDF_TABLES, "job_postings", "word_lists")
-    return _write_scores(TextOnlyQualityPlan(tables, keep=store.write), store, weights)
+    plan = TextOnlyQualityPlan(tables, keep=store.write)
+    return _write_scores(plan, store, weights, unchecked_spelling=plan.unchecked_spelling)
+
+
+def review_cvs(tables: Tables, store: Store, weights: Weights = Weights()) -> DataFrame:
+    """Score CVs on their own, without postings or outside tools, and say whose spelling went unchecked.
+
+    Writes ``cv_reviews`` and the tables of :func:`score_quality_from_text`.
+    """
+    plan = StandaloneQualityPlan(tables.require(*PDF_TABLES, "word_lists"), keep=store.write)
+    reviews = _write_scores(plan, store, weights, unchecked_spelling=plan.unchecked_spelling)
+    added = {"structure_scores": "missing_sections", "language_scores": "error_count", "unchecked_spelling": "spelling"}
+    for table, column in added.items():
+        reviews = reviews.join(store.read(table).select("cv_id", column), "cv_id", "left")
+    reviews = reviews.fillna({"missing_sections": ", ".join(structure.SECTION_FIELDS), "spelling": "checked"})
+    scores = "structure_score", "error_count", "language_score", "presentation_score", "overall"
+    return store.write("cv_reviews", reviews.select("cv_id", "missing_sections", *scores, "spelling"))
+
 
+def proofread_cvs(tables: Tables, store: Store, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
+    """Proofread CVs with the built-in checker, and suggest corrections.
 
-def _write_scores(plan: QualityPlan, store: Store, weights: Weights) -> DataFrame:
+    Writes ``proofreading_report``, ``language_scores``, ``unchecked_spelling``, ``cv_terms`` and ``cv_issues``.
+    """
+    plan = TextOnlyQualityPlan(tables.require("word_lists"), store.write, settings)
+    errors = materialize(plan.errors())
+    corrected = materialize(proofing.with_corrections(errors, plan.languages, lexicons(tables)))
+    report = language.error_report(corrected, plan.clean, "error_offset", "snippet")
+    place = "cv_id", "error_no", "error_offset", "line_no", "col_no"
+    finding = "rule_id", "issue_type", "snippet", "source_line", "carets", "message", "suggestions"
+    return store.write_all(
+        proofreading_report=report.select(*place, *finding),
+        language_scores=language.language_scores(plan.clean, errors, settings),
+        unchecked_spelling=plan.unchecked_spelling,
+    )["proofreading_report"]
+
+
+def _write_scores(plan: QualityPlan, store: Store, weights: Weights, **reports: Callable[[], DataFrame]) -> DataFrame:
     components = store.write_all(
         structure_scores=plan.structure_scores,
         language_scores=plan.language_scores,
         presentation_scores=plan.presentation_scores,
     )
-    scores = quality.overall_scores(plan.texts, *components.values(), weights)
-    failures = quality.failure_reasons(scores, plan.texts)
-    return store.write_all(quality_scores=scores, failed_steps=failures)["quality_scores"]
+    scores = store.write("quality_scores", quality.overall_scores(plan.texts, *components.values(), weights))
+    store.write_all(failed_steps=quality.failure_reasons(scores, plan.texts), **reports)
+    return scores
 
 
 def update_quality_store(tables: Tables, store: Store, weights: Weights = Weights()) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import materialize
+from vitaweave.session import stage
+
+# A further hop is one join, far less than a further pass.
+_HOPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so a long chain takes a logarithmic number of passes, and a hub's neighbours are only ever
     reduced by ``min``.
     """
-    links = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").filter("high != low")
-    links = materialize(links.distinct())
+    links = stage(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").filter("high != low").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = stage(_large_star(stage(_small_star(links))))
     return links.selectExpr("high AS node", "low AS root")
 
 
@@ -28,9 +30,11 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours on to its lowest one."""
-    moved = lookup_join(links, _lowest_neighbours(links, "low"), "low", "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    """Hand each node's higher neighbours on to its lowest one, and from there on again."""
+    lowest = _lowest_neighbours(links, "low")
+    for _ in range(_HOPS):
+        links = lookup_join(links, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return links.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -43,4 +47,4 @@ def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
     unsettled = F.max("has_lower") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).filter("unsettled").isEmpty()
+    return not ends.groupBy("node").agg(unsettled.alias("unsettled")).filter("unsettled").count()

@@ -42,16 +42,27 @@ def split_sections(cvs: DataFrame, headings: DataFrame) -> DataFrame:
     )
 
 
+def stated_years(text: Column | str) -> Column:
+    """The largest figure written like "7+ years" or "7 ans"; null without one."""
+    return F.array_max(find_all(text, _YEARS, 1).cast("array<int>"))
+
+
+def listed_skills(sections: DataFrame) -> DataFrame:
+    """``cv_id, skills``: the distinct lines under a CV's skills headings, for when no postings name the skills."""
+    lines = F.array_distinct(F.sort_array(F.flatten(F.collect_list(F.split("body", "\n")))))
+    return sections.filter("section = 'skills' AND line_count > 0").groupBy("cv_id").agg(lines.alias("skills"))
+
+
 def extract_fields(cvs: DataFrame, sections: DataFrame, degrees: DataFrame, cv_skills: DataFrame) -> DataFrame:
     """``cv_id, email, degree, years, education_lines, experience_lines, skills`` for every CV.
 
-    The e-mail address and the degree are the first in the text, and ``years`` is the largest
-    figure written like "7+ years" or "7 ans". ``education`` and ``experience`` list those sections' bodies.
+    The e-mail address and the degree are the first in the text. ``education`` and ``experience``
+    list those sections' bodies.
     """
     patterns = cvs.select(
         "cv_id",
         F.regexp_substr("text", F.lit(_EMAIL)).alias("email"),
-        F.array_max(find_all("text", _YEARS, 1).cast("array<int>")).alias("years"),
+        stated_years("text").alias("years"),
     )
     first_degree = (
         cvs.select("cv_id", F.posexplode(words("text")).alias("position", "word"))

@@ -127,9 +127,7 @@ def language_scores(clean: DataFrame, errors: DataFrame, settings: LanguageSetti
 
 def _lines_by_passage(clean: DataFrame) -> DataFrame:
     """Each line with its number and extent, closing LF included, once per passage that it reaches into."""
-    lines = clean.repartition("cv_id").select(
-        "cv_id", F.posexplode(F.split("clean_text", "\n")).alias("lines_before", "source_line")
-    )
+    lines = clean.select("cv_id", F.posexplode(F.split("clean_text", "\n")).alias("lines_before", "source_line"))
     so_far = Window.partitionBy("cv_id").orderBy("lines_before").rowsBetween(Window.unboundedPreceding, 0)
     passages = F.expr(f"sequence(line_start div {_PASSAGE_LENGTH}, line_end div {_PASSAGE_LENGTH})")
     return (
@@ -140,15 +138,20 @@ def _lines_by_passage(clean: DataFrame) -> DataFrame:
     )
 
 
-def error_report(errors: DataFrame, clean: DataFrame) -> DataFrame:
-    """The counted errors in reading order, each with line, column, underlined source line and suggestions."""
-    numbered = number_rows(errors, ["cv_id"], ["error_offset", "issue_no"], "error_no")
+def error_report(errors: DataFrame, clean: DataFrame, *also: str) -> DataFrame:
+    """The counted errors in reading order, each with line, column, underlined source line and suggestions.
+
+    ``also`` names further columns to keep. ``errors`` is read more than once.
+    """
     # An offset past the end belongs to the last line.
-    anchored = numbered.withColumn("anchor", F.least("error_offset", "text_length"))
+    anchored = errors.withColumn("anchor", F.least("error_offset", "text_length"))
     placed = anchored.withColumns({"passage_no": F.expr(f"anchor div {_PASSAGE_LENGTH}"), "salt": _salt()})
     passage_key = ["cv_id", "passage_no", "salt"]
-    lines = _lines_by_passage(clean).join(placed.select(*passage_key).distinct(), ["cv_id", "passage_no"])
-    located = placed.join(lines, passage_key).filter("anchor BETWEEN line_start AND line_end")
+    faulty = clean.join(errors.select("cv_id").distinct().hint("merge"), "cv_id", "left_semi")
+    lines = _lines_by_passage(faulty).join(placed.select(*passage_key).distinct(), ["cv_id", "passage_no"])
+    unused = {"context", "snippet", "term", "verdict"}.difference(also)
+    numbered = number_rows(placed.drop(*unused), ["cv_id"], ["error_offset", "issue_no"], "error_no")
+    located = numbered.join(lines, passage_key).filter("anchor BETWEEN line_start AND line_end")
 
     indent = (F.col("error_offset") - F.col("line_start")).cast("int")
     carets = F.concat(F.repeat(F.lit(" "), indent), F.repeat(F.lit("^"), F.greatest("error_length", F.lit(1))))
@@ -165,6 +168,7 @@ def error_report(errors: DataFrame, clean: DataFrame) -> DataFrame:
         or_empty("message").alias("message"),
         F.coalesce(F.nullif(suggestions, F.lit("")), F.lit(NO_SUGGESTIONS)).alias("suggestions"),
         or_empty("issue_type").alias("issue_type"),
+        *also,
     )
 
 

@@ -36,6 +36,9 @@ DIMENSIONS = {
     "PageLength": "page_length",
     "ATS": "ats",
 }
+# In points: a lower word box can't be read, and a wider gap parts two columns.
+TINY_BELOW = 4.0
+COLUMN_GAP = 24.0
 
 
 @dataclass(frozen=True)
@@ -181,7 +184,7 @@ def most_needed_advice(scores: DataFrame, advice: DataFrame) -> DataFrame:
     return _advised(scores, F.array(F.array_min(_dimension_scores())), advice)
 
 
-def layout_risks(words: DataFrame, tiny_below: float = 4.0, column_gap: float = 24.0) -> DataFrame:
+def layout_risks(words: DataFrame, tiny_below: float = TINY_BELOW, column_gap: float = COLUMN_GAP) -> DataFrame:
     """Per page, the signs of hidden keywords (tiny words) and of side-by-side columns (split lines)."""
     page = ["cv_id", "page_no"]
     tiny_word = F.when(F.col("y_bottom") - F.col("y_top") < tiny_below, F.col("word"))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from vitaweave.functions.characters import WORD, WORD_END, WORD_START
 from vitaweave.functions.text import find_all
 from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.skew import lookup_join
 from vitaweave.sources.schemas import conform
 
 MAX_EDITS = 2
+SPELLING_RULE = "SPELLING"
 
 _CHECKED_WORD = r"\p{L}{2,}"
 
@@ -102,6 +104,13 @@ def detect_languages(clean: DataFrame, lexicons: DataFrame) -> DataFrame:
     return best.select("cv_id", "leader.lang", F.zeroifnull("leader.words").alias("hits"), "checked_words")
 
 
+def spelling_coverage(uploads: DataFrame, languages: DataFrame) -> DataFrame:
+    """``cv_id, spelling`` for every upload: ``checked``, or why not: ``unreadable``, ``no_words`` or ``no_lexicon``."""
+    words = F.col("checked_words")
+    reason = F.when(words.isNull(), "unreadable").when(words == 0, "no_words").when(F.isnull("lang"), "no_lexicon")
+    return uploads.join(languages, "cv_id", "left").select("cv_id", reason.otherwise("checked").alias("spelling"))
+
+
 def spelling_issues(clean: DataFrame, languages: DataFrame, lexicons: DataFrame) -> DataFrame:
     """``cv_id, error_offset, error_length, word, lang`` for each word that the CV's lexicon lacks."""
     known_language = languages.filter("lang IS NOT NULL").select("cv_id", "lang")
@@ -142,11 +151,20 @@ def suggest_spellings(misspelt: DataFrame, lexicons: DataFrame, count: int = 5)
     return best.select("lang", "word", "suggestion_rank", "suggestion", "distance")
 
 
+def with_corrections(errors: DataFrame, languages: DataFrame, lexicons: DataFrame) -> DataFrame:
+    """The errors with the nearest lexicon entries as the ``replacements`` of each misspelt ``term``."""
+    word = F.when(F.col("rule_id") == SPELLING_RULE, F.col("term"))
+    worded = errors.drop("replacements").join(languages.select("cv_id", "lang"), "cv_id").withColumn("word", word)
+    in_order = F.sort_array(F.collect_list(F.struct("suggestion_rank", "suggestion")))["suggestion"]
+    nearest = suggest_spellings(worded, lexicons).groupBy("lang", "word").agg(in_order.alias("replacements"))
+    return lookup_join(worded, nearest, ["lang", "word"], "left").select(*errors.columns)
+
+
 def as_issue_table(misspelt: DataFrame, slips: DataFrame) -> DataFrame:
     """Spelling and rule findings together in the shape of ``cv_issues``, numbered in reading order."""
     spelling = misspelt.selectExpr(
         "cv_id",
-        "'UNKNOWN_WORD' AS rule_id",
+        f"'{SPELLING_RULE}' AS rule_id",
         "'misspelling' AS issue_type",
         "'The lexicon lacks this word.' AS message",
         "error_offset",

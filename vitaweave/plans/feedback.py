@@ -36,6 +36,6 @@ def feedback_reports(tables: Tables, weights: Weights = Weights()) -> DataFrame:
 
 
 def _best_jobs(plan: MatchPlan) -> DataFrame:
-    return plan.with_skill_overlap(plan.shortlists(k=1)).selectExpr(
+    return plan.with_skill_overlap(plan.known_shortlists(k=1)).selectExpr(
         "cv_id", "row_pos AS best_row_pos", "title AS best_title", "score AS best_score", "missing AS missing_skills"
     )

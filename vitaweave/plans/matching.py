@@ -5,12 +5,16 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitaweave.operators import applications, matching, skills
 from vitaweave.operators.extraction import readable
+from vitaweave.operators.fields import stated_years
 from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.personal import PostingIndex
+from vitaweave.operators.postings import requirements
 from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, posting_documents
+from vitaweave.plans.quality import worked_years
 from vitaweave.plans.texts import cv_texts
 from vitaweave.session import concurrently, materialize, materialize_all
 from vitaweave.sources.tables import Tables
@@ -49,6 +53,35 @@ class MatchPlan:
         """Each CV's ``k`` best postings, with job id and title."""
         return matching.with_posting_details(self.matches(k), self.postings, "job_id", "title")
 
+    def known_shortlists(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
+        """The first ``k`` places of the table ``shortlists``, which a match run writes; without it, a new search."""
+        if "shortlists" in self.tables:
+            return self.tables["shortlists"].filter(F.col("match_rank") <= k)
+        return self.shortlists(k)
+
+    def cv_years(self) -> DataFrame:
+        """``cv_id, years``: the experience that each readable CV states, or else that of its dated periods."""
+        stated = readable(self.texts).select("cv_id", stated_years("text").alias("stated"))
+        return stated.join(worked_years(self.tables), "cv_id").selectExpr("cv_id", "nvl(stated, worked_years) AS years")
+
+    def report(self, k: int = SHORTLIST_LENGTH, by_experience: bool = True) -> DataFrame:
+        """Each CV's best postings with its experience and skills beside theirs, from postings and texts alone."""
+        years, cv_skills, sides = concurrently(
+            self.tables.spark,
+            lambda: materialize(self.cv_years()),
+            lambda: materialize(self.cv_skills()),
+            lambda: self.sides,
+        )
+        weighing = years if by_experience else years.limit(0)
+        matches = matching.best_postings_for_experience(*sides, weighing, requirements(self.postings), k)
+        overlap = skills.skill_overlap(matches, skills.required_skills(self.postings), cv_skills)
+        described = overlap.join(years, "cv_id").join(cv_skills, "cv_id", "left")
+        return described.join(self.postings.select("row_pos", "job_id", "title"), "row_pos").selectExpr(
+            *("cv_id", "match_rank", "row_pos", "job_id", "title"),
+            *("similarity", "years AS cv_years", "factor", "score"),
+            *("nvl(skills, array()) AS cv_skills", "required", "matched", "missing", "skill_share"),
+        )
+
     def with_skill_overlap(self, matches: DataFrame) -> DataFrame:
         """The matches with the required skills that the CV has and lacks."""
         return skills.skill_overlap(matches, skills.required_skills(self.postings), self.cv_skills())

@@ -12,12 +12,15 @@ from vitaweave.operators.extraction import decoded_pdfs, intact, readable
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
+from vitaweave.operators.work_history import work_history
 from vitaweave.plans.texts import cv_texts, with_texts
 from vitaweave.session import concurrently, materialize
 from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
 QUALITY_INPUTS = (*TOOL_TABLES, "word_lists")
 
+Keep = Callable[[str, DataFrame], DataFrame]
+
 
 class QualityPlan:
     """Quality scoring from the tables that a parser, a tagger and a grammar checker delivered."""
@@ -79,10 +82,19 @@ class QualityPlan:
 class TextOnlyQualityPlan(QualityPlan):
     """Quality scoring by the built-in detectors. ``keep`` stores each table of findings and returns it."""
 
-    def __init__(self, tables: Tables, keep: Callable[[str, DataFrame], DataFrame]):
-        super().__init__(tables)
+    def __init__(self, tables: Tables, keep: Keep, settings: LanguageSettings = LanguageSettings()):
+        super().__init__(tables, settings)
         self._keep = keep
 
+    @cached_property
+    def languages(self) -> DataFrame:
+        """The language in which each intact CV is spell-checked, if any."""
+        return materialize(proofing.detect_languages(self.clean, lexicons(self.tables)))
+
+    def unchecked_spelling(self) -> DataFrame:
+        """``cv_id, spelling``: the uploads whose spelling went unchecked, and why."""
+        return proofing.spelling_coverage(self.texts, self.languages).filter("spelling != 'checked'")
+
     def parsed_fields(self) -> DataFrame:
         return self._keep("cv_fields", fields.as_parsed_fields(extracted_fields(self.tables)))
 
@@ -91,8 +103,18 @@ class TextOnlyQualityPlan(QualityPlan):
         return self._keep("cv_terms", found.selectExpr("cv_id", "term", "'PROPN' AS term_kind"))
 
     def issues(self) -> DataFrame:
-        found = proofing.as_issue_table(misspellings(self.tables, self.clean), proofing.rule_issues(self.clean))
-        return self._keep("cv_issues", found)
+        misspelt = proofing.spelling_issues(self.clean, self.languages, lexicons(self.tables))
+        return self._keep("cv_issues", proofing.as_issue_table(misspelt, proofing.rule_issues(self.clean)))
+
+
+class StandaloneQualityPlan(TextOnlyQualityPlan):
+    """The same without postings: a CV has skills if it lists any under a heading."""
+
+    def parsed_fields(self) -> DataFrame:
+        split = materialize(sections(self.tables))
+        degrees, cv_skills = self.tables.word_list("degree"), fields.listed_skills(split)
+        extracted = fields.extract_fields(readable(self.texts), split, degrees, cv_skills)
+        return self._keep("cv_fields", fields.as_parsed_fields(extracted))
 
 
 def presentation_scores(tables: Tables, settings: PresentationSettings = PresentationSettings()) -> DataFrame:
@@ -102,12 +124,22 @@ def presentation_scores(tables: Tables, settings: PresentationSettings = Present
     return presentation.presentation_scores(decoded_pdfs(cv_texts(tables)), *decoded, settings)
 
 
+def sections(tables: Tables) -> DataFrame:
+    """Every readable CV, split at its headings."""
+    return fields.split_sections(readable(cv_texts(tables)), tables.word_list_family("heading_", "section"))
+
+
 def extracted_fields(tables: Tables) -> DataFrame:
     """What the built-in parser finds in every readable CV."""
-    cvs = readable(with_texts(tables)["cv_texts"])
-    sections = fields.split_sections(cvs, tables.word_list_family("heading_", "section"))
+    tables = with_texts(tables)
+    cvs = readable(tables["cv_texts"])
     cv_skills = skills.skill_lists(skills.detect_skills(cvs, tables["job_postings"]))
-    return fields.extract_fields(cvs, sections, tables.word_list("degree"), cv_skills)
+    return fields.extract_fields(cvs, sections(tables), tables.word_list("degree"), cv_skills)
+
+
+def worked_years(tables: Tables) -> DataFrame:
+    """Every readable CV's dated periods of work. CVs from a folder count as uploaded when they were last modified."""
+    return work_history(sections(tables), tables["cv_paths" if "cv_paths" in tables else "cv_files"])
 
 
 def lexicons(tables: Tables) -> DataFrame:

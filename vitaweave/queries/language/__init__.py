@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.functions import text
-from vitaweave.jobs.quality import report_language_errors, score_language
+from vitaweave.jobs.quality import proofread_cvs, report_language_errors, score_language
 from vitaweave.operators import language, names, proofing
 from vitaweave.operators.extraction import intact
 from vitaweave.operators.skills import per_skill
@@ -82,6 +82,11 @@ def language_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_language_errors(Tables(spark, data_dir), Store.scratch(spark))
 
 
+def cv_proofread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each error that the built-in checker finds, in reading order, with its place and corrections."""
+    return proofread_cvs(Tables(spark, data_dir), Store.scratch(spark))
+
+
 def issue_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each grammar rule fires and how many CVs it costs points, for tuning the ignored rules."""
     findings = _plan(spark, data_dir).triage().select("cv_id", "rule_id", "term", "verdict")

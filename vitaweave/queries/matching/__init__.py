@@ -1,4 +1,7 @@
-"""Matching CVs and postings, in both directions and by several measures."""
+"""Matching CVs and postings, in both directions and by several measures.
+
+The queries that follow up on the top matches take them from a table ``shortlists`` if the folder has one.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,11 @@ def match_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.match_cvs(Tables(spark, data_dir), Store.scratch(spark))
 
 
+def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's five best postings weighted by the experience in its text, with both sides' skills."""
+    return jobs.report_matches(Tables(spark, data_dir), Store.scratch(spark))
+
+
 def match_top_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's five best vacancies: only the newest posting of a group of reposts competes."""
     plan = MatchPlan(Tables(spark, data_dir))
@@ -44,13 +52,13 @@ def per_cv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms behind each top match, and what each adds to the score."""
     plan = MatchPlan(Tables(spark, data_dir))
-    return matching.explain_matches(materialize(plan.matches()), *plan.sides)
+    return matching.explain_matches(materialize(plan.known_shortlists()), *plan.sides)
 
 
 def match_skill_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required skills that a CV has and lacks for each of its top matches."""
     plan = MatchPlan(with_texts(Tables(spark, data_dir)))
-    return plan.with_skill_overlap(plan.matches().drop("score"))
+    return plan.with_skill_overlap(plan.known_shortlists().select("cv_id", "match_rank", "row_pos"))
 
 
 def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +76,7 @@ def match_experience_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each posting is recommended, if ever, and how often those CVs applied."""
     plan = MatchPlan(Tables(spark, data_dir))
-    return matching.posting_exposure(plan.postings, plan.shortlists(), plan.tables["applications"])
+    return matching.posting_exposure(plan.postings, plan.known_shortlists(), plan.tables["applications"])
 
 
 def match_by_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitaweave.jobs.quality import score_presentation
 from vitaweave.operators import presentation
 from vitaweave.operators.extraction import decoded_pdfs, readable
+from vitaweave.operators.reading_order import reading_order
 from vitaweave.plans.quality import presentation_scores
 from vitaweave.plans.texts import cv_texts
 from vitaweave.sources.store import Store
@@ -70,3 +71,8 @@ def presentation_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def ats_layout_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hidden words and side-by-side columns on each page, which mislead applicant-tracking software."""
     return presentation.layout_risks(Tables(spark, data_dir)["cv_words"])
+
+
+def cv_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's visible text, column by column."""
+    return reading_order(Tables(spark, data_dir)["cv_words"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitaweave.jobs import quality as jobs
 from vitaweave.operators import quality
 from vitaweave.plans.quality import QualityPlan
+from vitaweave.plans.versions import revision_changes
 from vitaweave.queries.runs import earlier_and_later
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -31,6 +32,11 @@ def quality_score_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("cv_id", "structure_score", "error_count", "language_score", "presentation_score", "overall")
 
 
+def cv_standalone_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload's quality from the CV alone, and whether its spelling could be checked."""
+    return jobs.review_cvs(Tables(spark, data_dir), Store.scratch(spark))
+
+
 def quality_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current score of every file path, after storing the uploads in two runs."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
@@ -57,6 +63,11 @@ def quality_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.revisions(plan.overall_scores(), plan.tables["cv_files"])
 
 
+def cv_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills, sections and errors that each re-upload added or removed."""
+    return revision_changes(Tables(spark, data_dir))
+
+
 def cv_feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report per upload: its quality, what to fix first, its best job and the skills to add."""
     return jobs.write_feedback(Tables(spark, data_dir), Store.scratch(spark))

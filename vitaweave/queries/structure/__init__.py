@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs.quality import score_structure
-from vitaweave.operators import fields, structure
-from vitaweave.operators.extraction import readable
-from vitaweave.plans.quality import extracted_fields
-from vitaweave.plans.texts import cv_texts
+from vitaweave.operators import structure
+from vitaweave.plans.quality import extracted_fields, sections, worked_years
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -25,8 +23,12 @@ def section_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's text, split at its headings."""
-    tables = Tables(spark, data_dir)
-    return fields.split_sections(readable(cv_texts(tables)), tables.word_list_family("heading_", "section"))
+    return sections(Tables(spark, data_dir))
+
+
+def cv_work_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's years of experience by its dated periods, overlapping jobs counted once."""
+    return worked_years(Tables(spark, data_dir))
 
 
 def cv_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
