@@ -234,12 +234,18 @@ def _worst_words(rows: DataFrame, scorer: WordScorer, count: int) -> list[Row]:
 
 
 def _fit_machine(toxic: list[Row], clean: dict[bytes, int], scorer: WordScorer, training: Training) -> KernelMachine:
-    """A word weighs as the root of its number of sentences, and a toxic one less if the evidence is thin."""
+    """A word weighs as the root of its number of sentences, and a toxic one less if the evidence is thin.
+
+    The toxic landmarks are also taught with a stray symbol in each place, which widens their margins.
+    """
     clean = clean or {b"a": 1}
-    words = pa.array([*(word.spelled for word in toxic), *clean], pa.binary())
-    toxic_weights = np.array([math.sqrt(word.sentences) * word.value**2 for word in toxic])
-    surest = np.argsort(-toxic_weights, kind="stable")[: training.landmarks // 2]
-    hardest = len(toxic) + np.argsort(-scorer(words[len(toxic) :]), kind="stable")
-    landmarks = words.take(np.append(surest, hardest)[: training.landmarks])
-    costs = np.append(training.toxic_cost * toxic_weights, training.clean_cost * np.sqrt(list(clean.values())))
-    return KernelMachine.fit(training.kernel, landmarks, words, np.repeat([1, -1], [len(toxic), len(clean)]), costs)
+    cost_of = {word.spelled: training.toxic_cost * math.sqrt(word.sentences) * word.value**2 for word in toxic}
+    surest = sorted(cost_of, key=cost_of.get, reverse=True)[: training.landmarks // 2]
+    hardest = [word for _, word in sorted(zip(-scorer(pa.array(list(clean))), clean))]
+    words, signs, costs = zip(
+        *((word, 1, cost) for word, cost in cost_of.items()),
+        *((w[:at] + bytes([_OTHER]) + w[at:], 1, cost_of[w] / len(w)) for w in surest for at in range(1, len(w))),
+        *((word, -1, training.clean_cost * math.sqrt(sentences)) for word, sentences in clean.items()),
+    )
+    landmarks = pa.array([*surest, *hardest][: training.landmarks])
+    return KernelMachine.fit(training.kernel, landmarks, pa.array(words), np.array(signs), np.array(costs))
