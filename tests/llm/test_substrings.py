@@ -57,6 +57,11 @@ def test_frequent_prefixes_are_lengthened_until_the_groups_are_even(frame):
     assert len(sizes) == 30 and sizes.max() < 1200
 
 
+def test_a_copy_of_a_very_long_text_is_one_span(documents):
+    docs = documents((1, prose(1, 40_000)), (2, f"new {prose(1, 40_000)} end"))
+    assert tuples(repeated_spans(docs)) == [(2, 1, 40_001)]
+
+
 def test_repeats_chain_into_maximal_spans(documents):
     docs = documents((1, "a b c d e f"), (2, "x a b c d e y b c d a b c"), (3, "a b x"))
     assert tuples(repeated_spans(docs, min_words=3)) == [(2, 1, 6), (2, 7, 13)]

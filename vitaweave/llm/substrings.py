@@ -43,6 +43,8 @@ MIN_WORDS = 20
 
 # Sent in place of a checksum for a suffix that has a twin in its own block.
 _HAS_TWIN = 0
+# A longer stretch is cut into overlapping ones, so that the suffixes of a huge text never lie in one task.
+_SUFFIXES_PER_STRETCH = 1 << 14
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -113,9 +115,10 @@ def _sift(corpus: Corpus, min_words: int, group_words: int) -> DataFrame:
         _, keys, starts = received(packets)
         coded = pc.dictionary_encode(keys)
         places = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | starts)
-        document, starts = np.divmod(places[run_bounds(places)[:-1]], 1 << 32)
-        runs, lengths = consecutive(document, starts)
-        starts, per_document = starts[runs], run_bounds(document[runs])
+        places = places[run_bounds(places)[:-1]]
+        runs, lengths = consecutive(places // _SUFFIXES_PER_STRETCH, places)
+        document, starts = np.divmod(places[runs], 1 << 32)
+        per_document = run_bounds(document)
         spans = {"starts": starts, "ends": starts + lengths + min_words - 1}
         return pa.table({"key": coded.dictionary} | {name: lists_of(at, per_document) for name, at in spans.items()})
 
