@@ -122,8 +122,9 @@ def _write_scores(plan: QualityPlan, store: Store, weights: Weights, **reports:
         language_scores=plan.language_scores,
         presentation_scores=plan.presentation_scores,
     )
-    scores = store.write("quality_scores", quality.overall_scores(plan.texts, *components.values(), weights))
-    store.write_all(failed_steps=quality.failure_reasons(scores, plan.texts), **reports)
+    overall = quality.overall_scores(plan.texts, *components.values(), weights)
+    scores = store.write_all(quality_scores=overall, **reports)["quality_scores"]
+    store.write("failed_steps", quality.failure_reasons(scores, plan.texts))
     return scores
 
 

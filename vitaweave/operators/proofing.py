@@ -22,6 +22,8 @@ MAX_EDITS = 2
 SPELLING_RULE = "SPELLING"
 
 _CHECKED_WORD = r"\p{L}{2,}"
+# The byte-order mark, which cleaning deletes, and which can therefore mark places in a cleaned text.
+_CUT = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -44,28 +46,25 @@ DEFAULT_RULES = (
 )
 
 
-def _matches_with_gaps(pattern: str) -> Column:
-    """Each ``snippet`` that matches, with the ``gap`` of text between it and the match before."""
-    # A caller's pattern may match the empty string. It must not do so inside a surrogate pair, and
-    # where it does at the very start, the empty gap that splitting leaves out is put back.
-    pattern = rf"(?:{pattern})(?![\x{{DC00}}-\x{{DFFF}}])"
-    starts_empty = F.col("clean_text").rlike(rf"\A(?>{pattern})\A")
-    first_gap = F.when(starts_empty, F.array(F.lit(""))).otherwise(F.array())
-    gaps = F.concat(first_gap, F.split("clean_text", pattern))
-    return F.arrays_zip(gaps, find_all("clean_text", pattern)).cast("array<struct<gap:string,snippet:string>>")
+def _gaps_and_matches(pattern: str) -> Column:
+    """The text cut into gaps and matches in turn, by a single run of the pattern."""
+    # A caller's pattern may match the empty string, but must not do so inside a surrogate pair.
+    marked = F.regexp_replace("clean_text", rf"(?:{pattern})(?![\x{{DC00}}-\x{{DFFF}}])", f"{_CUT}$0{_CUT}")
+    return F.split(marked, _CUT)
 
 
 def _with_offsets(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-empty entry of ``matches``, with its offset and length in code points.
+    """One row per non-empty match among the ``pieces``, with its offset and length in code points.
 
     Offsets are running sums of lengths, because ``regexp_instr`` counts an emoji twice.
     """
-    pieces = texts.select(*keys, F.posexplode_outer("matches").alias("match_no", "match")).selectExpr(
-        *keys, "match_no", "match.snippet", "length(match.gap) AS gap_length", "length(match.snippet) AS error_length"
+    matches = texts.selectExpr("*", "explode(sequence(1, size(pieces), 2)) AS at").selectExpr(
+        *keys, "at", "length(pieces[at - 1]) AS gap_length", "get(pieces, at) AS snippet"
     )
-    so_far = Window.partitionBy(*keys).orderBy("match_no").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.col("gap_length") + F.col("error_length")).over(so_far) - F.col("error_length")
-    located = pieces.filter("snippet IS NOT NULL").withColumn("error_offset", start.cast("int"))
+    measured = matches.filter("snippet IS NOT NULL").withColumn("error_length", F.length("snippet"))
+    located = measured.withColumn("error_offset", start.cast("int"))
     return located.filter("error_length > 0").select(*keys, "error_offset", "error_length", "snippet")
 
 
@@ -78,7 +77,7 @@ def rule_issues(clean: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
             F.lit(rule.rule_id).alias("rule_id"),
             F.lit(rule.issue_type).alias("issue_type"),
             F.lit(rule.message).alias("message"),
-            F.when(F.col("clean_text").rlike(rule.pattern), _matches_with_gaps(rule.pattern)).alias("matches"),
+            _gaps_and_matches(rule.pattern).alias("pieces"),
         )
         for rule in rules
     ]
@@ -115,7 +114,7 @@ def spelling_issues(clean: DataFrame, languages: DataFrame, lexicons: DataFrame)
     """``cv_id, error_offset, error_length, word, lang`` for each word that the CV's lexicon lacks."""
     known_language = languages.filter("lang IS NOT NULL").select("cv_id", "lang")
     checked = clean.join(known_language.hint("merge"), "cv_id")
-    words = _with_offsets(checked.withColumn("matches", _matches_with_gaps(_CHECKED_WORD)), ["cv_id", "lang"])
+    words = _with_offsets(checked.withColumn("pieces", _gaps_and_matches(_CHECKED_WORD)), ["cv_id", "lang"])
     unknown = words.withColumn("entry", F.lower("snippet")).join(lexicons, ["lang", "entry"], "left_anti")
     return unknown.selectExpr("cv_id", "error_offset", "error_length", "snippet AS word", "lang")
 
