@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.llm.arrays import Batches, Words, blocks, chain, covered, occurs_twice, sums_between, window_hashes
@@ -24,17 +24,19 @@ _SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a document's log perplexity may lie from the quartiles of its language, in interquartile ranges.
+    """How far a document's log perplexity may lie from the median of its language.
 
-    The mean of a few words scatters more than that of many. So below ``steady_words``, the band
-    widens like a standard error. The range counts as ``least_range`` at least, which keeps a language
-    of a few documents, or of equal ones, from getting a band without room.
+    The band reaches so many ``spreads`` either way. A spread is the distance from the median to the
+    upper quartile, or ``least_spread`` if that is more; the lower half says little, as it holds all
+    copies, whose bigrams the model has seen. For the same reason, the lower limit cuts off no more
+    than ``most_below`` of a language. The mean of a few words scatters more than that of many, so
+    under ``steady_words`` the band widens like a standard error.
     """
 
-    below: float = 3.0
-    above: float = 1.5
+    spreads: float = 5.0
+    least_spread: float = 0.06
+    most_below: float = 0.005
     steady_words: int = 200
-    least_range: float = 0.1
 
 
 def judge_quality(docs: DataFrame, bands: Bands = Bands(), word_bits: int = WORD_BITS) -> DataFrame:
@@ -64,12 +66,13 @@ def filter_quality(docs: DataFrame, bands: Bands = Bands(), word_bits: int = WOR
 def _judged(corpus: Corpus, bands: Bands, word_bits: int) -> DataFrame:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    perplexities = stage(log_perplexities(corpus, word_bits))
+    perplexities = log_perplexities(corpus, word_bits)
     measured = stage(_signals(corpus).withColumn("base_failed", base_failed).join(perplexities, "key"))
-    placed = measured.join(stage(_quartiles(measured.filter("NOT base_failed"))), "language", "left")
-    spread = F.greatest(F.col("third") - F.col("first"), F.lit(bands.least_range))
-    room = spread * F.sqrt(F.greatest(bands.steady_words / (words + 1), F.lit(1.0)))
-    lowest, highest = F.col("first") - bands.below * room, F.col("third") + bands.above * room
+    placed = measured.join(stage(_quantiles(measured.filter("NOT base_failed"), bands)), "language", "left")
+    floor, median, upper_quartile = (F.col("quantiles")[at] for at in range(3))
+    spread = F.greatest(upper_quartile - median, F.lit(bands.least_spread))
+    room = bands.spreads * spread * F.sqrt(F.greatest(bands.steady_words / (words + 1), F.lit(1.0)))
+    lowest, highest = F.least(median - room, floor), median + room
     return placed.select(
         "key",
         "doc_id",
@@ -82,17 +85,10 @@ def _judged(corpus: Corpus, bands: Bands, word_bits: int) -> DataFrame:
     )
 
 
-def _quartiles(measured: DataFrame) -> DataFrame:
-    """Each language's ``first`` and ``third`` quartile, from a histogram of a few thousand steps."""
-    steps = measured.groupBy("language", F.round("log_perplexity", 3).alias("step")).count()
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-
-    def quantile(reached: float) -> Column:
-        return F.min(F.when(F.col("share") >= reached, F.col("step")))
-
-    shares = steps.withColumn("share", share)
-    return shares.groupBy("language").agg(quantile(0.25).alias("first"), quantile(0.75).alias("third"))
+def _quantiles(measured: DataFrame, bands: Bands) -> DataFrame:
+    """Each language's ``quantiles`` over all its documents, which are held as a histogram of a few thousand steps."""
+    step = F.floor(F.col("log_perplexity") * 1000) / 1000
+    return measured.groupBy("language").agg(F.percentile(step, [bands.most_below, 0.5, 0.75]).alias("quantiles"))
 
 
 def _signals(corpus: Corpus) -> DataFrame:
