@@ -22,6 +22,7 @@ from vitaweave.llm.exchange import PACKETS, Exchange, pack, received, unpack
 def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, width):
     words = Words(pa.array(["cut off", *texts])[1:])
     assert [word.decode() for word in words.spelled().to_pylist()] == [w for text in texts for w in words_of(text)]
+    assert words.spaced().to_pylist() == ["".join(f" {word}" for word in words_of(text)).encode() for text in texts]
     windows = [tuple(w[at : at + width]) for w in map(words_of, texts) for at in range(len(w) - width + 1)]
     hashes = window_hashes(words.hashes(), width)[words.windows(width)[1]].tolist()
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
@@ -73,12 +74,12 @@ def test_bytes_that_are_no_utf8_read_as_the_replacement_character(spark):
     assert tuples(Corpus(broken).rows, "text") == [("a\ufffdb",)]
 
 
-def test_lookups_of_a_very_frequent_word_are_spread_and_stay_exact(documents):
+def test_frequent_and_rare_words_are_both_looked_up_exactly(documents):
     rows = [(n, prose(n, 20) + " hot" * 20) for n in range(60)]
     corpus = Corpus(documents(*rows))
     counts = HashCounts(corpus, lambda texts: (Words(texts).hashes(), Words(texts).counts), shard_bytes=900)
     seen = Counter(word for _, text in rows for word in text.split())
     assert (counts.distinct, counts.total, counts.rare[0]) == (len(seen), 2400, list(seen.values()).count(1))
-    assert max(map(len, counts.copies().values())) > 3
+    assert sorted(counts.frequent()) == sorted(count for count in seen.values() if count >= 16)
     sums = counts.sum_per_document(lambda keys, found: [found], ["found"])
     assert tuples(sums) == [(n, sum(seen[word] for word in text.split())) for n, text in rows]

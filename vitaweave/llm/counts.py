@@ -1,21 +1,23 @@
 """Exact counts of hashed tokens over a whole corpus, kept as sorted hash arrays.
 
-The counts grow with the corpus, so they are never broadcast. They lie in the shared folder, one
-pair of sorted keys and counts per shard, and the documents' tokens travel to their shard to be
-looked up by binary search.
+The counts grow with the corpus, so they lie in the shared folder, as one pair of sorted keys and
+counts per shard, and the documents' tokens travel to their shard to be
+looked up by binary search. Only the frequent keys, whose shards would be overrun, are broadcast
+and looked up on the spot.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, blocks, mix, run_bounds, sums_between
+from vitaweave.llm.arrays import Batches, blocks, offsets_of, run_bounds, sums_between
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.exchange import PACKETS, Exchange, each_packet, pack, received
 from vitaweave.session import stage
@@ -26,8 +28,9 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 ValuesOf = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 TEXT_BYTES_PER_SHARD = 16 << 20
-# Only the busiest shards are copied. Any other serves under a 4096th of the lookups.
-COPIED_SHARDS = 4096
+# A key is frequent if it makes up over one in so many tokens, so there are never more frequent keys than that.
+MOST_FREQUENT_KEYS = 1 << 21
+_LEAST_FREQUENT_COUNT = 16
 
 
 class HashCounts:
@@ -66,69 +69,65 @@ class HashCounts:
         facts = ("distinct", "total", *(F.col("rare")[at] for at in range(4)))
         self.distinct, self.total, *self.rare = self.table.agg(*(F.zeroifnull(F.sum(fact)) for fact in facts)).first()
 
-    def sum_per_document(self, values_of: ValuesOf, names: Sequence[str]) -> DataFrame:
-        """``key`` and, under ``names``, the sums of the values of its tokens, for every document that has tokens.
+    def frequent(self) -> pd.Series:
+        """The counts of the frequent keys, by key."""
+        least = max(self.total // MOST_FREQUENT_KEYS + 1, _LEAST_FREQUENT_COUNT)
 
-        The values are integers so that the sums don't depend on the order of adding.
+        def pick(batches: Batches) -> Batches:
+            for keys, counts in (columns for batch in batches for columns in each_packet(batch)):
+                yield pa.record_batch({"key": keys[counts >= least], "count": counts[counts >= least]})
+
+        picked = self.table.select("packet").mapInArrow(pick, "key long, count long").toArrow()
+        return pd.Series(picked["count"].to_numpy(), picked["key"].to_numpy())
+
+    def sum_per_document(self, values_of: ValuesOf, names: Sequence[str], waves: int = 1) -> DataFrame:
+        """``key`` and, under ``names``, the sums of the values of its tokens, for every document.
+
+        The values are integers so that the sums don't depend on the order of adding. The documents go
+        in so many ``waves``, and only one wave's shuffle is on disk at a time.
         """
-        keys_of, shards, copies = self._keys_of, self._shards, self.copies()
-        out, back = Exchange(shards + sum(map(len, copies.values()))), Exchange(shards)
+        keys_of, route = self._keys_of, Exchange(self._shards)
+        frequent = self._corpus.spark.sparkContext.broadcast(self.frequent())
 
         def ask(batches: Batches) -> Batches:
+            """Records of document, whether it is a question, the key asked for, and the sums known so far."""
             for block in blocks(batches):
-                keys, per_text = keys_of(block["text"])
-                order = np.argsort(keys.view(np.int64))
-                rest, shard = np.divmod(keys.view(np.int64)[order], shards)
-                documents = np.repeat(block["key"].to_numpy(), per_text)[order]
-                yield out.send(_spread(shard, documents, copies), rest, documents)
+                (keys, per_text), documents = keys_of(block["text"]), block["key"].to_numpy()
+                at = frequent.value.index.get_indexer(keys := keys.view(np.int64))
+                known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+                values = values_of(keys[known], frequent.value.to_numpy()[at[known]])
+                sums = [sums_between(column, np.searchsorted(known, offsets_of(per_text))) for column in values]
+                yield route.send(route.shard_of_document(documents), documents, 0 * documents, 0 * documents, *sums)
+                rare = rare[np.argsort(keys[rare])]
+                (rest, shard), nothing = np.divmod(keys[rare], route.shards), 0 * rare
+                yield route.send(shard, documents.repeat(per_text)[rare], nothing + 1, rest, *[nothing] * len(sums))
 
         def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(questions):
-                return pa.table(back.send(np.zeros(0, np.int64), sender=0))
-            asked = questions["shard"][0].as_py()
-            shard = stored["original"][0].as_py() if len(stored) else asked
+                return questions
             known, counts = next(each_packet(stored), np.zeros((2, 1), np.int64))
             parts = []
-            for _, rest, documents in each_packet(questions):
-                keys = rest * shards + shard
+            for shard, documents, is_question, rest, *sums in each_packet(questions):
+                asked = np.flatnonzero(is_question)
+                keys = rest[asked] * route.shards + shard[0]
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                parts.append([documents, *values_of(keys, np.where(known[at] == keys, counts[at], 0))])
+                for column, values in zip(sums, values_of(keys, np.where(known[at] == keys, counts[at], 0))):
+                    column[asked] = values
+                parts.append([documents, *sums])
             documents, *sums = _sums_by_first(parts)
-            return pa.table(back.send(back.shard_of_document(documents), documents, *sums, sender=asked))
+            return pa.table(route.send(route.shard_of_document(documents), documents, *sums, sender=int(shard[0])))
 
         def add(answers: pa.Table) -> pa.Table:
             return pa.table(_sums_by_first([received(answers)[1:]]), ["key", *names])
 
-        questions = out.deliver(self._corpus.rows.select("key", "text").mapInArrow(ask, PACKETS))
-        answers = questions.cogroup(_copied(self.table, copies).groupBy("shard")).applyInArrow(answer, PACKETS)
-        return back.deliver(answers).applyInArrow(add, ", ".join(f"{name} long" for name in ("key", *names)))
-
-    def copies(self) -> dict[int, range]:
-        """New shard numbers for copies of each shard whose frequent keys draw over twice its share of lookups."""
-        share = self.total / self._shards
-        busiest = self.table.filter(F.col("total") > 2 * share).orderBy(F.desc("total"), "shard")
-        copies, first = {}, self._shards
-        for shard, total in sorted(busiest.select("shard", "total").take(COPIED_SHARDS)):
-            copies[shard] = range(first, first := first + math.ceil(total / share))
-        return copies
-
-
-def _spread(shard: np.ndarray, documents: np.ndarray, copies: dict[int, range]) -> np.ndarray:
-    """Redirect the lookups in a copied shard to one of its copies, by document."""
-    if copies:
-        busy, first, number = np.array([(original, new.start, len(new)) for original, new in copies.items()]).T
-        moved = np.flatnonzero(np.isin(shard, busy))
-        which = np.searchsorted(busy, shard[moved])
-        shard[moved] = first[which] + mix(documents[moved]).view(np.int64) % number[which]
-    return shard
-
-
-def _copied(table: DataFrame, copies: dict[int, range]) -> DataFrame:
-    spans = [(original, new[0], new[-1]) for original, new in copies.items()]
-    columns = (F.lit([span[at] for span in spans]).cast("array<bigint>") for at in range(3))
-    span = F.try_element_at(F.map_from_arrays(next(columns), F.arrays_zip(*columns)), F.col("shard"))
-    numbers = F.coalesce(F.sequence(span["0"], span["1"]), F.array("shard"))
-    return table.select(F.explode(numbers).alias("shard"), F.col("shard").alias("original"), "packet")
+        def look_up(wave: int) -> DataFrame:
+            rows = self._corpus.rows.filter(F.pmod(F.shiftright("key", 10), F.lit(waves)) == wave)
+            questions = route.deliver(rows.select("key", "text").mapInArrow(ask, PACKETS))
+            stored = self.table.select("shard", "packet").groupBy("shard")
+            answers = route.deliver(questions.cogroup(stored).applyInArrow(answer, PACKETS))
+            return stage(answers.applyInArrow(add, ", ".join(f"{name} long" for name in ("key", *names))))
+
+        return reduce(DataFrame.union, map(look_up, range(waves)))
 
 
 def _sums_by_first(parts: list[list[np.ndarray]]) -> list[np.ndarray]:

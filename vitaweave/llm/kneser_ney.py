@@ -58,7 +58,7 @@ def log_perplexities(corpus: Corpus, word_bits: int = WORD_BITS, shard_bytes: in
         probability = _left_out_probability(keys >> word_bits, keys & ((1 << word_bits) - 1), counts, **shared.value)
         return [np.rint(np.log10(probability) * -_STEPS).astype(np.int32), np.ones(len(keys), np.int8)]
 
-    sums = bigrams.sum_per_document(surprise, ["steps", "tokens"])
+    sums = bigrams.sum_per_document(surprise, ["steps", "tokens"], waves=2)
     return sums.select("key", (F.col("steps") / _STEPS / F.col("tokens")).alias("log_perplexity"))
 
 
