@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -74,10 +75,11 @@ def test_bytes_that_are_no_utf8_read_as_the_replacement_character(spark):
     assert tuples(Corpus(broken).rows, "text") == [("a\ufffdb",)]
 
 
-def test_frequent_and_rare_words_are_both_looked_up_exactly(documents):
+@pytest.mark.parametrize("shard_bytes", [900, 15])
+def test_frequent_and_rare_words_are_looked_up_exactly_over_one_hop_or_two(documents, shard_bytes):
     rows = [(n, prose(n, 20) + " hot" * 20) for n in range(60)]
     corpus = Corpus(documents(*rows))
-    counts = HashCounts(corpus, lambda texts: (Words(texts).hashes(), Words(texts).counts), shard_bytes=900)
+    counts = HashCounts(corpus, lambda texts: (Words(texts).hashes(), Words(texts).counts), shard_bytes=shard_bytes)
     seen = Counter(word for _, text in rows for word in text.split())
     assert (counts.distinct, counts.total, counts.rare[0]) == (len(seen), 2400, list(seen.values()).count(1))
     assert sorted(counts.frequent()) == sorted(count for count in seen.values() if count >= 16)

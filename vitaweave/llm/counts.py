@@ -1,9 +1,8 @@
 """Exact counts of hashed tokens over a whole corpus, kept as sorted hash arrays.
 
 The counts grow with the corpus, so they lie in the shared folder, as one pair of sorted keys and
-counts per shard, and the documents' tokens travel to their shard to be
-looked up by binary search. Only the frequent keys, whose shards would be overrun, are broadcast
-and looked up on the spot.
+counts per shard, and the documents' tokens travel to their shard to be looked up by binary search.
+Only the frequent keys, whose shards would be overrun, are broadcast and looked up on the spot.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.llm.arrays import Batches, blocks, offsets_of, run_bounds, sums_between
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.exchange import PACKETS, Exchange, each_packet, pack, received
+from vitaweave.llm.exchange import PACKETS, Exchange, Records, each_packet, pack, received
 from vitaweave.session import stage
 
 # Gives the 64-bit keys of the tokens of some texts, and the number of tokens in each text.
@@ -55,15 +54,13 @@ class HashCounts:
                 yield route.send(shard, rest, counts)
 
         def merge(packets: pa.Table) -> pa.Table:
-            shard, rest, counts = received(packets)
-            order = np.argsort(rest, kind="stable")
-            runs = run_bounds(rest[order])
-            keys, counts = rest[order[runs[:-1]]] * route.shards + shard[0], sums_between(counts[order], runs)
+            shard, rest, counts = _added_up(received(packets))
+            keys = rest * route.shards + shard
             facts = {"distinct": len(keys), "total": counts.sum(), "rare": np.bincount(counts[counts < 5], None, 5)[1:]}
             return pa.Table.from_pylist([{"shard": shard[0], "packet": pack([keys, counts]), **facts}])
 
         rows = corpus.rows if counted is None else corpus.rows.filter(counted)
-        sent = route.deliver(rows.select("text").mapInArrow(count_blocks, PACKETS))
+        sent = route.deliver(rows.select("text").mapInArrow(count_blocks, PACKETS), combine=_added_up)
         schema = "shard long, packet binary, distinct long, total long, rare array<long>"
         self.table = stage(sent.applyInArrow(merge, schema))
         facts = ("distinct", "total", *(F.col("rare")[at] for at in range(4)))
@@ -130,7 +127,15 @@ class HashCounts:
         return reduce(DataFrame.union, map(look_up, range(waves)))
 
 
-def _sums_by_first(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+def _added_up(records: Records) -> Records:
+    """Records of shard, rest of the key and count, sorted and with each key once."""
+    order = np.lexsort(records[1::-1])
+    shard, rest, counts = (column[order] for column in records)
+    runs = run_bounds(shard, rest)
+    return [shard[runs[:-1]], rest[runs[:-1]], sums_between(counts, runs)]
+
+
+def _sums_by_first(parts: list[Records]) -> Records:
     """The distinct values of the first column of all parts, rising, and the sums of the other columns for each."""
     names = [str(at) for at in range(len(parts[0]))]
     rows = pa.table([pa.chunked_array(pieces) for pieces in zip(*parts)], names)

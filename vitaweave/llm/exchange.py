@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,6 +28,8 @@ _SLICE_LENGTH = 1 << 15
 _COLUMN_HEAD = "<?Q"
 _ARRAY_HEAD = "<IB"
 
+Records = list[np.ndarray]
+
 
 def pack(columns: Sequence[np.ndarray], codec: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress non-empty columns of 64-bit integers.
@@ -76,7 +78,7 @@ def each_packet(rows: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     return (unpack(packet.as_py(), codec) for packet in rows["packet"])
 
 
-def received(rows: pa.Table) -> list[np.ndarray]:
+def received(rows: pa.Table) -> Records:
     """The records of all packets together: first their shard, then the columns that were sent."""
     return [np.concatenate(pieces) for pieces in zip(*each_packet(rows))]
 
@@ -105,10 +107,10 @@ class Exchange:
         sender = TaskContext.get().partitionId() if sender is None else sender
         return _packets([shard.view(np.int64), *columns], sender, self._spans()[0])
 
-    def deliver(self, packets: DataFrame) -> GroupedData:
-        """All ``PACKETS`` that were sent, grouped by their shard."""
+    def deliver(self, packets: DataFrame, combine: Callable[[Records], Records] = list) -> GroupedData:
+        """All ``PACKETS`` that were sent, grouped by their shard. ``combine`` may merge records between two hops."""
         for span in self._spans()[1:]:
-            packets = _forward(packets, span)
+            packets = _forward(packets, span, combine)
         return packets.groupBy("shard")
 
     def _spans(self) -> list[int]:
@@ -119,7 +121,7 @@ class Exchange:
         return [math.ceil(self.shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
 
 
-def _packets(records: list[np.ndarray], sender: int, span: int) -> pa.RecordBatch:
+def _packets(records: Records, sender: int, span: int) -> pa.RecordBatch:
     targets = records[0] // span
     order = np.argsort(targets.astype(np.uint16), kind="stable")
     targets, records = targets[order], [column[order] for column in records]
@@ -129,9 +131,9 @@ def _packets(records: list[np.ndarray], sender: int, span: int) -> pa.RecordBatc
     return pa.record_batch({"shard": targets[bounds[:-1]], "lane": lanes, "packet": pa.array(packets, pa.binary())})
 
 
-def _forward(packets: DataFrame, span: int) -> DataFrame:
+def _forward(packets: DataFrame, span: int, combine: Callable[[Records], Records]) -> DataFrame:
     def repack(rows: pa.Table) -> pa.Table:
-        return pa.table(_packets(received(rows), rows["lane"][0].as_py(), span))
+        return pa.table(_packets(combine(received(rows)), rows["lane"][0].as_py(), span))
 
     return packets.groupBy("shard", "lane").applyInArrow(repack, PACKETS)
 

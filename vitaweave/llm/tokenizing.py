@@ -29,7 +29,6 @@ _PIECES_PER_CALL = 128
 # Byte-level vocabularies write these bytes as the same code point, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SIGN = {0x100 + at: byte for at, byte in enumerate(sorted(set(range(0x100)).difference(_VISIBLE_BYTES)))}
-
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
