@@ -59,16 +59,12 @@ def extract_fields(cvs: DataFrame, sections: DataFrame, degrees: DataFrame, cv_s
     The e-mail address and the degree are the first in the text. ``education`` and ``experience``
     list those sections' bodies.
     """
+    lowered = F.transform(words("text"), lambda word: F.lower(word))
     patterns = cvs.select(
         "cv_id",
         F.regexp_substr("text", F.lit(_EMAIL)).alias("email"),
         stated_years("text").alias("years"),
-    )
-    first_degree = (
-        cvs.select("cv_id", F.posexplode(words("text")).alias("position", "word"))
-        .join(degrees, F.lower("word") == F.col("entry"))
-        .groupBy("cv_id")
-        .agg(F.min_by("entry", "position").alias("degree"))
+        F.get(F.array_intersect(lowered, degrees.select(F.collect_set("entry")).scalar()), 0).alias("degree"),
     )
 
     def summary_of(name: str) -> list[Column]:
@@ -79,7 +75,7 @@ def extract_fields(cvs: DataFrame, sections: DataFrame, degrees: DataFrame, cv_s
         ]
 
     summaries = sections.groupBy("cv_id").agg(*summary_of("education"), *summary_of("experience"))
-    found = patterns.join(summaries, "cv_id").join(first_degree, "cv_id", "left").join(cv_skills, "cv_id", "left")
+    found = patterns.join(summaries, "cv_id").join(cv_skills, "cv_id", "left")
     return found.withColumn("skills", F.coalesce("skills", F.array()))
 
 

@@ -14,7 +14,7 @@ from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
 from vitaweave.operators.work_history import work_history
 from vitaweave.plans.texts import cv_texts, with_texts
-from vitaweave.session import concurrently, materialize
+from vitaweave.session import concurrently, materialize, stage
 from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
 QUALITY_INPUTS = (*TOOL_TABLES, "word_lists")
@@ -23,17 +23,21 @@ Keep = Callable[[str, DataFrame], DataFrame]
 
 
 class QualityPlan:
-    """Quality scoring from the tables that a parser, a tagger and a grammar checker delivered."""
+    """Quality scoring from the tables that a parser, a tagger and a grammar checker delivered.
 
-    def __init__(self, tables: Tables, settings: LanguageSettings = LanguageSettings()):
+    ``hold`` keeps the cleaned texts. A stream passes ``materialize``, since checkpoints go once their batch is done.
+    """
+
+    def __init__(self, tables: Tables, settings: LanguageSettings = LanguageSettings(), hold: Callable = stage):
         self.tables = with_texts(tables)
         self.texts = self.tables["cv_texts"]
         self.settings = settings
+        self._hold = hold
 
     @cached_property
     def clean(self) -> DataFrame:
         """The cleaned texts of the intact CVs."""
-        return materialize(language.clean_texts(intact(self.texts), self.settings.unwrap_hyphens))
+        return self._hold(language.clean_texts(intact(self.texts), self.settings.unwrap_hyphens))
 
     def parsed_fields(self) -> DataFrame:
         """The parser's findings."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.operators.extraction import extract_texts
 from vitaweave.operators.skew import rows_for
-from vitaweave.session import materialize
+from vitaweave.session import materialize, stage
 from vitaweave.sources.tables import Tables
 
 
@@ -21,7 +21,7 @@ def cv_texts(tables: Tables) -> DataFrame:
 
 def with_texts(tables: Tables) -> Tables:
     """The inputs with a ``cv_texts`` table that is cheap to read many times."""
-    return tables if "cv_texts" in tables else tables.with_tables(cv_texts=materialize(cv_texts(tables)))
+    return tables if "cv_texts" in tables else tables.with_tables(cv_texts=stage(cv_texts(tables)))
 
 
 def for_uploads(tables: Tables, uploads: DataFrame, *tool_tables: str) -> Tables:
