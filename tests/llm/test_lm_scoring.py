@@ -34,7 +34,7 @@ def token_by_token(model: AttentionModel, ids: list[int]) -> float:
     weights, padded, total = model.weights, [END] * 3 + ids + [END], 0
     for at, token in enumerate([*ids, END]):
         context = padded[at - at % 3 : at + 3]
-        inputs = weights["embedding"][:, context] + weights["position"][:, : len(context), 0]
+        inputs = weights["embedding"][context].T + weights["position"][:, : len(context), 0]
         attention = np.exp(weights["query"] @ inputs[:, -1] @ inputs)
         hidden = inputs[:, -1] + weights["value"] @ inputs @ attention / attention.sum()
         classes = np.exp(weights["output"] @ hidden + weights["bias"][:, 0])

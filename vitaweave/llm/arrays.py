@@ -167,5 +167,7 @@ class Words:
 
     def spaced(self) -> pa.Array:
         """Each text as just its words, with one space before each."""
-        letters = offsets_of(self.ends - self.starts)
-        return binaries(np.insert(self.data[self._in_word], letters[:-1], 0x20), letters[self.bounds] + self.bounds)
+        texts = np.insert(np.where(self._in_word, self.data, 0x20), self.offsets, 0x20)
+        solid = texts != 0x20
+        kept = texts[:-1][solid[:-1] | solid[1:]]
+        return binaries(kept, offsets_of(sums_between(self.ends - self.starts, self.bounds) + self.counts))

@@ -5,7 +5,8 @@ key and output projections fold into the ``query`` and ``value`` matrices. The o
 (Goodman, 2001): the network predicts the next token's class, and corpus counts give the token
 within its class, so the probabilities of all tokens sum to 1.
 
-Arrays are laid out as (feature, position, window), which keeps NumPy's inner loops long.
+Arrays are laid out as (feature, position, window), which keeps NumPy's inner loops long. The
+attention of a whole batch of windows is computed at once, in just the cells that the causal mask leaves.
 """
 
 from __future__ import annotations
@@ -39,6 +40,14 @@ class Architecture:
         if not 0 < self.stride <= self.window:
             raise ValueError("The stride must be from 1 to the window's length.")
 
+    def unmasked_keys(self) -> list[tuple[int, slice]]:
+        """The causal mask by rows: each scored position, and the positions that it sees."""
+        return [(query, np.s_[: self.window - self.stride + query + 1]) for query in range(self.stride)]
+
+    def unmasked_queries(self) -> list[tuple[int, slice]]:
+        """The causal mask by columns: each position, and the scored positions that see it."""
+        return [(key, np.s_[max(key - self.window + self.stride, 0) :]) for key in range(self.window)]
+
 
 class Windows:
     """The overlapping windows over some texts' ids. ``end_id`` is each text's last token, and pads both its ends."""
@@ -84,7 +93,7 @@ class AttentionModel:
         token_class = np.unique(token_class, return_inverse=True)[1]
         class_counts, draw = np.bincount(token_class, smoothed), np.random.default_rng(0)
         weights = {
-            "embedding": draw.normal(0, 0.1, (sizes.width, len(spellings))),
+            "embedding": draw.normal(0, 0.1, (len(spellings), sizes.width)),
             "position": draw.normal(0, 0.3, (sizes.width, sizes.window, 1)),
             "query": draw.normal(0, 1 / sizes.width, (sizes.width, sizes.width)),
             "value": draw.normal(0, 1 / math.sqrt(sizes.width), (sizes.width, sizes.width)),
@@ -114,7 +123,7 @@ class AttentionModel:
         used[self.end_id] = True
         renumbered = (np.cumsum(used) - 1).astype(ids.dtype)
         weights = {name: values.copy() for name, values in self.weights.items()}
-        weights["embedding"] = weights["embedding"].compress(used, axis=1)
+        weights["embedding"] = weights["embedding"][used]
         local = replace(self, weights=weights, token_class=self.token_class[used])
         windows = Windows(renumbered.take(ids), offsets, renumbered[self.end_id], self.sizes)
 
@@ -128,7 +137,7 @@ class AttentionModel:
                 weights[name] -= size * mean[name] / (np.sqrt(square[name]) + 1e-6)
 
         embedding = self.weights["embedding"].copy()
-        embedding[:, used] = weights["embedding"]
+        embedding[used] = weights["embedding"]
         learned = weights | {"embedding": embedding}
         return np.concatenate([(learned[name] - values).ravel() for name, values in self.weights.items()])
 
@@ -146,15 +155,18 @@ class AttentionModel:
         d_logits *= real.ravel().astype(d_logits.dtype) / int(real.sum())
         d_hidden = (self.weights["output"].T @ d_logits).reshape(hidden.shape)
         d_context = _project(self.weights["value"].T, d_hidden)
-        d_scores = np.einsum("fqw,fkw->qkw", d_context, inputs)
-        d_scores -= np.einsum("fqw,fqw->qw", d_context, context)[:, None]
-        d_scores *= attention
-        d_queries = np.einsum("qkw,fkw->fqw", d_scores, inputs)
-        d_inputs = np.einsum("qkw,fqw->fkw", attention, d_context)
-        d_inputs += np.einsum("qkw,fqw->fkw", d_scores, queries)
+        d_scores, d_queries, d_inputs = np.empty_like(attention), np.empty_like(queries), np.empty_like(inputs)
+        for query, keys in self.sizes.unmasked_keys():
+            d_attention = np.einsum("fw,fkw->kw", d_context[:, query], inputs[:, keys])
+            d_attention -= np.einsum("fw,fw->w", d_context[:, query], context[:, query])
+            np.multiply(d_attention, attention[query, keys], out=d_scores[query, keys])
+            d_queries[:, query] = np.einsum("kw,fkw->fw", d_scores[query, keys], inputs[:, keys])
+        for key, seeing in self.sizes.unmasked_queries():
+            as_value = np.einsum("qw,fqw->fw", attention[seeing, key], d_context[:, seeing])
+            np.add(as_value, np.einsum("qw,fqw->fw", d_scores[seeing, key], queries[:, seeing]), out=d_inputs[:, key])
         d_inputs[own] += d_hidden + _project(self.weights["query"].T, d_queries)
         d_embedding = np.zeros_like(self.weights["embedding"])
-        for feature, d_feature in zip(d_embedding, d_inputs):
+        for feature, d_feature in zip(d_embedding.T, d_inputs):
             np.add.at(feature, tokens[:-1].ravel(), d_feature.ravel())
         return {
             "embedding": d_embedding,
@@ -168,17 +180,18 @@ class AttentionModel:
     def _forward(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """All layers' values for a batch; the last are the classes' probabilities for each prediction."""
         window, stride = self.sizes.window, self.sizes.stride
-        inputs = self.weights["embedding"].take(tokens[:-1], axis=1)
+        inputs = np.moveaxis(self.weights["embedding"].take(tokens[:-1], axis=0), 2, 0).copy()
         inputs += self.weights["position"]
         queries = _project(self.weights["query"], inputs[:, -stride:])
-        scores = np.einsum("fqw,fkw->qkw", queries, inputs)
-        scores[~np.tri(stride, window, window - stride, bool)] = -np.inf
-        attention = _softmax(scores, axis=1)
-        context = np.einsum("qkw,fkw->fqw", attention, inputs)
-        hidden = inputs[:, -stride:] + _project(self.weights["value"], context)
+        attention, context = np.empty((stride, window, tokens.shape[1]), inputs.dtype), np.empty_like(queries)
+        for query, keys in self.sizes.unmasked_keys():
+            _softmax(np.einsum("fw,fkw->kw", queries[:, query], inputs[:, keys]), out=attention[query, keys])
+            context[:, query] = np.einsum("kw,fkw->fw", attention[query, keys], inputs[:, keys])
+        hidden = _project(self.weights["value"], context)
+        hidden += inputs[:, -stride:]
         logits = self.weights["output"] @ _flat(hidden)
         logits += self.weights["bias"]
-        return inputs, queries, attention, context, hidden, _softmax(logits, axis=0)
+        return inputs, queries, attention, context, hidden, _softmax(logits, out=logits)
 
     def _target_cells(self, tokens: np.ndarray) -> np.ndarray:
         """Where the right class of each prediction lies in the flattened probabilities."""
@@ -194,8 +207,7 @@ def _project(matrix: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (matrix @ _flat(values)).reshape(values.shape)
 
 
-def _softmax(values: np.ndarray, axis: int) -> np.ndarray:
-    values -= values.max(axis=axis, keepdims=True)
+def _softmax(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    values -= values.max(axis=0)
     np.exp(values, out=values)
-    values *= 1 / values.sum(axis=axis, keepdims=True)
-    return values
+    return np.multiply(values, 1 / values.sum(axis=0), out=out)
