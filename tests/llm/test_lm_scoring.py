@@ -67,10 +67,10 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell():
         first = np.random.default_rng(seed).integers(8, size=40_000)
         return np.column_stack([first, 0 * first + 8, 0 * first + 8, first]).ravel(), np.arange(40_001) * 4
 
-    learner = untrained(Architecture(window=8, stride=6, classes=40))
-    for seed in range(4):
-        learner = learner.changed_by(learner.learn(*texts(seed), rate=0.06, seed=seed))
-    assert learner.score(*texts(9)).mean() > -1.1 * math.log10(8)
+    learner = untrained(Architecture(width=16, window=8, stride=6, classes=40))
+    for seed in range(6):
+        learner = learner.changed_by(learner.learn(*texts(seed), rate=0.03, seed=seed))
+    assert learner.score(*texts(9)).mean() > -1.02 * math.log10(8)
 
 
 def test_word_frequency_scores_of_odd_documents(documents):
