@@ -47,6 +47,8 @@ LONGEST_WORD = 16
 STEM_LENGTHS = (4, 5, 6, 7, LONGEST_WORD)
 # A margin of 1 becomes a score of 0.98.
 _STEEPNESS = 4
+# The share of toxic texts among those with a stem, from which on the stem is surely an insult.
+_BEYOND_DOUBT = 0.92
 
 _SPACE, _LINE_END, _STOP, _OTHER = 0, 1, 2, 3
 _PLAIN = string.ascii_lowercase + string.digits
@@ -236,15 +238,17 @@ def _worst_words(rows: DataFrame, scorer: WordScorer, count: int) -> list[Row]:
 def _fit_machine(toxic: list[Row], clean: dict[bytes, int], scorer: WordScorer, training: Training) -> KernelMachine:
     """A word weighs as the root of its number of sentences, and a toxic one less if the evidence is thin.
 
-    The toxic landmarks are also taught with a stray symbol in each place, which widens their margins.
+    Landmarks that are toxic beyond doubt are also taught with a stray symbol in each place, which
+    widens their margins. For the others, that would take in the clean words that they resemble.
     """
     clean = clean or {b"a": 1}
     cost_of = {word.spelled: training.toxic_cost * math.sqrt(word.sentences) * word.value**2 for word in toxic}
     surest = sorted(cost_of, key=cost_of.get, reverse=True)[: training.landmarks // 2]
     hardest = [word for _, word in sorted(zip(-scorer(pa.array(list(clean))), clean))]
+    certain = sorted({word.spelled for word in toxic if word.value >= _BEYOND_DOUBT}.intersection(surest))
     words, signs, costs = zip(
         *((word, 1, cost) for word, cost in cost_of.items()),
-        *((w[:at] + bytes([_OTHER]) + w[at:], 1, cost_of[w] / len(w)) for w in surest for at in range(1, len(w))),
+        *((w[:at] + bytes([_OTHER]) + w[at:], 1, cost_of[w] / len(w)) for w in certain for at in range(1, len(w))),
         *((word, -1, training.clean_cost * math.sqrt(sentences)) for word, sentences in clean.items()),
     )
     landmarks = pa.array([*surest, *hardest][: training.landmarks])
