@@ -22,6 +22,8 @@ def blocks(batches: Batches, column: str = "text", size: int = BLOCK_BYTES) -> B
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for low, high in pairwise(run_bounds(starts // size)):
             yield batch.slice(low, high - low)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to the most memory that any stage has used.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -112,6 +114,24 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * 0xD1342543DE82EF95 + second)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, which reads all of them, eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def chunks(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return mix(eights[low] << (np.maximum(low + 8 - high, 0) << 3).view(np.uint64))
+
+    lengths = ends - starts
+    hashes = chunks(starts, ends) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) >> 3
+    span, skipped = np.repeat(long, more), ranges(1, more) << 3
+    further = chain(chunks(starts[span] + skipped, ends[span]), skipped.view(np.uint64))
+    hashes[long] += np.add.reduceat(further, offsets_of(more)[:-1])
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` hashes from each position on, for as long as there are that many."""
     reach = 1
@@ -139,21 +159,8 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, which reads all its bytes, eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-
-        def chunks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return mix(eights[starts] << (np.maximum(starts + 8 - ends, 0) << 3).view(np.uint64))
-
-        lengths = self.ends - self.starts
-        hashes = chunks(self.starts, self.ends) + lengths.view(np.uint64)
-        long = np.flatnonzero(lengths > 8)
-        more = (lengths[long] - 1) >> 3
-        word, skipped = np.repeat(long, more), ranges(1, more) << 3
-        further = chain(chunks(self.starts[word] + skipped, self.ends[word]), skipped.view(np.uint64))
-        hashes[long] += np.add.reduceat(further, offsets_of(more)[:-1])
-        return hashes
+        """A 64-bit hash of every word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every window of ``width`` words that lies within one text."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
 from collections.abc import Callable
 
 import ahocorasick
@@ -23,8 +24,8 @@ from vitaweave.llm.arrays import BLOCK_BYTES, Batches, binaries, blocks, flat_li
 from vitaweave.llm.corpus import PerWorker, texts
 from vitaweave.llm.tokenizing import BlockEncoder, read_tokenizer, token_bytes, word_splitter
 
-# The compatibility table is filled as pairs come up, and begins anew at this size.
-TABLED_PAIRS = 600_000
+# The slots of the compatibility table, a prime number. It is filled as pairs come up; all would be billions.
+TABLED_PAIRS = 524_287
 
 
 class BacktrackingEncoder:
@@ -41,7 +42,7 @@ class BacktrackingEncoder:
 
         self._rank_of_pair: dict[int, int] = {}
         self._made_at, self._parts = [-1] * self._size, [None] * self._size
-        self._table: dict[int, bool] = {}
+        self._tabled_pair, self._verdict = array("q", [-1]) * TABLED_PAIRS, bytearray(TABLED_PAIRS)
         reachable = {sign: token for sign, token in vocabulary.items() if len(sign) == 1}
         for rank, merge in enumerate(spec["model"]["merges"]):
             first, second = merge.split(" ") if isinstance(merge, str) else merge
@@ -93,11 +94,9 @@ class BacktrackingEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         pair = left * self._size + right
-        if (known := self._table.get(pair)) is None:
-            if len(self._table) >= TABLED_PAIRS:
-                self._table.clear()
-            known = self._table[pair] = self._stay_apart(left, right)
-        return known
+        if self._tabled_pair[slot := pair % TABLED_PAIRS] != pair:
+            self._tabled_pair[slot], self._verdict[slot] = pair, self._stay_apart(left, right)
+        return self._verdict[slot] == 1
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE turns the text of two tokens into just these two.

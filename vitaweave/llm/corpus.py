@@ -21,11 +21,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitaweave.llm.arrays import BLOCK_BYTES
 from vitaweave.session import stage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 NO_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text that is valid UTF-8 and not null."""
@@ -33,7 +36,13 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id, text`` in the form that tasks rely on, and ``more`` expressions on the documents."""
+    """``doc_id, text`` in the form that tasks rely on, and ``more`` expressions on the documents.
+
+    Unless the session has chosen a size for Arrow batches, it gets that of a block. Spark's 64 MB,
+    held several times on both sides, would take more memory than the work itself.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 

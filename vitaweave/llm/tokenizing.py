@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from vitaweave.llm.arrays import binaries, flat_bytes, offsets_of
+from vitaweave.llm.arrays import binaries, flat_bytes, offsets_of, span_hashes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# What a worker remembers, about 150 MB at most. Other pieces are encoded again in each block that has them.
-REMEMBERED_PIECES = 900_000
+# What a worker remembers, in about 60 MB. Other pieces are encoded again in each block that has them.
+REMEMBERED_PIECES = 1 << 20
 REMEMBERED_PIECE_BYTES = 32
 
 _PIECES_PER_CALL = 128
@@ -95,35 +95,41 @@ class BlockEncoder:
         self._encode_pieces = encode_pieces
         tokens = token_bytes(content)
         self._token_lengths, self._cuttable = np.array([len(token) for token in tokens]), cut_table(tokens)
-        self._remembered: dict[bytes, bytes] = {}
+        # A hash table in arrays, a quarter the size of a dict. A slot keeps its first piece; entry 0 means none.
+        self._entry_in_slot = np.zeros(4 * REMEMBERED_PIECES, np.int32)
+        self._pieces = self._ids = pa.array([b""])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, one after the other, and their offsets."""
         data, offsets = flat_bytes(texts)
         cuts = piece_offsets(data, offsets, self._cuttable)
         coded = pc.dictionary_encode(binaries(data, cuts))
-        packed = pa.array(list(map(self._remembered.get, _as_list(coded.dictionary))), pa.binary())
-        if packed.null_count:
-            new = packed.is_null()
-            packed = pc.replace_with_mask(packed, new, self._learn(coded.dictionary.filter(new)))
-        ids, ends = flat_bytes(packed.take(coded.indices))
+        ids, ends = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4
 
-    def _learn(self, pieces: pa.Array) -> pa.Array:
-        """The bytes of each piece's ids. The lengths of the tokens tell where a piece's ids end."""
-        spelled, ids = _as_list(pieces.cast(pa.string())), array("i")
-        for at in range(0, len(spelled), _PIECES_PER_CALL):
-            ids.fromlist(self._encode_pieces(spelled[at : at + _PIECES_PER_CALL]))
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of the ids of distinct pieces."""
+        data, offsets = flat_bytes(pieces)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]) % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), pieces)
+        new = np.flatnonzero(is_new)
+        learned = self._encoded(pieces.take(new))
+        fitting = (entries[new] == 0) & (np.diff(offsets)[new] <= REMEMBERED_PIECE_BYTES)
+        if len(kept := np.flatnonzero(fitting)[: REMEMBERED_PIECES - len(self._pieces)]):
+            self._entry_in_slot[slots[new[kept]]] = len(self._pieces) + np.arange(len(kept))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(new[kept])])
+            self._ids = pa.concat_arrays([self._ids, learned.take(kept)])
+        return pc.replace_with_mask(self._ids.take(entries), is_new, learned)
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        """The lengths of the tokens tell where each piece's ids end."""
+        ids = array("i")
+        for at in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces.slice(at, _PIECES_PER_CALL).view(pa.string())
+            ids.fromlist(self._encode_pieces(some.to_numpy(zero_copy_only=False).tolist()))
         ids = np.frombuffer(ids, np.int32)
-        packed = binaries(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), flat_bytes(pieces)[1]))
-        if len(self._remembered) < REMEMBERED_PIECES:
-            short = pc.less_equal(pc.binary_length(pieces), REMEMBERED_PIECE_BYTES)
-            self._remembered.update(zip(_as_list(pieces.filter(short)), _as_list(packed.filter(short))))
-        return packed
-
-
-def _as_list(values: pa.Array) -> list:
-    return values.to_numpy(zero_copy_only=False).tolist()
+        return binaries(ids, np.searchsorted(offsets_of(self._token_lengths[ids]), flat_bytes(pieces)[1]))
 
 
 def word_splitter() -> Callable[[str], list[str]]:
