@@ -104,7 +104,7 @@ def test_names_stand_inside_a_sentence_or_are_known(frame):
 def test_misspellings_and_their_corrections(frame):
     lexicons = frame(LEXICONS, *(("en", word) for word in ("the", "cat", "coat", "dog")), ("fr", "caat"))
     clean = frame(CLEAN, (1, "🚀 The Caat, a dog"), (2, "zzz"))
-    misspelt = proofing.spelling_issues(clean, proofing.detect_languages(clean, lexicons), lexicons)
+    misspelt = proofing.spelling_issues(clean, proofing.detect_languages(clean, lexicons))
     assert tuples(misspelt) == [(1, 6, 4, "Caat", "en")]
     suggestions = proofing.suggest_spellings(misspelt, lexicons)
     assert tuples(suggestions) == [("en", "caat", 1, "cat", 1), ("en", "caat", 2, "coat", 1)]

@@ -54,14 +54,19 @@ def _gaps_and_matches(pattern: str) -> Column:
 
 
 def _with_offsets(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-empty match among the ``pieces``, with its offset and length in code points.
+    """One row per non-empty ``wanted`` match among the ``pieces``, with its offset and length in code points.
 
-    Offsets are running sums of lengths, because ``regexp_instr`` counts an emoji twice.
+    ``wanted`` counts the matches from 0, in rising order. Offsets are running sums of the lengths
+    between these, because ``regexp_instr`` counts an emoji twice.
     """
-    matches = texts.selectExpr("*", "explode(sequence(1, size(pieces), 2)) AS at").selectExpr(
-        *keys, "at", "length(pieces[at - 1]) AS gap_length", "get(pieces, at) AS snippet"
+    matches = texts.selectExpr("*", "posexplode_outer(wanted) AS (place, match_no)").selectExpr(
+        *keys,
+        "place",
+        "2 * nvl(get(wanted, place - 1), -1) + 2 AS passed",
+        "length(array_join(slice(pieces, passed + 1, 2 * match_no + 1 - passed), '')) AS gap_length",
+        "get(pieces, 2 * match_no + 1) AS snippet",
     )
-    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.col("gap_length") + F.col("error_length")).over(so_far) - F.col("error_length")
     measured = matches.filter("snippet IS NOT NULL").withColumn("error_length", F.length("snippet"))
     located = measured.withColumn("error_offset", start.cast("int"))
@@ -81,26 +86,41 @@ def rule_issues(clean: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
         )
         for rule in rules
     ]
-    matched = clean.select("cv_id", F.inline(F.array(*per_rule)))
+    every_match = F.expr("sequence(0, shiftright(size(pieces), 1))")
+    matched = clean.select("cv_id", F.inline(F.array(*per_rule))).withColumn("wanted", every_match)
     return _with_offsets(matched, ["cv_id", "rule_id", "issue_type", "message"])
 
 
 def detect_languages(clean: DataFrame, lexicons: DataFrame) -> DataFrame:
-    """``cv_id, lang, hits, checked_words``: the language whose lexicon holds most of a CV's words."""
+    """``cv_id, lang, hits, checked_words, unknown``: the language whose lexicon holds most of a CV's words.
+
+    ``unknown`` numbers the words that this lexicon lacks. Each word is looked up once, and leaves the
+    scan as one bit among those of the words that the same lexicons hold.
+    """
     languages_of = lexicons.groupBy("entry").agg(F.collect_set("lang").alias("langs"))
-    words = clean.select("cv_id", F.explode_outer(find_all("clean_text", _CHECKED_WORD)).alias("word"))
-    tallies = (
+    words = clean.select("cv_id", F.posexplode_outer(find_all("clean_text", _CHECKED_WORD)).alias("word_no", "word"))
+    marked = (
         words.join(languages_of, F.lower("word") == F.col("entry"), "left")
-        .groupBy("cv_id", "langs")
-        .agg(F.count("word").alias("words"))
-        # The extra null language collects every word, and so gives the number checked.
-        .withColumn("lang", F.explode(F.array_append(F.coalesce("langs", F.array()), None)))
-        .groupBy("cv_id", "lang")
-        .agg(F.sum("words").alias("words"))
+        .groupBy("cv_id", F.expr("nvl(langs, array()) AS langs"), F.expr("word_no - word_no % 64 AS start"))
+        .agg(F.expr("nvl(bit_or(shiftleft(1L, word_no % 64)), 0L) AS bits"))
+        .groupBy("cv_id")
+        .agg(F.collect_list(F.struct("langs", "start", "bits")).alias("marks"))
+    )
+
+    def counted(marks: str) -> str:
+        return f"aggregate({marks}, 0L, (total, mark) -> total + bit_count(mark.bits))"
+
+    hits = counted("filter(marks, mark -> array_contains(mark.langs, code))")
+    standings = f"transform(array_distinct(flatten(marks.langs)), code -> struct(-{hits} AS lead, code AS lang))"
+    lacking = "filter(marks, mark -> NOT array_contains(mark.langs, leader.lang))"
+    numbers = "filter(sequence(mark.start, mark.start + 63), n -> bit_get(mark.bits, n % 64) = 1)"
+    return marked.withColumn("leader", F.array_min(F.expr(standings))).selectExpr(
+        "cv_id",
+        "leader.lang",
+        "zeroifnull(-leader.lead) AS hits",
+        f"{counted('marks')} AS checked_words",
+        f"sort_array(flatten(transform({lacking}, mark -> {numbers}))) AS unknown",
     )
-    leader = F.min(F.when(F.isnotnull("lang"), F.struct(-F.col("words"), "lang", "words")))
-    best = tallies.groupBy("cv_id").agg(leader.alias("leader"), F.max("words").alias("checked_words"))
-    return best.select("cv_id", "leader.lang", F.zeroifnull("leader.words").alias("hits"), "checked_words")
 
 
 def spelling_coverage(uploads: DataFrame, languages: DataFrame) -> DataFrame:
@@ -110,12 +130,11 @@ def spelling_coverage(uploads: DataFrame, languages: DataFrame) -> DataFrame:
     return uploads.join(languages, "cv_id", "left").select("cv_id", reason.otherwise("checked").alias("spelling"))
 
 
-def spelling_issues(clean: DataFrame, languages: DataFrame, lexicons: DataFrame) -> DataFrame:
-    """``cv_id, error_offset, error_length, word, lang`` for each word that the CV's lexicon lacks."""
-    known_language = languages.filter("lang IS NOT NULL").select("cv_id", "lang")
-    checked = clean.join(known_language.hint("merge"), "cv_id")
-    words = _with_offsets(checked.withColumn("pieces", _gaps_and_matches(_CHECKED_WORD)), ["cv_id", "lang"])
-    unknown = words.withColumn("entry", F.lower("snippet")).join(lexicons, ["lang", "entry"], "left_anti")
+def spelling_issues(clean: DataFrame, languages: DataFrame) -> DataFrame:
+    """``cv_id, error_offset, error_length, word, lang`` for the unknown words of :func:`detect_languages`."""
+    checked = clean.join(languages.selectExpr("cv_id", "lang", "unknown AS wanted").hint("merge"), "cv_id")
+    pieces = F.when(F.size("wanted") > 0, _gaps_and_matches(_CHECKED_WORD))
+    unknown = _with_offsets(checked.withColumn("pieces", pieces), ["cv_id", "lang"])
     return unknown.selectExpr("cv_id", "error_offset", "error_length", "snippet AS word", "lang")
 
 

@@ -107,7 +107,7 @@ class TextOnlyQualityPlan(QualityPlan):
         return self._keep("cv_terms", found.selectExpr("cv_id", "term", "'PROPN' AS term_kind"))
 
     def issues(self) -> DataFrame:
-        misspelt = proofing.spelling_issues(self.clean, self.languages, lexicons(self.tables))
+        misspelt = proofing.spelling_issues(self.clean, self.languages)
         return self._keep("cv_issues", proofing.as_issue_table(misspelt, proofing.rule_issues(self.clean)))
 
 
@@ -153,4 +153,4 @@ def lexicons(tables: Tables) -> DataFrame:
 
 def misspellings(tables: Tables, clean: DataFrame) -> DataFrame:
     """The words of each cleaned CV that the lexicon of its detected language lacks."""
-    return proofing.spelling_issues(clean, proofing.detect_languages(clean, lexicons(tables)), lexicons(tables))
+    return proofing.spelling_issues(clean, proofing.detect_languages(clean, lexicons(tables)))

@@ -103,7 +103,7 @@ def allow_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_language_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language in which each CV is spell-checked."""
     tables = Tables(spark, data_dir)
-    return proofing.detect_languages(_clean(tables), lexicons(tables))
+    return proofing.detect_languages(_clean(tables), lexicons(tables)).drop("unknown")
 
 
 def spelling_issues(spark: SparkSession, data_dir: str) -> DataFrame:
