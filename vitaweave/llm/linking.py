@@ -7,7 +7,7 @@ near copies costs linear work. Only the members that stay apart then visit the o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitaweave.llm.arrays import Batches, run_bounds
 from vitaweave.operators.skew import lookup_join
@@ -27,47 +28,43 @@ _TILE = ("group", "part", "party")
 
 
 def spanning_links(
-    members: DataFrame, details: DataFrame, test_for: Callable[[pa.RecordBatch], RowTest], capacity: int
+    members: DataFrame, details: Sequence[str], test_for: Callable[[pa.RecordBatch], RowTest], capacity: int
 ) -> DataFrame:
     """Edges ``a, b`` that connect exactly the keys which a chain of links within groups connects.
 
-    ``members`` has ``group, key``, a ``weight`` of which a part holds about ``capacity``, and a
-    ``centrality`` that only bears on the speed. ``details`` has the columns for each ``key`` that the
-    test reads.
+    ``members`` is read twice. It has ``group, key``, a ``weight`` of which a part holds about
+    ``capacity``, a ``centrality`` that only bears on the speed, and the ``details`` that the test reads.
     """
-    parts = F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).alias("parts")
-    groups = members.groupBy("group").agg(parts, F.max_by("key", "centrality").alias("centre"))
-    placed = stage(lookup_join(members, groups, "group").withColumn("part", _hashed_into("parts")).drop("centrality"))
 
     def connect(seats: DataFrame) -> DataFrame:
         tiles = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, F.col("key") != F.col("centre"), "key")
-        return stage(tiles.mapInArrow(partial(_connect_tiles, test_for), "group long, key long, label long"))
+        schema = StructType(list(seats.schema)).add("a", "long").add("b", "long").toNullable()
+        return stage(tiles.mapInArrow(partial(_connect_tiles, test_for, details), schema))
 
-    own_parts = F.when(F.col("key") == F.col("centre"), _all_of("parts")).otherwise(F.array("part"))
-    seats = {"party": F.lit(0), "label": F.col("key"), "visitor": F.lit(True)}
-    at_home = connect(placed.join(details, "key").withColumns(seats).withColumn("part", F.explode(own_parts)))
+    pieces = F.least(F.ceil(F.sum("weight") / capacity), F.count("*"))
+    groups = members.groupBy("group").agg(pieces.alias("parts"), F.max_by("key", "centrality").alias("centre"))
+    own_parts = F.when(F.col("key") == F.col("centre"), _all_of("parts")).otherwise(F.array(_hashed_into("parts")))
+    seats = {"party": F.lit(0), "visitor": F.lit(True), "label": F.col("key"), "goes_on": F.col("parts") > 1}
+    at_home = lookup_join(members, groups, "group").withColumn("part", F.explode(own_parts))
+    connected = connect(at_home.withColumns(seats))
 
-    labelled = placed.filter("parts > 1").join(at_home, ["group", "key"], "left")
-    labelled = stage(labelled.withColumn("label", F.coalesce("label", "key")))
-    links = at_home
-    if not labelled.filter("label != centre").isEmpty():
-        links = links.union(connect(_visits(labelled, details, capacity)))
-    return links.select(F.col("key").alias("a"), F.col("label").alias("b"))
+    links, divided = connected.select("a", "b"), connected.filter("goes_on").drop("party", "visitor", "a", "b")
+    if (apart := divided.filter("label != centre")).count():
+        parties = apart.groupBy("group").agg(pieces.alias("parties"))
+        links = links.union(connect(_visits(lookup_join(divided, parties, "group"))).select("a", "b"))
+    return links.filter("a != b")
 
 
-def _visits(labelled: DataFrame, details: DataFrame, capacity: int) -> DataFrame:
+def _visits(members: DataFrame) -> DataFrame:
     """Tiles in which each party of members that stayed apart from the centre meets each part of their group."""
-    apart = F.col("label") != F.col("centre")
-    parties = F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).alias("parties")
-    rows = lookup_join(labelled, labelled.filter(apart).groupBy("group").agg(parties), "group").join(details, "key")
 
     def seat(part: Column, party: Column, visitor: bool) -> Column:
         return F.struct(part.alias("part"), party.alias("party"), F.lit(visitor).alias("visitor"))
 
     hosting = F.transform(_all_of("parties"), lambda party: seat(F.col("part"), party, False))
     visiting = F.transform(_all_of("parts"), lambda part: seat(part, _hashed_into("parties"), True))
-    seats = F.inline(F.when(apart, F.concat(hosting, visiting)).otherwise(hosting))
-    return rows.select("group", "centre", "label", *details.columns, seats)
+    seats = F.inline(F.when(F.col("label") != F.col("centre"), F.concat(hosting, visiting)).otherwise(hosting))
+    return members.select(*members.drop("part").columns, seats).withColumn("goes_on", F.lit(False))
 
 
 def _hashed_into(count: str) -> Column:
@@ -78,17 +75,23 @@ def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _connect_tiles(test_for: Callable[[pa.RecordBatch], RowTest], batches: Batches) -> Batches:
+def _connect_tiles(test_for: Callable[[pa.RecordBatch], RowTest], details: Sequence[str], batches: Batches) -> Batches:
+    """Give each row the ``label`` of the first in its component, and link its old label ``a`` to the lowest, ``b``.
+
+    Rows that add no link are left out, and details are blanked, unless the row ``goes_on`` to further tiles.
+    """
     for rows in _whole_tiles(batches):
         test, labels = test_for(rows), rows["label"].to_numpy()
-        visitors, merged = rows["visitor"].to_numpy(zero_copy_only=False), labels.copy()
+        visitors, first, lowest = rows["visitor"].to_numpy(zero_copy_only=False), labels.copy(), labels.copy()
         for low, high in pairwise(_tile_bounds(rows)):
             unreached = np.arange(low, high)
             while len(unreached) > 1:
                 component, unreached = _first_component(unreached, labels, visitors, test)
-                merged[component] = labels[component[0]]
-        changes = np.unique(np.stack([rows["group"].to_numpy(), labels, merged])[:, labels != merged], axis=1)
-        yield pa.record_batch(list(changes), ["group", "key", "label"])
+                first[component], lowest[component] = labels[component[0]], labels[component].min()
+        goes_on = rows["goes_on"].to_numpy(zero_copy_only=False)
+        kept = {name: rows[name].take(pa.array(np.arange(len(rows)), mask=~goes_on)) for name in details}
+        columns = dict(zip(rows.column_names, rows.columns)) | kept | {"label": first, "a": labels, "b": lowest}
+        yield pa.record_batch(columns).filter(goes_on | (labels != lowest))
 
 
 def _first_component(

@@ -57,21 +57,19 @@ def _components(corpus: Corpus, similarity: Similarity, minhash: MinHash | None,
     """``key, doc_id, n_shingles, root`` for every document."""
     minhash = minhash or MinHash(similarity.percent / 100)
     sketches = stage(_sketches(corpus.rows, similarity, minhash))
-    firsts = stage(sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("node")))
+    alike = (F.any_value(name).alias(name) for name in ("bands", "sketch"))
+    firsts = stage(sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *alike))
 
-    candidates = stage(_candidates(sketches.join(firsts, F.col("key") == F.col("node"), "left_semi")))
-    in_buckets = candidates.select(F.explode("buckets").alias("group"), "key", F.lit(1).alias("weight"), "centrality")
-    likely = spanning_links(in_buckets, candidates.select("key", "sketch"), partial(_sketch_test, minhash), tile)
+    candidates = stage(_candidates(firsts))
+    in_buckets = candidates.selectExpr("explode(buckets) AS group", "key", "1 AS weight", "centrality", "sketch")
+    stars = connected_components(spanning_links(in_buckets, ["sketch"], partial(_sketch_test, minhash), tile))
 
-    stars = connected_components(likely)
-    clusters = stars.union(stars.select("root", "root").distinct()).toDF("key", "group")
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("weight")
-    suspects = stage(clusters.join(candidates, "key").select("group", "key", weight, "centrality", "sketch"))
-    sets = stage(_full_sets(corpus.rows.join(suspects, "key"), similarity))
-    confirmed = spanning_links(suspects.drop("sketch"), sets, partial(_exact_test, minhash, similarity), tile)
+    clusters = stars.selectExpr("explode(array(node, root)) AS key", "root").groupBy("key").agg(F.min("root"))
+    suspects = stage(_with_sets(clusters.toDF("key", "group").join(candidates, "key"), corpus.rows, similarity))
+    confirmed = spanning_links(suspects, ["sketch", "shingles"], partial(_exact_test, minhash, similarity), tile)
 
-    roots = firsts.join(connected_components(confirmed), "node", "left")
-    rooted = lookup_join(sketches, roots, "digest", "left")
+    roots = firsts.selectExpr("digest", "key AS node").join(connected_components(confirmed), "node", "left")
+    rooted = sketches.join(roots, "digest", "left")
     return rooted.select("key", "doc_id", "n_shingles", F.coalesce("root", "node", "key").alias("root"))
 
 
@@ -97,16 +95,20 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     banded = sketches.select("key", F.explode("bands").alias("bucket"))
     shared = lookup_join(banded, banded.groupBy("bucket").count().filter("count > 1"), "bucket")
     buckets = shared.groupBy("key").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-    return buckets.join(sketches.select("key", "n_shingles", "sketch"), "key")
+    return buckets.join(sketches.select("key", "sketch"), "key")
 
 
-def _full_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_sets(suspects: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The suspects with their full set of ``shingles``, and its ``weight``."""
+
     def shingle_blocks(batches: Batches) -> Batches:
         for block in blocks(batches):
             sets = [shingles.tobytes() for shingles in similarity.shingle_sets(block["text"])]
-            yield pa.record_batch({"key": block["key"], "sketch": block["sketch"], "shingles": sets})
+            yield block.drop_columns("text").append_column("shingles", pa.array(sets))
 
-    return rows.select("key", "sketch", "text").mapInArrow(shingle_blocks, "key long, sketch binary, shingles binary")
+    texts = suspects.join(rows, "key").select("group", "key", "centrality", "sketch", "text")
+    sets = texts.mapInArrow(shingle_blocks, "group long, key long, centrality long, sketch binary, shingles binary")
+    return sets.withColumn("weight", F.ceil(F.octet_length("shingles") / 8 / _SHINGLES_PER_SEAT))
 
 
 def _sketch_test(minhash: MinHash, rows: pa.RecordBatch) -> RowTest:
