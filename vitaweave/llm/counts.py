@@ -88,13 +88,15 @@ class HashCounts:
 
         def ask(batches: Batches) -> Batches:
             """Records of document, whether it is a question, the key asked for, and the sums known so far."""
+            values = values_of(frequent.value.index.to_numpy(), frequent.value.to_numpy())
+            # A key that isn't found gets the index -1, and with it the appended 0.
+            values = [np.pad(column, (0, 1)) for column in values]
             for block in blocks(batches):
                 (keys, per_text), documents = keys_of(block["text"]), block["key"].to_numpy()
                 at = frequent.value.index.get_indexer(keys := keys.view(np.int64))
-                known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
-                values = values_of(keys[known], frequent.value.to_numpy()[at[known]])
-                sums = [sums_between(column, np.searchsorted(known, offsets_of(per_text))) for column in values]
+                sums = [sums_between(column.take(at), offsets_of(per_text)) for column in values]
                 yield route.send(route.shard_of_document(documents), documents, 0 * documents, 0 * documents, *sums)
+                rare = np.flatnonzero(at < 0)
                 rare = rare[np.argsort(keys[rare])]
                 (rest, shard), nothing = np.divmod(keys[rare], route.shards), 0 * rare
                 yield route.send(shard, documents.repeat(per_text)[rare], nothing + 1, rest, *[nothing] * len(sums))
