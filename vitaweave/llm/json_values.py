@@ -12,6 +12,7 @@ CHECKED = (
 )
 ANNOTATIONS = ("$schema", "$id", "$comment", "title", "description", "default", "examples", "format")
 
+_NODE = "struct<path:string,value:variant,spelled:string,keywords:map<string,variant>,forbidden:boolean>"
 _TYPE_BY_FIRST_SIGN = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -46,18 +47,21 @@ def violations(value: Column, schema: Column) -> Column:
         found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _broken_keywords)))
         return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
 
-    nodes = F.array(_node(F.lit("$"), value, schema)).cast("array<struct<path:string,value:variant,schema:variant>>")
+    nodes = F.array(_node(F.lit("$"), value, schema)).cast(f"array<{_NODE}>")
     start = F.struct(nodes.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
     return F.aggregate(levels, start, descend, lambda state: F.array_sort(state["found"]))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    """A value with its schema. Spark shares no work inside a lambda, so what is read often is worked out here."""
+    keywords = _members(schema)
+    forbidden = keywords.isNull() & (F.to_json(schema) == "false")
+    return F.struct(path, value, F.to_json(value), keywords, forbidden).cast(_NODE)
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+    return F.try_element_at(node["keywords"], F.lit(name)).try_cast(kind)
 
 
 def _members(value: Column) -> Column:
@@ -73,34 +77,36 @@ def _children(node: Column) -> Column:
         return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
 
     def item(value: Column, at: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], at), value, _keyword(node, "items"))
+        return _node(F.concat(node["path"], F.lit("["), at.cast("string"), F.lit("]")), value, _keyword(node, "items"))
 
     members = F.transform(F.map_entries(_members(node["value"])), member)
     items = F.transform(node["value"].try_cast("array<variant>"), item)
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child["schema"].isNotNull())
+    children = F.when(node["spelled"].startswith("{"), members).when(node["spelled"].startswith("["), items)
+    return F.filter(children.otherwise(F.array()), lambda child: child["keywords"].isNotNull() | child["forbidden"])
 
 
 def _broken_keywords(node: Column) -> Column:
-    value, spelled = node["value"], F.to_json(node["value"])
+    """Each test names its keyword first, so that nothing more is computed where the schema lacks it."""
+    value, spelled = node["value"], node["spelled"]
     types = F.map_from_arrays(F.lit(list(_TYPE_BY_FIRST_SIGN)), F.lit(list(_TYPE_BY_FIRST_SIGN.values())))
     kind = F.coalesce(F.try_element_at(types, F.left(spelled, F.lit(1))), F.lit("number"))
-    number = spelled.try_cast("double")
+    number = F.when(kind == "number", spelled.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))
     items = F.array_size(value.try_cast("array<variant>"))
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.split(_keyword(node, "type", "string"), " "))
+    allowed = F.split(_keyword(node, "type", "string"), '"')
     broken = {
-        "not allowed": F.to_json(node["schema"]) == "false",
+        "not allowed": node["forbidden"],
         "type": ~F.arrays_overlap(allowed, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
         "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option) == spelled),
     }
     for suffix, measure in (("imum", number), ("Length", length), ("Items", items)):
-        broken[f"min{suffix}"] = measure < _keyword(node, f"min{suffix}", "double")
-        broken[f"max{suffix}"] = measure > _keyword(node, f"max{suffix}", "double")
+        broken[f"min{suffix}"] = _keyword(node, f"min{suffix}", "double") > measure
+        broken[f"max{suffix}"] = _keyword(node, f"max{suffix}", "double") < measure
 
     def worded(pattern: str, names: Column) -> Column:
         return F.coalesce(F.transform(names, lambda name: F.format_string(pattern, node["path"], name)), F.array())
 
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(value)))
-    unknown = F.array_except(F.map_keys(_members(node["schema"])), F.lit([*CHECKED, *ANNOTATIONS]))
+    unknown = F.filter(F.map_keys(node["keywords"]), lambda name: ~name.isin(*CHECKED, *ANNOTATIONS))
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in broken.items())))
     return F.concat(worded("%s: %s", failed), worded("%s.%s: required", absent), worded("%s: unsupported %s", unknown))
