@@ -14,7 +14,7 @@ comes out with ``errors``. No conversation is gathered in one task, and no Pytho
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitaweave.llm.json_values import canonical_object, parse, sorted_struct, violations
 from vitaweave.operators.ranking import number_rows
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import materialize, stage
+from vitaweave.session import stage
 
 _ID = ["conv_id", "call_id"]
 
@@ -137,18 +137,17 @@ def _with_levels(calls: DataFrame) -> DataFrame:
 def _peeled(edges: DataFrame) -> DataFrame:
     """Kahn's algorithm on all turns at once: ``met_at`` is the pass in which the needed call waits no longer.
 
-    It takes as many passes as the longest chain within one turn. What stays null waits for a cycle.
+    Each pass handles only the edges still unmet, and there are as many as the longest chain within
+    one turn has calls. What stays null waits for a cycle.
     """
-    edges = materialize(edges.withColumn("met_at", F.when(~F.col("offered").eqNullSafe(F.col("turn")), 0)))
+    passes = [stage(edges.withColumn("met_at", F.when(~F.col("offered").eqNullSafe(F.col("turn")), 0)))]
     unmet_before = None
-    for level in count(1):
-        unmet = edges.filter(F.isnull("met_at"))
-        if (unmet_now := unmet.count()) in (0, unmet_before):
-            return edges
-        waiting = unmet.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("waits")).distinct()
-        met_at = F.coalesce("met_at", F.when(F.isnull("waits"), level))
-        passed = lookup_join(edges, waiting, ["conv_id", "needed"], "left").withColumn("met_at", met_at)
-        edges, unmet_before = materialize(passed.drop("waits")), unmet_now
+    while (unmet_now := (unmet := passes[-1].filter("met_at IS NULL")).count()) not in (0, unmet_before):
+        waiting = unmet.selectExpr("conv_id", "call_id AS needed", "true AS waits").distinct()
+        looked_up = lookup_join(unmet, waiting, ["conv_id", "needed"], "left")
+        passes.append(stage(looked_up.withColumn("met_at", F.when(F.isnull("waits"), len(passes))).drop("waits")))
+        unmet_before = unmet_now
+    return reduce(DataFrame.unionByName, (done.filter("met_at IS NOT NULL") for done in passes), unmet)
 
 
 def _with_schema_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
