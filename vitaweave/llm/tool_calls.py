@@ -83,22 +83,23 @@ def format_transcripts(messages: DataFrame, calls: DataFrame, results: DataFrame
     and results without a level follow, and then the turn's message. Ties go by call id and then by a
     hash. Null fields are written as ``null``.
     """
-    linked = stage(link_tool_calls(calls, results, tools))
 
-    def entries(rows: DataFrame, step: int, **members: Column) -> DataFrame:
-        shown = members["role"].alias("role"), canonical_object(**members).alias("json")
-        return rows.select(*_ID, "turn", "level", "errors", F.lit(step).alias("step"), *shown)
+    def entry(step: int, **members: Column) -> Column:
+        spelled = canonical_object(**members).alias("json")
+        return F.struct(F.lit(step).alias("step"), members["role"].alias("role"), spelled)
+
+    def entries(rows: DataFrame, *possible: Column) -> DataFrame:
+        return rows.select(*_ID, "turn", "level", "errors", F.inline(F.array_compact(F.array(*possible))))
 
     function = sorted_struct(name=F.col("name"), arguments=F.parse_json("arguments"))
-    call = sorted_struct(id=F.col("call_id"), type=F.lit("function"), function=function)
-    result = {"tool_call_id": F.col("call_id"), "content": F.col("content")}
+    request = sorted_struct(id=F.col("call_id"), type=F.lit("function"), function=function)
+    call = entry(0, role=F.lit("assistant"), tool_calls=F.array(request))
+    result = entry(1, role=F.lit("tool"), tool_call_id=F.col("call_id"), content=F.col("content"))
+    linked = link_tool_calls(calls, results, tools)
+    tool_use = entries(linked, F.when(F.col("has_call"), call), F.when(F.col("has_result"), result))
     blanks = {"call_id": F.lit(None), "level": F.lit(None), "errors": F.array()}
     said = messages.select("conv_id", "turn", "role", "text").distinct().withColumns(blanks)
-    everything = (
-        entries(linked.filter("has_call"), 0, role=F.lit("assistant"), tool_calls=F.array(call))
-        .union(entries(linked.filter("has_result"), 1, role=F.lit("tool"), **result))
-        .union(entries(said, 2, role=F.col("role"), content=F.col("text")))
-    )
+    everything = tool_use.union(entries(said, entry(2, role=F.col("role"), content=F.col("text"))))
     turn, level, step = F.asc_nulls_last("turn"), F.asc_nulls_last("level"), F.col("step")
     order = [turn, step == 2, level, step, "call_id", F.xxhash64("json", "errors")]
     numbered = number_rows(everything.withColumn("chat", F.struct("conv_id")), ["chat"], order, "position")
