@@ -7,14 +7,12 @@ import random
 from collections import Counter
 from itertools import pairwise
 
-import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, words_of
 from tests.rows import tuples
-from vitaweave.llm.arrays import Words
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.kneser_ney import BOUNDARY, discounts, log_perplexities, word_ids
+from vitaweave.llm.kneser_ney import BOUNDARY, discounts, log_perplexities
 from vitaweave.llm.quality import filter_quality, judge_quality
 
 
@@ -27,7 +25,7 @@ def signals(text: str | None) -> tuple:
     return *counts, len(lines) - len(set(lines)), repeated, len(words) < 10 or 100 * repeated > 20 * len(words)
 
 
-def probability(bigrams: Counter, before: int, word: int, upper, lower, size: int) -> float:
+def probability(bigrams: Counter, before: str, word: str, upper, lower, size: int) -> float:
     def interpolate(counts: dict, discount, fallback: float) -> float:
         reserved, count = sum(discount[min(count, 3)] for count in counts.values()), counts.get(word, 0)
         return (count - discount[min(count, 3)] + reserved * fallback) / sum(counts.values()) if counts else fallback
@@ -43,22 +41,29 @@ def test_discounts_by_hand():
 
 def test_perplexities_equal_a_model_counted_anew_without_each_token(documents):
     rows = [(n, prose(n % 28, 2 * n)) for n in range(32)]
-    ids = [word_ids(Words(pa.array([text])), 10).tolist() for _, text in rows]
-    pairs = [list(pairwise([BOUNDARY, *text, BOUNDARY])) for text in ids]
+    pairs = [list(pairwise([BOUNDARY, *text.split(), BOUNDARY])) for _, text in rows]
     bigrams = Counter(sum(pairs, []))
-    orders = list(bigrams.values()), list(Counter(second for _, second in bigrams).values())
-    model = *(discounts([counts.count(n) for n in (1, 2, 3, 4)]) for counts in orders), 1024
-    assert sum(probability(bigrams, ids[5][0], word, *model) for word in range(1024)) == pytest.approx(1)
+    contexts = Counter(second for _, second in bigrams)
+    orders = list(bigrams.values()), list(contexts.values())
+    model = *(discounts([counts.count(n) for n in (1, 2, 3, 4)]) for counts in orders), len(contexts)
+    assert sum(probability(bigrams, pairs[5][0][1], word, *model) for word in contexts) == pytest.approx(1)
     surprise = {pair: -math.log10(probability(bigrams - Counter([pair]), *pair, *model)) for pair in bigrams}
-    found = log_perplexities(Corpus(documents(*rows)), word_bits=10, shard_bytes=1000)
+    found = log_perplexities(Corpus(documents(*rows)), shard_bytes=1000)
     wanted = [sum(map(surprise.get, text)) / len(text) for text in pairs]
     assert [value for _, value in tuples(found)] == pytest.approx(wanted, abs=2e-4)
 
 
+def test_over_a_million_words_are_all_told_apart(documents):
+    # Made up for the test: no word occurs twice, so all texts are equally surprising.
+    rows = [(n, " ".join(f"w{n}x{at}" for at in range(1000))) for n in range(1100)]
+    found = {value for _, value in tuples(log_perplexities(Corpus(documents(*rows))))}
+    assert len(found) == 1 and found.pop() > math.log10(1_100_000)
+
+
 def test_signals_of_odd_documents(documents):
     lines = (3, "a b\n\n \na b\na b \n#1 <b> 50% & $ | *\na b\r\n\n" + "c d e f g " * 2 + prose(3, 40))
     rows = [*ODD_DOCUMENTS, *AMBIGUOUS_DOCUMENTS, lines]
-    judged = tuples(judge_quality(documents(*rows), word_bits=14))
+    judged = tuples(judge_quality(documents(*rows)))
     assert Counter(row[:7] for row in judged) == Counter((doc_id, *signals(text)) for doc_id, text in rows)
     assert all(row[7] is False for row in judged if row[6]) and all(row[7] is not None for row in judged)
 
@@ -71,9 +76,9 @@ def test_each_language_has_its_own_band(documents):
     plain = [(100 + n, drawn(n, "p", 30), None) for n in range(100)]
     misfits = [(200, drawn(200, "n", 10**9), "rich"), (201, drawn(201, "p", 30), "rich"), (202, drawn(202, "r", 600))]
     docs = documents(*rich, *plain, *misfits, (203, "too short", "rare"), (204, drawn(204, "q", 50), "alone"))
-    assert tuples(filter_quality(docs, word_bits=16)) == tuples(docs.filter("doc_id NOT BETWEEN 200 AND 203"))
+    assert tuples(filter_quality(docs)) == tuples(docs.filter("doc_id NOT BETWEEN 200 AND 203"))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(documents, rows):
-    assert tuples(judge_quality(documents(*rows), word_bits=8), "doc_id", "kept") == [(1, False)] * len(rows)
+    assert tuples(judge_quality(documents(*rows)), "doc_id", "kept") == [(1, False)] * len(rows)

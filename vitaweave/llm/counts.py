@@ -7,6 +7,7 @@ Only the frequent keys, whose shards would be overrun, are broadcast and looked
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -29,53 +30,22 @@ ValuesOf = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 TEXT_BYTES_PER_SHARD = 16 << 20
 # A key is frequent if it makes up over one in so many tokens, so there are never more frequent keys than that.
 MOST_FREQUENT_KEYS = 1 << 21
-_LEAST_FREQUENT_COUNT = 16
+LEAST_FREQUENT_COUNT = 16
 
 
-class HashCounts:
-    """How often each key occurs in the documents that are ``counted``, by default all.
+class HashLookup(ABC):
+    """A number for each key of a corpus' tokens. ``table`` has a row per ``shard``, with both in its ``packet``."""
 
-    ``table`` has a row per shard: the keys and counts in ``packet``, their ``distinct`` number and
-    ``total``, and in ``rare`` how many keys occur once, twice, three and four times.
-    """
+    table: DataFrame
 
-    def __init__(
-        self, corpus: Corpus, keys_of: KeysOf, counted: Column | None = None, shard_bytes: int = TEXT_BYTES_PER_SHARD
-    ):
+    def __init__(self, corpus: Corpus, keys_of: KeysOf, shard_bytes: int):
         self._corpus, self._keys_of = corpus, keys_of
         # An odd number, so that all bits of a key bear on its remainder.
         self._shards = corpus.shards(shard_bytes) | 1
-        route = Exchange(self._shards)
-
-        def count_blocks(batches: Batches) -> Batches:
-            for block in blocks(batches):
-                keys, counts = np.unique(keys_of(block["text"])[0].view(np.int64), return_counts=True)
-                rest, shard = np.divmod(keys, route.shards)
-                yield route.send(shard, rest, counts)
-
-        def merge(packets: pa.Table) -> pa.Table:
-            shard, rest, counts = _added_up(received(packets))
-            keys = rest * route.shards + shard
-            facts = {"distinct": len(keys), "total": counts.sum(), "rare": np.bincount(counts[counts < 5], None, 5)[1:]}
-            return pa.Table.from_pylist([{"shard": shard[0], "packet": pack([keys, counts]), **facts}])
-
-        rows = corpus.rows if counted is None else corpus.rows.filter(counted)
-        sent = route.deliver(rows.select("text").mapInArrow(count_blocks, PACKETS), combine=_added_up)
-        schema = "shard long, packet binary, distinct long, total long, rare array<long>"
-        self.table = stage(sent.applyInArrow(merge, schema))
-        facts = ("distinct", "total", *(F.col("rare")[at] for at in range(4)))
-        self.distinct, self.total, *self.rare = self.table.agg(*(F.zeroifnull(F.sum(fact)) for fact in facts)).first()
 
+    @abstractmethod
     def frequent(self) -> pd.Series:
-        """The counts of the frequent keys, by key."""
-        least = max(self.total // MOST_FREQUENT_KEYS + 1, _LEAST_FREQUENT_COUNT)
-
-        def pick(batches: Batches) -> Batches:
-            for keys, counts in (columns for batch in batches for columns in each_packet(batch)):
-                yield pa.record_batch({"key": keys[counts >= least], "count": counts[counts >= least]})
-
-        picked = self.table.select("packet").mapInArrow(pick, "key long, count long").toArrow()
-        return pd.Series(picked["count"].to_numpy(), picked["key"].to_numpy())
+        """The numbers of the frequent keys, by key."""
 
     def sum_per_document(self, values_of: ValuesOf, names: Sequence[str], waves: int = 1) -> DataFrame:
         """``key`` and, under ``names``, the sums of the values of its tokens, for every document.
@@ -129,6 +99,75 @@ class HashCounts:
         return reduce(DataFrame.union, map(look_up, range(waves)))
 
 
+class HashCounts(HashLookup):
+    """How often each key occurs in the documents that are ``counted``, by default all.
+
+    ``table`` has a row per shard: the keys and counts in ``packet``, their ``distinct`` number and
+    ``total``, and in ``rare`` how many keys occur once, twice, three and four times.
+    """
+
+    def __init__(
+        self, corpus: Corpus, keys_of: KeysOf, counted: Column | None = None, shard_bytes: int = TEXT_BYTES_PER_SHARD
+    ):
+        super().__init__(corpus, keys_of, shard_bytes)
+        route = Exchange(self._shards)
+
+        def count_blocks(batches: Batches) -> Batches:
+            for block in blocks(batches):
+                keys, counts = np.unique(keys_of(block["text"])[0].view(np.int64), return_counts=True)
+                rest, shard = np.divmod(keys, route.shards)
+                yield route.send(shard, rest, counts)
+
+        def merge(packets: pa.Table) -> pa.Table:
+            shard, rest, counts = _added_up(received(packets))
+            keys = rest * route.shards + shard
+            facts = {"distinct": len(keys), "total": counts.sum(), "rare": np.bincount(counts[counts < 5], None, 5)[1:]}
+            return pa.Table.from_pylist([{"shard": shard[0], "packet": pack([keys, counts]), **facts}])
+
+        rows = corpus.rows if counted is None else corpus.rows.filter(counted)
+        sent = route.deliver(rows.select("text").mapInArrow(count_blocks, PACKETS), combine=_added_up)
+        schema = "shard long, packet binary, distinct long, total long, rare array<long>"
+        self.table = stage(sent.applyInArrow(merge, schema))
+        facts = ("distinct", "total", *(F.col("rare")[at] for at in range(4)))
+        self.distinct, self.total, *self.rare = self.table.agg(*(F.zeroifnull(F.sum(fact)) for fact in facts)).first()
+
+    def frequent(self) -> pd.Series:
+        """The counts of the frequent keys, by key."""
+        least = max(self.total // MOST_FREQUENT_KEYS + 1, LEAST_FREQUENT_COUNT)
+
+        def pick(batches: Batches) -> Batches:
+            for keys, counts in (columns for batch in batches for columns in each_packet(batch)):
+                yield pa.record_batch({"key": keys[counts >= least], "count": counts[counts >= least]})
+
+        picked = self.table.select("packet").mapInArrow(pick, "key long, count long").toArrow()
+        return pd.Series(picked["count"].to_numpy(), picked["key"].to_numpy())
+
+
+class HashValues(HashLookup):
+    """Given integers by key, and 0 for any other key.
+
+    ``rows`` has each ``key`` once, with its ``value`` and how often it is ``seen`` among all ``total`` tokens.
+    """
+
+    def __init__(self, corpus: Corpus, keys_of: KeysOf, rows: DataFrame, total: int, shard_bytes: int):
+        super().__init__(corpus, keys_of, shard_bytes)
+        least = max(total // MOST_FREQUENT_KEYS + 1, LEAST_FREQUENT_COUNT)
+
+        def store(shard: pa.Table) -> pa.Table:
+            keys, values, seen = (shard[name].to_numpy() for name in ("key", "value", "seen"))
+            order, often = np.argsort(keys), seen >= least
+            stored = {"packet": [pack([keys[order], values[order]])], "keys": [keys[often]], "values": [values[often]]}
+            return pa.table({"shard": shard["shard"][:1], **stored})
+
+        dealt = rows.withColumn("shard", F.pmod("key", F.lit(self._shards))).groupBy("shard")
+        self.table = stage(dealt.applyInArrow(store, "shard long, packet binary, keys array<long>, values array<long>"))
+
+    def frequent(self) -> pd.Series:
+        """The values of the frequent keys, by key."""
+        picked = self.table.select(F.inline(F.arrays_zip("keys", "values"))).toArrow()
+        return pd.Series(picked["values"].to_numpy(), picked["keys"].to_numpy())
+
+
 def _added_up(records: Records) -> Records:
     """Records of shard, rest of the key and count, sorted and with each key once."""
     order = np.lexsort(records[1::-1])

@@ -1,35 +1,35 @@
 """An interpolated modified Kneser-Ney bigram model (Chen and Goodman, 1998) of a whole corpus.
 
-Words are hashed into a fixed number of ids, so no word is dropped and the per-word arrays have a
-fixed size that can be broadcast. The bigram counts grow with the corpus and stay in sorted hash
-arrays, shard by shard.
+Words and bigrams are known by 64-bit hashes, and there may be any number of them. Most bigrams occur
+once, and the probability of such a one is a factor of its first word times a factor of its second.
+So the model holds a value for each word and a correction for each repeated bigram, in sorted hash
+arrays, shard by shard. Only the frequent ones are broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, Words
+from vitaweave.llm.arrays import Batches, Words, blocks, chain, run_bounds, sums_between
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.counts import TEXT_BYTES_PER_SHARD, HashCounts
-from vitaweave.llm.exchange import VECTOR_SLICES, each_packet, sum_vectors, vector_slices
+from vitaweave.llm.counts import TEXT_BYTES_PER_SHARD, HashValues
+from vitaweave.llm.exchange import PACKETS, Exchange, Records, received
+from vitaweave.operators.skew import lookup_join
+from vitaweave.session import stage
 
-WORD_BITS = 20
 # Stands before the first word of a text and after its last.
 BOUNDARY = 0
-# A token's log10 probability is rounded to a multiple of one over this.
-_STEPS = 4096
-
-
-def word_ids(words: Words, word_bits: int) -> np.ndarray:
-    """An id from 1 to ``2 ** word_bits - 1`` for every word."""
-    return (words.hashes() % ((1 << word_bits) - 1)).view(np.int64) + 1
+# Each log10 probability or factor is rounded to a multiple of one over this.
+_STEPS = 8192
+# Bigrams are counted and looked up in so many parts, and only one part's shuffle is on disk at a time.
+_WAVES = 3
 
 
 def discounts(rare: Sequence[int]) -> np.ndarray:
@@ -45,76 +45,136 @@ def discounts(rare: Sequence[int]) -> np.ndarray:
     return np.array([0, 0.5, 1, 1.5])
 
 
-def log_perplexities(corpus: Corpus, word_bits: int = WORD_BITS, shard_bytes: int = TEXT_BYTES_PER_SHARD) -> DataFrame:
+def log_perplexities(corpus: Corpus, shard_bytes: int = TEXT_BYTES_PER_SHARD) -> DataFrame:
     """``key, log_perplexity``: minus the mean log10 probability of each document's words and of its end.
 
     The model is counted on these same documents, where any nonsense has been seen once. So each
-    token is left out of the counts while it is scored; the discounts stay as they are.
+    token is left out of the counts while it is scored; the discounts and the vocabulary stay as they are.
     """
-    bigrams = HashCounts(corpus, partial(_bigram_keys, word_bits=word_bits), shard_bytes=shard_bytes)
-    shared = corpus.spark.sparkContext.broadcast(_word_statistics(bigrams, word_bits))
+    texts = corpus.rows.select("text")
+    bigrams = _repeated_bigrams(texts, Exchange(corpus.shards(shard_bytes * _WAVES)))
+    surprises, tokens = _surprises(_word_statistics(texts, bigrams), bigrams)
+    model = HashValues(corpus, _word_and_bigram_keys, surprises, 2 * tokens, shard_bytes)
+    sums = model.sum_per_document(lambda keys, steps: [steps, np.ones(len(keys), np.int8)], ["steps", "keys"], _WAVES)
+    return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / 2)).alias("log_perplexity"))
+
 
-    def surprise(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        probability = _left_out_probability(keys >> word_bits, keys & ((1 << word_bits) - 1), counts, **shared.value)
-        return [np.rint(np.log10(probability) * -_STEPS).astype(np.int32), np.ones(len(keys), np.int8)]
+def bounded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words with one ``BOUNDARY`` around and between the texts, and each text's number of bigrams."""
+    words = Words(texts)
+    return np.insert(words.hashes(), words.bounds, BOUNDARY), words.counts + 1
 
-    sums = bigrams.sum_per_document(surprise, ["steps", "tokens"], waves=2)
-    return sums.select("key", (F.col("steps") / _STEPS / F.col("tokens")).alias("log_perplexity"))
 
+def _word_and_bigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, per_text = bounded_words(texts)
+    return np.column_stack([words[1:], _bigram_keys(words[:-1], words[1:])]).ravel(), 2 * per_text
 
-def _bigram_keys(texts: pa.Array, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
-    ids = np.insert(word_ids(words, word_bits), words.bounds, BOUNDARY)
-    return ids[:-1] << word_bits | ids[1:], words.counts + 1
-
-
-def _word_statistics(bigrams: HashCounts, word_bits: int) -> dict:
-    """What :func:`_left_out_probability` needs to know about each word id."""
-    size = 1 << word_bits
-
-    def tally(batches: Batches) -> Batches:
-        sums = np.zeros((5, size), np.int64)
-        for keys, counts in (columns for batch in batches for columns in each_packet(batch)):
-            np.add.at(sums[0], keys >> word_bits, counts)
-            np.add.at(sums.ravel(), np.minimum(counts, 3) * size + (keys >> word_bits), 1)
-            np.add.at(sums[4], keys & (size - 1), 1)
-        yield vector_slices(sums.ravel())
-
-    tallies = bigrams.table.select("packet").mapInArrow(tally, VECTOR_SLICES)
-    followed, *followers_by_count, contexts = sum_vectors(tallies, 5 * size).reshape(5, size)
-    upper, lower = discounts(bigrams.rare), discounts([int((contexts == count).sum()) for count in (1, 2, 3, 4)])
-    return {
-        "upper": upper,
-        "followed": followed,
-        "reserved": upper[1:] @ followers_by_count,
-        "lower": lower,
-        "contexts": contexts.astype(np.int32),
-        "all_contexts": bigrams.distinct,
-        "all_reserved": lower.take(contexts, mode="clip").sum(),
-    }
-
-
-def _left_out_probability(
-    before: np.ndarray,
-    word: np.ndarray,
-    counts: np.ndarray,
-    upper: np.ndarray,
-    followed: np.ndarray,
-    reserved: np.ndarray,
-    lower: np.ndarray,
-    contexts: np.ndarray,
-    all_contexts: int,
-    all_reserved: float,
-) -> np.ndarray:
-    """P(word | before) without one occurrence of the bigram. If it was the only one, the word loses a context."""
-    lost = counts == 1
-    unigram = _interpolated(contexts[word], lost, all_contexts, all_reserved, lower, 1 / len(contexts))
-    return _interpolated(counts, 1, followed[before], reserved[before], upper, unigram)
-
-
-def _interpolated(counts, left_out, total, reserved, discount: np.ndarray, fallback) -> np.ndarray:
-    """The discounted share of ``counts`` in ``total``, plus the ``reserved`` mass dealt out by the ``fallback``."""
-    remaining, total = counts - left_out, total - left_out
-    taken = discount.take(remaining, mode="clip")
-    reserved = reserved - discount.take(counts, mode="clip") + taken
-    return np.where(total > 0, (remaining - taken + reserved * fallback) / np.maximum(total, 1), fallback)
+
+def _bigram_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return chain(before.view(np.uint64), word.view(np.uint64))
+
+
+def _repeated_bigrams(texts: DataFrame, route: Exchange) -> DataFrame:
+    """``key, before, word, count`` for the bigrams that occur more than once."""
+    names = ["key", "before", "word", "count"]
+
+    def count_blocks(wave: int, batches: Batches) -> Batches:
+        for block in blocks(batches):
+            words, _ = bounded_words(block["text"])
+            slots = _bigram_keys(words[:-1], words[1:]) % (_WAVES * route.shards)
+            at = np.flatnonzero(slots // route.shards == wave)
+            records = _added_up([slots[at] % route.shards, words[at], words[at + 1], np.ones_like(at)])
+            order = np.argsort(records[1])
+            yield route.send(*(column[order] for column in records))
+
+    def merge(packets: pa.Table) -> pa.Table:
+        _, before, word, count = _added_up(received(packets))
+        before, word, count = (column[count > 1] for column in (before, word, count))
+        return pa.table([_bigram_keys(before, word).view(np.int64), before, word, count], names)
+
+    def count_wave(wave: int) -> DataFrame:
+        sent = route.deliver(texts.mapInArrow(partial(count_blocks, wave), PACKETS), combine=_added_up)
+        return stage(sent.applyInArrow(merge, ", ".join(f"{name} long" for name in names)))
+
+    return reduce(DataFrame.union, map(count_wave, range(_WAVES)))
+
+
+def _added_up(records: Records) -> Records:
+    """Records of shard, two words and counts, with each bigram once."""
+    keys = _bigram_keys(*records[1:3])
+    order = np.argsort(keys)
+    runs = run_bounds(keys[order])
+    firsts = order[runs[:-1]]
+    return [column[firsts] for column in records[:3]] + [sums_between(column[order], runs) for column in records[3:]]
+
+
+def _word_statistics(texts: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Each ``word``, how often it is ``seen`` and ``followed``, and its number of distinct ``contexts``.
+
+    ``n1`` to ``n4`` are how many words follow it once to four times, and ``n5`` how many more often.
+    The single bigrams are what the repeated ones leave of a word's occurrences.
+    """
+
+    def count_blocks(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            ids, words = pd.factorize(bounded_words(block["text"])[0].view(np.int64))
+            seen = np.bincount(ids[1:])
+            yield pa.record_batch({"word": words, "seen": seen, "followed": seen, "contexts": seen})
+
+    count = F.col("count")
+    as_if_single = texts.mapInArrow(count_blocks, "word long, seen long, followed long, contexts long")
+    by_count = ((F.least(count, F.lit(5)) == n).cast("long").alias(f"n{n}") for n in range(2, 6))
+    parts = [
+        as_if_single.withColumn("n1", F.col("followed")),
+        bigrams.select(F.col("before").alias("word"), (-count).alias("n1"), *by_count),
+        bigrams.select("word", (1 - count).alias("contexts")),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stage(rows.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:])))
+
+
+def _surprises(words: DataFrame, bigrams: DataFrame) -> tuple[DataFrame, int]:
+    """``key, value, seen`` for words and repeated bigrams, and the number of tokens.
+
+    Over a text, the values add up to minus its log10 probability, in ``_STEPS``.
+    """
+    count, followed, contexts = F.col("count"), F.col("followed"), F.col("contexts")
+    facts = words.agg(
+        F.count("*").alias("words"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("seen", "contexts", "n1", "n2", "n3", "n4")),
+        F.array(*(F.count_if(contexts == n) for n in (1, 2, 3, 4))).alias("rare"),
+    ).first()
+    upper, lower = discounts([facts.n1, facts.n2, facts.n3, facts.n4]).tolist(), discounts(facts.rare).tolist()
+    reserved = upper[1] * F.col("n1") + upper[2] * F.col("n2") + upper[3] * F.expr("n3 + n4 + n5")
+    all_reserved = float(np.dot(lower[1:], [*facts.rare[:2], facts.words - sum(facts.rare[:2])]))
+
+    def unigram(lost: Column) -> Column:
+        uniform = F.lit(1 / max(facts.words, 1))
+        return _interpolated(contexts, lost, F.lit(facts.contexts), F.lit(all_reserved), lower, uniform)
+
+    one = F.lit(1)
+    leaving = F.when(F.col("n1") > 0, _in_steps(_interpolated(one, one, followed, reserved, upper, one))).otherwise(0)
+    arriving = _in_steps(unigram(one))
+    firsts = words.select(F.col("word").alias("before"), followed, reserved.alias("reserved"), leaving.alias("leaving"))
+    pairs = lookup_join(lookup_join(bigrams, words.select("word", contexts), "word"), firsts, "before")
+    # A word loses a context if the only occurrence of the bigram is left out.
+    whole = _in_steps(_interpolated(count, one, followed, F.col("reserved"), upper, unigram((count == 1).cast("int"))))
+    corrections = pairs.select("key", (whole - F.col("leaving") - arriving).alias("value"), count.alias("seen"))
+    return corrections.union(words.select("word", leaving + arriving, "seen")), facts.seen
+
+
+def _interpolated(
+    count: Column, left_out: Column, total: Column, reserved: Column, discount: list[float], fallback: Column
+) -> Column:
+    """The discounted share of ``count`` in ``total``, plus the ``reserved`` mass dealt out by the ``fallback``."""
+
+    def taken(amount: Column) -> Column:
+        return F.get(F.lit(discount), F.least(amount, F.lit(3)).cast("int"))
+
+    remaining, total = count - left_out, total - left_out
+    reserved = reserved - taken(count) + taken(remaining)
+    return F.when(total > 0, (remaining - taken(remaining) + reserved * fallback) / total).otherwise(fallback)
+
+
+def _in_steps(probability: Column) -> Column:
+    return F.rint(F.log10(probability) * -_STEPS).cast("long")

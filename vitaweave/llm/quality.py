@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.llm.arrays import Batches, Words, blocks, chain, covered, occurs_twice, sums_between, window_hashes
 from vitaweave.llm.corpus import NO_WHITE_SPACE, Corpus
-from vitaweave.llm.kneser_ney import WORD_BITS, log_perplexities
+from vitaweave.llm.kneser_ney import log_perplexities
 from vitaweave.session import stage
 
 MIN_WORDS = 10
@@ -39,7 +39,7 @@ class Bands:
     steady_words: int = 200
 
 
-def judge_quality(docs: DataFrame, bands: Bands = Bands(), word_bits: int = WORD_BITS) -> DataFrame:
+def judge_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """The signals and the verdict for each of the documents, which need a ``lang``.
 
     - ``n_words``, ``word_chars`` and ``n_symbols`` count words, their code points and ``SYMBOLS``.
@@ -54,19 +54,19 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands(), word_bits: int = WORD
     Null and empty texts have no words and fail. A null language is a language of its own. See
     :mod:`vitaweave.llm.corpus` for other odd rows.
     """
-    return _judged(Corpus(docs), bands, word_bits).drop("key")
+    return _judged(Corpus(docs), bands).drop("key")
 
 
-def filter_quality(docs: DataFrame, bands: Bands = Bands(), word_bits: int = WORD_BITS) -> DataFrame:
+def filter_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns."""
     corpus = Corpus(docs)
-    return corpus.without(_judged(corpus, bands, word_bits).filter("NOT kept"))
+    return corpus.without(_judged(corpus, bands).filter("NOT kept"))
 
 
-def _judged(corpus: Corpus, bands: Bands, word_bits: int) -> DataFrame:
+def _judged(corpus: Corpus, bands: Bands) -> DataFrame:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    perplexities = log_perplexities(corpus, word_bits)
+    perplexities = log_perplexities(corpus)
     measured = stage(_signals(corpus).withColumn("base_failed", base_failed).join(perplexities, "key"))
     placed = measured.join(stage(_quantiles(measured.filter("NOT base_failed"), bands)), "language", "left")
     floor, median, upper_quartile = (F.col("quantiles")[at] for at in range(3))
