@@ -11,8 +11,9 @@ import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, words_of
 from tests.rows import tuples
+from vitaweave.llm.copied_passages import BOUNDARY
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.kneser_ney import BOUNDARY, discounts, log_perplexities
+from vitaweave.llm.kneser_ney import discounts, log_perplexities
 from vitaweave.llm.quality import filter_quality, judge_quality
 
 
@@ -34,15 +35,27 @@ def probability(bigrams: Counter, before: str, word: str, upper, lower, size: in
     return interpolate({second: count for (first, second), count in bigrams.items() if first == before}, upper, unigram)
 
 
+def counted_once(texts: list[list[tuple]]) -> Counter:
+    passages, bigrams = set(), Counter()
+    for pairs in texts:
+        copied = set()
+        for at in range(len(pairs) - 3):
+            if (passage := tuple(pairs[at : at + 4])) in passages:
+                copied.update(range(at, at + 4))
+            passages.add(passage)
+        bigrams.update(pair for at, pair in enumerate(pairs) if at not in copied)
+    return bigrams
+
+
 def test_discounts_by_hand():
     assert discounts([100, 50, 20, 10]).tolist() == pytest.approx([0, 0.5, 2 - 1.5 * 0.4, 3 - 2 * 0.5])
     assert discounts([3, 0, 0, 0]).tolist() == discounts([100, 1, 50, 1]).tolist() == [0, 0.5, 1, 1.5]
 
 
 def test_perplexities_equal_a_model_counted_anew_without_each_token(documents):
-    rows = [(n, prose(n % 28, 2 * n)) for n in range(32)]
+    rows = [(n, prose(n % 28, 2 * n)) for n in range(32)] + [(32, f"{prose(40, 9)} " * 20), (33, prose(20, 40))]
     pairs = [list(pairwise([BOUNDARY, *text.split(), BOUNDARY])) for _, text in rows]
-    bigrams = Counter(sum(pairs, []))
+    bigrams = counted_once(pairs)
     contexts = Counter(second for _, second in bigrams)
     orders = list(bigrams.values()), list(contexts.values())
     model = *(discounts([counts.count(n) for n in (1, 2, 3, 4)]) for counts in orders), len(contexts)
@@ -79,6 +92,19 @@ def test_each_language_has_its_own_band(documents):
     assert tuples(filter_quality(docs)) == tuples(docs.filter("doc_id NOT BETWEEN 200 AND 203"))
 
 
+def test_all_stuffed_documents_are_rejected_and_all_copies_kept(documents):
+    # Made up for the test: keyword stuffing, and exact and near copies of ordinary texts.
+    keywords = [f"cheap{n}" for n in range(12)]
+    ordinary = [(n, prose(n, 250), "en") for n in range(300)]
+    exact = [(300 + n, prose(0, 250), "en") for n in range(20)]
+    near = [(320 + n, prose(1 + n, 240) + f" edited{n}", "en") for n in range(20)]
+    stuffed = [(400 + n, " ".join(random.Random(n).choices(keywords, k=250)), "en") for n in range(30)]
+    rows = ordinary + exact + near + stuffed
+    assert tuples(judge_quality(documents(*rows)), "doc_id", "base_failed", "kept") == [
+        (doc_id, False, doc_id < 400) for doc_id, _, _ in rows
+    ]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(documents, rows):
     assert tuples(judge_quality(documents(*rows)), "doc_id", "kept") == [(1, False)] * len(rows)

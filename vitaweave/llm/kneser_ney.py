@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, Words, blocks, chain, run_bounds, sums_between
+from vitaweave.llm.arrays import Batches, blocks, chain, run_bounds, sums_between
+from vitaweave.llm.copied_passages import bounded_words, original_bigrams, with_copies_marked
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.counts import TEXT_BYTES_PER_SHARD, HashValues
+from vitaweave.llm.counts import LEAST_FREQUENT_COUNT, TEXT_BYTES_PER_SHARD, HashValues
 from vitaweave.llm.exchange import PACKETS, Exchange, Records, received
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import stage
 
-# Stands before the first word of a text and after its last.
-BOUNDARY = 0
 # Each log10 probability or factor is rounded to a multiple of one over this.
 _STEPS = 8192
 # Bigrams are counted and looked up in so many parts, and only one part's shuffle is on disk at a time.
@@ -50,8 +49,9 @@ def log_perplexities(corpus: Corpus, shard_bytes: int = TEXT_BYTES_PER_SHARD) ->
 
     The model is counted on these same documents, where any nonsense has been seen once. So each
     token is left out of the counts while it is scored; the discounts and the vocabulary stay as they are.
+    A repeated passage is counted only once, or its copies would make each other look predictable.
     """
-    texts = corpus.rows.select("text")
+    texts = with_copies_marked(corpus, shard_bytes)
     bigrams = _repeated_bigrams(texts, Exchange(corpus.shards(shard_bytes * _WAVES)))
     surprises, tokens = _surprises(_word_statistics(texts, bigrams), bigrams)
     model = HashValues(corpus, _word_and_bigram_keys, surprises, 2 * tokens, shard_bytes)
@@ -59,12 +59,6 @@ def log_perplexities(corpus: Corpus, shard_bytes: int = TEXT_BYTES_PER_SHARD) ->
     return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / 2)).alias("log_perplexity"))
 
 
-def bounded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words with one ``BOUNDARY`` around and between the texts, and each text's number of bigrams."""
-    words = Words(texts)
-    return np.insert(words.hashes(), words.bounds, BOUNDARY), words.counts + 1
-
-
 def _word_and_bigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, per_text = bounded_words(texts)
     return np.column_stack([words[1:], _bigram_keys(words[:-1], words[1:])]).ravel(), 2 * per_text
@@ -75,22 +69,26 @@ def _bigram_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _repeated_bigrams(texts: DataFrame, route: Exchange) -> DataFrame:
-    """``key, before, word, count`` for the bigrams that occur more than once."""
-    names = ["key", "before", "word", "count"]
+    """``key, before, word, count, seen`` for the bigrams that count more than once; ``seen`` includes the copies.
+
+    A bigram that is often copied is listed too, since it may be frequent enough to be broadcast.
+    """
+    names = ["key", "before", "word", "count", "seen"]
 
     def count_blocks(wave: int, batches: Batches) -> Batches:
         for block in blocks(batches):
-            words, _ = bounded_words(block["text"])
+            words, original = original_bigrams(block)
             slots = _bigram_keys(words[:-1], words[1:]) % (_WAVES * route.shards)
             at = np.flatnonzero(slots // route.shards == wave)
-            records = _added_up([slots[at] % route.shards, words[at], words[at + 1], np.ones_like(at)])
+            records = _added_up([slots[at] % route.shards, words[at], words[at + 1], original[at], np.ones_like(at)])
             order = np.argsort(records[1])
             yield route.send(*(column[order] for column in records))
 
     def merge(packets: pa.Table) -> pa.Table:
-        _, before, word, count = _added_up(received(packets))
-        before, word, count = (column[count > 1] for column in (before, word, count))
-        return pa.table([_bigram_keys(before, word).view(np.int64), before, word, count], names)
+        _, before, word, count, seen = _added_up(received(packets))
+        listed = np.flatnonzero((count > 1) | (seen >= LEAST_FREQUENT_COUNT))
+        before, word, count, seen = (column[listed] for column in (before, word, count, seen))
+        return pa.table([_bigram_keys(before, word).view(np.int64), before, word, count, seen], names)
 
     def count_wave(wave: int) -> DataFrame:
         sent = route.deliver(texts.mapInArrow(partial(count_blocks, wave), PACKETS), combine=_added_up)
@@ -109,7 +107,7 @@ def _added_up(records: Records) -> Records:
 
 
 def _word_statistics(texts: DataFrame, bigrams: DataFrame) -> DataFrame:
-    """Each ``word``, how often it is ``seen`` and ``followed``, and its number of distinct ``contexts``.
+    """Each ``word``, how often it is ``seen``, how often ``followed`` outside copies, and its distinct ``contexts``.
 
     ``n1`` to ``n4`` are how many words follow it once to four times, and ``n5`` how many more often.
     The single bigrams are what the repeated ones leave of a word's occurrences.
@@ -117,11 +115,12 @@ def _word_statistics(texts: DataFrame, bigrams: DataFrame) -> DataFrame:
 
     def count_blocks(batches: Batches) -> Batches:
         for block in blocks(batches):
-            ids, words = pd.factorize(bounded_words(block["text"])[0].view(np.int64))
-            seen = np.bincount(ids[1:])
-            yield pa.record_batch({"word": words, "seen": seen, "followed": seen, "contexts": seen})
+            words, original = original_bigrams(block)
+            (ids, words), at = pd.factorize(words.view(np.int64)), np.flatnonzero(original)
+            counts = (np.bincount(chosen, minlength=len(words)) for chosen in (ids[1:], ids[at], ids[at + 1]))
+            yield pa.record_batch([words, *counts], ["word", "seen", "followed", "contexts"])
 
-    count = F.col("count")
+    count, bigrams = F.col("count"), bigrams.filter("count > 1")
     as_if_single = texts.mapInArrow(count_blocks, "word long, seen long, followed long, contexts long")
     by_count = ((F.least(count, F.lit(5)) == n).cast("long").alias(f"n{n}") for n in range(2, 6))
     parts = [
@@ -159,7 +158,7 @@ def _surprises(words: DataFrame, bigrams: DataFrame) -> tuple[DataFrame, int]:
     pairs = lookup_join(lookup_join(bigrams, words.select("word", contexts), "word"), firsts, "before")
     # A word loses a context if the only occurrence of the bigram is left out.
     whole = _in_steps(_interpolated(count, one, followed, F.col("reserved"), upper, unigram((count == 1).cast("int"))))
-    corrections = pairs.select("key", (whole - F.col("leaving") - arriving).alias("value"), count.alias("seen"))
+    corrections = pairs.select("key", (whole - F.col("leaving") - arriving).alias("value"), "seen")
     return corrections.union(words.select("word", leaving + arriving, "seen")), facts.seen
 
 

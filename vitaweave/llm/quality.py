@@ -27,15 +27,12 @@ class Bands:
     """How far a document's log perplexity may lie from the median of its language.
 
     The band reaches so many ``spreads`` either way. A spread is the distance from the median to the
-    upper quartile, or ``least_spread`` if that is more; the lower half says little, as it holds all
-    copies, whose bigrams the model has seen. For the same reason, the lower limit cuts off no more
-    than ``most_below`` of a language. The mean of a few words scatters more than that of many, so
-    under ``steady_words`` the band widens like a standard error.
+    upper quartile, or ``least_spread`` if that is more. The mean of a few words scatters more than
+    that of many, so under ``steady_words`` the band widens like a standard error.
     """
 
     spreads: float = 5.0
     least_spread: float = 0.06
-    most_below: float = 0.005
     steady_words: int = 200
 
 
@@ -46,9 +43,9 @@ def judge_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     - ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
       words in five-word windows that occur twice in the text.
     - ``base_failed``: fewer than ten words, or over a fifth of them repeated.
-    - ``perplexity`` is under a Kneser-Ney model of all the documents. ``lowest`` and ``highest`` are
-      its band, which comes from all documents of the language that pass the base rules, and is null
-      if there are none.
+    - ``perplexity`` is under a Kneser-Ney model of all the documents, which counts a repeated passage
+      once. ``lowest`` and ``highest`` are its band, which comes from all documents of the language that
+      pass the base rules, and is null if there are none.
     - ``kept``: the base rules are passed and the perplexity is within the band.
 
     Null and empty texts have no words and fail. A null language is a language of its own. See
@@ -68,11 +65,11 @@ def _judged(corpus: Corpus, bands: Bands) -> DataFrame:
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     perplexities = log_perplexities(corpus)
     measured = stage(_signals(corpus).withColumn("base_failed", base_failed).join(perplexities, "key"))
-    placed = measured.join(stage(_quantiles(measured.filter("NOT base_failed"), bands)), "language", "left")
-    floor, median, upper_quartile = (F.col("quantiles")[at] for at in range(3))
+    placed = measured.join(stage(_quantiles(measured.filter("NOT base_failed"))), "language", "left")
+    median, upper_quartile = (F.col("quantiles")[at] for at in range(2))
     spread = F.greatest(upper_quartile - median, F.lit(bands.least_spread))
     room = bands.spreads * spread * F.sqrt(F.greatest(bands.steady_words / (words + 1), F.lit(1.0)))
-    lowest, highest = F.least(median - room, floor), median + room
+    lowest, highest = median - room, median + room
     return placed.select(
         "key",
         "doc_id",
@@ -85,10 +82,10 @@ def _judged(corpus: Corpus, bands: Bands) -> DataFrame:
     )
 
 
-def _quantiles(measured: DataFrame, bands: Bands) -> DataFrame:
+def _quantiles(measured: DataFrame) -> DataFrame:
     """Each language's ``quantiles`` over all its documents, which are held as a histogram of a few thousand steps."""
     step = F.floor(F.col("log_perplexity") * 1000) / 1000
-    return measured.groupBy("language").agg(F.percentile(step, [bands.most_below, 0.5, 0.75]).alias("quantiles"))
+    return measured.groupBy("language").agg(F.percentile(step, [0.5, 0.75]).alias("quantiles"))
 
 
 def _signals(corpus: Corpus) -> DataFrame:
