@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, with_clashing_columns
 from tests.rows import physical_plan, tuples
-from vitaweave.llm.decontamination import SpacedSeeds, contamination, decontaminate, overlaps
+from vitaweave.llm.decontamination import SpacedSeeds, contamination, decontaminate, overlaps, short_items
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +52,21 @@ def test_any_two_exchanged_words_are_tolerated_but_no_three(documents, benchmark
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", physical_plan(found))
 
 
-def test_case_and_punctuation_are_ignored_and_short_items_must_be_whole(documents, benchmark_of):
+def test_case_and_punctuation_are_ignored_and_short_items_are_compared_whole(documents, benchmark_of):
     nine, six = prose(1, 9), prose(2, 6)
     rows = [(1, "So: " + nine.upper().replace(" ", ",\n")), (2, exchanged(nine, [8])), (3, six), (4, nine[:-3])]
     found = overlaps(documents(*rows), benchmark_of((8, nine), (7, nine), (9, six)))
-    assert tuples(found) == [(1, 1, 10, 7, 0)]
+    assert tuples(found) == [(1, 1, 10, 7, 0), (2, 0, 9, 7, 1), (3, 0, 6, 9, 0)]
+
+
+def test_items_of_every_length_are_found_and_the_shortest_are_listed(documents, benchmark_of):
+    items = {width: " ".join(f"i{width}w{at}" for at in range(width)) for width in range(13)}
+    cases = [(width, changed) for width in range(1, 13) for n in range(3) for changed in combinations(range(width), n)]
+    rows = [(n, f"{prose(n, 15)} {exchanged(items[width], changed)}") for n, (width, changed) in enumerate(cases)]
+    wanted = [(n, 15, 15 + width, width, len(at)) for n, (width, at) in enumerate(cases) if len(at) <= (width >= 7)]
+    benchmark = benchmark_of(*items.items())
+    assert tuples(overlaps(documents(*rows), benchmark)) == wanted
+    assert tuples(short_items(benchmark)) == [(width, width) for width in range(7)]
 
 
 def test_odd_rows(documents, benchmark_of):
@@ -80,4 +90,6 @@ def test_empty_tables(documents, benchmark_of):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("#######",))
+    with pytest.raises(ValueError, match="would miss"):
+        SpacedSeeds(short_masks=("####",))
     SpacedSeeds(substitutions=3, masks=("#####", "##-###", "###-##", "#-#--###"))

@@ -4,12 +4,14 @@ Texts are read as lower-cased runs of letters and digits. A document overlaps a
 13 consecutive words of both are equal but for at most two. Spaced seeds find these places: a mask
 says which words of a stretch are hashed and which are ignored, and however two exchanged words fall
 in a window, some mask fits into it so as to miss both. Equal hashes are then verified word by word.
+A shorter item is compared whole: from 7 words on one may be exchanged, and below that none.
 
 Everything here is a built-in expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -32,25 +34,38 @@ def _hashed(mask: str) -> list[int]:
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it: ``#`` for a hashed word, ``-`` for an ignored one.
 
-    An item shorter than ``window`` must occur whole and unchanged. One shorter than the first mask,
-    which has no gaps, is too short to be evidence and matches nothing.
+    An item shorter than ``window`` is compared whole. From ``short_window`` words on, one of them may be
+    exchanged, which the lighter ``short_masks`` allow for. A still shorter item must occur unchanged.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###--#-###", "#-#-###--##")
+    short_window: int = 7
+    short_masks: tuple[str, ...] = ("##-##",)
 
     def __post_init__(self):
-        if "-" in self.masks[0] or not all(mask[0] == mask[-1] == "#" for mask in self.masks):
+        if "-" in self.masks[0] or not all(mask[0] == mask[-1] == "#" for mask in (*self.masks, *self.short_masks)):
             raise ValueError("The first mask must have no gap, and no mask may start or end with one.")
-        placed = [{offset + at for at in _hashed(mask)} for mask, offset in self.placements()]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(words.isdisjoint(changed) for words in placed):
-                raise ValueError(f"The masks would miss a window whose words {changed} were exchanged.")
-
-    def placements(self) -> list[tuple[str, int]]:
-        """Each mask at each offset at which it fits into a window."""
-        return [(mask, offset) for mask in self.masks for offset in range(self.window - len(mask) + 1)]
+        for width in range(1, self.window + 1):
+            placed = [{offset + at for at in _hashed(mask)} for mask, offset in self.placements(width)]
+            for changed in combinations(range(width), self.allowed(width)):
+                if not any(words.isdisjoint(changed) for words in placed):
+                    raise ValueError(f"The masks would miss a window whose words {changed} were exchanged.")
+
+    def allowed(self, width: int) -> int:
+        """How many words may be exchanged in a window of so many."""
+        return self.substitutions if width == self.window else min(self.substitutions, int(width >= self.short_window))
+
+    def placements(self, width: int) -> list[tuple[str, int]]:
+        """The masks that find a window of so many words, each with its offsets."""
+        if width == self.window:
+            masks = self.masks
+        elif width >= self.short_window:
+            masks, width = self.short_masks, self.short_window
+        else:
+            masks = ("#" * width,)
+        return [(mask, offset) for mask in masks for offset in range(width - len(mask) + 1)]
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -69,7 +84,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """``doc_id, contaminated, n_windows, item_id, substitutions, start, end`` for every document.
 
     The item is that of the closest of the document's :func:`overlaps`, and the span reaches from the
-    first to the last; these are null for a clean document. Null, empty and short texts are clean,
+    first to the last; these are null for a clean document. Null and empty texts are clean,
     as is everything against an empty benchmark. See :mod:`vitaweave.llm.corpus` for other odd rows.
     """
     corpus = Corpus(docs)
@@ -96,6 +111,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     return corpus.without(_verified_windows(corpus, benchmark, seeds).select("key").distinct())
 
 
+def short_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """``item_id, n_words`` for the items that are found only unchanged or, having no words, not at all.
+
+    Look through these first: an item that is a common phrase marks every document that uses it.
+    """
+    sizes = benchmark.select("item_id", F.size(_word_hashes(whole_text())).alias("n_words"))
+    return sizes.filter(F.col("n_words") < min(seeds.short_window, seeds.window))
+
+
 def _verified_windows(corpus: Corpus, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """``key, start, match``; a window comes once for each seed that finds it."""
     test = stage(_test_seeds(benchmark, seeds))
@@ -104,23 +128,27 @@ def _verified_windows(corpus: Corpus, benchmark: DataFrame, seeds: SpacedSeeds)
     found = F.slice("around", F.greatest(start - F.col("around_start"), F.lit(0)) + 1, width)
     differing = F.size(F.array_remove(F.zip_with("found", "window", lambda ours, theirs: ours == theirs), True))
     compared = hits.select("key", "item_id", "window", start.alias("start"), found.alias("found"))
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.get(F.lit([seeds.allowed(words) for words in range(seeds.window + 1)]), width)
     match = F.struct(differing.alias("substitutions"), "item_id", (F.col("start") + width).alias("end"))
     close = (F.col("start") >= 0) & (F.size("found") == width) & (differing <= allowed)
     return compared.filter(close).select("key", "start", match.alias("match"))
 
 
 def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """``seed, offset, window, item_id`` for each placement of a mask in each distinct window of the benchmark."""
+    """``seed, mask, offset, window, item_id`` for each placement in each distinct window of the benchmark."""
     items = benchmark.select("item_id", _word_hashes(whole_text()).alias("words"))
     starts = items.select("*", F.explode(_positions(seeds.window)).alias("at"))
     windows = starts.groupBy(F.slice("words", F.col("at") + 1, seeds.window).alias("words"))
+    widths = defaultdict(list)
+    for width in range(1, seeds.window + 1):
+        for placement in seeds.placements(width):
+            widths[placement].append(width)
     placed = [
         F.when(
-            F.size("words") >= offset + len(mask),
-            F.struct(_seed(mask, F.lit(offset)).alias("seed"), F.lit(offset).alias("offset")),
+            F.size("words").isin(fitting),
+            F.struct(_seed(mask, F.lit(at)).alias("seed"), F.lit(mask).alias("mask"), F.lit(at).alias("offset")),
         )
-        for mask, offset in seeds.placements()
+        for (mask, at), fitting in widths.items()
     ]
     distinct = windows.agg(F.min("item_id").alias("item_id"))
     return distinct.select(F.inline(F.array_compact(F.array(*placed))), F.col("words").alias("window"), "item_id")
@@ -131,9 +159,10 @@ def _training_seeds(rows: DataFrame, test: DataFrame, seeds: SpacedSeeds) -> Dat
     slot = F.shiftrightunsigned("seed", 64 - _SLOT_BITS).alias("slot")
     bit = F.expr("shiftleft(1L, CAST(seed & 63 AS INT))")
     bitmap = test.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    masks = sorted(test.agg(F.collect_set("mask")).first()[0]) or seeds.masks
     words = rows.select("key", _word_hashes(F.col("text")).alias("words"))
-    places = words.select("*", F.explode(_positions(min(map(len, seeds.masks)))).alias("at"))
-    hashed = places.select("*", F.explode(F.array(*(_seed(mask, F.col("at")) for mask in seeds.masks))).alias("seed"))
+    places = words.select("*", F.explode(_positions(min(map(len, masks)))).alias("at"))
+    hashed = places.select("*", F.explode(F.array(*(_seed(mask, F.col("at")) for mask in masks))).alias("seed"))
     likely = hashed.select("*", slot).join(F.broadcast(bitmap), "slot").filter(F.col("bits").bitwiseAND(bit) != 0)
     first = F.greatest(F.col("at") - seeds.window, F.lit(0))
     around = F.slice("words", first + 1, 2 * seeds.window)
