@@ -23,7 +23,8 @@ def folder(data_root) -> str:
 @pytest.fixture(scope="module")
 def database(folder) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 4})
-    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    for table in ("documents", "embeddings"):
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return connection
 
 
@@ -34,6 +35,8 @@ def database(folder) -> duckdb.DuckDBPyConnection:
         (queries.substring_dedup, sql.WORDS_LEFT_AFTER_REPEATS),
         (queries.attention_lm_scores, sql.WORD_FREQUENCY_SCORES),
         (queries.near_duplicate_components, sql.NEAR_DUPLICATE_COMPONENTS),
+        (queries.fill_in_middle, sql.INFILLING_EXAMPLES),
+        (queries.hard_negatives, sql.HARD_NEGATIVES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

@@ -1,7 +1,7 @@
 """Named queries: each operator with its production settings on the tables in one folder.
 
-The tables are ``documents``, ``labels`` and ``benchmark``. Where an operator returns texts, ids or
-files, its query returns digests of them.
+The tables are ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Where an operator returns
+texts, ids or files, its query returns digests of them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from vitaweave.llm.bpe import BpeCodec
 from vitaweave.llm.corpus import WHITE_SPACE, in_fold
 from vitaweave.llm.decontamination import contamination
+from vitaweave.llm.hard_negatives import mine_hard_negatives
+from vitaweave.llm.infilling import infilling_examples, original_text
 from vitaweave.llm.lm_scoring import score_documents
+from vitaweave.llm.merge_replay import ReplayCodec
 from vitaweave.llm.minhash import Similarity
 from vitaweave.llm.near_duplicates import near_duplicate_groups
 from vitaweave.llm.quality import judge_quality
@@ -74,5 +77,29 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(Tables(spark, data_dir)["documents"], Similarity(shingle_words=2))
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's form and cuts as an infilling example, and digests of it and of the text rebuilt from it."""
+    examples = infilling_examples(Tables(spark, data_dir)["documents"])
+    restored = original_text(F.col("text"), F.col("form"))
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("text")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every anchor; one id in fifty is an anchor."""
+    return mine_hard_negatives(Tables(spark, data_dir)["embeddings"], is_anchor=F.col("vec_id") % 50 == 0)
+
+
+def merge_replay_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens by a rank file, and digests of its ids and of the bytes they decode to."""
+    coded = ReplayCodec(spark).round_trip(Tables(spark, data_dir)["documents"])
+    return coded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _single_spaced(text: str) -> Column:
     return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}{{2,}}|[\\x09-\\x0D]", " "))
