@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.rows import tuples, upload
+from tests.rows import physical_plan, tuples, upload
 from vitaweave.jobs.matching import match_cvs
 from vitaweave.operators import kernels, matching, personal, search
 from vitaweave.operators.personal import PostingIndex, compare_pairs
@@ -118,6 +118,72 @@ def test_trades_without_common_words_are_not_scored_against_each_other(frame, sm
     assert scored_pairs() < 0.4 * len(texts) * len(cvs)
 
 
+@pytest.fixture
+def sides(frame, small_tiles, monkeypatch):
+    """Builds the models and vectors of some CV and posting texts, which are then searched as large ones are."""
+    monkeypatch.setattr(search, "PAIRS_WORTH_COLLAPSING", 0)
+
+    def build(cvs: list[str], texts: list[str], size: int):
+        postings = frame("job_postings", *({"row_pos": at, "title": text} for at, text in enumerate(texts)))
+        index = PostingIndex.build(postings, frame("entry string"), size)
+        return materialize(index.fit(frame("cv_id long, text string", *enumerate(cvs)))), index.vectors
+
+    return build
+
+
+def test_cells_that_hold_every_term_are_still_skipped_by_their_weights(sides, scored_pairs):
+    seed = random.Random(4)
+
+    def stressing(term: int) -> str:
+        return "".join(f"t{other} " * seed.randint(*(20, 40) if other == term else (1, 2)) for other in range(8))
+
+    texts, cvs = [stressing(n % 8) for n in range(256)], [stressing(n % 8) for n in range(24)]
+    found = matching.best_postings(*sides(cvs, texts, 8))
+    wanted = [at for cv in cvs for at in best(dict(enumerate(refit_scores(texts, cv, 8))), 5)]
+    assert [row[2] for row in tuples(found)] == wanted
+    assert scored_pairs() < 0.3 * len(texts) * len(cvs)
+
+
+def test_junior_cvs_skip_senior_cells_and_lose_no_match(frame, sides, scored_pairs):
+    seed = random.Random(5)
+    texts, cvs = ([f"t0 t1 {text}" for text in random_texts(seed, count, 14, 30)] for count in (192, 20))
+    asked = [[0, None, 1, 8, 9, 10, 12, 15][at % 8] for at in range(len(texts))]
+    models, vectors = sides(cvs, texts, 10)
+    requirements, shares = frame("row_pos long, min_years int", *enumerate(asked)), []
+    for years in (0.0, None):
+        shown = frame("cv_id long, years double", *((cv_id, years) for cv_id in range(len(cvs))))
+        found = matching.best_postings_for_experience(models, vectors, shown, requirements)
+        factors = [1 if None in (years, least) else min(1, (years + 1) / (least + 1)) for least in asked]
+        scores = (dict(enumerate(np.multiply(refit_scores(texts, cv, 10), factors))) for cv in cvs)
+        assert [row[2] for row in tuples(found)] == [at for own in scores for at in best(own, 5)]
+        shares.append(scored_pairs() / len(texts) / len(cvs) - sum(shares))
+    assert shares[0] < 0.55 and shares[1] > 0.9
+
+
+def test_no_score_exceeds_the_ceiling_of_its_cell(sides):
+    seed = random.Random(6)
+    models, vectors = sides(random_texts(seed, 100, 16, 200), random_texts(seed, 60, 14, 9), 6)
+    cvs, postings = models.toArrow(), vectors.selectExpr("*", f"{personal.POSTING_WEIGHTS} AS weights").toArrow()
+    scores = personal.personal_cosine(cvs, postings)(slice(0, 100))
+    maxima = kernels.dense_rows(postings["terms"], postings["weights"], 14).reshape(20, 3, 14).max(axis=1)
+    terms = [np.flatnonzero(cell).astype(np.int32) + 1 for cell in maxima]
+    cells = pa.table({"terms": terms, "weights": [cell[cell > 0] for cell in maxima]})
+    ceilings = personal.personal_ceiling(cvs, cells)(slice(0, 100))
+    assert (ceilings >= scores.reshape(100, 20, 3).max(axis=2) - 1e-12).all()
+
+
+def test_terms_are_numbered_by_rank_and_no_string_enters_a_search(frame, monkeypatch):
+    postings = frame("job_postings", {"row_pos": 0, "title": "zz zz zz bb aa"}, {"row_pos": 1}, (2, None, "cc cc"))
+    for broadcast_terms in (1, 100):
+        monkeypatch.setattr(personal, "BROADCAST_TERMS", broadcast_terms)
+        index = PostingIndex.build(postings, frame("entry string"))
+        assert tuples(index.vectors.drop("base_square")) == [(0, [1, 3, 4], [3, 1, 1]), (1, [], []), (2, [2], [2])]
+    models = materialize(index.fit(frame("cv_id long, text string", (1, "aa new"))))
+    assert [name for side in (models, index.vectors) for name, kind in side.dtypes if "string" in kind] == ["spellings"]
+    plan = physical_plan(matching.best_postings(models, index.vectors)).splitlines()
+    assert all("Scan" in line for line in plan if "spellings" in line)
+
+
 def test_the_skill_index_finds_the_best_covered_postings_among_few_pairs(frame, scored_pairs):
     seed = random.Random(3)
     required, shown = ([sorted(set(text.split())) for text in random_texts(seed, 900, 60, most)] for most in (5, 12))

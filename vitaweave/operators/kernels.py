@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,6 +24,7 @@ RULED_OUT = -2.0
 _DENSE_TERMS = 256
 _STRIPE_ROWS = 128
 _RUN_COLUMNS = 64
+_PAIRS_AT_ONCE = 16_384
 
 
 def flat(block: pa.Table, column: str) -> np.ndarray:
@@ -102,11 +104,53 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
     return stripe
 
 
+def pair_products(
+    left: pa.Table,
+    left_values: np.ndarray,
+    right: pa.Table,
+    right_values: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
+) -> np.ndarray:
+    """:func:`inner_products` of just the left ``rows`` with their right ``columns``, for each row of values."""
+    encoded = pc.list_flatten(left["terms"]).combine_chunks().dictionary_encode()
+    places, first = np.unique(owners(left["terms"]) << 32 | encoded.indices.to_numpy(), return_index=True)
+    left_entries, left_values = pd.Index(places), left_values[:, first]
+    right_terms = pc.index_in(pc.list_flatten(right["terms"]), encoded.dictionary).fill_null(-1).to_numpy()
+    shared = np.flatnonzero(right_terms >= 0)
+    sizes = np.bincount(owners(right["terms"])[shared], minlength=len(right))
+    ends, sums = sizes.cumsum(), np.zeros((len(left_values), len(rows)))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        counts = sizes[columns[some]]
+        pair = np.repeat(np.arange(len(counts)), counts)
+        theirs = shared[(ends[columns[some]] - counts.cumsum())[pair] + np.arange(len(pair))]
+        ours = left_entries.get_indexer(rows[some][pair] << 32 | right_terms[theirs])
+        both = np.flatnonzero(ours >= 0)
+        for total, products in zip(sums, left_values[:, ours[both]] * right_values[:, theirs[both]]):
+            total[some] = np.bincount(pair[both], products, len(counts))
+    return sums
+
+
 def cosine(left: pa.Table, right: pa.Table) -> Stripes:
     """The scorer for unit vectors in ``terms`` and ``weights``."""
     return inner_products(left, unit_weights(left), right, unit_weights(right))
 
 
+def cosine_ceiling(queries: pa.Table, cells: pa.Table) -> Stripes:
+    """The most that unit vectors can score in cells, which hold the largest weight of each term."""
+    weights = unit_weights(queries)
+    by_maxima = inner_products(queries, np.abs(weights), cells, unit_weights(cells))
+    by_length = length_on_terms(queries, weights, cells)
+    return lambda rows: np.minimum(by_maxima(rows), by_length(rows))
+
+
+def length_on_terms(queries: pa.Table, weights: np.ndarray, cells: pa.Table) -> Stripes:
+    """The length of the part of each query that lies on a cell's terms, which no cosine there exceeds."""
+    squares = inner_products(queries, weights**2, cells, np.ones(len(owners(cells["terms"]))))
+    return lambda rows: np.sqrt(squares(rows))
+
+
 def unit_weights(block: pa.Table) -> np.ndarray:
     """The entries of packed unit vectors."""
     return flat(block, "weights")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from vitaweave.functions.requirements import experience_factor
 from vitaweave.operators import kernels
-from vitaweave.operators.personal import compare_pairs, personal_cosine, personal_weights, term_product
+from vitaweave.operators.cells import Ceiling
+from vitaweave.operators.personal import POSTING_WEIGHTS, compare_pairs, personal_ceiling, personal_cosine, term_product
 from vitaweave.operators.ranking import top_per_group
 from vitaweave.operators.search import Search, top_partners
 from vitaweave.operators.skew import lookup_join
@@ -26,12 +27,12 @@ SHORTLIST_LENGTH = 5
 SKILL_CELLS = 4_096
 
 _postings_for_cvs = partial(top_partners, query_key="cv_id", item_order=["row_pos"], rank="match_rank")
-_postings_for_models = partial(_postings_for_cvs, unit_weights=personal_weights)
 
 
 def best_postings(models: DataFrame, postings: DataFrame, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """``cv_id, match_rank, row_pos, score``: the ``k`` best indexed postings under each CV's own model."""
-    found = _postings_for_models(models, postings, personal_cosine, k)
+    ceiling = Ceiling(POSTING_WEIGHTS, personal_ceiling)
+    found = _postings_for_cvs(models.drop("spellings"), postings, personal_cosine, k, ceiling=ceiling)
     return found.select("cv_id", "match_rank", "row_pos", "score")
 
 
@@ -44,30 +45,35 @@ def with_posting_details(matches: DataFrame, postings: DataFrame, *details: str)
 def best_postings_for_experience(
     models: DataFrame, postings: DataFrame, years: DataFrame, requirements: DataFrame, k: int = SHORTLIST_LENGTH
 ) -> DataFrame:
-    """Like :func:`best_postings`, with each similarity scaled by its experience factor before the choice."""
+    """Like :func:`best_postings`, with each similarity scaled by its experience factor before the choice.
 
-    def weighted_cosine(cvs: pa.Table, jobs: pa.Table) -> kernels.Stripes:
-        similarity = personal_cosine(cvs, jobs)
-        shown = cvs["years"].to_numpy()[:, None] + 1
-        asked, demand_of_job = np.unique(jobs["min_years"].cast(pa.float64()).to_numpy() + 1, return_inverse=True)
-        # Unknown years arrive as NaN, for which fmin gives the factor 1.
-        factors = np.fmin(shown / asked, 1.0)
-
-        def stripe(rows: slice) -> np.ndarray:
-            scores = similarity(rows)
-            scores *= factors[rows].take(demand_of_job, axis=1)
-            return scores
-
-        return stripe
-
-    queries = models.join(years, "cv_id", "left")
+    A large catalog is cut into cells by ``min_years``, and a cell's ceiling is scaled by the factor of
+    its most modest posting. So a junior CV skips the senior cells that it couldn't score in.
+    """
+    queries = models.drop("spellings").join(years, "cv_id", "left")
     items = postings.join(requirements.select("row_pos", "min_years"), "row_pos")
+    ceiling = Ceiling(POSTING_WEIGHTS, partial(_by_experience, personal_ceiling), handicaps=("min_years",))
     factor = experience_factor(F.col("years"), F.col("min_years"))
-    return _postings_for_models(queries, items, weighted_cosine, k).select(
+    return _postings_for_cvs(queries, items, partial(_by_experience, personal_cosine), k, ceiling=ceiling).select(
         "cv_id", "match_rank", "row_pos", (F.col("score") / factor).alias("similarity"), factor.alias("factor"), "score"
     )
 
 
+def _by_experience(scorer: kernels.Scorer, cvs: pa.Table, jobs: pa.Table) -> kernels.Stripes:
+    similarity = scorer(cvs, jobs)
+    shown = cvs["years"].to_numpy()[:, None] + 1
+    asked, demand_of_job = np.unique(jobs["min_years"].cast(pa.float64()).to_numpy() + 1, return_inverse=True)
+    # Unknown years arrive as NaN, for which fmin gives the factor 1.
+    factors = np.fmin(shown / asked, 1.0)
+
+    def stripe(rows: slice) -> np.ndarray:
+        scores = similarity(rows)
+        scores *= factors[rows].take(demand_of_job, axis=1)
+        return scores
+
+    return stripe
+
+
 def explain_matches(matches: DataFrame, models: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per match and shared vocabulary term, with the term's ``contribution`` to the score."""
     compared = compare_pairs(matches.select("cv_id", "row_pos"), models, postings)

@@ -4,6 +4,8 @@ Fitting once per CV would recount the postings each time. But one more document
 it raises the counts of its own terms, and each of those that enters the vocabulary pushes out
 the weakest term. So the postings are counted once, giving a *base* model, and a CV's model is
 stored as the terms on which it differs from the base. The results are exact.
+
+Models and vectors know a term by its number in the postings' dictionary, so no search shuffles a string.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitaweave.operators import kernels
+from vitaweave.operators.dictionary import TermDictionary
 from vitaweave.operators.skew import hot_keys, salted_join
 from vitaweave.operators.tfidf import (
     MATCH_VOCABULARY_SIZE,
@@ -34,39 +37,38 @@ from vitaweave.session import concurrently, materialize
 # The statistics of at most this many terms are broadcast.
 BROADCAST_TERMS = 50_000
 
+# A posting's counts over the length of its base vector: its unit vector, but for the idfs.
+POSTING_WEIGHTS = "transform(counts, count -> count / sqrt(greatest(base_square, 1)))"
+
 # A term competing for a CV's vocabulary. Sorting these structs puts the strongest first.
-_CONTENDER = "struct<minus_total:bigint,term:string,count:bigint,idf:double,base_idf:double>"
+_CONTENDER = "struct<minus_total:bigint,term:string,term_id:int,count:bigint,idf:double,base_idf:double>"
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """What the CVs' models need to know about the postings.
-
-    ``tail_total`` is the highest total among the terms too rare to be broadcast, or 0 if there are none.
-    """
+    """What the CVs' models need to know about the postings, and the ``texts`` if they were counted in this run."""
 
-    texts: DataFrame
-    statistics: DataFrame
+    dictionary: TermDictionary
     stop_words: DataFrame
     base_terms: list[Row]
-    tail_total: int
     documents: int
     vocabulary_size: int
+    texts: DataFrame | None = None
 
     @classmethod
     def build(cls, postings: DataFrame, stop_words: DataFrame, size: int = MATCH_VOCABULARY_SIZE) -> PostingIndex:
-        """Count the postings' terms once. Only the ``size`` base terms are collected."""
+        """Count and number the postings' terms, once."""
         spark, texts = postings.sparkSession, posting_documents(postings)
         counting = partial(materialize, term_statistics(count_terms(texts, "row_pos", stop_words)))
         statistics, posting_count = concurrently(spark, counting, postings.count)
-        documents = posting_count + 1
+        numbering = partial(TermDictionary.of, statistics, BROADCAST_TERMS)
+        dictionary, base = concurrently(spark, numbering, partial(_base_terms, statistics, posting_count + 1, size))
+        return cls(dictionary, stop_words, base, posting_count + 1, size, texts)
 
-        base = commonest_terms(statistics, size).withColumn("idf", smooth_idf(documents, F.col("postings")))
-        tail = statistics.select("total").orderBy(F.desc("total")).offset(BROADCAST_TERMS)
-        base_terms, first_of_tail = concurrently(spark, base.collect, tail.first)
-        base_terms.sort(key=lambda row: row.term_rank)
-        tail_total = first_of_tail.total if first_of_tail else 0
-        return cls(texts, statistics, stop_words, base_terms, tail_total, documents, size)
+    @classmethod
+    def of(cls, dictionary: TermDictionary, stop_words: DataFrame, documents: int, size: int) -> PostingIndex:
+        """The index of a stored dictionary, which fits CVs but has no :attr:`vectors`."""
+        return cls(dictionary, stop_words, _base_terms(dictionary.entries, documents, size), documents, size)
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -74,22 +76,21 @@ class PostingIndex:
 
         The last is the squared length of the posting's vector under the base model.
         """
-        base = self.texts.sparkSession.range(1, numPartitions=1).select(F.inline(self._base()))
         counts = without_stop_words(term_rows(self.texts, "row_pos"), self.stop_words)
-        vectors = counts.join(F.broadcast(base), "term", "left").groupBy("row_pos").agg(
-            F.collect_list(F.when(F.isnotnull("term"), F.struct("term", "term_count"))).alias("entries"),
-            F.sum(F.zeroifnull(F.col("term_count") * F.col("base_idf")) ** 2).alias("base_square"),
-        )
-        return materialize(
-            vectors.selectExpr("row_pos", "entries.term AS terms", "entries.term_count AS counts", "base_square")
-        )
+        squares = F.zip_with("terms", "counts", lambda term, count: (count * self.base_idf(term)) ** 2)
+        base_square = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return materialize(self.dictionary.pack(counts, "row_pos").withColumn("base_square", base_square))
+
+    def base_idf(self, term_id: Column) -> Column:
+        """The idf of a term under the base model, which holds the lowest ids; 0 for any other."""
+        return F.zeroifnull(F.get(F.reverse(self._base()["idf"]), term_id - 1))
 
     def fit(self, cvs: DataFrame) -> DataFrame:
-        """One model per row of ``cv_id, text``: ``cv_id, cv_length`` and four parallel arrays.
+        """One model per row of ``cv_id, text``: ``cv_id, cv_length`` and five parallel arrays.
 
-        ``terms`` lists where the model differs from the base, with the CV's ``counts``, the model's
-        ``idfs`` and the ``base_idfs``; an idf is 0 outside its vocabulary. ``cv_length`` is the
-        Euclidean length of the CV's own vector.
+        ``terms`` lists where the model differs from the base, with their ``spellings``, the CV's
+        ``counts``, the model's ``idfs`` and the ``base_idfs``. An idf is 0 outside its vocabulary, and
+        a term that no posting has is 0. ``cv_length`` is the Euclidean length of the CV's own vector.
         """
         # Each newcomer can push out one term: one of the CV's own, or the weakest base term it lacks.
         base = self._base()
@@ -109,7 +110,8 @@ class PostingIndex:
         changes = F.filter(F.transform("ranked", settled), lambda term: term["idf"] != term["base_idf"])
         return ranked.withColumn("changes", changes).selectExpr(
             "cv_id",
-            "changes.term AS terms",
+            "changes.term_id AS terms",
+            "changes.term AS spellings",
             "changes.count AS counts",
             "changes.idf AS idfs",
             "changes.base_idf AS base_idfs",
@@ -118,10 +120,10 @@ class PostingIndex:
 
     def vocabularies(self, models: DataFrame) -> DataFrame:
         """``cv_id, term, cv_count, idf``: the models of :meth:`fit` written out in full."""
-        unchanged = F.filter(self._base(), lambda base: ~F.array_contains("terms", base["term"]))
+        unchanged = F.filter(self._base(), lambda base: ~F.array_contains("terms", base["term_id"]))
         whole = models.withColumn("unchanged", unchanged).selectExpr(
             "cv_id",
-            "inline(arrays_zip(terms || unchanged.term, counts || unchanged.count, idfs || unchanged.idf))"
+            "inline(arrays_zip(spellings || unchanged.term, counts || unchanged.count, idfs || unchanged.idf))"
             " AS (term, cv_count, idf)",
         )
         return whole.filter("idf > 0")
@@ -137,6 +139,7 @@ class PostingIndex:
         contender = F.struct(
             -total,
             term,
+            F.zeroifnull("term_id"),
             "term_count",
             smooth_idf(self.documents, holding + 1),
             F.when(in_base, smooth_idf(self.documents, holding)).otherwise(0.0),
@@ -158,21 +161,28 @@ class PostingIndex:
         def joined(some_cvs: DataFrame, statistics: DataFrame) -> DataFrame:
             return without_stop_words(term_rows(some_cvs, "cv_id"), self.stop_words).join(statistics, "term", "left")
 
-        common = F.broadcast(self.statistics.filter(F.col("total") > self.tail_total))
-        if not self.tail_total:
-            return joined(cvs, common)
-        very_long = F.length("text") + 1 >= 3 * (bar - self.tail_total)
-        return joined(cvs.filter(~very_long), common).unionByName(joined(cvs.filter(very_long), self.statistics))
+        dictionary = self.dictionary
+        if not dictionary.tail_total:
+            return joined(cvs, dictionary.common)
+        very_long = F.length("text") + 1 >= 3 * (bar - dictionary.tail_total)
+        usual = joined(cvs.filter(~very_long), dictionary.common)
+        return usual.unionByName(joined(cvs.filter(very_long), dictionary.entries))
 
     def _base(self) -> Column:
         """The base vocabulary, weakest term first, as one array literal of contenders."""
         contenders = [
-            {"minus_total": -row.total, "term": row.term, "count": 0, "idf": row.idf, "base_idf": row.idf}
+            dict(minus_total=-row.total, term=row.term, term_id=row.term_rank, count=0, idf=row.idf, base_idf=row.idf)
             for row in reversed(self.base_terms)
         ]
         return F.from_json(F.lit(json.dumps(contenders)), f"array<{_CONTENDER}>")
 
 
+def _base_terms(statistics: DataFrame, documents: int, size: int) -> list[Row]:
+    """The ``size`` commonest terms, strongest first. They are all that is collected."""
+    base = commonest_terms(statistics, size).withColumn("idf", smooth_idf(documents, F.col("postings")))
+    return sorted(base.collect(), key=lambda row: row.term_rank)
+
+
 def personal_weights(cvs: pa.Table) -> np.ndarray:
     """The entries of each CV's unit vector under its own model."""
     # Counts and idfs are at least 1, and so is any length but 0; there all entries are 0 as well.
@@ -196,6 +206,31 @@ def personal_cosine(cvs: pa.Table, postings: pa.Table) -> kernels.Stripes:
     return stripe
 
 
+def personal_ceiling(cvs: pa.Table, cells: pa.Table) -> kernels.Stripes:
+    """The most that CV models can score in cells, which hold each term's largest ``POSTING_WEIGHTS``.
+
+    A CV's model shortens a posting only where it lowers an idf, and the maxima bound that loss too.
+    """
+    weights, idfs, maxima = personal_weights(cvs), kernels.flat(cvs, "idfs"), kernels.flat(cells, "weights")
+    products = kernels.inner_products(cvs, weights * idfs, cells, maxima)
+    losses = kernels.inner_products(cvs, np.maximum(kernels.flat(cvs, "base_idfs") ** 2 - idfs**2, 0), cells, maxima**2)
+    by_length = kernels.length_on_terms(cvs, weights, cells)
+
+    def stripe(rows: slice) -> np.ndarray:
+        left, most = 1 - losses(rows), by_length(rows)
+        return np.minimum(most, products(rows) / np.sqrt(np.maximum(left, 0.01)), out=most, where=left > 0.01)
+
+    return stripe
+
+
+def personal_pair_cosines(cvs: pa.Table, postings: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """:func:`personal_cosine` of just the CVs in ``rows`` with the postings in ``columns``."""
+    idfs, job_counts = kernels.flat(cvs, "idfs"), kernels.flat(postings, "counts")
+    ours = np.array([personal_weights(cvs) * idfs, idfs**2 - kernels.flat(cvs, "base_idfs") ** 2])
+    products, shifts = kernels.pair_products(cvs, ours, postings, np.array([job_counts, job_counts**2]), rows, columns)
+    return products / np.sqrt(np.maximum(postings["base_square"].to_numpy()[columns] + shifts, 1.0))
+
+
 def compare_pairs(pairs: DataFrame, models: DataFrame, postings: DataFrame) -> DataFrame:
     """Add ``shared``, ``lengths`` and ``score`` to given pairs of ``cv_id`` and ``row_pos``.
 
@@ -215,7 +250,7 @@ def compare_pairs(pairs: DataFrame, models: DataFrame, postings: DataFrame) -> D
     def side_by_side(at: Column) -> Column:
         term = F.element_at("terms", at)
         return F.struct(
-            term.alias("term"),
+            F.element_at("spellings", at).alias("term"),
             F.element_at("counts", at).alias("cv_count"),
             F.element_at("job_counts", F.array_position("job_terms", term).cast("int")).alias("job_count"),
             F.element_at("idfs", at).alias("idf"),

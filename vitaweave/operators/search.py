@@ -6,8 +6,8 @@ block of items in a *tile*, and a matrix product in the tile keeps ``k`` items p
 pair ever becomes a row, neither side is broadcast, and tiles are equal in size however skewed the
 terms are.
 
-A large search scores copies once, and sorts the items into *cells* by their commonest term. A query
-first searches its most promising cell, and then only those that could still beat its ``k``-th
+A large search scores copies once, and sorts the items into *cells* of similar ones. A query first
+searches its most promising cell, and then only those whose ceiling could still beat its ``k``-th
 score. That saves most where languages or trades have words of their own, and little where all items
 draw on one small vocabulary.
 """
@@ -17,10 +17,9 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -28,7 +27,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from vitaweave.functions.numbers import comparable
 from vitaweave.operators import kernels
-from vitaweave.operators.ranking import number_rows, top_per_group
+from vitaweave.operators.cells import Ceiling, cut_into_cells
+from vitaweave.operators.ranking import top_per_group
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize, materialize_all
 
@@ -91,9 +91,9 @@ def top_partners(
     query_key: str,
     item_order: Sequence[str],
     rank: str,
-    unit_weights: Callable[[pa.Table], np.ndarray] = kernels.unit_weights,
+    ceiling: Ceiling = Ceiling(),
 ) -> DataFrame:
-    """The result of a :class:`Search` whose scores are at most the cosines of the queries' ``unit_weights``.
+    """The result of a :class:`Search` whose scores stay under the ``ceiling``, by default that of cosines.
 
     To search only part of the items, give them a ``cell`` number and each query an array ``cells``.
     """
@@ -110,7 +110,7 @@ def top_partners(
         queries.groupBy(*query_content).agg(F.min(query_key).alias(query_key)),
         top_per_group(items, item_content, [F.desc(item_key)], k, "_copy").drop("_copy"),
     )
-    contenders = _pruned(search, askers, offered, unit_weights) if everywhere else search.contenders(askers, offered)
+    contenders = _pruned(search, askers, offered, ceiling) if everywhere else search.contenders(askers, offered)
     found = search.ranked(contenders)
     content = F.struct(*query_content).alias("_content")
     asker_of = askers.select(F.col(query_key).alias("_asker"), content)
@@ -122,23 +122,18 @@ def _in_one_cell(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataF
     return queries.withColumn("cells", F.array(F.lit(0))), items.withColumn("cell", F.lit(0))
 
 
-def _pruned(search: Search, queries: DataFrame, items: DataFrame, unit_weights: Callable) -> DataFrame:
+def _pruned(search: Search, queries: DataFrame, items: DataFrame, ceiling: Ceiling) -> DataFrame:
     """The contenders from just the cells that can hold one of a query's best items.
 
-    No cosine exceeds the length of the part of the query that lies on the cell's terms. These
-    ceilings are found by a search of their own, whose items are the cells.
+    The ceilings are found by a search of their own, whose items are the cells.
     """
     key = search.query_key
-    items = materialize(_in_cells_by_content(items, search.item_order[-1]))
-    entries = items.select(F.col("cell").alias("number"), F.explode_outer("terms").alias("term"))
-    cells = materialize(entries.groupBy("number").agg(F.collect_set("term").alias("terms")))
+    items, cells = cut_into_cells(items, search.item_order[-1], queries, ceiling, BLOCK_ROWS[1])
 
     def ceilings(askers: pa.Table, summaries: pa.Table) -> kernels.Stripes:
-        held = np.ones(len(kernels.owners(summaries["terms"])))
-        squares = kernels.inner_products(askers, unit_weights(askers) ** 2, summaries, held)
         # Scores that round to the same nine decimals tie, so those a hair below the floor still count.
-        needed = np.maximum(askers["floor"].to_numpy()[:, None] - 1e-8, 0) ** 2
-        return lambda rows: kernels.rule_out(reached := squares(rows), reached < needed[rows])
+        most, needed = ceiling.scorer(askers, summaries), askers["floor"].to_numpy()[:, None] - 1e-8
+        return lambda rows: kernels.rule_out(reached := most(rows), reached < needed[rows])
 
     def promising(askers: DataFrame, most: int) -> DataFrame:
         probe = Search(ceilings, most, key, ["number"], "place")
@@ -155,16 +150,6 @@ def _pruned(search: Search, queries: DataFrame, items: DataFrame, unit_weights:
     return seeds.drop(search.rank).unionByName(contenders(visits.join(first_visits, [key, "number"], "left_anti")))
 
 
-def _in_cells_by_content(items: DataFrame, key: str) -> DataFrame:
-    """The items in cells of one block each, in the order of their commonest terms."""
-    entries = items.select(key, F.explode("terms").alias("term"))
-    counted = lookup_join(entries, entries.groupBy("term").count(), "term")
-    leads = counted.groupBy(key).agg(F.max(F.struct("count", "term")).alias("lead"))
-    numbered = number_rows(leads.withColumn("all", F.lit(0)), ["all"], ["lead", key], "place")
-    cells = numbered.select(key, F.expr(f"CAST((place - 1) div {BLOCK_ROWS[1]} AS INT) AS cell"))
-    return items.drop("cell").join(cells, key, "left").fillna(0, "cell")
-
-
 @dataclass(frozen=True)
 class _Layout:
     """How many blocks each side has in each cell, and how the tiles are numbered."""
