@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -93,6 +94,12 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def one_row(spark: SparkSession, **values: Any) -> DataFrame:
+    """A table of one row, such as a report. Whole numbers are 64 bits wide, whatever their size."""
+    columns = (F.lit(value).cast("long") if type(value) is int else F.lit(value) for value in values.values())
+    return spark.range(1, numPartitions=1).select(*columns).toDF(*values)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent frames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
