@@ -18,7 +18,6 @@ from vitaweave.plans.quality import (
     QualityPlan,
     StandaloneQualityPlan,
     TextOnlyQualityPlan,
-    lexicons,
     presentation_scores,
 )
 from vitaweave.plans.texts import cv_texts, for_uploads
@@ -105,7 +104,7 @@ def proofread_cvs(tables: Tables, store: Store, settings: LanguageSettings = Lan
     """
     plan = TextOnlyQualityPlan(tables.require("word_lists"), store.write, settings)
     errors = materialize(plan.errors())
-    corrected = materialize(proofing.with_corrections(errors, plan.languages, lexicons(tables)))
+    corrected = materialize(proofing.with_corrections(errors, plan.suggestions(errors)))
     report = language.error_report(corrected, plan.clean, "error_offset", "snippet")
     place = "cv_id", "error_no", "error_offset", "line_no", "col_no"
     finding = "rule_id", "issue_type", "snippet", "source_line", "carets", "message", "suggestions"

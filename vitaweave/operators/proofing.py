@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from vitaweave.functions.characters import WORD, WORD_END, WORD_START
 from vitaweave.functions.text import find_all
 from vitaweave.operators.ranking import top_per_group
-from vitaweave.operators.skew import lookup_join
 from vitaweave.sources.schemas import conform
 
 MAX_EDITS = 2
 SPELLING_RULE = "SPELLING"
+CHECKED_WORD = r"\p{L}{2,}"
 
-_CHECKED_WORD = r"\p{L}{2,}"
 # The byte-order mark, which cleaning deletes, and which can therefore mark places in a cleaned text.
 _CUT = "\ufeff"
 
@@ -98,7 +97,7 @@ def detect_languages(clean: DataFrame, lexicons: DataFrame) -> DataFrame:
     scan as one bit among those of the words that the same lexicons hold.
     """
     languages_of = lexicons.groupBy("entry").agg(F.collect_set("lang").alias("langs"))
-    words = clean.select("cv_id", F.posexplode_outer(find_all("clean_text", _CHECKED_WORD)).alias("word_no", "word"))
+    words = clean.select("cv_id", F.posexplode_outer(find_all("clean_text", CHECKED_WORD)).alias("word_no", "word"))
     marked = (
         words.join(languages_of, F.lower("word") == F.col("entry"), "left")
         .groupBy("cv_id", F.expr("nvl(langs, array()) AS langs"), F.expr("word_no - word_no % 64 AS start"))
@@ -133,7 +132,7 @@ def spelling_coverage(uploads: DataFrame, languages: DataFrame) -> DataFrame:
 def spelling_issues(clean: DataFrame, languages: DataFrame) -> DataFrame:
     """``cv_id, error_offset, error_length, word, lang`` for the unknown words of :func:`detect_languages`."""
     checked = clean.join(languages.selectExpr("cv_id", "lang", "unknown AS wanted").hint("merge"), "cv_id")
-    pieces = F.when(F.size("wanted") > 0, _gaps_and_matches(_CHECKED_WORD))
+    pieces = F.when(F.size("wanted") > 0, _gaps_and_matches(CHECKED_WORD))
     unknown = _with_offsets(checked.withColumn("pieces", pieces), ["cv_id", "lang"])
     return unknown.selectExpr("cv_id", "error_offset", "error_length", "snippet AS word", "lang")
 
@@ -149,7 +148,12 @@ def _with_remnants(rows: DataFrame, column: str) -> DataFrame:
 
 
 def suggest_spellings(misspelt: DataFrame, lexicons: DataFrame, count: int = 5) -> DataFrame:
-    """``lang, word, suggestion_rank, suggestion, distance``: the nearest entries for each distinct word.
+    """``lang, word, suggestion_rank, suggestion, distance``: the nearest entries for each distinct word."""
+    return nearest_candidates(spelling_candidates(misspelt, lexicons), count)
+
+
+def spelling_candidates(misspelt: DataFrame, lexicons: DataFrame) -> DataFrame:
+    """``lang, word, suggestion, distance`` for all entries within ``MAX_EDITS`` of each distinct, lower-cased word.
 
     Two words within ``MAX_EDITS`` edits become equal when at most as many code points are deleted
     from each. So a join on those remnants finds every candidate without comparing all words with
@@ -164,23 +168,32 @@ def suggest_spellings(misspelt: DataFrame, lexicons: DataFrame, count: int = 5)
         _with_remnants(entries, "suggestion").hint("merge"), ["lang", "remnant"]
     )
     measured = candidates.select("lang", "word", "suggestion", F.levenshtein("word", "suggestion").alias("distance"))
-    near = measured.filter(F.col("distance").between(1, MAX_EDITS)).distinct()
-    best = top_per_group(near, ["lang", "word"], ["distance", "suggestion"], count, "suggestion_rank")
+    return measured.filter(F.col("distance").between(1, MAX_EDITS)).distinct()
+
+
+def nearest_candidates(candidates: DataFrame, count: int) -> DataFrame:
+    """Each word's first ``count`` candidates by distance and then by alphabet, numbered in ``suggestion_rank``."""
+    best = top_per_group(candidates, ["lang", "word"], ["distance", "suggestion"], count, "suggestion_rank")
     return best.select("lang", "word", "suggestion_rank", "suggestion", "distance")
 
 
-def with_corrections(errors: DataFrame, languages: DataFrame, lexicons: DataFrame) -> DataFrame:
-    """The errors with the nearest lexicon entries as the ``replacements`` of each misspelt ``term``."""
-    word = F.when(F.col("rule_id") == SPELLING_RULE, F.col("term"))
-    worded = errors.drop("replacements").join(languages.select("cv_id", "lang"), "cv_id").withColumn("word", word)
+def misspelt_words(errors: DataFrame, languages: DataFrame) -> DataFrame:
+    """``cv_id, error_offset, lang, word`` of the spelling errors among counted ones."""
+    spelling = errors.filter(F.col("rule_id") == SPELLING_RULE).join(languages.select("cv_id", "lang"), "cv_id")
+    return spelling.selectExpr("cv_id", "error_offset", "lang", "term AS word")
+
+
+def with_corrections(errors: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """The errors, with the ranked ``suggestions`` for each misspelt word's place as its ``replacements``."""
     in_order = F.sort_array(F.collect_list(F.struct("suggestion_rank", "suggestion")))["suggestion"]
-    nearest = suggest_spellings(worded, lexicons).groupBy("lang", "word").agg(in_order.alias("replacements"))
-    return lookup_join(worded, nearest, ["lang", "word"], "left").select(*errors.columns)
+    per_place = suggestions.groupBy("cv_id", "error_offset").agg(in_order.alias("replacements"))
+    ruled = per_place.withColumn("rule_id", F.lit(SPELLING_RULE))
+    return errors.drop("replacements").join(ruled, ["cv_id", "error_offset", "rule_id"], "left").select(*errors.columns)
 
 
-def as_issue_table(misspelt: DataFrame, slips: DataFrame) -> DataFrame:
-    """Spelling and rule findings together in the shape of ``cv_issues``, numbered in reading order."""
-    spelling = misspelt.selectExpr(
+def spelling_findings(misspelt: DataFrame) -> DataFrame:
+    """The rows of :func:`spelling_issues` in the shape of :func:`rule_issues`."""
+    return misspelt.selectExpr(
         "cv_id",
         f"'{SPELLING_RULE}' AS rule_id",
         "'misspelling' AS issue_type",
@@ -189,7 +202,10 @@ def as_issue_table(misspelt: DataFrame, slips: DataFrame) -> DataFrame:
         "error_length",
         "word AS snippet",
     )
+
+
+def as_issue_table(findings: DataFrame) -> DataFrame:
+    """Findings like those of :func:`rule_issues` in the shape of ``cv_issues``, numbered in reading order."""
     # The findings of one CV come from one row of text, which bounds the window.
     issue_no = F.row_number().over(Window.partitionBy("cv_id").orderBy("error_offset", "rule_id")) - 1
-    findings = spelling.unionByName(slips).withColumn("issue_no", issue_no).withColumnRenamed("snippet", "context")
-    return conform(findings, "cv_issues")
+    return conform(findings.withColumn("issue_no", issue_no).withColumnRenamed("snippet", "context"), "cv_issues")

@@ -51,20 +51,35 @@ def skill_indicators(skills: Column, names: Sequence[str]) -> list[Column]:
     return [F.array_contains(skills, name).cast("int").alias(f"skill_{name}") for name in names]
 
 
-def detect_skills(cvs: DataFrame, postings: DataFrame) -> DataFrame:
+def known_skills(postings: DataFrame) -> DataFrame:
+    """``skill, tokens`` for each distinct skill that a posting requires."""
+    return per_skill(postings).distinct().withColumn("tokens", skill_tokens("skill"))
+
+
+def detect_skills(cvs: DataFrame, postings: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """``cv_id, skill, mentions`` for the postings' skills whose tokens stand in a row in a CV.
 
+    ``aliases`` has further spellings as ``alias, skill``.
+    """
+    known = known_skills(postings)
+    if aliases is not None:
+        known = known.union(aliases.select("skill", skill_tokens("alias"))).distinct()
+    places = skill_places(cvs.select("cv_id", skill_tokens("text").alias("tokens")), known)
+    return places.groupBy("cv_id", "skill").agg(F.count("*").alias("mentions"))
+
+
+def skill_places(tokenised: DataFrame, known: DataFrame) -> DataFrame:
+    """``cv_id, skill, position, length`` wherever the ``tokens`` of a known skill stand in those of a CV.
+
     Only where a token opens some skill is a phrase cut out, in just the lengths that such skills
     have. Both lookups are equi-joins, so the number of known skills may grow freely.
     """
-    known = per_skill(postings).distinct().withColumn("tokens", skill_tokens("skill"))
     phrases = materialize(
         known.selectExpr(
             "skill", "get(tokens, 0) AS token", "size(tokens) AS length", "array_join(tokens, ' ') AS phrase"
         )
     )
     openers = phrases.select(F.xxhash64("token").alias("opener"), "length").distinct()
-    tokenised = cvs.select("cv_id", skill_tokens("text").alias("tokens"))
     positions = tokenised.select("*", F.posexplode_outer("tokens").alias("position", "token"))
     positions = positions.withColumn("opener", F.xxhash64("token"))
     if phrases.count() <= BROADCAST_SKILLS:
@@ -72,8 +87,9 @@ def detect_skills(cvs: DataFrame, postings: DataFrame) -> DataFrame:
         openings = positions.join(F.broadcast(openers), "opener")
     else:
         openings = positions.drop("tokens").join(openers, "opener").join(tokenised.hint("merge"), "cv_id")
-    cut_out = openings.selectExpr("cv_id", "array_join(slice(tokens, position + 1, length), ' ') AS phrase", "length")
-    return cut_out.join(phrases, ["phrase", "length"]).groupBy("cv_id", "skill").agg(F.count("*").alias("mentions"))
+    phrase = "array_join(slice(tokens, position + 1, length), ' ') AS phrase"
+    cut_out = openings.selectExpr("cv_id", phrase, "position", "length")
+    return cut_out.join(phrases, ["phrase", "length"]).select("cv_id", "skill", "position", "length")
 
 
 def skill_lists(detected: DataFrame) -> DataFrame:

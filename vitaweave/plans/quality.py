@@ -6,18 +6,24 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vitaweave.learning.corrections import SpellingModel, words_in_context
+from vitaweave.learning.grammar import apply_rules, described_windows
 from vitaweave.operators import fields, language, names, presentation, proofing, quality, skills, structure
 from vitaweave.operators.extraction import decoded_pdfs, intact, readable
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
+from vitaweave.operators.skew import lookup_join
 from vitaweave.operators.work_history import work_history
-from vitaweave.plans.texts import cv_texts, with_texts
+from vitaweave.plans.texts import cv_texts, cv_uploads, detected_skills, with_texts
 from vitaweave.session import concurrently, materialize, stage
 from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
 QUALITY_INPUTS = (*TOOL_TABLES, "word_lists")
+# The language under which a lexicon learned from the corpus is listed.
+CORPUS_LANGUAGE = "corpus"
 
 Keep = Callable[[str, DataFrame], DataFrame]
 
@@ -107,18 +113,29 @@ class TextOnlyQualityPlan(QualityPlan):
         return self._keep("cv_terms", found.selectExpr("cv_id", "term", "'PROPN' AS term_kind"))
 
     def issues(self) -> DataFrame:
-        misspelt = proofing.spelling_issues(self.clean, self.languages)
-        return self._keep("cv_issues", proofing.as_issue_table(misspelt, proofing.rule_issues(self.clean)))
+        slips = proofing.rule_issues(self.clean)
+        if "grammar_rules" in self.tables:
+            built_in = materialize(slips)
+            learned = apply_rules(described_windows(self.clean), self.tables["grammar_rules"])
+            slips = built_in.unionByName(learned.join(built_in, ["cv_id", "error_offset"], "left_anti"))
+        misspelt = proofing.spelling_findings(proofing.spelling_issues(self.clean, self.languages))
+        return self._keep("cv_issues", proofing.as_issue_table(misspelt.unionByName(slips)))
+
+    def suggestions(self, errors: DataFrame) -> DataFrame:
+        """Corrections for each spelling error, ranked by a learned model if the inputs have one, else by distance."""
+        misspelt, count = proofing.misspelt_words(errors, self.languages), language.SUGGESTIONS_SHOWN
+        candidates = proofing.spelling_candidates(misspelt, lexicons(self.tables))
+        if "spelling_fixes" not in self.tables:
+            return lookup_join(misspelt, proofing.nearest_candidates(candidates, count), ["lang", "word"])
+        model = SpellingModel(self.tables["spelling_fixes"], self.tables["word_pairs"])
+        return model.rank(misspelt, words_in_context(self.clean), candidates, count)
 
 
 class StandaloneQualityPlan(TextOnlyQualityPlan):
     """The same without postings: a CV has skills if it lists any under a heading."""
 
     def parsed_fields(self) -> DataFrame:
-        split = materialize(sections(self.tables))
-        degrees, cv_skills = self.tables.word_list("degree"), fields.listed_skills(split)
-        extracted = fields.extract_fields(readable(self.texts), split, degrees, cv_skills)
-        return self._keep("cv_fields", fields.as_parsed_fields(extracted))
+        return self._keep("cv_fields", standalone_fields(self.tables))
 
 
 def presentation_scores(tables: Tables, settings: PresentationSettings = PresentationSettings()) -> DataFrame:
@@ -136,19 +153,28 @@ def sections(tables: Tables) -> DataFrame:
 def extracted_fields(tables: Tables) -> DataFrame:
     """What the built-in parser finds in every readable CV."""
     tables = with_texts(tables)
-    cvs = readable(tables["cv_texts"])
-    cv_skills = skills.skill_lists(skills.detect_skills(cvs, tables["job_postings"]))
+    cvs, cv_skills = readable(tables["cv_texts"]), skills.skill_lists(detected_skills(tables))
     return fields.extract_fields(cvs, sections(tables), tables.word_list("degree"), cv_skills)
 
 
+def standalone_fields(tables: Tables) -> DataFrame:
+    """The built-in parser's findings in the shape of ``cv_fields``, with the skills that a CV lists under a heading."""
+    split = materialize(sections(tables))
+    degrees, cv_skills = tables.word_list("degree"), fields.listed_skills(split)
+    return fields.as_parsed_fields(fields.extract_fields(readable(cv_texts(tables)), split, degrees, cv_skills))
+
+
 def worked_years(tables: Tables) -> DataFrame:
-    """Every readable CV's dated periods of work. CVs from a folder count as uploaded when they were last modified."""
-    return work_history(sections(tables), tables["cv_paths" if "cv_paths" in tables else "cv_files"])
+    """Every readable CV's dated periods of work."""
+    return work_history(sections(tables), cv_uploads(tables))
 
 
 def lexicons(tables: Tables) -> DataFrame:
-    """``lang, entry`` of all word lists named ``lexicon_<lang>``."""
-    return tables.word_list_family("lexicon_", "lang")
+    """``lang, entry`` of all word lists named ``lexicon_<lang>``, and of the ``corpus_lexicon`` if there is one."""
+    listed = tables.word_list_family("lexicon_", "lang")
+    if "corpus_lexicon" in tables:
+        return listed.union(tables["corpus_lexicon"].select(F.lit(CORPUS_LANGUAGE), "entry"))
+    return listed
 
 
 def misspellings(tables: Tables, clean: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.operators.extraction import extract_texts
+from vitaweave.operators.extraction import extract_texts, readable
 from vitaweave.operators.skew import rows_for
+from vitaweave.operators.skills import detect_skills
 from vitaweave.session import materialize, stage
 from vitaweave.sources.tables import Tables
 
@@ -24,6 +25,17 @@ def with_texts(tables: Tables) -> Tables:
     return tables if "cv_texts" in tables else tables.with_tables(cv_texts=stage(cv_texts(tables)))
 
 
+def cv_uploads(tables: Tables) -> DataFrame:
+    """``cv_id, file_path, uploaded_at``. CVs from a folder count as uploaded when they were last modified."""
+    return tables["cv_paths" if "cv_paths" in tables else "cv_files"]
+
+
+def detected_skills(tables: Tables) -> DataFrame:
+    """The postings' skills in every readable CV, also under the ``skill_aliases`` if the inputs have any."""
+    aliases = tables["skill_aliases"] if "skill_aliases" in tables else None
+    return detect_skills(readable(cv_texts(tables)), tables["job_postings"], aliases)
+
+
 def for_uploads(tables: Tables, uploads: DataFrame, *tool_tables: str) -> Tables:
     """The inputs for just these uploads: their texts, and their rows of ``cv_pages`` and ``tool_tables``.
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs.applications import summarise_skill_reach
 from vitaweave.operators import market, skill_graph, skills
-from vitaweave.operators.extraction import readable
-from vitaweave.plans.texts import cv_texts
+from vitaweave.plans.texts import detected_skills
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -29,14 +28,13 @@ def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_skill_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings' skills that each CV mentions as whole tokens."""
-    tables = Tables(spark, data_dir)
-    return skills.detect_skills(readable(cv_texts(tables)), tables["job_postings"])
+    return detected_skills(Tables(spark, data_dir))
 
 
 def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each skill, how many postings ask for it and how many CVs offer it."""
     tables = Tables(spark, data_dir)
-    detected = skills.detect_skills(readable(cv_texts(tables)), tables["job_postings"])
+    detected = detected_skills(tables)
     return market.supply_and_demand(tables["job_postings"], detected, tables["cv_files"])
 
 
