@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitaweave.jobs import applications, catalog, intake, learning, matching, postings, quality
+from vitaweave.jobs import applications, catalog, index, intake, learning, matching, postings, quality, reading
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
@@ -45,6 +45,12 @@ def _lexicon(text: str) -> tuple[str, str]:
 OPTIONS = {
     "k": {"type": int, "help": "length of each shortlist"},
     "by_experience": {"action": argparse.BooleanOptionalAction, "help": "mark down jobs that ask for more years"},
+    "by_seniority": {"action": "store_true", "help": "let a job without stated years ask for those of its level"},
+    "recall": {"type": float, "help": "share of the true matches to find"},
+    "rebuild": {"action": argparse.BooleanOptionalAction, "help": "replace an index of other postings"},
+    "hold_out": {"action": "store_true", "help": "hide every fifth application, and report how many are found"},
+    "slots": {"type": int, "help": "number of features that tokens are hashed into"},
+    "least_precision": {"type": float, "help": "share of CVs in which a rule must have been right"},
     "weights": {"type": _weights, "metavar": "S,L,P", "help": "shares of structure, language and presentation"},
     "vocabulary_size": {"type": int, "help": "number of terms to keep"},
     "skill_count": {"type": int, "help": "number of skills that get a column"},
@@ -68,8 +74,11 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "merge-feed": (catalog.merge_feed, ()),
     "update-terms": (catalog.update_term_statistics, ()),
     "refresh": (catalog.refresh_shortlists, ("k",)),
+    "alerts": (catalog.alert_owners, ("k",)),
     "match": (matching.match_cvs, ("k",)),
-    "match-report": (matching.report_matches, ("k", "by_experience")),
+    "match-report": (matching.report_matches, ("k", "by_experience", "by_seniority")),
+    "build-index": (index.build_index, ()),
+    "search-index": (index.search_index, ("k", "by_experience", "recall", "rebuild")),
     "explain": (matching.explain_shortlists, ("k",)),
     "fit-shared": (matching.fit_shared_model, ("vocabulary_size",)),
     "vectorize-postings": (matching.vectorize_postings, ()),
@@ -88,12 +97,22 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "feedback": (quality.write_feedback, ("weights",)),
     "score-applications": (applications.score_applications, ()),
     "rank-applicants": (applications.rank_applicants, ()),
+    "seniority": (applications.weigh_seniority, ()),
+    "suggest-jobs": (applications.suggest_jobs, ("k", "hold_out")),
     "skill-reach": (applications.summarise_skill_reach, ()),
     "learn-categories": (learning.learn_categories, ()),
     "learn-levels": (learning.learn_levels, ()),
     "learn-salaries": (learning.learn_salaries, ()),
     "learn-shortlisting": (learning.learn_shortlisting, ()),
     "learn-topics": (learning.learn_topics, ()),
+    "learn-parser": (reading.learn_parser, ("slots",)),
+    "parse": (reading.apply_parser, ()),
+    "learn-tagger": (reading.learn_tagger, ("slots",)),
+    "tag": (reading.apply_tagger, ()),
+    "learn-lexicon": (reading.learn_lexicon, ()),
+    "learn-corrections": (reading.learn_corrections, ()),
+    "learn-grammar": (reading.learn_grammar, ("least_precision",)),
+    "learn-aliases": (reading.learn_skill_aliases, ()),
     "route-cvs": (learning.route_cvs, ()),
     "cluster": (learning.cluster_postings, ()),
 }

@@ -1,13 +1,19 @@
-"""Scoring and ranking applications, and summarising how far each skill reaches."""
+"""Scoring and ranking applications, suggesting further jobs, and summarising how far each skill reaches."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from vitaweave.operators import applications, market
+from vitaweave.learning.coapplication import CoapplicationModel, application_pairs
+from vitaweave.learning.common import is_held_out
+from vitaweave.operators import applications, market, seniority
+from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.plans.applications import scores_and_quality
 from vitaweave.plans.matching import MatchPlan
 from vitaweave.plans.texts import with_texts
+from vitaweave.session import concurrently, materialize, one_row
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -27,6 +33,44 @@ def rank_applicants(tables: Tables, store: Store) -> DataFrame:
     return store.write("applicant_rankings", applications.rank_applicants(scores, quality))
 
 
+def weigh_seniority(tables: Tables, store: Store) -> DataFrame:
+    """Scale each application's score by how the CV's years meet the job's.
+
+    Writes ``seniority_fit``, and ``level_years`` with what stands in where a posting states none.
+    """
+    plan = MatchPlan(with_texts(tables))
+    scores, years, levels = concurrently(
+        tables.spark,
+        plan.application_similarities,
+        lambda: materialize(plan.cv_years()),
+        lambda: store.write("level_years", seniority.level_years(plan.postings)),
+    )
+    located = scores.join(plan.resolved_applications, ["cv_id", "job_id"])
+    needed = seniority.needed_years(plan.postings, levels)
+    return store.write("seniority_fit", seniority.seniority_fit(located, years, needed))
+
+
+def suggest_jobs(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH, hold_out: bool = False) -> DataFrame:
+    """Suggest ``k`` further jobs to each applicant from what other applicants applied to.
+
+    Writes ``job_suggestions`` and the model's ``related_jobs`` and ``popular_jobs``. With ``hold_out``,
+    every fifth application is hidden, and ``suggestion_hits`` counts how many of them are suggested,
+    by the model and by popularity alone.
+    """
+    tables.require("applications", "cv_files", "job_postings")
+    pairs = materialize(application_pairs(tables["applications"], tables["cv_files"], tables["job_postings"]))
+    hidden = is_held_out("application_id") & hold_out
+    known = pairs.filter(~hidden).select("cv_id", "job_id")
+    model = CoapplicationModel(**store.write_all(**vars(CoapplicationModel.fit(known))))
+    suggestions = store.write("job_suggestions", model.suggest(known, k))
+    if hold_out:
+        popular = replace(model, related_jobs=model.related_jobs.limit(0)).suggest(known, k)
+        counting = (rows.join(pairs.filter(hidden), ["cv_id", "job_id"]).count for rows in (suggestions, popular))
+        hits, popular_hits = concurrently(tables.spark, *counting)
+        store.write("suggestion_hits", one_row(tables.spark, hits=hits, popularity_hits=popular_hits))
+    return suggestions
+
+
 def summarise_skill_reach(tables: Tables, store: Store) -> DataFrame:
     """Sketch each skill's applicants by month, to be merged over any period. Writes ``skill_reach_sketches``."""
     tables.require("applications", "job_postings")

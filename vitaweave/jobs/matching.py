@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from vitaweave.operators import matching
@@ -10,41 +12,48 @@ from vitaweave.operators.matching import SHORTLIST_LENGTH
 from vitaweave.operators.search import check_k
 from vitaweave.operators.skills import skill_gaps
 from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, pack, posting_documents
-from vitaweave.plans.matching import MatchPlan
+from vitaweave.plans.matching import MatchPlan, catalog_digest
 from vitaweave.plans.texts import cv_texts, with_texts
-from vitaweave.session import materialize_all
+from vitaweave.session import concurrently, materialize, materialize_all, one_row
 from vitaweave.sources.schemas import require_columns
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
 
 def match_cvs(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFrame:
-    """Find each CV's ``k`` best postings under its own model. Writes ``shortlists`` and ``unreadable_cvs``."""
+    """Find each CV's ``k`` best postings under its own model.
+
+    Writes ``shortlists``, ``unreadable_cvs`` and ``shortlist_origin``, a fingerprint of the postings.
+    """
     check_k(k)
     require_columns(tables["job_postings"], ["row_pos", "job_id", *MATCH_FIELDS], "job_postings")
     plan = MatchPlan(tables)
-    stored = store.write_all(shortlists=lambda: plan.shortlists(k), unreadable_cvs=problem_files(plan.texts))
+    writing = partial(store.write_all, shortlists=lambda: plan.shortlists(k), unreadable_cvs=problem_files(plan.texts))
+    stored, made_from = concurrently(tables.spark, writing, partial(catalog_digest, tables))
+    store.write("shortlist_origin", one_row(tables.spark, made_from=made_from))
     return stored["shortlists"]
 
 
-def report_matches(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH, by_experience: bool = True) -> DataFrame:
+def report_matches(
+    tables: Tables, store: Store, k: int = SHORTLIST_LENGTH, by_experience: bool = True, by_seniority: bool = False
+) -> DataFrame:
     """Find each CV's ``k`` best postings, weighted by experience, with the skills that it has and lacks.
 
     Writes ``match_report`` and ``unreadable_cvs``. Without the weighting, the ranking is that of :func:`match_cvs`.
     """
     check_k(k)
     plan = MatchPlan(with_texts(tables))
-    report = plan.report(k, by_experience)
+    report = plan.report(k, by_experience, by_seniority)
     return store.write_all(match_report=report, unreadable_cvs=problem_files(plan.texts))["match_report"]
 
 
 def explain_shortlists(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFrame:
-    """Explain the stored ``shortlists`` of a match run without searching again.
+    """Explain the stored ``shortlists`` of a match run, searching only for CVs that lack ``k`` places.
 
     Writes ``match_terms``, ``match_skills`` and ``skill_gaps``.
     """
     plan = MatchPlan(with_texts(tables.require("shortlists")))
-    matches = plan.known_shortlists(k)
+    matches = materialize(plan.known_shortlists(k))
     stored = store.write_all(
         match_terms=lambda: matching.explain_matches(matches, *plan.sides),
         match_skills=lambda: plan.with_skill_overlap(matches),

@@ -7,7 +7,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.operators import applications, matching, skills
+from vitaweave.functions.text import join_fields
+from vitaweave.operators import applications, matching, seniority, skills
+from vitaweave.operators.digests import digest
 from vitaweave.operators.extraction import readable
 from vitaweave.operators.fields import stated_years
 from vitaweave.operators.matching import SHORTLIST_LENGTH
@@ -15,7 +17,7 @@ from vitaweave.operators.personal import PostingIndex
 from vitaweave.operators.postings import requirements
 from vitaweave.operators.tfidf import MATCH_FIELDS, MATCH_VOCABULARY_SIZE, TfidfModel, posting_documents
 from vitaweave.plans.quality import worked_years
-from vitaweave.plans.texts import cv_texts
+from vitaweave.plans.texts import cv_texts, detected_skills
 from vitaweave.session import concurrently, materialize, materialize_all
 from vitaweave.sources.tables import Tables
 
@@ -43,7 +45,7 @@ class MatchPlan:
 
     def cv_skills(self) -> DataFrame:
         """The postings' skills that each CV shows."""
-        return skills.skill_lists(skills.detect_skills(readable(self.texts), self.postings))
+        return skills.skill_lists(detected_skills(self.tables))
 
     def matches(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
         """Each CV's ``k`` best postings, named by ``row_pos``."""
@@ -54,26 +56,45 @@ class MatchPlan:
         return matching.with_posting_details(self.matches(k), self.postings, "job_id", "title")
 
     def known_shortlists(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
-        """The first ``k`` places of the table ``shortlists``, which a match run writes; without it, a new search."""
-        if "shortlists" in self.tables:
-            return self.tables["shortlists"].filter(F.col("match_rank") <= k)
-        return self.shortlists(k)
+        """The first ``k`` places of the table ``shortlists``, which a match run writes; without it, a new search.
+
+        CVs whose stored list is absent or too short are searched. Raises ``ValueError`` if the run's
+        ``shortlist_origin`` shows that it matched other postings.
+        """
+        if "shortlists" not in self.tables:
+            return self.shortlists(k)
+        origin = self.tables["shortlist_origin"].first() if "shortlist_origin" in self.tables else None
+        if origin and origin.made_from != catalog_digest(self.tables):
+            raise ValueError("The stored shortlists were made from other postings or stop words; match again first")
+        cvs, stored = readable(self.texts), self.tables["shortlists"].filter(F.col("match_rank") <= k)
+        served = stored.filter(F.col("match_rank") == min(k, self.index.documents - 1)).join(cvs, "cv_id", "left_semi")
+        stored, lacking = stored.join(served, "cv_id", "left_semi"), cvs.join(served, "cv_id", "left_anti")
+        if lacking.isEmpty():
+            return stored
+        found = matching.best_postings(materialize(self.index.fit(lacking)), self.index.vectors, k)
+        return stored.unionByName(matching.with_posting_details(found, self.postings, "job_id", "title"))
 
     def cv_years(self) -> DataFrame:
         """``cv_id, years``: the experience that each readable CV states, or else that of its dated periods."""
         stated = readable(self.texts).select("cv_id", stated_years("text").alias("stated"))
         return stated.join(worked_years(self.tables), "cv_id").selectExpr("cv_id", "nvl(stated, worked_years) AS years")
 
-    def report(self, k: int = SHORTLIST_LENGTH, by_experience: bool = True) -> DataFrame:
-        """Each CV's best postings with its experience and skills beside theirs, from postings and texts alone."""
+    def report(self, k: int = SHORTLIST_LENGTH, by_experience: bool = True, by_seniority: bool = False) -> DataFrame:
+        """Each CV's best postings with its experience and skills beside theirs, from postings and texts alone.
+
+        With ``by_seniority``, a posting that states no years asks for those usual at its level.
+        """
         years, cv_skills, sides = concurrently(
             self.tables.spark,
             lambda: materialize(self.cv_years()),
             lambda: materialize(self.cv_skills()),
             lambda: self.sides,
         )
-        weighing = years if by_experience else years.limit(0)
-        matches = matching.best_postings_for_experience(*sides, weighing, requirements(self.postings), k)
+        weighing, asked = years if by_experience or by_seniority else years.limit(0), requirements(self.postings)
+        if by_seniority:
+            needed = seniority.needed_years(self.postings, seniority.level_years(self.postings))
+            asked = materialize(needed.withColumnRenamed("needed_years", "min_years"))
+        matches = matching.best_postings_for_experience(*sides, weighing, asked, k)
         overlap = skills.skill_overlap(matches, skills.required_skills(self.postings), cv_skills)
         described = overlap.join(years, "cv_id").join(cv_skills, "cv_id", "left")
         return described.join(self.postings.select("row_pos", "job_id", "title"), "row_pos").selectExpr(
@@ -110,6 +131,12 @@ def posting_index(tables: Tables) -> PostingIndex:
     return PostingIndex.build(tables["job_postings"], tables.word_list("stop"))
 
 
+def catalog_digest(tables: Tables) -> str:
+    """A fingerprint of what similarities depend on besides the CV: the postings' texts and the stop words."""
+    texts = tables["job_postings"].select("row_pos", join_fields(*MATCH_FIELDS).alias("entry"))
+    return digest(texts.unionByName(tables.word_list("stop").distinct(), allowMissingColumns=True))
+
+
 def fit_on_postings(
     tables: Tables, fields: tuple[str, ...] = MATCH_FIELDS, size: int = MATCH_VOCABULARY_SIZE
 ) -> TfidfModel:

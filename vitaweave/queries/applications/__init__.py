@@ -17,6 +17,11 @@ def application_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_applications(Tables(spark, data_dir), Store.scratch(spark))
 
 
+def seniority_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's score, scaled by how the CV's years meet those stated or usual at the job's level."""
+    return jobs.weigh_seniority(Tables(spark, data_dir), Store.scratch(spark))
+
+
 def applicant_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applicants of each job in order of similarity, with their CV quality."""
     return jobs.rank_applicants(Tables(spark, data_dir), Store.scratch(spark))

@@ -38,3 +38,8 @@ def match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.refresh_shortlists(tables, store)
     catalog.merge_feed(tables, store)
     return catalog.refresh_shortlists(tables, store)
+
+
+def cv_match_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs on each CV's refreshed shortlist that were first listed after its owner last looked."""
+    return catalog.alert_owners(Tables(spark, data_dir), Store.scratch(spark))

@@ -1,10 +1,11 @@
-"""What can be learned from the postings and from recruiters' decisions."""
+"""What can be learned from postings, CVs, applications and the findings of outside tools."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitaweave.jobs import learning
+from vitaweave.jobs import applications, learning, reading
+from vitaweave.learning.common import cv_split
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -52,3 +53,34 @@ def job_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_latent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's five best postings in a learned meaning space, where related words count as well as equal ones."""
     return learning.match_by_meaning(Tables(spark, data_dir), Store.scratch(spark))
+
+
+def jobs_also_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five further jobs for each applicant, learned from four fifths of the applications."""
+    return applications.suggest_jobs(Tables(spark, data_dir), Store.scratch(spark), hold_out=True)
+
+
+def cv_parser_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's job titles, employers and colleges, by a sequence labeller that learned from parsed CVs."""
+    return reading.learn_parser(Tables(spark, data_dir), Store.scratch(spark))
+
+
+def name_tagger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's names and proper nouns, by a tagger that learned from tagged CVs."""
+    return reading.learn_tagger(Tables(spark, data_dir), Store.scratch(spark))
+
+
+def corpus_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the CVs, and whether the texts alone show it to be spelled correctly."""
+    return reading.learn_lexicon(Tables(spark, data_dir), Store.scratch(spark)).drop("meant")
+
+
+def spelling_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest correction of every unknown word in its context."""
+    return reading.learn_corrections(Tables(spark, data_dir), Store.scratch(spark))
+
+
+def grammar_rule_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings, in all CVs, of grammar rules induced from a checker's past ones."""
+    findings = reading.learn_grammar(Tables(spark, data_dir), Store.scratch(spark))
+    return findings.select("cv_id", "rule_id", "error_offset", "error_length", "snippet", cv_split())

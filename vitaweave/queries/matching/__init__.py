@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs import matching as jobs
+from vitaweave.jobs.index import search_index
 from vitaweave.learning.approximate import approximate_postings
 from vitaweave.operators import market, matching, reposts, skills
 from vitaweave.operators.extraction import readable
@@ -17,7 +18,7 @@ from vitaweave.operators.ranking import latest_per_key
 from vitaweave.operators.structure import years_of_experience
 from vitaweave.operators.tfidf import MATCH_VOCABULARY_SIZE, non_zero
 from vitaweave.plans.matching import MatchPlan, fit_on_postings, packed_postings, packed_sides, posting_index
-from vitaweave.plans.texts import cv_texts, with_texts
+from vitaweave.plans.texts import cv_texts, detected_skills, with_texts
 from vitaweave.session import materialize
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -28,6 +29,16 @@ def match_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.match_cvs(Tables(spark, data_dir), Store.scratch(spark))
 
 
+def match_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each CV's five best postings under its own model, served from a stored graph of the postings."""
+    return search_index(Tables(spark, data_dir), Store.scratch(spark))
+
+
+def match_index_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, with jobs marked down that ask for more experience than the CV's text shows."""
+    return search_index(Tables(spark, data_dir), Store.scratch(spark), by_experience=True)
+
+
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's five best postings weighted by the experience in its text, with both sides' skills."""
     return jobs.report_matches(Tables(spark, data_dir), Store.scratch(spark))
@@ -82,7 +93,7 @@ def job_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_by_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five postings whose required skills each CV covers most fully."""
     tables = Tables(spark, data_dir)
-    cv_skills = skills.skill_lists(skills.detect_skills(readable(cv_texts(tables)), tables["job_postings"]))
+    cv_skills = skills.skill_lists(detected_skills(tables))
     return matching.best_postings_by_skills(cv_skills, skills.required_skills(tables["job_postings"]))
 
 

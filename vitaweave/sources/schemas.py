@@ -87,6 +87,7 @@ TABLES: dict[str, dict[str, str]] = {
         "applied_at": "timestamp",
         "shortlisted": "boolean",
     },
+    "shortlist_views": {"view_id": "bigint", "cv_id": "bigint", "viewed_at": "timestamp"},
     "word_lists": {"list_name": "string", "entry": "string"},
     "advice": {"dimension": "string", "score": "int", "text": "string"},
 }
