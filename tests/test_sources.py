@@ -13,6 +13,7 @@ import pytest
 from tests.rows import tuples
 from vitaweave.jobs.intake import ingest_folder
 from vitaweave.session import session_settings, shared_folder
+from vitaweave.session import stage, staging
 from vitaweave.sources import store as store_module
 from vitaweave.sources.folder import DecodedPdf, list_folder
 from vitaweave.sources.listings import BOARD_HEADER, read_listings, write_listings
@@ -210,3 +211,10 @@ def test_the_pdf_adapter_maps_the_library_s_objects(monkeypatch):
     assert pages == [{"page_no": 0, "text": "Hi!", "width": 612, "height": 792, "blocks": blocks}]
     assert words == [{"page_no": 0, "word": "Hi!", "x0": 1.0, "x1": 2.0, "y_top": 3.0, "y_bottom": 4.0}]
     assert raster == [{"page_no": 0, "y": 0, "pixels": [0, 255]}]
+
+
+def test_staged_tables_of_a_block_go_when_it_ends(spark, frame):
+    with staging(spark) as briefly:
+        passing = briefly(frame(PAIRS, (1, "a")))
+        kept, (file, *_) = stage(passing), passing.inputFiles()
+    assert tuples(kept) == [(1, "a")] and not Path(file.removeprefix("file://")).exists()

@@ -82,18 +82,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and return that table.
 
     Unlike a checkpoint it is compressed, its size is known to the planner, and readers skip the
     columns that they don't need. The shuffle files behind it are released as soon as it is written.
     """
-    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    spark, folder = frame.sparkSession, folder or scratch_folder(frame.sparkSession)
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a :func:`stage` whose tables lie in a new folder of their own, which goes when the block ends.
+
+    Whatever is to outlive the block must be stored before then.
+    """
+    folder = scratch_folder(spark)
+    try:
+        yield lambda frame: stage(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def one_row(spark: SparkSession, **values: Any) -> DataFrame:
     """A table of one row, such as a report. Whole numbers are 64 bits wide, whatever their size."""
     columns = (F.lit(value).cast("long") if type(value) is int else F.lit(value) for value in values.values())
