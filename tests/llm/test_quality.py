@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import pairwise
 
 import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, words_of
 from tests.rows import tuples
+from vitaweave.llm import copied_passages, ngrams
 from vitaweave.llm.copied_passages import BOUNDARY
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.kneser_ney import discounts, log_perplexities
@@ -26,25 +26,31 @@ def signals(text: str | None) -> tuple:
     return *counts, len(lines) - len(set(lines)), repeated, len(words) < 10 or 100 * repeated > 20 * len(words)
 
 
-def probability(bigrams: Counter, before: str, word: str, upper, lower, size: int) -> float:
-    def interpolate(counts: dict, discount, fallback: float) -> float:
-        reserved, count = sum(discount[min(count, 3)] for count in counts.values()), counts.get(word, 0)
-        return (count - discount[min(count, 3)] + reserved * fallback) / sum(counts.values()) if counts else fallback
+def probability(grams: Counter, gram: tuple, taken: list, size: int) -> float:
+    """By the textbook recursion, in which a shorter n-gram counts once for each word that precedes it."""
+    if not gram:
+        return 1 / size
+    fallback, discount = probability(Counter(other[1:] for other in grams), gram[1:], taken[1:], size), taken[0]
+    counts = {other: count for other, count in grams.items() if other[:-1] == gram[:-1]}
+    reserved, count = sum(discount[min(count, 3)] for count in counts.values()), counts.get(gram, 0)
+    return (count - discount[min(count, 3)] + reserved * fallback) / sum(counts.values()) if counts else fallback
 
-    unigram = interpolate(Counter(second for _, second in bigrams), lower, 1 / size)
-    return interpolate({second: count for (first, second), count in bigrams.items() if first == before}, upper, unigram)
 
+def grams_of(text: str, order: int) -> list[tuple]:
+    words = [*[BOUNDARY] * (order - 1), *text.split(), BOUNDARY]
+    return [tuple(words[at : at + order]) for at in range(len(words) - order + 1)]
 
-def counted_once(texts: list[list[tuple]]) -> Counter:
-    passages, bigrams = set(), Counter()
-    for pairs in texts:
-        copied = set()
+
+def counted_once(texts: list[str], order: int) -> Counter:
+    passages, grams = set(), Counter()
+    for text in texts:
+        copied, pairs = set(), grams_of(text, 2)
         for at in range(len(pairs) - 3):
             if (passage := tuple(pairs[at : at + 4])) in passages:
-                copied.update(range(at, at + 4))
+                copied.update(range(at and at + order - 2, at + 4))
             passages.add(passage)
-        bigrams.update(pair for at, pair in enumerate(pairs) if at not in copied)
-    return bigrams
+        grams.update(gram for at, gram in enumerate(grams_of(text, order)) if at not in copied)
+    return grams
 
 
 def test_discounts_by_hand():
@@ -52,17 +58,23 @@ def test_discounts_by_hand():
     assert discounts([3, 0, 0, 0]).tolist() == discounts([100, 1, 50, 1]).tolist() == [0, 0.5, 1, 1.5]
 
 
-def test_perplexities_equal_a_model_counted_anew_without_each_token(documents):
+@pytest.mark.parametrize("order, as_if_large", [(2, False), (3, True), (4, False)])
+def test_perplexities_equal_a_model_counted_anew_without_each_token(documents, monkeypatch, order, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(ngrams, "MOST_COMMON_GRAMS", 20)
+        monkeypatch.setattr(copied_passages, "_BROADCAST_BYTES", 0)
     rows = [(n, prose(n % 28, 2 * n)) for n in range(32)] + [(32, f"{prose(40, 9)} " * 20), (33, prose(20, 40))]
-    pairs = [list(pairwise([BOUNDARY, *text.split(), BOUNDARY])) for _, text in rows]
-    bigrams = counted_once(pairs)
-    contexts = Counter(second for _, second in bigrams)
-    orders = list(bigrams.values()), list(contexts.values())
-    model = *(discounts([counts.count(n) for n in (1, 2, 3, 4)]) for counts in orders), len(contexts)
-    assert sum(probability(bigrams, pairs[5][0][1], word, *model) for word in contexts) == pytest.approx(1)
-    surprise = {pair: -math.log10(probability(bigrams - Counter([pair]), *pair, *model)) for pair in bigrams}
-    found = log_perplexities(Corpus(documents(*rows)), shard_bytes=1000)
-    wanted = [sum(map(surprise.get, text)) / len(text) for text in pairs]
+    rows += [(34 + n, " ".join(random.Random(n).choices("abcde", k=40))) for n in range(6)]
+    grams = shorter = counted_once([text for _, text in rows], order)
+    taken, vocabulary = [], {gram[-1] for gram in grams}
+    for _ in range(order):
+        taken.append(discounts([list(shorter.values()).count(n) for n in (1, 2, 3, 4)]))
+        shorter = Counter(gram[1:] for gram in shorter)
+    model, context = (taken, len(vocabulary)), grams_of(rows[5][1], order)[3][:-1]
+    assert sum(probability(grams, (*context, word), *model) for word in vocabulary) == pytest.approx(1)
+    surprise = {gram: -math.log10(probability(grams - Counter([gram]), gram, *model)) for gram in grams}
+    found = log_perplexities(Corpus(documents(*rows)), order, shard_bytes=1000)
+    wanted = [sum(map(surprise.get, own)) / len(own) for own in (grams_of(text, order) for _, text in rows)]
     assert [value for _, value in tuples(found)] == pytest.approx(wanted, abs=2e-4)
 
 

@@ -1,13 +1,14 @@
-"""Marking the bigrams that only repeat an earlier passage, so that a model can count each passage once.
+"""Marking the tokens that only repeat an earlier passage, so that a model can count each passage once.
 
-A bigram is copied if it lies within ``PASSAGE_WORDS`` consecutive words that also stand earlier, in
-the same document or an earlier one; a text's start and end count as words. That covers exact copies,
-the unchanged stretches of near copies, quotations and boilerplate alike. The first occurrence of a
-bigram is never copied.
+A token is copied if its n-gram lies within ``PASSAGE_WORDS`` consecutive words, or n if that is more,
+that also stand earlier, in the same document or an earlier one; a text's start and end count as words.
+That covers exact copies, the unchanged stretches of near copies, quotations and boilerplate alike.
+The first occurrence of an n-gram is never copied.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -28,47 +29,70 @@ from vitaweave.llm.arrays import (
 )
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.exchange import PACKETS, Exchange, received
-from vitaweave.session import stage
+from vitaweave.session import session_settings, staging
 
 PASSAGE_WORDS = 5
 # Stands before the first word of a text and after its last.
 BOUNDARY = 0
 
-_PASSAGE_BIGRAMS = PASSAGE_WORDS - 1
-# Passages are compared in so many parts, and only one part's shuffle is on disk at a time.
-_WAVES = 3
-# The marks take a bit a word. Up to this size they are broadcast; beyond it, each reader shuffles the texts to them.
+# Passages are compared, and texts shuffled, in so many parts. Only one part's shuffle is on disk at a time.
+_WAVES = 2
+# The marks take a bit a word. Up to this size they are broadcast; beyond it, the texts are stored beside them.
 _BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 32
 
 
 def bounded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words with one ``BOUNDARY`` around and between the texts, and each text's number of bigrams."""
+    """The hashes of the words with one ``BOUNDARY`` around and between the texts, and each text's number of tokens."""
     words = Words(texts)
     return np.insert(words.hashes(), words.bounds, BOUNDARY), words.counts + 1
 
 
-def with_copies_marked(corpus: Corpus, shard_bytes: int) -> DataFrame:
-    """``text, copied`` for every document; :func:`original_bigrams` reads the marks."""
-    by_passage, by_document = Exchange(corpus.shards(shard_bytes * _WAVES)), Exchange(corpus.shards(shard_bytes))
+def with_copies_marked(
+    corpus: Corpus, order: int, shard_bytes: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``text, copied`` for every document, from tables that ``keep`` stores. :func:`original_tokens` reads the marks."""
+    marked = _marks(corpus, order, Exchange(corpus.shards(shard_bytes)), keep)
+    size = marked.agg(F.zeroifnull(F.sum(F.octet_length("copied") + _ROW_BYTES))).first()[0]
+    if size <= _BROADCAST_BYTES:
+        return corpus.rows.join(F.broadcast(marked), "key", "left").select("text", "copied")
+    waves = (corpus.rows.filter(F.pmod(F.xxhash64("key"), F.lit(_WAVES)) == wave) for wave in range(_WAVES))
+    with session_settings(corpus.spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = [keep(rows.join(marked, "key", "left").select("text", "copied")) for rows in waves]
+    return reduce(DataFrame.union, stored)
+
+
+def original_tokens(copied: pa.Array, tokens: np.ndarray) -> np.ndarray:
+    """For each token of some texts, which have so many ``tokens`` each, 0 if it is marked as copied, or else 1."""
+    data, offsets = flat_bytes(copied.fill_null(b""))
+    marks, original = np.flatnonzero(np.unpackbits(data)), np.ones(tokens.sum(), np.int8)
+    shifts = (offsets_of(tokens) - 8 * offsets)[:-1]
+    original[marks + shifts.repeat(np.diff(np.searchsorted(marks, 8 * offsets)))] = 0
+    return original
+
+
+def _marks(corpus: Corpus, order: int, route: Exchange, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``key, copied`` for the documents that repeat a passage."""
+    passage_words = max(PASSAGE_WORDS, order)
+    passage_tokens = passage_words - 1
 
     def send_passages(wave: int, batches: Batches) -> Batches:
         """Records of whether a passage is the first in its block, its hash, document and position."""
         for block in (block.sort_by("key") for block in blocks(batches)):
             words, per_text = bounded_words(block["text"])
-            starts, counts = offsets_of(per_text)[:-1], np.maximum(per_text - _PASSAGE_BIGRAMS + 1, 0)
+            starts, counts = offsets_of(per_text)[:-1], np.maximum(per_text - passage_tokens + 1, 0)
             places = ranges(starts, counts)
-            hashes = window_hashes(words, PASSAGE_WORDS)[places]
+            hashes = window_hashes(words, passage_words)[places]
             at = np.flatnonzero(hashes % _WAVES == wave)
             text, hashes = np.arange(len(counts)).repeat(counts)[at], hashes[at] // _WAVES
             documents, positions, order = block["key"].to_numpy()[text], places[at] - starts[text], np.argsort(hashes)
             first = np.minimum.reduceat(order, run_bounds(hashes[order])[:-1])
-            rest, shards = np.divmod(hashes[first], by_passage.shards)
-            yield by_passage.send(shards, np.ones_like(first), rest, documents[first], positions[first])
+            rest, shards = np.divmod(hashes[first], route.shards)
+            yield route.send(shards, np.ones_like(first), rest, documents[first], positions[first])
             # These are copies already, and go by document so that a common passage doesn't overrun its shard.
             documents, positions = np.delete(documents, first), np.delete(positions, first)
             nothing = 0 * documents
-            yield by_passage.send(by_passage.shard_of_document(documents), nothing, nothing, documents, positions)
+            yield route.send(route.shard_of_document(documents), nothing, nothing, documents, positions)
 
     def find_copies(packets: pa.Table) -> pa.Table:
         shard, may_be_first, hashes, documents, positions = received(packets)
@@ -78,35 +102,25 @@ def with_copies_marked(corpus: Corpus, shard_bytes: int) -> DataFrame:
         first = order[holders == np.minimum.reduceat(holders, runs[:-1]).repeat(np.diff(runs))]
         documents, positions = np.delete(documents, first), np.delete(positions, first)
         order = np.argsort(documents)
-        records = by_document.shard_of_document(documents[order]), documents[order], positions[order]
-        return pa.table(by_document.send(*records, sender=int(shard[0])))
+        records = route.shard_of_document(documents[order]), documents[order], positions[order]
+        return pa.table(route.send(*records, sender=int(shard[0])))
 
     def mark(packets: pa.Table) -> pa.Table:
         _, documents, positions = received(packets)
         coded = pa.array(documents).dictionary_encode()
         owners, sizes = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
-        np.maximum.at(sizes, owners, (positions + _PASSAGE_BIGRAMS + 7) // 8)
+        np.maximum.at(sizes, owners, (positions + passage_tokens + 7) // 8)
         offsets = offsets_of(sizes)
         marks, starts = np.zeros(8 * offsets[-1], bool), 8 * offsets[owners] + positions
-        for step in range(_PASSAGE_BIGRAMS):
-            marks[starts + step] = True
+        for step in range(passage_tokens):
+            # The n-grams of a passage's first tokens reach back out of it, unless it opens the text.
+            marks[(starts if step >= order - 2 else starts[positions == 0]) + step] = True
         return pa.table({"key": coded.dictionary, "copied": binaries(np.packbits(marks), offsets)})
 
     def compare_wave(wave: int) -> DataFrame:
         sent = corpus.rows.select("key", "text").mapInArrow(partial(send_passages, wave), PACKETS)
-        return stage(by_passage.deliver(sent).applyInArrow(find_copies, PACKETS))
+        return route.deliver(sent).applyInArrow(find_copies, PACKETS)
 
-    copies = by_document.deliver(reduce(DataFrame.union, map(compare_wave, range(_WAVES))))
-    marked = stage(copies.applyInArrow(mark, "key long, copied binary"))
-    size = marked.agg(F.zeroifnull(F.sum(F.octet_length("copied") + _ROW_BYTES))).first()[0]
-    marked = F.broadcast(marked) if size <= _BROADCAST_BYTES else marked
-    return corpus.rows.join(marked, "key", "left").select("text", "copied")
-
-
-def original_bigrams(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The :func:`bounded_words` of some marked texts, and for each of their bigrams 0 if it is copied, or else 1."""
-    (words, per_text), (data, offsets) = bounded_words(block["text"]), flat_bytes(block["copied"].fill_null(b""))
-    marks, original = np.flatnonzero(np.unpackbits(data)), np.ones(len(words) - 1, np.int64)
-    shifts = (offsets_of(per_text) - 8 * offsets)[:-1]
-    original[marks + shifts.repeat(np.diff(np.searchsorted(marks, 8 * offsets)))] = 0
-    return words, original
+    with staging(corpus.spark) as hold:
+        copies = route.deliver(reduce(DataFrame.union, (hold(compare_wave(wave)) for wave in range(_WAVES))))
+        return keep(copies.applyInArrow(mark, "key long, copied binary"))

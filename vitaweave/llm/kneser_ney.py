@@ -1,34 +1,35 @@
-"""An interpolated modified Kneser-Ney bigram model (Chen and Goodman, 1998) of a whole corpus.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of a whole corpus, of any order.
 
-Words and bigrams are known by 64-bit hashes, and there may be any number of them. Most bigrams occur
-once, and the probability of such a one is a factor of its first word times a factor of its second.
-So the model holds a value for each word and a correction for each repeated bigram, in sorted hash
-arrays, shard by shard. Only the frequent ones are broadcast.
+N-grams are known by 64-bit hashes, and there may be any number of them. Most occur once, and the
+probability of such a one is a factor of its prefix times the probability of its suffix. So the model
+holds one value for each word and each repeated n-gram: its factor as a prefix, and what it departs
+from that product. A text's score is the sum over all its n-grams. The values lie in sorted hash
+arrays, shard by shard, and only the frequent ones are broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, blocks, chain, run_bounds, sums_between
-from vitaweave.llm.copied_passages import bounded_words, original_bigrams, with_copies_marked
+from vitaweave.llm.copied_passages import with_copies_marked
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.counts import LEAST_FREQUENT_COUNT, TEXT_BYTES_PER_SHARD, HashValues
-from vitaweave.llm.exchange import PACKETS, Exchange, Records, received
+from vitaweave.llm.counts import TEXT_BYTES_PER_SHARD, HashValues
+from vitaweave.llm.exchange import Exchange
+from vitaweave.llm.ngrams import Grams, count_grams, gram_keys
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import stage
+from vitaweave.session import staging
+
+ORDER = 2
 
 # Each log10 probability or factor is rounded to a multiple of one over this.
 _STEPS = 8192
-# Bigrams are counted and looked up in so many parts, and only one part's shuffle is on disk at a time.
-_WAVES = 3
+# The documents are looked up in so many parts, and only one part's shuffle is on disk at a time.
+_WAVES = 2
 
 
 def discounts(rare: Sequence[int]) -> np.ndarray:
@@ -44,122 +45,113 @@ def discounts(rare: Sequence[int]) -> np.ndarray:
     return np.array([0, 0.5, 1, 1.5])
 
 
-def log_perplexities(corpus: Corpus, shard_bytes: int = TEXT_BYTES_PER_SHARD) -> DataFrame:
+def log_perplexities(corpus: Corpus, order: int = ORDER, shard_bytes: int = TEXT_BYTES_PER_SHARD) -> DataFrame:
     """``key, log_perplexity``: minus the mean log10 probability of each document's words and of its end.
 
     The model is counted on these same documents, where any nonsense has been seen once. So each
     token is left out of the counts while it is scored; the discounts and the vocabulary stay as they are.
     A repeated passage is counted only once, or its copies would make each other look predictable.
     """
-    texts = with_copies_marked(corpus, shard_bytes)
-    bigrams = _repeated_bigrams(texts, Exchange(corpus.shards(shard_bytes * _WAVES)))
-    surprises, tokens = _surprises(_word_statistics(texts, bigrams), bigrams)
-    model = HashValues(corpus, _word_and_bigram_keys, surprises, 2 * tokens, shard_bytes)
+    if order < 2:
+        raise ValueError(f"The order must be at least 2, not {order}.")
+    with staging(corpus.spark) as keep:
+        texts = with_copies_marked(corpus, order, shard_bytes, keep)
+        surprises, places = _surprises(count_grams(texts, order, Exchange(corpus.shards(shard_bytes // 2)), keep), keep)
+        model = HashValues(corpus, partial(gram_keys, order), surprises, order * places, shard_bytes)
     sums = model.sum_per_document(lambda keys, steps: [steps, np.ones(len(keys), np.int8)], ["steps", "keys"], _WAVES)
-    return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / 2)).alias("log_perplexity"))
-
-
-def _word_and_bigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, per_text = bounded_words(texts)
-    return np.column_stack([words[1:], _bigram_keys(words[:-1], words[1:])]).ravel(), 2 * per_text
+    return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / order - 1)).alias("log_perplexity"))
 
 
-def _bigram_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return chain(before.view(np.uint64), word.view(np.uint64))
+def _surprises(grams: list[Grams], keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """``key, value, seen`` for all listed n-grams, and the number of places in the corpus.
 
-
-def _repeated_bigrams(texts: DataFrame, route: Exchange) -> DataFrame:
-    """``key, before, word, count, seen`` for the bigrams that count more than once; ``seen`` includes the copies.
-
-    A bigram that is often copied is listed too, since it may be frequent enough to be broadcast.
+    Over a text, the values add up to minus its log10 probability, in ``_STEPS``. Counts are handed
+    down from the longest n-grams, and probabilities up from the words.
     """
-    names = ["key", "before", "word", "count", "seen"]
-
-    def count_blocks(wave: int, batches: Batches) -> Batches:
-        for block in blocks(batches):
-            words, original = original_bigrams(block)
-            slots = _bigram_keys(words[:-1], words[1:]) % (_WAVES * route.shards)
-            at = np.flatnonzero(slots // route.shards == wave)
-            records = _added_up([slots[at] % route.shards, words[at], words[at + 1], original[at], np.ones_like(at)])
-            order = np.argsort(records[1])
-            yield route.send(*(column[order] for column in records))
-
-    def merge(packets: pa.Table) -> pa.Table:
-        _, before, word, count, seen = _added_up(received(packets))
-        listed = np.flatnonzero((count > 1) | (seen >= LEAST_FREQUENT_COUNT))
-        before, word, count, seen = (column[listed] for column in (before, word, count, seen))
-        return pa.table([_bigram_keys(before, word).view(np.int64), before, word, count, seen], names)
-
-    def count_wave(wave: int) -> DataFrame:
-        sent = route.deliver(texts.mapInArrow(partial(count_blocks, wave), PACKETS), combine=_added_up)
-        return stage(sent.applyInArrow(merge, ", ".join(f"{name} long" for name in names)))
-
-    return reduce(DataFrame.union, map(count_wave, range(_WAVES)))
+    no_successors = dict.fromkeys(("total", "n1", "n2", "n3"), F.lit(0))
+    levels = [grams[-1].rows.withColumns({"adjusted": F.col("count"), **no_successors})]
+    for shorter in reversed(grams[:-1]):
+        levels.insert(0, keep(_with_statistics(shorter.rows, levels[0])))
+
+    words, *_ = facts = list(map(_facts, levels))
+    taken = [discounts([own.rare[0] + words.tokens - own.tokens, *own.rare[1:]]).tolist() for own in facts]
+    scored = [_scored(_with_empty_context(levels[0], words, taken[0]), *taken[:2])]
+    for at in range(1, len(levels)):
+        placed = _with_halves(levels[at], scored[-1], grams[at - 1].is_common)
+        longest = at == len(levels) - 1
+        scored.append(_scored(placed, taken[at], taken[at]) if longest else keep(_scored(placed, *taken[at : at + 2])))
+    return reduce(DataFrame.union, (level.select("key", "value", "seen") for level in scored)), words.places
+
+
+def _with_statistics(grams: DataFrame, longer: DataFrame) -> DataFrame:
+    """N-grams with their ``adjusted`` count, which is the number of different words that precede them.
+
+    ``total`` sums the adjusted counts of their successors, and ``n1`` to ``n3`` tell how many of those
+    are 1, 2 and more. All start as if no longer n-gram were repeated, and the repeated ones set that right.
+    """
+    count, adjusted, followed = F.col("count"), F.col("adjusted"), F.col("followed")
+    repeated = longer.filter(count > 1)
+    once, twice, more = ((F.least(adjusted, F.lit(3)) == n).cast("long") for n in (1, 2, 3))
+    successors = {"total": adjusted - count, "n1": once - count, "n2": twice, "n3": more}
+    parts = [
+        grams.withColumns({"adjusted": count, "total": followed, "n1": followed}).drop("followed"),
+        repeated.groupBy(F.col("prefix").alias("key")).agg(*(F.sum(x).alias(name) for name, x in successors.items())),
+        repeated.groupBy(F.col("suffix").alias("key")).agg(F.sum(1 - count).alias("adjusted")),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
 
 
-def _added_up(records: Records) -> Records:
-    """Records of shard, two words and counts, with each bigram once."""
-    keys = _bigram_keys(*records[1:3])
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    firsts = order[runs[:-1]]
-    return [column[firsts] for column in records[:3]] + [sums_between(column[order], runs) for column in records[3:]]
+def _facts(grams: DataFrame) -> Row:
+    sums = {"places": "seen", "tokens": "count", "total": "adjusted"}
+    return grams.agg(
+        *(F.zeroifnull(F.sum(column)).alias(name) for name, column in sums.items()),
+        F.count_if(F.col("adjusted") > 0).alias("kinds"),
+        F.array(*(F.count_if(F.col("adjusted") == n) for n in (1, 2, 3, 4))).alias("rare"),
+    ).first()
 
 
-def _word_statistics(texts: DataFrame, bigrams: DataFrame) -> DataFrame:
-    """Each ``word``, how often it is ``seen``, how often ``followed`` outside copies, and its distinct ``contexts``.
+def _with_empty_context(words: DataFrame, facts: Row, discount: list[float]) -> DataFrame:
+    """Words all share one ``context``, and ``below`` them all are equally likely."""
+    reserved = float(np.dot(discount[1:], [*facts.rare[:2], facts.kinds - sum(facts.rare[:2])]))
+    uniform, nothing = F.lit(1 / max(facts.kinds, 1)), F.lit(0)
+    context = _struct(total=F.lit(facts.total), reserved=F.lit(reserved), steps=nothing)
+    return words.withColumns({"context": context, "below": _struct(whole=uniform, left_out=uniform, steps=nothing)})
 
-    ``n1`` to ``n4`` are how many words follow it once to four times, and ``n5`` how many more often.
-    The single bigrams are what the repeated ones leave of a word's occurrences.
-    """
 
-    def count_blocks(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            words, original = original_bigrams(block)
-            (ids, words), at = pd.factorize(words.view(np.int64)), np.flatnonzero(original)
-            counts = (np.bincount(chosen, minlength=len(words)) for chosen in (ids[1:], ids[at], ids[at + 1]))
-            yield pa.record_batch([words, *counts], ["word", "seen", "followed", "contexts"])
+def _with_halves(grams: DataFrame, shorter: DataFrame, is_common: Column) -> DataFrame:
+    """N-grams with their prefix as ``context`` and their suffix ``below``. Only those with a rare half are shuffled."""
 
-    count, bigrams = F.col("count"), bigrams.filter("count > 1")
-    as_if_single = texts.mapInArrow(count_blocks, "word long, seen long, followed long, contexts long")
-    by_count = ((F.least(count, F.lit(5)) == n).cast("long").alias(f"n{n}") for n in range(2, 6))
-    parts = [
-        as_if_single.withColumn("n1", F.col("followed")),
-        bigrams.select(F.col("before").alias("word"), (-count).alias("n1"), *by_count),
-        bigrams.select("word", (1 - count).alias("contexts")),
-    ]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stage(rows.groupBy("word").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:])))
+    def joined(rows: DataFrame, halves: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        for half, facts in (("prefix", "context"), ("suffix", "below")):
+            rows = join(rows, halves.select(F.col("key").alias(half), facts), half, "left")
+        return rows
 
+    in_place = joined(grams, F.broadcast(shorter.filter(is_common)), lambda rows, *how: rows.join(*how))
+    settled = F.isnotnull("context") & F.isnotnull("below")
+    rest = joined(in_place.filter(~settled).select(*grams.columns), shorter, lookup_join)
+    return in_place.filter(settled).unionByName(rest)
 
-def _surprises(words: DataFrame, bigrams: DataFrame) -> tuple[DataFrame, int]:
-    """``key, value, seen`` for words and repeated bigrams, and the number of tokens.
 
-    Over a text, the values add up to minus its log10 probability, in ``_STEPS``.
-    """
-    count, followed, contexts = F.col("count"), F.col("followed"), F.col("contexts")
-    facts = words.agg(
-        F.count("*").alias("words"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("seen", "contexts", "n1", "n2", "n3", "n4")),
-        F.array(*(F.count_if(contexts == n) for n in (1, 2, 3, 4))).alias("rare"),
-    ).first()
-    upper, lower = discounts([facts.n1, facts.n2, facts.n3, facts.n4]).tolist(), discounts(facts.rare).tolist()
-    reserved = upper[1] * F.col("n1") + upper[2] * F.col("n2") + upper[3] * F.expr("n3 + n4 + n5")
-    all_reserved = float(np.dot(lower[1:], [*facts.rare[:2], facts.words - sum(facts.rare[:2])]))
+def _scored(grams: DataFrame, discount: list[float], next_discount: list[float]) -> DataFrame:
+    """``key, seen, value``, and what longer n-grams need to know of each as their ``context`` or ``below`` them."""
+    one, adjusted, context, below = F.lit(1), F.col("adjusted"), F.col("context"), F.col("below")
 
-    def unigram(lost: Column) -> Column:
-        uniform = F.lit(1 / max(facts.words, 1))
-        return _interpolated(contexts, lost, F.lit(facts.contexts), F.lit(all_reserved), lower, uniform)
+    def probability(left_out: int, fallback: Column) -> Column:
+        return _interpolated(adjusted, F.lit(left_out), context["total"], context["reserved"], discount, fallback)
 
-    one = F.lit(1)
-    leaving = F.when(F.col("n1") > 0, _in_steps(_interpolated(one, one, followed, reserved, upper, one))).otherwise(0)
-    arriving = _in_steps(unigram(one))
-    firsts = words.select(F.col("word").alias("before"), followed, reserved.alias("reserved"), leaving.alias("leaving"))
-    pairs = lookup_join(lookup_join(bigrams, words.select("word", contexts), "word"), firsts, "before")
-    # A word loses a context if the only occurrence of the bigram is left out.
-    whole = _in_steps(_interpolated(count, one, followed, F.col("reserved"), upper, unigram((count == 1).cast("int"))))
-    corrections = pairs.select("key", (whole - F.col("leaving") - arriving).alias("value"), "seen")
-    return corrections.union(words.select("word", leaving + arriving, "seen")), facts.seen
+    # The suffix loses a predecessor only if nothing is left of this n-gram.
+    left_out = probability(1, F.when(adjusted == 1, below["left_out"]).otherwise(below["whole"]))
+    reserved = sum(next_discount[n] * F.col(f"n{n}") for n in (1, 2, 3))
+    factor = _interpolated(one, one, F.col("total"), F.col("reserved"), next_discount, one)
+    steps = {"arriving": _in_steps(F.col("left_out")), "leaving": F.when(F.col("n1") > 0, _in_steps(factor))}
+    known = grams.withColumns({"left_out": left_out, "reserved": reserved}).withColumns(steps).fillna(0, "leaving")
+    # A text's start is no token, and only ever a context.
+    correction = F.when(adjusted > 0, F.col("arriving") - context["steps"] - below["steps"]).otherwise(0)
+    as_suffix = _struct(whole=probability(0, below["whole"]), left_out=F.col("left_out"), steps=F.col("arriving"))
+    as_prefix = _struct(total=F.col("total"), reserved=F.col("reserved"), steps=F.col("leaving"))
+    value = correction + F.col("leaving")
+    return known.select("key", "seen", value.alias("value"), as_prefix.alias("context"), as_suffix.alias("below"))
 
 
 def _interpolated(
@@ -175,5 +167,9 @@ def _interpolated(
     return F.when(total > 0, (remaining - taken(remaining) + reserved * fallback) / total).otherwise(fallback)
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _in_steps(probability: Column) -> Column:
     return F.rint(F.log10(probability) * -_STEPS).cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.llm.arrays import Batches, Words, blocks, chain, covered, occurs_twice, sums_between, window_hashes
 from vitaweave.llm.corpus import NO_WHITE_SPACE, Corpus
-from vitaweave.llm.kneser_ney import log_perplexities
+from vitaweave.llm.kneser_ney import ORDER, log_perplexities
 from vitaweave.session import stage
 
 MIN_WORDS = 10
@@ -36,34 +36,34 @@ class Bands:
     steady_words: int = 200
 
 
-def judge_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
+def judge_quality(docs: DataFrame, bands: Bands = Bands(), order: int = ORDER) -> DataFrame:
     """The signals and the verdict for each of the documents, which need a ``lang``.
 
     - ``n_words``, ``word_chars`` and ``n_symbols`` count words, their code points and ``SYMBOLS``.
     - ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
       words in five-word windows that occur twice in the text.
     - ``base_failed``: fewer than ten words, or over a fifth of them repeated.
-    - ``perplexity`` is under a Kneser-Ney model of all the documents, which counts a repeated passage
-      once. ``lowest`` and ``highest`` are its band, which comes from all documents of the language that
-      pass the base rules, and is null if there are none.
+    - ``perplexity`` is under a Kneser-Ney model of all the documents, with n-grams of up to ``order``
+      words, which counts a repeated passage once. ``lowest`` and ``highest`` are its band, which comes
+      from all documents of the language that pass the base rules, and is null if there are none.
     - ``kept``: the base rules are passed and the perplexity is within the band.
 
     Null and empty texts have no words and fail. A null language is a language of its own. See
     :mod:`vitaweave.llm.corpus` for other odd rows.
     """
-    return _judged(Corpus(docs), bands).drop("key")
+    return _judged(Corpus(docs), bands, order).drop("key")
 
 
-def filter_quality(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
+def filter_quality(docs: DataFrame, bands: Bands = Bands(), order: int = ORDER) -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns."""
     corpus = Corpus(docs)
-    return corpus.without(_judged(corpus, bands).filter("NOT kept"))
+    return corpus.without(_judged(corpus, bands, order).filter("NOT kept"))
 
 
-def _judged(corpus: Corpus, bands: Bands) -> DataFrame:
+def _judged(corpus: Corpus, bands: Bands, order: int) -> DataFrame:
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    perplexities = log_perplexities(corpus)
+    perplexities = log_perplexities(corpus, order)
     measured = stage(_signals(corpus).withColumn("base_failed", base_failed).join(perplexities, "key"))
     placed = measured.join(stage(_quantiles(measured.filter("NOT base_failed"))), "language", "left")
     median, upper_quartile = (F.col("quantiles")[at] for at in range(2))
