@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, words_of
 from tests.rows import tuples
 from vitaweave.llm import copied_passages, ngrams
+from vitaweave.llm.bands import Bands, with_bands
 from vitaweave.llm.copied_passages import BOUNDARY
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.kneser_ney import discounts, log_perplexities
@@ -117,6 +120,36 @@ def test_all_stuffed_documents_are_rejected_and_all_copies_kept(documents):
     ]
 
 
+def test_junk_goes_and_prose_stays_while_junk_is_the_minority(documents):
+    def junk(seed: int) -> str:
+        # Made up for the test: words of random letters.
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(250))
+
+    shares = [(100 * at + n, n < share, str(share)) for at, share in enumerate((10, 30, 45)) for n in range(100)]
+    rows = [(doc_id, junk(doc_id) if is_junk else prose(doc_id, 250), lang) for doc_id, is_junk, lang in shares]
+    assert tuples(judge_quality(documents(*rows)), "doc_id", "kept") == [(n, not is_junk) for n, is_junk, _ in shares]
+
+
+def test_bands_equal_those_from_the_sorted_values_unless_they_are_given(frame):
+    def band(values: list[float], words: int) -> tuple[float, float]:
+        steps = sorted(math.floor(1000 * value) for value in values)
+        _, low, high = min((high - low, low, high) for low, high in zip(steps, steps[len(steps) // 2 :]))
+        typical = [step / 1000 for step in steps if abs(step - (low + high) / 2) <= 2 * (high - low)]
+        median, quartile = (typical[math.ceil(len(typical) * share) - 1] for share in (0.5, 0.75))
+        room = 5 * max(quartile - median, 0.06) * math.sqrt(max(200 / (words + 1), 1))
+        return median - room, median + room
+
+    draw, sizes = random.Random(0), {"=a": 1, "=b": 2, "=c": 41, "=d": 900, "": 7}
+    values = {lang: [draw.gauss(6 if n % 3 == 2 else 3, 0.2) for n in range(size)] for lang, size in sizes.items()}
+    rows = sorted((lang, draw.randrange(10, 400), value) for lang in values for value in values[lang])
+    measured = frame("language string, n_words long, log_perplexity double", *rows)
+    found = with_bands(measured, F.lit(True), Bands(given={None: (0, 100)}))
+    assert [row[3:] for row in tuples(found, *measured.columns, "lowest", "highest")] == [
+        pytest.approx(band(values[lang], words) if lang else (-math.inf, 2)) for lang, words, _ in rows
+    ]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(documents, rows):
     assert tuples(judge_quality(documents(*rows)), "doc_id", "kept") == [(1, False)] * len(rows)

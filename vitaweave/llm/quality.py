@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.llm.arrays import Batches, Words, blocks, chain, covered, occurs_twice, sums_between, window_hashes
+from vitaweave.llm.bands import Bands, language_key, with_bands
 from vitaweave.llm.corpus import NO_WHITE_SPACE, Corpus
 from vitaweave.llm.kneser_ney import ORDER, log_perplexities
 from vitaweave.session import stage
@@ -22,20 +21,6 @@ SYMBOLS = b"#*$%&|<>"
 _SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-@dataclass(frozen=True)
-class Bands:
-    """How far a document's log perplexity may lie from the median of its language.
-
-    The band reaches so many ``spreads`` either way. A spread is the distance from the median to the
-    upper quartile, or ``least_spread`` if that is more. The mean of a few words scatters more than
-    that of many, so under ``steady_words`` the band widens like a standard error.
-    """
-
-    spreads: float = 5.0
-    least_spread: float = 0.06
-    steady_words: int = 200
-
-
 def judge_quality(docs: DataFrame, bands: Bands = Bands(), order: int = ORDER) -> DataFrame:
     """The signals and the verdict for each of the documents, which need a ``lang``.
 
@@ -65,31 +50,21 @@ def _judged(corpus: Corpus, bands: Bands, order: int) -> DataFrame:
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     perplexities = log_perplexities(corpus, order)
     measured = stage(_signals(corpus).withColumn("base_failed", base_failed).join(perplexities, "key"))
-    placed = measured.join(stage(_quantiles(measured.filter("NOT base_failed"))), "language", "left")
-    median, upper_quartile = (F.col("quantiles")[at] for at in range(2))
-    spread = F.greatest(upper_quartile - median, F.lit(bands.least_spread))
-    room = bands.spreads * spread * F.sqrt(F.greatest(bands.steady_words / (words + 1), F.lit(1.0)))
-    lowest, highest = median - room, median + room
-    return placed.select(
+    within = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+    return with_bands(measured, ~F.col("base_failed"), bands).select(
         "key",
         "doc_id",
         *_SIGNALS,
         "base_failed",
-        (~F.col("base_failed") & F.col("log_perplexity").between(lowest, highest)).alias("kept"),
+        (~F.col("base_failed") & within).alias("kept"),
         F.pow(10.0, "log_perplexity").alias("perplexity"),
-        F.pow(10.0, lowest).alias("lowest"),
-        F.pow(10.0, highest).alias("highest"),
+        F.pow(10.0, "lowest").alias("lowest"),
+        F.pow(10.0, "highest").alias("highest"),
     )
 
 
-def _quantiles(measured: DataFrame) -> DataFrame:
-    """Each language's ``quantiles`` over all its documents, which are held as a histogram of a few thousand steps."""
-    step = F.floor(F.col("log_perplexity") * 1000) / 1000
-    return measured.groupBy("language").agg(F.percentile(step, [0.5, 0.75]).alias("quantiles"))
-
-
 def _signals(corpus: Corpus) -> DataFrame:
-    language = F.coalesce(F.concat(F.lit("="), F.col("row.lang").cast("string")), F.lit("")).alias("language")
+    language = language_key(F.col("row.lang")).alias("language")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NO_WHITE_SPACE))
     repeated_lines = (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines")
     rows = corpus.rows.withColumn("lines", lines).select("key", "doc_id", language, repeated_lines, "text")
