@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, prose, words_of
 from tests.rows import tuples
-from vitaweave.llm.arrays import Words, blocks, window_hashes
+from vitaweave.llm.arrays import Words, blocks, divided, sorted_hashes, window_hashes
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.counts import HashCounts
 from vitaweave.llm.exchange import PACKETS, Exchange, pack, received, unpack
@@ -85,3 +85,12 @@ def test_frequent_and_rare_words_are_looked_up_exactly_over_one_hop_or_two(docum
     assert sorted(counts.frequent()) == sorted(count for count in seen.values() if count >= 16)
     sums = counts.sum_per_document(lambda keys, found: [found], ["found"])
     assert tuples(sums) == [(n, sum(seen[word] for word in text.split())) for n, text in rows]
+
+
+@pytest.mark.parametrize("kind", [np.int64, np.uint64])
+@pytest.mark.parametrize("size, highest", [(0, 9), (5000, 9), (5000, 2**64)])
+def test_hashes_sort_stably_also_where_they_differ_in_the_lowest_bits_only(kind, size, highest):
+    hashes = np.tile(np.random.default_rng(0).integers(highest, size=size, dtype=np.uint64), 2).view(kind)
+    ordered, order = sorted_hashes(hashes)
+    assert (order == np.argsort(hashes, kind="stable")).all() and (ordered == hashes[order]).all()
+    assert np.array_equal(divided(hashes, 7), np.divmod(hashes, 7))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 # A block's working arrays take some thirty times the bytes of its texts.
 BLOCK_BYTES = 3 << 20
+# So many hashes stay in the processor's cache through all steps of their mixing.
+_HASHES_AT_ONCE = 1 << 14
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,6 +28,34 @@ def blocks(batches: Batches, column: str = "text", size: int = BLOCK_BYTES) -> B
         pa.default_memory_pool().release_unused()
 
 
+def pooled(parts: Iterable[Sequence[np.ndarray]], count: int) -> Iterator[list[np.ndarray]]:
+    """The parallel arrays of every ``count`` parts, joined."""
+    return ([np.concatenate(pieces) for pieces in zip(*several)] for several in batched(parts, count))
+
+
+def divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders. NumPy vectorises only the former, so this is faster than its ``divmod``."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in order, and where each stood; equal ones keep their order.
+
+    Sorting values is much faster than sorting positions, so the positions ride in the lowest bits.
+    The rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = hashes.dtype.type((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=hashes.dtype)
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order := order.view(np.int64))
+    if (ordered[1:] < ordered[:-1]).any():
+        ordered = hashes.take(order := order[np.argsort(ordered, kind="stable")])
+    return ordered, order
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -66,11 +96,10 @@ def consecutive(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np
 
 
 def occurs_twice(values: np.ndarray) -> np.ndarray:
-    """For each value, whether it stands in another place too."""
-    order = np.argsort(values)
-    counts = np.diff(run_bounds(values[order]))
-    repeated = np.empty(len(values), bool)
-    repeated[order] = np.repeat(counts > 1, counts)
+    """For each 64-bit value, whether it stands in another place too."""
+    ordered, order = sorted_hashes(mix(values))
+    twins, repeated = np.flatnonzero(ordered[1:] == ordered[:-1]), np.zeros(len(values), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
     return repeated
 
 
@@ -100,18 +129,24 @@ def lists_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the SplitMix64 generator's step."""
-    mixed = values.view(np.uint64) + 0x9E3779B97F4A7C15
-    mixed ^= mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed
+    return _mixed_in_place(values.view(np.uint64).copy())
 
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of two hashes in this order."""
-    return mix(first * 0xD1342543DE82EF95 + second)
+    return _mixed_in_place(first * 0xD1342543DE82EF95 + second)
+
+
+def _mixed_in_place(values: np.ndarray) -> np.ndarray:
+    for start in range(0, len(values), _HASHES_AT_ONCE):
+        mixed = values[start : start + _HASHES_AT_ONCE]
+        mixed += 0x9E3779B97F4A7C15
+        mixed ^= mixed >> 30
+        mixed *= 0xBF58476D1CE4E5B9
+        mixed ^= mixed >> 27
+        mixed *= 0x94D049BB133111EB
+        mixed ^= mixed >> 31
+    return values
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -21,14 +21,17 @@ from vitaweave.llm.arrays import (
     Words,
     binaries,
     blocks,
+    divided,
     flat_bytes,
     offsets_of,
+    pooled,
     ranges,
     run_bounds,
+    sorted_hashes,
     window_hashes,
 )
 from vitaweave.llm.corpus import Corpus
-from vitaweave.llm.exchange import PACKETS, Exchange, received
+from vitaweave.llm.exchange import PACKETS, Exchange, Records, received
 from vitaweave.session import session_settings, staging
 
 PASSAGE_WORDS = 5
@@ -51,7 +54,7 @@ def bounded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def with_copies_marked(
     corpus: Corpus, order: int, shard_bytes: int, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``text, copied`` for every document, from tables that ``keep`` stores. :func:`original_tokens` reads the marks."""
+    """``text, copied`` for every document, from tables stored by ``keep``. :func:`original_tokens` reads the marks."""
     marked = _marks(corpus, order, Exchange(corpus.shards(shard_bytes)), keep)
     size = marked.agg(F.zeroifnull(F.sum(F.octet_length("copied") + _ROW_BYTES))).first()[0]
     if size <= _BROADCAST_BYTES:
@@ -76,18 +79,23 @@ def _marks(corpus: Corpus, order: int, route: Exchange, keep: Callable[[DataFram
     passage_words = max(PASSAGE_WORDS, order)
     passage_tokens = passage_words - 1
 
+    def passages_of(wave: int, block: pa.RecordBatch) -> Records:
+        words, tokens = bounded_words(block["text"])
+        starts, counts = offsets_of(tokens)[:-1], np.maximum(tokens - passage_tokens + 1, 0)
+        places = ranges(starts, counts)
+        hashes, waves = divided(window_hashes(words, passage_words).take(places), _WAVES)
+        at = np.flatnonzero(waves == wave)
+        chosen = np.diff(np.searchsorted(at, offsets_of(counts)))
+        return [hashes.take(at), block["key"].to_numpy().repeat(chosen), places.take(at) - starts.repeat(chosen)]
+
     def send_passages(wave: int, batches: Batches) -> Batches:
-        """Records of whether a passage is the first in its block, its hash, document and position."""
-        for block in (block.sort_by("key") for block in blocks(batches)):
-            words, per_text = bounded_words(block["text"])
-            starts, counts = offsets_of(per_text)[:-1], np.maximum(per_text - passage_tokens + 1, 0)
-            places = ranges(starts, counts)
-            hashes = window_hashes(words, passage_words)[places]
-            at = np.flatnonzero(hashes % _WAVES == wave)
-            text, hashes = np.arange(len(counts)).repeat(counts)[at], hashes[at] // _WAVES
-            documents, positions, order = block["key"].to_numpy()[text], places[at] - starts[text], np.argsort(hashes)
-            first = np.minimum.reduceat(order, run_bounds(hashes[order])[:-1])
-            rest, shards = np.divmod(hashes[first], route.shards)
+        """Records of whether a passage is the first in a few blocks, its hash, document and position."""
+        for passages in pooled((passages_of(wave, block) for block in blocks(batches)), _WAVES):
+            by_document = np.argsort(passages[1], kind="stable")
+            hashes, documents, positions = (column.take(by_document) for column in passages)
+            hashes, order = sorted_hashes(hashes)
+            runs = run_bounds(hashes)[:-1]
+            first, (rest, shards) = order.take(runs), divided(hashes.take(runs), route.shards)
             yield route.send(shards, np.ones_like(first), rest, documents[first], positions[first])
             # These are copies already, and go by document so that a common passage doesn't overrun its shard.
             documents, positions = np.delete(documents, first), np.delete(positions, first)
@@ -96,9 +104,9 @@ def _marks(corpus: Corpus, order: int, route: Exchange, keep: Callable[[DataFram
 
     def find_copies(packets: pa.Table) -> pa.Table:
         shard, may_be_first, hashes, documents, positions = received(packets)
-        order = np.flatnonzero(may_be_first)
-        order = order[np.argsort(hashes[order])]
-        runs, holders = run_bounds(hashes[order]), documents[order]
+        candidates = np.flatnonzero(may_be_first)
+        hashes, order = sorted_hashes(hashes.take(candidates))
+        runs, holders = run_bounds(hashes), documents.take(order := candidates.take(order))
         first = order[holders == np.minimum.reduceat(holders, runs[:-1]).repeat(np.diff(runs))]
         documents, positions = np.delete(documents, first), np.delete(positions, first)
         order = np.argsort(documents)

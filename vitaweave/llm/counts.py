@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, blocks, offsets_of, run_bounds, sums_between
+from vitaweave.llm.arrays import Batches, blocks, divided, offsets_of, run_bounds, sorted_hashes, sums_between
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.exchange import PACKETS, Exchange, Records, each_packet, pack, received
 from vitaweave.session import stage
@@ -67,8 +67,8 @@ class HashLookup(ABC):
                 sums = [sums_between(column.take(at), offsets_of(per_text)) for column in values]
                 yield route.send(route.shard_of_document(documents), documents, 0 * documents, 0 * documents, *sums)
                 rare = np.flatnonzero(at < 0)
-                rare = rare[np.argsort(keys[rare])]
-                (rest, shard), nothing = np.divmod(keys[rare], route.shards), 0 * rare
+                asked, order = sorted_hashes(keys.take(rare))
+                (rest, shard), rare, nothing = divided(asked, route.shards), rare.take(order), 0 * rare
                 yield route.send(shard, documents.repeat(per_text)[rare], nothing + 1, rest, *[nothing] * len(sums))
 
         def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:

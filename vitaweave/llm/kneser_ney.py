@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from vitaweave.llm.copied_passages import with_copies_marked
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.counts import TEXT_BYTES_PER_SHARD, HashValues
-from vitaweave.llm.exchange import Exchange
 from vitaweave.llm.ngrams import Grams, count_grams, gram_keys
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import staging
@@ -56,7 +55,7 @@ def log_perplexities(corpus: Corpus, order: int = ORDER, shard_bytes: int = TEXT
         raise ValueError(f"The order must be at least 2, not {order}.")
     with staging(corpus.spark) as keep:
         texts = with_copies_marked(corpus, order, shard_bytes, keep)
-        surprises, places = _surprises(count_grams(texts, order, Exchange(corpus.shards(shard_bytes // 2)), keep), keep)
+        surprises, places = _surprises(count_grams(texts, order, corpus.shards(shard_bytes), keep), keep)
         model = HashValues(corpus, partial(gram_keys, order), surprises, order * places, shard_bytes)
     sums = model.sum_per_document(lambda keys, steps: [steps, np.ones(len(keys), np.int8)], ["steps", "keys"], _WAVES)
     return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / order - 1)).alias("log_perplexity"))

@@ -8,8 +8,9 @@ shorter. The commonest of those travel as small numbers, which cuts a record to
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, blocks, chain, offsets_of, run_bounds, sums_between
+from vitaweave.llm.arrays import Batches, blocks, chain, divided, offsets_of, pooled, run_bounds, sorted_hashes
 from vitaweave.llm.copied_passages import bounded_words, original_tokens
 from vitaweave.llm.counts import LEAST_FREQUENT_COUNT
 from vitaweave.llm.exchange import PACKETS, Exchange, Records, received
@@ -25,6 +26,8 @@ from vitaweave.llm.exchange import PACKETS, Exchange, Records, received
 # At most so many n-grams of one length are common, and only those are ever broadcast.
 MOST_COMMON_GRAMS = 1 << 17
 
+# Longer n-grams than words are counted in so many parts, and only one part's shuffle is on disk at a time.
+_WAVES = 2
 _START = 1
 _COLUMNS = ("key", "prefix", "suffix", "seen", "count", "followed")
 
@@ -48,7 +51,7 @@ def gram_keys(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(keys).ravel(), order * (tokens + 1)
 
 
-def count_grams(texts: DataFrame, order: int, route: Exchange, keep: Callable[[DataFrame], DataFrame]) -> list[Grams]:
+def count_grams(texts: DataFrame, order: int, shards: int, keep: Callable[[DataFrame], DataFrame]) -> list[Grams]:
     """The n-grams of one to ``order`` words in texts whose copies are marked, each table stored by ``keep``.
 
     All words are listed, but of the longer n-grams only the repeated ones; a listed n-gram's prefix
@@ -57,7 +60,7 @@ def count_grams(texts: DataFrame, order: int, route: Exchange, keep: Callable[[D
     counted, common = [], np.zeros(0, np.uint64)
     for length in range(1, order + 1):
         least_seen = 1 if length == 1 else 2 if length < order else LEAST_FREQUENT_COUNT
-        rows = keep(_count(texts, length, common, least_seen, route))
+        rows = reduce(DataFrame.union, map(keep, _waves(texts, length, common, least_seen, shards)))
         counted.append(Grams(rows, _is_common(rows) if length < order else F.lit(False)))
         common = np.sort(rows.filter(counted[-1].is_common).select("key").toArrow()["key"].to_numpy()).view(np.uint64)
     return counted
@@ -80,35 +83,49 @@ def _prefixes(suffixes: np.ndarray, tokens: np.ndarray, length: int) -> np.ndarr
     return prefixes
 
 
-def _count(texts: DataFrame, length: int, common: np.ndarray, least_seen: int, route: Exchange) -> DataFrame:
+def _waves(texts: DataFrame, length: int, common: np.ndarray, least_seen: int, shards: int) -> Iterator[DataFrame]:
     """A ``common`` prefix or suffix travels as its position among those, and any other as its hash."""
     numbering = texts.sparkSession.sparkContext.broadcast(pd.Index(common))
-
-    def count_blocks(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            words, tokens = bounded_words(block["text"])
-            suffixes = _keys_by_length(words, tokens, length - 1)[-1]
-            if len(numbering.value):
-                numbers = numbering.value.get_indexer(suffixes)
-                suffixes = np.where(numbers < 0, suffixes, numbers.view(np.uint64))
-            prefixes = _prefixes(suffixes, tokens, length)
-            original = np.insert(original_tokens(block["copied"], tokens), offsets_of(tokens)[:-1], 0)
-            shards = chain(prefixes, suffixes) % route.shards
-            records = _added_up([shards, prefixes, suffixes, np.ones_like(original), original, np.roll(original, -1)])
-            order = np.argsort(records[1 if length > 1 else 2])
-            yield route.send(*(column[order] for column in records))
+    # A block has far fewer distinct words than longer n-grams.
+    waves, route = (1, Exchange(shards // 3 + 1)) if length == 1 else (_WAVES, Exchange(shards))
+
+    def occurrences(wave: int, block: pa.RecordBatch) -> Records:
+        words, tokens = bounded_words(block["text"])
+        suffixes = _keys_by_length(words, tokens, length - 1)[-1]
+        prefixes = _prefixes(suffixes, tokens, length)
+        original = np.insert(original_tokens(block["copied"], tokens), offsets_of(tokens)[:-1], 0)
+        columns = [prefixes, suffixes, np.ones_like(original), original, np.roll(original, -1)]
+        if length == 1:
+            return columns
+        at = np.flatnonzero(divided(prefixes ^ suffixes, waves)[1] == wave)
+        return [*(numbered(halves.take(at)) for halves in columns[:2]), *(counts.take(at) for counts in columns[2:])]
+
+    def numbered(halves: np.ndarray) -> np.ndarray:
+        numbers = numbering.value.get_indexer(halves)
+        return np.where(numbers < 0, halves, numbers.view(np.uint64))
+
+    def count_blocks(wave: int, batches: Batches) -> Batches:
+        for records in map(_added_up, pooled((occurrences(wave, block) for block in blocks(batches)), _WAVES)):
+            order = np.argsort(records[0 if length > 1 else 1])
+            records = [column.take(order) for column in records]
+            yield route.send(divided(_keys(*records[:2]), route.shards)[1], *records)
+
+    def combine(records: Records) -> Records:
+        records = _added_up(records[1:])
+        return [divided(_keys(*records[:2]), route.shards)[1].view(np.int64), *records]
 
     def merge(packets: pa.Table) -> pa.Table:
-        _, *records = _added_up(received(packets))
+        records = _added_up(received(packets)[1:])
         listed = np.flatnonzero((records[2] >= least_seen) | (records[3] > 1))
         prefixes, suffixes, *counts = (column[listed] for column in records)
         for halves in (prefixes.view(np.uint64), suffixes.view(np.uint64)):
-            numbered = halves < len(numbering.value)
-            halves[numbered] = numbering.value.to_numpy()[halves[numbered]]
+            small = halves < len(numbering.value)
+            halves[small] = numbering.value.to_numpy()[halves[small]]
         return pa.table([_keys(prefixes, suffixes).view(np.int64), prefixes, suffixes, *counts], _COLUMNS)
 
-    sent = route.deliver(texts.mapInArrow(count_blocks, PACKETS), combine=_added_up)
-    return sent.applyInArrow(merge, ", ".join(f"{name} long" for name in _COLUMNS))
+    for wave in range(waves):
+        sent = route.deliver(texts.mapInArrow(partial(count_blocks, wave), PACKETS), combine)
+        yield sent.applyInArrow(merge, ", ".join(f"{name} long" for name in _COLUMNS))
 
 
 def _keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -116,12 +133,11 @@ def _keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 
 def _added_up(records: Records) -> Records:
-    """Records of shard, prefix, suffix and counts, with each n-gram once."""
-    keys = _keys(*records[1:3])
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    firsts = order[runs[:-1]]
-    return [column[firsts] for column in records[:3]] + [sums_between(column[order], runs) for column in records[3:]]
+    """Records of prefix, suffix and counts, with each n-gram once."""
+    keys, order = sorted_hashes(_keys(*records[:2]))
+    runs = run_bounds(keys)
+    firsts, sums = order.take(runs[:-1]), (np.diff(offsets_of(column.take(order)).take(runs)) for column in records[2:])
+    return [records[0].take(firsts), records[1].take(firsts), *sums]
 
 
 def _is_common(rows: DataFrame) -> Column:
