@@ -10,8 +10,12 @@ import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, with_clashing_columns
 from tests.rows import physical_plan, tuples
+from vitaweave.llm import decontamination
+from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.decontamination import SpacedSeeds, contamination, decontaminate, overlaps, short_items
 
+STEM = "which of the following statements is true about"
+
 
 @pytest.fixture(scope="module")
 def benchmark_of(frame):
@@ -44,6 +48,35 @@ def test_overlaps_equal_brute_force(documents, benchmark_of, many_partitions):
     assert 40 < len({row[0] for row in wanted}) < 80
 
 
+def test_crowded_seeds_lose_no_overlap_and_name_the_same_items(documents, benchmark_of):
+    def after_stem(seed: int) -> str:
+        return " ".join([STEM, *random.Random(seed).choices("abcde", k=7)])
+
+    items = [(n, after_stem(n)) for n in range(40)]
+    rows = [(n, f"{prose(n, n % 3)} {exchanged(after_stem(30 + n), range(n % 8, 15, 7)[: n % 3])}") for n in range(90)]
+    wanted = brute_force(rows, items)
+    assert tuples(overlaps(documents(*rows), benchmark_of(*items))) == wanted
+    assert {row[-1] for row in wanted} == {0, 1, 2} and len({row[0] for row in wanted}) < 80
+
+
+def test_a_stem_in_every_item_and_document_pairs_none_of_them(documents, benchmark_of):
+    def question(side: str, number: int) -> tuple[int, str]:
+        return number, " ".join([STEM, *(f"{side}{number}w{at}" for at in range(12))])
+
+    docs = documents(*(question("d", n) for n in range(1, 1000)), question("i", 0))
+    benchmark = benchmark_of(*(question("i", n) for n in range(1000)))
+    compared = tuples(decontamination.candidate_windows(Corpus(docs), benchmark, SpacedSeeds()), "key", "item_id")
+    assert set(compared) == {(0, 0)} and len(compared) < 1000
+
+
+def test_short_items_are_reported_but_drop_documents_only_on_request(documents, benchmark_of):
+    docs = documents((1, f"The {prose(1, 20)}"), (2, f"the {prose(2, 20)}"), (3, prose(3, 20)))
+    benchmark = benchmark_of((1, "The."), (2, prose(2, 7)))
+    assert tuples(contamination(docs, benchmark), "doc_id", "width") == [(1, 1), (2, 7), (3, None)]
+    assert tuples(decontaminate(docs, benchmark), "doc_id") == [(1,), (3,)]
+    assert tuples(decontaminate(docs, benchmark, least_words=1), "doc_id") == [(3,)]
+
+
 def test_any_two_exchanged_words_are_tolerated_but_no_three(documents, benchmark_of):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [(n, exchanged(prose(0, 13), positions)) for n, positions in enumerate(changes)]
@@ -84,7 +117,7 @@ def test_odd_rows(documents, benchmark_of):
 def test_empty_tables(documents, benchmark_of):
     assert tuples(contamination(documents(), benchmark_of((1, prose(1, 20))))) == []
     found = contamination(documents((1, prose(1, 20))), benchmark_of())
-    assert tuples(found) == [(1, False, 0, None, None, None, None)]
+    assert tuples(found) == [(1, False, 0, None, None, None, None, None)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

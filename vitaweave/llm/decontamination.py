@@ -6,12 +6,18 @@ says which words of a stretch are hashed and which are ignored, and however two
 in a window, some mask fits into it so as to miss both. Equal hashes are then verified word by word.
 A shorter item is compared whole: from 7 words on one may be exchanged, and below that none.
 
+A seed that many windows of the benchmark share, as a question stem does, would pair all of them with
+every document that has it. Such a *crowded* seed leads on to finer masks instead, which ignore no more
+words than may be exchanged. There a hit is an overlap, so one window per hash is enough.
+
 Everything here is a built-in expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,6 +30,8 @@ from vitaweave.session import stage
 
 # The benchmark's seeds are broadcast only as a bitmap of at most 2 ** _SLOT_BITS words of 64 bits.
 _SLOT_BITS = 20
+# A seed is crowded if more windows than this have it in the same place.
+CROWD = 8
 
 
 def _hashed(mask: str) -> list[int]:
@@ -67,6 +75,11 @@ class SpacedSeeds:
             masks = ("#" * width,)
         return [(mask, offset) for mask in masks for offset in range(width - len(mask) + 1)]
 
+    def fine_masks(self, width: int) -> list[int]:
+        """Every choice of the words that may be exchanged in a window of so many, with a bit for each word."""
+        choices = (chosen for size in range(self.allowed(width) + 1) for chosen in combinations(range(width), size))
+        return [sum(1 << at for at in chosen) for chosen in choices]
+
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """``doc_id, start, end, item_id, substitutions`` for each window of a document that the benchmark holds.
@@ -81,11 +94,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """``doc_id, contaminated, n_windows, item_id, substitutions, start, end`` for every document.
+    """``doc_id, contaminated, n_windows, item_id, substitutions, start, end, width`` for every document.
 
-    The item is that of the closest of the document's :func:`overlaps`, and the span reaches from the
-    first to the last; these are null for a clean document. Null and empty texts are clean,
-    as is everything against an empty benchmark. See :mod:`vitaweave.llm.corpus` for other odd rows.
+    The item is that of the closest of the document's :func:`overlaps`, the span reaches from the first
+    to the last, and ``width`` counts the words of the widest, so a small one means that only short items
+    were found. These are null for a clean document. Null and empty texts are clean, as is everything
+    against an empty benchmark. See :mod:`vitaweave.llm.corpus` for other odd rows.
     """
     corpus = Corpus(docs)
     found = _verified_windows(corpus, benchmark, seeds).groupBy("key").agg(
@@ -93,6 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         F.min("match").alias("match"),
         F.min("start").alias("start"),
         F.max("match.end").alias("end"),
+        F.max(F.col("match.end") - F.col("start")).alias("width"),
     )
     return corpus.rows.join(found, "key", "left").select(
         "doc_id",
@@ -102,40 +117,82 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         "match.substitutions",
         "start",
         "end",
+        "width",
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns."""
-    corpus = Corpus(docs)
-    return corpus.without(_verified_windows(corpus, benchmark, seeds).select("key").distinct())
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), least_words: int = 7
+) -> DataFrame:
+    """The documents that overlap no benchmark item of ``least_words`` or more, with all their columns.
+
+    A shorter item, such as "Yes.", is mostly a common phrase and would take much of the corpus with
+    it. :func:`contamination` reports those too; pass 1 to drop their documents as well.
+    """
+    corpus, long_enough = Corpus(docs), benchmark.filter(F.size(_word_hashes(whole_text())) >= least_words)
+    return corpus.without(_verified_windows(corpus, long_enough, seeds).select("key").distinct())
 
 
 def short_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """``item_id, n_words`` for the items that are found only unchanged or, having no words, not at all.
 
-    Look through these first: an item that is a common phrase marks every document that uses it.
+    Look through these before letting :func:`decontaminate` drop documents for them.
     """
     sizes = benchmark.select("item_id", F.size(_word_hashes(whole_text())).alias("n_words"))
     return sizes.filter(F.col("n_words") < min(seeds.short_window, seeds.window))
 
 
+def candidate_windows(corpus: Corpus, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``key, start, found, window, item_id``: the words of a document beside a benchmark window that shares a seed.
+
+    A seed of a document gives a bounded number of rows, however many windows have it.
+    """
+    test, crowded = _split_off_crowds(stage(_test_seeds(benchmark, seeds)))
+    masks, crowds = test.agg(F.sort_array(F.collect_set("mask")), F.count_if(F.isnull("window"))).first()
+    hits = lookup_join(_training_seeds(corpus.rows, test, masks or seeds.masks, seeds.window), test, "seed")
+    start = F.col("at") - F.col("offset")
+    found = F.slice("around", F.greatest(start - F.col("around_start"), F.lit(0)) + 1, F.col("width"))
+    within = hits.filter((start >= 0) & (F.size(found) == F.col("width")))
+    placed = within.select("key", start.alias("start"), found.alias("found"), "window", "item_id")
+    if not crowds:
+        return placed
+
+    placed, by_seed = stage(placed), _with_fine_seeds(crowded, "window", seeds).groupBy("seed")
+    fine = stage(by_seed.agg(F.min(F.struct("item_id", "window")).alias("lowest")).select("seed", "lowest.*"))
+    undecided = _with_fine_seeds(placed.filter("window IS NULL").drop("window", "item_id").distinct(), "found", seeds)
+    refined = lookup_join(_likely(undecided, fine), fine, "seed").drop("seed")
+    return placed.filter("window IS NOT NULL").unionByName(refined)
+
+
 def _verified_windows(corpus: Corpus, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """``key, start, match``; a window comes once for each seed that finds it."""
-    test = stage(_test_seeds(benchmark, seeds))
-    hits = lookup_join(_training_seeds(corpus.rows, test, seeds), test, "seed")
-    start, width = F.col("at") - F.col("offset"), F.size("window")
-    found = F.slice("around", F.greatest(start - F.col("around_start"), F.lit(0)) + 1, width)
+    width = F.size("window")
     differing = F.size(F.array_remove(F.zip_with("found", "window", lambda ours, theirs: ours == theirs), True))
-    compared = hits.select("key", "item_id", "window", start.alias("start"), found.alias("found"))
     allowed = F.get(F.lit([seeds.allowed(words) for words in range(seeds.window + 1)]), width)
     match = F.struct(differing.alias("substitutions"), "item_id", (F.col("start") + width).alias("end"))
-    close = (F.col("start") >= 0) & (F.size("found") == width) & (differing <= allowed)
-    return compared.filter(close).select("key", "start", match.alias("match"))
+    close = candidate_windows(corpus, benchmark, seeds).filter(differing <= allowed)
+    return close.select("key", "start", match.alias("match"))
+
+
+def _split_off_crowds(test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The test seeds with each crowd as one row without a ``window``, and the crowds' distinct ``window, item_id``."""
+    place = ["seed", "mask", "offset", "width"]
+    crowds = test.groupBy(*place).count().filter(F.col("count") > CROWD).drop("count")
+    thinned = lookup_join(test, crowds, place, "left_anti").unionByName(crowds, allowMissingColumns=True)
+    return stage(thinned), lookup_join(test, crowds, place, "left_semi").select("window", "item_id").distinct()
+
+
+def _with_fine_seeds(rows: DataFrame, words: str, seeds: SpacedSeeds) -> DataFrame:
+    """A row with a ``seed`` for each way to ignore up to as many of the ``words`` as may be exchanged."""
+    gaps = [seeds.fine_masks(width) for width in range(seeds.window + 1)]
+    gaps_by_width = F.from_json(F.lit(json.dumps(gaps)), "array<array<bigint>>")
+    masked = F.transform(words, lambda word, at: F.when(F.bit_get("gaps", at) == 0, word))
+    each = rows.withColumn("gaps", F.explode(F.get(gaps_by_width, F.size(words))))
+    return each.withColumn("seed", F.xxhash64("gaps", masked)).drop("gaps")
 
 
 def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """``seed, mask, offset, window, item_id`` for each placement in each distinct window of the benchmark."""
+    """``seed, mask, offset, width, window, item_id`` for each placement in each distinct window of the benchmark."""
     items = benchmark.select("item_id", _word_hashes(whole_text()).alias("words"))
     starts = items.select("*", F.explode(_positions(seeds.window)).alias("at"))
     windows = starts.groupBy(F.slice("words", F.col("at") + 1, seeds.window).alias("words"))
@@ -150,23 +207,27 @@ def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         )
         for (mask, at), fitting in widths.items()
     ]
+    described = F.size("words").alias("width"), F.col("words").alias("window"), "item_id"
     distinct = windows.agg(F.min("item_id").alias("item_id"))
-    return distinct.select(F.inline(F.array_compact(F.array(*placed))), F.col("words").alias("window"), "item_id")
+    return distinct.select(F.inline(F.array_compact(F.array(*placed))), *described)
 
 
-def _training_seeds(rows: DataFrame, test: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The documents' seeds that may be test seeds, each with the words around it. The rest never leaves the scan."""
-    slot = F.shiftrightunsigned("seed", 64 - _SLOT_BITS).alias("slot")
-    bit = F.expr("shiftleft(1L, CAST(seed & 63 AS INT))")
-    bitmap = test.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
-    masks = sorted(test.agg(F.collect_set("mask")).first()[0]) or seeds.masks
+def _training_seeds(rows: DataFrame, test: DataFrame, masks: Sequence[str], window: int) -> DataFrame:
+    """The documents' seeds that may be test seeds, each with the words around it."""
     words = rows.select("key", _word_hashes(F.col("text")).alias("words"))
     places = words.select("*", F.explode(_positions(min(map(len, masks)))).alias("at"))
     hashed = places.select("*", F.explode(F.array(*(_seed(mask, F.col("at")) for mask in masks))).alias("seed"))
-    likely = hashed.select("*", slot).join(F.broadcast(bitmap), "slot").filter(F.col("bits").bitwiseAND(bit) != 0)
-    first = F.greatest(F.col("at") - seeds.window, F.lit(0))
-    around = F.slice("words", first + 1, 2 * seeds.window)
-    return likely.select("key", "at", "seed", first.alias("around_start"), around.alias("around"))
+    first = F.greatest(F.col("at") - window, F.lit(0))
+    around = F.slice("words", first + 1, 2 * window)
+    return _likely(hashed, test).select("key", "at", "seed", first.alias("around_start"), around.alias("around"))
+
+
+def _likely(rows: DataFrame, test: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` may be one of the test's. The rest never leave their task."""
+    slot = F.shiftrightunsigned("seed", 64 - _SLOT_BITS).alias("slot")
+    bit = F.expr("shiftleft(1L, CAST(seed & 63 AS INT))")
+    bitmap = F.broadcast(test.groupBy(slot).agg(F.bit_or(bit).alias("bits")))
+    return rows.select("*", slot).join(bitmap, "slot").filter(F.col("bits").bitwiseAND(bit) != 0).drop("slot", "bits")
 
 
 def _word_hashes(text: Column) -> Column:
