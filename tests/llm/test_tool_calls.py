@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
+from tests.llm.json_schemas import broken_keywords, random_schema, random_value
 from tests.rows import physical_plan, tuples
+from vitaweave.llm import queries
 from vitaweave.llm.json_values import parse, violations
 from vitaweave.llm.tool_calls import format_transcripts, link_tool_calls
 
@@ -39,6 +41,27 @@ def test_json_is_parsed_strictly_and_spelled_one_way(evaluate):
     assert evaluate(lambda text: F.to_json(parse(text)), list(spellings)) == list(spellings.values())
 
 
+def test_equal_numbers_have_one_spelling_and_none_is_rounded(evaluate, log):
+    spellings = dict.fromkeys(["100", "100.0", "1e2", "1.00E+2", "10000e-2", "100." + "0" * 50], "100")
+    spellings |= {"-0.0e7": "0", "-25e-3": "-0.025", "0.0125e2": "1.25", "1e37": "1" + "0" * 37, "9" * 38: "9" * 38}
+    spellings |= dict.fromkeys(["1.5e300", "15" + "0" * 299], "1.5E300") | {'["1e2\\"",1e2]': '["1e2\\"",100]'}
+    spellings |= dict.fromkeys(["1234567890" * 4, "1e400", "1e-400", "[1e99999999999]", "0." + "1" * 39])
+    assert evaluate(lambda text: F.to_json(parse(text)), list(spellings)) == list(spellings.values())
+
+    calls, results = [(1, 0, "a", "pick", "1e2"), (1, 0, "b", "pick", "1e400")], [(1, 0, "a"), (1, 0, "b")]
+    linked = link_tool_calls(**log(calls=calls, results=results, tools=[("pick", '{"enum": [100.0]}')]))
+    assert tuples(linked, "call_id", "arguments", "errors") == [("a", "100", []), ("b", '"1e400"', ["lossy_number"])]
+
+
+def test_violations_equal_those_of_a_recursive_validator(evaluate):
+    draw = random.Random(1)
+    cases = [(random_value(draw, 2), random_schema(draw, 3)) for _ in range(1500)]
+    pairs = [[json.dumps(part) for part in case] for case in cases]
+    wanted = [sorted(broken_keywords(*case)) for case in cases]
+    assert evaluate(lambda pair: violations(parse(pair[0]), parse(pair[1])), pairs, "array<string>") == wanted
+    assert 300 < wanted.count([]) < 1200
+
+
 def test_values_are_checked_against_nested_schemas(evaluate):
     path = {"properties": {"points": {"type": "array", "items": POINT, "maxItems": 2}}, "additionalProperties": False}
     cases = [
@@ -54,7 +77,12 @@ def test_values_are_checked_against_nested_schemas(evaluate):
         ({"enum": [1, {"a": 1, "b": 2}]}, {"b": 2, "a": 1}, []),
         ({"enum": [1], "description": "One."}, "1", ["$: enum"]),
         ({"additionalProperties": {"type": "boolean"}}, {"a": False, "b": 0}, ["$.b: type"]),
-        ({"anyOf": []}, 1, ["$: unsupported anyOf"]),
+        ({"anyOf": [POINT, {"type": "null"}]}, None, []),
+        ({"items": {"anyOf": [POINT, {"const": None}]}}, [{"x": 1}, {"x": -1}, None], ["$[1]: anyOf"]),
+        ({"oneOf": [{"type": "integer"}, {"exclusiveMinimum": 0}]}, 1, ["$: oneOf"]),
+        ({"items": {"pattern": "^[a-z]+$"}}, ["ab", "aB", 3], ["$[1]: pattern"]),
+        ({"pattern": "("}, "a", ["$: unsupported pattern"]),
+        ({"$ref": "#"}, 1, ["$: unsupported $ref"]),
     ]
     pairs = [[json.dumps(value), json.dumps(schema)] for schema, value, _ in cases]
     found = evaluate(lambda pair: violations(parse(pair[0]), parse(pair[1])), pairs, "array<string>")
@@ -134,5 +162,13 @@ def test_every_fault_is_reported_and_no_row_is_lost(log):
     assert "ShuffledHashJoin" in physical_plan(linked)
 
 
+def test_the_query_reads_a_folder_of_logs(spark, log, tmp_path):
+    logs = log(messages=[(1, 0, "user", "Hi")], calls=[(1, 1, "a", "plot", "{}")], results=[(1, 1, "a")], tools=[])
+    for name, rows in zip(("conversations", "tool_calls", "tool_results", "tools"), logs.values()):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = tuples(queries.logged_transcripts(spark, str(tmp_path)), "position", "role", "errors")
+    assert found == [(1, "user", []), (2, "assistant", ["unknown_tool"]), (3, "tool", ["unknown_tool"])]
+
+
 def test_empty_tables(log):
     assert tuples(format_transcripts(**log(messages=[], calls=[], results=[], tools=[]))) == []

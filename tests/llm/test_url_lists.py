@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, with_clashing_columns
 from tests.rows import day, physical_plan, tuples
+from vitaweave.llm import queries
 from vitaweave.llm.url_lists import ACTIONS, drop_blocked, judge_captures, validity_intervals
 
 
@@ -78,6 +79,24 @@ def test_odd_captures(captures, history):
     assert tuples(drop_blocked(captures(*rows), lists)) == [(*row, "old", *CLASHING) for row in (rows[-1], *rows[4:8])]
 
 
+def test_spellings_of_one_address_meet_its_entries_and_a_query_narrows_one(spark, captures, history, tmp_path):
+    patterns = ["a.test/bad", "bücher.test", "xn--caf-dma.test/%C3%A9", "a.test/watch?v=bad", "a.test?y=2&x=1"]
+    blocked = [
+        *(f"a.test{path}" for path in ("/%62ad/x", "/ok/../bad/x", "//bad/x", "/./bad", "\\bad", "/../%2e%2E/bad/.")),
+        *("xn--bcher-kva.test", "www.B%C3%9Ccher.test", "café.test/é/"),
+        *("a.test/watch/?t=1&v=b%61d#x", "a.test/?x=1&y=2", "a.test/bad?100%"),
+    ]
+    unlisted = [
+        *(f"a.test{path}" for path in ("/bad/..", "/.bad", "/bad+", "/%zzbad", "/watch?v=good", "/watch?v=badge")),
+        *("a.test/watch", "a.test/watch%3Fv=bad", "a.test/watch/x?v=bad", "a.test?x=1", "é" * 99 + ".test"),
+    ]
+    rows = [(n, f"https://{url}", day(1)) for n, url in enumerate(blocked + unlisted)]
+    captures(*rows).write.parquet(str(tmp_path / "captures.parquet"))
+    history(*(("L", each, "block", day(0)) for each in patterns)).write.parquet(str(tmp_path / "url_lists.parquet"))
+    found = dict(tuples(queries.capture_verdicts(spark, str(tmp_path)), "url", "verdict"))
+    assert found == {url: "block" if n < len(blocked) else "unlisted" for n, url, _ in rows}
+
+
 def test_empty_tables(captures, history):
     assert tuples(judge_captures(captures(), history(("L", "a.test", "block", day(0))))) == []
     assert tuples(judge_captures(captures((1, "a.test", day(0))), history()), "verdict") == [("unlisted",)]

@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The keywords of JSON Schema that are checked, and those that only annotate.
+from vitaweave.llm.json_numbers import has_lossy_number, with_plain_numbers
+
+# The keywords of JSON Schema that combine schemas, all that are checked, and those that only annotate.
+COMBINERS = ("allOf", "anyOf", "oneOf")
 CHECKED = (
-    *("type", "enum", "properties", "required", "additionalProperties", "items"),
-    *("minimum", "maximum", "minLength", "maxLength", "minItems", "maxItems"),
+    *("type", "enum", "const", "pattern", "properties", "required", "additionalProperties", "items", *COMBINERS),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "minLength", "maxLength", "minItems", "maxItems"),
 )
 ANNOTATIONS = ("$schema", "$id", "$comment", "title", "description", "default", "examples", "format")
 
-_NODE = "struct<path:string,value:variant,spelled:string,keywords:map<string,variant>,forbidden:boolean>"
+# A node belongs to the ``branch`` of the nearest alternative above it, and to branch 0 if there is none.
+_NODE = (
+    "struct<id:bigint,branch:bigint,path:string,value:variant,spelled:string,"
+    "keywords:map<string,variant>,forbidden:boolean>"
+)
+# A violation, or a combiner whose verdict waits for those of its ``alternatives``.
+_FINDING = "struct<branch:bigint,message:string,alternatives:array<bigint>>"
 _TYPE_BY_FIRST_SIGN = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def parse(text: Column | str) -> Column:
-    """A variant; null unless the text is exactly one JSON value without repeated keys.
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value without repeated keys.
 
     Spark ignores what follows a value. No such rest fits into both an array and an object.
     """
     wrapped = (F.concat(F.lit(before), text, F.lit(after)) for before, after in (("[", "]"), ('{"":', "}")))
     in_array, in_object = (F.try_parse_json(whole).isNotNull() for whole in wrapped)
-    return F.when(in_array & in_object, F.try_parse_json(text))
+    return in_array & in_object
+
+
+def parse(text: Column) -> Column:
+    """A variant in which equal numbers are spelled alike; null for no JSON, and if a number would be rounded."""
+    return F.when(is_json(text) & ~has_lossy_number(text), F.try_parse_json(with_plain_numbers(text)))
 
 
 def canonical_object(**members: Column) -> Column:
@@ -39,25 +55,38 @@ def sorted_struct(**members: Column) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """Where a value breaks its schema, both variants, as sorted strings such as ``$.limit: maximum``.
 
-    Value and schema are walked together, one level of nesting at a time. A keyword that isn't
-    known is reported as ``unsupported``, so that nothing passes unchecked.
+    Value and schema are walked together, one level of nesting at a time. Combiners are then settled
+    from the innermost on, by how many of their alternatives have no violation. A keyword that isn't
+    known, or a pattern that Java can't read, is reported as ``unsupported``, so that nothing passes unchecked.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _broken_keywords)))
+        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _findings)))
         return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
 
-    nodes = F.array(_node(F.lit("$"), value, schema)).cast(f"array<{_NODE}>")
-    start = F.struct(nodes.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
-    return F.aggregate(levels, start, descend, lambda state: F.array_sort(state["found"]))
+    def settle(broken: Column, finding: Column) -> Column:
+        alternatives, keyword = finding["alternatives"], F.substring_index(finding["message"], " ", -1)
+        met = F.size(F.array_except(alternatives, broken["branch"]))
+        fails = F.when(keyword == "allOf", met < F.size(alternatives)).when(keyword == "oneOf", met != 1)
+        stands = alternatives.isNull() | fails.otherwise(met == 0)
+        return F.when(stands, F.array_append(broken, finding)).otherwise(broken)
+
+    def outermost(state: Column) -> Column:
+        broken = F.aggregate(F.reverse(state["found"]), nothing, settle)
+        return F.sort_array(F.filter(broken, lambda finding: finding["branch"] == 0)["message"])
 
+    nodes = F.array(_node(F.lit(0), F.lit(0), F.lit("$"), value, schema)).cast(f"array<{_NODE}>")
+    nothing = F.array().cast(f"array<{_FINDING}>")
+    depth = F.regexp_count(F.to_json(value), F.lit(r"[{\[]")) + F.regexp_count(F.to_json(schema), F.lit('Of":'))
+    start = F.struct(nodes.alias("nodes"), nothing.alias("found"))
+    return F.aggregate(F.sequence(F.lit(0), depth), start, descend, outermost)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
+
+def _node(node_id: Column, branch: Column, path: Column, value: Column, schema: Column) -> Column:
     """A value with its schema. Spark shares no work inside a lambda, so what is read often is worked out here."""
     keywords = _members(schema)
     forbidden = keywords.isNull() & (F.to_json(schema) == "false")
-    return F.struct(path, value, F.to_json(value), keywords, forbidden).cast(_NODE)
+    return F.struct(node_id, branch, path, value, F.to_json(value), keywords, forbidden).cast(_NODE)
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
@@ -68,24 +97,41 @@ def _members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def _alternatives(node: Column, combiner: str, apply: Callable[[Column, Column], Column]) -> Column:
+    """``apply`` of the id and the schema of each alternative; null if the node lacks the combiner."""
+    schemas = _keyword(node, combiner, "array<variant>")
+    return F.transform(schemas, lambda schema, at: apply(F.xxhash64(node["id"], F.lit(combiner), at), schema))
+
+
 def _children(node: Column) -> Column:
-    """The members or items of a value that its schema has a schema for."""
+    """The members or items of a value that its schema has a schema for, and the value under each alternative."""
+
+    def part(step: Column, value: Column, schema: Column) -> Column:
+        return _node(F.xxhash64(node["id"], step), node["branch"], F.concat(node["path"], step), value, schema)
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_members(_keyword(node, "properties")), entry["key"])
         schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+        return part(F.concat(F.lit("."), entry["key"]), entry["value"], schema)
 
     def item(value: Column, at: Column) -> Column:
-        return _node(F.concat(node["path"], F.lit("["), at.cast("string"), F.lit("]")), value, _keyword(node, "items"))
+        return part(F.concat(F.lit("["), at.cast("string"), F.lit("]")), value, _keyword(node, "items"))
+
+    def alternative(own_id: Column, schema: Column) -> Column:
+        return _node(own_id, own_id, node["path"], node["value"], schema)
 
     members = F.transform(F.map_entries(_members(node["value"])), member)
     items = F.transform(node["value"].try_cast("array<variant>"), item)
-    children = F.when(node["spelled"].startswith("{"), members).when(node["spelled"].startswith("["), items)
-    return F.filter(children.otherwise(F.array()), lambda child: child["keywords"].isNotNull() | child["forbidden"])
+    parts = F.when(node["spelled"].startswith("{"), members).when(node["spelled"].startswith("["), items)
+    children = _joined(parts, *(_alternatives(node, combiner, alternative) for combiner in COMBINERS))
+    return F.filter(children, lambda child: child["keywords"].isNotNull() | child["forbidden"])
+
 
+def _joined(*lists: Column) -> Column:
+    return F.concat(*(F.coalesce(items, F.array()) for items in lists))
 
-def _broken_keywords(node: Column) -> Column:
+
+def _findings(node: Column) -> Column:
     """Each test names its keyword first, so that nothing more is computed where the schema lacks it."""
     value, spelled = node["value"], node["spelled"]
     types = F.map_from_arrays(F.lit(list(_TYPE_BY_FIRST_SIGN)), F.lit(list(_TYPE_BY_FIRST_SIGN.values())))
@@ -93,20 +139,37 @@ def _broken_keywords(node: Column) -> Column:
     number = F.when(kind == "number", spelled.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))
     items = F.array_size(value.try_cast("array<variant>"))
-    allowed = F.split(_keyword(node, "type", "string"), '"')
+    allowed, pattern = F.split(_keyword(node, "type", "string"), '"'), _keyword(node, "pattern", "string")
+    compiled = F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+    # Only a number beyond the decimals is spelled with a positive exponent, and it has no fraction.
+    integer = F.when(spelled.rlike(r"^-?(\d+|\d\.\d+E\d+)$"), "integer").otherwise(kind)
     broken = {
         "not allowed": node["forbidden"],
-        "type": ~F.arrays_overlap(allowed, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
+        "type": ~F.arrays_overlap(allowed, F.array(kind, integer)),
         "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda option: F.to_json(option) == spelled),
+        "const": F.to_json(_keyword(node, "const")) != spelled,
+        "pattern": F.when(compiled.isNotNull() & (kind == "string"), ~F.regexp_like(value.try_cast("string"), pattern)),
+        "unsupported pattern": pattern.isNotNull() & compiled.isNull(),
+        "exclusiveMinimum": _keyword(node, "exclusiveMinimum", "double") >= number,
+        "exclusiveMaximum": _keyword(node, "exclusiveMaximum", "double") <= number,
     }
     for suffix, measure in (("imum", number), ("Length", length), ("Items", items)):
         broken[f"min{suffix}"] = _keyword(node, f"min{suffix}", "double") > measure
         broken[f"max{suffix}"] = _keyword(node, f"max{suffix}", "double") < measure
 
-    def worded(pattern: str, names: Column) -> Column:
-        return F.coalesce(F.transform(names, lambda name: F.format_string(pattern, node["path"], name)), F.array())
+    def finding(wording: str, name: Column, alternatives: Column | None = None) -> Column:
+        message = F.format_string(wording, node["path"], name)
+        return F.struct(node["branch"], message, F.lit(alternatives)).cast(_FINDING)
+
+    def worded(wording: str, names: Column) -> Column:
+        return F.transform(names, lambda name: finding(wording, name))
+
+    def waiting(combiner: str) -> Column:
+        ids = _alternatives(node, combiner, lambda own_id, _: own_id)
+        return F.when(ids.isNotNull(), F.array(finding("%s: %s", F.lit(combiner), ids)))
 
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(value)))
     unknown = F.filter(F.map_keys(node["keywords"]), lambda name: ~name.isin(*CHECKED, *ANNOTATIONS))
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in broken.items())))
-    return F.concat(worded("%s: %s", failed), worded("%s.%s: required", absent), worded("%s: unsupported %s", unknown))
+    certain = worded("%s: %s", failed), worded("%s.%s: required", absent), worded("%s: unsupported %s", unknown)
+    return _joined(*certain, *map(waiting, COMBINERS))

@@ -1,7 +1,7 @@
 """Named queries: each operator with its production settings on the tables in one folder.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``embeddings``. Where an operator returns
-texts, ids or files, its query returns digests of them.
+The tables are ``documents``, ``labels``, ``benchmark`` and ``embeddings``, unless a query names others.
+Where an operator returns texts, ids or files, its query returns digests of them.
 """
 
 from __future__ import annotations
@@ -21,11 +21,25 @@ from vitaweave.llm.near_duplicates import near_duplicate_groups
 from vitaweave.llm.quality import judge_quality
 from vitaweave.llm.substrings import cut_repeats
 from vitaweave.llm.token_shards import TokenShards
+from vitaweave.llm.tool_calls import format_transcripts
 from vitaweave.llm.toxicity import ToxicityModel
+from vitaweave.llm.url_lists import judge_captures
 from vitaweave.session import scratch_folder
 from vitaweave.sources.tables import Tables
 
 
+def logged_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``conversations`` with their ``tool_calls`` and ``tool_results``, in order and checked against ``tools``."""
+    tables = Tables(spark, data_dir)
+    return format_transcripts(*(tables[name] for name in ("conversations", "tool_calls", "tool_results", "tools")))
+
+
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``captures`` with the verdict of the ``url_lists`` as they stood when it was fetched."""
+    tables = Tables(spark, data_dir)
+    return judge_captures(tables["captures"], tables["url_lists"])
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     coded = BpeCodec(spark).round_trip(Tables(spark, data_dir)["documents"])

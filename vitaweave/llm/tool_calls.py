@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.json_values import canonical_object, parse, sorted_struct, violations
+from vitaweave.llm.json_values import canonical_object, is_json, parse, sorted_struct, violations
 from vitaweave.operators.ranking import number_rows
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import stage
@@ -31,14 +31,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     """One row for each call with its result, and for each result that belongs to no call.
 
     The columns are ``conv_id, turn, call_id, has_call, name, arguments, has_result, content, level,
-    errors``. ``arguments`` are canonical JSON; a text that is no JSON becomes a JSON string. ``level``
-    is 0 for a call that waits for no other of its turn, and otherwise one more than the highest it
-    waits for. ``errors`` holds the schema's violations and any of:
+    errors``. ``arguments`` are canonical JSON, in which equal numbers have one spelling; a text that is
+    no JSON, or has a ``lossy_number``, becomes a JSON string. ``level`` is 0 for a call that waits for
+    no other of its turn, and otherwise one more than the highest it waits for. ``errors`` holds the
+    schema's violations and any of:
 
     - ``missing_id``: the conversation or call id is null. ``duplicate_id``: an earlier row, or on a
       tie a lesser one, has this id. Such rows are linked with nothing. A null turn is the last.
     - ``no_call``, ``no_result``, and ``early_result`` for one logged in a turn before its call.
     - ``unknown_tool``, ``invalid_json``, and ``invalid_schema`` for one that is no JSON or not the tool's only one.
+    - ``lossy_number`` for one that neither a decimal of 38 digits nor a double can hold.
     - ``unknown_dependency``, ``later_dependency`` on a call of a later turn, and ``cycle`` for a call
       that waits for itself or for one that does. Its level is null.
     """
@@ -153,15 +155,17 @@ def _peeled(edges: DataFrame) -> DataFrame:
 
 def _with_schema_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """The calls with canonical ``arguments``, and what is wrong with these added to their ``errors``."""
-    spelled = F.to_json(parse("parameters"))
+    spelled = F.to_json(parse(F.col("parameters")))
     only_one = F.when((F.min(spelled) == F.max(spelled)) & (F.count(spelled) == F.count("*")), F.min(spelled))
     schemas = tools.groupBy("name").agg(only_one.alias("schema"), F.lit(True).alias("declared"))
-    parsed = lookup_join(calls, schemas, "name", "left").withColumn("value", parse("arguments"))
+    parsed = lookup_join(calls, schemas, "name", "left").withColumn("value", parse(F.col("arguments")))
     parsed = parsed.withColumn("schema", F.parse_json("schema"))
+    lossy = F.isnull("value") & is_json(F.col("arguments"))
     unusable = _errors(
         unknown_tool=F.isnull("declared"),
         invalid_schema=F.col("declared") & F.isnull("schema"),
-        invalid_json=F.isnull("value"),
+        invalid_json=F.isnull("value") & ~lossy,
+        lossy_number=lossy,
     )
     broken = F.when(F.size(unusable) == 0, violations(F.col("value"), F.col("schema"))).otherwise(unusable)
     arguments = F.to_json(F.coalesce("value", F.col("arguments").cast("variant")))

@@ -2,8 +2,9 @@
 
 ``entries`` is the lists' history: ``list_name``, ``pattern``, ``action`` (``block``, ``allow`` or
 ``remove``), ``effective_at`` and ``expires_at``. A pattern is a host, which covers its subdomains,
-and may go on with a path, which covers everything below it. ``captures`` have a ``url`` and a
-``fetched_at``. Scheme, user, port, query, fragment and the host's case play no part.
+and may go on with a path, which covers everything below it. With a query it covers just that path:
+where the URL has its one parameter among others, or exactly its several in any order. ``captures``
+have a ``url`` and a ``fetched_at``. Both sides are compared in the form of :mod:`vitaweave.llm.urls`.
 
 Everything here is a built-in expression; no Python runs on the executors. Both the intervals and
 the as-of join run over ranges of time, so neither a busy host nor a long history fills one task.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitaweave.llm.urls import url_parts
 from vitaweave.operators.ranking import with_preceding
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import stage
@@ -22,7 +24,6 @@ from vitaweave.session import stage
 ACTIONS = ("remove", "allow", "block")
 
 _ENTRY = ["list_name", "host", "path"]
-_URL = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\\]*@)?(\[[^\]]*+\]|[^/?#:\\\s]*+)[^/?#]*+([^?#]*+)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     changes = entries.select(
         F.coalesce("list_name", F.lit("")).alias("list_name"),
-        *_host_and_path("pattern"),
+        *url_parts("pattern"),
         F.col("effective_at").cast("timestamp").alias("valid_from"),
         F.struct(
             F.array_position(F.lit(list(ACTIONS)), F.col("action")).alias("strength"),
@@ -44,7 +45,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         ).alias("change"),
     )
     usable = changes.filter("host != '' AND valid_from IS NOT NULL AND change.strength > 0")
-    decided = usable.groupBy(*_ENTRY, "valid_from").agg(F.max("change").alias("change"))
+    with_query = usable.withColumn("path", _with_query(F.col("path"), F.col("parameters")))
+    decided = with_query.groupBy(*_ENTRY, "valid_from").agg(F.max("change").alias("change"))
     chained = with_preceding(decided, _ENTRY, [F.desc("valid_from")], maxima={"next": -F.unix_micros("valid_from")})
     valid_to = F.least(F.timestamp_micros(-F.col("next")), "change.expires_at").alias("valid_to")
     intervals = chained.select(*_ENTRY, "change.action", "valid_from", valid_to)
@@ -54,7 +56,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Every capture with its ``verdict``, and ``list_name, pattern, valid_from, valid_to`` of the deciding entry.
 
-    Of the entries active at fetch time, that with the longest host and then the longest path decides.
+    Of the entries active at fetch time, that with the longest host and then the longest path and query decides.
     The verdict is ``block``, ``allow`` or ``unlisted``; ``no_host`` for a null or unreadable URL, and
     ``undated`` for a null time. Repeated captures stay. Other columns stay too, unless they have one
     of these five names.
@@ -72,7 +74,7 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _judged(captures: DataFrame, entries: DataFrame) -> DataFrame:
     fetched_at = F.col("fetched_at").cast("timestamp").alias("at")
-    rows = captures.select(F.struct("*").alias("row"), F.struct(*_host_and_path("url"), fetched_at).alias("visit"))
+    rows = captures.select(F.struct("*").alias("row"), F.struct(*url_parts("url"), fetched_at).alias("visit"))
     visits = rows.filter("visit.host != '' AND visit.at IS NOT NULL").select("visit").distinct()
     active = _active_entries(visits, stage(validity_intervals(entries)))
     precedence = F.length("host"), F.length("path"), F.col("action") == "block", "list_name"
@@ -91,10 +93,14 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     labels, segments = F.size(F.split("host", r"\.")), F.size(F.split("path", "/"))
     most_labels, most_segments = intervals.agg(F.max(labels), F.max(segments)).first()
+    path, parameters = F.col("path"), F.col("parameters")
+    queries = F.array_append(F.transform(parameters, lambda parameter: F.array(parameter)), parameters)
+    above = _parts("path", "/", 1, F.least(segments, F.lit(most_segments or 1)))
     probes = (
         visits.select("visit", "visit.*")
         .withColumn("host", F.explode(_parts("host", ".", -1, F.least(labels, F.lit(most_labels or 1)))))
-        .withColumn("path", F.explode(_parts("path", "/", 1, F.least(segments, F.lit(most_segments or 1)))))
+        .withColumn("path", F.explode(F.array_union(above, F.transform(queries, lambda own: _with_query(path, own)))))
+        .drop("parameters")
     )
     listed = lookup_join(probes, intervals.select(*_ENTRY).distinct(), ["host", "path"])
     interval = F.struct("valid_from", "valid_to", "action").alias("interval")
@@ -112,6 +118,5 @@ def _parts(name: str, separator: str, side: int, most: Column) -> Column:
     )
 
 
-def _host_and_path(url: str) -> list[Column]:
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
-    return [F.btrim(F.lower(host), F.lit(".")).alias("host"), F.rtrim(path, F.lit("/ \t\r\n")).alias("path")]
+def _with_query(path: Column, parameters: Column) -> Column:
+    return F.concat_ws("?", path, F.when(F.size(parameters) > 0, F.array_join(parameters, "&")))
