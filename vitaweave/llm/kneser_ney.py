@@ -53,9 +53,11 @@ def log_perplexities(corpus: Corpus, order: int = ORDER, shard_bytes: int = TEXT
     """
     if order < 2:
         raise ValueError(f"The order must be at least 2, not {order}.")
-    with staging(corpus.spark) as keep:
-        texts = with_copies_marked(corpus, order, shard_bytes, keep)
-        surprises, places = _surprises(count_grams(texts, order, corpus.shards(shard_bytes), keep), keep)
+    with staging(corpus.spark) as keep_values:
+        with staging(corpus.spark) as keep:
+            texts = with_copies_marked(corpus, order, shard_bytes, keep)
+            surprises, places = _surprises(count_grams(texts, order, corpus.shards(shard_bytes), keep), keep)
+            surprises = keep_values(surprises)
         model = HashValues(corpus, partial(gram_keys, order), surprises, order * places, shard_bytes)
     sums = model.sum_per_document(lambda keys, steps: [steps, np.ones(len(keys), np.int8)], ["steps", "keys"], _WAVES)
     return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / order - 1)).alias("log_perplexity"))
@@ -76,7 +78,7 @@ def _surprises(grams: list[Grams], keep: Callable[[DataFrame], DataFrame]) -> tu
     taken = [discounts([own.rare[0] + words.tokens - own.tokens, *own.rare[1:]]).tolist() for own in facts]
     scored = [_scored(_with_empty_context(levels[0], words, taken[0]), *taken[:2])]
     for at in range(1, len(levels)):
-        placed = _with_halves(levels[at], scored[-1], grams[at - 1].is_common)
+        placed = _with_halves(levels[at], scored[-1].filter("seen > 1"), grams[at - 1].is_common)
         longest = at == len(levels) - 1
         scored.append(_scored(placed, taken[at], taken[at]) if longest else keep(_scored(placed, *taken[at : at + 2])))
     return reduce(DataFrame.union, (level.select("key", "value", "seen") for level in scored)), words.places

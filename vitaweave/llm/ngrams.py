@@ -37,7 +37,7 @@ class Grams:
     """The n-grams of one length, as ``rows`` of ``key, prefix, suffix, seen, count, followed``.
 
     An n-gram is ``seen`` at so many places. Of these, ``count`` are tokens outside copied passages,
-    and ``followed`` stand before such a token.
+    and ``followed`` stand before such a token. Single words have no prefix and no suffix.
     """
 
     rows: DataFrame
@@ -125,7 +125,8 @@ def _waves(texts: DataFrame, length: int, common: np.ndarray, least_seen: int, s
 
     for wave in range(waves):
         sent = route.deliver(texts.mapInArrow(partial(count_blocks, wave), PACKETS), combine)
-        yield sent.applyInArrow(merge, ", ".join(f"{name} long" for name in _COLUMNS))
+        merged = sent.applyInArrow(merge, ", ".join(f"{name} long" for name in _COLUMNS))
+        yield merged if length > 1 else merged.drop("prefix", "suffix")
 
 
 def _keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
