@@ -98,6 +98,22 @@ def test_a_word_seen_once_bears_on_the_models(tables, store):
     assert tuples(store.read("unreadable_cvs"), "cv_id") == [(3,)]
 
 
+def test_without_slots_all_terms_are_told_apart(tables, store):
+    titles = ["baker oven", "baker dough", "welder steel", "welder torch"]
+    listed = [{"row_pos": at, "title": title} for at, title in enumerate(titles)]
+    inputs = tables(job_postings=listed, cv_files=[upload(1, "oven")])
+    crowded, exact = (learning.match_by_meaning(inputs, store, k=2, dimensions=2, slots=slots) for slots in (1, None))
+    assert tuples(crowded, "row_pos") == [(2,), (3,)] and tuples(exact, "row_pos") == [(0,), (1,)]
+    assert learning.learn_topics(inputs, store, topic_count=2, slots=None).count() == 8
+    assert all(set(terms) == set(" ".join(titles).split()) for _, terms in tuples(store.read("topic_terms")))
+
+
+def test_postings_without_terms_have_no_topics(tables, store):
+    assert tuples(learning.learn_topics(tables(job_postings=[{"row_pos": 7}]), store)) == []
+    assert tuples(store.read("topic_terms")) == []
+    assert tuples(store.read("postings_without_topics"), "row_pos") == [(7,)]
+
+
 def test_routing_agrees_with_where_cvs_apply(trained, oracle):
     routes = trained(learning.route_cvs)[0].dropna().set_index("cv_id")
     applied = {row["cv_id"]: row["applied_category"] for row in oracle.rows("applied_categories")}

@@ -119,14 +119,21 @@ def cluster_postings(
     return store.write_all(posting_clusters=members, cluster_centres=described)["posting_clusters"]
 
 
-def learn_topics(tables: Tables, store: Store, topic_count: int = topics.TOPIC_COUNT, seed: int = SEED) -> DataFrame:
+def learn_topics(
+    tables: Tables,
+    store: Store,
+    topic_count: int = topics.TOPIC_COUNT,
+    seed: int = SEED,
+    slots: int | None = TOKEN_SLOTS,
+) -> DataFrame:
     """Find the postings' themes.
 
     Writes ``topic_mixes``, ``topic_model``, ``topic_terms`` and, with the reason, ``postings_without_topics``.
+    Terms are hashed into ``slots``. With 0 or None each has its own, and the model grows with the vocabulary.
     """
     tables.require("job_postings", "word_lists")
     bags = materialize(topics.bags_of_words(tables["job_postings"], tables.word_list("stop")))
-    model = _reloaded(store, "topic_model", topics.fit_topics(bags, topic_count, seed))
+    model = _reloaded(store, "topic_model", topics.fit_topics(bags, topic_count, seed, slots))
     wordless = tables["job_postings"].join(bags, "row_pos", "left_anti")
     return store.write_all(
         topic_mixes=topics.topic_mixes(model, bags),
@@ -136,18 +143,24 @@ def learn_topics(tables: Tables, store: Store, topic_count: int = topics.TOPIC_C
 
 
 def match_by_meaning(
-    tables: Tables, store: Store, k: int = SHORTLIST_LENGTH, dimensions: int = latent.DIMENSIONS
+    tables: Tables,
+    store: Store,
+    k: int = SHORTLIST_LENGTH,
+    dimensions: int = latent.DIMENSIONS,
+    slots: int | None = TOKEN_SLOTS,
 ) -> DataFrame:
     """Find each CV's ``k`` best postings in a space learned from them.
 
     Writes ``latent_shortlists``, ``latent_vocabulary``, ``meaning_space`` and ``unreadable_cvs``. A CV
-    that shares no term with any posting scores 0 with all of them.
+    that shares no term with any posting scores 0 with all of them. Terms are hashed into ``slots``.
+    With 0 or None each has its own, and the space grows with the vocabulary.
     """
     tables, postings = with_texts(tables), tables["job_postings"]
-    model = TfidfModel.fit_hashed(posting_documents(postings), "row_pos", tables.word_list("stop"), TOKEN_SLOTS)
-    queries, items = packed_sides(tables, replace(model, vocabulary=store.write("latent_vocabulary", model.vocabulary)))
-    fitted = latent.fit_meaning_space(items, dimensions=dimensions)
+    model = TfidfModel.fit_all(posting_documents(postings), "row_pos", tables.word_list("stop"), slots)
+    vocabulary = store.write("latent_vocabulary", model.vocabulary)
+    (queries, items), width = packed_sides(tables, replace(model, vocabulary=vocabulary)), slots or vocabulary.count()
+    fitted = latent.fit_meaning_space(items, width, dimensions)
     space = store.write_all(meaning_space=fitted, unreadable_cvs=problem_files(tables["cv_texts"]))["meaning_space"]
-    projected = materialize_all(latent.project(queries, space), latent.project(items, space))
+    projected = materialize_all(latent.project(queries, space, width), latent.project(items, space, width))
     matches = matching.with_posting_details(matching.nearest_postings(*projected, k), postings, "job_id", "title")
     return store.write("latent_shortlists", matches)

@@ -2,8 +2,8 @@
 
 Terms that postings use together get similar directions, so a CV that says "Kotlin" comes close to
 a posting that says "Java". Every term of the postings takes part, however rare, hashed into a fixed
-number of slots. The space is found by subspace iteration (Halko, Martinsson and Tropp, 2011), which
-never forms the term-by-term matrix.
+number of slots or with one of its own. The space is found by subspace iteration (Halko, Martinsson
+and Tropp, 2011), which never forms the term-by-term matrix.
 """
 
 from __future__ import annotations

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.learning.common import SEED, token_hasher
+from vitaweave.learning.common import SEED, TOKEN_SLOTS, token_hasher
 from vitaweave.operators.tfidf import count_terms, posting_documents
 
 TOPIC_COUNT = 8
@@ -22,17 +23,25 @@ def bags_of_words(postings: DataFrame, stop_words: DataFrame) -> DataFrame:
     return counts.groupBy("row_pos").agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
 
 
-def fit_topics(bags: DataFrame, topics: int = TOPIC_COUNT, seed: int = SEED) -> PipelineModel:
-    """A pipeline from ``tokens`` to a topic mix. Each update draws as many postings as there are, at any size."""
+def fit_topics(
+    bags: DataFrame, topics: int = TOPIC_COUNT, seed: int = SEED, slots: int | None = TOKEN_SLOTS
+) -> PipelineModel | None:
+    """A pipeline from ``tokens`` to a topic mix, or None without any bag. Without ``slots``, each term has its own.
+
+    Each update draws as many postings as there are, at any size.
+    """
     if bags.isEmpty():
-        raise ValueError("No posting has a term to learn topics from")
+        return None
+    exact = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1)
     # Most slots hold no term. So each gets only a slight prior, and the first update replaces the random start.
     schedule = {"maxIter": _UPDATES, "subsamplingRate": 1.0, "learningOffset": 1e-6, "topicConcentration": 0.005}
-    return Pipeline(stages=[token_hasher(), LDA(k=topics, seed=seed, **schedule)]).fit(bags)
+    return Pipeline(stages=[token_hasher(slots) if slots else exact, LDA(k=topics, seed=seed, **schedule)]).fit(bags)
 
 
-def main_terms(model: PipelineModel, bags: DataFrame, count: int = 8) -> DataFrame:
+def main_terms(model: PipelineModel | None, bags: DataFrame, count: int = 8) -> DataFrame:
     """``topic_id, main_terms``, weightiest first. Where terms share a slot, the commonest names it."""
+    if model is None:
+        return bags.limit(0).selectExpr("0 AS topic_id", "tokens AS main_terms")
     hasher, lda = model.stages
     terms = bags.select(F.explode("tokens").alias("term")).groupBy("term").count().withColumn("tokens", F.array("term"))
     slots = hasher.transform(terms).groupBy(F.unwrap_udt("features")["indices"][0].alias("slot"))
@@ -42,7 +51,9 @@ def main_terms(model: PipelineModel, bags: DataFrame, count: int = 8) -> DataFra
     return weightiest.join(names, "slot").groupBy("topic_id").agg(in_order.alias("main_terms"))
 
 
-def topic_mixes(model: PipelineModel, bags: DataFrame) -> DataFrame:
+def topic_mixes(model: PipelineModel | None, bags: DataFrame) -> DataFrame:
     """``row_pos, topic_id, share``. A posting's shares sum to 1."""
+    if model is None:
+        return bags.limit(0).selectExpr("row_pos", "0 AS topic_id", "0D AS share")
     shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
     return model.transform(bags).select("row_pos", shares)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.functions.text import join_fields, tally, terms
-from vitaweave.operators.ranking import top_rows
+from vitaweave.operators.ranking import number_rows, top_rows
 from vitaweave.sources.schemas import require_columns
 
 MATCH_FIELDS = ("title", "description", "required_skills")
@@ -87,12 +87,16 @@ class TfidfModel:
         return cls(common.select("term", "term_rank", "total", "postings", idf.alias("idf")), stop_words)
 
     @classmethod
-    def fit_hashed(cls, documents: DataFrame, key: str, stop_words: DataFrame, slots: int) -> TfidfModel:
-        """Keep every term of ``documents``, with a hash from 1 to ``slots`` in place of its rank."""
-        slot = (F.pmod(F.xxhash64("term"), F.lit(slots)) + 1).cast("int").alias("term_rank")
+    def fit_all(cls, documents: DataFrame, key: str, stop_words: DataFrame, slots: int | None) -> TfidfModel:
+        """Keep every term. Its rank is a hash from 1 to ``slots``, or without slots a number of its own."""
         idf = smooth_idf(documents.select(F.count("*")).scalar(), F.col("postings")).alias("idf")
         statistics = term_statistics(count_terms(documents, key, stop_words))
-        return cls(statistics.select("term", slot, "total", "postings", idf), stop_words, all_terms=True)
+        if slots:
+            placed = statistics.withColumn("term_rank", F.pmod(F.xxhash64("term"), F.lit(slots)) + 1)
+        else:
+            placed = number_rows(statistics.withColumn("all", F.lit(0)), ["all"], ["term"], "term_rank")
+        vocabulary = placed.select("term", F.col("term_rank").cast("int"), "total", "postings", idf)
+        return cls(vocabulary, stop_words, all_terms=True)
 
     def packed(self, documents: DataFrame, key: str) -> DataFrame:
         """``key, terms, weights`` for every document: its unit vector, with terms given by ascending rank."""
