@@ -19,6 +19,7 @@ from vitaweave.learning.sequences import OUTSIDE, TAGS, likeliest_tags
 from vitaweave.learning.tokens import token_rows
 from vitaweave.operators.skills import known_skills
 from vitaweave.plans.texts import detected_skills, with_texts
+from vitaweave.queries.learning import cv_model_tagging
 from vitaweave.sources.schemas import check_table
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -106,6 +107,13 @@ def test_tagger_beats_the_pattern_finds_new_names_and_excuses_no_typo(learned, n
     check_table(store.read("cv_terms"), "cv_terms")
 
 
+def test_models_from_another_folder_tag_and_parse_as_they_did_in_training(spark, data_root, learned):
+    profiles = cv_model_tagging(spark, str(data_root / "sf0.01"))
+    terms = {cv_id: found for cv_id, _, found in learned["tagger"][0]}
+    wanted = [(cv_id, titles or None, terms.get(cv_id, [])) for cv_id, _, titles, *_ in learned["parser"][0]]
+    assert tuples(profiles, "cv_id", "designation", "terms") == wanted
+
+
 def test_edits_are_named_by_what_was_meant_and_typed(frame):
     wanted = {"teeam": ("", "e", "doubled"), "texam": ("", "x", "added"), "tam": ("e", "", "dropped")}
     wanted |= {"téam": ("e", "é", "replaced"), "taem": ("ea", "ae", "swapped"), "xeax": ("team", "xeax", "two slips")}

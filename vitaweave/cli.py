@@ -50,6 +50,7 @@ OPTIONS = {
     "rebuild": {"action": argparse.BooleanOptionalAction, "help": "replace an index of other postings"},
     "hold_out": {"action": "store_true", "help": "hide every fifth application, and report how many are found"},
     "slots": {"type": int, "help": "number of features that tokens are hashed into"},
+    "models": {"metavar": "DIR", "help": "folder that holds the trained models"},
     "least_precision": {"type": float, "help": "share of CVs in which a rule must have been right"},
     "weights": {"type": _weights, "metavar": "S,L,P", "help": "shares of structure, language and presentation"},
     "vocabulary_size": {"type": int, "help": "number of terms to keep"},
@@ -84,9 +85,10 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "vectorize-postings": (matching.vectorize_postings, ()),
     "vectorize-cvs": (matching.vectorize_cvs, ()),
     "match-shared": (matching.match_with_shared_model, ("k",)),
-    "match-latent": (learning.match_by_meaning, ("k",)),
+    "match-latent": (learning.match_by_meaning, ("k", "slots")),
     "review": (quality.review_cvs, ("weights",)),
     "proofread": (quality.proofread_cvs, LanguageSettings),
+    "check-grammar": (quality.check_grammar, ()),
     "structure": (quality.score_structure, ()),
     "language": (quality.score_language, LanguageSettings),
     "language-report": (quality.report_language_errors, LanguageSettings),
@@ -104,11 +106,12 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "learn-levels": (learning.learn_levels, ()),
     "learn-salaries": (learning.learn_salaries, ()),
     "learn-shortlisting": (learning.learn_shortlisting, ()),
-    "learn-topics": (learning.learn_topics, ()),
+    "learn-topics": (learning.learn_topics, ("slots",)),
     "learn-parser": (reading.learn_parser, ("slots",)),
-    "parse": (reading.apply_parser, ()),
+    "parse": (reading.apply_parser, ("models",)),
     "learn-tagger": (reading.learn_tagger, ("slots",)),
-    "tag": (reading.apply_tagger, ()),
+    "tag": (reading.apply_tagger, ("models",)),
+    "tag-and-parse": (reading.tag_and_parse, ("models",)),
     "learn-lexicon": (reading.learn_lexicon, ()),
     "learn-corrections": (reading.learn_corrections, ()),
     "learn-grammar": (reading.learn_grammar, ("least_precision",)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitaweave.operators import language, presentation, proofing, quality, structure
 from vitaweave.operators.extraction import problem_files
@@ -22,6 +23,7 @@ from vitaweave.plans.quality import (
 )
 from vitaweave.plans.texts import cv_texts, for_uploads
 from vitaweave.session import materialize
+from vitaweave.sources.defaults import with_phrase_rules
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import PDF_TABLES, TOOL_TABLES, Tables
 
@@ -97,6 +99,19 @@ def review_cvs(tables: Tables, store: Store, weights: Weights = Weights()) -> Da
     return store.write("cv_reviews", reviews.select("cv_id", "missing_sections", *scores, "spelling"))
 
 
+def check_grammar(tables: Tables, store: Store) -> DataFrame:
+    """Check every CV in its detected language, as an outside grammar checker would.
+
+    The checker is what the inputs hold: lexicons, ``phrase_rules`` or else the starter ones, and any
+    learned rules and corrections, besides the built-in patterns. Writes ``cv_issues``, with ranked
+    replacements, and ``unchecked_spelling``.
+    """
+    plan = TextOnlyQualityPlan(with_phrase_rules(tables.require("word_lists")), lambda _, rows: materialize(rows))
+    issues = plan.issues()
+    corrected = proofing.with_corrections(issues, plan.suggestions(issues.withColumn("term", F.lower("context"))))
+    return store.write_all(cv_issues=corrected, unchecked_spelling=plan.unchecked_spelling)["cv_issues"]
+
+
 def proofread_cvs(tables: Tables, store: Store, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
     """Proofread CVs with the built-in checker, and suggest corrections.
 

@@ -186,9 +186,10 @@ def misspelt_words(errors: DataFrame, languages: DataFrame) -> DataFrame:
 def with_corrections(errors: DataFrame, suggestions: DataFrame) -> DataFrame:
     """The errors, with the ranked ``suggestions`` for each misspelt word's place as its ``replacements``."""
     in_order = F.sort_array(F.collect_list(F.struct("suggestion_rank", "suggestion")))["suggestion"]
-    per_place = suggestions.groupBy("cv_id", "error_offset").agg(in_order.alias("replacements"))
+    per_place = suggestions.groupBy("cv_id", "error_offset").agg(in_order.alias("ranked"))
     ruled = per_place.withColumn("rule_id", F.lit(SPELLING_RULE))
-    return errors.drop("replacements").join(ruled, ["cv_id", "error_offset", "rule_id"], "left").select(*errors.columns)
+    joined = errors.join(ruled, ["cv_id", "error_offset", "rule_id"], "left")
+    return joined.withColumn("replacements", F.coalesce("ranked", "replacements")).select(*errors.columns)
 
 
 def spelling_findings(misspelt: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from vitaweave.learning.grammar import apply_rules, described_windows
 from vitaweave.operators import fields, language, names, presentation, proofing, quality, skills, structure
 from vitaweave.operators.extraction import decoded_pdfs, intact, readable
 from vitaweave.operators.language import LanguageSettings
+from vitaweave.operators.phrase_rules import phrase_issues
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
 from vitaweave.operators.skew import lookup_join
@@ -119,7 +120,13 @@ class TextOnlyQualityPlan(QualityPlan):
             learned = apply_rules(described_windows(self.clean), self.tables["grammar_rules"])
             slips = built_in.unionByName(learned.join(built_in, ["cv_id", "error_offset"], "left_anti"))
         misspelt = proofing.spelling_findings(proofing.spelling_issues(self.clean, self.languages))
-        return self._keep("cv_issues", proofing.as_issue_table(misspelt.unionByName(slips)))
+        findings = misspelt.unionByName(slips)
+        if "phrase_rules" in self.tables:
+            # These come with replacements, so they stand in for any other finding at their place.
+            own = materialize(phrase_issues(self.clean, self.languages, self.tables["phrase_rules"]))
+            others = findings.join(own, ["cv_id", "error_offset"], "left_anti")
+            findings = own.unionByName(others, allowMissingColumns=True)
+        return self._keep("cv_issues", proofing.as_issue_table(findings))
 
     def suggestions(self, errors: DataFrame) -> DataFrame:
         """Corrections for each spelling error, ranked by a learned model if the inputs have one, else by distance."""

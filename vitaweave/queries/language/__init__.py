@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.functions import text
-from vitaweave.jobs.quality import proofread_cvs, report_language_errors, score_language
+from vitaweave.jobs.quality import check_grammar, proofread_cvs, report_language_errors, score_language
 from vitaweave.operators import language, names, proofing
 from vitaweave.operators.extraction import intact
+from vitaweave.operators.phrase_rules import phrase_issues
 from vitaweave.operators.skills import per_skill
 from vitaweave.plans.quality import QualityPlan, lexicons, misspellings
 from vitaweave.plans.texts import cv_texts
 from vitaweave.session import materialize
+from vitaweave.sources.defaults import with_phrase_rules
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -122,3 +124,15 @@ def rule_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grammar and typography slips that the built-in rules find."""
     slips = proofing.rule_issues(_clean(Tables(spark, data_dir)))
     return slips.select("cv_id", "rule_id", "error_offset", "error_length", "snippet", "issue_type")
+
+
+def phrase_rule_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrong phrases that a table of rules finds in each CV's own language, with their replacements."""
+    tables = with_phrase_rules(Tables(spark, data_dir))
+    clean = materialize(_clean(tables))
+    return phrase_issues(clean, proofing.detect_languages(clean, lexicons(tables)), tables["phrase_rules"])
+
+
+def grammar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored findings on spelling, grammar and typography in all CVs, in the shape of ``cv_issues``."""
+    return check_grammar(Tables(spark, data_dir), Store.scratch(spark))

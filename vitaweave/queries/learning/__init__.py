@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs import applications, learning, reading
 from vitaweave.learning.common import cv_split
+from vitaweave.plans.texts import with_texts
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 
@@ -70,6 +71,13 @@ def name_tagger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading.learn_tagger(Tables(spark, data_dir), Store.scratch(spark))
 
 
+def cv_model_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CV's fields and names, by a parser and a tagger that are trained into a model folder and run from there."""
+    tables, models = with_texts(Tables(spark, data_dir)), Store.scratch(spark)
+    reading.train_readers(tables, models)
+    return reading.tag_and_parse(tables, Store.scratch(spark), models.folder)
+
+
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the CVs, and whether the texts alone show it to be spelled correctly."""
     return reading.learn_lexicon(Tables(spark, data_dir), Store.scratch(spark)).drop("meant")

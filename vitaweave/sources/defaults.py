@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
+from vitaweave.sources.schemas import PHRASE_RULES
 from vitaweave.sources.tables import Tables
 
 WORD_LISTS = {
@@ -50,6 +51,33 @@ ADVICE = {
     },
 }
 
+# By language, rule and message: the wrong phrase, the right one, and how the next word must start.
+WRONG_PHRASES = {
+    ("en", "ARTICLE_FORM", "Write 'an' before a vowel sound, and 'a' before any other."): (
+        ("a", "an", "(?!eu|one)[aeio]"),
+        ("an", "a", "[bcdgjkpqtvwyz]|[flmnrs][aeiou].."),
+    ),
+    ("en", "PREPOSITION", "This word takes another preposition."): (
+        ("responsible of", "responsible for", None),
+        ("in charge for", "in charge of", None),
+        ("participated to", "participated in", None),
+    ),
+    ("en", "MASS_NOUN", "This noun has no plural."): (
+        ("informations", "information", None),
+        ("softwares", "software", None),
+        ("equipments", "equipment", None),
+    ),
+    ("fr", "ELISION", "This word is shortened before a vowel."): (
+        ("de", "d'", "[aeiouéè]"),
+        ("le", "l'", "[aeiouéè]"),
+        ("la", "l'", "[aeiouéè]"),
+    ),
+    ("fr", "CONTRACTION", "The preposition and the article merge."): (
+        ("à les", "aux", None),
+        ("de des", "de", None),
+    ),
+}
+
 
 def default_word_lists(spark: SparkSession) -> DataFrame:
     """Spark's English stop words, with common headings and degrees. There are no lexicons, so no spelling checks."""
@@ -68,6 +96,22 @@ def default_advice(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows), "dimension string, score int, text string")
 
 
+def default_phrase_rules(spark: SparkSession) -> DataFrame:
+    """Some slips that are common in English and French CVs."""
+    rows = [
+        dict(lang=lang, rule_id=rule_id, issue_type="grammar", message=message)
+        | dict(phrase=wrong, replacements=[right], followed_by=followed_by)
+        for (lang, rule_id, message), phrases in WRONG_PHRASES.items()
+        for wrong, right, followed_by in phrases
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), PHRASE_RULES)
+
+
+def with_phrase_rules(tables: Tables) -> Tables:
+    """The inputs with the starter ``phrase_rules``, unless they have their own."""
+    return tables if "phrase_rules" in tables else tables.with_tables(phrase_rules=default_phrase_rules(tables.spark))
+
+
 def with_defaults(tables: Tables) -> Tables:
     """The inputs with a starter table in place of each settings table that they lack."""
     starters = {"word_lists": default_word_lists, "advice": default_advice}

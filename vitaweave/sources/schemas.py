@@ -91,6 +91,11 @@ TABLES: dict[str, dict[str, str]] = {
     "word_lists": {"list_name": "string", "entry": "string"},
     "advice": {"dimension": "string", "score": "int", "text": "string"},
 }
+# The optional settings table of :mod:`vitaweave.operators.phrase_rules`.
+PHRASE_RULES = (
+    "lang string, rule_id string, issue_type string, message string,"
+    " phrase string, replacements array<string>, followed_by string"
+)
 
 
 def ddl(columns: Mapping[str, str], without: Iterable[str] = ()) -> str:
