@@ -1,7 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)``, where the folder holds the tables ``documents``,
-``labels`` and ``benchmark``. All but the last return the columns of ``documents``. To run them:
+``labels`` and ``benchmark``. All but the last return the columns of ``documents``, with any extra ones.
+Every stage reads texts whole however long they are, takes each row as a document of its own whatever
+its id, and turns an empty table into an empty one. To run them:
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -23,28 +25,44 @@ from vitaweave.sources.tables import Tables
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learned from the folder's labelled documents."""
+    """Drop what a classifier rejects that learned from the folder's labelled documents.
+
+    Null and empty texts stay, repeated rows share their fate, and a score of exactly a half is rejected.
+    """
     tables = Tables(spark, data_dir)
     return ToxicityModel.fit(tables["documents"], tables["labels"]).drop_toxic(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Texts without words all stay. Of repeated rows one stays, and null ids come last.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occur earlier, and drop documents of which nothing is left."""
+    """Cut out passages of 20 words or more that occur earlier, and drop documents of which nothing is left.
+
+    Null, empty and shorter texts stay, also as repeated rows. Of a longer repeated row one stays, and
+    between equal ids a hash of the text decides which is the earlier.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of a benchmark item of seven words or more.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontaminate(docs, Tables(spark, data_dir)["benchmark"])
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens``, and in ``lossless`` whether the ids decode to the very text."""
+    """``doc_id, ids, n_tokens``, and in ``lossless`` whether the ids decode to the very text.
+
+    Null and empty texts have no ids, and repeated rows all stay. Other columns go.
+    """
     return BpeCodec(spark).encode(docs, verify=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
