@@ -23,14 +23,14 @@ from vitaweave.sources.tables import Tables
 def match_cvs(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """Find each CV's ``k`` best postings under its own model.
 
-    Writes ``shortlists``, ``unreadable_cvs`` and ``shortlist_origin``, a fingerprint of the postings.
+    Writes ``shortlists``, ``unreadable_cvs`` and ``shortlist_origin``, with ``k`` and a fingerprint of the postings.
     """
     check_k(k)
     require_columns(tables["job_postings"], ["row_pos", "job_id", *MATCH_FIELDS], "job_postings")
     plan = MatchPlan(tables)
     writing = partial(store.write_all, shortlists=lambda: plan.shortlists(k), unreadable_cvs=problem_files(plan.texts))
     stored, made_from = concurrently(tables.spark, writing, partial(catalog_digest, tables))
-    store.write("shortlist_origin", one_row(tables.spark, made_from=made_from))
+    store.write("shortlist_origin", one_row(tables.spark, k=k, made_from=made_from))
     return stored["shortlists"]
 
 
@@ -47,10 +47,10 @@ def report_matches(
     return store.write_all(match_report=report, unreadable_cvs=problem_files(plan.texts))["match_report"]
 
 
-def explain_shortlists(tables: Tables, store: Store, k: int = SHORTLIST_LENGTH) -> DataFrame:
+def explain_shortlists(tables: Tables, store: Store, k: int | None = None) -> DataFrame:
     """Explain the stored ``shortlists`` of a match run, searching only for CVs that lack ``k`` places.
 
-    Writes ``match_terms``, ``match_skills`` and ``skill_gaps``.
+    ``k`` is by default that of the run. Writes ``match_terms``, ``match_skills`` and ``skill_gaps``.
     """
     plan = MatchPlan(with_texts(tables.require("shortlists")))
     matches = materialize(plan.known_shortlists(k))

@@ -252,7 +252,7 @@ def compare_pairs(pairs: DataFrame, models: DataFrame, postings: DataFrame) -> D
         return F.struct(
             F.element_at("spellings", at).alias("term"),
             F.element_at("counts", at).alias("cv_count"),
-            F.element_at("job_counts", F.array_position("job_terms", term).cast("int")).alias("job_count"),
+            F.element_at("job_counts", F.array_position("job_terms", term).cast("int")).cast("long").alias("job_count"),
             F.element_at("idfs", at).alias("idf"),
             F.element_at("base_idfs", at).alias("base_idf"),
         )

@@ -55,15 +55,17 @@ class MatchPlan:
         """Each CV's ``k`` best postings, with job id and title."""
         return matching.with_posting_details(self.matches(k), self.postings, "job_id", "title")
 
-    def known_shortlists(self, k: int = SHORTLIST_LENGTH) -> DataFrame:
+    def known_shortlists(self, k: int | None = SHORTLIST_LENGTH) -> DataFrame:
         """The first ``k`` places of the table ``shortlists``, which a match run writes; without it, a new search.
 
-        CVs whose stored list is absent or too short are searched. Raises ``ValueError`` if the run's
-        ``shortlist_origin`` shows that it matched other postings.
+        None stands for the run's own ``k``. CVs whose stored list is absent or too short are searched.
+        Raises ``ValueError`` if the run's ``shortlist_origin`` shows that it matched other postings.
         """
+        origin = self.tables["shortlist_origin"].first() if "shortlist_origin" in self.tables else None
+        if k is None:
+            k = origin.k if origin else SHORTLIST_LENGTH
         if "shortlists" not in self.tables:
             return self.shortlists(k)
-        origin = self.tables["shortlist_origin"].first() if "shortlist_origin" in self.tables else None
         if origin and origin.made_from != catalog_digest(self.tables):
             raise ValueError("The stored shortlists were made from other postings or stop words; match again first")
         cvs, stored = readable(self.texts), self.tables["shortlists"].filter(F.col("match_rank") <= k)
