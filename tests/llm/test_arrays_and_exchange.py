@@ -84,7 +84,7 @@ def test_frequent_and_rare_words_are_looked_up_exactly_over_one_hop_or_two(docum
     assert (counts.distinct, counts.total, counts.rare[0]) == (len(seen), 2400, list(seen.values()).count(1))
     assert sorted(counts.frequent()) == sorted(count for count in seen.values() if count >= 16)
     sums = counts.sum_per_document(lambda keys, found: [found], ["found"])
-    assert tuples(sums) == [(n, sum(seen[word] for word in text.split())) for n, text in rows]
+    assert tuples(sums) == [(n, sum(seen[word] for word in text.split()), len(text.split())) for n, text in rows]
 
 
 @pytest.mark.parametrize("kind", [np.int64, np.uint64])

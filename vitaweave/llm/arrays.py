@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 3 << 20
 # So many hashes stay in the processor's cache through all steps of their mixing.
 _HASHES_AT_ONCE = 1 << 14
+# How many of 64 bits lie beyond a span that has 0 to 8 bytes left.
+_SURPLUS_BITS = np.arange(64, -1, -8).astype(np.uint64)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -154,15 +156,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
-    def chunks(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return mix(eights[low] << (np.maximum(low + 8 - high, 0) << 3).view(np.uint64))
+    def chunks(low: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _mixed_in_place(eights[low] << _SURPLUS_BITS.take(left, mode="clip"))
 
     lengths = ends - starts
-    hashes = chunks(starts, ends) + lengths.view(np.uint64)
+    hashes = chunks(starts, lengths) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     more = (lengths[long] - 1) >> 3
     span, skipped = np.repeat(long, more), ranges(1, more) << 3
-    further = chain(chunks(starts[span] + skipped, ends[span]), skipped.view(np.uint64))
+    further = chain(chunks(starts[span] + skipped, lengths[span] - skipped), skipped.view(np.uint64))
     hashes[long] += np.add.reduceat(further, offsets_of(more)[:-1])
     return hashes
 

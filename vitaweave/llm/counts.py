@@ -48,7 +48,7 @@ class HashLookup(ABC):
         """The numbers of the frequent keys, by key."""
 
     def sum_per_document(self, values_of: ValuesOf, names: Sequence[str], waves: int = 1) -> DataFrame:
-        """``key`` and, under ``names``, the sums of the values of its tokens, for every document.
+        """``key``, the sums of the values of its tokens under ``names``, and its number of ``keys``, per document.
 
         The values are integers so that the sums don't depend on the order of adding. The documents go
         in so many ``waves``, and only one wave's shuffle is on disk at a time.
@@ -64,7 +64,7 @@ class HashLookup(ABC):
             for block in blocks(batches):
                 (keys, per_text), documents = keys_of(block["text"]), block["key"].to_numpy()
                 at = frequent.value.index.get_indexer(keys := keys.view(np.int64))
-                sums = [sums_between(column.take(at), offsets_of(per_text)) for column in values]
+                sums = [sums_between(column.take(at), offsets_of(per_text)) for column in values] + [per_text]
                 yield route.send(route.shard_of_document(documents), documents, 0 * documents, 0 * documents, *sums)
                 rare = np.flatnonzero(at < 0)
                 asked, order = sorted_hashes(keys.take(rare))
@@ -82,19 +82,20 @@ class HashLookup(ABC):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 for column, values in zip(sums, values_of(keys, np.where(known[at] == keys, counts[at], 0))):
                     column[asked] = values
-                parts.append([documents, *sums])
+                telling = np.flatnonzero(np.any(sums, axis=0) | (is_question == 0))
+                parts.append([column.take(telling) for column in (documents, *sums)])
             documents, *sums = _sums_by_first(parts)
             return pa.table(route.send(route.shard_of_document(documents), documents, *sums, sender=int(shard[0])))
 
         def add(answers: pa.Table) -> pa.Table:
-            return pa.table(_sums_by_first([received(answers)[1:]]), ["key", *names])
+            return pa.table(_sums_by_first([received(answers)[1:]]), ["key", *names, "keys"])
 
         def look_up(wave: int) -> DataFrame:
             rows = self._corpus.rows.filter(F.pmod(F.shiftright("key", 10), F.lit(waves)) == wave)
             questions = route.deliver(rows.select("key", "text").mapInArrow(ask, PACKETS))
             stored = self.table.select("shard", "packet").groupBy("shard")
             answers = route.deliver(questions.cogroup(stored).applyInArrow(answer, PACKETS))
-            return stage(answers.applyInArrow(add, ", ".join(f"{name} long" for name in ("key", *names))))
+            return stage(answers.applyInArrow(add, ", ".join(f"{name} long" for name in ("key", *names, "keys"))))
 
         return reduce(DataFrame.union, map(look_up, range(waves)))
 

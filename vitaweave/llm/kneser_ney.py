@@ -2,13 +2,14 @@
 
 N-grams are known by 64-bit hashes, and there may be any number of them. Most occur once, and the
 probability of such a one is a factor of its prefix times the probability of its suffix. So the model
-holds one value for each word and each repeated n-gram: its factor as a prefix, and what it departs
-from that product. A text's score is the sum over all its n-grams. The values lie in sorted hash
-arrays, shard by shard, and only the frequent ones are broadcast.
+holds one value for each repeated n-gram: its factor as a prefix, and how far it departs from that
+product. A text's score is the sum over all its n-grams. The values lie in sorted hash arrays, shard
+by shard, and only the frequent ones are broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -56,32 +57,34 @@ def log_perplexities(corpus: Corpus, order: int = ORDER, shard_bytes: int = TEXT
     with staging(corpus.spark) as keep_values:
         with staging(corpus.spark) as keep:
             texts = with_copies_marked(corpus, order, shard_bytes, keep)
-            surprises, places = _surprises(count_grams(texts, order, corpus.shards(shard_bytes), keep), keep)
-            surprises = keep_values(surprises)
-        model = HashValues(corpus, partial(gram_keys, order), surprises, order * places, shard_bytes)
-    sums = model.sum_per_document(lambda keys, steps: [steps, np.ones(len(keys), np.int8)], ["steps", "keys"], _WAVES)
-    return sums.select("key", (F.col("steps") / _STEPS / (F.col("keys") / order - 1)).alias("log_perplexity"))
+            values, single, places = _values(count_grams(texts, order, corpus.shards(shard_bytes), keep), keep)
+            values = keep_values(values)
+        model = HashValues(corpus, partial(gram_keys, order), values, order * places, shard_bytes)
+    sums = model.sum_per_document(lambda keys, steps: [steps], ["steps"], _WAVES)
+    per_token = single + F.col("steps") / (F.col("keys") / order - 1)
+    return sums.select("key", (per_token / _STEPS).alias("log_perplexity"))
 
 
-def _surprises(grams: list[Grams], keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
-    """``key, value, seen`` for all listed n-grams, and the number of places in the corpus.
+def _values(grams: list[Grams], keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int, int]:
+    """``key, value, seen`` of the listed n-grams, the steps of a word seen once, and the number of places.
 
-    Over a text, the values add up to minus its log10 probability, in ``_STEPS``. Counts are handed
-    down from the longest n-grams, and probabilities up from the words.
+    A text's values, and those steps for each token, add up to minus its log10 probability in ``_STEPS``.
+    Counts are handed down from the longest n-grams, and probabilities up from the words.
     """
     no_successors = dict.fromkeys(("total", "n1", "n2", "n3"), F.lit(0))
     levels = [grams[-1].rows.withColumns({"adjusted": F.col("count"), **no_successors})]
     for shorter in reversed(grams[:-1]):
         levels.insert(0, keep(_with_statistics(shorter.rows, levels[0])))
 
-    words, *_ = facts = list(map(_facts, levels))
-    taken = [discounts([own.rare[0] + words.tokens - own.tokens, *own.rare[1:]]).tolist() for own in facts]
-    scored = [_scored(_with_empty_context(levels[0], words, taken[0]), *taken[:2])]
+    facts = [_facts(level, counted.singles) for level, counted in zip(levels, grams)]
+    taken = [discounts(own.rare).tolist() for own in facts]
+    words, single = _with_empty_context(levels[0], facts[0], taken[0])
+    scored = [_scored(words, *taken[:2])]
     for at in range(1, len(levels)):
-        placed = _with_halves(levels[at], scored[-1].filter("seen > 1"), grams[at - 1].is_common)
+        placed = _with_halves(levels[at], scored[-1], grams[at - 1].is_common)
         longest = at == len(levels) - 1
         scored.append(_scored(placed, taken[at], taken[at]) if longest else keep(_scored(placed, *taken[at : at + 2])))
-    return reduce(DataFrame.union, (level.select("key", "value", "seen") for level in scored)), words.places
+    return reduce(DataFrame.union, (level.select("key", "value", "seen") for level in scored)), single, facts[0].places
 
 
 def _with_statistics(grams: DataFrame, longer: DataFrame) -> DataFrame:
@@ -103,21 +106,22 @@ def _with_statistics(grams: DataFrame, longer: DataFrame) -> DataFrame:
     return rows.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:]))
 
 
-def _facts(grams: DataFrame) -> Row:
-    sums = {"places": "seen", "tokens": "count", "total": "adjusted"}
-    return grams.agg(
-        *(F.zeroifnull(F.sum(column)).alias(name) for name, column in sums.items()),
-        F.count_if(F.col("adjusted") > 0).alias("kinds"),
-        F.array(*(F.count_if(F.col("adjusted") == n) for n in (1, 2, 3, 4))).alias("rare"),
-    ).first()
+def _facts(grams: DataFrame, singles: int) -> Row:
+    adjusted = F.col("adjusted")
+    sums = {"places": F.sum("seen"), "total": F.sum(adjusted), "kinds": F.count_if(adjusted > 0)}
+    rare = F.array(*(F.count_if(adjusted == n) + singles * (n == 1) for n in (1, 2, 3, 4))).alias("rare")
+    return grams.agg(rare, *((F.zeroifnull(listed) + singles).alias(name) for name, listed in sums.items())).first()
 
 
-def _with_empty_context(words: DataFrame, facts: Row, discount: list[float]) -> DataFrame:
-    """Words all share one ``context``, and ``below`` them all are equally likely."""
+def _with_empty_context(words: DataFrame, facts: Row, discount: list[float]) -> tuple[DataFrame, int]:
+    """Words with the one ``context`` of all and equal chances ``below`` them, and the steps of a word seen once."""
     reserved = float(np.dot(discount[1:], [*facts.rare[:2], facts.kinds - sum(facts.rare[:2])]))
-    uniform, nothing = F.lit(1 / max(facts.kinds, 1)), F.lit(0)
-    context = _struct(total=F.lit(facts.total), reserved=F.lit(reserved), steps=nothing)
-    return words.withColumns({"context": context, "below": _struct(whole=uniform, left_out=uniform, steps=nothing)})
+    uniform = 1 / max(facts.kinds, 1)
+    factor = (reserved - discount[1]) / (facts.total - 1) if facts.rare[0] and facts.total > 1 else 1
+    single = round(math.log10(factor * uniform) * -_STEPS)
+    context = _struct(total=F.lit(facts.total), reserved=F.lit(reserved), steps=F.lit(single))
+    below = _struct(whole=F.lit(uniform), left_out=F.lit(uniform), steps=F.lit(0))
+    return words.withColumns({"context": context, "below": below}), single
 
 
 def _with_halves(grams: DataFrame, shorter: DataFrame, is_common: Column) -> DataFrame:

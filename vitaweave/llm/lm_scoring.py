@@ -146,9 +146,9 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _word_frequency_scores(corpus: Corpus, training: Column) -> DataFrame:
     def values_of(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         logarithms = np.rint(np.log10(counts + 0.5) * _LOG_STEPS).astype(np.int64)
-        return [np.ones(len(keys), np.int8), (counts > 0).view(np.int8), logarithms]
+        return [(counts > 0).view(np.int8), logarithms]
 
     words = HashCounts(corpus, _word_keys, training)
-    sums = words.sum_per_document(values_of, ["n_tokens", "n_known", "steps"])
+    sums = words.sum_per_document(values_of, ["n_known", "steps"]).withColumnRenamed("keys", "n_tokens")
     base_score = F.col("steps") / _LOG_STEPS - F.col("n_tokens") * math.log10(words.total + (words.distinct + 1) / 2)
     return sums.withColumns({"train_tokens": F.lit(words.total).cast("long"), "base_score": base_score})

@@ -29,18 +29,22 @@ MOST_COMMON_GRAMS = 1 << 17
 # Longer n-grams than words are counted in so many parts, and only one part's shuffle is on disk at a time.
 _WAVES = 2
 _START = 1
+# The key of the rows that only tell how many n-grams were left unlisted.
+_SINGLES = 0
 _COLUMNS = ("key", "prefix", "suffix", "seen", "count", "followed")
 
 
 @dataclass(frozen=True)
 class Grams:
-    """The n-grams of one length, as ``rows`` of ``key, prefix, suffix, seen, count, followed``.
+    """The repeated n-grams of one length, as ``rows`` of ``key, prefix, suffix, seen, count, followed``.
 
     An n-gram is ``seen`` at so many places. Of these, ``count`` are tokens outside copied passages,
-    and ``followed`` stand before such a token. Single words have no prefix and no suffix.
+    and ``followed`` stand before such a token. Single words have no prefix and no suffix. The
+    ``singles`` that count only once are not listed.
     """
 
     rows: DataFrame
+    singles: int
     is_common: Column
 
 
@@ -54,14 +58,15 @@ def gram_keys(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_grams(texts: DataFrame, order: int, shards: int, keep: Callable[[DataFrame], DataFrame]) -> list[Grams]:
     """The n-grams of one to ``order`` words in texts whose copies are marked, each table stored by ``keep``.
 
-    All words are listed, but of the longer n-grams only the repeated ones; a listed n-gram's prefix
-    and suffix are listed too. The longest must be repeated outside copies, or else be frequent.
+    A listed n-gram's prefix and suffix are listed too. The longest must be repeated outside copies,
+    or else be frequent.
     """
-    counted, common = [], np.zeros(0, np.uint64)
+    counted, common, key = [], np.zeros(0, np.uint64), F.col("key")
     for length in range(1, order + 1):
-        least_seen = 1 if length == 1 else 2 if length < order else LEAST_FREQUENT_COUNT
-        rows = reduce(DataFrame.union, map(keep, _waves(texts, length, common, least_seen, shards)))
-        counted.append(Grams(rows, _is_common(rows) if length < order else F.lit(False)))
+        least_seen = 2 if length < order else LEAST_FREQUENT_COUNT
+        stored = reduce(DataFrame.union, map(keep, _waves(texts, length, common, least_seen, shards)))
+        rows, singles = stored.filter(key != _SINGLES), stored.filter(key == _SINGLES).agg(F.sum("count")).first()[0]
+        counted.append(Grams(rows, singles or 0, _is_common(rows) if length < order else F.lit(False)))
         common = np.sort(rows.filter(counted[-1].is_common).select("key").toArrow()["key"].to_numpy()).view(np.uint64)
     return counted
 
@@ -121,7 +126,9 @@ def _waves(texts: DataFrame, length: int, common: np.ndarray, least_seen: int, s
         for halves in (prefixes.view(np.uint64), suffixes.view(np.uint64)):
             small = halves < len(numbering.value)
             halves[small] = numbering.value.to_numpy()[halves[small]]
-        return pa.table([_keys(prefixes, suffixes).view(np.int64), prefixes, suffixes, *counts], _COLUMNS)
+        repeated = pa.table([_keys(prefixes, suffixes).view(np.int64), prefixes, suffixes, *counts], _COLUMNS)
+        singles = dict.fromkeys(_COLUMNS, 0) | {"key": _SINGLES, "count": records[3].sum() - counts[1].sum()}
+        return pa.concat_tables([repeated, pa.Table.from_pylist([singles])])
 
     for wave in range(waves):
         sent = route.deliver(texts.mapInArrow(partial(count_blocks, wave), PACKETS), combine)
