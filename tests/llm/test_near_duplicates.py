@@ -45,6 +45,32 @@ def test_groups_equal_brute_force(spark, documents, many_partitions, width, tile
     assert found == brute_force(rows, width)
 
 
+def templated(number: int, own_words: int) -> tuple[int, str]:
+    return number, f"{' '.join(f't{at}' for at in range(200))} {prose(number, own_words)}"
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_texts_from_one_template_keep_every_link(documents, width):
+    rows = [templated(n, 24 + n % 23) for n in range(150)]
+    rows += [(200 + n, f"{templated(10 + 23 * n, 34)[1]} and more") for n in range(6)]
+    wanted = brute_force(rows, width)
+    assert tuples(near_duplicate_groups(documents(*rows), Similarity(width), tile=16)) == wanted
+    assert 100 < sum(kept for *_, kept in wanted) < 140
+
+
+def test_comparisons_of_texts_from_one_template_grow_in_proportion(spark, documents):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def holds(self, shared, sizes, other_size):
+            comparisons.add(len(shared))
+            return super().holds(shared, sizes, other_size)
+
+    docs, tile = documents(*(templated(n, 34) for n in range(2000))), 16
+    assert near_duplicate_groups(docs, Counting(), tile=tile).filter("kept").count() == 2000
+    assert 0 < comparisons.value < 2000 * 2 * tile
+
+
 def test_the_threshold_itself_links_and_the_filter_keeps_all_columns(documents):
     def counting(prefix: str, end: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(end))

@@ -31,7 +31,7 @@ def folder(frame, tmp_path_factory) -> str:
     tables = {
         "documents": frame("doc_id long, text string, lang string, source string, n_chars long", *rows, rows[2]),
         "labels": frame("doc_id long, toxic int", *((n, int(n >= 40)) for n in range(60))),
-        "benchmark": frame("item_id long, text string", (0, ITEM)),
+        "benchmark": frame("item_id long, text string", (0, ITEM), (1, prose(0, 1))),
     }
     for name, table in tables.items():
         with_clashing_columns(table).write.parquet(str(folder / f"{name}.parquet"))
@@ -53,6 +53,14 @@ def test_each_stage_takes_out_its_case_and_nothing_else(spark, folder, tmp_path,
     assert encoded.filter("lossless AND n_tokens = size(ids)").count() == len(texts)
 
 
+@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
+def test_every_stage_takes_repeated_rows_of_every_kind(spark, folder, name, apply):
+    once = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id IN (1, 65, 66, 67) OR doc_id IS NULL")
+    copies = 1 if name.endswith("dedup") else 2
+    wanted = [(None, copies), (1, copies), (65, 2), (66, 2), (67, copies)]
+    assert tuples(apply(spark, once.union(once), folder).groupBy("doc_id").count()) == wanted
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     nothing = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert [apply(spark, nothing, folder).count() for _, apply in corpus_pipeline.STAGES] == [0] * 5

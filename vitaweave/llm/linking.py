@@ -2,7 +2,8 @@
 
 A group is cut into parts that fit in a task, and its most central member joins every part. Whatever
 connects to that member within its part is connected to all the rest of its kind, so a huge group of
-near copies costs linear work. Only the members that stay apart then visit the other parts.
+near copies costs linear work. Only the members that stay apart then visit other parts: all of them
+while they are no more than fill one part, and otherwise just those to which a filter routes them.
 """
 
 from __future__ import annotations
@@ -25,15 +26,23 @@ from vitaweave.session import stage
 RowTest = Callable[[int, np.ndarray], np.ndarray]
 
 _TILE = ("group", "part", "party")
+_APART = "label != centre"
 
 
 def spanning_links(
-    members: DataFrame, details: Sequence[str], test_for: Callable[[pa.RecordBatch], RowTest], capacity: int
+    members: DataFrame,
+    details: Sequence[str],
+    test_for: Callable[[pa.RecordBatch], RowTest],
+    capacity: int,
+    with_routes: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Edges ``a, b`` that connect exactly the keys which a chain of links within groups connects.
 
     ``members`` is read twice. It has ``group, key``, a ``weight`` of which a part holds about
     ``capacity``, a ``centrality`` that only bears on the speed, and the ``details`` that the test reads.
+
+    ``with_routes`` gives members the other parts in which they can have a link, as ``routes``. Without
+    it, a group in which many stay apart is connected untested, which suits only a first sifting.
     """
 
     def connect(seats: DataFrame) -> DataFrame:
@@ -49,24 +58,42 @@ def spanning_links(
     connected = connect(at_home.withColumns(seats))
 
     links, divided = connected.select("a", "b"), connected.filter("goes_on").drop("party", "visitor", "a", "b")
-    if (apart := divided.filter("label != centre")).count():
-        parties = apart.groupBy("group").agg(pieces.alias("parties"))
-        links = links.union(connect(_visits(lookup_join(divided, parties, "group"))).select("a", "b"))
+    unsettled = divided.filter(_APART).groupBy("group").agg(pieces.alias("parties"))
+    few, many = unsettled.selectExpr("count_if(parties = 1)", "count_if(parties > 1)").first()
+    if few:
+        visits = _visits(lookup_join(divided, unsettled.filter("parties = 1"), "group", "left_semi"))
+        links = links.union(connect(visits).select("a", "b"))
+    if many:
+        crowds = lookup_join(divided, unsettled.filter("parties > 1"), "group", "left_semi")
+        if with_routes:
+            links = links.union(connect(_routed_visits(with_routes(stage(crowds)), pieces)).select("a", "b"))
+        else:
+            links = links.union(crowds.select("label", "centre"))
     return links.filter("a != b")
 
 
 def _visits(members: DataFrame) -> DataFrame:
-    """Tiles in which each party of members that stayed apart from the centre meets each part of their group."""
+    """Tiles in which the members that stayed apart from the centre, as one party, meet each part of their group."""
 
-    def seat(part: Column, party: Column, visitor: bool) -> Column:
-        return F.struct(part.alias("part"), party.alias("party"), F.lit(visitor).alias("visitor"))
+    def seat(part: Column, visitor: bool) -> Column:
+        return F.struct(part.alias("part"), F.lit(0).alias("party"), F.lit(visitor).alias("visitor"))
 
-    hosting = F.transform(_all_of("parties"), lambda party: seat(F.col("part"), party, False))
-    visiting = F.transform(_all_of("parts"), lambda part: seat(part, _hashed_into("parties"), True))
-    seats = F.inline(F.when(F.col("label") != F.col("centre"), F.concat(hosting, visiting)).otherwise(hosting))
+    hosting, visiting = F.array(seat(F.col("part"), False)), F.transform(_all_of("parts"), lambda at: seat(at, True))
+    seats = F.inline(F.when(F.expr(_APART), F.concat(hosting, visiting)).otherwise(hosting))
     return members.select(*members.drop("part").columns, seats).withColumn("goes_on", F.lit(False))
 
 
+def _routed_visits(members: DataFrame, pieces: Column) -> DataFrame:
+    """Tiles in which each part meets the members whose ``routes`` lead there, in parties that fit a task."""
+    place = ["group", "part"]
+    visitors = members.filter(_APART).withColumn("part", F.explode("routes"))
+    parties = stage(visitors.groupBy(*place).agg(pieces.alias("parties")))
+    hosts = lookup_join(members, parties, place).withColumn("party", F.explode(_all_of("parties")))
+    guests = lookup_join(visitors, parties, place).withColumn("party", _hashed_into("parties"))
+    seats = hosts.withColumn("visitor", F.lit(False)).unionByName(guests.withColumn("visitor", F.lit(True)))
+    return seats.drop("routes").withColumn("goes_on", F.lit(False))
+
+
 def _hashed_into(count: str) -> Column:
     return F.pmod(F.xxhash64("key"), F.col(count))
 

@@ -4,6 +4,7 @@
 2. Those that share a MinHash band are candidates, and are verified by their odd sketches. That joins
    them into clusters that hold every link, with a safety margin.
 3. Only the members of these clusters have their full sets shuffled, on which each link is confirmed.
+   In a large cluster that falls apart, an exact prefix filter picks the members that are compared.
 
 No link is false. A link exactly at the threshold is missed about once in a million.
 """
@@ -18,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitaweave.llm.arrays import Batches, blocks, flat_bytes, offsets_of, ranges, sums_between
+from vitaweave.llm.arrays import Batches, blocks, flat_bytes, flat_lists, offsets_of, ranges, sums_between
 from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.linking import RowTest, spanning_links
 from vitaweave.llm.minhash import MinHash, Similarity
+from vitaweave.llm.prefix_filter import with_routes
 from vitaweave.operators.components import connected_components
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import stage
@@ -66,7 +68,8 @@ def _components(corpus: Corpus, similarity: Similarity, minhash: MinHash | None,
 
     clusters = stars.selectExpr("explode(array(node, root)) AS key", "root").groupBy("key").agg(F.min("root"))
     suspects = stage(_with_sets(clusters.toDF("key", "group").join(candidates, "key"), corpus.rows, similarity))
-    confirmed = spanning_links(suspects, ["sketch", "shingles"], partial(_exact_test, minhash, similarity), tile)
+    test, routes = partial(_exact_test, minhash, similarity), partial(with_routes, similarity.percent)
+    confirmed = spanning_links(suspects, ["sketch", "shingles"], test, tile, routes)
 
     roots = firsts.selectExpr("digest", "key AS node").join(connected_components(confirmed), "node", "left")
     rooted = sketches.join(roots, "digest", "left")
@@ -99,14 +102,18 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 
 
 def _with_sets(suspects: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The suspects with their full set of ``shingles``, and its ``weight``."""
+    """The suspects with their full set of ``shingles``, and its ``weight``.
+
+    They are staged so that Spark knows their size, and shuffles the other texts only if they are many.
+    """
 
     def shingle_blocks(batches: Batches) -> Batches:
         for block in blocks(batches):
             sets = [shingles.tobytes() for shingles in similarity.shingle_sets(block["text"])]
             yield block.drop_columns("text").append_column("shingles", pa.array(sets))
 
-    texts = suspects.join(rows, "key").select("group", "key", "centrality", "sketch", "text")
+    known = ["group", "key", "centrality", "sketch"]
+    texts = stage(suspects.select(*known)).join(rows, "key").select(*known, "text")
     sets = texts.mapInArrow(shingle_blocks, "group long, key long, centrality long, sketch binary, shingles binary")
     return sets.withColumn("weight", F.ceil(F.octet_length("shingles") / 8 / _SHINGLES_PER_SEAT))
 
@@ -117,16 +124,24 @@ def _sketch_test(minhash: MinHash, rows: pa.RecordBatch) -> RowTest:
 
 
 def _exact_test(minhash: MinHash, similarity: Similarity, rows: pa.RecordBatch) -> RowTest:
+    """Full sets are compared where the sketches allow a link, and so do the ``early`` shingles if rows have them."""
     likely, (data, offsets) = _sketch_test(minhash, rows), flat_bytes(rows["shingles"])
-    shingles, starts, sizes = data.view(np.uint64), offsets // 8, np.diff(offsets) // 8
+    sets, sizes = (data.view(np.uint64), offsets // 8), np.diff(offsets) // 8
+    early = flat_lists(rows["early"]) if "early" in rows.column_names else None
 
     def linked(row: int, others: np.ndarray) -> np.ndarray:
         verdicts = likely(row, others)
-        if len(others := others[verdicts]):
-            own, theirs = shingles[starts[row] : starts[row + 1]], shingles[ranges(starts[others], sizes[others])]
-            common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            shared = sums_between(common, offsets_of(sizes[others]))
-            verdicts[np.flatnonzero(verdicts)] = similarity.holds(shared, sizes[others], sizes[row])
+        if early and len(at := np.flatnonzero(verdicts)):
+            verdicts[at] = _in_common(*early, row, others[at]) > 0
+        if len(at := np.flatnonzero(verdicts)):
+            verdicts[at] = similarity.holds(_in_common(*sets, row, others[at]), sizes[others[at]], sizes[row])
         return verdicts
 
     return linked
+
+
+def _in_common(values: np.ndarray, offsets: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+    """How many values each of the other sets shares with the row's, which is sorted."""
+    sizes = offsets[others + 1] - offsets[others]
+    own, theirs = values[offsets[row] : offsets[row + 1]], values[ranges(offsets[others], sizes)]
+    return sums_between(own.take(np.searchsorted(own, theirs), mode="clip") == theirs, offsets_of(sizes))
