@@ -104,7 +104,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 def _with_sets(suspects: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The suspects with their full set of ``shingles``, and its ``weight``.
 
-    They are staged so that Spark knows their size, and shuffles the other texts only if they are many.
+    Their staged keys filter the scan first, so the other texts are shuffled only if those keys are many.
     """
 
     def shingle_blocks(batches: Batches) -> Batches:
@@ -113,7 +113,8 @@ def _with_sets(suspects: DataFrame, rows: DataFrame, similarity: Similarity) ->
             yield block.drop_columns("text").append_column("shingles", pa.array(sets))
 
     known = ["group", "key", "centrality", "sketch"]
-    texts = stage(suspects.select(*known)).join(rows, "key").select(*known, "text")
+    suspects = stage(suspects.select(*known))
+    texts = rows.join(suspects.select("key"), "key", "left_semi").join(suspects, "key").select(*known, "text")
     sets = texts.mapInArrow(shingle_blocks, "group long, key long, centrality long, sketch binary, shingles binary")
     return sets.withColumn("weight", F.ceil(F.octet_length("shingles") / 8 / _SHINGLES_PER_SEAT))
 
