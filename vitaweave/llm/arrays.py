@@ -188,7 +188,7 @@ class Words:
     def __init__(self, texts: pa.Array, fold_case: bool = False):
         self.data, self.offsets = flat_bytes(pc.ascii_lower(texts) if fold_case else texts)
         solid = np.zeros(len(self.data) + 2, bool)
-        solid[1:-1] = self._in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        solid[1:-1] = self._in_word = (self.data != 0x20) & (self.data - 0x09 > 0x0D - 0x09)
         edges = solid[1:] != solid[:-1]
         edges[self.offsets] = True
         self.starts, self.ends = np.flatnonzero(edges & solid[1:]), np.flatnonzero(edges & solid[:-1])

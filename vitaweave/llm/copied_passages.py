@@ -74,6 +74,10 @@ def original_tokens(copied: pa.Array, tokens: np.ndarray) -> np.ndarray:
     return original
 
 
+def _reordered(records: Records, order: np.ndarray) -> Records:
+    return [column.take(order) for column in records]
+
+
 def _marks(corpus: Corpus, order: int, route: Exchange, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``key, copied`` for the documents that repeat a passage."""
     passage_words = max(PASSAGE_WORDS, order)
@@ -91,12 +95,13 @@ def _marks(corpus: Corpus, order: int, route: Exchange, keep: Callable[[DataFram
     def send_passages(wave: int, batches: Batches) -> Batches:
         """Records of whether a passage is the first in a few blocks, its hash, document and position."""
         for passages in pooled((passages_of(wave, block) for block in blocks(batches)), _WAVES):
-            by_document = np.argsort(passages[1], kind="stable")
-            hashes, documents, positions = (column.take(by_document) for column in passages)
+            hashes, documents, positions = passages
+            if (documents[1:] < documents[:-1]).any():
+                hashes, documents, positions = _reordered(passages, np.argsort(documents, kind="stable"))
             hashes, order = sorted_hashes(hashes)
             runs = run_bounds(hashes)[:-1]
             first, (rest, shards) = order.take(runs), divided(hashes.take(runs), route.shards)
-            yield route.send(shards, np.ones_like(first), rest, documents[first], positions[first])
+            yield route.send(shards, np.ones_like(first), rest, *_reordered([documents, positions], first))
             # These are copies already, and go by document so that a common passage doesn't overrun its shard.
             documents, positions = np.delete(documents, first), np.delete(positions, first)
             nothing = 0 * documents
@@ -106,10 +111,12 @@ def _marks(corpus: Corpus, order: int, route: Exchange, keep: Callable[[DataFram
         shard, may_be_first, hashes, documents, positions = received(packets)
         candidates = np.flatnonzero(may_be_first)
         hashes, order = sorted_hashes(hashes.take(candidates))
+        twins = np.pad(hashes[1:] == hashes[:-1], 1)
+        hashes, order = _reordered([hashes, order], np.flatnonzero(twins[1:] | twins[:-1]))
         runs, holders = run_bounds(hashes), documents.take(order := candidates.take(order))
-        first = order[holders == np.minimum.reduceat(holders, runs[:-1]).repeat(np.diff(runs))]
-        documents, positions = np.delete(documents, first), np.delete(positions, first)
-        order = np.argsort(documents)
+        later = order[holders != np.minimum.reduceat(holders, runs[:-1]).repeat(np.diff(runs))]
+        copies = np.append(later, np.flatnonzero(may_be_first == 0))
+        order = copies[np.argsort(documents[copies])]
         records = route.shard_of_document(documents[order]), documents[order], positions[order]
         return pa.table(route.send(*records, sender=int(shard[0])))
 

@@ -25,7 +25,6 @@ from vitaweave.llm.arrays import BLOCK_BYTES
 from vitaweave.session import stage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
-NO_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

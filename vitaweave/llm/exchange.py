@@ -39,11 +39,9 @@ def pack(columns: Sequence[np.ndarray], codec: zstandard.ZstdCompressor | None =
     """
     stream, parts = (codec or zstandard.ZstdCompressor(level=1)).compressobj(), []
     for column in columns:
-        rising, base = bool((column[1:] >= column[:-1]).all()), column.min().view(np.uint64)
-        arrays = [column.view(np.uint64) - base]
-        if rising:
-            runs = run_bounds(column)
-            arrays = [np.diff(arrays[0][runs[:-1]], prepend=np.uint64(0)), np.diff(runs) - 1]
+        rising = column[0] <= column[-1] and not (column[1:] < column[:-1]).any()
+        base = (column[0] if rising else column.min()).view(np.uint64)
+        arrays = _steps_and_repeats(column.view(np.uint64)) if rising else [column.view(np.uint64) - base]
         parts.append(stream.compress(struct.pack(_COLUMN_HEAD, rising, base)))
         for array in arrays:
             width = (int(array.max()).bit_length() + 7) // 8
@@ -53,6 +51,15 @@ def pack(columns: Sequence[np.ndarray], codec: zstandard.ZstdCompressor | None =
     return b"".join([*parts, stream.flush()])
 
 
+def _steps_and_repeats(column: np.ndarray) -> list[np.ndarray]:
+    if column[0] == column[-1]:
+        return [np.zeros(1, np.int64), np.array([len(column) - 1])]
+    runs = run_bounds(column)
+    steps = column.take(runs[:-1])
+    steps[1:], steps[0] = steps[1:] - steps[:-1], 0
+    return [steps, runs[1:] - runs[:-1] - 1]
+
+
 def unpack(packet: bytes, codec: zstandard.ZstdDecompressor | None = None) -> list[np.ndarray]:
     """The columns that :func:`pack` was given, as signed integers."""
     plain = pa.BufferReader((codec or zstandard.ZstdDecompressor()).decompressobj().decompress(packet))
@@ -67,8 +74,9 @@ def unpack(packet: bytes, codec: zstandard.ZstdDecompressor | None = None) -> li
     columns = []
     while head := plain.read(struct.calcsize(_COLUMN_HEAD)):
         rising, base = struct.unpack(_COLUMN_HEAD, head)
-        distances = np.repeat(np.cumsum(read_array()), read_array() + 1) if rising else read_array()
-        columns.append(distances + np.uint64(base).view(np.int64))
+        values = read_array().cumsum() if rising else read_array()
+        values += np.uint64(base).view(np.int64)
+        columns.append(values.repeat(repeats + 1) if rising and (repeats := read_array()).any() else values)
     return columns
 
 
@@ -124,9 +132,9 @@ class Exchange:
 def _packets(records: Records, sender: int, span: int) -> pa.RecordBatch:
     targets = records[0] // span
     order = np.argsort(targets.astype(np.uint16), kind="stable")
-    targets, records = targets[order], [column[order] for column in records]
+    targets = targets.take(order)
     bounds, codec = run_bounds(targets), zstandard.ZstdCompressor(level=1)
-    packets = [pack([column[low:high] for column in records], codec) for low, high in pairwise(bounds)]
+    packets = [pack([column.take(order[low:high]) for column in records], codec) for low, high in pairwise(bounds)]
     lanes = np.full(len(packets), sender % span)
     return pa.record_batch({"shard": targets[bounds[:-1]], "lane": lanes, "packet": pa.array(packets, pa.binary())})
 

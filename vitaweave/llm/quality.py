@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.llm.arrays import Batches, Words, blocks, chain, covered, occurs_twice, sums_between, window_hashes
 from vitaweave.llm.bands import Bands, language_key, with_bands
-from vitaweave.llm.corpus import NO_WHITE_SPACE, Corpus
+from vitaweave.llm.corpus import Corpus
 from vitaweave.llm.kneser_ney import ORDER, log_perplexities
 from vitaweave.session import stage
 
@@ -65,7 +65,7 @@ def _judged(corpus: Corpus, bands: Bands, order: int) -> DataFrame:
 
 def _signals(corpus: Corpus) -> DataFrame:
     language = language_key(F.col("row.lang")).alias("language")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NO_WHITE_SPACE))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.ltrim(line, F.lit(" \t\v\f\r")) != "")
     repeated_lines = (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines")
     rows = corpus.rows.withColumn("lines", lines).select("key", "doc_id", language, repeated_lines, "text")
     counted = "n_words long, word_chars long, n_symbols long, n_repeat_words long"
@@ -73,7 +73,6 @@ def _signals(corpus: Corpus) -> DataFrame:
 
 
 def _count_signals(batches: Batches) -> Batches:
-    is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     for block in blocks(batches):
         words = Words(block["text"])
         text, first = words.windows(REPEAT_WINDOW)
@@ -82,7 +81,7 @@ def _count_signals(batches: Batches) -> Batches:
         signals = {
             "n_words": words.counts,
             "word_chars": sums_between(words.ends - words.starts, words.bounds) - continuing_bytes,
-            "n_symbols": _marks_between(is_symbol.take(words.data), words.offsets),
+            "n_symbols": _marks_between(np.any([words.data == sign for sign in SYMBOLS], axis=0), words.offsets),
             "n_repeat_words": _marks_between(covered(len(words.starts), twice, twice + REPEAT_WINDOW), words.bounds),
         }
         yield pa.record_batch({name: block[name] for name in block.column_names[:-1]} | signals)
