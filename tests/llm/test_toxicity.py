@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -13,6 +14,8 @@ import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, ODD_DOCUMENTS, prose, with_clashing_columns
 from tests.rows import physical_plan, tuples
+from vitaweave.llm.arrays import offsets_of
+from vitaweave.llm.seams import Seams
 from vitaweave.llm.string_kernel import SubsequenceKernel
 from vitaweave.llm.toxicity import Sentences, ToxicityModel, Training
 
@@ -34,15 +37,20 @@ def model(documents, frame) -> ToxicityModel:
     return ToxicityModel.fit(documents(*sentences, (5, None), (None, "x")), with_clashing_columns(labels))
 
 
-def test_the_kernel_equals_the_sum_over_all_subsequences():
+def plain_kernel(one: str, other: str, decay: float) -> float:
     def features(word: str) -> Counter:
-        weights, marked = Counter(), f"^{word}$"
+        weights, marked = Counter(), f"«{word}»"
         for places in combinations(range(len(marked)), 3):
-            weights["".join(marked[at] for at in places)] += 0.6 ** (places[2] - places[0] + 1)
-        return Counter({name: weight / math.hypot(*weights.values()) for name, weight in weights.items()})
+            weights["".join(marked[at] for at in places)] += decay ** (places[2] - places[0] + 1)
+        return weights
+
+    ours, theirs = features(one), features(other)
+    return sum(ours[name] * theirs[name] for name in ours) / math.hypot(*ours.values()) / math.hypot(*theirs.values())
 
+
+def test_the_kernel_equals_the_sum_over_all_subsequences():
     words, kernel = ["a", "cat", "cart", "banana", "aaaaaaa", "abracadabracadab"], SubsequenceKernel(decay=0.6)
-    wanted = [[sum(weight * features(b)[name] for name, weight in features(a).items()) for b in words] for a in words]
+    wanted = [[plain_kernel(a, b, 0.6) for b in words] for a in words]
     assert kernel.products(pa.array(words), kernel.embed(pa.array(words))) == pytest.approx(np.array(wanted), abs=1e-5)
 
 
@@ -64,6 +72,52 @@ def test_disguised_insults_are_caught_in_held_out_texts(model, documents):
     assert [(words[n], predicted) for n, _, predicted in tuples(found)] == [(word, int(word != "")) for word in words]
 
 
+def test_windows_are_the_runs_of_pieces_with_only_known_seams():
+    draw, known = random.Random(3), ["^abcab$", "^ccba$"]
+    pieces = ["".join(draw.choices("abc", k=draw.randint(1, 3))) for _ in range(3000)]
+    text, bounds = "".join(pieces), offsets_of(np.array(list(map(len, pieces))))
+    open_gaps = np.arange(len(pieces) - 1) % 50 > 0
+
+    def bridged(gap: int) -> bool:
+        at = bounds[gap + 1]
+        befores, afters = (text[at - 2 : at], f"^{pieces[gap]}"[-2:]), (text[at : at + 2], f"{pieces[gap + 1]}$"[:2])
+        seams = [before + after for before in befores for after in afters if len(before + after) == 4]
+        return open_gaps[gap] and any(seam in word for seam in seams for word in known)
+
+    wanted = [
+        (first, end)
+        for first in range(len(pieces))
+        for end in range(first + 2, min(first + 7, len(pieces) + 1))
+        if bounds[end - 1] - bounds[first] < 5 and all(map(bridged, range(first, end - 1)))
+    ]
+    found = Seams.of([b"abcab", b"ccba"], 5).windows(np.frombuffer(text.encode(), np.uint8), bounds, open_gaps)
+    assert sorted(map(tuple, np.hstack(list(found)).T.tolist())) == wanted and len(wanted) > 100
+
+
+def test_split_and_twice_padded_insults_are_caught_but_not_across_sentences(model, documents):
+    def caught(words: list[str]) -> float:
+        found = model.classify(documents(*((n, with_word(2000 + n, 30, word)) for n, word in enumerate(words))))
+        return np.mean(tuples(found, "predicted"))
+
+    draw = random.Random(4)
+    thirds = [(word[:a], word[a:b], word[b:]) for word in INSULTS for a, b in combinations(range(1, len(word)), 2)]
+    assert caught([f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]) == 1
+    assert caught([" ".join(pieces) for pieces in thirds]) == 1
+    assert caught([draw.choice(string.ascii_lowercase).join(pieces) for pieces in thirds]) >= 0.9
+    assert b"nitwit" not in Sentences(pa.array(["nit. wit nit\nwit nit", "wit"]), model.seams).distinct.to_pylist()
+
+
+def test_a_score_is_the_sum_of_kernels_over_the_landmarks_for_the_worst_window(model, documents):
+    machine, windows = model.machine, {"so nit wit": ["so", "nit", "wit", "nitwit"], "Kind words": ["kind", "words"]}
+
+    def margin(word: str) -> float:
+        kernels = [plain_kernel(word, other.decode(), machine.kernel.decay) for other in machine.landmarks.to_pylist()]
+        return machine.coefficients @ kernels + machine.bias
+
+    wanted = [1 / (1 + math.exp(-4 * max(map(margin, words)))) for words in windows.values()]
+    assert [row[1] for row in tuples(model.classify(documents(*enumerate(windows))))] == pytest.approx(wanted, rel=1e-3)
+
+
 def test_odd_documents(model, documents, frame):
     clean = [*ODD_DOCUMENTS, *AMBIGUOUS_DOCUMENTS]
     docs = documents(*clean, (2, prose(7001, 40_000) + " nitwit"))

@@ -81,9 +81,14 @@ def _with_itself(symbols: np.ndarray, gaps: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A support vector machine over words. Its landmarks are summed into one ``direction`` of the feature space."""
+    """A support vector machine over words.
+
+    Its ``landmarks``, times their ``coefficients``, are summed into one ``direction`` of the feature space.
+    """
 
     kernel: SubsequenceKernel
+    landmarks: pa.Array
+    coefficients: np.ndarray
     direction: FeatureVectors
     bias: float
 
@@ -97,8 +102,9 @@ class KernelMachine:
         whitening = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
         features = np.column_stack([kernel.products(words, basis) @ whitening, np.ones(len(words))])
         *slopes, bias = _squared_hinge_minimum(features * signs[:, None], costs)
-        direction = basis.values @ (whitening @ slopes).astype(np.float32)
-        return cls(kernel, FeatureVectors(basis.subsequences, direction[:, None]), float(bias))
+        coefficients = (whitening @ slopes).astype(np.float32)
+        direction = FeatureVectors(basis.subsequences, (basis.values @ coefficients)[:, None])
+        return cls(kernel, landmarks, coefficients, direction, float(bias))
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """Each word's decision value; above 0 means the positive class."""

@@ -8,7 +8,8 @@ label covers a longer text, all sentences of a clean one are clean, and the most
 a toxic one is toxic.
 
 Case, accents and inserted punctuation or spaces ("I.d.í.o.t", "i d i o t") are undone as words are
-read. The kernel copes with inserted, missing and exchanged letters.
+read. The kernel copes with inserted, missing and exchanged letters. It also runs over windows that
+reach across spaces ("id iot"), wherever the letters around each space could be the inside of an insult.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import string
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ from vitaweave.llm.arrays import (
     run_bounds,
 )
 from vitaweave.llm.corpus import texts, whole_text
+from vitaweave.llm.seams import Seams
 from vitaweave.llm.string_kernel import KernelMachine, SubsequenceKernel
 from vitaweave.session import stage
 
@@ -49,6 +52,8 @@ STEM_LENGTHS = (4, 5, 6, 7, LONGEST_WORD)
 _STEEPNESS = 4
 # The share of toxic texts among those with a stem, from which on the stem is surely an insult.
 _BEYOND_DOUBT = 0.92
+# From this share on, a word is also sought across spaces. Below it, that finds mostly innocent neighbours.
+_LIKELY = 0.7
 
 _SPACE, _LINE_END, _STOP, _OTHER = 0, 1, 2, 3
 _PLAIN = string.ascii_lowercase + string.digits
@@ -69,9 +74,10 @@ class Sentences:
     """The words of a block of texts: occurrence ``i`` spells ``distinct[word[i]]``, in a ``sentence`` of a ``text``.
 
     Runs of letters that only punctuation separates, and single letters in a row, count both alone and joined.
+    So do the words of a sentence between which only ``seams`` lie.
     """
 
-    def __init__(self, block: pa.Array):
+    def __init__(self, block: pa.Array, seams: Seams = Seams()):
         data, offsets = flat_bytes(block)
         points = np.frombuffer(np.insert(data, offsets, 0x0A).tobytes().decode().encode("utf-32-le"), np.int32)
         table = np.bincount(points)
@@ -88,8 +94,10 @@ class Sentences:
         joined = ~follows(symbols == _LINE_END) & (~follows(symbols == _SPACE) | (single & np.roll(single, 1)))
         chains = np.flatnonzero(np.append(~joined, True))
         several, runs, letters = np.diff(chains) > 1, np.arange(len(starts)), offsets_of(ends - starts)
-        first, end = np.append(runs, chains[:-1][several]), np.append(runs + 1, chains[1:][several])
-        origin, spelled = _stretches(symbols[is_letter], letters[first], letters[end])
+        unspaced = symbols[is_letter]
+        rejoined = seams.windows(unspaced, letters, ~opens_sentence[1:])
+        first, end = np.hstack([(runs, runs + 1), (chains[:-1][several], chains[1:][several]), *rejoined])
+        origin, spelled = _stretches(unspaced, letters[first], letters[end])
 
         coded, text_starts = pc.dictionary_encode(spelled), offsets_of(pc.utf8_length(block).to_numpy() + 1)
         self.texts, self.distinct, self.word = len(block), coded.dictionary, coded.indices.to_numpy()
@@ -119,13 +127,15 @@ class Training:
 
     It learns from at most ``max_rows`` labelled rows, half of each label, chosen by a hash of their
     id. Each of the ``passes`` over the clean ones adds the ``words_per_pass`` that score worst. Up
-    to half of the ``landmarks`` are toxic words. The costs are the penalties on margin violations.
+    to half of the ``landmarks`` are toxic words, and those beyond doubt are also taught with up to
+    ``strays`` inserted symbols. The costs are the penalties on margin violations.
     """
 
     max_rows: int = 8000
     passes: int = 4
     words_per_pass: int = 1000
     landmarks: int = 512
+    strays: int = 2
     toxic_cost: float = 30.0
     clean_cost: float = 6.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -136,6 +146,7 @@ class ToxicityModel:
     """Scores texts. It sees nothing but the text."""
 
     machine: KernelMachine
+    seams: Seams
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -147,20 +158,20 @@ class ToxicityModel:
         sample = stage(_labelled_sample(docs, labels, training.max_rows))
         scorer = _suspicion(sample, len(STEM_LENGTHS) * training.max_rows)
         toxic = _worst_words(sample.filter("toxic = 1"), scorer, training.max_rows)
-        clean = {}
+        clean, seams = {}, Seams.of((word.spelled for word in toxic if word.value >= _LIKELY), LONGEST_WORD)
         for _ in range(training.passes):
-            hardest = _worst_words(sample.filter("toxic = 0"), scorer, training.words_per_pass)
+            hardest = _worst_words(sample.filter("toxic = 0"), scorer, training.words_per_pass, seams)
             clean |= {word.spelled: word.sentences for word in hardest}
             machine = _fit_machine(toxic, clean, scorer, training)
             scorer = machine.margins
-        return cls(machine)
+        return cls(machine, seams)
 
     def score(self, text: Column | str = "text") -> Column:
         """A text's score from 0 to 1, toxic from 0.5 on. Null, empty and other texts without letters score 0."""
 
         @F.arrow_udf("double")
         def worst_margin(column: pa.Array) -> pa.Array:
-            pieces = (Sentences(block["text"]) for block in blocks([pa.record_batch({"text": column})]))
+            pieces = (Sentences(block["text"], self.seams) for block in blocks([pa.record_batch({"text": column})]))
             return pa.array(np.concatenate([[], *(piece.worst_per_text(self.machine.margins) for piece in pieces)]))
 
         # Marked so that a filter on the score doesn't have it computed twice.
@@ -212,12 +223,12 @@ def _suspicion(sample: DataFrame, count: int) -> WordScorer:
     return score
 
 
-def _worst_words(rows: DataFrame, scorer: WordScorer, count: int) -> list[Row]:
+def _worst_words(rows: DataFrame, scorer: WordScorer, count: int, seams: Seams = Seams()) -> list[Row]:
     """``spelled, value, sentences`` of the worst words that stand for a clean sentence or a toxic text's worst."""
 
     def represent(batches: Batches) -> Batches:
         for block in blocks(batches):
-            read = Sentences(block["text"])
+            read = Sentences(block["text"], seams)
             values = scorer(read.distinct).astype(float).round(4)
             # Each text settles ties in its own way, so that equally suspect words all get their turn.
             lots = chain(Words(read.distinct).hashes()[read.word], mix(block["doc_id"].to_numpy())[read.text])
@@ -235,10 +246,16 @@ def _worst_words(rows: DataFrame, scorer: WordScorer, count: int) -> list[Row]:
     return words.orderBy(F.desc("value"), "spelled").take(count)
 
 
+def _padded(word: bytes, strays: int) -> list[bytes]:
+    """The word with so many stray symbols inside it, in every way."""
+    ways = combinations_with_replacement(range(1, len(word)), strays)
+    return [bytes([_OTHER]).join(word[start:end] for start, end in zip((0, *cuts), (*cuts, None))) for cuts in ways]
+
+
 def _fit_machine(toxic: list[Row], clean: dict[bytes, int], scorer: WordScorer, training: Training) -> KernelMachine:
     """A word weighs as the root of its number of sentences, and a toxic one less if the evidence is thin.
 
-    Landmarks that are toxic beyond doubt are also taught with a stray symbol in each place, which
+    Landmarks that are toxic beyond doubt are also taught with stray symbols in all places, which
     widens their margins. For the others, that would take in the clean words that they resemble.
     """
     clean = clean or {b"a": 1}
@@ -246,9 +263,10 @@ def _fit_machine(toxic: list[Row], clean: dict[bytes, int], scorer: WordScorer,
     surest = sorted(cost_of, key=cost_of.get, reverse=True)[: training.landmarks // 2]
     hardest = [word for _, word in sorted(zip(-scorer(pa.array(list(clean))), clean))]
     certain = sorted({word.spelled for word in toxic if word.value >= _BEYOND_DOUBT}.intersection(surest))
+    disguises = [(word, _padded(word, count + 1)) for word in certain for count in range(training.strays)]
     words, signs, costs = zip(
         *((word, 1, cost) for word, cost in cost_of.items()),
-        *((w[:at] + bytes([_OTHER]) + w[at:], 1, cost_of[w] / len(w)) for w in certain for at in range(1, len(w))),
+        *((form, 1, cost_of[word] / (len(forms) + 1)) for word, forms in disguises for form in forms),
         *((word, -1, training.clean_cost * math.sqrt(sentences)) for word, sentences in clean.items()),
     )
     landmarks = pa.array([*surest, *hardest][: training.landmarks])
