@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tests.rows import tuples
 from vitaweave.llm.arrays import offsets_of
 from vitaweave.llm.attention import Architecture, AttentionModel, Windows
 from vitaweave.llm.lm_scoring import Schedule, score_documents
+from vitaweave.llm.token_tree import TokenTree
 
 END = 9
 
@@ -30,6 +32,12 @@ def model() -> AttentionModel:
     return replace(start, weights={name: draw.normal(size=values.shape) for name, values in start.weights.items()})
 
 
+def within_class(model: AttentionModel, hidden: np.ndarray) -> list[float]:
+    tree = model.tree
+    branches = 1 / (1 + np.exp(-tree.priors - tree.signs * (model.weights["forks"] @ hidden)[tree.forks]))
+    return [branches[start:end].prod() for start, end in pairwise(tree.offsets)]
+
+
 def token_by_token(model: AttentionModel, ids: list[int]) -> float:
     weights, padded, total = model.weights, [END] * 3 + ids + [END], 0
     for at, token in enumerate([*ids, END]):
@@ -38,7 +46,7 @@ def token_by_token(model: AttentionModel, ids: list[int]) -> float:
         attention = np.exp(weights["query"] @ inputs[:, -1] @ inputs)
         hidden = inputs[:, -1] + weights["value"] @ inputs @ attention / attention.sum()
         classes = np.exp(weights["output"] @ hidden + weights["bias"][:, 0])
-        probabilities = classes[model.token_class] / classes.sum() * 10**model.within_class
+        probabilities = classes[model.token_class] / classes.sum() * within_class(model, hidden)
         assert probabilities.sum() == pytest.approx(1)
         total += math.log10(probabilities[token])
     return total
@@ -62,12 +70,20 @@ def test_gradients_equal_finite_differences(model):
     assert flat.tolist() == pytest.approx(slopes, abs=1e-5)
 
 
-def test_attention_learns_what_the_last_token_alone_cannot_tell():
+def test_an_untrained_tree_gives_the_counted_shares_and_short_paths_to_frequent_tokens():
+    tree = TokenTree.of(np.array([0, 0, 0, 0, 1, 2, 2]), np.array([1.0, 8, 2, 5, 7, 3, 3]))
+    decisions = tree.decisions(np.arange(7), np.ones((2, 7)), np.zeros((tree.fork_count, 2)))
+    assert 10 ** decisions.log10_probabilities(7) == pytest.approx([1 / 16, 8 / 16, 2 / 16, 5 / 16, 1, 0.5, 0.5])
+    assert np.diff(tree.offsets).tolist() == [3, 1, 3, 2, 0, 1, 1]
+
+
+@pytest.mark.parametrize("classes", [40, 1])
+def test_attention_learns_what_the_last_token_alone_cannot_tell(classes):
     def texts(seed: int) -> tuple[np.ndarray, np.ndarray]:
         first = np.random.default_rng(seed).integers(8, size=40_000)
         return np.column_stack([first, 0 * first + 8, 0 * first + 8, first]).ravel(), np.arange(40_001) * 4
 
-    learner = untrained(Architecture(width=16, window=8, stride=6, classes=40))
+    learner = untrained(Architecture(width=16, window=8, stride=6, classes=classes))
     for seed in range(6):
         learner = learner.changed_by(learner.learn(*texts(seed), rate=0.03, seed=seed))
     assert learner.score(*texts(9)).mean() > -1.02 * math.log10(8)

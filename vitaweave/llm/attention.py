@@ -2,8 +2,8 @@
 
 Token and position embeddings feed one attention head with a residual connection. With one head, the
 key and output projections fold into the ``query`` and ``value`` matrices. The output is factored
-(Goodman, 2001): the network predicts the next token's class, and corpus counts give the token
-within its class, so the probabilities of all tokens sum to 1.
+(Goodman, 2001): the network predicts the next token's class, and then the token itself, fork by
+fork down the tree of that class. So the probabilities of all tokens sum to 1.
 
 Arrays are laid out as (feature, position, window), which keeps NumPy's inner loops long. The
 attention of a whole batch of windows is computed at once, in just the cells that the causal mask leaves.
@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from vitaweave.llm.arrays import offsets_of, ranges, sums_between
+from vitaweave.llm.token_tree import Decisions, TokenTree
 
 BATCH_WINDOWS = 1024
 
@@ -73,12 +74,12 @@ class Windows:
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """The weights, each token's class, and its log10 probability within that class."""
+    """The weights, each token's class, and the trees that lead from the classes to the tokens."""
 
     sizes: Architecture
     weights: Weights
     token_class: np.ndarray
-    within_class: np.ndarray
+    tree: TokenTree
     end_id: int
 
     @classmethod
@@ -92,6 +93,7 @@ class AttentionModel:
         token_class[order] = (np.cumsum(smoothed[order]) - smoothed[order] / 2) / smoothed.sum() * sizes.classes
         token_class = np.unique(token_class, return_inverse=True)[1]
         class_counts, draw = np.bincount(token_class, smoothed), np.random.default_rng(0)
+        tree = TokenTree.of(token_class, smoothed)
         weights = {
             "embedding": draw.normal(0, 0.1, (len(spellings), sizes.width)),
             "position": draw.normal(0, 0.3, (sizes.width, sizes.window, 1)),
@@ -99,9 +101,10 @@ class AttentionModel:
             "value": draw.normal(0, 1 / math.sqrt(sizes.width), (sizes.width, sizes.width)),
             "output": draw.normal(0, 0.1, (len(class_counts), sizes.width)),
             "bias": np.log(class_counts / class_counts.sum())[:, None],
+            "forks": draw.normal(0, 0.1, (tree.fork_count, sizes.width)),
         }
         weights = {name: values.astype(np.float32) for name, values in weights.items()}
-        return cls(sizes, weights, token_class, np.log10(smoothed / class_counts[token_class]), end_id)
+        return cls(sizes, weights, token_class, tree, end_id)
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text's ids and of its end."""
@@ -109,22 +112,24 @@ class AttentionModel:
         sums = np.empty(windows.count)
         for which in (np.s_[at : at + BATCH_WINDOWS] for at in range(0, windows.count, BATCH_WINDOWS)):
             tokens, real = windows.batch(which)
-            of_class = self._forward(tokens)[-1].ravel()[self._target_cells(tokens)].reshape(real.shape)
-            of_token = np.log10(np.maximum(of_class, 1e-38)) + self.within_class[tokens[-self.sizes.stride :]]
-            sums[which] = (of_token * real).sum(axis=0)
+            *_, hidden, classes = self._forward(tokens)
+            of_class = np.log10(np.maximum(classes.ravel()[self._target_cells(tokens)], 1e-38))
+            of_token = of_class + self._decisions(tokens, hidden).log10_probabilities(real.size)
+            sums[which] = (of_token.reshape(real.shape) * real).sum(axis=0)
         return sums_between(sums, windows.bounds)
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """How one pass of Adam over all windows of some texts would change the weights, as one vector.
 
-        The pass runs on just the tokens that the texts use, and its rate falls to 0.
+        The pass runs on just the tokens and forks that the texts use, and its rate falls to 0.
         """
         used = np.bincount(ids, minlength=len(self.token_class)) > 0
         used[self.end_id] = True
         renumbered = (np.cumsum(used) - 1).astype(ids.dtype)
-        weights = {name: values.copy() for name, values in self.weights.items()}
-        weights["embedding"] = weights["embedding"][used]
-        local = replace(self, weights=weights, token_class=self.token_class[used])
+        tree, passed = self.tree.restricted(used)
+        rows = dict.fromkeys(self.weights, np.s_[:]) | {"embedding": used, "forks": passed}
+        weights = {name: values[rows[name]].copy() for name, values in self.weights.items()}
+        local = replace(self, weights=weights, token_class=self.token_class[used], tree=tree)
         windows = Windows(renumbered.take(ids), offsets, renumbered[self.end_id], self.sizes)
 
         steps = math.ceil(windows.count / BATCH_WINDOWS)
@@ -136,10 +141,10 @@ class AttentionModel:
                 square[name] = 0.99 * square[name] + 0.01 * gradient * gradient
                 weights[name] -= size * mean[name] / (np.sqrt(square[name]) + 1e-6)
 
-        embedding = self.weights["embedding"].copy()
-        embedding[used] = weights["embedding"]
-        learned = weights | {"embedding": embedding}
-        return np.concatenate([(learned[name] - values).ravel() for name, values in self.weights.items()])
+        changes = {name: np.zeros_like(values) for name, values in self.weights.items()}
+        for name, change in changes.items():
+            change[rows[name]] = weights[name] - self.weights[name][rows[name]]
+        return np.concatenate([change.ravel() for change in changes.values()])
 
     def changed_by(self, change: np.ndarray) -> AttentionModel:
         """The model after a change such as :meth:`learn` gives."""
@@ -152,8 +157,11 @@ class AttentionModel:
         inputs, queries, attention, context, hidden, d_logits = self._forward(tokens)
         own = np.s_[:, -self.sizes.stride :]
         d_logits.ravel()[self._target_cells(tokens)] -= 1
-        d_logits *= real.ravel().astype(d_logits.dtype) / int(real.sum())
-        d_hidden = (self.weights["output"].T @ d_logits).reshape(hidden.shape)
+        shares = real.ravel().astype(d_logits.dtype) / int(real.sum())
+        d_logits *= shares
+        d_forks, d_hidden = np.zeros_like(self.weights["forks"]), self.weights["output"].T @ d_logits
+        self._decisions(tokens, hidden).add_gradients(shares, d_forks, d_hidden)
+        d_hidden = d_hidden.reshape(hidden.shape)
         d_context = _project(self.weights["value"].T, d_hidden)
         d_scores, d_queries, d_inputs = np.empty_like(attention), np.empty_like(queries), np.empty_like(inputs)
         for query, keys in self.sizes.unmasked_keys():
@@ -175,8 +183,12 @@ class AttentionModel:
             "value": _flat(d_hidden) @ _flat(context).T,
             "output": d_logits @ _flat(hidden).T,
             "bias": d_logits.sum(axis=1, keepdims=True),
+            "forks": d_forks,
         }
 
+    def _decisions(self, tokens: np.ndarray, hidden: np.ndarray) -> Decisions:
+        return self.tree.decisions(tokens[-self.sizes.stride :].ravel(), _flat(hidden), self.weights["forks"])
+
     def _forward(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """All layers' values for a batch; the last are the classes' probabilities for each prediction."""
         window, stride = self.sizes.window, self.sizes.stride
