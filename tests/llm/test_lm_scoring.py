@@ -17,7 +17,7 @@ from tests.rows import tuples
 from vitaweave.llm.arrays import offsets_of
 from vitaweave.llm.attention import Architecture, AttentionModel, Windows
 from vitaweave.llm.lm_scoring import Schedule, score_documents
-from vitaweave.llm.token_tree import TokenTree
+from vitaweave.llm.token_tree import Decisions, TokenTree
 
 END = 9
 
@@ -72,21 +72,22 @@ def test_gradients_equal_finite_differences(model):
 
 def test_an_untrained_tree_gives_the_counted_shares_and_short_paths_to_frequent_tokens():
     tree = TokenTree.of(np.array([0, 0, 0, 0, 1, 2, 2]), np.array([1.0, 8, 2, 5, 7, 3, 3]))
-    decisions = tree.decisions(np.arange(7), np.ones((2, 7)), np.zeros((tree.fork_count, 2)))
-    assert 10 ** decisions.log10_probabilities(7) == pytest.approx([1 / 16, 8 / 16, 2 / 16, 5 / 16, 1, 0.5, 0.5])
+    decisions = Decisions(tree, np.arange(7), np.ones((2, 7)), np.zeros((tree.fork_count, 2)))
+    assert 10 ** decisions.log10_probabilities() == pytest.approx([1 / 16, 8 / 16, 2 / 16, 5 / 16, 1, 0.5, 0.5])
     assert np.diff(tree.offsets).tolist() == [3, 1, 3, 2, 0, 1, 1]
 
 
-@pytest.mark.parametrize("classes", [40, 1])
-def test_attention_learns_what_the_last_token_alone_cannot_tell(classes):
+# With one class the tree alone chooses the token, which takes longer to learn.
+@pytest.mark.parametrize(("classes", "passes", "rate"), [(40, 6, 0.03), (1, 18, Schedule.rate)])
+def test_attention_learns_what_the_last_token_alone_cannot_tell(classes, passes, rate):
     def texts(seed: int) -> tuple[np.ndarray, np.ndarray]:
         first = np.random.default_rng(seed).integers(8, size=40_000)
         return np.column_stack([first, 0 * first + 8, 0 * first + 8, first]).ravel(), np.arange(40_001) * 4
 
     learner = untrained(Architecture(width=16, window=8, stride=6, classes=classes))
-    for seed in range(6):
-        learner = learner.changed_by(learner.learn(*texts(seed), rate=0.03, seed=seed))
-    assert learner.score(*texts(9)).mean() > -1.02 * math.log10(8)
+    for seed in range(passes):
+        learner = learner.changed_by(learner.learn(*texts(seed), rate=rate, seed=seed))
+    assert learner.score(*texts(99)).mean() > -1.02 * math.log10(8)
 
 
 def test_word_frequency_scores_of_odd_documents(documents):

@@ -114,7 +114,7 @@ class AttentionModel:
             tokens, real = windows.batch(which)
             *_, hidden, classes = self._forward(tokens)
             of_class = np.log10(np.maximum(classes.ravel()[self._target_cells(tokens)], 1e-38))
-            of_token = of_class + self._decisions(tokens, hidden).log10_probabilities(real.size)
+            of_token = of_class + self._decisions(tokens, hidden).log10_probabilities()
             sums[which] = (of_token.reshape(real.shape) * real).sum(axis=0)
         return sums_between(sums, windows.bounds)
 
@@ -159,9 +159,8 @@ class AttentionModel:
         d_logits.ravel()[self._target_cells(tokens)] -= 1
         shares = real.ravel().astype(d_logits.dtype) / int(real.sum())
         d_logits *= shares
-        d_forks, d_hidden = np.zeros_like(self.weights["forks"]), self.weights["output"].T @ d_logits
-        self._decisions(tokens, hidden).add_gradients(shares, d_forks, d_hidden)
-        d_hidden = d_hidden.reshape(hidden.shape)
+        d_forks, by_tree = self._decisions(tokens, hidden).gradients(shares, len(self.weights["forks"]))
+        d_hidden = (self.weights["output"].T @ d_logits + by_tree).reshape(hidden.shape)
         d_context = _project(self.weights["value"].T, d_hidden)
         d_scores, d_queries, d_inputs = np.empty_like(attention), np.empty_like(queries), np.empty_like(inputs)
         for query, keys in self.sizes.unmasked_keys():
@@ -187,12 +186,12 @@ class AttentionModel:
         }
 
     def _decisions(self, tokens: np.ndarray, hidden: np.ndarray) -> Decisions:
-        return self.tree.decisions(tokens[-self.sizes.stride :].ravel(), _flat(hidden), self.weights["forks"])
+        return Decisions(self.tree, tokens[-self.sizes.stride :].ravel(), _flat(hidden), self.weights["forks"])
 
     def _forward(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """All layers' values for a batch; the last are the classes' probabilities for each prediction."""
         window, stride = self.sizes.window, self.sizes.stride
-        inputs = np.moveaxis(self.weights["embedding"].take(tokens[:-1], axis=0), 2, 0).copy()
+        inputs = np.moveaxis(self.weights["embedding"].take(tokens[:-1], axis=0, mode="clip"), 2, 0).copy()
         inputs += self.weights["position"]
         queries = _project(self.weights["query"], inputs[:, -stride:])
         attention, context = np.empty((stride, window, tokens.shape[1]), inputs.dtype), np.empty_like(queries)

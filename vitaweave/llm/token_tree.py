@@ -10,36 +10,13 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
 from vitaweave.llm.arrays import offsets_of, ranges
 
 
-@dataclass(frozen=True)
-class Decisions:
-    """The steps on the paths of some predicted tokens: whose they are, and what meets at their forks."""
-
-    owners: np.ndarray
-    forks: np.ndarray
-    signs: np.ndarray
-    vectors: np.ndarray
-    states: np.ndarray
-    log_odds: np.ndarray
-
-    def log10_probabilities(self, predictions: int) -> np.ndarray:
-        """Each predicted token's log10 probability within its class."""
-        losses = np.log1p(np.exp(-np.abs(self.log_odds))) - np.minimum(self.log_odds, 0)
-        return np.bincount(self.owners, losses, predictions) / -math.log(10)
-
-    def add_gradients(self, shares: np.ndarray, d_vectors: np.ndarray, d_states: np.ndarray) -> None:
-        """Add the derivatives of the cross-entropy, in which the predictions have these ``shares``."""
-        slopes = (np.tanh(self.log_odds / 2) - 1) / 2 * self.signs * shares.take(self.owners)
-        for feature, (state, vector) in enumerate(zip(self.states.T, self.vectors.T)):
-            np.add.at(d_vectors[:, feature], self.forks, slopes * state)
-            np.add.at(d_states[feature], self.owners, slopes * vector)
-
-
 @dataclass(frozen=True)
 class TokenTree:
     """Token ``t`` is reached by the steps from ``offsets[t]`` to ``offsets[t + 1]``.
@@ -82,13 +59,52 @@ class TokenTree:
         passed, forks = np.unique(self.forks[steps], return_inverse=True)
         return TokenTree(offsets_of(depths), forks, self.signs[steps], self.priors[steps]), passed
 
-    def decisions(self, tokens: np.ndarray, states: np.ndarray, fork_vectors: np.ndarray) -> Decisions:
-        """The way down to each token, given a column of ``states`` for each."""
-        starts = self.offsets.take(tokens)
-        depths = self.offsets.take(tokens + 1) - starts
-        owners = np.repeat(np.arange(len(tokens)), depths)
-        steps = (starts + depths - depths.cumsum()).take(owners) + np.arange(len(owners))
-        forks, signs = self.forks.take(steps), self.signs.take(steps)
-        vectors, own = fork_vectors.take(forks, axis=0), np.ascontiguousarray(states.T).take(owners, axis=0)
-        log_odds = (vectors * own) @ np.ones(len(states), own.dtype) * signs + self.priors.take(steps)
-        return Decisions(owners, forks, signs, vectors, own, log_odds)
+
+class Decisions:
+    """The steps down to some predicted tokens, given a column of ``states`` for each.
+
+    Predictions are taken deepest first, and steps level by level. Each level then concerns a prefix
+    of the predictions, so states and their gradients move by slices, far faster than by indexing.
+    """
+
+    def __init__(self, tree: TokenTree, tokens: np.ndarray, states: np.ndarray, fork_vectors: np.ndarray):
+        starts = _gather(tree.offsets, tokens)
+        depths = (_gather(tree.offsets[1:], tokens) - starts).astype(np.uint8)
+        self._order = np.argsort(~depths, kind="stable")
+        self._places = np.empty_like(self._order)
+        self._places[self._order] = np.arange(len(tokens))
+        self._widths = (len(tokens) - np.bincount(depths).cumsum()).tolist()
+
+        starts = _gather(starts, self._order)
+        steps = np.concatenate([starts[:width] + level for level, width in enumerate(self._widths)])
+        self._forks, self._signs = _gather(tree.forks, steps).astype(np.intp, copy=False), _gather(tree.signs, steps)
+        self._vectors, self._states = _gather(fork_vectors, self._forks, axis=0).T.copy(), self._per_step(states)
+        self._log_odds = np.einsum("fs,fs->s", self._vectors, self._states) * self._signs + _gather(tree.priors, steps)
+
+    def log10_probabilities(self) -> np.ndarray:
+        """Each predicted token's log10 probability within its class."""
+        losses = np.log1p(np.exp(-np.abs(self._log_odds))) - np.minimum(self._log_odds, 0)
+        return self._per_prediction(losses) / -math.log(10)
+
+    def gradients(self, shares: np.ndarray, fork_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The derivatives by fork vectors and by states of a cross-entropy in which predictions have ``shares``."""
+        slopes = (np.tanh(self._log_odds / 2) - 1) * self._signs * self._per_step(shares / 2)
+        d_vectors = np.zeros((len(self._states), fork_count), slopes.dtype)
+        for d_feature, state in zip(d_vectors, self._states):
+            np.add.at(d_feature, self._forks, slopes * state)
+        return d_vectors.T.copy(), self._per_prediction(self._vectors * slopes)
+
+    def _per_step(self, values: np.ndarray) -> np.ndarray:
+        ordered = _gather(values, self._order)
+        return np.concatenate([ordered[..., :width] for width in self._widths], axis=-1)
+
+    def _per_prediction(self, values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((*values.shape[:-1], len(self._order)), values.dtype)
+        for width, end in zip(self._widths, accumulate(self._widths)):
+            sums[..., :width] += values[..., end - width : end]
+        return _gather(sums, self._places)
+
+
+def _gather(values: np.ndarray, places: np.ndarray, axis: int = -1) -> np.ndarray:
+    """The places are known to be in range, and clipping them takes half the time of checking them."""
+    return values.take(places, axis, mode="clip")
