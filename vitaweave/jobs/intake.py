@@ -40,7 +40,9 @@ def ingest_folder(listing: DataFrame, folder: str, store: Store, decoder: PdfDec
 
     texts = store.table("cv_texts")
     for version, run in texts.not_yet_fed_from(decoded):
-        parts = decoded_tables(decoded.rows_of(version))
+        # The ids are hashes, so only sorting lets a reader of a few CVs skip the others.
+        unsorted = decoded_tables(decoded.rows_of(version))
+        parts = {name: rows.sortWithinPartitions("cv_id") for name, rows in unsorted.items()}
         last = parts.pop("cv_texts")
         concurrently(store.spark, *(partial(store.table(name).append, rows, run) for name, rows in parts.items()))
         texts.append(last, run)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import stage
+from vitaweave.session import stage, staging
 
 # A further hop is one join, far less than a further pass.
 _HOPS = 2
@@ -17,12 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots get no row of their own. Large-star and small-star steps alternate (Kiveris et al., 2014),
     so a long chain takes a logarithmic number of passes, and a hub's neighbours are only ever
-    reduced by ``min``.
+    reduced by ``min``. Only the result stays in the shared folder.
     """
-    links = stage(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").filter("high != low").distinct())
-    while not _are_stars(links):
-        links = stage(_large_star(stage(_small_star(links))))
-    return links.selectExpr("high AS node", "low AS root")
+    with staging(edges.sparkSession) as hold:
+        links = hold(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").filter("high != low").distinct())
+        while not _are_stars(links):
+            links = hold(_large_star(hold(_small_star(links))))
+        return stage(links.selectExpr("high AS node", "low AS root"))
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitaweave.operators.extraction import extract_texts, readable
 from vitaweave.operators.skew import rows_for
 from vitaweave.operators.skills import detect_skills
 from vitaweave.session import materialize, stage
+from vitaweave.sources.pruning import around_keys
 from vitaweave.sources.tables import Tables
 
 
@@ -39,10 +39,10 @@ def detected_skills(tables: Tables) -> DataFrame:
 def for_uploads(tables: Tables, uploads: DataFrame, *tool_tables: str) -> Tables:
     """The inputs for just these uploads: their texts, and their rows of ``cv_pages`` and ``tool_tables``.
 
-    The range of their ids is pushed down to the scans. Where ids grow with time, a batch of new
-    uploads then skips the files and row groups of all older ones.
+    Ranges around their ids are pushed down to the scans. Where ids grow with time, or the tables are
+    sorted by them as after a folder ingest, a small batch skips most rows of the other uploads.
     """
-    in_range = F.col("cv_id").between(*uploads.agg(F.min("cv_id"), F.max("cv_id")).first())
+    in_range = around_keys(uploads, "cv_id")
     narrowed = {
         name: tables[name].filter(in_range).join(uploads, "cv_id", "left_semi") for name in ("cv_pages", *tool_tables)
     }

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitaweave.session import concurrently, scratch_folder
+from vitaweave.sources.pruning import around_keys
 
 # After this many upserts a table is rewritten whole, which bounds the work of reading it.
 UPSERTS_BEFORE_REWRITE = 16
@@ -105,10 +106,10 @@ class Table:
         return self.read() if self.versions() else like.limit(0)
 
     def read_around(self, batch: DataFrame, key: str) -> DataFrame:
-        """:meth:`read_or_empty` within the batch's range of ``key``, for which the scan skips files and row groups."""
+        """:meth:`read_or_empty` around the batch's ``key`` values, for which the scan skips files and row groups."""
         if not self.versions():
             return batch.limit(0)
-        return self.read().filter(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+        return self.read().filter(around_keys(batch, key))
 
     def rows_of(self, *versions: Version) -> DataFrame:
         """The rows that these versions wrote."""
