@@ -12,7 +12,7 @@ from tests.rows import tuples, upload
 from tests.test_matching import random_texts, refit_scores
 from vitaweave.jobs.index import build_index, search_index
 from vitaweave.operators import kernels, personal, posting_graph
-from vitaweave.operators.neighbours import GraphShape, link_neighbours
+from vitaweave.operators.neighbours import GraphShape, link_lists, nearest_neighbours
 from vitaweave.plans.matching import MatchPlan
 from vitaweave.plans.texts import with_texts
 from vitaweave.sources.store import Store
@@ -55,7 +55,8 @@ def test_leaves_find_most_true_neighbours_and_links_stay_few(frame):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = ((node, np.flatnonzero(point).tolist(), point[point > 0].tolist()) for node, point in enumerate(points))
     nodes = frame("node long, terms array<int>, weights array<double>", *rows)
-    links = dict(tuples(link_neighbours(nodes, GraphShape(nearest=8, most_links=12, leaf_rows=48))))
+    shape = GraphShape(nearest=8, most_links=12, leaf_rows=48)
+    links = dict(tuples(link_lists(nearest_neighbours(nodes, shape), shape)))
     nearest = np.argsort(-points @ points.T)[:, 1:9]
     assert np.mean([np.isin(nearest[node], links[node]) for node in range(900)]) > 0.8
     assert all(node not in linked for node, linked in links.items()) and np.mean(list(map(len, links.values()))) < 13

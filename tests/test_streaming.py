@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import day, page, record, tuples, upload
 from vitaweave import cli
+from vitaweave.jobs.index import update_index
 from vitaweave.jobs.matching import fit_shared_model, vectorize_cvs
 from vitaweave.sources.schemas import TABLES
 from vitaweave.sources.tables import Tables
@@ -44,6 +45,20 @@ def test_each_upload_is_matched_once(deliver, tables, store):
     assert tuples(store.read("unreadable_cvs"), "cv_id") == [(3,)]
 
 
+def test_each_upload_is_served_once_from_the_index_as_it_then_stands(deliver, tables, store):
+    listed = [{"row_pos": 0, "title": "python"}, {"row_pos": 1, "title": "java"}, {"row_pos": 2, "title": "rust"}]
+
+    def start(stream):
+        if store.table("live_shortlists").versions():
+            update_index(tables(job_postings=listed), store)
+        return uploads.start_index_matches(stream, tables(job_postings=listed[:2]), store, k=1)
+
+    deliver("cv_files", start, [upload(1, "python")], [upload(2, "rust"), upload(3, None)], "live_shortlists")
+    assert tuples(store.read("live_shortlists"), "cv_id", "title") == [(1, "python"), (2, "rust")]
+    assert tuples(store.read("live_search_reports"), "postings", "recall") == [(2, 1.0), (3, 1.0)]
+    assert tuples(store.read("live_unreadable_cvs"), "cv_id") == [(3,)]
+
+
 def test_command_line_drains_an_inbox(frame, store, tmp_path, capsys):
     frame("cv_pages", page(1, 0, "only page")).write.parquet(str(tmp_path / "inbox"))
     cli.main(["stream", "pages", "--inbox", str(tmp_path / "inbox"), "--output", store.folder])

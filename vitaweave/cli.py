@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitaweave.jobs import applications, catalog, index, intake, learning, matching, postings, quality, reading
+from vitaweave.jobs.candidates import index_candidates, search_candidates
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
@@ -28,7 +29,7 @@ from vitaweave.sources.word_files import with_word_files
 from vitaweave.streaming.applications import start_applicant_leaders
 from vitaweave.streaming.postings import start_job_alerts, start_live_catalog, start_skill_demand
 from vitaweave.streaming.runner import read_inbox
-from vitaweave.streaming.uploads import start_cv_matches, start_page_assembly, start_quality_scores
+from vitaweave.streaming.uploads import start_cv_matches, start_index_matches, start_page_assembly, start_quality_scores
 
 
 def _weights(text: str) -> Weights:
@@ -47,7 +48,8 @@ OPTIONS = {
     "by_experience": {"action": argparse.BooleanOptionalAction, "help": "mark down jobs that ask for more years"},
     "by_seniority": {"action": "store_true", "help": "let a job without stated years ask for those of its level"},
     "recall": {"type": float, "help": "share of the true matches to find"},
-    "rebuild": {"action": argparse.BooleanOptionalAction, "help": "replace an index of other postings"},
+    "rebuild": {"action": argparse.BooleanOptionalAction, "help": "bring an index of other postings up to date"},
+    "least_kept": {"type": float, "help": "share of unchanged postings up to which the index is built anew"},
     "hold_out": {"action": "store_true", "help": "hide every fifth application, and report how many are found"},
     "slots": {"type": int, "help": "number of features that tokens are hashed into"},
     "models": {"metavar": "DIR", "help": "folder that holds the trained models"},
@@ -79,7 +81,11 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "match": (matching.match_cvs, ("k",)),
     "match-report": (matching.report_matches, ("k", "by_experience", "by_seniority")),
     "build-index": (index.build_index, ()),
+    "update-index": (index.update_index, ("least_kept",)),
     "search-index": (index.search_index, ("k", "by_experience", "recall", "rebuild")),
+    "index-report": (index.report_from_index, ("k", "by_seniority", "recall", "rebuild")),
+    "index-candidates": (index_candidates, ()),
+    "search-candidates": (search_candidates, ("k", "recall")),
     "explain": (matching.explain_shortlists, ("k",)),
     "fit-shared": (matching.fit_shared_model, ("vocabulary_size",)),
     "vectorize-postings": (matching.vectorize_postings, ()),
@@ -132,6 +138,7 @@ class Stream(NamedTuple):
 
 STREAMS = {
     "matches": Stream(start_cv_matches, "cv_files", "shortlists", reads_tables=True),
+    "index-matches": Stream(start_index_matches, "cv_files", "live_shortlists", reads_tables=True),
     "quality": Stream(start_quality_scores, "cv_files", "upload_quality", reads_tables=True),
     "pages": Stream(start_page_assembly, "cv_pages", "assembled_texts"),
     "catalog": Stream(start_live_catalog, "job_feed", "live_catalog"),

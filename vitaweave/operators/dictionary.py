@@ -15,6 +15,7 @@ from vitaweave.session import materialize
 class TermDictionary:
     """``entries`` of ``term, total, postings, term_id``, where ids count from 1 by falling total and then by term.
 
+    In a :meth:`continued` dictionary, that order holds just for the leading terms.
     ``tail_total`` is the highest total among the terms too rare to be broadcast, or 0 if there are none.
     """
 
@@ -24,12 +25,28 @@ class TermDictionary:
     @classmethod
     def of(cls, statistics: DataFrame, broadcast_terms: int) -> TermDictionary:
         """Number all terms of some stored statistics. At most ``broadcast_terms`` of them are ever broadcast."""
-        order = [-F.col("total"), "term"]
-        first_of_tail = statistics.select("total").orderBy(F.desc("total")).offset(broadcast_terms).first()
-        if not first_of_tail:
+        order, tail_total = [-F.col("total"), "term"], _tail_total(statistics, broadcast_terms)
+        if not tail_total:
             return cls(top_rows(statistics, order, broadcast_terms, "term_id"), 0)
         numbered = number_rows(statistics.withColumn("all", F.lit(0)), ["all"], order, "term_id")
-        return cls(materialize(numbered.select(*statistics.columns, F.col("term_id").cast("int"))), first_of_tail.total)
+        return cls(materialize(numbered.select(*statistics.columns, F.col("term_id").cast("int"))), tail_total)
+
+    @classmethod
+    def continued(cls, statistics: DataFrame, leading: int, broadcast_terms: int) -> TermDictionary:
+        """Number stored statistics whose known terms have a ``former_id``, changing as few of those as can be.
+
+        The ``leading`` commonest terms take the first ids. Terms that they displace, and new ones, get
+        ids beyond all others. So at most twice ``leading`` known terms change their id.
+        """
+        first = materialize(top_rows(statistics.select("term", "total"), [-F.col("total"), "term"], leading, "rank"))
+        taken = first.count()
+        last = max(statistics.agg(F.zeroifnull(F.max("former_id"))).first()[0], taken)
+        settled = F.coalesce("rank", F.when(F.col("former_id") > taken, F.col("former_id")))
+        placed = statistics.join(F.broadcast(first.drop("total")), "term", "left").withColumn("term_id", settled)
+        waiting = number_rows(placed.filter("term_id IS NULL").withColumn("all", F.lit(0)), ["all"], ["term"], "place")
+        entries = placed.filter("term_id IS NOT NULL").select(*statistics.columns, "term_id")
+        appended = waiting.select(*statistics.columns, (F.col("place") + last).cast("int").alias("term_id"))
+        return cls(materialize(entries.unionByName(appended)), _tail_total(statistics, broadcast_terms))
 
     @property
     def common(self) -> DataFrame:
@@ -54,3 +71,8 @@ class TermDictionary:
             packed = looked_up.agg(known)
         ordered = packed.withColumn("entries", F.sort_array("entries"))
         return ordered.selectExpr(key, "entries.term_id AS terms", "entries.count AS counts")
+
+
+def _tail_total(statistics: DataFrame, broadcast_terms: int) -> int:
+    first_of_tail = statistics.select("total").orderBy(F.desc("total")).offset(broadcast_terms).first()
+    return first_of_tail.total if first_of_tail else 0

@@ -53,8 +53,13 @@ def best_postings_for_experience(
     queries = models.drop("spellings").join(years, "cv_id", "left")
     items = postings.join(requirements.select("row_pos", "min_years"), "row_pos")
     ceiling = Ceiling(POSTING_WEIGHTS, partial(_by_experience, personal_ceiling), handicaps=("min_years",))
+    return with_factors(_postings_for_cvs(queries, items, partial(_by_experience, personal_cosine), k, ceiling=ceiling))
+
+
+def with_factors(matches: DataFrame) -> DataFrame:
+    """Weighted matches that have ``years`` and ``min_years``, with each score taken apart into its two factors."""
     factor = experience_factor(F.col("years"), F.col("min_years"))
-    return _postings_for_cvs(queries, items, partial(_by_experience, personal_cosine), k, ceiling=ceiling).select(
+    return matches.select(
         "cv_id", "match_rank", "row_pos", (F.col("score") / factor).alias("similarity"), factor.alias("factor"), "score"
     )
 

@@ -77,9 +77,12 @@ class PostingIndex:
         The last is the squared length of the posting's vector under the base model.
         """
         counts = without_stop_words(term_rows(self.texts, "row_pos"), self.stop_words)
+        return materialize(self.with_base_square(self.dictionary.pack(counts, "row_pos")))
+
+    def with_base_square(self, packed: DataFrame) -> DataFrame:
+        """Rows of ``terms`` and ``counts`` with their squared length under the base model."""
         squares = F.zip_with("terms", "counts", lambda term, count: (count * self.base_idf(term)) ** 2)
-        base_square = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return materialize(self.dictionary.pack(counts, "row_pos").withColumn("base_square", base_square))
+        return packed.withColumn("base_square", F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
     def base_idf(self, term_id: Column) -> Column:
         """The idf of a term under the base model, which holds the lowest ids; 0 for any other."""

@@ -92,11 +92,19 @@ class MatchPlan:
             lambda: materialize(self.cv_skills()),
             lambda: self.sides,
         )
-        weighing, asked = years if by_experience or by_seniority else years.limit(0), requirements(self.postings)
-        if by_seniority:
-            needed = seniority.needed_years(self.postings, seniority.level_years(self.postings))
-            asked = materialize(needed.withColumnRenamed("needed_years", "min_years"))
-        matches = matching.best_postings_for_experience(*sides, weighing, asked, k)
+        weighing = years if by_experience or by_seniority else years.limit(0)
+        matches = matching.best_postings_for_experience(*sides, weighing, self.asked_years(by_seniority), k)
+        return self.described(matches, years, cv_skills)
+
+    def asked_years(self, by_seniority: bool) -> DataFrame:
+        """``row_pos, min_years`` as each posting states them, or ``by_seniority`` else as usual at its level."""
+        if not by_seniority:
+            return requirements(self.postings).select("row_pos", "min_years")
+        needed = seniority.needed_years(self.postings, seniority.level_years(self.postings))
+        return materialize(needed.selectExpr("row_pos", "needed_years AS min_years"))
+
+    def described(self, matches: DataFrame, years: DataFrame, cv_skills: DataFrame) -> DataFrame:
+        """Weighted matches as the rows of a :meth:`report`."""
         overlap = skills.skill_overlap(matches, skills.required_skills(self.postings), cv_skills)
         described = overlap.join(years, "cv_id").join(cv_skills, "cv_id", "left")
         return described.join(self.postings.select("row_pos", "job_id", "title"), "row_pos").selectExpr(

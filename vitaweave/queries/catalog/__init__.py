@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitaweave.jobs import catalog
-from vitaweave.operators.catalog import compare_statistics
+from vitaweave.jobs import catalog, index
+from vitaweave.operators.catalog import as_postings, compare_statistics
 from vitaweave.plans.texts import with_texts
 from vitaweave.queries.runs import earlier_and_later
 from vitaweave.sources.schemas import LISTING
@@ -40,6 +40,15 @@ def match_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.refresh_shortlists(tables, store)
 
 
+def match_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each CV's five best jobs after the feed, from an index that took in the changes without a new build."""
+    tables, store = Tables(spark, data_dir).require("job_postings", "job_feed", "word_lists"), Store.scratch(spark)
+    index.build_index(tables.with_tables(job_postings=as_postings(catalog.start_catalog(tables, store))), store)
+    merged = tables.with_tables(job_postings=as_postings(catalog.merge_feed(tables, store)))
+    index.update_index(merged, store, least_kept=0)
+    return index.search_index(merged, store, rebuild=False).drop("row_pos")
+
+
 def cv_match_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs on each CV's refreshed shortlist that were first listed after its owner last looked."""
     return catalog.alert_owners(Tables(spark, data_dir), Store.scratch(spark))

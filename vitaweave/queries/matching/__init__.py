@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs import matching as jobs
-from vitaweave.jobs.index import search_index
+from vitaweave.jobs.candidates import index_candidates, search_candidates
+from vitaweave.jobs.index import report_from_index, search_index
 from vitaweave.learning.approximate import approximate_postings
 from vitaweave.operators import market, matching, reposts, skills
 from vitaweave.operators.extraction import readable
@@ -39,6 +40,11 @@ def match_index_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(Tables(spark, data_dir), Store.scratch(spark), by_experience=True)
 
 
+def match_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each CV's five best postings by experience and seniority, with both sides' skills, from the index."""
+    return report_from_index(Tables(spark, data_dir), Store.scratch(spark), by_seniority=True)
+
+
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's five best postings weighted by the experience in its text, with both sides' skills."""
     return jobs.report_matches(Tables(spark, data_dir), Store.scratch(spark))
@@ -130,6 +136,13 @@ def job_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row_pos", "candidate_rank", "cv_id", "score")
 
 
+def job_index_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each posting's five best CVs, served from a stored graph of the latest readable CV versions."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark)
+    index_candidates(tables, store)
+    return search_candidates(tables, store)
+
+
 def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's five most similar postings of other jobs."""
     tables = Tables(spark, data_dir)

@@ -22,6 +22,13 @@ def stream_cv_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("shortlists")
 
 
+def stream_index_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each CV's five best postings, served from the stored index as it is uploaded."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark)
+    uploads.start_index_matches(_replayed(tables, "cv_files"), tables, store).awaitTermination()
+    return store.read("live_shortlists")
+
+
 def stream_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CV's quality, scored as it is uploaded."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
