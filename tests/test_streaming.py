@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import day, page, record, tuples, upload
 from vitaweave import cli
+from vitaweave.jobs.candidates import index_candidates, update_candidates
 from vitaweave.jobs.index import update_index
 from vitaweave.jobs.matching import fit_shared_model, vectorize_cvs
 from vitaweave.sources.schemas import TABLES
@@ -147,6 +148,21 @@ def test_each_feed_record_raises_its_alerts_once(deliver, tables, store):
     assert tuples(store.read("job_alerts"), "record_no", "job_id", "cv_id") == [(1, 7, 2), (2, 8, 1)]
 
 
+def test_each_feed_record_alerts_once_from_the_pool_as_it_then_stands(deliver, tables, store):
+    pool = [upload(1, "cook"), upload(2, "java")]
+    index_candidates(tables(job_postings=[(0, 1, "cook java")], cv_files=pool[:1]), store)
+
+    def start(stream):
+        if store.table("index_alerts").versions():
+            update_candidates(tables(cv_files=pool), store, least_kept=1)
+        return postings.start_index_alerts(stream, store)
+
+    later = [record(2, "8,java"), record(3, "9,unheard of"), record(4, 'x,"unclosed')]
+    deliver("job_feed", start, [record(1, "7,cook java")], later, stop_after="index_alerts")
+    assert tuples(store.read("index_alerts"), "record_no", "job_id", "cv_id") == [(1, 7, 1), (2, 8, 2)]
+    assert tuples(store.read("alert_search_reports"), "cvs", "postings", "recall") == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_running_streams_see_pages_cvs_and_postings_that_came_after_their_start(spark, frame, store, tmp_path):
     def add(folder: str, table: str, *rows) -> None:
         frame(table, *rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{folder}/{table}.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitaweave.jobs import applications, catalog, index, intake, learning, matching, postings, quality, reading
-from vitaweave.jobs.candidates import index_candidates, search_candidates
+from vitaweave.jobs.candidates import index_candidates, search_candidates, update_candidates
 from vitaweave.operators.language import LanguageSettings
 from vitaweave.operators.presentation import PresentationSettings
 from vitaweave.operators.quality import Weights
@@ -27,7 +27,7 @@ from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
 from vitaweave.sources.word_files import with_word_files
 from vitaweave.streaming.applications import start_applicant_leaders
-from vitaweave.streaming.postings import start_job_alerts, start_live_catalog, start_skill_demand
+from vitaweave.streaming.postings import start_index_alerts, start_job_alerts, start_live_catalog, start_skill_demand
 from vitaweave.streaming.runner import read_inbox
 from vitaweave.streaming.uploads import start_cv_matches, start_index_matches, start_page_assembly, start_quality_scores
 
@@ -84,7 +84,9 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], Sequence[str] | type]] = {
     "update-index": (index.update_index, ("least_kept",)),
     "search-index": (index.search_index, ("k", "by_experience", "recall", "rebuild")),
     "index-report": (index.report_from_index, ("k", "by_seniority", "recall", "rebuild")),
+    "similar-jobs": (index.similar_from_index, ("k", "recall", "rebuild")),
     "index-candidates": (index_candidates, ()),
+    "update-candidates": (update_candidates, ("least_kept",)),
     "search-candidates": (search_candidates, ("k", "recall")),
     "explain": (matching.explain_shortlists, ("k",)),
     "fit-shared": (matching.fit_shared_model, ("vocabulary_size",)),
@@ -143,6 +145,7 @@ STREAMS = {
     "pages": Stream(start_page_assembly, "cv_pages", "assembled_texts"),
     "catalog": Stream(start_live_catalog, "job_feed", "live_catalog"),
     "alerts": Stream(start_job_alerts, "job_feed", "job_alerts"),
+    "index-alerts": Stream(start_index_alerts, "job_feed", "index_alerts"),
     "demand": Stream(start_skill_demand, "job_postings", "skill_demand"),
     "leaders": Stream(start_applicant_leaders, "applications", "applicant_leaders", reads_tables=True),
 }

@@ -101,17 +101,28 @@ def nearest_cvs(
     return top_partners(postings, cvs, scorer, k, query_key=key, item_order=["cv_id"], rank=rank)
 
 
-def similar_postings(vectors: DataFrame, postings: DataFrame, k: int = SHORTLIST_LENGTH) -> DataFrame:
-    """Each posting's ``k`` most similar postings that share a term with it and are not the same job."""
+def job_key() -> Column:
+    """Equal for the postings of one job. A posting without a ``job_id`` is a job of its own."""
+    return F.coalesce(F.col("job_id").cast("string"), F.concat(F.lit("row "), "row_pos"))
+
+
+def similar_postings(
+    vectors: DataFrame, postings: DataFrame, k: int = SHORTLIST_LENGTH, asking: DataFrame | None = None
+) -> DataFrame:
+    """Each posting's ``k`` most similar postings that share a term with it and are not the same job.
+
+    With ``asking``, only the postings whose ``row_pos`` it holds get a list.
+    """
 
     def other_jobs_cosine(left: pa.Table, right: pa.Table) -> kernels.Stripes:
         similarity = _overlapping_cosine(left, right)
         left_jobs, right_jobs = kernels.shared_codes(left["job"], right["similar_job"])
         return lambda rows: kernels.rule_out(similarity(rows), left_jobs[rows, None] == right_jobs)
 
-    job = F.coalesce(F.col("job_id").cast("string"), F.concat(F.lit("row "), "row_pos"))
-    queries = materialize(vectors.join(postings.select("row_pos", job.alias("job")), "row_pos"))
+    queries = materialize(vectors.join(postings.select("row_pos", job_key().alias("job")), "row_pos"))
     items = queries.withColumnsRenamed({"row_pos": "similar_row_pos", "job": "similar_job"})
+    if asking is not None:
+        queries = materialize(queries.join(asking, "row_pos", "left_semi"))
     found = top_partners(
         queries, items, other_jobs_cosine, k, query_key="row_pos", item_order=["similar_row_pos"], rank="similar_rank"
     )

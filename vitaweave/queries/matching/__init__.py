@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitaweave.jobs import matching as jobs
 from vitaweave.jobs.candidates import index_candidates, search_candidates
-from vitaweave.jobs.index import report_from_index, search_index
+from vitaweave.jobs.index import report_from_index, search_index, similar_from_index
 from vitaweave.learning.approximate import approximate_postings
 from vitaweave.operators import market, matching, reposts, skills
 from vitaweave.operators.extraction import readable
@@ -150,6 +150,11 @@ def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.similar_postings(non_zero(vectors), tables["job_postings"])
 
 
+def similar_jobs_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each posting's five most similar postings of other jobs, served from the stored index."""
+    return similar_from_index(Tables(spark, data_dir), Store.scratch(spark))
+
+
 def cv_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest terms of all CVs, and which of them the postings' vocabulary lacks."""
     tables = Tables(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitaweave.jobs.candidates import index_candidates
 from vitaweave.jobs.matching import fit_shared_model, vectorize_cvs
 from vitaweave.sources.store import Store
 from vitaweave.sources.tables import Tables
@@ -59,6 +60,14 @@ def stream_job_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("job_alerts")
 
 
+def stream_index_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the five best of the latest CV versions for each posting on the feed, from the candidate index."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark)
+    index_candidates(tables, store)
+    postings.start_index_alerts(_replayed(tables, "job_feed"), store).awaitTermination()
+    return store.read("index_alerts")
+
+
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of jobs asking for each skill, in four-week windows that slide by a week."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark)
