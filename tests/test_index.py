@@ -88,3 +88,9 @@ def test_copies_compete_an_empty_cv_gets_its_rows_and_a_stale_index_is_refused_o
         search_index(inputs([*texts[:-1], "t8"]), store, rebuild=False)
     assert tuples(search_index(inputs([]), store)) == []
     assert len(store.table("posting_index").versions()) == 2
+
+
+def test_a_catalog_of_several_shards_keeps_the_recall_and_the_exact_scores(spark, data_root, store, monkeypatch):
+    monkeypatch.setattr(posting_graph, "SHARD_ROWS", 60)
+    tables = with_texts(Tables(spark, str(data_root / "sf0.01")))
+    assert recall_against(search_index(tables, store), MatchPlan(tables).matches()) >= 0.95
