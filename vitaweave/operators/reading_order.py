@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitaweave.operators.presentation import COLUMN_GAP, TINY_BELOW
+from vitaweave.operators.spreading import spread
+
+# A task holds about so many visible boxes while it drops their copies and sorts them.
+BOXES_PER_TASK = 250_000
 
 _PAGE = ["cv_id", "page_no"]
 
@@ -16,7 +20,8 @@ def reading_order(words: DataFrame, tiny_below: float = TINY_BELOW, column_gap:
     A column ends where a gap of more than ``column_gap`` points runs down the whole page. Hidden
     words, which can be legion, are dropped in the scan; the visible ones of a page make one row.
     """
-    visible = words.filter(F.col("y_bottom") - F.col("y_top") >= tiny_below).repartition(*_PAGE).distinct()
+    legible = words.filter(F.col("y_bottom") - F.col("y_top") >= tiny_below)
+    visible = spread(legible, F.lit(1), BOXES_PER_TASK, *_PAGE).distinct()
     left_to_right = Window.partitionBy(*_PAGE).orderBy("x0", "x1", "y_top", "word", "y_bottom")
     reached = F.max("x1").over(left_to_right.rowsBetween(Window.unboundedPreceding, -1))
     column = F.count_if("after_gap").over(left_to_right.rowsBetween(Window.unboundedPreceding, 0)) + 1
