@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from vitaweave.learning.tokens import nearby, spacing, token_rows
 from vitaweave.operators.language import is_cosmetic
 from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.sieve import sieved
 from vitaweave.operators.skew import lookup_join
-from vitaweave.session import materialize
+from vitaweave.session import materialize, stage
 
 LEARNED_TYPES = ("grammar", "duplication", "typographical")
 
@@ -82,12 +83,13 @@ def induce_rules(windows: DataFrame, targets: DataFrame, evidence: Evidence = Ev
     Checkers often report a rule just once per text. So a CV counts against a rule only if the rule
     fires there before anything has been flagged under its id.
     """
-    hits = materialize(_hits(windows, targets, ["cv_id"]).filter("2 * shared >= target_length"))
-    fired = lookup_join(windows, hits.select(*_RULE).distinct(), _DESCRIPTION)
+    hits = stage(_hits(windows, targets, ["cv_id"]).filter("2 * shared >= target_length"))
+    # A CV's windows lie together, so only its first of each candidate description is ever shuffled.
+    candidates = sieved(windows, hits, *_DESCRIPTION).groupBy("cv_id", *_DESCRIPTION)
+    firsts = candidates.agg(F.min("error_offset").alias("first_firing"))
     first_flags = targets.groupBy("cv_id", "rule_id").agg(F.min("error_offset").alias("first_flag"))
     trials = (
-        fired.groupBy("cv_id", *_RULE)
-        .agg(F.min("error_offset").alias("first_firing"))
+        lookup_join(firsts, hits.select(*_RULE).distinct(), _DESCRIPTION)
         .join(hits.select("cv_id", *_RULE, F.lit(True).alias("is_right")).distinct(), ["cv_id", *_RULE], "left")
         .join(first_flags, ["cv_id", "rule_id"], "left")
         .filter("is_right OR first_flag IS NULL OR first_firing < first_flag")
@@ -107,7 +109,7 @@ def induce_rules(windows: DataFrame, targets: DataFrame, evidence: Evidence = Ev
 
 def apply_rules(windows: DataFrame, rules: DataFrame) -> DataFrame:
     """``cv_id, rule_id, issue_type, message, error_offset, error_length, snippet``, once per place and rule id."""
-    fired = lookup_join(windows, rules, _DESCRIPTION)
+    fired = lookup_join(sieved(windows, rules, *_DESCRIPTION), rules, _DESCRIPTION)
     best = top_per_group(fired, ["cv_id", "rule_id", "error_offset"], [F.desc("precision"), *_DESCRIPTION], 1, "choice")
     return best.select("cv_id", "rule_id", "issue_type", "message", "error_offset", "error_length", "snippet")
 
@@ -136,7 +138,8 @@ def _hits(places: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
     flagged = targets.withColumnsRenamed({"error_offset": "target_offset", "error_length": "target_length"})
     stretches = F.expr(f"sequence(target_offset div {_STRETCH}, (target_offset + 0L + target_length) div {_STRETCH})")
     centred = places.withColumn("stretch", F.expr(f"(error_offset + error_length div 2) div {_STRETCH}"))
-    met = centred.join(flagged.withColumn("stretch", F.explode(stretches)), [*keys, "stretch"]).drop("stretch")
+    covering, meeting = flagged.withColumn("stretch", F.explode(stretches)), [*keys, "stretch"]
+    met = sieved(centred, covering, *meeting).join(covering, meeting).drop("stretch")
     ends = "least(error_offset + error_length, target_offset + 0L + target_length)"
     shared = F.expr(f"{ends} - greatest(error_offset, target_offset)")
     return met.withColumn("shared", shared).filter("2 * shared >= error_length")
