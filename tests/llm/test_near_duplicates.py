@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import AMBIGUOUS_DOCUMENTS, CLASHING, ODD_DOCUMENTS, prose, words_of
 from tests.rows import tuples
+from tests.work import measured
 from vitaweave.llm.minhash import MinHash, Similarity
 from vitaweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from vitaweave.session import session_settings
@@ -104,3 +105,13 @@ def test_odd_sketches_estimate_high_similarities_closely(union, shared, error):
 def test_a_threshold_too_low_for_the_samples_is_refused():
     with pytest.raises(ValueError, match="samples"):
         MinHash(0.4)
+
+
+def test_texts_without_a_near_copy_are_not_shuffled_even_if_no_join_is_broadcast(spark, frame, many_partitions):
+    draw = random.Random(9)
+    # Made-up texts of long random words, which no shuffle can compress.
+    texts = [" ".join(draw.randbytes(200).hex() for _ in range(100)) for _ in range(100)]
+    docs = frame("doc_id long, text string", *enumerate([*texts, f"{texts[0]} more"]))
+    with measured(spark) as work:
+        assert tuples(near_duplicate_groups(docs).filter("NOT kept"), "doc_id", "component_id") == [(100, 0)]
+    assert 0 < work.shuffled_bytes < sum(map(len, texts)) / 4

@@ -25,6 +25,7 @@ from vitaweave.llm.linking import RowTest, spanning_links
 from vitaweave.llm.minhash import MinHash, Similarity
 from vitaweave.llm.prefix_filter import with_routes
 from vitaweave.operators.components import connected_components
+from vitaweave.operators.sieve import sieved
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import stage
 
@@ -104,7 +105,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 def _with_sets(suspects: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The suspects with their full set of ``shingles``, and its ``weight``.
 
-    Their staged keys filter the scan first, so the other texts are shuffled only if those keys are many.
+    A sieve of their keys filters the scan first, so hardly any other text is shuffled.
     """
 
     def shingle_blocks(batches: Batches) -> Batches:
@@ -114,7 +115,7 @@ def _with_sets(suspects: DataFrame, rows: DataFrame, similarity: Similarity) ->
 
     known = ["group", "key", "centrality", "sketch"]
     suspects = stage(suspects.select(*known))
-    texts = rows.join(suspects.select("key"), "key", "left_semi").join(suspects, "key").select(*known, "text")
+    texts = sieved(rows, suspects, "key").join(suspects, "key").select(*known, "text")
     sets = texts.mapInArrow(shingle_blocks, "group long, key long, centrality long, sketch binary, shingles binary")
     return sets.withColumn("weight", F.ceil(F.octet_length("shingles") / 8 / _SHINGLES_PER_SEAT))
 
