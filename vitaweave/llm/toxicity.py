@@ -257,6 +257,7 @@ def _fit_machine(toxic: list[Row], clean: dict[bytes, int], scorer: WordScorer,
 
     Landmarks that are toxic beyond doubt are also taught with stray symbols in all places, which
     widens their margins. For the others, that would take in the clean words that they resemble.
+    All disguises of a word together weigh no more than the word, or they would crowd out rarer insults.
     """
     clean = clean or {b"a": 1}
     cost_of = {word.spelled: training.toxic_cost * math.sqrt(word.sentences) * word.value**2 for word in toxic}
@@ -266,7 +267,7 @@ def _fit_machine(toxic: list[Row], clean: dict[bytes, int], scorer: WordScorer,
     disguises = [(word, _padded(word, count + 1)) for word in certain for count in range(training.strays)]
     words, signs, costs = zip(
         *((word, 1, cost) for word, cost in cost_of.items()),
-        *((form, 1, cost_of[word] / (len(forms) + 1)) for word, forms in disguises for form in forms),
+        *((form, 1, cost_of[word] / training.strays / (len(forms) + 1)) for word, forms in disguises for form in forms),
         *((word, -1, training.clean_cost * math.sqrt(sentences)) for word, sentences in clean.items()),
     )
     landmarks = pa.array([*surest, *hardest][: training.landmarks])
