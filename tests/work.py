@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 @dataclass
 class Work:
     shuffled_bytes: int = 0
+    left_on_disk: int = 0
 
 
 @contextmanager
@@ -23,6 +25,13 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
-    work, before = Work(), shuffled()
+    def shuffle_files() -> set[Path]:
+        folders = context.env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    work, before, earlier_files = Work(), shuffled(), shuffle_files()
     yield work
     work.shuffled_bytes = shuffled() - before
+    for path in shuffle_files() - earlier_files:
+        with suppress(FileNotFoundError):
+            work.left_on_disk += path.stat().st_size
