@@ -74,7 +74,9 @@ def stripes(block: pa.Table) -> Iterator[slice]:
     return (slice(start, start + STRIPE_ROWS) for start in range(0, len(block), STRIPE_ROWS))
 
 
-def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, right_values: np.ndarray) -> Stripes:
+def inner_products(
+    left: pa.Table, left_values: np.ndarray, right: pa.Table, right_values: np.ndarray, precision: type = np.float64
+) -> Stripes:
     """Sums over shared terms of left value times right value.
 
     The commonest terms go through one dense matrix product. The long tail goes through an
@@ -92,7 +94,7 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
     column_of[common] = np.arange(len(common))
 
     def dense(size: int, rows: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-        matrix, kept = np.zeros((size, len(common))), column_of[terms] >= 0
+        matrix, kept = np.zeros((size, len(common)), precision), column_of[terms] >= 0
         matrix[rows[kept], column_of[terms[kept]]] = values[kept]
         return matrix
 
@@ -100,10 +102,10 @@ def inner_products(left: pa.Table, left_values: np.ndarray, right: pa.Table, rig
     right_dense = dense(len(right), right_rows, right_terms, right_values)
     tail = np.flatnonzero(column_of[left_terms] < 0)
     tail_rows = left_rows[tail]
-    by_term = np.argsort(right_terms)
+    by_term = np.argsort(right_terms) if len(tail) else tail
     holder_counts = np.bincount(right_terms)
     starts = holder_counts.cumsum() - holder_counts
-    buffer = np.empty((STRIPE_ROWS, len(right)))
+    buffer = np.empty((STRIPE_ROWS, len(right)), precision)
 
     def stripe(rows: slice) -> np.ndarray:
         products = np.matmul(left_dense[rows], right_dense.T, out=buffer[: len(left_dense[rows])])

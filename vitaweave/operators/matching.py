@@ -5,6 +5,8 @@ Every search here is exact. Equal scores go to the later posting or the later CV
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -16,8 +18,17 @@ from pyspark.sql import functions as F
 from vitaweave.functions.requirements import experience_factor
 from vitaweave.operators import kernels
 from vitaweave.operators.cells import Ceiling
-from vitaweave.operators.personal import POSTING_WEIGHTS, compare_pairs, personal_ceiling, personal_cosine, term_product
+from vitaweave.operators.personal import (
+    PERSONAL_SCREEN,
+    POSTING_WEIGHTS,
+    compare_pairs,
+    personal_ceiling,
+    personal_cosine,
+    personal_pair_scorer,
+    term_product,
+)
 from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.screening import COSINE_SCREEN
 from vitaweave.operators.search import Search, top_partners
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize, materialize_all
@@ -31,8 +42,8 @@ _postings_for_cvs = partial(top_partners, query_key="cv_id", item_order=["row_po
 
 def best_postings(models: DataFrame, postings: DataFrame, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """``cv_id, match_rank, row_pos, score``: the ``k`` best indexed postings under each CV's own model."""
-    ceiling = Ceiling(POSTING_WEIGHTS, personal_ceiling)
-    found = _postings_for_cvs(models.drop("spellings"), postings, personal_cosine, k, ceiling=ceiling)
+    queries, ceiling = models.drop("spellings"), Ceiling(POSTING_WEIGHTS, personal_ceiling)
+    found = _postings_for_cvs(queries, postings, personal_cosine, k, ceiling=ceiling, screen=PERSONAL_SCREEN)
     return found.select("cv_id", "match_rank", "row_pos", "score")
 
 
@@ -53,7 +64,8 @@ def best_postings_for_experience(
     queries = models.drop("spellings").join(years, "cv_id", "left")
     items = postings.join(requirements.select("row_pos", "min_years"), "row_pos")
     ceiling = Ceiling(POSTING_WEIGHTS, partial(_by_experience, personal_ceiling), handicaps=("min_years",))
-    return with_factors(_postings_for_cvs(queries, items, partial(_by_experience, personal_cosine), k, ceiling=ceiling))
+    scorer = partial(_by_experience, personal_cosine)
+    return with_factors(_postings_for_cvs(queries, items, scorer, k, ceiling=ceiling, screen=_EXPERIENCE_SCREEN))
 
 
 def with_factors(matches: DataFrame) -> DataFrame:
@@ -73,12 +85,27 @@ def _by_experience(scorer: kernels.Scorer, cvs: pa.Table, jobs: pa.Table) -> ker
 
     def stripe(rows: slice) -> np.ndarray:
         scores = similarity(rows)
-        scores *= factors[rows].take(demand_of_job, axis=1)
+        scores *= factors[rows].astype(scores.dtype).take(demand_of_job, axis=1)
         return scores
 
     return stripe
 
 
+def _pairs_by_experience(jobs: pa.Table) -> Callable[[pa.Table], kernels.Pairs]:
+    similarity_for, asked = personal_pair_scorer(jobs), jobs["min_years"].cast(pa.float64()).to_numpy() + 1
+
+    def scorer_for(cvs: pa.Table) -> kernels.Pairs:
+        similarity, shown = similarity_for(cvs), cvs["years"].to_numpy() + 1
+        return lambda rows, columns: similarity(rows, columns) * np.fmin(shown[rows] / asked[columns], 1.0)
+
+    return scorer_for
+
+
+_EXPERIENCE_SCREEN = replace(
+    PERSONAL_SCREEN, estimate=partial(_by_experience, PERSONAL_SCREEN.estimate), pair_scorer=_pairs_by_experience
+)
+
+
 def explain_matches(matches: DataFrame, models: DataFrame, postings: DataFrame) -> DataFrame:
     """One row per match and shared vocabulary term, with the term's ``contribution`` to the score."""
     compared = compare_pairs(matches.select("cv_id", "row_pos"), models, postings)
@@ -90,7 +117,8 @@ def explain_matches(matches: DataFrame, models: DataFrame, postings: DataFrame)
 
 def nearest_postings(cvs: DataFrame, postings: DataFrame, k: int = SHORTLIST_LENGTH) -> DataFrame:
     """``cv_id, match_rank, row_pos, score``, where both sides are packed unit vectors of one shared model."""
-    return _postings_for_cvs(cvs, postings, kernels.cosine, k).select("cv_id", "match_rank", "row_pos", "score")
+    found = _postings_for_cvs(cvs, postings, kernels.cosine, k, screen=COSINE_SCREEN)
+    return found.select("cv_id", "match_rank", "row_pos", "score")
 
 
 def nearest_cvs(
@@ -98,7 +126,7 @@ def nearest_cvs(
 ) -> DataFrame:
     """Each posting's ``k`` best CVs by packed unit vectors; if ``related_only``, just CVs that share a term."""
     scorer = _overlapping_cosine if related_only else kernels.cosine
-    return top_partners(postings, cvs, scorer, k, query_key=key, item_order=["cv_id"], rank=rank)
+    return top_partners(postings, cvs, scorer, k, query_key=key, item_order=["cv_id"], rank=rank, screen=COSINE_SCREEN)
 
 
 def job_key() -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vitaweave.operators import kernels
 from vitaweave.operators.dictionary import TermDictionary
+from vitaweave.operators.screening import Screen
 from vitaweave.operators.skew import hot_keys, salted_join
 from vitaweave.operators.tfidf import (
     MATCH_VOCABULARY_SIZE,
@@ -245,6 +246,24 @@ def personal_pair_scorer(postings: pa.Table) -> Callable[[pa.RecordBatch], kerne
     return scorer_for
 
 
+def _at_base_lengths(cvs: pa.Table, postings: pa.Table) -> kernels.Stripes:
+    """:func:`personal_cosine` in single precision, as if no CV changed the length of a posting."""
+    lengths = np.sqrt(np.maximum(postings["base_square"].to_numpy(), 1.0))[kernels.owners(postings["terms"])]
+    ours, theirs = personal_weights(cvs) * kernels.flat(cvs, "idfs"), kernels.flat(postings, "counts") / lengths
+    return kernels.inner_products(cvs, ours, postings, theirs, np.float32)
+
+
+def _length_errors(cvs: pa.Table) -> np.ndarray:
+    """The largest share by which each CV changes an idf, and so any length; unbounded if it adds a term."""
+    idfs, base_idfs, errors = kernels.flat(cvs, "idfs"), kernels.flat(cvs, "base_idfs"), np.zeros(len(cvs))
+    shares = np.divide(np.abs(idfs - base_idfs), base_idfs, out=np.full(len(idfs), np.inf), where=base_idfs > 0)
+    np.maximum.at(errors, kernels.owners(cvs["terms"]), shares)
+    return errors
+
+
+PERSONAL_SCREEN = Screen(_at_base_lengths, personal_pair_scorer, _length_errors)
+
+
 def compare_pairs(pairs: DataFrame, models: DataFrame, postings: DataFrame) -> DataFrame:
     """Add ``shared``, ``lengths`` and ``score`` to given pairs of ``cv_id`` and ``row_pos``.
 

@@ -30,6 +30,7 @@ from vitaweave.functions.numbers import RANKING_DECIMALS, comparable
 from vitaweave.operators import kernels
 from vitaweave.operators.cells import Ceiling, cut_into_cells
 from vitaweave.operators.ranking import top_per_group
+from vitaweave.operators.screening import Screen
 from vitaweave.operators.skew import lookup_join
 from vitaweave.session import materialize, materialize_all
 
@@ -58,6 +59,7 @@ class Search:
     Items are ordered by score at nine decimals and then by the ``item_order`` columns, all
     descending; the last of these identifies an item. Results have ``score``, ``rank`` and the scalar
     columns of both sides. Both sides are read more than once, so they should be stored or materialized.
+    A ``screen`` for the scorer makes large tiles faster and leaves the results as they are.
     """
 
     scorer: kernels.Scorer
@@ -65,6 +67,7 @@ class Search:
     query_key: str
     item_order: Sequence[str]
     rank: str
+    screen: Screen | None = None
 
     def __post_init__(self):
         check_k(self.k)
@@ -77,7 +80,7 @@ class Search:
         asking = layout.tiles(per_cell, self.query_key, "query", "item")
         offered = layout.tiles(items, self.item_order[-1], "item", "query")
         fields = _scalar_fields(queries), _scalar_fields(items.drop("cell"))
-        return _best_per_tile(asking, offered, *fields, self.scorer, self.k, self.item_order)
+        return _best_per_tile(asking, offered, *fields, self)
 
     def ranked(self, contenders: DataFrame) -> DataFrame:
         """Each query's ``k`` best of some distinct contenders."""
@@ -95,12 +98,13 @@ def top_partners(
     item_order: Sequence[str],
     rank: str,
     ceiling: Ceiling = Ceiling(),
+    screen: Screen | None = None,
 ) -> DataFrame:
     """The result of a :class:`Search` whose scores stay under the ``ceiling``, by default that of cosines.
 
     To search only part of the items, give them a ``cell`` number and each query an array ``cells``.
     """
-    search, item_key = Search(scorer, k, query_key, item_order, rank), item_order[-1]
+    search, item_key = Search(scorer, k, query_key, item_order, rank, screen), item_order[-1]
     if everywhere := "cells" not in queries.columns:
         queries, items = _in_one_cell(queries, items)
     layout = _Layout.of(queries, items)
@@ -204,25 +208,49 @@ def _scalar_fields(side: DataFrame) -> StructType:
 
 
 def _best_per_tile(
-    queries: GroupedData,
-    items: GroupedData,
-    query_fields: StructType,
-    item_fields: StructType,
-    scorer: kernels.Scorer,
-    k: int,
-    item_order: Sequence[str],
+    queries: GroupedData, items: GroupedData, query_fields: StructType, item_fields: StructType, search: Search
 ) -> DataFrame:
     schema = StructType([*query_fields, *item_fields]).add("score", DoubleType())
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by([(name, "ascending") for name in item_order])
-        rows, columns, scores = _best_by_patches(left, right, scorer, k)
+        right = right.sort_by([(name, "ascending") for name in search.item_order])
+        rows, columns, scores = best_in_tile(left, right, search.scorer, search.k, search.screen)
         askers, partners = left.select(query_fields.names).take(rows), right.select(item_fields.names).take(columns)
         return pa.table([*askers.columns, *partners.columns, scores], names=schema.names)
 
     return queries.cogroup(items).applyInArrow(search_tile, schema)
 
 
+def best_in_tile(
+    left: pa.Table, right: pa.Table, scorer: kernels.Scorer, k: int, screen: Screen | None = None
+) -> tuple[np.ndarray, ...]:
+    """The pairs of :func:`kernels.best_pairs`. Only the queries that the ``screen`` leaves open meet the scorer."""
+    if not (screen and screen.helps(right, k) and len(left)):
+        return _best_by_patches(left, right, scorer, k)
+    (height, width), scorer_for = PATCH_ROWS, screen.pair_scorer(right)
+
+    def in_band(top: int) -> tuple[np.ndarray, ...]:
+        band = left.slice(top, height)
+        rows, columns = screen.close_pairs(band, right, k, width)
+        scores = np.empty(len(rows))
+        for stripe in kernels.stripes(band):
+            own = slice(*np.searchsorted(rows, [stripe.start, stripe.stop]))
+            scores[own] = scorer_for(band[stripe])(rows[own] - stripe.start, columns[own])
+        return _best_of(rows + top, columns, scores, k)
+
+    settled = [in_band(top) for top in range(0, len(left), height)]
+    others = np.setdiff1d(np.arange(len(left)), np.concatenate([rows for rows, _, _ in settled]))
+    rows, columns, scores = _best_by_patches(left.take(others), right, scorer, k)
+    return tuple(map(np.concatenate, zip(*settled, (others[rows], columns, scores))))
+
+
+def _best_of(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each row's ``k`` best of some distinct pairs; later columns win ties."""
+    order = np.lexsort([-columns, -scores.round(RANKING_DECIMALS), rows])
+    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+    return rows[best], columns[best], scores[best]
+
+
 def _best_by_patches(left: pa.Table, right: pa.Table, scorer: kernels.Scorer, k: int) -> tuple[np.ndarray, ...]:
     """The pairs of :func:`kernels.best_pairs`, found in working memory that doesn't grow with the tile."""
     height, width = PATCH_ROWS
@@ -233,9 +261,6 @@ def _best_by_patches(left: pa.Table, right: pa.Table, scorer: kernels.Scorer, k:
 
     def in_band(top: int) -> tuple[np.ndarray, ...]:
         patches = (in_patch(top, side) for side in range(0, max(len(right), 1), width))
-        rows, columns, scores = map(np.concatenate, zip(*patches))
-        order = np.lexsort([-columns, -scores.round(RANKING_DECIMALS), rows])
-        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-        return rows[best], columns[best], scores[best]
+        return _best_of(*map(np.concatenate, zip(*patches)), k)
 
     return tuple(map(np.concatenate, zip(*map(in_band, range(0, max(len(left), 1), height)))))
