@@ -8,8 +8,8 @@ get their row, which a ``binaryFile`` scan would not give them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial, reduce
-from itertools import batched, chain, groupby
+from functools import reduce
+from itertools import accumulate, batched, chain, groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitaweave.operators.extraction import extract_texts, is_pdf
-from vitaweave.session import materialize
+from vitaweave.session import materialize, stage
 from vitaweave.sources.schemas import TABLES, ddl
 from vitaweave.sources.store import is_folder, matching_paths
 
@@ -105,11 +105,11 @@ def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFr
         waiting, size = [], 0
         for row in (row for batch in batches for entry in batch.to_pylist() for row in reader.rows_of(**entry)):
             waiting.append(row)
-            if (size := size + row.nbytes) >= _BYTES_PER_BATCH:
-                yield pa.concat_batches(waiting)
+            if (size := size + sum(map(_bytes_of, row.values()))) >= _BYTES_PER_BATCH:
+                yield _as_batch(waiting, arrow_schema)
                 waiting, size = [], 0
         if waiting:
-            yield pa.concat_batches(waiting)
+            yield _as_batch(waiting, arrow_schema)
 
     tasks = max(spark.sparkContext.defaultParallelism, listing.count() // FILES_PER_TASK)
     known = [name for name in ("cv_id", "file_name", "uploaded_at") if name in listing.columns]
@@ -120,7 +120,9 @@ def decode_files(listing: DataFrame, folder: str, decoder: PdfDecoder) -> DataFr
 def decoded_tables(decoded: DataFrame) -> dict[str, DataFrame]:
     """The text, page, word-box, image, path and error tables held in the rows of :func:`decode_files`."""
     files = decoded.filter("file_path IS NOT NULL")
-    sound = decoded.join(files.filter("decode_error IS NOT NULL"), "cv_id", "left_anti")
+    failed, in_pieces = files.filter("decode_error IS NOT NULL").select("cv_id"), decoded.filter("file_path IS NULL")
+    # Few PDFs break off after their first piece. Once the planner knows how few, no piece needs to be shuffled.
+    sound = decoded.join(stage(failed.join(in_pieces, "cv_id", "left_semi")), "cv_id", "left_anti")
     tables = {table: sound.select("cv_id", F.inline(part)) for part, table in _TABLE_OF_PART.items()}
     return {
         **tables,
@@ -139,19 +141,19 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class _FolderReader:
-    """Turns the files of one task into Arrow rows."""
+    """Turns the files of one task into rows, as dicts in which a piece of a PDF is an array of structs."""
 
     def __init__(self, folder_uri: str, decoder: PdfDecoder, schema: pa.Schema):
         self._file_system, self._root = arrow_location(folder_uri)
         self._decoder = decoder
         self._schema = schema
 
-    def rows_of(self, cv_id: int, file_name: str, pdf: bool, **listed: Any) -> Iterator[pa.RecordBatch]:
+    def rows_of(self, cv_id: int, file_name: str, pdf: bool, **listed: Any) -> Iterator[dict[str, Any]]:
         """A PDF's pieces as far as they can be decoded, and then the file's own row."""
-        own_row = partial(self._row, cv_id, file_path=file_name, **listed)
+        own_row = {"cv_id": cv_id, "file_path": file_name, **listed}
 
-        def failure(error: Exception) -> pa.RecordBatch:
-            return own_row(decode_error=f"{type(error).__name__}: {error}")
+        def failure(error: Exception) -> dict[str, Any]:
+            return {**own_row, "decode_error": f"{type(error).__name__}: {error}"}
 
         try:
             content = self._read(file_name)
@@ -161,7 +163,7 @@ class _FolderReader:
         try:
             if pdf:
                 yield from self._pieces(cv_id, self._decoder(content))
-            yield own_row(content=None if pdf else content)
+            yield {**own_row, "content": None if pdf else content}
         except ImportError:
             raise
         except Exception as error:
@@ -174,21 +176,37 @@ class _FolderReader:
         with self._file_system.open_input_file(path) as stream:
             return stream.read()
 
-    def _row(self, cv_id: int, **values: Any) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"cv_id": cv_id, **values}], self._schema)
-
-    def _pieces(self, cv_id: int, pdf: DecodedPdf) -> Iterator[pa.RecordBatch]:
+    def _pieces(self, cv_id: int, pdf: DecodedPdf) -> Iterator[dict[str, Any]]:
         """The parts in rows of bounded length, so that a huge PDF makes no huge row."""
-        blank = self._row(cv_id)
         for part, rows in pdf._asdict().items():
-            field, piece = self._schema.field(part), None
-            for piece in _in_pieces(rows, field.type.value_type):
-                listed = pa.ListArray.from_arrays([0, len(piece)], piece).cast(field.type)
-                yield blank.set_column(self._schema.get_field_index(part), field, listed)
+            kind, piece = self._schema.field(part).type.value_type, None
+            for piece in _in_pieces(rows, kind):
+                yield {"cv_id": cv_id, part: piece if piece.type == kind else piece.cast(kind)}
             if part == "pages" and piece is None:
                 raise ValueError("the PDF has no pages")
 
 
+def _bytes_of(value: Any) -> int:
+    if isinstance(value, pa.Array):
+        return value.nbytes
+    return len(value) if isinstance(value, bytes | str) else 8
+
+
+def _as_batch(rows: list[dict[str, Any]], schema: pa.Schema) -> pa.RecordBatch:
+    """Many rows at once, since building a batch of this nested schema costs more than a small file's data."""
+
+    def column(field: pa.Field) -> pa.Array:
+        values = [row.get(field.name) for row in rows]
+        pieces = [value for value in values if isinstance(value, pa.Array)]
+        if not pieces:
+            return pa.array(values, field.type)
+        ends = list(accumulate((0 if value is None else len(value) for value in values), initial=0))
+        absent = pa.array([value is None for value in values])
+        return pa.ListArray.from_arrays(ends, pa.concat_arrays(pieces), field.type, mask=absent)
+
+    return pa.record_batch(list(map(column, schema)), schema=schema)
+
+
 def _in_pieces(rows: Rows, kind: pa.DataType) -> Iterator[pa.StructArray]:
     for are_arrays, run in groupby(rows, lambda row: isinstance(row, pa.Array)):
         for structs in run if are_arrays else (pa.array(dicts, kind) for dicts in batched(run, _ROWS_PER_PIECE)):
