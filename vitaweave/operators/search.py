@@ -263,10 +263,14 @@ def _side(side: str, *pieces: pa.RecordBatch) -> pa.Table:
 def best_in_tile(
     left: pa.Table, right: pa.Table, scorer: kernels.Scorer, k: int, screen: Screen | None = None
 ) -> tuple[np.ndarray, ...]:
-    """The pairs of :func:`kernels.best_pairs`. Only the queries that the ``screen`` leaves open meet the scorer."""
+    """The pairs of :func:`kernels.best_pairs`. Only the queries that the ``screen`` leaves open meet the scorer.
+
+    For the others, just the items close to one stripe of them are unpacked at a time, however large the tile.
+    """
     if not (screen and screen.helps(right, k) and len(left)):
         return _best_by_patches(left, right, scorer, k)
-    (height, width), scorer_for = PATCH_ROWS, screen.pair_scorer(right)
+    # Taking rows from a table in several chunks would copy all of it each time.
+    (height, width), right = PATCH_ROWS, right.combine_chunks()
 
     def in_band(top: int) -> tuple[np.ndarray, ...]:
         band = left.slice(top, height)
@@ -274,7 +278,9 @@ def best_in_tile(
         scores = np.empty(len(rows))
         for stripe in kernels.stripes(band):
             own = slice(*np.searchsorted(rows, [stripe.start, stripe.stop]))
-            scores[own] = scorer_for(band[stripe])(rows[own] - stripe.start, columns[own])
+            close, places = np.unique(columns[own], return_inverse=True)
+            if len(close):
+                scores[own] = screen.pair_scorer(right.take(close))(band[stripe])(rows[own] - stripe.start, places)
         return _best_of(rows + top, columns, scores, k)
 
     settled = [in_band(top) for top in range(0, len(left), height)]
